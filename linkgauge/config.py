@@ -42,6 +42,14 @@ DEFAULT_GRIDS: Mapping[str, Grid] = {
     },
 }
 
+# The same search with a tenth of the trees. MLlib runs a job per level of every boosted tree, so the default
+# grids take minutes however small the data is; these give a first answer in a fraction of that.
+QUICK_GRIDS: Mapping[str, Grid] = {
+    "logistic_regression": DEFAULT_GRIDS["logistic_regression"],
+    "random_forest": {**DEFAULT_GRIDS["random_forest"], "trees": (12, 18, 25)},
+    "boosted_trees": {**DEFAULT_GRIDS["boosted_trees"], "trees": (20, 35, 50)},
+}
+
 
 def check_decision_threshold(threshold: float) -> None:
     if not 0 <= threshold <= 1:

@@ -6,6 +6,7 @@ their real size is known before a plan is chosen for them.
 
 from __future__ import annotations
 
+import math
 import tempfile
 import threading
 import uuid
@@ -24,6 +25,7 @@ from linkgauge.functions.names import col
 from linkgauge.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MIN_FILE_ROWS = 8_000
 
 # Generous allowances for what a hash table spends on a row and on a field besides their content.
 ROW_OVERHEAD_BYTES = 48
@@ -61,11 +63,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_scratch_roots[shared]}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once and return a scan of the result, which cuts its lineage."""
-    path = scratch_folder(frame.sparkSession, "table")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+def materialize(frame: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Compute ``frame`` once and return a scan of the result, which cuts its lineage.
+
+    Given ``n_rows``, the result is cut into files enough for all cores to share in reading it.
+    """
+    spark = frame.sparkSession
+    path, writer = scratch_folder(spark, "table"), frame.write
+    if n_rows:
+        rows_per_core = math.ceil(n_rows / spark.sparkContext.defaultParallelism)
+        writer = writer.option("maxRecordsPerFile", max(rows_per_core, MIN_FILE_ROWS))
+    writer.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 class Measured(NamedTuple):

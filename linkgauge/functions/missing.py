@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkgauge.functions.names import col
-from linkgauge.functions.text import strip
+from linkgauge.functions.text import SPACE_PATTERN
 
 # What earlier exports left in the empty cells of the site master.
 MASTER_TOKENS = ("nan", "None", "<NA>", "NAT")
@@ -33,7 +33,8 @@ def nullify_tokens(text: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
 
 def usable_text(text: Column) -> Column:
     """``text`` unchanged, or null where it is blank or a possibly padded token."""
-    return F.when(~strip(text).isin(*INVALID_TOKENS), text)
+    padding = f"{SPACE_PATTERN}*+"
+    return F.when(~text.rlike(rf"\A{padding}(?:{'|'.join(INVALID_TOKENS)}){padding}\z"), text)
 
 
 def finite(number: Column) -> Column:
@@ -43,8 +44,8 @@ def finite(number: Column) -> Column:
 
 
 def not_nan(number: Column) -> Column:
-    """``number``, or null where it is NaN. Infinities stay."""
-    return F.when(~F.isnan(number), number)
+    """``number`` as a double, or null where it is NaN. Infinities stay."""
+    return F.nanvl(number, F.lit(None).cast("double"))
 
 
 def is_floating(field: T.StructField) -> bool:

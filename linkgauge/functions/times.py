@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linkgauge.functions.text import SPACE_PATTERN, non_empty, strip
+from linkgauge.functions.text import SPACE_PATTERN, strip
 
 # The Spanish month names, January first.
 MONTHS = (
@@ -40,19 +40,16 @@ def report_date(file_name: Column) -> Column:
 
     An unknown month word means January; :func:`has_unknown_month` finds such names.
     """
-    day, word, year = (_name_date_part(file_name, group) for group in (1, 2, 3))
-    month = F.greatest(F.array_position(F.lit(list(MONTHS)), word), F.lit(1)).cast("int")
-    zero = F.lit(0)
-    return F.try_make_timestamp_ntz(F.nullif(year.cast("int"), zero), month, day.cast("int"), zero, zero, zero)
+    found = F.regexp_extract(F.lower(file_name), NAME_DATE, 0)
+    day = F.left(found, F.when(F.substring(found, 2, 1).between("0", "9"), 2).otherwise(1))
+    month = F.greatest(F.array_position(F.lit(list(MONTHS)), F.regexp_extract(found, NAME_DATE, 2)), F.lit(1))
+    year = F.right(found, F.lit(4))
+    return F.concat(F.when(year > "0000", year), F.lit("-"), month, F.lit("-"), day).try_cast("timestamp_ntz")
 
 
 def has_unknown_month(file_name: Column) -> Column:
     """Whether the name holds a date whose month word is no month."""
-    return F.coalesce(~_name_date_part(file_name, 2).isin(*MONTHS), F.lit(False))
-
-
-def _name_date_part(file_name: Column, group: int) -> Column:
-    return non_empty(F.regexp_extract(F.lower(file_name), NAME_DATE, group))
+    return ~F.regexp_extract(F.lower(file_name), NAME_DATE, 2).isin("", *MONTHS)
 
 
 def parse_time(text: Column) -> Column:

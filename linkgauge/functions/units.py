@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linkgauge.functions.text import SPACE_PATTERN, non_empty, strip
+from linkgauge.functions.text import SPACE_PATTERN, strip
 
 # Mbps per unit of rate, and binary megabytes per unit of volume.
 RATE_UNITS = {"bps": Fraction(1, 1_000_000), "kbps": Fraction(1, 1000), "mbps": Fraction(1), "gbps": Fraction(1000)}
@@ -24,21 +24,25 @@ VOLUME_UNITS = {
     "tb": Fraction(1024**2),
 }
 
-# A number inside other text, and a text that is a decimal number as a whole.
-NUMBER = r"[-+]?[0-9][0-9.,]*+"
+# The usual way to write a number. Values of this form skip the general search, which costs three times as much.
+PLAIN_NUMBER = r"[0-9]++(?:[.,][0-9]++)?"
+# A number inside other text. The lookbehind keeps a failed search from starting again at each of its digits.
+NUMBER = r"[-+]?[0-9](?<![0-9][.,]?[0-9])[0-9.,]*+"
+# A text that is a decimal number as a whole.
 WHOLE_DECIMAL = r"\A[-+]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][-+]?[0-9]++)?\z"
 END_OF_WORD = r"(?![\p{L}\p{N}_])"
 
 
 def decimal_number(text: Column, default: float | None = 0.0) -> Column:
-    """The whole text as a number, ignoring spaces. A plain cast would also accept ``7d`` and ``inf``."""
-    compact = _with_decimal_point(strip(F.replace(text, F.lit(" "))))
-    return F.coalesce(F.regexp_substr(compact, F.lit(WHOLE_DECIMAL)).cast("double"), F.lit(default))
+    """The whole text as a number, ignoring spaces."""
+    compact = F.replace(text, F.lit(" "))
+    number = F.when(compact.rlike(rf"\A{PLAIN_NUMBER}\z"), compact).otherwise(strip(compact))
+    return F.coalesce(_value(number), F.lit(default))
 
 
 def first_number(text: Column, default: float | None = 0.0) -> Column:
     """The first number that occurs in the text."""
-    return F.coalesce(_with_decimal_point(F.regexp_substr(text, F.lit(NUMBER))).try_cast("double"), F.lit(default))
+    return F.coalesce(_value(F.regexp_extract(text, NUMBER, 0)), F.lit(default))
 
 
 def percent_to_fraction(text: Column, default: float | None = 0.0) -> Column:
@@ -56,21 +60,26 @@ def volume_to_mb(text: Column, default: float | None = 0.0) -> Column:
     return F.coalesce(_quantity(text, VOLUME_UNITS), F.lit(default))
 
 
-def _with_decimal_point(number: Column) -> Column:
-    """Beside a point a comma groups thousands; on its own it is the decimal mark."""
-    return F.replace(number, F.lit(","), F.when(number.contains("."), "").otherwise("."))
+def _value(number: Column) -> Column:
+    """Beside a point a comma groups thousands; on its own it is the decimal mark.
+
+    The form is checked first, since a cast would also accept ``7d`` and ``inf``, and is slow to fail.
+    """
+    pointed = F.replace(number, F.lit(","), F.when(number.contains("."), "").otherwise("."))
+    return F.when(pointed.rlike(WHOLE_DECIMAL), pointed.cast("double"))
 
 
 def _quantity(text: Column, units: Mapping[str, Fraction]) -> Column:
-    names = "|".join(units)
-    own_unit = f"{SPACE_PATTERN}*+({names}){END_OF_WORD}"
-    no_later_unit = f"(?!.*?{NUMBER}{SPACE_PATTERN}*+(?:{names}){END_OF_WORD})"
-    pattern = f"(?is)({NUMBER})(?:{own_unit}|{no_later_unit})"
+    unit = f"((?i){'|'.join(units)})"
+    is_plain = text.rlike(rf"\A{PLAIN_NUMBER} {unit}\z")
+    with_unit = f"({NUMBER}){SPACE_PATTERN}*+{unit}{END_OF_WORD}"
+    # Skip to the first number with a unit if there is one, or else to the first number.
+    chosen_number = F.regexp_extract(text, rf"(?s)\A(?:.*?(?={with_unit})|.*?)({NUMBER})", 3)
+    amount = _value(F.when(is_plain, F.substring_index(text, " ", 1)).otherwise(chosen_number))
+    unit_name = F.when(is_plain, F.substring_index(text, " ", -1)).otherwise(F.regexp_extract(text, with_unit, 2))
 
-    amount = non_empty(_with_decimal_point(F.regexp_extract(text, pattern, 1))).try_cast("double")
-    unit_no = F.array_position(F.lit(list(units)), F.lower(F.regexp_extract(text, pattern, 2))).cast("int")
-    factors = [Fraction(1), *units.values()]
     # Dividing by 1000 is correctly rounded, whereas multiplying by 0.001 is not.
-    times = F.get(F.lit([float(factor.numerator) for factor in factors]), unit_no)
-    over = F.get(F.lit([float(factor.denominator) for factor in factors]), unit_no)
-    return amount * times / over
+    factors = [Fraction(1), *units.values()]
+    multipliers, divisors = F.lit([float(f.numerator) for f in factors]), F.lit([float(f.denominator) for f in factors])
+    unit_no = F.array_position(F.lit(list(units)), F.lower(unit_name)).cast("int")
+    return amount * F.get(multipliers, unit_no) / F.get(divisors, unit_no)

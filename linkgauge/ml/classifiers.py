@@ -22,7 +22,7 @@ from linkgauge.operators.profile import class_balance
 from linkgauge.schema import LABEL
 
 # A fit runs hundreds of short jobs, so a partition must be worth its task, and small enough to stay in memory.
-MIN_PARTITION_ROWS = 5_000
+MIN_PARTITION_ROWS = 8_000
 MAX_PARTITION_ROWS = 1_000_000
 
 WEIGHT_COLUMNS = ("balanced_weight", "boosting_weight")
@@ -71,7 +71,7 @@ def logistic_regression(n_rows: int, seed: int, C: float = 1.0, max_iterations:
     MLlib averages the losses instead, and balanced weights add up to the row count.
     """
     return LogisticRegression(
-        weightCol="balanced_weight", regParam=1 / (C * n_rows), standardization=False, maxIter=max_iterations, tol=1e-9
+        weightCol="balanced_weight", regParam=1 / (C * n_rows), standardization=False, maxIter=max_iterations, tol=1e-7
     )
 
 

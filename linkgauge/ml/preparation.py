@@ -66,7 +66,7 @@ class PreparationModel(Model, MLReadable, MLWritable):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         """Replace the features in place, under their own names."""
         joined, prepared = self._prepare(dataset)
-        return joined.select([prepared[name].alias(name) if name in prepared else col(name) for name in dataset.columns])
+        return joined.select([prepared.get(name, col(name)).alias(name) for name in dataset.columns])
 
     def with_feature_array(self, dataset: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The columns ``keep`` as they are, and the prepared features as one array in ``feature_names`` order."""

@@ -132,7 +132,8 @@ def search(
 
     predictions = concurrently(spark, [partial(predict, *numbered) for numbered in enumerate(trials)])
     fit_rows = union_by_name(
-        trial.prepared.where(F.col(SUBSET) == "fit").select(F.lit(fold).alias("fold")) for fold, trial in enumerate(trials)
+        trial.prepared.where(F.col(SUBSET) == "fit").select(F.lit(fold).alias("fold"))
+        for fold, trial in enumerate(trials)
     )
     listed = [(number, model, draw_no, json.dumps(point)) for number, (model, draw_no, point) in enumerate(candidates)]
     described = small_frame(spark, listed, f"candidate_no int, {MODEL} string, draw_no int, params string")

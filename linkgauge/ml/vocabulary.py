@@ -123,7 +123,8 @@ class Vocabulary:
         )
         entries = self.table.where(F.col(COLUMN_NAME).isin(*results)).select(COLUMN_NAME, "category", "encoding")
         encodings = [
-            F.max(F.when(F.col(COLUMN_NAME) == name, F.col("encoding"))).alias(result) for name, result in results.items()
+            F.max(F.when(F.col(COLUMN_NAME) == name, F.col("encoding"))).alias(result)
+            for name, result in results.items()
         ]
         encoded = salted_join(cells, entries, [COLUMN_NAME, "category"], ["_values"]).groupBy("_values").agg(*encodings)
         return salted_join(frame, encoded, ["_values"], spread_by)

@@ -60,7 +60,8 @@ def build_identifier_map(sheets: DataFrame) -> DataFrame:
     that leaves none.
     """
     workbooks = sheets.where(F.col("file_name").endswith(".xlsx"))
-    layouts = measure(locate_headers(workbooks).select("file_name", "header_row", "name_position", "id_position").dropna())
+    positions = locate_headers(workbooks).select("file_name", "header_row", "name_position", "id_position")
+    layouts = measure(positions.dropna())
     if not layouts.n_rows:
         raise InputError("no monthly workbook has both a node name column and an installation id column")
     pairs = (

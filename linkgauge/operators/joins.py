@@ -24,6 +24,10 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
+def fits_broadcast(table: Measured) -> bool:
+    return table.n_bytes <= broadcast_limit(table.frame.sparkSession)
+
+
 def left_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left join on equally named keys in which null matches null. The keys appear once."""
     aliases = {key: f"_lookup_key_{index}" for index, key in enumerate(keys)}
@@ -40,7 +44,7 @@ def lookup_join(
     :func:`salted_join`. Pass a :class:`Measured` lookup to use it more than once.
     """
     measured = lookup if isinstance(lookup, Measured) else measure(lookup)
-    if measured.n_bytes <= broadcast_limit(facts.sparkSession):
+    if fits_broadcast(measured):
         return left_join(facts, F.broadcast(measured.frame), keys)
     return salted_join(facts, measured.frame, keys, spread_by)
 

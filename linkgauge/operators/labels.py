@@ -31,7 +31,9 @@ def peak_utilization(roles: Roles = DEFAULT_ROLES) -> Column:
     return F.greatest(not_nan(col(roles.received)), not_nan(col(roles.transmitted)))
 
 
-def flag_events(readings: DataFrame, threshold: float = SATURATION_THRESHOLD, roles: Roles = DEFAULT_ROLES) -> DataFrame:
+def flag_events(
+    readings: DataFrame, threshold: float = SATURATION_THRESHOLD, roles: Roles = DEFAULT_ROLES
+) -> DataFrame:
     """Add ``overutilization_event_now``: 1 if either direction reaches the threshold, else 0."""
     require_columns(readings=(readings, [roles.received, roles.transmitted]))
     return readings.withColumn(EVENT, F.when(peak_utilization(roles) >= threshold, 1).otherwise(0))

@@ -36,7 +36,7 @@ def parse_measures(
     for field in lines.schema.fields:
         if field.name in parsers and isinstance(field.dataType, T.NumericType):
             divisor = 100.0 if parsers[field.name] is percent_to_fraction else 1.0
-            parsed[field.name] = F.coalesce(not_nan(col(field.name).cast("double")) / divisor, F.lit(default))
+            parsed[field.name] = F.coalesce(not_nan(col(field.name)) / divisor, F.lit(default))
         elif field.name in parsers:
             parsed[field.name] = parsers[field.name](col(field.name), default)
     return lines.withColumns(parsed)

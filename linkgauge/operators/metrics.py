@@ -125,7 +125,8 @@ def evaluate_by_period(
 ) -> DataFrame:
     """:func:`evaluate` per week and per month of the dated rows, named by ``period_kind`` and ``period_start``."""
     periods = F.create_map(F.lit("week"), week_start(col(time)), F.lit("month"), month_start(col(time)))
-    dated = predictions.where(col(time).isNotNull()).select("*", F.explode(periods).alias("period_kind", "period_start"))
+    dated = predictions.where(col(time).isNotNull())
+    dated = dated.select("*", F.explode(periods).alias("period_kind", "period_start"))
     return evaluate(dated, [*by, "period_kind", "period_start"], threshold)
 
 

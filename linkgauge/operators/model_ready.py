@@ -8,7 +8,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkgauge.functions.missing import NULL_TOKENS, finite, is_floating, is_missing, not_nan, nullify_tokens, usable_text
+from linkgauge.functions.missing import (
+    NULL_TOKENS,
+    finite,
+    is_floating,
+    is_missing,
+    not_nan,
+    nullify_tokens,
+    usable_text,
+)
 from linkgauge.functions.names import col
 from linkgauge.functions.times import parse_time
 from linkgauge.operators.columns import map_columns, numeric_columns, string_columns
@@ -61,7 +69,7 @@ def fill_medians(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     gappy = [row.column_name for row in gaps.collect() if row.found]
     medians = exact_medians(frame, {name: not_nan(col(name)) for name in gappy})
     known = {name: None if median is None or math.isnan(median) else median for name, median in medians.items()}
-    return frame.withColumns({name: F.coalesce(not_nan(col(name).cast("double")), F.lit(known[name])) for name in gappy})
+    return frame.withColumns({name: F.coalesce(not_nan(col(name)), F.lit(known[name])) for name in gappy})
 
 
 def type_evidence(frame: DataFrame, missing_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:

@@ -90,7 +90,8 @@ def incomplete_columns(frame: DataFrame) -> DataFrame:
 def mask_missing(frame: DataFrame, columns: Sequence[str], row_id: str = "row_id") -> DataFrame:
     """Per row, a ``mask`` with a 1 for each missing cell and a 0 for each other, and ``n_missing``."""
     mask = F.concat(*(F.when(is_missing(frame.schema[name]), "1").otherwise("0") for name in columns))
-    return frame.select(col(row_id), mask.alias("mask")).withColumn("n_missing", F.length(F.replace("mask", F.lit("0"))))
+    n_missing = F.length(F.replace("mask", F.lit("0")))
+    return frame.select(col(row_id), mask.alias("mask")).withColumn("n_missing", n_missing)
 
 
 def coverage_aggregates(time: str) -> list[Column]:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_right
-from datetime import date
+from datetime import date, datetime
 from fractions import Fraction
 from itertools import accumulate
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,13 @@ def time_order(roles: Roles) -> list[Column]:
     return [col(roles.time).isNull(), col(roles.time), col(roles.row_id)]
 
 
+class TimeKey(NamedTuple):
+    """A row's place in time order."""
+
+    time: datetime | None
+    row_id: Any
+
+
 class Timeline:
     """Cuts a table at exact ranks in time order, without ranking or shuffling it.
 
@@ -53,14 +61,14 @@ class Timeline:
         self._starts = list(accumulate((size for _, size in self._days), initial=0))
         self.n_rows: int = self._starts[-1]
 
-    def key_at(self, rank: int) -> tuple:
-        """The time and row id of the row with this rank, from 0."""
+    def key_at(self, rank: int) -> TimeKey:
+        """The key of the row with this rank, from 0."""
         index = bisect_right(self._starts, rank) - 1
         day, size = self._days[index]
         time = col(self._roles.time)
         on_day = time.isNull() if day is None else (time >= time_literal(day)) & (time < time_literal(day) + days(1))
         places = ranked(self._keys.where(on_day), [self._roles.time, self._roles.row_id], "_place", n_rows=size)
-        return tuple(places.where(F.col("_place") == rank - self._starts[index] + 1).collect()[0][:2])
+        return TimeKey(*places.where(F.col("_place") == rank - self._starts[index] + 1).collect()[0][:2])
 
     def first(self, count: int) -> Column:
         """A condition that holds for exactly the first ``count`` rows."""
@@ -68,12 +76,12 @@ class Timeline:
             return F.lit(True)
         return self.before(self.key_at(count))
 
-    def before(self, key: tuple) -> Column:
-        """A condition that holds for the rows ahead of this time and row id."""
-        time, earlier_id = col(self._roles.time), col(self._roles.row_id) < F.lit(key[1])
-        if key[0] is None:
+    def before(self, key: TimeKey) -> Column:
+        """A condition that holds for the rows ahead of this key."""
+        time, earlier_id = col(self._roles.time), col(self._roles.row_id) < F.lit(key.row_id)
+        if key.time is None:
             return time.isNotNull() | earlier_id
-        cut = time_literal(key[0])
+        cut = time_literal(key.time)
         return time.isNotNull() & ((time < cut) | ((time == cut) & earlier_id))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkgauge.config import DEFAULT_CONFIG, DEFAULT_ROLES, RiskConfig, Roles
@@ -35,6 +35,7 @@ class FeatureTable:
     numeric: list[str]
     text: list[str]
     roles: Roles
+    n_rows: int | None = None
 
     @property
     def names(self) -> list[str]:
@@ -60,7 +61,7 @@ class FeatureTable:
 
     def stored(self) -> FeatureTable:
         """The same table, computed once for jobs that scan it many times."""
-        return replace(self, rows=materialize(self.rows))
+        return replace(self, rows=materialize(self.rows, self.n_rows))
 
 
 def load_readings(spark: SparkSession, path: str | None, roles: Roles = DEFAULT_ROLES) -> DataFrame:
@@ -100,14 +101,21 @@ def build_feature_table(readings: DataFrame, config: RiskConfig = DEFAULT_CONFIG
     """
     roles = config.roles
     require_columns(readings=(readings, [roles.row_id, roles.time, roles.entity, roles.received, roles.transmitted]))
-
-    def subset():
-        timeline = Timeline(clean_readings(readings, roles), roles)
-        if not timeline.n_rows:
-            return F.lit("train")
-        first_test = timeline.key_at(kept_rows(timeline.n_rows, config.test_share))
-        peeks = F.lit(config.embargo) & (col(roles.time) + days(config.horizon_days) >= time_literal(first_test[0]))
-        return F.when(~timeline.before(first_test), "test").when(peeks, "embargoed").otherwise("train")
-
-    features, split = concurrently(readings.sparkSession, [lambda: derive_features(readings, config), subset])
-    return replace(features, rows=features.rows.withColumn(SUBSET, split))
+    features, (subset, n_rows) = concurrently(
+        readings.sparkSession,
+        [lambda: derive_features(readings, config), lambda: _split(clean_readings(readings, roles), config)],
+    )
+    return replace(features, rows=features.rows.withColumn(SUBSET, subset), n_rows=n_rows)
+
+
+def _split(clean: DataFrame, config: RiskConfig) -> tuple[Column, int]:
+    """The expression that gives a clean row its subset, and the number of such rows."""
+    timeline = Timeline(clean, config.roles)
+    if not timeline.n_rows:
+        return F.lit("train"), 0
+    first_test = timeline.key_at(kept_rows(timeline.n_rows, config.test_share))
+    subset = F.when(~timeline.before(first_test), "test")
+    if config.embargo:
+        window_end = col(config.roles.time) + days(config.horizon_days)
+        subset = subset.when(window_end >= time_literal(first_test.time), "embargoed")
+    return subset.otherwise("train"), timeline.n_rows

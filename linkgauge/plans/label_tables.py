@@ -26,7 +26,7 @@ def flag_late(readings: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """Add ``is_late``: a reading with a lower row id has a later time. Undated readings never are."""
     time = col(roles.time)
     seen = running_maxima(readings, [roles.row_id], {"_newest": time})
-    return seen.withColumn("is_late", F.coalesce(F.col("_newest") > time, F.lit(False))).drop("_newest", "_newest_total")
+    return seen.select(*map(col, readings.columns), F.coalesce(F.col("_newest") > time, F.lit(False)).alias("is_late"))
 
 
 class ReadingLabels:

@@ -78,7 +78,8 @@ def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test scores beside their readings, business columns first, also written as CSV."""
-    scores = _scores(spark, data_dir).where(F.col(SUBSET) == "test").select("row_id", metrics.MODEL, PREDICTED_PROBABILITY)
+    tested = _scores(spark, data_dir).where(F.col(SUBSET) == "test")
+    scores = tested.select("row_id", metrics.MODEL, PREDICTED_PROBABILITY)
     return _exported(attach_scores(history(spark, data_dir), scores), "predictions")
 
 

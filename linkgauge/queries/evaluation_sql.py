@@ -25,7 +25,8 @@ def _measured(table: str, by: str) -> str:
     return f"""
     placed AS (
         SELECT *, avg(actual) OVER (PARTITION BY {by} ORDER BY score DESC) AS precision_here,
-               rank() OVER (PARTITION BY {by} ORDER BY score) + (count(*) OVER (PARTITION BY {by}, score) - 1) / 2 AS midrank
+               rank() OVER (PARTITION BY {by} ORDER BY score)
+                   + (count(*) OVER (PARTITION BY {by}, score) - 1) / 2 AS midrank
         FROM {table}),
     measured AS (
         SELECT {by}, count(*) AS n_rows, sum(actual)::BIGINT AS n_positive, {_confusion("0.7")}, {_RATES},
@@ -61,7 +62,8 @@ FROM measured f JOIN measured v USING (model) WHERE f.subset = 'fit' AND v.subse
 MODEL_LEADERBOARD = f"""
 WITH {_COUNTED}, {_measured("counted", "model, subset")}
 SELECT model, subset, n_rows, "precision", recall, f1, average_precision, roc_auc,
-       (row_number() OVER (PARTITION BY subset ORDER BY round(average_precision, 12) DESC, f1 DESC, model))::INT AS rank_no
+       (row_number() OVER (
+           PARTITION BY subset ORDER BY round(average_precision, 12) DESC, f1 DESC, model))::INT AS rank_no
 FROM measured"""
 
 OPERATIONAL_COST = f"""
@@ -82,8 +84,8 @@ corners AS (
     SELECT * FROM steps WINDOW line AS (PARTITION BY model, subset ORDER BY point_no)
     QUALIFY point_no IN (1, n_points) OR 2 * tp <> lag(tp) OVER line + lead(tp) OVER line
          OR 2 * fp <> lag(fp) OVER line + lead(fp) OVER line)
-SELECT model, subset, row_number() OVER (PARTITION BY model, subset ORDER BY score DESC) AS point_no, score AS threshold,
-       fp, tp, fp / negatives AS fpr, tp / positives AS tpr
+SELECT model, subset, row_number() OVER (PARTITION BY model, subset ORDER BY score DESC) AS point_no,
+       score AS threshold, fp, tp, fp / negatives AS fpr, tp / positives AS tpr
 FROM corners
 UNION ALL SELECT DISTINCT model, subset, 0, NULL, 0, 0, 0 / negatives, 0 / positives FROM steps"""
 
@@ -98,7 +100,8 @@ SELECT model, subset, class::VARCHAR AS entry, "precision", recall, f1, support
 UNION ALL
 SELECT model, subset, 'macro', avg("precision"), avg(recall), avg(f1), sum(support)::BIGINT FROM classes GROUP BY 1, 2
 UNION ALL
-SELECT model, subset, 'weighted', wavg("precision", support), wavg(recall, support), wavg(f1, support), sum(support)::BIGINT
+SELECT model, subset, 'weighted', wavg("precision", support), wavg(recall, support), wavg(f1, support),
+       sum(support)::BIGINT
 FROM classes GROUP BY 1, 2
 UNION ALL
 SELECT model, subset, 'accuracy', NULL, NULL, sum(tp) / sum(support), sum(support)::BIGINT FROM classes GROUP BY 1, 2"""

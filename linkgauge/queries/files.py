@@ -79,7 +79,8 @@ def upsert_redelivered_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     before_merge = area.lines.live_versions()[-1]
     delivery = area.merge(pending)
 
-    replaced = delivery.reports.intersect(earlier.select(SOURCE_FILE).distinct()).withColumn("origin", F.lit("replaced"))
+    replaced = delivery.reports.intersect(earlier.select(SOURCE_FILE).distinct())
+    replaced = replaced.withColumn("origin", F.lit("replaced"))
     merged = lookup_join(area.lines.read_with_versions(), replaced, [SOURCE_FILE], ["line_no"])
     origin = F.when(F.col(VERSION) == before_merge.name, "kept").otherwise(F.coalesce("origin", F.lit("added")))
     return merged.select(SOURCE_FILE, "line_no", origin.alias("origin"), *REPORT_COLUMNS)

@@ -40,7 +40,7 @@ def label_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per subset, the labels that look into the test period (``embargoed``) and the zeros that may yet turn into ones."""
+    """How many training labels look into the test period (``embargoed``), and how many zeros may yet become ones."""
     features = build_feature_table(history(spark, data_dir), RiskConfig(embargo=True))
     return (
         flag_censored(features.rows)

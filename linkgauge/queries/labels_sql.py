@@ -16,7 +16,8 @@ SELECT step_no, ['dated', 'complete', 'matched'][step_no] AS step_name, n[step_n
 FROM sizes"""
 
 FEATURE_TABLE = f"""
-WITH {LABELS} SELECT row_id, subset, overutilization_risk, {", ".join(NUMERIC_FEATURES + TEXT_FEATURES)} FROM features"""
+WITH {LABELS}
+SELECT row_id, subset, overutilization_risk, {", ".join(NUMERIC_FEATURES + TEXT_FEATURES)} FROM features"""
 
 LABEL_SENSITIVITY = f"WITH {LABELS} " + " UNION ALL ".join(
     f"""
@@ -56,10 +57,13 @@ changes AS (
     FROM arrivals r)
 SELECT * FROM changes WHERE old_risk IS DISTINCT FROM new_risk"""
 
-VALIDATE_TRAINING_SET = f"WITH {LABELS}, train AS (SELECT * FROM features WHERE subset = 'train') " + " UNION ALL ".join(
+_TRAIN = "train AS (SELECT * FROM features WHERE subset = 'train')"
+
+VALIDATE_TRAINING_SET = f"WITH {LABELS}, {_TRAIN} " + " UNION ALL ".join(
     f"""
     SELECT *, n_bad = 0 AS passed FROM (
-        SELECT '{dataset}' AS dataset, unnest(['not_empty', 'no_missing', 'no_infinite', 'labels_filled']) AS check_name,
+        SELECT '{dataset}' AS dataset,
+               unnest(['not_empty', 'no_missing', 'no_infinite', 'labels_filled']) AS check_name,
                count(DISTINCT row_id) AS n_rows,
                unnest([(count(*) = 0)::BIGINT, count(*) FILTER (v IS NULL OR isnan(v)), count(*) FILTER (isinf(v)),
                        count(DISTINCT row_id) FILTER (overutilization_risk IS NULL)]) AS n_bad
@@ -79,7 +83,7 @@ FROM classes"""
 TEMPORAL_SPLIT = f"""
 WITH {TIMELINE}
 SELECT row_id, time_rank,
-       CASE WHEN subset = 'test' THEN 'test' WHEN time_rank < (n * 4 // 5) * 85 // 100 THEN 'fit' ELSE 'valid' END AS subset
+       if(subset = 'test', 'test', if(time_rank < (n * 4 // 5) * 85 // 100, 'fit', 'valid')) AS subset
 FROM timeline"""
 
 EXPANDING_FOLDS = f"""

@@ -2,7 +2,14 @@
 
 from collections.abc import Iterable, Sequence
 
-from linkgauge.queries.tables_sql import HISTORY_COLUMNS, HISTORY_NUMBERS, LABELS, NUMERIC_FEATURES, TEXT_FEATURES, is_missing
+from linkgauge.queries.tables_sql import (
+    HISTORY_COLUMNS,
+    HISTORY_NUMBERS,
+    LABELS,
+    NUMERIC_FEATURES,
+    TEXT_FEATURES,
+    is_missing,
+)
 
 
 def _cells(conditions: Iterable[str]) -> str:

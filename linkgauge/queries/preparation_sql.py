@@ -21,9 +21,11 @@ def _side_by_side(names: Sequence[str]) -> str:
 
 def _scaled(table: str, names: Sequence[str]) -> str:
     return f"""
-    numbers AS (SELECT * REPLACE (if(isfinite(v), v, NULL) AS v) FROM {stacked(table, names, "DOUBLE", "row_id, subset")}),
+    numbers AS (
+        SELECT * REPLACE (if(isfinite(v), v, NULL) AS v) FROM {stacked(table, names, "DOUBLE", "row_id, subset")}),
     medians AS (SELECT column_name, median(v) AS median FROM numbers WHERE subset = 'train' GROUP BY 1),
-    filled AS (SELECT row_id, subset, column_name, coalesce(v, median) AS v FROM numbers JOIN medians USING (column_name)),
+    filled AS (
+        SELECT row_id, subset, column_name, coalesce(v, median) AS v FROM numbers JOIN medians USING (column_name)),
     scales AS (
         SELECT column_name, avg(v) AS mean, if(min(v) = max(v), 1, stddev_pop(v)) AS deviation
         FROM filled WHERE subset = 'train' GROUP BY 1),

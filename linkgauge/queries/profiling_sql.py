@@ -17,7 +17,9 @@ from linkgauge.queries.tables_sql import (
 
 def _profile(rows: str, names: Sequence[str]) -> str:
     def kind(name: str) -> str:
-        return "text" if name in HISTORY_TEXT else "timestamp" if name in ("fecha_archivo", "reading_time") else "numeric"
+        if name in ("fecha_archivo", "reading_time"):
+            return "timestamp"
+        return "text" if name in HISTORY_TEXT else "numeric"
 
     return " UNION ALL ".join(
         f"""
@@ -38,7 +40,8 @@ def _main_values(cells: str, n_columns: int) -> str:
         SELECT column_name, count(*)::INT AS n_levels FROM counts GROUP BY 1 HAVING n_levels BETWEEN 2 AND 40
         ORDER BY n_levels, column_name LIMIT {n_columns}),
     main_values AS (
-        SELECT *, (row_number() OVER (PARTITION BY column_name ORDER BY n_rows DESC, category NULLS LAST))::INT AS rank_no
+        SELECT *, (row_number() OVER (
+                   PARTITION BY column_name ORDER BY n_rows DESC, category NULLS LAST))::INT AS rank_no
         FROM counts JOIN simplest USING (column_name) QUALIFY rank_no <= 10)"""
 
 
@@ -87,7 +90,8 @@ SELECT *, (row_number() OVER (ORDER BY n_missing DESC, column_name))::INT AS ran
 FROM ({_GAPS}) WHERE n_missing + n_infinite > 0"""
 
 MISSING_MASK = f"""
-SELECT row_id, concat({", ".join(_MISSING_FLAGS)}) AS mask, {" + ".join(_MISSING_FLAGS)} AS n_missing FROM link_history"""
+SELECT row_id, concat({", ".join(_MISSING_FLAGS)}) AS mask, {" + ".join(_MISSING_FLAGS)} AS n_missing
+FROM link_history"""
 
 NUMERIC_SUMMARY = f"WITH {_NUMBERS} SELECT * FROM summary"
 

@@ -100,7 +100,9 @@ def poll_time(text: str) -> str:
         r"\d{4}-\d\d-\d\d": "%Y-%m-%d",
     }
     bare = strip(text)
-    cases = (f"WHEN regexp_full_match({bare}, '{form}') THEN try_strptime({bare}, '{code}')" for form, code in forms.items())
+    cases = [
+        f"WHEN regexp_full_match({bare}, '{form}') THEN try_strptime({bare}, '{code}')" for form, code in forms.items()
+    ]
     return f"CASE {' '.join(cases)} END"
 
 
@@ -113,7 +115,8 @@ name_parts AS (
                           'octubre', 'noviembre', 'diciembre'], part['m']) AS month_no
     FROM traffic_lines GROUP BY source_file),
 reports AS (
-    SELECT source_file, try_strptime(concat_ws('-', part['y'], coalesce(month_no, 1), part['d']), '%Y-%m-%d') AS fecha_archivo,
+    SELECT source_file,
+           try_strptime(concat_ws('-', part['y'], coalesce(month_no, 1), part['d']), '%Y-%m-%d') AS fecha_archivo,
            part['m'] <> '' AND month_no IS NULL AS unknown_month, n_lines
     FROM name_parts)"""
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkgauge.execution import concurrently, small_frame
+from linkgauge.functions.names import col
 from linkgauge.operators.columns import map_columns
 
 # RFC 4180. Spark's own defaults would escape quotes with a backslash and trim every value.
@@ -24,13 +25,24 @@ CSV_OPTIONS = {
 
 def write_csv(table: DataFrame, folder: str, name: str) -> int:
     """Write ``folder/name`` as CSV part files with headers, in place of an earlier one. Returns the row count."""
-    nested = [field.name for field in table.schema if isinstance(field.dataType, (T.MapType, T.ArrayType, T.StructType))]
+    nested_types = (T.MapType, T.ArrayType, T.StructType)
+    nested = [field.name for field in table.schema if isinstance(field.dataType, nested_types)]
     seen = Observation()
     counted = map_columns(table, nested, F.to_json).observe(seen, F.count("*").alias("n_rows"))
     counted.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{folder}/{name}")
     return seen.get["n_rows"]
 
 
+def write_csv_per_value(table: DataFrame, folder: str, column: str) -> dict[str, str]:
+    """Split a table by a column of few values, in one pass, into CSV folders below the new ``folder``.
+
+    Returns each value's path. Folders are named by a digest, since a value need not be a valid name.
+    """
+    keyed = table.withColumn("digest", F.md5(col(column)))
+    keyed.drop(column).write.options(**CSV_OPTIONS).partitionBy("digest").csv(folder)
+    return {value: f"{folder}/digest={digest}" for value, digest in keyed.select(column, "digest").distinct().collect()}
+
+
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read a CSV file or a folder of part files with equal headers. Without ``schema`` all columns are text."""
     reader = spark.read.options(**CSV_OPTIONS, multiLine=True, enforceSchema=False)
