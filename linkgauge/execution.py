@@ -10,8 +10,10 @@ import math
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor, as_completed
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import NamedTuple, TypeVar
 
 import pyarrow as pa
@@ -22,7 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from linkgauge.functions.names import col
-from linkgauge.sources import filesystem
+from linkgauge.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MIN_FILE_ROWS = 8_000
@@ -33,7 +35,8 @@ FIELD_OVERHEAD_BYTES = 16
 
 Result = TypeVar("Result")
 
-_scratch_roots: dict[str, str] = {}
+_process_folders: dict[str, TemporaryFolder] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _scratch_lock = threading.Lock()
 
 
@@ -55,12 +58,29 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path on shared storage, inside a folder that this process made and that goes when Spark exits."""
+    """A new path on shared storage. It lasts until Spark exits, or until the enclosing :func:`scratch_scope` ends."""
+    return f"{_scope.get() or _process_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables made in the block when it ends, so that an endless job does not pile them up."""
+    folder = TemporaryFolder(spark, _process_folder(spark))
+    outer = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.remove()
+
+
+def _process_folder(spark: SparkSession) -> str:
     shared = ensure_checkpoint_dir(spark)
     with _scratch_lock:
-        if shared not in _scratch_roots:
-            _scratch_roots[shared] = filesystem.make_temporary_folder(spark, shared)
-    return f"{_scratch_roots[shared]}/{purpose}-{uuid.uuid4().hex}"
+        if shared not in _process_folders:
+            _process_folders[shared] = TemporaryFolder(spark, shared)
+            _process_folders[shared].remove_on_exit()
+    return _process_folders[shared].path
 
 
 def materialize(frame: DataFrame, n_rows: int | None = None) -> DataFrame:
@@ -127,6 +147,12 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def head_as_text(frame: DataFrame, n_rows: int) -> DataFrame:
+    """The first rows as text. Unlike ``limit``, this starts only as many tasks as it takes to find them."""
+    text = frame.select([col(name).cast("string") for name in frame.columns])
+    return small_frame(frame.sparkSession, text.take(n_rows), text.schema.toDDL())
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]], limit: int = 8) -> list[Result]:
     """Run independent Spark actions side by side and return their results in order.
 
@@ -134,7 +160,7 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]], l
     """
     pool = ThreadPoolExecutor(limit)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         for future in as_completed(futures):
             future.result()
         return [future.result() for future in futures]

@@ -41,10 +41,16 @@ def report_date(file_name: Column) -> Column:
     An unknown month word means January; :func:`has_unknown_month` finds such names.
     """
     found = F.regexp_extract(F.lower(file_name), NAME_DATE, 0)
-    day = F.left(found, F.when(F.substring(found, 2, 1).between("0", "9"), 2).otherwise(1))
-    month = F.greatest(F.array_position(F.lit(list(MONTHS)), F.regexp_extract(found, NAME_DATE, 2)), F.lit(1))
-    year = F.right(found, F.lit(4))
-    return F.concat(F.when(year > "0000", year), F.lit("-"), month, F.lit("-"), day).try_cast("timestamp_ntz")
+    # The lambda has the name searched only once. It also keeps the enclosing projection out of whole-stage code
+    # generation, where a report's dozen parsers would make one method that is too long for the JVM to compile.
+    return F.transform(F.array(found), _date_from_words)[0]
+
+
+def _date_from_words(words: Column) -> Column:
+    day = F.left(words, F.when(F.substring(words, 2, 1).between("0", "9"), 2).otherwise(1))
+    month = F.greatest(F.array_position(F.lit(list(MONTHS)), F.regexp_extract(words, NAME_DATE, 2)), F.lit(1))
+    year, midnight = F.right(words, F.lit(4)), [F.lit(0)] * 3
+    return F.when(year > "0000", F.try_make_timestamp_ntz(*(p.cast("int") for p in (year, month, day)), *midnight))
 
 
 def has_unknown_month(file_name: Column) -> Column:

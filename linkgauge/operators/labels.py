@@ -96,12 +96,6 @@ def within_reach(stored: DataFrame, arrivals: DataFrame, horizon_days: int, role
     """
     block = _block(roles, max(horizon_days, 1))
     blocks = arrivals.select(col(roles.entity), F.explode(F.array(block - 1, block, block + 1)).alias(_BLOCK))
-    time = col(roles.time)
-    first, last = arrivals.agg(F.min(time), F.max(time)).first()
-    if first is not None:
-        # The blocks imply a range like this, but only a stated one lets the scan skip old files.
-        reach = days(horizon_days)
-        stored = stored.where(time.isNull() | time.between(time_literal(first) - reach, time_literal(last) + reach))
     return semi_join(stored.withColumn(_BLOCK, block), blocks, _spread_by(stored, roles)).drop(_BLOCK)
 
 

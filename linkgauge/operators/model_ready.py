@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkgauge.execution import concurrently, head_as_text
 from linkgauge.functions.missing import (
     NULL_TOKENS,
     finite,
@@ -19,9 +20,9 @@ from linkgauge.functions.missing import (
 )
 from linkgauge.functions.names import col
 from linkgauge.functions.times import parse_time
-from linkgauge.operators.columns import map_columns, numeric_columns, string_columns
+from linkgauge.operators.columns import map_columns, numeric_columns, pick, string_columns
 from linkgauge.operators.quantiles import exact_medians
-from linkgauge.operators.statistics import COLUMN_NAME, estimated_distinct, per_column, stack_values
+from linkgauge.operators.statistics import COLUMN_NAME, estimate_distinct, per_column, stack_values
 from linkgauge.schema import CRITICAL
 
 # The one spelling that marks a critical channel, and the distinct count from which text is no category.
@@ -49,7 +50,9 @@ def clean_values(enriched: DataFrame) -> DataFrame:
 
 
 def settle_columns(cleaned: DataFrame) -> DataFrame:
-    """The table-wide part: type the text columns and fill gaps in the numeric ones."""
+    """The table-wide part: type the text columns and fill gaps in the numeric ones, unless that has been done."""
+    if any("inferred_type" in field.metadata for field in cleaned.schema):
+        return cleaned
     typed = apply_types(cleaned, infer_types(cleaned))
     return fill_medians(typed, numeric_columns(typed))
 
@@ -102,18 +105,17 @@ def type_evidence(frame: DataFrame, missing_tokens: Sequence[str] = NULL_TOKENS)
 
 def infer_types(cleaned: DataFrame) -> dict[str, str]:
     """The types of :func:`type_evidence` for a table without null tokens, found without shuffling its values."""
-    values = {name: col(name) for name in string_columns(cleaned)}
-    probe = stack_values(cleaned.limit(PROBE_ROWS), values).where(_unparsed(F.col("value")))
-    ruled_out = {row.column_name for row in probe.select(COLUMN_NAME).distinct().collect()}
-    maybe_times = {name: _unparsed(value) for name, value in values.items() if name not in ruled_out}
-    ruled_out |= {row.column_name for row in per_column(cleaned, maybe_times, _any).collect() if row.found}
-
+    if not string_columns(cleaned):
+        return {}
+    estimates, all_parse = concurrently(
+        cleaned.sparkSession, [lambda: estimate_cardinality(cleaned).collect(), lambda: _timestamp_candidates(cleaned)]
+    )
     types, doubtful = {}, []
-    for row in estimate_cardinality(cleaned).collect():
-        if row.n_values and row.column_name not in ruled_out:
+    for row in estimates:
+        if row.n_values and row.column_name in all_parse:
             types[row.column_name] = "timestamp"
         elif abs(row.n_distinct - CATEGORY_LIMIT) <= DOUBTFUL_SHARE * CATEGORY_LIMIT:
-            doubtful.append(values[row.column_name])
+            doubtful.append(col(row.column_name))
         else:
             types[row.column_name] = "category" if row.is_category else "text"
     if doubtful:
@@ -134,13 +136,18 @@ def apply_types(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 def estimate_cardinality(frame: DataFrame) -> DataFrame:
     """Per string column, its values, about how many differ, and whether that makes it a category."""
+    n_levels = F.col("n_distinct") + (F.col("n_values") < F.col("n_rows")).cast("int")
+    estimates = estimate_distinct(frame, string_columns(frame))
+    return estimates.withColumn("is_category", n_levels < CATEGORY_LIMIT).drop("n_rows")
 
-    def statistics(value: Column) -> dict[str, Column]:
-        n_values, n_distinct = F.count(value), estimated_distinct(value)
-        n_levels = n_distinct + (n_values < F.count("*")).cast("int")
-        return {"n_values": n_values, "n_distinct": n_distinct, "is_category": n_levels < CATEGORY_LIMIT}
 
-    return per_column(frame, {name: col(name) for name in string_columns(frame)}, statistics)
+def _timestamp_candidates(cleaned: DataFrame) -> set[str]:
+    """The string columns in which no value fails to parse as a time."""
+    values = {name: col(name) for name in string_columns(cleaned)}
+    probe = stack_values(head_as_text(pick(cleaned, values), PROBE_ROWS), values).where(_unparsed(F.col("value")))
+    ruled_out = {row.column_name for row in probe.select(COLUMN_NAME).collect()}
+    failures = {name: _unparsed(value) for name, value in values.items() if name not in ruled_out}
+    return {row.column_name for row in per_column(cleaned, failures, _any).collect() if not row.found}
 
 
 def _unparsed(text: Column) -> Column:

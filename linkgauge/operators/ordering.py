@@ -24,7 +24,7 @@ from linkgauge.operators.columns import pick
 from linkgauge.operators.joins import left_join
 
 MIN_RANGE_ROWS = 2_000
-RANGES_PER_PARTITION = 4
+RANGES_PER_PARTITION = 16
 MAX_RANGES = 65_536
 SAMPLES_PER_RANGE = 16
 
@@ -149,6 +149,7 @@ def _range_number(frame: DataFrame, keys: Sequence[Column], n_rows: int, n_range
         return F.lit(0)
     key = F.struct(*(part.alias(f"part_{index}") for index, part in enumerate(keys)))
     sample = frame.select(key.alias("key")).where(draw(F.col("key"), "ranges") < SAMPLES_PER_RANGE * n_ranges / n_rows)
+    # The sample holds about SAMPLES_PER_RANGE keys per range, whatever the size of the table.
     spaced = F.filter(F.sort_array(F.collect_set("key")), lambda _, index: (index + 1) % SAMPLES_PER_RANGE == 0)
     as_json = sample.agg(F.to_json(F.slice(spaced, 1, n_ranges - 1))).first()[0]
     # One JSON constant is far cheaper to put in a plan than thousands of literals. Catalyst folds it to an array.

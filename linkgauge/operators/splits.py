@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkgauge.config import DEFAULT_ROLES, FOLDS, HOLDOUT_SHARE, SEED, TEST_SHARE, Roles
-from linkgauge.execution import measure
+from linkgauge.execution import materialize, measure
 from linkgauge.functions.chance import draw
 from linkgauge.functions.names import col
 from linkgauge.functions.times import days, time_literal
-from linkgauge.operators.ordering import ranked
+from linkgauge.operators.ordering import MIN_RANGE_ROWS, ranked
 from linkgauge.schema import LABEL, SUBSET
 
 SAMPLE_ROWS = 20_000
@@ -67,7 +67,9 @@ class Timeline:
         day, size = self._days[index]
         time = col(self._roles.time)
         on_day = time.isNull() if day is None else (time >= time_literal(day)) & (time < time_literal(day) + days(1))
-        places = ranked(self._keys.where(on_day), [self._roles.time, self._roles.row_id], "_place", n_rows=size)
+        # Ranking a busy day reads it several times, so its keys are first taken out of the table.
+        keys = materialize(self._keys.where(on_day)) if size > MIN_RANGE_ROWS else self._keys.where(on_day)
+        places = ranked(keys, [self._roles.time, self._roles.row_id], "_place", n_rows=size)
         return TimeKey(*places.where(F.col("_place") == rank - self._starts[index] + 1).collect()[0][:2])
 
     def first(self, count: int) -> Column:

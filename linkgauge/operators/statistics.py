@@ -59,6 +59,13 @@ def moments(value: Column) -> dict[str, Column]:
     }
 
 
-def estimated_distinct(value: Column) -> Column:
-    """About how many distinct non-null values there are. Hashing first lets the sketch see empty text."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), DISTINCT_SKETCH_BITS))
+def estimate_distinct(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column, ``n_rows``, its non-null ``n_values``, and in ``n_distinct`` about how many of those differ."""
+    # Hashing ahead of the sketch runs in generated code, and lets the sketch see empty text.
+    hashes = frame.select([F.when(col(name).isNotNull(), F.xxhash64(col(name))).alias(name) for name in columns])
+
+    def counts(value: Column) -> dict[str, Column]:
+        n_distinct = F.hll_sketch_estimate(F.hll_sketch_agg(value.cast("long"), DISTINCT_SKETCH_BITS))
+        return {"n_rows": F.count("*"), "n_values": F.count(value), "n_distinct": n_distinct}
+
+    return per_column(hashes, {name: col(name) for name in columns}, counts)

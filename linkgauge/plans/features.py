@@ -65,7 +65,7 @@ class FeatureTable:
 
 
 def load_readings(spark: SparkSession, path: str | None, roles: Roles = DEFAULT_ROLES) -> DataFrame:
-    """Open a model-ready table: plain Parquet, or the one that incremental loads maintain."""
+    """Open a model-ready table: plain Parquet, or one that the loading jobs keep."""
     if not path or not filesystem.exists(spark, path):
         raise InputError(f"there is no table of readings at {path}")
     maintained = lines_table(spark, path)

@@ -6,6 +6,8 @@ of the reading on the same node. A merge relabels that neighbourhood and writes
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +37,7 @@ class ReadingLabels:
     def __init__(self, spark: SparkSession, path: str, config: RiskConfig = DEFAULT_CONFIG):
         self._config = config
         self._columns = [config.roles.row_id, config.roles.entity, config.roles.time, EVENT]
-        self.table = BatchTable(spark, path, key=[config.roles.row_id])
+        self.table = BatchTable(spark, path, key=[config.roles.row_id], time=config.roles.time)
 
     def rebuild(self, readings: DataFrame) -> None:
         config = self._config
@@ -49,7 +51,7 @@ class ReadingLabels:
         """
         config, row_id = self._config, self._config.roles.row_id
         arrivals = materialize(pick(flag_events(readings, config.saturation_threshold, config.roles), self._columns))
-        nearby = within_reach(self.table.read(), arrivals, config.horizon_days, config.roles)
+        nearby = _nearby(self.table, arrivals, config)
         unknown = arrivals.join(nearby, row_id, "left_anti")
         merged = nearby.withColumnRenamed(LABEL, "old_risk").unionByName(unknown, allowMissingColumns=True)
         relabelled = _relabel(merged, F.col(EVENT) == 1, config)
@@ -66,7 +68,7 @@ class NodeLabels:
     def __init__(self, spark: SparkSession, path: str, config: RiskConfig = DEFAULT_CONFIG):
         self._config = config
         self._key = [config.roles.entity, config.roles.time]
-        self.table = BatchTable(spark, path, key=self._key)
+        self.table = BatchTable(spark, path, key=self._key, time=config.roles.time)
 
     def merge(self, readings: DataFrame, token: str) -> None:
         """Count a batch of readings in, once per ``token``. Readings without a node or a date are ignored."""
@@ -80,7 +82,7 @@ class NodeLabels:
         )
         merged = arrivals.withColumns({LABEL: F.lit(0), "arrived": F.lit(True)})
         if self.table.exists():
-            nearby = within_reach(self.table.read(), arrivals, config.horizon_days, config.roles)
+            nearby = _nearby(self.table, arrivals, config)
             merged = merged.unionByName(nearby.withColumn("arrived", F.lit(False)))
         totals = merged.groupBy(*key).agg(
             F.sum("n_readings").alias("n_readings"),
@@ -93,6 +95,14 @@ class NodeLabels:
         _upsert(self.table, changed.drop("old_risk", "arrived"), token)
 
 
+def _nearby(table: BatchTable, arrivals: DataFrame, config: RiskConfig) -> DataFrame:
+    """The stored rows that the arrivals bear on. Only the months within one horizon of them are read."""
+    day, horizon = col(config.roles.time).cast("date"), config.horizon_days
+    first, last = arrivals.agg(F.date_sub(F.min(day), horizon), F.date_add(F.max(day), horizon)).first()
+    stored = table.read(months=(first or date.max, last or date.min))
+    return within_reach(stored, arrivals, horizon, config.roles)
+
+
 def _relabel(rows: DataFrame, is_event: Column, config: RiskConfig) -> DataFrame:
     """A stored 1 stays, since its event may lie outside the rows at hand."""
     relabelled = flag_risk(materialize(rows), is_event, config.horizon_days, config.roles)

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from linkgauge.errors import InputError
 from linkgauge.execution import concurrently, materialize, measure
 from linkgauge.operators.ordering import ranked
-from linkgauge.schema import SOURCE_FILE
+from linkgauge.schema import REPORT_DATE, SOURCE_FILE
 from linkgauge.sources.decoding import log_rejected, rejected_files
-from linkgauge.sources.exports import write_parquet
 from linkgauge.sources.landing import scan_folder
 from linkgauge.sources.lookups import decode_lookups, lookup_records
 from linkgauge.sources.reports import decode_reports, readable_reports, staged_lines
@@ -19,8 +18,8 @@ from linkgauge.sources.tables import BatchTable
 
 
 def lines_table(spark: SparkSession, path: str) -> BatchTable:
-    """A table of report lines in which each report can be replaced as a whole."""
-    return BatchTable(spark, path, key=[SOURCE_FILE], spread_by=["line_no"])
+    """A table of report lines by month, in which each report can be replaced as a whole."""
+    return BatchTable(spark, path, key=[SOURCE_FILE], spread_by=["line_no"], time=REPORT_DATE)
 
 
 class StagingArea:
@@ -86,12 +85,7 @@ def number_lines(lines: DataFrame, order_by: str) -> DataFrame:
 
 def convert_lookups(files: DataFrame, output_dir: str) -> DataFrame:
     """Write the lookup lists among ``files`` as the Parquet table ``lookups``, beside ``rejected_lookups``."""
-    decoded = materialize(decode_lookups(files))
-    converted, _ = concurrently(
-        files.sparkSession,
-        [
-            lambda: write_parquet(lookup_records(decoded), output_dir, "lookups"),
-            lambda: log_rejected(write_parquet(rejected_files(decoded), output_dir, "rejected_lookups")),
-        ],
-    )
-    return converted
+    spark, decoded = files.sparkSession, materialize(decode_lookups(files))
+    lookups, rejected = BatchTable(spark, f"{output_dir}/lookups"), BatchTable(spark, f"{output_dir}/rejected_lookups")
+    log_rejected(rejected.replace(rejected_files(decoded)))
+    return lookups.replace(lookup_records(decoded))

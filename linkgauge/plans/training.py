@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,12 +26,10 @@ from linkgauge.operators.quality import check_training_set, enforce
 from linkgauge.plans.features import FeatureTable, build_feature_table, load_readings
 from linkgauge.plans.scoring import TRAINING_FOLDER, as_predictions, export_test_predictions
 from linkgauge.schema import LABEL, PREDICTED_PROBABILITY, PREDICTED_RISK, SUBSET
-from linkgauge.sources.exports import write_reports
+from linkgauge.sources.exports import Reports, write_reports
 
 log = logging.getLogger(__name__)
 
-Reports = dict[str, Callable[[], DataFrame]]
-
 
 class TrainingRun(NamedTuple):
     """The saved winner and its prediction table for the test rows."""

@@ -89,5 +89,5 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _exported(report: DataFrame, name: str) -> DataFrame:
     stored = materialize(report)
-    write_csv(stored, scratch_folder(report.sparkSession, "reports"), name)
+    write_csv(stored, scratch_folder(report.sparkSession, name))
     return stored

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkgauge.execution import concurrently, small_frame
+from linkgauge.execution import concurrently
 from linkgauge.functions.names import col
 from linkgauge.operators.columns import map_columns
+from linkgauge.sources import filesystem
+from linkgauge.sources.versions import VersionedFolder
 
+Reports = dict[str, Callable[[], DataFrame]]
+
+CSV_LABEL = "csv"
 # RFC 4180. Spark's own defaults would escape quotes with a backslash and trim every value.
 CSV_OPTIONS = {
     "header": True,
@@ -23,14 +29,20 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(table: DataFrame, folder: str, name: str) -> int:
-    """Write ``folder/name`` as CSV part files with headers, in place of an earlier one. Returns the row count."""
+class Export(NamedTuple):
+    path: str
+    n_rows: int
+
+
+def write_csv(table: DataFrame, path: str) -> Export:
+    """Write CSV part files with headers as the newest version in ``path``. Nested columns become JSON."""
     nested_types = (T.MapType, T.ArrayType, T.StructType)
     nested = [field.name for field in table.schema if isinstance(field.dataType, nested_types)]
     seen = Observation()
     counted = map_columns(table, nested, F.to_json).observe(seen, F.count("*").alias("n_rows"))
-    counted.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{folder}/{name}")
-    return seen.get["n_rows"]
+    with VersionedFolder(table.sparkSession, path).new_version(CSV_LABEL) as version:
+        counted.write.options(**CSV_OPTIONS).csv(version.path)
+    return Export(version.path, seen.get["n_rows"])
 
 
 def write_csv_per_value(table: DataFrame, folder: str, column: str) -> dict[str, str]:
@@ -43,29 +55,24 @@ def write_csv_per_value(table: DataFrame, folder: str, column: str) -> dict[str,
     return {value: f"{folder}/digest={digest}" for value, digest in keyed.select(column, "digest").distinct().collect()}
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read a CSV file or a folder of part files with equal headers. Without ``schema`` all columns are text."""
-    reader = spark.read.options(**CSV_OPTIONS, multiLine=True, enforceSchema=False)
-    return (reader.schema(schema) if schema else reader).csv(path)
+def write_reports(spark: SparkSession, folder: str, reports: Reports) -> dict[str, Export]:
+    """Build independent reports side by side and write each to ``folder/<name>``."""
 
-
-def write_reports(spark: SparkSession, folder: str, reports: Mapping[str, Callable[[], DataFrame]]) -> dict[str, int]:
-    """Build and write independent reports side by side. Returns their row counts by name."""
-
-    def write(name: str) -> int:
-        return write_csv(reports[name](), folder, name)
+    def write(name: str) -> Export:
+        return write_csv(reports[name](), f"{folder}/{name}")
 
     return dict(zip(reports, concurrently(spark, [partial(write, name) for name in reports]), strict=True))
 
 
-def preview(table: DataFrame, n_rows: int) -> DataFrame:
-    """The first rows as text. Only as much of the table is read as it takes to find them."""
-    text = map_columns(table, table.columns, lambda value: value.cast("string"))
-    return small_frame(table.sparkSession, text.take(n_rows), text.schema.toDDL())
+def locate_csv(spark: SparkSession, path: str) -> str | None:
+    """The newest export in ``path``, or ``path`` itself if it is or holds a ``.csv`` file, or else ``None``."""
+    newest = VersionedFolder(spark, path).newest()
+    if newest:
+        return newest.path if newest.label == CSV_LABEL else None
+    return path if filesystem.children(spark, path, "*.{csv,CSV}") else None
 
 
-def write_parquet(table: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write ``folder/name`` in place of an earlier one and return it as read back."""
-    path = f"{folder}/{name}"
-    table.write.mode("overwrite").parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read a CSV file, a folder of parts with equal headers, or an export. Without ``schema`` all is text."""
+    reader = spark.read.options(**CSV_OPTIONS, multiLine=True, enforceSchema=False)
+    return (reader.schema(schema) if schema else reader).csv(locate_csv(spark, path) or path)

@@ -40,32 +40,44 @@ def uri(spark: SparkSession, path: str) -> str:
     return _resolve(spark, store.makeQualified(location).toString())[1].toUri().toString()
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it is absent."""
+def children(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted names in a folder that match a glob pattern; none if the folder is absent."""
     store, location = _resolve(spark, folder)
     if not store.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in store.listStatus(location))
+    return sorted(status.getPath().getName() for status in store.listStatus(location, _glob_filter(spark, pattern)))
 
 
 def unscanned_files(spark: SparkSession, folder: str) -> list[FileEntry]:
     """The files directly in a folder that Spark's scans pass over: empty ones and those named ``_...``."""
     store, location = _resolve(spark, folder)
-    found = []
-    for status in store.listStatus(location):
-        name, size = status.getPath().getName(), status.getLen()
-        if (size == 0 or (name.startswith("_") and "=" not in name)) and status.isFile():
-            found.append(FileEntry(status.getPath().toString(), status.getModificationTime(), size))
-    return found
+    empty = [status for status in store.listStatus(location) if not status.getLen()]
+    underscored = store.listStatus(location, _glob_filter(spark, "_*"))
+    hidden = [status for status in underscored if status.getLen() and "=" not in status.getPath().getName()]
+    return [
+        FileEntry(status.getPath().toString(), status.getModificationTime(), status.getLen())
+        for status in empty + hidden
+        if status.isFile()
+    ]
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a folder with a new random name inside ``parent``. That folder alone is removed when Spark exits."""
-    path = f"{parent.rstrip('/')}/linkgauge-{uuid.uuid4().hex}"
-    store, location = _resolve(spark, path)
-    store.mkdirs(location)
-    store.deleteOnExit(location)
-    return path
+def _glob_filter(spark: SparkSession, pattern: str):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+
+
+class TemporaryFolder:
+    """A new folder with a random name inside ``parent``. Such folders are all that this library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/linkgauge-{uuid.uuid4().hex}"
+        self._store, self._location = _resolve(spark, self.path)
+        self._store.mkdirs(self._location)
+
+    def remove(self) -> None:
+        self._store.delete(self._location, True)
+
+    def remove_on_exit(self) -> None:
+        self._store.deleteOnExit(self._location)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

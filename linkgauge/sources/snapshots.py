@@ -16,7 +16,7 @@ class Snapshots:
         self._folder = VersionedFolder(spark, path)
 
     def exists(self) -> bool:
-        return bool(self._folder.committed())
+        return self._folder.newest() is not None
 
     def publish(self, table: DataFrame, run_tag: str) -> None:
         """Store ``table`` under the tag. It becomes current in one step, once it is fully written."""

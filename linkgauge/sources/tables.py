@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkgauge.errors import InputError
+from linkgauge.functions.names import col
 from linkgauge.operators.joins import lookup_join
 from linkgauge.sources.versions import VERSION, Version, VersionedFolder
 
 _FULL, _APPEND, _UPSERT = "full", "append", "upsert"
 _KEY_ONLY = "_key_only"
+_MONTH = "table_month"
 
 
 class BatchTable:
@@ -20,48 +23,60 @@ class BatchTable:
 
     A batch replaces the whole table, appends to it, or replaces all earlier rows that share a ``key`` with
     it. Replaced rows are skipped on reading until :meth:`compact` leaves them behind. ``spread_by`` names
-    columns that vary within a key, for tables in which one key can own many rows.
+    columns that vary within a key, for tables in which one key can own many rows. With ``time``, a column
+    that the key determines, batches are partitioned by month.
 
-    A write may carry a ``token``. A second write with the same token does nothing, which makes a replayed
-    micro-batch harmless.
+    A write returns the rows that it wrote, as read back. It may carry a ``token``: a second write with the
+    same token does nothing, which makes a replayed micro-batch harmless.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), spread_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        spread_by: Sequence[str] = (),
+        time: str | None = None,
+    ):
         self.path = path
         self._folder = VersionedFolder(spark, path)
         self._key = list(key)
         self._spread_by = list(spread_by or key)
+        self._time = time
 
     def exists(self) -> bool:
-        return any(map(self._folder.is_committed, self._folder.started()))
+        return self._folder.newest() is not None
 
     def has_token(self, token: str) -> bool:
-        attempts = (version for version in self._folder.started() if version.label.partition("-")[2] == token)
-        return any(map(self._folder.is_committed, attempts))
+        return self._written_with(token) is not None
 
-    def replace(self, rows: DataFrame) -> None:
-        self._write(rows, _FULL, None)
+    def replace(self, rows: DataFrame) -> DataFrame:
+        return self._write(rows, _FULL, None)
 
-    def append(self, rows: DataFrame, token: str | None = None) -> None:
-        self._write(rows, _APPEND, token)
+    def append(self, rows: DataFrame, token: str | None = None) -> DataFrame:
+        return self._write(rows, _APPEND, token)
 
-    def upsert(self, rows: DataFrame, emptied: DataFrame | None = None, token: str | None = None) -> None:
+    def upsert(self, rows: DataFrame, emptied: DataFrame | None = None, token: str | None = None) -> DataFrame:
         """Replace the stored rows of every key in ``rows`` or in ``emptied``, a table of keys alone."""
         if not self._key:
             raise ValueError(f"{self.path} was opened without a key")
         if emptied is not None:
             rows = rows.unionByName(emptied.withColumn(_KEY_ONLY, F.lit(True)), allowMissingColumns=True)
-        self._write(rows, _UPSERT, token)
+        return self._write(rows, _UPSERT, token)
 
-    def read(self) -> DataFrame:
-        return self.read_with_versions().drop(VERSION)
+    def read(self, months: tuple[date, date] | None = None) -> DataFrame:
+        """The current rows. Given ``months``, only those from the first date's month to the last's, and the undated."""
+        return self.read_with_versions(months).drop(VERSION)
 
-    def read_with_versions(self) -> DataFrame:
-        """The current rows, each with the ``table_version`` that wrote it."""
+    def read_with_versions(self, months: tuple[date, date] | None = None) -> DataFrame:
+        """The rows of :meth:`read`, each with the ``table_version`` that wrote it."""
         live = self.live_versions()
         if not live:
             raise InputError(f"there is no table at {self.path}")
         rows = self._folder.read(live)
+        if months:
+            first, last = (day.year * 100 + day.month for day in months)
+            rows = rows.where(F.col(_MONTH).isNull() | F.col(_MONTH).between(first, last))
         upserts = [version.name for version in live[1:] if version.label.startswith(_UPSERT)]
         if upserts:
             if not self._key:
@@ -69,7 +84,7 @@ class BatchTable:
             latest = rows.where(F.col(VERSION).isin(upserts)).groupBy(self._key).agg(F.max(VERSION).alias("_latest"))
             rows = lookup_join(rows, latest, self._key, self._spread_by)
             rows = rows.where(F.col("_latest").isNull() | (F.col(VERSION) >= F.col("_latest"))).drop("_latest")
-        return rows.where(F.col(_KEY_ONLY).isNull()).drop(_KEY_ONLY) if _KEY_ONLY in rows.columns else rows
+        return _data_of(rows)
 
     def compact(self) -> None:
         """Rewrite the current rows as one batch, so that reading is a plain scan again."""
@@ -87,8 +102,19 @@ class BatchTable:
         newest = live[-1].number if live else 0
         return [version.path for version in self._folder.started() if version.number < newest and version not in live]
 
-    def _write(self, rows: DataFrame, kind: str, token: str | None) -> None:
-        if token is None:
-            self._folder.write(rows, kind)
-        elif not self.has_token(token):
-            self._folder.write(rows, f"{kind}-{token}")
+    def _written_with(self, token: str) -> Version | None:
+        attempts = (version for version in self._folder.started() if version.label.partition("-")[2] == token)
+        return next(filter(self._folder.is_committed, attempts), None)
+
+    def _write(self, rows: DataFrame, kind: str, token: str | None) -> DataFrame:
+        if self._time:
+            rows = rows.withColumn(_MONTH, F.year(col(self._time)) * 100 + F.month(col(self._time)))
+        version = self._written_with(token) if token else None
+        if version is None:
+            version = self._folder.write(rows, f"{kind}-{token}" if token else kind, [_MONTH] if self._time else [])
+        return _data_of(self._folder.read([version])).drop(VERSION)
+
+
+def _data_of(stored: DataFrame) -> DataFrame:
+    rows = stored.where(F.col(_KEY_ONLY).isNull()) if _KEY_ONLY in stored.columns else stored
+    return rows.drop(_KEY_ONLY, _MONTH)

@@ -44,12 +44,16 @@ class VersionedFolder:
         """The finished versions, oldest first."""
         return list(filter(self.is_committed, self.started()))
 
+    def newest(self) -> Version | None:
+        """The last finished version, if there is one."""
+        return next(filter(self.is_committed, reversed(self.started())), None)
+
     def is_committed(self, version: Version) -> bool:
         return filesystem.exists(self.spark, f"{version.path}/{MARKER}")
 
     def started(self) -> list[Version]:
         """All versions, finished or not."""
-        matches = map(FOLDER_NAME.fullmatch, filesystem.children(self.spark, self.path))
+        matches = map(FOLDER_NAME.fullmatch, filesystem.children(self.spark, self.path, f"{VERSION}=*"))
         return [Version(int(match["number"]), match["label"], f"{self.path}/{match[0]}") for match in matches if match]
 
     @contextmanager
@@ -63,10 +67,10 @@ class VersionedFolder:
         yield version
         filesystem.write_text(self.spark, f"{version.path}/{MARKER}", "")
 
-    def write(self, frame: DataFrame, label: str) -> Version:
+    def write(self, frame: DataFrame, label: str, partition_by: Sequence[str] = ()) -> Version:
         """Commit ``frame`` as a new Parquet version."""
         with self.new_version(label) as version:
-            frame.write.parquet(version.path)
+            frame.write.partitionBy(*partition_by).parquet(version.path)
             filesystem.write_json(self.spark, f"{version.path}/{SCHEMA_FILE}", frame.schema.jsonValue())
         return version
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from linkgauge.config import DECISION_THRESHOLD, check_decision_threshold
+from linkgauge.execution import scratch_scope
 from linkgauge.ml.model import RiskModel
 from linkgauge.operators.columns import pick
 from linkgauge.operators.enrichment import SiteDirectory
@@ -37,7 +38,11 @@ def stage_arriving_files(files: DataFrame, area: StagingArea, interval: str | No
 def enrich_arriving_lines(
     lines: DataFrame, directory: Callable[[], SiteDirectory], enriched: BatchTable, interval: str | None = None
 ) -> StreamingQuery:
-    """Append enriched lines. ``directory`` is asked for each batch, so it may follow a newly published master."""
+    """Append enriched lines.
+
+    ``directory`` is called for each batch. It may return one that was built before the stream started, or
+    build one for that batch alone in order to follow a newly published master.
+    """
     return _start(lines, enriched, lambda batch, token: enriched.append(directory().enrich(batch), token), interval)
 
 
@@ -66,9 +71,13 @@ def score_arriving_readings(
 def _start(
     stream: DataFrame, table: BatchTable, handle: Callable[[DataFrame, str], None], interval: str | None
 ) -> StreamingQuery:
+    def handle_batch(batch: DataFrame, batch_no: int) -> None:
+        with scratch_scope(stream.sparkSession):
+            handle(batch, f"batch-{batch_no}")
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda batch, batch_no: handle(batch, f"batch-{batch_no}"))
+        stream.writeStream.foreachBatch(handle_batch)
         .option("checkpointLocation", f"{table.path}/stream_checkpoint")
         .trigger(**trigger)
         .start()

@@ -15,7 +15,7 @@ from linkgauge.ml.tuning import Candidate, run_trials
 from linkgauge.plans import training
 from linkgauge.plans.audit import check_prediction_files, check_saved_model
 from linkgauge.plans.features import build_feature_table
-from linkgauge.plans.scoring import score_table, watchlist
+from linkgauge.plans.scoring import latest_readings, score_table, watchlist
 from linkgauge.schema import LABEL
 from linkgauge.sources.exports import read_csv, write_csv
 from linkgauge.sources.tables import BatchTable
@@ -114,7 +114,7 @@ def test_a_damaged_model_is_noticed(spark, logistic, tmp_path):
 def test_parquet_csv_and_streams_are_scored_alike(spark, readings, logistic, tmp_path):
     ModelStore(spark, f"{tmp_path}/models").save(logistic)
     readings.write.parquet(f"{tmp_path}/as_parquet")
-    write_csv(readings, str(tmp_path), "as_csv")
+    write_csv(readings, f"{tmp_path}/as_csv")
     expected = logistic.score(readings).select(*SCORE_COLUMNS).collect()
     assert all(0 <= row.risk_probability <= 1 for row in expected)
 
@@ -145,7 +145,7 @@ def test_the_watchlist_ranks_each_node_by_its_latest_report(spark, logistic):
         nodes.append((node, last.fecha_archivo.max().to_pydatetime(), len(last), *highest))
     nodes.sort(key=lambda node: (-node[4], node[0]))
     expected = [(*node, rank) for rank, node in enumerate(nodes, 1)]
-    assert_same_rows(watchlist(readings, logistic).drop("canal_critico"), expected)
+    assert_same_rows(watchlist(latest_readings(readings), logistic).drop("canal_critico"), expected)
 
 
 def test_prediction_files_of_every_sort(spark, tmp_path):

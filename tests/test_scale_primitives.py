@@ -6,7 +6,9 @@ import math
 import random
 from collections import Counter
 from itertools import accumulate
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -128,6 +130,17 @@ def test_measured_size_is_uncompressed(spark):
     assert spark.conf.get("spark.checkpoint.dir") in measured.frame.inputFiles()[0]
 
 
+def test_a_scratch_scope_removes_its_own_tables_and_no_others(spark):
+    def stored_file() -> Path:
+        return Path(urlparse(execution.materialize(spark.range(1)).inputFiles()[0]).path)
+
+    lasting = stored_file()
+    with execution.scratch_scope(spark):
+        passing = [stored_file(), *concurrently(spark, [stored_file])]
+        assert all(path.exists() for path in passing)
+    assert [path.exists() for path in (lasting, *passing, stored_file())] == [True, False, False, True]
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):

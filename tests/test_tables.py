@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import csv
 import math
-from datetime import datetime
+from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from linkgauge.errors import InputError
-from linkgauge.execution import small_frame
-from linkgauge.sources.exports import preview, read_csv, write_csv
+from linkgauge.execution import head_as_text, small_frame
+from linkgauge.sources.exports import read_csv, write_csv
 from linkgauge.sources.ledger import LEDGER_SCHEMA, Ledger
 from linkgauge.sources.snapshots import Snapshots
 from linkgauge.sources.tables import BatchTable
@@ -45,6 +46,17 @@ def test_compaction_keeps_rows_and_deletes_nothing(spark, rows, tmp_path):
     assert (len(table.live_versions()), len(table.obsolete_paths()), len(list(tmp_path.iterdir()))) == (1, 2, 3)
 
 
+def test_reading_some_months_never_opens_the_others(spark, tmp_path):
+    times = [datetime(2025, 11, 30), datetime(2025, 12, 1), datetime(2026, 1, 31, 23), datetime(2026, 2, 1), None]
+    table = BatchTable(spark, str(tmp_path), key=["seen"], time="seen")
+    table.replace(small_frame(spark, [], "seen timestamp_ntz, n int"))
+    for n in (1, 2):
+        table.upsert(small_frame(spark, [(time, n) for time in times], "seen timestamp_ntz, n int"))
+    for part in [*tmp_path.glob("*/*=202511/*.parquet"), *tmp_path.glob("*/*=202602/*.parquet")]:
+        part.write_bytes(b"spoilt for the test")
+    assert_same_rows(table.read(months=(date(2025, 12, 9), date(2026, 1, 2))), [(times[n], 2) for n in (1, 2, 4)])
+
+
 def test_a_write_without_its_marker_never_shows(spark, rows, tmp_path):
     table = BatchTable(spark, str(tmp_path), key=["name"])
     with pytest.raises(InputError):
@@ -84,9 +96,11 @@ def test_csv_keeps_text_intact_for_any_reader(spark, tmp_path):
     notes = [' a "b", c\\', "two\nlines", "dos\r\nlíneas", "lone\rreturn", "\xa0ñ\t", "#1", "NULL"]
     table = [(index, note, math.inf, datetime(2025, 9, 7, 0, 30, 1, 5)) for index, note in enumerate(notes)]
     schema = "id int, note string, rate double, polled timestamp_ntz"
-    assert write_csv(small_frame(spark, table, schema), str(tmp_path), "notes") == len(notes)
+    earlier = write_csv(small_frame(spark, table[:1], schema), f"{tmp_path}/notes")
+    export = write_csv(small_frame(spark, table, schema), f"{tmp_path}/notes")
+    assert (read_csv(spark, earlier.path).count(), export.n_rows) == (1, len(notes))
     written = {}
-    for part in (tmp_path / "notes").glob("*.csv"):
+    for part in Path(export.path).glob("*.csv"):
         with part.open(newline="", encoding="utf-8") as lines:
             written |= {int(record["id"]): record["note"] for record in csv.DictReader(lines)}
     assert written == dict(enumerate(notes))
@@ -94,4 +108,4 @@ def test_csv_keeps_text_intact_for_any_reader(spark, tmp_path):
 
 
 def test_preview_takes_the_first_rows(spark):
-    assert_same_rows(preview(spark.range(50), 3), [("0",), ("1",), ("2",)])
+    assert_same_rows(head_as_text(spark.range(50), 3), [("0",), ("1",), ("2",)])

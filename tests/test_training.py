@@ -55,7 +55,7 @@ def outcome(spark, config):
 
 
 def report(folder: Path, name: str) -> pd.DataFrame:
-    parts = list(map(pd.read_csv, sorted(folder.glob(f"out/{name}/*.csv"))))
+    parts = list(map(pd.read_csv, sorted(max((folder / "out" / name).iterdir()).glob("*.csv"))))
     return pd.concat([part for part in parts if len(part)] or parts, ignore_index=True)
 
 
@@ -160,7 +160,7 @@ def test_the_winner_is_chosen_on_the_holdout_and_all_reports_are_written(folder,
 def test_rescoring_restores_lost_predictions_and_the_audit_notices_both(spark, folder, outcome):
     arguments = ["--config", f"{folder}/run.yaml"]
     before = report(folder, "training/test_predictions")
-    for part in folder.glob("out/training/test_predictions/*.csv"):
+    for part in folder.glob("out/training/test_predictions/*/*.csv"):
         part.unlink()
     assert cli.main(["run", "--mode", "checks", *arguments], spark) == 1
     assert cli.main(["rescore", *arguments], spark) == 0
