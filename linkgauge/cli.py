@@ -8,21 +8,27 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 import yaml
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from linkgauge.config import DECISION_THRESHOLD, RiskConfig
 from linkgauge.errors import InputError, QualityError
+from linkgauge.ml.model import ModelStore
+from linkgauge.operators.enrichment import SiteDirectory
 from linkgauge.plans.audit import audit_run
 from linkgauge.plans.full_run import STAGES, run_stages
-from linkgauge.plans.incremental import load_folder
+from linkgauge.plans.incremental import Warehouse, load_folder
+from linkgauge.plans.label_tables import NodeLabels
 from linkgauge.plans.master_refresh import current_run_tag, refresh_master
 from linkgauge.plans.scoring import rescore_test_rows, score_table
-from linkgauge.plans.staging import convert_lookups, stage_folder
-from linkgauge.plans.transform import SiteLists, transform_traffic
+from linkgauge.plans.staging import StagingArea, convert_lookups, lines_table, stage_folder
+from linkgauge.plans.transform import SiteLists, require_inputs, transform_traffic
 from linkgauge.session import build_session
 from linkgauge.sources import filesystem
 from linkgauge.sources.landing import scan_folder
 from linkgauge.sources.reports import check_headers
+from linkgauge.sources.tables import BatchTable
+from linkgauge.streaming import jobs
+from linkgauge.streaming.arrivals import watch_drop_folder, watch_inbox
 
 log = logging.getLogger(__name__)
 
@@ -63,6 +69,11 @@ def _load(spark: SparkSession, args: Arguments) -> None:
     load_folder(spark, args.input, args.output, lists, args.reset, args.all, args.latest_only)
 
 
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge the batches that loads have left in a warehouse."""
+    Warehouse(spark, args.output).compact()
+
+
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Train, profile and check, or do one of these."""
     outcome = run_stages(spark, read_config(spark, args.config), list(STAGES) if args.mode == "all" else [args.mode])
@@ -86,6 +97,43 @@ def _score(spark: SparkSession, args: Arguments) -> None:
     score_table(spark, args.input, args.models, args.output, args.threshold)
 
 
+def _stream_stage(spark: SparkSession, args: Arguments) -> None:
+    """Stage reports as they land in a drop folder."""
+    files = watch_drop_folder(spark, args.input, args.files_per_batch)
+    jobs.stage_arriving_files(files, StagingArea(spark, args.output), args.interval).awaitTermination()
+
+
+def _stream_enrich(spark: SparkSession, args: Arguments) -> None:
+    """Enrich lines as they arrive in an inbox of Parquet files, each batch against the master current at the time."""
+
+    def directory() -> SiteDirectory:
+        sites = SiteLists(args.master, args.critical, args.recovered).open(spark)
+        require_inputs(sites)
+        return SiteDirectory.build(**sites)
+
+    enriched = lines_table(spark, f"{args.output}/enriched")
+    jobs.enrich_arriving_lines(_inbox(spark, args), directory, enriched, args.interval).awaitTermination()
+
+
+def _stream_labels(spark: SparkSession, args: Arguments) -> None:
+    """Keep node labels up to date as readings arrive in an inbox of Parquet files."""
+    config = read_config(spark, args.config) if args.config else RiskConfig()
+    labels = NodeLabels(spark, f"{args.output}/labels", config)
+    jobs.label_arriving_readings(_inbox(spark, args), labels, args.interval).awaitTermination()
+
+
+def _stream_scores(spark: SparkSession, args: Arguments) -> None:
+    """Score readings with a saved model as they arrive in an inbox of Parquet files."""
+    model, scores = ModelStore(spark, args.models).load(), BatchTable(spark, f"{args.output}/streamed_scores")
+    keep = [model.roles.row_id, model.roles.entity, model.roles.time]
+    query = jobs.score_arriving_readings(_inbox(spark, args), model, scores, keep, args.threshold, args.interval)
+    query.awaitTermination()
+
+
+def _inbox(spark: SparkSession, args: Arguments) -> DataFrame:
+    return watch_inbox(spark, args.input, spark.read.parquet(args.like).schema, args.files_per_batch)
+
+
 def read_config(spark: SparkSession, path: str) -> RiskConfig:
     """A configuration from a YAML or JSON file on any file system that Spark can reach."""
     return RiskConfig.from_mapping(yaml.safe_load(filesystem.read_text(spark, path)))
@@ -112,11 +160,22 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("--reset", action="store_true", help="forget which files were loaded")
     load.add_argument("--all", action="store_true", help="load every file, whatever the ledger says")
     load.add_argument("--latest-only", action="store_true", help="load only the newest pending file")
+    command("compact", _compact, ["output"])
     command("run", _run, ["config"]).add_argument("--mode", choices=[*STAGES, "all"], default="all")
     command("audit", _audit, ["config"]).add_argument("--only", choices=["artifacts", "missing-values"])
     command("rescore", _rescore, ["config"])
-    score = command("score", _score, ["input", "models", "output"])
-    score.add_argument("--threshold", type=float, default=DECISION_THRESHOLD)
+
+    staging = command("stream-stage", _stream_stage, ["input", "output"])
+    enriching = command("stream-enrich", _stream_enrich, ["input", "output", "master", "critical"], ["recovered"])
+    labelling = command("stream-labels", _stream_labels, ["input", "output"], ["config"])
+    scoring = command("stream-scores", _stream_scores, ["input", "output", "models"])
+    for stream in (enriching, labelling, scoring):
+        stream.add_argument("--like", required=True, metavar="PATH", help="a Parquet table with the arrivals' schema")
+    for stream in (staging, enriching, labelling, scoring):
+        stream.add_argument("--interval", help="keep running, e.g. '1 minute' (default: stop when caught up)")
+        stream.add_argument("--files-per-batch", type=int)
+    for scorer in (command("score", _score, ["input", "models", "output"]), scoring):
+        scorer.add_argument("--threshold", type=float, default=DECISION_THRESHOLD)
     return parser
 
 

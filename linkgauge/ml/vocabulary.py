@@ -28,10 +28,10 @@ WEIGHT_SCALE_ROWS = 10
 class Fallbacks(NamedTuple):
     """What a feature's missing values and its rare or unseen values become, and the size of its entries."""
 
-    missing_category: str
-    missing_encoding: float
-    other_encoding: float
-    n_bytes: int
+    missing_category: str = OTHER
+    missing_encoding: float = 0.0
+    other_encoding: float = 0.0
+    n_bytes: int = 0
 
 
 @dataclass(frozen=True)
@@ -71,7 +71,7 @@ class Vocabulary:
         )
         fallbacks = _fallbacks(entries)
         table = entries.select(COLUMN_NAME, "category", "n_rows", "positive_rate", "encoding")
-        return cls(table, {name: fallbacks[name] for name in columns})
+        return cls(table, {name: fallbacks.get(name, Fallbacks()) for name in columns})
 
     def encode(self, frame: DataFrame, spread_by: Sequence[str]) -> tuple[DataFrame, dict[str, Column]]:
         """``frame`` with working columns added, and each feature's encoding as an expression over them."""
@@ -116,18 +116,26 @@ class Vocabulary:
         return frame
 
     def _shuffled_look_up(self, frame: DataFrame, results: Mapping[str, str], spread_by: Sequence[str]) -> DataFrame:
-        """Encode each distinct combination of the features' values, so that the wide rows are shuffled only once."""
-        frame = frame.withColumn("_values", F.array(*text_values(results).values()))
-        cells = materialize(frame.select("_values").distinct()).select(
-            "_values", F.explode(F.map_from_arrays(F.lit(list(results)), "_values")).alias(COLUMN_NAME, "category")
+        """Encode each distinct combination of the features' values, so that the wide rows are shuffled only once.
+
+        A combination goes by its SHA-256 digest, which is far shorter than the values.
+        """
+        values = F.array(*text_values(results).values())
+        combinations = frame.select(values.alias("values")).distinct()
+        cells = materialize(combinations.withColumn("_digest", _digest(F.col("values")))).select(
+            "_digest", F.explode(F.map_from_arrays(F.lit(list(results)), "values")).alias(COLUMN_NAME, "category")
         )
         entries = self.table.where(F.col(COLUMN_NAME).isin(*results)).select(COLUMN_NAME, "category", "encoding")
         encodings = [
             F.max(F.when(F.col(COLUMN_NAME) == name, F.col("encoding"))).alias(result)
             for name, result in results.items()
         ]
-        encoded = salted_join(cells, entries, [COLUMN_NAME, "category"], ["_values"]).groupBy("_values").agg(*encodings)
-        return salted_join(frame, encoded, ["_values"], spread_by)
+        encoded = salted_join(cells, entries, [COLUMN_NAME, "category"], ["_digest"]).groupBy("_digest").agg(*encodings)
+        return salted_join(frame.withColumn("_digest", _digest(values)), encoded, ["_digest"], spread_by)
+
+
+def _digest(values: Column) -> Column:
+    return F.unhex(F.sha2(F.to_json(values), 256))
 
 
 def _fallbacks(entries: DataFrame) -> dict[str, Fallbacks]:

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linkgauge.config import HORIZON_DAYS
 from linkgauge.execution import spread
 from linkgauge.operators import categories, correlations, distributions, profile, trends
-from linkgauge.operators.columns import numeric_columns, text_columns, union_by_name
+from linkgauge.operators.columns import numeric_columns, text_columns
 from linkgauge.operators.labels import label_readings
 from linkgauge.plans.features import derive_features
 from linkgauge.plans.profiling import profile_features
@@ -102,12 +101,8 @@ def leakage_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns that may leak the label, with the usual horizon and with none."""
     readings = history(spark, data_dir)
     features = derive_features(readings)
-    return union_by_name(
-        correlations.screen_leakage(features.rows, readings.columns, features.numeric, label).select(
-            F.lit(horizon).alias("horizon_days"), "*"
-        )
-        for horizon, label in ((HORIZON_DAYS, LABEL), (0, EVENT))
-    )
+    labels = {HORIZON_DAYS: LABEL, 0: EVENT}
+    return correlations.screen_leakage(features.rows, readings.columns, features.numeric, labels)
 
 
 def category_target_shares(spark: SparkSession, data_dir: str) -> DataFrame:

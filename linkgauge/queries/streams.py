@@ -10,7 +10,15 @@ from linkgauge.operators.columns import order_columns
 from linkgauge.operators.enrichment import SiteDirectory
 from linkgauge.plans.label_tables import NodeLabels
 from linkgauge.plans.staging import StagingArea
-from linkgauge.queries.tables import LINE_KEY, STAGED_COLUMNS, current_master, history, run_with_saved_model, table
+from linkgauge.queries.tables import (
+    LINE_KEY,
+    STAGED_COLUMNS,
+    current_master,
+    history,
+    optional_list,
+    run_with_saved_model,
+    table,
+)
 from linkgauge.schema import NODE, RECEIVED, REPORT_DATE, TRANSMITTED
 from linkgauge.sources.landing import landed_files
 from linkgauge.sources.tables import BatchTable
@@ -29,11 +37,12 @@ def stream_stage_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_enrich_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich the lines as they arrive, against a fixed master and critical list."""
     enriched = BatchTable(spark, scratch_folder(spark, "enriched"))
+    critical = optional_list(spark, data_dir, "critical_channels")
     arrivals, directory = concurrently(
         spark,
         [
             lambda: _arrivals(spread(table(spark, data_dir, "traffic_lines"))),
-            lambda: SiteDirectory.build(current_master(spark, data_dir), table(spark, data_dir, "critical_channels")),
+            lambda: SiteDirectory.build(current_master(spark, data_dir), critical),
         ],
     )
     jobs.enrich_arriving_lines(arrivals, lambda: directory, enriched).awaitTermination()

@@ -13,6 +13,7 @@ from linkgauge.plans.features import FeatureTable, build_feature_table
 from linkgauge.plans.training import fit_models, risk_model
 from linkgauge.schema import MEASURE_COLUMNS, REPORT_COLUMNS, REPORT_DATE, SOURCE_FILE
 from linkgauge.sources.landing import landed_files
+from linkgauge.sources.lookups import read_lookup
 
 STAGED_COLUMNS = (SOURCE_FILE, "line_no", REPORT_DATE, *REPORT_COLUMNS)
 LINE_KEY = ("line_id", SOURCE_FILE, REPORT_DATE)
@@ -26,6 +27,10 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def optional_list(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    return read_lookup(spark, table_path(data_dir, name))
+
+
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "link_history")
 
@@ -39,12 +44,12 @@ def landed(spark: SparkSession, data_dir: str, folder: str = "traffic") -> DataF
 
 
 def current_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_master(table(spark, data_dir, "site_master"), table(spark, data_dir, "recovered_names"))
+    return build_master(table(spark, data_dir, "site_master"), optional_list(spark, data_dir, "recovered_names"))
 
 
 def enriched_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = spread(table(spark, data_dir, "traffic_lines"))
-    return enrich_lines(lines, current_master(spark, data_dir), table(spark, data_dir, "critical_channels"))
+    return enrich_lines(lines, current_master(spark, data_dir), optional_list(spark, data_dir, "critical_channels"))
 
 
 def stored_features(spark: SparkSession, data_dir: str) -> FeatureTable:

@@ -10,8 +10,9 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from linkgauge.errors import InputError
 from linkgauge.execution import small_frame
@@ -20,28 +21,24 @@ from linkgauge.functions.times import utc_instant
 from linkgauge.sources import filesystem
 
 LANDING_SCHEMA = "file_path string, modified_at timestamp_ntz, content binary"
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 REPORT_EXTENSIONS = (".xlsx", ".xls", ".csv")
 SIGNATURE = ("file_name", "mtime_s", "size_bytes")
 
 
 def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files directly in a real folder. Their bytes are read only if ``content`` is used."""
-    if not filesystem.exists(spark, folder):
-        raise InputError(f"there is no folder {folder}")
-    # A recursive lookup keeps a subfolder such as "year=2025" from being taken for the table's only partition.
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    own_path = F.concat(F.lit(filesystem.uri(spark, folder).rstrip("/") + "/"), "_metadata.file_name")
+    scanned = _direct_children(spark, spark.read, folder)
     passed_over = small_frame(spark, filesystem.unscanned_files(spark, folder), "path string, ms long, length long")
-    return _as_files(
-        scan.where(F.col("_metadata.file_path") == own_path).unionByName(
-            passed_over.select(
-                "path",
-                F.timestamp_millis("ms").alias("modificationTime"),
-                "length",
-                F.when(F.col("length") == 0, F.lit(b"")).alias("content"),
-            )
-        )
+    passed_over = passed_over.withColumns(
+        {"modificationTime": F.timestamp_millis("ms"), "content": F.when(F.col("length") == 0, F.lit(b""))}
     )
+    return scanned.unionByName(_as_files(passed_over))
+
+
+def stream_folder(spark: SparkSession, reader: DataStreamReader, folder: str) -> DataFrame:
+    """Each non-empty file that lands directly in a real folder, once. A file that is rewritten does not come again."""
+    return _direct_children(spark, reader.schema(BINARY_FILE_SCHEMA), folder)
 
 
 def scan_file(spark: SparkSession, path: str) -> DataFrame:
@@ -49,6 +46,15 @@ def scan_file(spark: SparkSession, path: str) -> DataFrame:
     return _as_files(spark.read.format("binaryFile").load(path))
 
 
+def _direct_children(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    if not filesystem.exists(spark, folder):
+        raise InputError(f"there is no folder {folder}")
+    # A recursive lookup keeps a subfolder such as "year=2025" from being taken for the table's only partition.
+    scan = reader.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    own_path = F.concat(F.lit(filesystem.uri(spark, folder).rstrip("/") + "/"), "_metadata.file_name")
+    return _as_files(scan.where(F.col("_metadata.file_path") == own_path))
+
+
 def _as_files(scan: DataFrame) -> DataFrame:
     return scan.select(
         F.col("path").alias("file_path"),

@@ -35,9 +35,20 @@ def decode_lookups(files: DataFrame) -> DataFrame:
 
 
 def lookup_records(decoded: DataFrame) -> DataFrame:
-    """One row per line, with a map from header to value, so that lists of any shape share one table."""
+    """One row per line, with its ``headers`` and a map of its values, so that lists of any shape share one table."""
     pairs = F.filter(F.arrays_zip("header", "cells"), lambda pair: pair.header.isNotNull() & pair.cells.isNotNull())
-    return lines_of(decoded).select("file_path", "line_no", F.map_from_entries(pairs).alias("record"))
+    headers, record = F.array_compact("header").alias("headers"), F.map_from_entries(pairs).alias("record")
+    return lines_of(decoded).select("file_path", "file_name", "line_no", headers, record)
+
+
+def converted_list(records: DataFrame, file_name: str) -> DataFrame:
+    """One file of :func:`lookup_records` with a column per header, and its order in ``sheet_row``."""
+    lines = records.where(F.col("file_name") == file_name)
+    first = lines.select("headers").first()
+    if first is None:
+        raise InputError(f"no lines were converted from {file_name}")
+    columns = [F.try_element_at("record", F.lit(title)).alias(title) for title in first.headers]
+    return lines.select(F.col("line_no").alias(SHEET_ROW), *columns)
 
 
 def sheet_rows(decoded: DataFrame) -> DataFrame:

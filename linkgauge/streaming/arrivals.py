@@ -1,4 +1,4 @@
-"""Streams of Parquet files that arrive in an inbox folder."""
+"""Streams of what arrives in a folder. No file is too old to be picked up."""
 
 from __future__ import annotations
 
@@ -6,14 +6,26 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
+
+from linkgauge.sources.landing import stream_folder
 
 
 def watch_inbox(
     spark: SparkSession, inbox: str, schema: T.StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of the rows of each file that lands in ``inbox``. No file is too old to be picked up."""
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(inbox)
+    """A stream of the rows of each Parquet file that lands in ``inbox``."""
+    return _reader(spark, files_per_batch).schema(schema).parquet(inbox)
+
+
+def watch_drop_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the report files themselves. Where reports get rewritten, use the incremental load instead."""
+    return stream_folder(spark, _reader(spark, files_per_batch), folder)
+
+
+def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def replay(history: DataFrame, inbox: str, batches: int = 3) -> DataFrame:

@@ -1,9 +1,11 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
+from linkgauge.execution import materialize
 from linkgauge.operators import ordering
 from linkgauge.operators.joins import BROADCAST_LIMIT_SETTING
 from linkgauge.session import build_session
@@ -40,6 +42,17 @@ def database(data_dir):
     return connect(data_dir)
 
 
+@pytest.fixture(scope="session")
+def run_together(spark, data_dir):
+    """Run queries side by side, since each spends its time waiting on small jobs. A failure stays in its future."""
+
+    def run(queries) -> dict[object, Future]:
+        with ThreadPoolExecutor(6) as pool:
+            return {query: pool.submit(lambda query: materialize(query(spark, data_dir)), query) for query in queries}
+
+    return run
+
+
 @pytest.fixture
 def no_broadcast(spark):
     """Send every lookup down the path that one too large to broadcast takes."""

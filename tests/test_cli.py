@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pytest
+
 from linkgauge import cli
 from linkgauge.plans.features import build_feature_table, load_readings
 from linkgauge.schema import LABEL
+from linkgauge.sources.lookups import converted_list
+from linkgauge.sources.tables import BatchTable
 from tests.builders import REPORT_HEADER, csv_report, workbook
 from tests.compare import assert_same_rows
 
@@ -16,18 +20,24 @@ FILES = {
     "lists/critical.xlsx": workbook([["Servicio", "CANAL_CRITICO"], ["N1", "SÍ"]]),
     "monthly/march.xlsx": workbook([["NODE NAME", "DS_INSTALACION"], ["N1", "D1"]]),
     "drop/1 de marzo de 2026.csv": csv_report("N1,10 %,5 %", "N7,10 %,5 %"),
+    "drop/archive/2 de enero de 2026.csv": csv_report("N1,99 %,5 %"),
     "drop/8 de marzo de 2026.xlsx": workbook([REPORT_HEADER, ["N1", "91,5 %", "5 %"]], first_row=3),
 }
 
 
-def test_from_spreadsheets_to_features(spark, tmp_path):
+@pytest.fixture
+def run(spark, tmp_path):
     for name, content in FILES.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_bytes(content)
 
-    def run(command: str, **paths: str) -> int:
+    def run_command(command: str, **paths: str) -> int:
         return cli.main([command, *(f"--{option}={tmp_path}/{path}" for option, path in paths.items())], spark)
 
+    return run_command
+
+
+def test_from_spreadsheets_to_features(spark, tmp_path, run):
     lists = {"master": "out/master", "critical": "lists/critical.xlsx"}
     site_lists = {"master": "lists/sites.xlsx", "recovered": "lists/names.xlsx"}
     assert run("load", input="drop", output="warehouse", **lists) == 1
@@ -38,10 +48,28 @@ def test_from_spreadsheets_to_features(spark, tmp_path):
     assert run("stage", input="drop", output="out") == 0
     assert run("transform", input="out", output="out", traffic="out/staging", **lists) == 0
     assert run("load", input="drop", output="warehouse", **lists) == 0
+    assert run("compact", output="warehouse") == 0
 
+    names = converted_list(BatchTable(spark, f"{tmp_path}/out/lookups").read(), "names.xlsx")
+    assert [row.asDict() for row in names.collect()] == [{"sheet_row": 1, "DS": "d1", "NODE NAME": "N1"}]
     in_one_go, incremental = (load_readings(spark, f"{tmp_path}/{name}/model_ready") for name in ("out", "warehouse"))
     assert_same_rows(in_one_go, incremental)
     rows = build_feature_table(in_one_go).rows.select("fecha_archivo", "fecha_revision", "canal_critico", LABEL)
     reviewed = datetime(2025, 1, 31)
     assert_same_rows(rows, [(datetime(2026, 3, 1), reviewed, 1, 1), (datetime(2026, 3, 8), reviewed, 1, 0)])
     assert sorted(path.name for path in (tmp_path / "out/previews").iterdir()) == ["critical", "master", "traffic"]
+
+
+def test_from_spreadsheets_to_labels_as_streams(spark, tmp_path, run):
+    def forward(name: str) -> str:
+        BatchTable(spark, f"{tmp_path}/out/{name}").read().write.parquet(f"{tmp_path}/{name}_inbox")
+        return f"{name}_inbox"
+
+    assert run("stream-stage", input="drop", output="out") == 0
+    lines = forward("staging")
+    lists = {"master": "lists/sites.xlsx", "recovered": "lists/names.xlsx", "critical": "lists/critical.xlsx"}
+    assert run("stream-enrich", input=lines, like=lines, output="out", **lists) == 0
+    readings = forward("enriched")
+    assert run("stream-labels", input=readings, like=readings, output="out") == 0
+    expected = [("N1", datetime(2026, 3, 1), 1, 0, 1), ("N1", datetime(2026, 3, 8), 1, 1, 0)]
+    assert_same_rows(BatchTable(spark, f"{tmp_path}/out/labels").read(), expected)

@@ -11,6 +11,24 @@ from linkgauge.schema import LABEL
 from tests import brute_force
 from tests.compare import assert_same_rows
 
+QUERIES = (
+    models.feature_importance,
+    models.fit_boosted_trees,
+    models.train_risk_model,
+    models.fit_random_forest,
+    models.fit_logistic,
+    models.rescore_holdout,
+    models.score_batch,
+    models.artifact_checks,
+    streams.stream_score_readings,
+    traffic.node_watchlist,
+)
+
+
+@pytest.fixture(scope="module")
+def results(run_together):
+    return run_together(QUERIES)
+
 
 def as_pandas(database, statement: str) -> pd.DataFrame:
     relation = database.sql(statement)
@@ -26,13 +44,15 @@ def held_out_labels(database) -> pd.Series:
     ("query", "scores_every_row"),
     [
         (models.fit_random_forest, False),
+        (models.fit_boosted_trees, False),
+        (models.train_risk_model, False),
         (models.rescore_holdout, False),
         (models.score_batch, True),
         (streams.stream_score_readings, True),
     ],
 )
-def test_held_out_accuracy(spark, data_dir, database, held_out_labels, query, scores_every_row):
-    scored = query(spark, data_dir).toPandas().set_index("row_id")
+def test_held_out_accuracy(results, database, held_out_labels, query, scores_every_row):
+    scored = results[query].result().toPandas().set_index("row_id")
     probability, decision = scored.iloc[:, -2], scored.iloc[:, -1]
     every_row = as_pandas(database, "SELECT row_id FROM link_history").row_id
     assert sorted(scored.index) == sorted(every_row if scores_every_row else held_out_labels.index)
@@ -41,17 +61,31 @@ def test_held_out_accuracy(spark, data_dir, database, held_out_labels, query, sc
     assert brute_force.roc_area(held_out_labels, probability[held_out_labels.index]) >= 0.75
 
 
-def test_logistic_probabilities_are_those_of_the_exact_minimiser(spark, data_dir, database):
+def test_logistic_probabilities_are_those_of_the_exact_minimiser(results, database):
     prepared = as_pandas(database, preparation_sql.PREPROCESS_FEATURES).set_index("row_id")
     train, test = (prepared[prepared.subset == subset].iloc[:, 2:] for subset in ("train", "test"))
     coefficients = brute_force.logistic_fit(train.to_numpy(), prepared[LABEL][train.index].to_numpy())
     exact = 1 / (1 + np.exp(-(test @ coefficients[:-1] + coefficients[-1])))
-    found = models.fit_logistic(spark, data_dir).toPandas().set_index("row_id").predicted_probability
+    found = results[models.fit_logistic].result().toPandas().set_index("row_id").predicted_probability
     assert sorted(found.index) == sorted(exact.index)
     assert (found - exact).abs().max() < 0.005
 
+    ranked = results[models.feature_importance].result().toPandas().query("model == 'logistic_regression'")
+    weights = pd.Series(np.abs(coefficients[:-1]), train.columns)
+    assert ranked.importance.tolist() == pytest.approx(weights[ranked.feature].tolist(), abs=0.02)
+
+
+def test_each_model_lists_fifteen_features_by_falling_importance(results):
+    ranked = results[models.feature_importance].result().toPandas().sort_values("rank_no")
+    assert ranked.model.nunique() == 3
+    for model, features in ranked.groupby("model"):
+        assert features.rank_no.tolist() == list(range(1, 16))
+        assert features.importance.is_monotonic_decreasing
+        assert "hour" not in set(features.feature)
+        assert model == "logistic_regression" or 15 / 31 < features.importance.sum() <= 1 + 1e-9
+
 
-def test_artifact_findings(spark, data_dir, database):
+def test_artifact_findings(results, database):
     counts = """
         SELECT model, unnest(['probability_filled', 'probability_range', 'class_values']), count(*), unnest([
             count(*) FILTER (p IS NULL OR isnan(p)), count(*) FILTER (NOT isnan(p) AND p NOT BETWEEN 0 AND 1),
@@ -59,16 +93,16 @@ def test_artifact_findings(spark, data_dir, database):
         FROM (SELECT *, predicted_probability AS p FROM model_scores) GROUP BY model"""
     expected = [(*row, row[-1] == 0) for row in database.sql(counts).fetchall()]
     expected += [("saved_model", check, None, None, True) for check in ("present", "scores")]
-    assert_same_rows(models.artifact_checks(spark, data_dir), expected)
+    assert_same_rows(results[models.artifact_checks].result(), expected)
 
 
-def test_busy_nodes_head_the_watchlist(spark, data_dir, database):
+def test_busy_nodes_head_the_watchlist(results, database):
     latest = f"""
         SELECT node_name, fecha_archivo, count(*),
                max(greatest(received_percent_utilization, transmit_percent_utilization)), max(canal_critico)
         FROM ({traffic_sql.TRAFFIC_TRANSFORM}) WHERE node_name IS NOT NULL AND fecha_archivo IS NOT NULL GROUP BY 1, 2
         QUALIFY fecha_archivo = max(fecha_archivo) OVER (PARTITION BY node_name)"""
-    listed = traffic.node_watchlist(spark, data_dir)
+    listed = results[traffic.node_watchlist].result()
     assert_same_rows(listed.select(listed.columns[:5]), database.sql(latest).fetchall())
     nodes = listed.toPandas().sort_values(["risk_probability", "node_name"], ascending=[False, True])
     assert nodes.rank_no.tolist() == list(range(1, len(nodes) + 1))

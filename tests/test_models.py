@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from linkgauge import cli
 from linkgauge.config import DEFAULT_CONFIG
 from linkgauge.errors import InputError
 from linkgauge.execution import small_frame
@@ -79,10 +80,13 @@ def test_test_features_and_storage_order_do_not_affect_fitting(readings, trial):
 
 
 @pytest.mark.parametrize("label", [0, 1])
-def test_training_on_one_label_predicts_that_label(spark, label):
+def test_training_on_one_label_predicts_that_label(spark, label, tmp_path):
     rows = [(n, "N", day(n), label * 0.9, 0.0, "N", "RADIO", float(n), 0) for n in range(20)]
-    scored = training.predict_held_out(fit_all(small_frame(spark, rows, HISTORY_SCHEMA)), 0.7)
-    assert [row.predicted_probability for row in scored.collect()] == [label] * 12
+    readings, store = small_frame(spark, rows, HISTORY_SCHEMA), ModelStore(spark, str(tmp_path))
+    trial = fit_all(readings)
+    assert [row.predicted_probability for row in training.predict_held_out(trial, 0.7).collect()] == [label] * 12
+    store.save(training.risk_model(trial, "boosted_trees"))
+    assert {row.risk_probability for row in store.load().score(readings).collect()} == {label}
 
 
 def test_saved_models_score_as_before(spark, readings, trial, tmp_path):
@@ -130,6 +134,10 @@ def test_parquet_csv_and_streams_are_scored_alike(spark, readings, logistic, tmp
     assert len(streamed.live_versions()) > 1
     assert_same_rows(streamed.read(), expected)
 
+    paths = {"input": "inbox", "like": "as_parquet", "models": "models", "output": "out"}
+    assert cli.main(["stream-scores", *(f"--{name}={tmp_path}/{path}" for name, path in paths.items())], spark) == 0
+    assert_same_rows(BatchTable(spark, f"{tmp_path}/out/streamed_scores").read().select(*SCORE_COLUMNS), expected)
+
 
 def test_the_watchlist_ranks_each_node_by_its_latest_report(spark, logistic):
     rows = history_rows(6, 3)

@@ -72,6 +72,11 @@ def test_the_mode_is_the_smallest_on_a_tie_and_counts_its_filled_rows(spark):
     assert_same_rows(vocabulary.table.select("column_name", "category", "n_rows"), sizes)
 
 
+def test_without_training_rows_every_value_is_other(train, unseen):
+    vocabulary = Vocabulary.learn(train.limit(0), ["kind"], F.col("label"), min_rows=20)
+    assert_same_rows(vocabulary.collapse(unseen, ["id"]).select("kind").distinct(), [("OTHER",)])
+
+
 def test_a_reloaded_preparation_gives_the_same_numbers(fitted, unseen, tmp_path):
     fitted.save(f"{tmp_path}/preparation")
     assert_same_rows(PreparationModel.load(f"{tmp_path}/preparation").transform(unseen), expected_encodings())

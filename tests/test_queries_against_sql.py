@@ -18,9 +18,17 @@ def stated_queries():
         for constant, statement in vars(sql).items():
             query = getattr(code, constant.lower(), None)
             if constant.isupper() and callable(query):
-                yield pytest.param(query, statement, id=query.__name__)
+                yield query, statement
 
 
-@pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
-def test_query_matches_its_statement(spark, data_dir, database, query, statement):
-    assert_matches_sql(query(spark, data_dir), database, statement)
+STATEMENTS = dict(stated_queries())
+
+
+@pytest.fixture(scope="module")
+def results(run_together):
+    return run_together(STATEMENTS)
+
+
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_query_matches_its_statement(results, database, query):
+    assert_matches_sql(results[query].result(), database, STATEMENTS[query])
