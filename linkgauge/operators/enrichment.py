@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkgauge.execution import Measured, materialize, measure
+from linkgauge.execution import Measured, concurrently, materialize, measure
 from linkgauge.functions.names import col
 from linkgauge.functions.text import canonical
 from linkgauge.operators.columns import collision_suffixes, kind_of, require_columns
@@ -18,19 +19,17 @@ from linkgauge.schema import NODE, SERVICE, SHEET_ROW, SOURCE_FILE
 MIN_MATCH_RATE = 0.7
 
 _KEY = "_node_key"
+_LINE = "_line_hash"
 
 
 @dataclass(frozen=True)
 class SiteDirectory:
-    """The master and the critical list as one measured lookup by node name.
+    """The master and the critical list as measured lookups by node name, ready for any number of joins.
 
-    Joining the two lists to each other first means that traffic meets a single join. Names compare exactly,
-    an empty name matches nothing, and a name that repeats in a list multiplies its lines.
+    Names compare exactly, an empty name matches nothing, and a name that repeats in a list multiplies its lines.
     """
 
-    lookup: Measured
-    master_columns: list[str]
-    critical_columns: list[str]
+    lookups: list[Measured]
     traffic_key: str
 
     @classmethod
@@ -39,26 +38,27 @@ class SiteDirectory:
     ) -> SiteDirectory:
         """A critical list that is absent or lacks ``traffic_key`` is skipped."""
         require_columns(master=(master, [master_key]))
-        left_out = {SHEET_ROW, master_key} if master_key == traffic_key else {SHEET_ROW}
-        master_columns = [name for name in master.columns if name not in left_out]
-        lookup = _keyed(master, master_key, master_columns, "_master_")
-        critical_columns = []
+        lists = [(master, master_key)]
         if critical is not None and traffic_key in critical.columns:
-            critical_columns = [name for name in critical.columns if name != traffic_key]
-            lookup = lookup.join(_keyed(critical, traffic_key, critical_columns, "_critical_"), _KEY, "full")
-        return cls(measure(lookup), master_columns, critical_columns, traffic_key)
+            lists.append((critical, traffic_key))
+
+        def by_name(entries: DataFrame, key: str) -> Measured:
+            named = entries.withColumn(_KEY, col(key).cast("string")).where(F.col(_KEY) != "").drop(SHEET_ROW)
+            return measure(named.drop(key) if key == traffic_key else named)
+
+        return cls(concurrently(master.sparkSession, [partial(by_name, *keyed) for keyed in lists]), traffic_key)
 
     def attach(self, lines: DataFrame) -> DataFrame:
-        """Keep every line, once per match. Columns whose names collide are kept as ``_x`` and ``_y``."""
+        """Keep every line, once per combination of matches. Columns whose names collide become ``_x`` and ``_y``."""
         require_columns(traffic=(lines, [self.traffic_key]))
         ids = [name for name in ("line_id", "line_no", SOURCE_FILE) if name in lines.columns]
-        spread_by = ids if len(ids) > 1 else [field.name for field in lines.schema if kind_of(field) != "other"]
-        joined = lookup_join(lines.withColumn(_KEY, col(self.traffic_key)), self.lookup, [_KEY], spread_by).drop(_KEY)
-        names = lines.columns
-        for added in (self.master_columns, self.critical_columns):
-            left, right = collision_suffixes(names, added)
-            names = [left.get(name, name) for name in names] + [right.get(name, name) for name in added]
-        return joined.toDF(*names)
+        varying = ids if len(ids) > 1 else [field.name for field in lines.schema if kind_of(field) != "other"]
+        joined = lines.withColumns({_KEY: col(self.traffic_key).cast("string"), _LINE: F.xxhash64(*map(col, varying))})
+        for lookup in self.lookups:
+            own, added = collision_suffixes(joined.columns, lookup.frame.drop(_KEY).columns)
+            renamed = lookup._replace(frame=lookup.frame.withColumnsRenamed(added))
+            joined = lookup_join(joined.withColumnsRenamed(own), renamed, [_KEY], [_LINE])
+        return joined.drop(_KEY, _LINE)
 
     def enrich(self, lines: DataFrame) -> DataFrame:
         """Date the lines, parse their measures and attach their sites."""
@@ -98,8 +98,3 @@ def match_rates(lines: DataFrame, master: DataFrame, min_rate: float = MIN_MATCH
         .withColumn("match_rate", F.col("n_matched") / F.col("n_lines"))
         .withColumn("passed", F.col("match_rate") >= min_rate)
     )
-
-
-def _keyed(table: DataFrame, key: str, columns: list[str], prefix: str) -> DataFrame:
-    keyed = table.select(col(key).cast("string").alias(_KEY), *(col(name).alias(prefix + name) for name in columns))
-    return keyed.where(F.col(_KEY) != "")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from linkgauge.execution import Measured, materialize, measure, shuffle_partitions
 from linkgauge.functions.names import col
+from linkgauge.operators.columns import pick
 
 BROADCAST_LIMIT_SETTING = "spark.linkgauge.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 1024**2
@@ -46,32 +47,57 @@ def lookup_join(
     measured = lookup if isinstance(lookup, Measured) else measure(lookup)
     if fits_broadcast(measured):
         return left_join(facts, F.broadcast(measured.frame), keys)
-    return salted_join(facts, measured.frame, keys, spread_by)
+    # Copies of a lookup row differ in nothing but their place in the stored file.
+    numbered = measured.frame.withColumn("_entry_no", F.col("_metadata.row_index"))
+    return salted_join(facts, numbered, keys, spread_by, ["_entry_no"]).drop("_entry_no")
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """:func:`left_join` as a shuffle in which each hot key is cut into slices in proportion to its rows.
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    spread_lookup_by: Sequence[str] = (),
+) -> DataFrame:
+    """:func:`left_join` as a shuffle in which a key that is hot on either side is cut into slices on that side.
 
-    A fact row picks its slice by a hash of ``spread_by``, columns that vary within a key, so that a retried
-    task sends it to the same place. Only the lookup rows of hot keys are copied.
+    A row picks its own slice by a hash of columns that vary within a key, so that a retried task sends it
+    to the same place, and is copied to each slice that its key has on the other side.
     """
-    key_hash = F.xxhash64(*map(col, keys))
-    loads = materialize(facts.groupBy(key_hash.alias("_key_hash")).count())
-    n_slices = SLICES_PER_PARTITION * shuffle_partitions(facts.sparkSession)
-    slice_rows = max((loads.agg(F.sum("count")).first()[0] or 0) / n_slices, 1)
-    # Fewer than n_slices keys can each exceed one n_slices-th of the rows, which bounds this broadcast.
-    hot = loads.where(F.col("count") > slice_rows)
-    hot = F.broadcast(hot.select("_key_hash", F.ceil(F.col("count") / slice_rows).alias("_slices")))
-
-    slices = F.coalesce("_slices", F.lit(1))
-    own_slice = F.pmod(F.xxhash64(F.lit("slice"), *map(col, spread_by)), slices)
-    every_slice = F.explode(F.sequence(F.lit(0).cast("long"), slices - 1))
-    sliced_facts, sliced_lookup = (
-        side.join(hot, key_hash == F.col("_key_hash"), "left").withColumn("_slice", place).drop("_key_hash", "_slices")
-        for side, place in ((facts, own_slice), (lookup, every_slice))
-    )
+    hot = F.broadcast(_hot_keys(facts, lookup, keys))
+
+    def place(rows: DataFrame, own: str, other: str, varying: Sequence[str]) -> DataFrame:
+        counted = left_join(rows, hot, keys).fillna(1, [f"{own}s", f"{other}s"])
+        own_slice = F.pmod(F.xxhash64(F.lit(own), *map(col, varying)), f"{own}s")
+        other_slices = F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}s") - 1))
+        return counted.withColumn(own, own_slice).withColumn(other, other_slices)
+
+    entries = place(lookup, "_entry_slice", "_fact_slice", spread_lookup_by).drop("_fact_slices", "_entry_slices")
     # The hint stops Spark from broadcasting a lookup that is small only while compressed.
-    return left_join(sliced_facts, sliced_lookup.hint("merge"), [*keys, "_slice"]).drop("_slice")
+    joined = left_join(
+        place(facts, "_fact_slice", "_entry_slice", spread_by),
+        entries.withColumn("_matched", F.lit(True)).hint("merge"),
+        [*keys, "_fact_slice", "_entry_slice"],
+    )
+    # A fact that was copied has matches, so a copy that found its slice empty is no miss.
+    found = joined.where(F.col("_matched").isNotNull() | (F.col("_entry_slices") == 1))
+    return found.drop("_fact_slice", "_fact_slices", "_entry_slice", "_entry_slices", "_matched")
+
+
+def _hot_keys(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that need more than one slice, with ``_fact_slices`` and ``_entry_slices`` in proportion to their rows.
+
+    Fewer than n keys can each hold more than an n-th of a side, so there are fewer than 2n for n slices.
+    """
+    n_slices = SLICES_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+    both = pick(facts, keys).withColumn("_is_fact", F.lit(True))
+    both = both.unionByName(pick(lookup, keys).withColumn("_is_fact", F.lit(False)))
+    sides = {"_fact_slices": F.col("_is_fact"), "_entry_slices": ~F.col("_is_fact")}
+    loads = materialize(both.groupBy(*map(col, keys)).agg(*(F.count_if(on).alias(side) for side, on in sides.items())))
+    totals = loads.agg(*(F.sum(side).alias(side) for side in sides)).first()
+    slice_rows = {side: max((totals[side] or 0) / n_slices, 1) for side in sides}
+    slices = {side: F.greatest(F.ceil(F.col(side) / slice_rows[side]), F.lit(1)) for side in sides}
+    return loads.withColumns(slices).where(F.greatest(*sides) > 1)
 
 
 def semi_join(facts: DataFrame, wanted: DataFrame, spread_by: Sequence[str]) -> DataFrame:

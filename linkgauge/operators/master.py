@@ -25,18 +25,22 @@ def build_master(sites: DataFrame, recovered: DataFrame | None = None) -> DataFr
     with ``''`` for a missing value. Corrections that are absent or lack an id or a name column are skipped.
     """
     sites = normalize_headers(sites)
+    if NODE in sites.columns:
+        sites = sites.withColumn(NODE, F.col(NODE).cast("string"))
     key_column = find_column(sites, KEY_FRAGMENTS)
-    if key_column:
-        keyed = sites.withColumn("_key", non_empty(canonical(col(key_column))))
-        latest = keep_last(keyed.where(F.col("_key").isNotNull()), ["_key"], [SHEET_ROW])
-        corrections = _corrections(recovered)
-        if corrections is not None:
-            own_name = col(NODE).cast("string") if NODE in sites.columns else F.lit(None)
-            latest = latest.join(corrections, "_key", "left").withColumn(NODE, F.coalesce("_name", own_name))
-            latest = pick(latest, [*keyed.columns, NODE])
-        without_id = keyed.where(F.col("_key").isNull())
-        return _as_text(latest).unionByName(_as_text(without_id), allowMissingColumns=True).drop("_key").fillna("")
-    return _as_text(sites)
+    if not key_column:
+        return _as_text(sites)
+
+    keyed = sites.withColumn("_key", non_empty(canonical(col(key_column))))
+    identified = keep_last(keyed.where(F.col("_key").isNotNull()), ["_key"], [SHEET_ROW])
+    corrections = _corrections(recovered)
+    if corrections is not None:
+        own_name = F.col(NODE) if NODE in sites.columns else F.lit(None)
+        renamed = identified.join(corrections, "_key", "left").withColumn(NODE, F.coalesce("_name", own_name))
+        identified = pick(renamed, [*keyed.columns, NODE])
+    # Sites without an id bypass the shuffle, in which they would all share one key.
+    everything = identified.unionByName(keyed.where(F.col("_key").isNull()), allowMissingColumns=True)
+    return _as_text(everything.drop("_key"))
 
 
 def _corrections(recovered: DataFrame | None) -> DataFrame | None:

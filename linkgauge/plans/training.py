@@ -137,10 +137,10 @@ def diagnostics(predictions: DataFrame, config: RiskConfig) -> Reports:
     return {
         "pr_curve": lambda: curves.precision_recall_points(predictions, by),
         "roc_curve": lambda: curves.roc_points(predictions, by),
-        "calibration": lambda: curves.calibration_bins(predictions, by),
+        "calibration": lambda: curves.calibration_bins(predictions, by).orderBy(MODEL, "bin_no"),
         "class_report": lambda: metrics.class_report(predictions, by, threshold),
         "operational_cost": lambda: metrics.price_errors(predictions, (), threshold, *costs),
-        "threshold_sweep": lambda: thresholds.sweep(predictions, by),
+        "threshold_sweep": lambda: thresholds.sweep(predictions, by).orderBy(MODEL, "step_no"),
         "threshold_policy": lambda: thresholds.choose_thresholds(predictions, by, *floors, *costs),
     }
 

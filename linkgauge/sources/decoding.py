@@ -40,6 +40,7 @@ DECODED = pa.schema(
     ]
 )
 BATCH_ROWS = 10_000
+HELD_FILE_BYTES = 16 * 1024**2
 LOGGED_PROBLEMS = 20
 
 
@@ -81,15 +82,28 @@ def _decode_batches(
     for batch in batches:
         for path, name, content in zip(batch[0].to_pylist(), batch[1].to_pylist(), batch[2], strict=True):
             header_row = header_rows.get(posixpath.splitext(name)[1].lower(), 0)
-            try:
-                decoded = _decode_file(path, name, content.as_py(), header_row, with_lines)
-            except formats.DAMAGE as damage:
-                decoded = [_batch([(path, name, None, None, None, None, str(damage) or type(damage).__name__)])]
-            yield from decoded
+            yield from _whole_or_nothing(path, name, content.as_py(), header_row, with_lines)
 
 
-def _decode_file(path: str, name: str, content: bytes, header_row: int, with_lines: bool) -> list[pa.RecordBatch]:
-    """Nothing is handed on before the file's end is reached, so a damaged file never yields a part of itself."""
+def _whole_or_nothing(
+    path: str, name: str, content: bytes | None, header_row: int, with_lines: bool
+) -> Iterable[pa.RecordBatch]:
+    """Damage may show only at a file's end, so nothing is handed on before that is reached.
+
+    A small file is held in memory until then. A large one is read twice, so that its rows can be streamed.
+    """
+    try:
+        if with_lines and len(content or b"") > HELD_FILE_BYTES:
+            list(_decode_file(path, name, content, header_row, with_lines=False))
+            return _decode_file(path, name, content, header_row, with_lines)
+        return list(_decode_file(path, name, content, header_row, with_lines))
+    except formats.DAMAGE as damage:
+        return [_batch([(path, name, None, None, None, None, str(damage) or type(damage).__name__)])]
+
+
+def _decode_file(
+    path: str, name: str, content: bytes | None, header_row: int, with_lines: bool
+) -> Iterator[pa.RecordBatch]:
     header: list[str | None] = []
 
     def data_rows() -> formats.Rows:
@@ -100,11 +114,9 @@ def _decode_file(path: str, name: str, content: bytes, header_row: int, with_lin
                 yield row_no, cells
 
     lines = ((path, name, header, line_no, *row, None) for line_no, row in enumerate(data_rows(), 1))
-    decoded = []
-    while rows := list(itertools.islice(lines, BATCH_ROWS)):
-        decoded.append(_batch(rows))
-    return [*decoded, _batch([(path, name, header, None, None, None, None)])]
+    yield from map(_batch, itertools.batched(lines, BATCH_ROWS))
+    yield _batch([(path, name, header, None, None, None, None)])
 
 
-def _batch(rows: list[tuple]) -> pa.RecordBatch:
+def _batch(rows: Iterable[tuple]) -> pa.RecordBatch:
     return pa.record_batch([list(column) for column in zip(*rows, strict=True)], schema=DECODED)

@@ -94,7 +94,7 @@ def workbook_rows(content: bytes) -> Rows:
                 column_no = _column_number(cell.get("r", "")) or column_no + 1
                 kind, value = cell.get("t", "n"), cell.findtext(f"{space}v")
                 if kind == "inlineStr":
-                    value = "".join(_text(item, space) for item in cell.findall(f"{space}is"))
+                    value = "".join([_text(item, space) for item in cell.findall(f"{space}is")])
                 elif value and kind == "s":
                     value = strings[int(value)]
                 elif value and kind == "n" and cell.get("s", "0") in date_styles:
@@ -124,7 +124,7 @@ def _stream(archive: zipfile.ZipFile, part: str | None, tag: str) -> Iterator[El
 
 def _text(item: ElementTree.Element, space: str) -> str:
     """Plain text and formatted runs, without phonetic guides."""
-    return "".join(run.findtext(f"{space}t", "") for run in (item, *item.findall(f"{space}r")))
+    return "".join([run.findtext(f"{space}t", "") for run in (item, *item.findall(f"{space}r"))])
 
 
 def _date_styles(archive: zipfile.ZipFile, part: str | None, space: str) -> set[str]:

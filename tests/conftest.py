@@ -22,7 +22,8 @@ def spark(tmp_path_factory):
         # Clocks in this zone skip a midnight every September, so a result that depends on the zone shows up.
         "spark.sql.session.timeZone": "America/Santiago",
     }
-    session = build_session("local[*]", settings)
+    # Tasks get a second attempt, as they do on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -26,10 +26,10 @@ def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     return text.getvalue().partition("== Initial Plan ==")[0]
 
 
-def test_enrichment_is_one_join_without_shuffle_or_python(spark, small_data_dir):
+def test_enrichment_needs_neither_shuffle_nor_python(spark, small_data_dir):
     lines, critical = (table(spark, small_data_dir, name) for name in ("traffic_lines", "critical_channels"))
     plan = plan_of(enrich_lines(lines, current_master(spark, small_data_dir), critical))
-    assert plan.count("Join ") == 1
+    assert plan.count("Join ") == plan.count("BroadcastHashJoin ") == 2
     assert not SHUFFLE.search(plan)
     assert "Python" not in plan
 
@@ -49,7 +49,9 @@ def test_labelling_reads_only_the_five_columns_that_it_needs(spark, small_data_d
 def test_a_lookup_over_the_limit_is_never_broadcast(spark, small_data_dir, no_broadcast):
     plan = plan_of(labels.future_event_label(spark, small_data_dir))
     assert "SortMergeJoin" in plan
-    assert all("_key_hash" in line for line in plan.splitlines() if "BroadcastHashJoin" in line)
+    broadcast_scans = re.findall(r"BroadcastExchange .*?FileScan parquet (\S+)", plan, re.DOTALL)
+    assert broadcast_scans
+    assert all("_fact_slices" in columns for columns in broadcast_scans)
 
 
 @pytest.mark.parametrize("query", [labels.temporal_split, labels.stratified_folds, evaluation.pr_curve])

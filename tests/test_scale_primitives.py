@@ -12,14 +12,16 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkgauge import execution
 from linkgauge.execution import concurrently, measure, small_frame
 from linkgauge.operators import ordering
-from linkgauge.operators.joins import lookup_join, salted_join, semi_join
+from linkgauge.operators.joins import lookup_join, semi_join
 from linkgauge.operators.quantiles import exact_medians, exact_quantiles
+from linkgauge.sources.tables import BatchTable
 from tests.compare import assert_same_rows
 
 
@@ -51,18 +53,38 @@ def test_joins_with_empty_sides(spark, skewed, either_join):
     assert lookup_join(skewed, nothing, ["site"], ["id"]).count() == 400
 
 
-def test_salting_spreads_a_key_that_holds_half_the_rows(spark):
-    facts = spark.range(40_000).withColumn("key", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")))
+@pytest.mark.parametrize("hot_side", ["facts", "lookup"])
+def test_salting_spreads_a_key_that_holds_half_the_rows(spark, hot_side, no_broadcast):
+    even = spark.range(40_000).withColumn("key", F.col("id"))
+    skewed = even.withColumn("key", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")))
+    facts, lookup = (skewed, even) if hot_side == "facts" else (even, skewed)
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        joined = salted_join(facts, spark.range(40_000).toDF("key").withColumn("note", F.col("key")), ["key"], ["id"])
-        loads = [row["count"] for row in joined.where("note = key").groupBy(F.spark_partition_id()).count().collect()]
+        joined = lookup_join(facts, lookup.selectExpr("key", "key AS note"), ["key"], ["id"])
+        loads = [row[1] for row in joined.groupBy(F.spark_partition_id()).agg(F.count("note")).collect()]
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert sum(loads) == 40_000
     assert max(loads) < 40_000 / 4
 
 
+def test_results_survive_tasks_that_die_half_way(spark, skewed, tmp_path, no_broadcast, tiny_ranges):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("this executor is lost")
+
+    def job(rows: DataFrame, name: str) -> DataFrame:
+        sizes = measure(rows.groupBy("site").count())
+        joined = lookup_join(rows, sizes, ["site"], ["id"])
+        places = ordering.ranked(joined, ["id"], "place", ["site"], n_rows=400)
+        return BatchTable(spark, f"{tmp_path}/{name}").replace(places)
+
+    unreliable = skewed.mapInArrow(die_on_first_attempt, skewed.schema)
+    assert measure(unreliable)[1:] == measure(skewed)[1:]
+    assert_same_rows(job(unreliable, "retried"), job(skewed, "smooth"))
+
+
 def test_running_aggregates_cross_range_boundaries(skewed, skewed_rows, tiny_ranges):
     sums, maxima = [], []
     for site in {row[1] for row in skewed_rows}:

@@ -18,6 +18,7 @@ from linkgauge.plans.staging import stage_folder
 from linkgauge.queries import files as queries
 from linkgauge.queries.streams import stream_stage_files
 from linkgauge.schema import REPORT_COLUMNS, REPORT_HEADERS
+from linkgauge.sources import decoding
 from linkgauge.sources.landing import SIGNATURE, landed_files, manifest, scan_folder
 from linkgauge.sources.ledger import LEDGER_SCHEMA
 from linkgauge.sources.reports import check_headers, promote_extra_columns
@@ -116,6 +117,12 @@ def test_readers_of_the_landing_table(spark, tables):
     assert_same_rows(stream_stage_files(spark, tables), staged)
 
 
+def test_large_files_are_streamed_and_still_give_all_lines_or_none(spark, tables, monkeypatch):
+    monkeypatch.setattr(decoding, "HELD_FILE_BYTES", 0)
+    monkeypatch.setattr(decoding, "BATCH_ROWS", 1)
+    assert_same_rows(queries.stage_traffic_files(spark, tables).select(*SHOWN), BOOK_LINES + CSV_LINES)
+
+
 def test_csv_reports_match_a_plain_reading(spark, data_dir, database):
     expected = []
     listed = r"SELECT file_path[9:], content FROM landing_files WHERE file_path SIMILAR TO 'traffic/[^/]*\.csv'"
