@@ -24,6 +24,8 @@ from linkgauge.schema import LABEL
 # A fit runs hundreds of short jobs, so a partition must be worth its task, and small enough to stay in memory.
 MIN_PARTITION_ROWS = 8_000
 MAX_PARTITION_ROWS = 1_000_000
+# A pass of a linear model costs so little per row that its tasks need more rows than those of the trees.
+MIN_LINEAR_PARTITION_ROWS = 100_000
 
 WEIGHT_COLUMNS = ("balanced_weight", "boosting_weight")
 
@@ -148,7 +150,10 @@ class Classifier:
         estimator = builders[name](training.n_rows, seed, **settings)
         if len(training.class_rows) == 1:
             return cls(name, settings, None, *training.class_rows)
-        model = estimator.fit(training.rows)
+        rows = training.rows
+        if isinstance(estimator, LogisticRegression):
+            rows = rows.coalesce(math.ceil(training.n_rows / MIN_LINEAR_PARTITION_ROWS))
+        model = estimator.fit(rows)
         outputs = {model.probabilityCol: "_probabilities", model.rawPredictionCol: "", model.predictionCol: ""}
         return cls(name, settings, model.copy({model.featuresCol: "_vector", **outputs}))
 

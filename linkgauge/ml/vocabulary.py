@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkgauge.execution import materialize, row_bytes, small_frame
+from linkgauge.execution import materialize, row_bytes
 from linkgauge.functions.missing import usable_text
 from linkgauge.functions.names import col
 from linkgauge.operators.joins import broadcast_limit, salted_join
@@ -56,13 +56,14 @@ class Vocabulary:
             .withColumn("value", usable_text(value))
         )
         mode = F.coalesce(F.min(F.when(value.isNotNull(), F.struct(-n_rows, value))).value, F.lit(OTHER))
-        learned = counts.groupBy(COLUMN_NAME).agg(mode, F.sum("positives") / F.sum(n_rows)).collect()
-        per_feature = small_frame(train.sparkSession, learned, f"{COLUMN_NAME} string, mode string, prior double")
+        prior = F.sum("positives") / F.sum(n_rows)
+        # One row per feature, whatever the size of the data.
+        per_feature = F.broadcast(counts.groupBy(COLUMN_NAME).agg(mode.alias("mode"), prior.alias("prior")))
 
         rate = F.col("positives") / n_rows
         weight = 1 / (1 + F.exp((EVEN_WEIGHT_ROWS - n_rows) / WEIGHT_SCALE_ROWS))
         entries = materialize(
-            counts.join(F.broadcast(per_feature), COLUMN_NAME)
+            counts.join(per_feature, COLUMN_NAME)
             .groupBy(*per_feature.columns, F.coalesce(value, "mode").alias("value"))
             .agg(*totals)
             .groupBy(*per_feature.columns, F.when(n_rows >= min_rows, value).otherwise(OTHER).alias("category"))

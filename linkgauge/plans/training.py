@@ -38,6 +38,14 @@ class TrainingRun(NamedTuple):
     predictions: DataFrame
 
 
+class Selection(NamedTuple):
+    """The whole search, one row per model that compares their best draws, and those draws refitted."""
+
+    searched: DataFrame
+    comparison: DataFrame
+    refitted: Trial
+
+
 def preparation_for(features: FeatureTable, config: RiskConfig = DEFAULT_CONFIG) -> Preparation:
     return Preparation(features.numeric, features.text, LABEL, config.min_category_rows)
 
@@ -73,34 +81,15 @@ def train(spark: SparkSession, config: RiskConfig, builders: Builders = BUILDERS
     Each model's settings are chosen on folds, and the winner on a holdout of the training rows that the folds
     never saw. Test rows are only ever scored.
     """
-    folder = config.output(TRAINING_FOLDER)
     readings = load_readings(spark, config.input_path, config.roles)
     features = build_feature_table(readings, config).stored()
-    _inspect_inputs(readings, features, folder, config)
+    _inspect_inputs(readings, features, config)
 
-    preparation = preparation_for(features, config)
-    holdout, folds = tuning_splits(features, config)
-    searched = materialize(search(folds, preparation, config, builders))
-    best_draws = (
-        searched.where("is_best")
-        .groupBy(MODEL, "draw_no", "params")
-        .agg(F.avg("average_precision").alias("cv_average_precision"))
-    )
-    best = {row.model: row for row in best_draws.collect()}
-    candidates = [Candidate(name, best[name].draw_no, json.loads(best[name].params)) for name in builders]
-    contest, final = run_trials([holdout, outer_split(features)], preparation, candidates, config, builders)
-
-    contest_scores = predict_with_all(contest.prepared, contest.by_name)
-    comparison, predictions = concurrently(
-        spark,
-        [
-            lambda: materialize(metrics.compare_on_holdout(contest_scores, config.decision_threshold, list(builders))),
-            lambda: materialize(predict_held_out(final, config.decision_threshold)),
-        ],
-    )
-    winner = risk_model(final, comparison.where("is_winner").first().model, config)
+    selection = _select(features, config, builders)
+    chosen = selection.comparison.where("is_winner").first()
+    winner = risk_model(selection.refitted, chosen.model, config)
     summary = {
-        "cv_average_precision": best[winner.classifier.name].cv_average_precision,
+        "cv_average_precision": chosen.cv_average_precision,
         "params": winner.classifier.settings,
         "decision_threshold": config.decision_threshold,
         "costs": {"false_alarm": config.false_alarm_cost, "miss": config.miss_cost},
@@ -108,28 +97,50 @@ def train(spark: SparkSession, config: RiskConfig, builders: Builders = BUILDERS
         "horizon_days": config.horizon_days,
         "features": features.names,
     }
-    reports: Reports = {
-        "search": lambda: searched.orderBy(MODEL, "draw_no", "fold"),
-        "tuning_metrics": lambda: best_draws.join(comparison, MODEL).orderBy(
-            F.desc("cv_average_precision"), F.desc("valid_f1")
-        ),
-        "test_metrics": lambda: metrics.leaderboard(predictions, threshold=config.decision_threshold),
-    }
-    if config.diagnostics:
-        reports |= diagnostics(predictions, config)
-        reports["feature_importance"] = lambda: rank_features(spark, features.names, final.classifiers)
     export, *_ = concurrently(
         spark,
         [
             lambda: export_test_predictions(winner, features.test_readings, config),
             lambda: ModelStore(spark, config.models).save(winner, summary),
-            lambda: write_reports(spark, folder, reports),
+            lambda: write_reports(spark, config.output(TRAINING_FOLDER), _model_reports(spark, selection, config)),
         ],
     )
-    log.info("saved %s: %s", winner.classifier.name, summary)
+    log.info("saved %s: %s", chosen.model, summary)
     return TrainingRun(winner, as_predictions(export, config.roles.row_id))
 
 
+def _select(features: FeatureTable, config: RiskConfig, builders: Builders) -> Selection:
+    """Search, then fit each model's best draw twice: without the holdout to compare them, and on all training rows."""
+    preparation = preparation_for(features, config)
+    holdout, folds = tuning_splits(features, config)
+    searched = materialize(search(folds, preparation, config, builders))
+    best_draws = (
+        searched.where("is_best")
+        .groupBy(MODEL, "draw_no", "params")
+        .agg(F.avg("average_precision").alias("cv_average_precision"))
+    )
+    candidates = [Candidate(row.model, row.draw_no, json.loads(row.params)) for row in best_draws.collect()]
+    contest, refitted = run_trials([holdout, outer_split(features)], preparation, candidates, config, builders)
+    scores = predict_with_all(contest.prepared, contest.by_name)
+    comparison = metrics.compare_on_holdout(scores, config.decision_threshold, list(builders))
+    return Selection(searched, materialize(best_draws.join(comparison, MODEL)), refitted)
+
+
+def _model_reports(spark: SparkSession, selection: Selection, config: RiskConfig) -> Reports:
+    refitted = selection.refitted
+    predictions = materialize(predict_held_out(refitted, config.decision_threshold))
+    reports: Reports = {
+        "search": lambda: selection.searched.orderBy(MODEL, "draw_no", "fold"),
+        "tuning_metrics": lambda: selection.comparison.orderBy(F.desc("cv_average_precision"), F.desc("valid_f1")),
+        "test_metrics": lambda: metrics.leaderboard(predictions, threshold=config.decision_threshold),
+    }
+    if config.diagnostics:
+        names = refitted.preparation.feature_names
+        reports["feature_importance"] = lambda: rank_features(spark, names, refitted.classifiers)
+        reports |= diagnostics(predictions, config)
+    return reports
+
+
 def diagnostics(predictions: DataFrame, config: RiskConfig) -> Reports:
     """The tables behind the usual charts, for every model in a stored prediction table."""
     by, threshold, costs = [MODEL], config.decision_threshold, (config.false_alarm_cost, config.miss_cost)
@@ -145,7 +156,7 @@ def diagnostics(predictions: DataFrame, config: RiskConfig) -> Reports:
     }
 
 
-def _inspect_inputs(readings: DataFrame, features: FeatureTable, folder: str, config: RiskConfig) -> None:
+def _inspect_inputs(readings: DataFrame, features: FeatureTable, config: RiskConfig) -> None:
     """Report on the input and check the training set. The reports are written even if a strict run then stops."""
     findings = materialize(check_training_set(features.train, features.numeric))
     reports: Reports = {
@@ -153,7 +164,7 @@ def _inspect_inputs(readings: DataFrame, features: FeatureTable, folder: str, co
         "cleaning_funnel": lambda: funnel(readings, config.roles),
         "training_checks": lambda: findings,
     }
-    write_reports(readings.sparkSession, folder, reports)
+    write_reports(readings.sparkSession, config.output(TRAINING_FOLDER), reports)
     if config.strict:
         enforce(findings)
     for finding in findings.where(~F.col("passed")).collect():

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import html
+import io
+import re
+import zipfile
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import numpy as np
 
@@ -47,3 +51,26 @@ def logistic_fit(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
         gradient = design.T @ (weights * (p - labels)) + penalty @ coefficients
         coefficients -= np.linalg.solve((design.T * (weights * p * (1 - p))) @ design + penalty, gradient)
     return coefficients
+
+
+def first_sheet(content: bytes) -> dict[int, dict[str, str]]:
+    """The non-empty cells by row number and column letter, picked out of plainly written XML without a parser."""
+    if not zipfile.is_zipfile(io.BytesIO(content)):
+        return {}
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        parts = {name.removeprefix("xl/"): archive.read(name).decode() for name in archive.namelist()}
+
+    def text(xml: str) -> str:
+        return html.unescape(re.sub("<[^>]*>", "", xml))
+
+    link = re.search('<sheet [^>]*r:id="(.*?)"', parts["workbook.xml"])[1]
+    sheet = parts[re.search(f'Id="{link}"[^>]*Target="(.*?)"', parts["_rels/workbook.xml.rels"])[1]]
+    shared = re.findall("<si>(.*?)</si>", parts.get("sharedStrings.xml", ""), re.DOTALL)
+    rows: dict[int, dict[str, str]] = {}
+    for letter, number, attributes, inner in re.findall(r'<c r="([A-Z]+)(\d+)"([^>/]*)>(.*?)</c>', sheet, re.DOTALL):
+        value = text(shared[int(text(inner))] if 't="s"' in attributes else inner)
+        if 's="1"' in attributes:
+            value = str(datetime(1899, 12, 30) + timedelta(seconds=round(float(value) * 86_400)))
+        if value:
+            rows.setdefault(int(number), {})[letter] = value
+    return rows

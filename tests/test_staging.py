@@ -22,6 +22,7 @@ from linkgauge.sources import decoding
 from linkgauge.sources.landing import SIGNATURE, landed_files, manifest, scan_folder
 from linkgauge.sources.ledger import LEDGER_SCHEMA
 from linkgauge.sources.reports import check_headers, promote_extra_columns
+from tests import brute_force
 from tests.builders import REPORT_HEADER, csv_report, landing, workbook
 from tests.compare import assert_same_rows
 
@@ -133,6 +134,17 @@ def test_csv_reports_match_a_plain_reading(spark, data_dir, database):
     assert_same_rows(queries.read_csv_reports(spark, data_dir), expected)
 
 
+def test_workbook_reports_match_a_reading_with_patterns(spark, data_dir, database):
+    expected = []
+    listed = r"SELECT file_path[9:], content FROM landing_files WHERE file_path SIMILAR TO 'traffic/[^/]*\.xlsx'"
+    for name, content in database.sql(listed).fetchall():
+        rows = brute_force.first_sheet(content)
+        letters = {title: letter for letter, title in reversed(rows.get(3, {}).items())}
+        lines = [cells for number, cells in sorted(rows.items()) if number > 3]
+        expected += [(name, n, *(row.get(letters.get(t)) for t in REPORT_HEADERS)) for n, row in enumerate(lines, 1)]
+    assert_same_rows(queries.read_workbook_reports(spark, data_dir), expected)
+
+
 def test_header_findings(spark, tables):
     unreadable = [(name, "unreadable", None, None) for name in ("empty.csv", "bad_end.csv", "old.xls")]
     incomplete = ("reordered.csv", "incomplete", "Transmit Percent Utilization", 0)
