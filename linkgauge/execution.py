@@ -18,7 +18,7 @@ from typing import NamedTuple, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -98,10 +98,9 @@ def materialize(frame: DataFrame, n_rows: int | None = None) -> DataFrame:
 
 
 class Measured(NamedTuple):
-    """A materialized table with its row count and the bytes it would take in memory."""
+    """A materialized table and the bytes it would take in memory."""
 
     frame: DataFrame
-    n_rows: int
     n_bytes: int
 
 
@@ -117,12 +116,9 @@ def row_bytes(fields: Sequence[T.StructField]) -> Column:
 
 
 def measure(frame: DataFrame) -> Measured:
-    """Materialize ``frame`` and take its size in the same pass."""
-    seen = Observation()
-    totals = F.count("*").alias("n_rows"), F.sum(row_bytes(frame.schema.fields)).alias("n_bytes")
-    stored = materialize(frame.observe(seen, *totals))
-    size = seen.get
-    return Measured(stored, size["n_rows"], size["n_bytes"] or 0)
+    """Materialize ``frame`` and add up its rows' sizes. The size of its files would hide any amount of repetition."""
+    stored = materialize(frame)
+    return Measured(stored, stored.agg(F.sum(row_bytes(stored.schema.fields))).collect()[0][0] or 0)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -175,11 +175,7 @@ class Classifier:
 
 
 def _logistic_probability(model: LogisticRegressionModel) -> Column:
-    """The model as a plain expression.
-
-    Its own ``transform`` would box each row into a vector, and would send tasks the training summary, which
-    holds the session and cannot always be serialised.
-    """
+    """The model as a plain expression. Its own ``transform`` would box each row into a vector and back."""
     weights = model.coefficients.toArray().tolist()
     margin = sum((F.col(FEATURES)[index] * weight for index, weight in enumerate(weights)), F.lit(model.intercept))
     return 1 / (1 + F.exp(-margin))

@@ -62,7 +62,7 @@ def build_identifier_map(sheets: DataFrame) -> DataFrame:
     workbooks = sheets.where(F.col("file_name").endswith(".xlsx"))
     positions = locate_headers(workbooks).select("file_name", "header_row", "name_position", "id_position")
     layouts = measure(positions.dropna())
-    if not layouts.n_rows:
+    if layouts.frame.isEmpty():
         raise InputError("no monthly workbook has both a node name column and an installation id column")
     pairs = (
         lookup_join(workbooks, layouts, ["file_name"], ["row_no"])

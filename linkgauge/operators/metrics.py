@@ -107,6 +107,7 @@ def compare_on_holdout(
     subsets = ("fit", "valid")
     measured = evaluate(predictions.where(F.col(SUBSET).isin(*subsets)), [MODEL, SUBSET], threshold)
     side_by_side = measured.groupBy(MODEL).pivot(SUBSET, list(subsets)).agg(*(F.max(m).alias(m) for m in METRICS))
+    # This ranks one row per model.
     merit = Window.orderBy(
         *(F.desc(f"valid_{metric}") for metric in ("average_precision", "f1", "recall", "precision")),
         F.round(F.abs("f1_gap"), STABLE_DECIMALS),

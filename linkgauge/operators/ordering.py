@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkgauge.execution import measure, shuffle_partitions
+from linkgauge.execution import materialize, shuffle_partitions
 from linkgauge.functions.chance import draw
 from linkgauge.functions.names import col
 from linkgauge.operators.columns import pick
@@ -97,7 +97,8 @@ def _running(
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
     if n_rows is None:
-        frame, n_rows, _ = measure(frame)
+        frame = materialize(frame)
+        n_rows = frame.count()
     groups = [col(name) for name in group_by]
     order = [col(key) if isinstance(key, str) else key for key in order_by]
     wanted = RANGES_PER_PARTITION * shuffle_partitions(frame.sparkSession)

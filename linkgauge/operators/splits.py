@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkgauge.config import DEFAULT_ROLES, FOLDS, HOLDOUT_SHARE, SEED, TEST_SHARE, Roles
-from linkgauge.execution import materialize, measure
+from linkgauge.execution import materialize
 from linkgauge.functions.chance import draw
 from linkgauge.functions.names import col
 from linkgauge.functions.times import days, time_literal
@@ -156,8 +156,12 @@ def bounded_sample(
     """
     ticket = draw(col(roles.row_id), seed)
     cut_off = (size + 6 * math.sqrt(size) + 10) / max(frame.count(), 1)
-    while (candidates := measure(frame.where(ticket < cut_off))).n_rows < size and cut_off < 1:
+    while True:
+        candidates = materialize(frame.where(ticket < cut_off))
+        n_candidates = candidates.count()
+        if n_candidates >= size or cut_off >= 1:
+            break
         cut_off *= 2
-    numbered = ranked(candidates.frame, [ticket, roles.row_id], "sample_no", n_rows=candidates.n_rows)
+    numbered = ranked(candidates, [ticket, roles.row_id], "sample_no", n_rows=n_candidates)
     sample = numbered.where(F.col("sample_no") <= size).drop("sample_no_total")
     return sample.withColumn("sample_no", F.col("sample_no").cast("int"))

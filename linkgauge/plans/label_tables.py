@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkgauge.config import DEFAULT_CONFIG, DEFAULT_ROLES, RiskConfig, Roles
-from linkgauge.execution import materialize, measure
+from linkgauge.execution import materialize
 from linkgauge.functions.names import col
 from linkgauge.operators.columns import pick
 from linkgauge.operators.labels import flag_events, flag_risk, label_readings, within_reach
@@ -55,11 +55,11 @@ class ReadingLabels:
         unknown = arrivals.join(nearby, row_id, "left_anti")
         merged = nearby.withColumnRenamed(LABEL, "old_risk").unionByName(unknown, allowMissingColumns=True)
         relabelled = _relabel(merged, F.col(EVENT) == 1, config)
-        changes = measure(relabelled.where(~F.col(LABEL).eqNullSafe(F.col("old_risk"))))
-        if changes.n_rows:
-            _upsert(self.table, changes.frame.drop("old_risk"))
+        changes = materialize(relabelled.where(~F.col(LABEL).eqNullSafe(F.col("old_risk"))))
+        if not changes.isEmpty():
+            _upsert(self.table, changes.drop("old_risk"))
         kind = F.when(F.col("old_risk").isNull(), "inserted").otherwise("updated")
-        return changes.frame.select(col(row_id), kind.alias("change_kind"), "old_risk", F.col(LABEL).alias("new_risk"))
+        return changes.select(col(row_id), kind.alias("change_kind"), "old_risk", F.col(LABEL).alias("new_risk"))
 
 
 class NodeLabels:

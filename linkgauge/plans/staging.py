@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from linkgauge.errors import InputError
-from linkgauge.execution import concurrently, materialize, measure
+from linkgauge.execution import concurrently, materialize
 from linkgauge.operators.ordering import ranked
 from linkgauge.schema import REPORT_DATE, SOURCE_FILE
 from linkgauge.sources.decoding import log_rejected, rejected_files
@@ -32,14 +32,14 @@ class StagingArea:
 
     def replace(self, files: DataFrame) -> None:
         """Stage the reports among ``files`` in place of whatever was staged. Having none is an error."""
-        decoded = measure(decode_reports(files))
-        if not decoded.n_rows:
+        decoded = materialize(decode_reports(files))
+        if decoded.isEmpty():
             raise InputError("there are no report files to stage")
-        rejected = rejected_files(decoded.frame)
+        rejected = rejected_files(decoded)
         concurrently(
             self._spark,
             [
-                lambda: self.lines.replace(staged_lines(decoded.frame)),
+                lambda: self.lines.replace(staged_lines(decoded)),
                 lambda: self.rejected.replace(rejected),
                 lambda: log_rejected(rejected),
             ],

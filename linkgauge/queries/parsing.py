@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkgauge.execution import materialize, spread
@@ -63,10 +63,8 @@ def report_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def coerce_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's poll time and whether it parsed. The number of failures is logged."""
     lines = spread(table(spark, data_dir, "traffic_lines").select("line_id", "reading_time"))
-    seen = Observation()
-    parsed = measures.parse_times(lines, "reading_time").drop("reading_time")
-    parsed = materialize(parsed.observe(seen, F.count_if(F.col("status") == "failed").alias("n_failed")))
-    if n_failed := seen.get["n_failed"]:
+    parsed = materialize(measures.parse_times(lines, "reading_time").drop("reading_time"))
+    if n_failed := parsed.where(F.col("status") == "failed").count():
         log.warning("%d poll times could not be parsed", n_failed)
     return parsed
 

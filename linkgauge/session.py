@@ -15,6 +15,9 @@ SETTINGS = {
     # A task writes only a few months, so it need not sort its rows by partition first.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Folds and micro-batches repeat the same plans, and a session of its own needs no private class loader.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for each column expression makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import partial
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,20 +28,13 @@ CSV_OPTIONS = {
 }
 
 
-class Export(NamedTuple):
-    path: str
-    n_rows: int
-
-
-def write_csv(table: DataFrame, path: str) -> Export:
-    """Write CSV part files with headers as the newest version in ``path``. Nested columns become JSON."""
+def write_csv(table: DataFrame, path: str) -> str:
+    """Write CSV parts with headers as a new version in ``path``, and return its folder. Nested columns become JSON."""
     nested_types = (T.MapType, T.ArrayType, T.StructType)
     nested = [field.name for field in table.schema if isinstance(field.dataType, nested_types)]
-    seen = Observation()
-    counted = map_columns(table, nested, F.to_json).observe(seen, F.count("*").alias("n_rows"))
     with VersionedFolder(table.sparkSession, path).new_version(CSV_LABEL) as version:
-        counted.write.options(**CSV_OPTIONS).csv(version.path)
-    return Export(version.path, seen.get["n_rows"])
+        map_columns(table, nested, F.to_json).write.options(**CSV_OPTIONS).csv(version.path)
+    return version.path
 
 
 def write_csv_per_value(table: DataFrame, folder: str, column: str) -> dict[str, str]:
@@ -55,10 +47,10 @@ def write_csv_per_value(table: DataFrame, folder: str, column: str) -> dict[str,
     return {value: f"{folder}/digest={digest}" for value, digest in keyed.select(column, "digest").distinct().collect()}
 
 
-def write_reports(spark: SparkSession, folder: str, reports: Reports) -> dict[str, Export]:
-    """Build independent reports side by side and write each to ``folder/<name>``."""
+def write_reports(spark: SparkSession, folder: str, reports: Reports) -> dict[str, str]:
+    """Build independent reports side by side and write each to ``folder/<name>``. Returns their folders."""
 
-    def write(name: str) -> Export:
+    def write(name: str) -> str:
         return write_csv(reports[name](), f"{folder}/{name}")
 
     return dict(zip(reports, concurrently(spark, [partial(write, name) for name in reports]), strict=True))

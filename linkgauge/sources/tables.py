@@ -107,6 +107,8 @@ class BatchTable:
         return next(filter(self._folder.is_committed, attempts), None)
 
     def _write(self, rows: DataFrame, kind: str, token: str | None) -> DataFrame:
+        if kind != _FULL:
+            self._require_stored_types(rows)
         if self._time:
             rows = rows.withColumn(_MONTH, F.year(col(self._time)) * 100 + F.month(col(self._time)))
         version = self._written_with(token) if token else None
@@ -114,6 +116,14 @@ class BatchTable:
             version = self._folder.write(rows, f"{kind}-{token}" if token else kind, [_MONTH] if self._time else [])
         return _data_of(self._folder.read([version])).drop(VERSION)
 
+    def _require_stored_types(self, rows: DataFrame) -> None:
+        """A batch may add columns. One that changed a column's type would leave the table unreadable."""
+        fields = self._folder.fields(self.live_versions())
+        stored = {name: field.dataType.simpleString() for name, field in fields.items()}
+        changed = [name for name, kind in rows.dtypes if stored.get(name, kind) != kind]
+        if changed:
+            raise InputError(f"{self.path} holds other types in columns: {', '.join(changed)}")
+
 
 def _data_of(stored: DataFrame) -> DataFrame:
     rows = stored.where(F.col(_KEY_ONLY).isNull()) if _KEY_ONLY in stored.columns else stored

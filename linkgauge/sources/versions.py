@@ -76,9 +76,10 @@ class VersionedFolder:
 
     def read(self, versions: Sequence[Version]) -> DataFrame:
         """One scan over the versions, with every column that any of them has, and ``table_version``."""
-        fields: dict[str, T.StructField] = {}
-        for version in versions:
-            stored = T.StructType.fromJson(filesystem.read_json(self.spark, f"{version.path}/{SCHEMA_FILE}"))
-            fields.update({field.name: field for field in stored})
-        reader = self.spark.read.schema(T.StructType(list(fields.values())).add(VERSION, "string"))
+        reader = self.spark.read.schema(T.StructType(list(self.fields(versions).values())).add(VERSION, "string"))
         return reader.option("basePath", self.path).parquet(*(version.path for version in versions))
+
+    def fields(self, versions: Sequence[Version]) -> dict[str, T.StructField]:
+        """The columns that the versions were written with, by name."""
+        schemas = (filesystem.read_json(self.spark, f"{version.path}/{SCHEMA_FILE}") for version in versions)
+        return {field.name: field for schema in schemas for field in T.StructType.fromJson(schema)}

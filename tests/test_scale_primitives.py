@@ -81,7 +81,7 @@ def test_results_survive_tasks_that_die_half_way(spark, skewed, tmp_path, no_bro
         return BatchTable(spark, f"{tmp_path}/{name}").replace(places)
 
     unreliable = skewed.mapInArrow(die_on_first_attempt, skewed.schema)
-    assert measure(unreliable)[1:] == measure(skewed)[1:]
+    assert measure(unreliable).n_bytes == measure(skewed).n_bytes
     assert_same_rows(job(unreliable, "retried"), job(skewed, "smooth"))
 
 
@@ -147,7 +147,7 @@ def test_infinities_can_be_medians(spark):
 
 def test_measured_size_is_uncompressed(spark):
     measured = measure(spark.range(100).withColumn("note", F.repeat(F.lit("x"), 10_000)))
-    assert measured.n_rows == 100
+    assert measured.frame.count() == 100
     assert measured.n_bytes > 1_000_000
     assert spark.conf.get("spark.checkpoint.dir") in measured.frame.inputFiles()[0]
 

@@ -46,6 +46,15 @@ def test_compaction_keeps_rows_and_deletes_nothing(spark, rows, tmp_path):
     assert (len(table.live_versions()), len(table.obsolete_paths()), len(list(tmp_path.iterdir()))) == (1, 2, 3)
 
 
+def test_a_batch_may_not_change_a_type_unless_it_replaces_the_table(spark, rows, tmp_path):
+    table = BatchTable(spark, str(tmp_path))
+    as_text = table.append(rows(("a", 1))).withColumn("n", F.lit("one"))
+    with pytest.raises(InputError, match="columns: n"):
+        table.append(as_text)
+    table.replace(as_text)
+    assert_same_rows(table.read(), [("a", "one")])
+
+
 def test_reading_some_months_never_opens_the_others(spark, tmp_path):
     times = [datetime(2025, 11, 30), datetime(2025, 12, 1), datetime(2026, 1, 31, 23), datetime(2026, 2, 1), None]
     table = BatchTable(spark, str(tmp_path), key=["seen"], time="seen")
@@ -98,9 +107,9 @@ def test_csv_keeps_text_intact_for_any_reader(spark, tmp_path):
     schema = "id int, note string, rate double, polled timestamp_ntz"
     earlier = write_csv(small_frame(spark, table[:1], schema), f"{tmp_path}/notes")
     export = write_csv(small_frame(spark, table, schema), f"{tmp_path}/notes")
-    assert (read_csv(spark, earlier.path).count(), export.n_rows) == (1, len(notes))
+    assert [read_csv(spark, path).count() for path in (earlier, export)] == [1, len(notes)]
     written = {}
-    for part in Path(export.path).glob("*.csv"):
+    for part in Path(export).glob("*.csv"):
         with part.open(newline="", encoding="utf-8") as lines:
             written |= {int(record["id"]): record["note"] for record in csv.DictReader(lines)}
     assert written == dict(enumerate(notes))

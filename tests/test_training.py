@@ -154,7 +154,9 @@ def test_the_winner_is_chosen_on_the_holdout_and_all_reports_are_written(folder,
 
     manifest = json.loads((folder / "out/profile/manifest.json").read_text())
     assert {"column_profile", "leakage_candidates", "feature_drift", "outliers", "test_metrics"} <= set(manifest)
-    assert all(len(report(folder, f"profile/{name}")) == entry["n_rows"] for name, entry in manifest.items())
+    assert all(Path(path) == max((folder / "out/profile" / name).iterdir()) for name, path in manifest.items())
+    assert all(len(report(folder, f"profile/{name}").columns) > 1 for name in manifest)
+    assert set(report(folder, "profile/column_profile").n_rows) == {N_TEST}
 
 
 def test_rescoring_restores_lost_predictions_and_the_audit_notices_both(spark, folder, outcome):
