@@ -12,8 +12,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A task writes only a few months, so it need not sort its rows by partition first.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Folds and micro-batches repeat the same plans, and a session of its own needs no private class loader.
     "spark.sql.codegen.cache.maxEntries": "2000",
