@@ -1,0 +1,35 @@
+"""Give each document the text of the one before it, with a single shuffle of the texts."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from linkgauge.execution import shuffle_partitions
+from linkgauge.operators.ordering import MAX_RANGES, RANGES_PER_PARTITION
+
+
+def with_previous_text(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``previous_text``, that of the next smaller id. The smallest takes the largest's.
+
+    Null texts are empty. Rows with equal ids are ordered by text, and null ids come first. The ids are cut into
+    even ranges at ids that exist, and the document that ends a range is lent to the next.
+    """
+    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
+    rows = docs.select("doc_id", key.alias("key"), F.coalesce("text", F.lit("")).alias("text"))
+    n_ranges = min(RANGES_PER_PARTITION * shuffle_partitions(docs.sparkSession), MAX_RANGES)
+    ends = rows.select("key").repartitionByRange(n_ranges, "key").groupBy(F.spark_partition_id()).agg(F.max("key"))
+    last_keys = sorted(row[1] for row in ends.collect()) or [0]
+
+    boundaries = F.from_json(F.lit(str(last_keys)), "array<long>")
+    strides = [2**power for power in reversed(range(len(last_keys).bit_length()))]
+    own = F.aggregate(
+        F.lit(strides),
+        F.lit(0),
+        lambda passed, stride: F.when(F.get(boundaries, passed + stride - 1) < F.col("key"), passed + stride).otherwise(passed),
+    )
+    is_last = F.get(boundaries, F.col("own")) == F.col("key")
+    copies = rows.withColumn("own", own).withColumn("lent", F.explode(F.sequence(F.lit(0), is_last.cast("int"))))
+    in_range = Window.partitionBy((F.col("own") + F.col("lent")) % len(last_keys)).orderBy(F.desc("lent"), "key", "text")
+    paired = copies.withColumn("previous_text", F.lag("text").over(in_range))
+    return paired.where(F.col("lent") == 0).select("doc_id", "text", "previous_text")
