@@ -67,7 +67,14 @@ def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_ma
     """
     shared = docs.sparkSession.sparkContext.broadcast(dict(sorted(dictionaries.items())))
     prediction = map_values(lambda texts: _predict(texts, shared.value, min_margin), PREDICTION, F.col("text"))
-    return docs.withColumns({name: prediction[name] for name in ("lang_pred", "score", "rejected")})
+    # Catalyst pushes no filter through a generator, so filtering on the prediction does not compute it twice.
+    return docs.drop("lang_pred", "score", "rejected").select("*", F.inline(F.array(prediction)))
+
+
+def drop_rejected(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = MIN_MARGIN) -> DataFrame:
+    """The rows that :func:`identify_language` does not reject, with the prediction in ``lang``."""
+    kept = identify_language(docs, dictionaries, min_margin).where(~F.col("rejected"))
+    return kept.withColumn("lang", F.col("lang_pred")).drop("lang_pred", "score", "rejected")
 
 
 def _predict(texts: pa.Array, dictionaries: Mapping[str, bytes], min_margin: float) -> pa.StructArray:

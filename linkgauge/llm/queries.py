@@ -5,11 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkgauge.llm.embeddings import link_embeddings
+from linkgauge.llm.extraction import extract_main_text
 from linkgauge.llm.fingerprints import fingerprints, likeness
 from linkgauge.llm.language import identify_language, train_dictionaries
+from linkgauge.llm.language_model import fit_suffix_tree, score_texts
 from linkgauge.llm.mixing import mix_sources
+from linkgauge.llm.near_duplicates import near_duplicate_classes
 from linkgauge.llm.neighbours import with_previous_text
+from linkgauge.llm.passages import remove_repeated_passages
 from linkgauge.llm.personal_data import CERTAIN, find_personal_data
+from linkgauge.llm.tokenization import default_model, with_round_trip
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without what surrounds it."""
+    return extract_main_text(_table(spark, data_dir, "pages"))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +67,31 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links within its label at a cosine of 0.93, its component, and whether it is the one kept."""
+    return link_embeddings(_table(spark, data_dir, "embeddings"))
+
+
+def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document under a suffix tree that learned from six sevenths of them."""
+    docs, held_out = _table(spark, data_dir, "documents"), _in_fold(7, 2)
+    model = fit_suffix_tree(docs.where(~held_out))
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    scores = score_texts(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether they decode to its text."""
+    encoded = with_round_trip(_table(spark, data_dir, "documents").select("doc_id", "text"), default_model(spark))
+    return encoded.select("doc_id", "n_tokens", "ids", "round_trip")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, at a weighted Jaccard similarity of 0.8 over shingles of five words."""
+    return near_duplicate_classes(_table(spark, data_dir, "documents"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document, learned from four fifths of them."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang", _in_fold(5, 0).alias("held_out"))
@@ -63,6 +99,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats twenty or more earlier words, and a digest of what is left."""
+    cleaned = remove_repeated_passages(_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 

@@ -64,6 +64,11 @@ def store(frame: DataFrame) -> DataFrame:
         settings.set(CLEANUP_SETTING, before)
 
 
+def sum_counts(counts: DataFrame, key: str) -> DataFrame:
+    """Add up the ``count`` of each key. Tasks have done so for each batch, so Spark need not try before the shuffle."""
+    return counts.repartition(key).groupBy(key).agg(F.sum("count").alias("count"))
+
+
 def count_shards(docs: DataFrame) -> int:
     """The number of even parts into which the texts must be cut for each to be the size of a batch."""
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
