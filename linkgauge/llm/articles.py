@@ -45,7 +45,10 @@ class Weight(NamedTuple):
 def weigh(wrapper: Pattern) -> dict[Pattern, Weight | None]:
     """The weight of every node of a wrapper, or ``None`` for furniture: what is named so, and lists of links."""
     weights: dict[Pattern, Weight | None] = {}
-    all_prose = sum(node.n_chars - node.link_chars for node in wrapper.walk()) / wrapper.n_pages
+
+    def page_share(node: Pattern) -> float:
+        own, whole = (sum(inner.n_chars for inner in top.walk()) / top.n_pages for top in (node, wrapper))
+        return own / max(whole, 1)
 
     def visit(node: Pattern) -> None:
         tag = _tag(node)
@@ -65,9 +68,10 @@ def weigh(wrapper: Pattern) -> dict[Pattern, Weight | None]:
         if node.repeated and tag in ("div", "article") and len(node.children) > 1 and not _is_section(node):
             varying, in_records = 0.0, in_records + varying
         # Pages are often wrapped whole in a form, or in an element named after the sidebar that it also holds.
-        holds_page = (has_headline or has_landmark) and varying > all_prose / 2
+        is_named = node.label[-1] == FURNITURE_MARK
+        holds_page = is_named and (has_headline or has_landmark) and page_share(node) > (0.5 if has_headline else 0.9)
         is_menu = linked > varying + fixed + in_records and tag not in (TEXT, LINK, "p", *HEADINGS)
-        is_furniture = (node.label[-1] == FURNITURE_MARK and not holds_page) or (is_menu and not has_headline + has_landmark)
+        is_furniture = (is_named and not holds_page) or (is_menu and not (has_headline or has_landmark))
         weights[node] = None if is_furniture else Weight(varying, fixed, in_records, linked, has_headline, has_landmark, template)
 
     visit(wrapper)

@@ -75,8 +75,7 @@ def page_pattern(stream: Iterable[str | Block | None]) -> tuple[Pattern, list[Bl
     for token in (*stream, None):
         if token is None:
             closed = path.pop()
-            if len(closed.children) > 1:
-                closed.children = _fold_repeats(closed.children, [])
+            closed.children = _fold_repeats(closed.children, [])
         elif isinstance(token, str):
             path[-1].children.append(Pattern(token))
             path.append(path[-1].children[-1])
@@ -112,7 +111,7 @@ def generalize(wrapper: Pattern, sample: Pattern) -> Pattern:
                 groups += [(before[side], place)] if node.joined else []
                 before[side] = place
     merged = [generalize(ours, theirs) if ours and theirs else ours or theirs for ours, theirs in pairs]
-    wrapper.children = _fold_repeats(merged, groups) if groups or len(merged) > len(wrapper.children) else merged
+    wrapper.children = _fold_repeats(merged, groups)
     return wrapper
 
 
@@ -142,9 +141,10 @@ def align(ours: list[Pattern], theirs: list[Pattern]) -> list[tuple[Pattern | No
 
 
 def resemblance(first: Pattern, second: Pattern) -> float:
-    """The squared share of the labels in or below two nodes that both have."""
-    ours, theirs = ({node.label for node in side.walk()} for side in (first, second))
-    return (len(ours & theirs) / len(ours | theirs)) ** 2
+    """The squared share that both have of the labels in or below two nodes, not counting those that may be absent."""
+    shared = set.intersection(*({node.label for node in side.walk()} for side in (first, second)))
+    required = {node.label for side in (first, second) for node in side.walk() if node.n_pages >= side.n_pages}
+    return (len(shared) / len(shared | required)) ** 2
 
 
 def trim(wrapper: Pattern) -> Pattern:
@@ -176,6 +176,8 @@ def from_json(text: str) -> Pattern:
 
 def _fold_repeats(nodes: list[Pattern], groups: list[tuple[int, int]]) -> list[Pattern]:
     """Make one repeated group of all that lies between recurring nodes, or between the places paired in ``groups``."""
+    if len(nodes) < 2:
+        return nodes
     keys = [node.label if node.label in PROSE or "." in node.label else node.outline() for node in nodes]
     counts, last = Counter(keys), {key: place for place, key in enumerate(keys)}
     if len(counts) == len(nodes) and not groups:
