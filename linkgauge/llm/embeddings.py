@@ -87,7 +87,7 @@ def link_embeddings(
     roots = components(found.where(F.col("root") < F.col("node")))
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     members = usable.join(points, ["label", "embedding"]).select("vec_id", "node", "n_copies")
-    linked = members.join(degrees.join(roots, "node", "left"), "node", "left")
+    linked = lookup_join(members, degrees.join(roots, "node", "left"), ["node"], ["vec_id"])
     component = F.coalesce("root", "node", "vec_id").cast("long")
     return rows.select("vec_id").join(linked, "vec_id", "left").select(
         "vec_id",

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkgauge.llm.tasks import store
+from linkgauge.operators.joins import lookup_join
 
 TILE_PAIR = ("first_tile", "second_tile")
 
@@ -15,16 +16,16 @@ def components(links: DataFrame) -> DataFrame:
     """From links ``(node, root)`` with ``root < node``, the smallest ``root`` that each such ``node`` can reach.
 
     Small-star and large-star steps alternate until every component is a star, which takes a logarithmic number
-    of passes. A pass needs only minima, which tasks combine before the shuffle, and joins, whose hot keys
-    adaptive execution splits. Each is stored, so a lost executor costs no more than one.
+    of passes. A pass needs only minima, which tasks combine before the shuffle, and joins, which salt
+    their hot keys. Each is stored, so a lost executor costs no more than one.
     """
     edges = store(links.select("node", "root").distinct())
     while not _are_stars(edges):
-        hooked = edges.join(_lowest(edges), "node").select(
+        hooked = lookup_join(edges, _lowest(edges), ["node"], ["root"]).select(
             F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root")).alias("node"),
             F.col("lowest").alias("root"),
         )
-        lifted = hooked.join(_lowest(hooked).withColumnRenamed("node", "root"), "root", "left")
+        lifted = lookup_join(hooked, _lowest(hooked).withColumnRenamed("node", "root"), ["root"], ["node"])
         edges = store(lifted.select("node", F.coalesce("lowest", "root").alias("root")).distinct())
     return edges
 

@@ -25,6 +25,7 @@ from linkgauge.llm.arrays import runs, word_windows
 from linkgauge.llm.identity import one_row_per_id
 from linkgauge.llm.packs import PACKS, Packer, deliver, packer, unpack
 from linkgauge.llm.tasks import Columns, count_shards, map_batches, map_groups, store
+from linkgauge.operators.joins import lookup_join
 
 # A later walk over ``n_edges`` consecutive edges. Its source begins ``shift`` words on, in ``source_id``.
 PATHS = "doc_id long, start int, n_edges int, source_id long, shift int, n_walks long"
@@ -146,7 +147,7 @@ def _verify(paths: DataFrame, docs: DataFrame, window: int) -> DataFrame:
     starts = F.explode(F.sequence("start", F.col("start") + F.col("n_edges") - 1))
     windows = store(_digests(both_ends(refuted).select("doc_id", starts.alias("start"), F.lit(1).alias("n_edges")).distinct(), docs, window))
     earliest = windows.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("earliest"))
-    return confirmed.union(windows.join(earliest, "digest").where(F.struct("doc_id", "start") > F.col("earliest")).select(*SPAN))
+    return confirmed.union(lookup_join(windows, earliest, ["digest"], SPAN).where(F.struct("doc_id", "start") > F.col("earliest")).select(*SPAN))
 
 
 def _by_document(spans: DataFrame) -> DataFrame:
