@@ -6,6 +6,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 
 import yaml
 from pyspark.sql import DataFrame, SparkSession
@@ -13,22 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 from linkgauge.config import DECISION_THRESHOLD, RiskConfig
 from linkgauge.errors import InputError, QualityError
 from linkgauge.ml.model import ModelStore
-from linkgauge.operators.enrichment import SiteDirectory
 from linkgauge.plans.audit import audit_run
-from linkgauge.plans.full_run import STAGES, run_stages
+from linkgauge.plans.backtest import backtest
+from linkgauge.plans.features import load_readings
+from linkgauge.plans.full_run import STAGES, load_and_train, run_stages
 from linkgauge.plans.incremental import Warehouse, load_folder
 from linkgauge.plans.label_tables import NodeLabels
 from linkgauge.plans.master_refresh import current_run_tag, refresh_master
 from linkgauge.plans.scoring import rescore_test_rows, score_table
-from linkgauge.plans.staging import StagingArea, convert_lookups, lines_table, stage_folder
-from linkgauge.plans.transform import SiteLists, require_inputs, transform_traffic
+from linkgauge.plans.staging import StagingArea, check_folder, convert_lookups, lines_table, stage_folder
+from linkgauge.plans.transform import SiteLists, transform_traffic
 from linkgauge.session import build_session
 from linkgauge.sources import filesystem
 from linkgauge.sources.landing import scan_folder
-from linkgauge.sources.reports import check_headers
 from linkgauge.sources.tables import BatchTable
 from linkgauge.streaming import jobs
-from linkgauge.streaming.arrivals import watch_drop_folder, watch_inbox
+from linkgauge.streaming.arrivals import watch_inbox
 
 log = logging.getLogger(__name__)
 
@@ -48,8 +49,8 @@ def _convert_lookups(spark: SparkSession, args: Arguments) -> None:
 
 
 def _check_headers(spark: SparkSession, args: Arguments) -> None:
-    """Fail if a report in the drop folder is unreadable or lacks a required column."""
-    check_headers(scan_folder(spark, args.input), strict=True)
+    """Store the header findings of a drop folder, and fail if a report is unreadable or lacks a required column."""
+    check_folder(spark, args.input, args.output)
 
 
 def _stage(spark: SparkSession, args: Arguments) -> None:
@@ -69,6 +70,11 @@ def _load(spark: SparkSession, args: Arguments) -> None:
     load_folder(spark, args.input, args.output, lists, args.reset, args.all, args.latest_only)
 
 
+def _update_sites(spark: SparkSession, args: Arguments) -> None:
+    """Bring the stored enriched and model-ready tables up to date with the current master."""
+    Warehouse(spark, args.output).update_sites(SiteLists(args.master, args.critical, args.recovered).directory(spark))
+
+
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Merge the batches that loads have left in a warehouse."""
     Warehouse(spark, args.output).compact()
@@ -82,6 +88,17 @@ def _run(spark: SparkSession, args: Arguments) -> None:
         raise QualityError(f"stage {row.stage} failed" for row in outcome.stages.collect() if not row.succeeded)
 
 
+def _load_and_train(spark: SparkSession, args: Arguments) -> None:
+    """Load the configured sources, train on the stored table and export the test scores."""
+    load_and_train(spark, read_config(spark, args.config))
+
+
+def _backtest(spark: SparkSession, args: Arguments) -> None:
+    """Replay monthly retraining and report each month's metrics."""
+    config = read_config(spark, args.config)
+    backtest(load_readings(spark, config.input_path, config.roles), config)
+
+
 def _audit(spark: SparkSession, args: Arguments) -> None:
     """Check a run's artefacts, trace missing values through its preparation, or both."""
     audit_run(spark, read_config(spark, args.config), args.only != "missing-values", args.only != "artifacts")
@@ -99,18 +116,12 @@ def _score(spark: SparkSession, args: Arguments) -> None:
 
 def _stream_stage(spark: SparkSession, args: Arguments) -> None:
     """Stage reports as they land in a drop folder."""
-    files = watch_drop_folder(spark, args.input, args.files_per_batch)
-    jobs.stage_arriving_files(files, StagingArea(spark, args.output), args.interval).awaitTermination()
+    jobs.stage_drop_folder(spark, args.input, StagingArea(spark, args.output), args.interval).awaitTermination()
 
 
 def _stream_enrich(spark: SparkSession, args: Arguments) -> None:
     """Enrich lines as they arrive in an inbox of Parquet files, each batch against the master current at the time."""
-
-    def directory() -> SiteDirectory:
-        sites = SiteLists(args.master, args.critical, args.recovered).open(spark)
-        require_inputs(sites)
-        return SiteDirectory.build(**sites)
-
+    directory = partial(SiteLists(args.master, args.critical, args.recovered).directory, spark)
     enriched = lines_table(spark, f"{args.output}/enriched")
     jobs.enrich_arriving_lines(_inbox(spark, args), directory, enriched, args.interval).awaitTermination()
 
@@ -153,15 +164,18 @@ def build_parser() -> argparse.ArgumentParser:
     refresh = command("refresh-master", _refresh_master, ["master", "sheets", "output"], ["recovered"])
     refresh.add_argument("--tag", default=current_run_tag(), help="the month as YYYYMM (default: this one)")
     command("convert-lookups", _convert_lookups, ["input", "output"])
-    command("check-headers", _check_headers, ["input"])
+    command("check-headers", _check_headers, ["input", "output"])
     command("stage", _stage, ["input", "output"])
     command("transform", _transform, ["input", "output"], ["traffic", "master", "critical", "recovered"])
     load = command("load", _load, ["input", "output", "master", "critical"], ["recovered"])
     load.add_argument("--reset", action="store_true", help="forget which files were loaded")
     load.add_argument("--all", action="store_true", help="load every file, whatever the ledger says")
     load.add_argument("--latest-only", action="store_true", help="load only the newest pending file")
+    command("update-sites", _update_sites, ["output", "master", "critical"], ["recovered"])
     command("compact", _compact, ["output"])
     command("run", _run, ["config"]).add_argument("--mode", choices=[*STAGES, "all"], default="all")
+    command("load-and-train", _load_and_train, ["config"])
+    command("backtest", _backtest, ["config"])
     command("audit", _audit, ["config"]).add_argument("--only", choices=["artifacts", "missing-values"])
     command("rescore", _rescore, ["config"])
 
@@ -171,9 +185,9 @@ def build_parser() -> argparse.ArgumentParser:
     scoring = command("stream-scores", _stream_scores, ["input", "output", "models"])
     for stream in (enriching, labelling, scoring):
         stream.add_argument("--like", required=True, metavar="PATH", help="a Parquet table with the arrivals' schema")
+        stream.add_argument("--files-per-batch", type=int)
     for stream in (staging, enriching, labelling, scoring):
         stream.add_argument("--interval", help="keep running, e.g. '1 minute' (default: stop when caught up)")
-        stream.add_argument("--files-per-batch", type=int)
     for scorer in (command("score", _score, ["input", "models", "output"]), scoring):
         scorer.add_argument("--threshold", type=float, default=DECISION_THRESHOLD)
     return parser

@@ -42,14 +42,6 @@ DEFAULT_GRIDS: Mapping[str, Grid] = {
     },
 }
 
-# The same search with a tenth of the trees. MLlib runs a job per level of every boosted tree, so the default
-# grids take minutes however small the data is; these give a first answer in a fraction of that.
-QUICK_GRIDS: Mapping[str, Grid] = {
-    "logistic_regression": DEFAULT_GRIDS["logistic_regression"],
-    "random_forest": {**DEFAULT_GRIDS["random_forest"], "trees": (12, 18, 25)},
-    "boosted_trees": {**DEFAULT_GRIDS["boosted_trees"], "trees": (20, 35, 50)},
-}
-
 
 def check_decision_threshold(threshold: float) -> None:
     if not 0 <= threshold <= 1:
@@ -87,6 +79,23 @@ class Roles:
 DEFAULT_ROLES = Roles()
 
 
+@dataclass(frozen=True)
+class Sources:
+    """What a run loads into its ``warehouse`` before it trains.
+
+    ``reports`` is a drop folder, or a ``.parquet`` landing table with the reports in its folder ``traffic``. A new
+    warehouse starts from the Parquet tables ``earlier_lines`` and ``earlier_ledger``, if they are given.
+    """
+
+    warehouse: str
+    reports: str
+    master: str
+    critical: str
+    recovered: str | None = None
+    earlier_lines: str | None = None
+    earlier_ledger: str | None = None
+
+
 @dataclass(frozen=True)
 class RiskConfig:
     """One configuration for training, profiling, auditing and rescoring.
@@ -94,19 +103,24 @@ class RiskConfig:
     ``saturation_threshold`` has the unit of the utilisation columns, normally a fraction. With ``embargo``,
     training rows whose label looks into the test period are left out of training. ``strict`` turns findings
     about the training set into a failure. ``model_dir`` defaults to ``models`` inside ``output_dir``.
+    ``extra_features`` lets the models use the reports' extra columns. ``only_model`` names a model to fit with its
+    standard settings, in place of the search, when a run loads its ``sources`` and trains.
     """
 
     input_path: str | None = None
     output_dir: str | None = None
     model_dir: str | None = None
     roles: Roles = DEFAULT_ROLES
+    sources: Sources | None = None
 
     saturation_threshold: float = SATURATION_THRESHOLD
     horizon_days: int = HORIZON_DAYS
     test_share: float = TEST_SHARE
     embargo: bool = False
     min_category_rows: int = MIN_CATEGORY_ROWS
+    extra_features: bool = True
 
+    only_model: str | None = None
     split_strategy: str = "temporal"
     holdout_share: float = HOLDOUT_SHARE
     folds: int = FOLDS
@@ -137,7 +151,8 @@ class RiskConfig:
     @classmethod
     def from_mapping(cls, settings: Mapping[str, Any]) -> RiskConfig:
         """Build from parsed YAML or JSON. An unknown key is an error, so a typo cannot pass for a default."""
-        return cls(**{**settings, "roles": Roles(**settings.get("roles", {}))})
+        sources = Sources(**settings["sources"]) if settings.get("sources") else None
+        return cls(**{**settings, "roles": Roles(**settings.get("roles", {})), "sources": sources})
 
     def output(self, name: str) -> str:
         """The path of one output of the run."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+import zlib
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,3 +24,15 @@ def snake_case(header: str) -> str:
     """The table name of a header: ``' Fecha Revisión'`` gives ``fecha_revision``."""
     letters = "".join(ch for ch in unicodedata.normalize("NFKD", header) if not unicodedata.combining(ch))
     return re.sub(r"\W+", "_", letters.lower()).strip("_") or header.strip()
+
+
+def extra_name(header: str) -> str:
+    """The table name of a report's extra column, such as ``extra_latencia_e8528c19`` for ``Latencia``.
+
+    The checksum keeps headers apart that differ only in case, padding or accents, in whatever order they arrive.
+    """
+    return snake_case(f"extra {header} {zlib.crc32(header.encode()):08x}")
+
+
+def is_extra(name: str) -> bool:
+    return re.fullmatch(r"extra_(.*_)?[0-9a-f]{8}", name) is not None

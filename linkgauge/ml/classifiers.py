@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Any
@@ -30,41 +31,47 @@ MIN_LINEAR_PARTITION_ROWS = 100_000
 WEIGHT_COLUMNS = ("balanced_weight", "boosting_weight")
 
 
-@dataclass(frozen=True)
 class TrainingSet:
-    """Prepared rows as MLlib wants them: ``features``, ``label`` and both class weights."""
-
-    rows: DataFrame
-    class_rows: Mapping[int, int]
-
-    @classmethod
-    def build(cls, prepared: DataFrame, row_id: str) -> TrainingSet:
-        """Lay out stored rows that have a label and a feature array.
+    """Stored rows that have a label and a feature array, as MLlib wants them: ``features``, ``label`` and weights."""
 
-        Row samples depend on partitions and their order, so both are fixed by ``row_id``. The checkpoint keeps
-        that layout through the loss of an executor.
-        """
-        spark = prepared.sparkSession
+    def __init__(self, prepared: DataFrame, row_id: str):
         classes = {row[LABEL]: row for row in class_balance(prepared).collect()}
         if not classes:
             raise InputError("a classifier cannot be fitted on no rows")
-        n_rows = sum(row.n_rows for row in classes.values())
-        busy_cores = min(math.ceil(n_rows / MIN_PARTITION_ROWS), spark.sparkContext.defaultParallelism)
+        self.class_rows = {label: row.n_rows for label, row in classes.items()}
+        self.n_rows = sum(self.class_rows.values())
         weights = [
             F.get(F.lit([classes[label][name] if label in classes else 0.0 for label in (0, 1)]), LABEL).alias(name)
             for name in WEIGHT_COLUMNS
         ]
-        ensure_checkpoint_dir(spark)
-        rows = (
-            prepared.repartition(max(busy_cores, math.ceil(n_rows / MAX_PARTITION_ROWS)), col(row_id))
-            .sortWithinPartitions(col(row_id))
-            .select(array_to_vector(FEATURES).alias("features"), F.col(LABEL).cast("double").alias("label"), *weights)
-        )
-        return cls(rows.checkpoint(), {label: row.n_rows for label, row in classes.items()})
+        self._columns = [
+            array_to_vector(FEATURES).alias("features"),
+            col(LABEL).cast("double").alias("label"),
+            *weights,
+        ]
+        self._prepared, self._row_id = prepared, col(row_id)
+        self._laid_out: DataFrame | None = None
+        self._lock = threading.Lock()
+
+    def as_stored(self) -> DataFrame:
+        """The rows without a shuffle, for a model that does not depend on their order."""
+        return self._prepared.select(self._columns).coalesce(math.ceil(self.n_rows / MIN_LINEAR_PARTITION_ROWS))
 
-    @property
-    def n_rows(self) -> int:
-        return sum(self.class_rows.values())
+    def laid_out(self) -> DataFrame:
+        """The rows for models that sample them, made once for all such fits.
+
+        Samples depend on partitions and their order, so both are fixed by the row id. The checkpoint keeps that
+        layout through the loss of an executor.
+        """
+        spark = self._prepared.sparkSession
+        busy_cores = min(math.ceil(self.n_rows / MIN_PARTITION_ROWS), spark.sparkContext.defaultParallelism)
+        with self._lock:
+            if self._laid_out is None:
+                ensure_checkpoint_dir(spark)
+                n_partitions = max(busy_cores, math.ceil(self.n_rows / MAX_PARTITION_ROWS))
+                ordered = self._prepared.repartition(n_partitions, self._row_id).sortWithinPartitions(self._row_id)
+                self._laid_out = ordered.select(self._columns).checkpoint()
+        return self._laid_out
 
 
 def logistic_regression(n_rows: int, seed: int, C: float = 1.0, max_iterations: int = 2000) -> Estimator:
@@ -150,10 +157,9 @@ class Classifier:
         estimator = builders[name](training.n_rows, seed, **settings)
         if len(training.class_rows) == 1:
             return cls(name, settings, None, *training.class_rows)
-        rows = training.rows
-        if isinstance(estimator, LogisticRegression):
-            rows = rows.coalesce(math.ceil(training.n_rows / MIN_LINEAR_PARTITION_ROWS))
-        model = estimator.fit(rows)
+        model = estimator.fit(
+            training.as_stored() if isinstance(estimator, LogisticRegression) else training.laid_out()
+        )
         outputs = {model.probabilityCol: "_probabilities", model.rawPredictionCol: "", model.predictionCol: ""}
         return cls(name, settings, model.copy({model.featuresCol: "_vector", **outputs}))
 

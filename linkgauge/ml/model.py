@@ -19,7 +19,7 @@ from linkgauge.functions.names import col
 from linkgauge.functions.times import time_features
 from linkgauge.ml.classifiers import Classifier
 from linkgauge.ml.preparation import FEATURES, PreparationModel
-from linkgauge.operators.columns import require_columns
+from linkgauge.operators.columns import NUMERIC, TIMESTAMP, kind_of, require_columns
 from linkgauge.operators.labels import flag_events
 from linkgauge.operators.metrics import MODEL
 from linkgauge.schema import ACTUAL, LABEL, PREDICTED_PROBABILITY, RISK_PREDICTION, RISK_PROBABILITY
@@ -39,14 +39,28 @@ class RiskModel:
     saturation_threshold: float
 
     def score(self, readings: DataFrame, threshold: float = DECISION_THRESHOLD) -> DataFrame:
-        """Add ``risk_probability`` and ``risk_prediction`` to every reading, however incomplete. Nothing is fitted."""
+        """Add ``risk_probability`` and ``risk_prediction`` to every reading, however incomplete.
+
+        Nothing is fitted or inferred, so a score depends on its own row alone.
+        """
         require_columns(readings=(readings, [self.roles.time]))
-        derived = flag_events(readings, self.saturation_threshold, self.roles)
+        derived = flag_events(self._in_trained_types(readings), self.saturation_threshold, self.roles)
         derived = derived.withColumns(time_features(col(self.roles.time)))
         prepared = self.preparation.with_feature_array(derived, readings.columns)
         scored = self.classifier.with_probability(prepared, RISK_PROBABILITY).drop(FEATURES)
         return scored.withColumn(RISK_PREDICTION, decision(F.col(RISK_PROBABILITY), threshold))
 
+    def _in_trained_types(self, readings: DataFrame) -> DataFrame:
+        """Convert the columns that this table types otherwise than training did, as a CSV file or a spreadsheet may."""
+        numbers = {*self.preparation.scales, self.roles.received, self.roles.transmitted}
+        converted = {}
+        for field in readings.schema:
+            if field.name in numbers and kind_of(field) != NUMERIC:
+                converted[field.name] = col(field.name).try_cast("double")
+            elif field.name in self.preparation.vocabulary.features and kind_of(field) == TIMESTAMP:
+                converted[field.name] = F.replace(col(field.name).cast("string"), F.lit(" 00:00:00"))
+        return readings.withColumns(converted)
+
 
 def predict_with_all(prepared: DataFrame, classifiers: Mapping[Any, Classifier], name: str = MODEL) -> DataFrame:
     """A prediction table of labelled, prepared rows under several classifiers, keyed in ``name``, from one scan."""

@@ -13,12 +13,12 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkgauge.config import Grid, RiskConfig
 from linkgauge.errors import InputError
-from linkgauge.execution import concurrently, materialize, small_frame
+from linkgauge.execution import concurrently, materialize, scratch_scope, small_frame
 from linkgauge.ml.classifiers import BUILDERS, Builders, Classifier, TrainingSet
 from linkgauge.ml.model import predict_with_all
 from linkgauge.ml.preparation import Preparation, PreparationModel
@@ -33,6 +33,11 @@ class Candidate(NamedTuple):
     draw_no: int
     settings: Mapping[str, Any]
 
+    @property
+    def n_levels(self) -> int:
+        """The tree levels that a fit must grow, which is roughly what it costs."""
+        return self.settings.get("trees", 1) * self.settings.get("depth", 1)
+
 
 class Split(NamedTuple):
     """Rows, and the condition that tells those to fit on from those to validate on."""
@@ -102,16 +107,22 @@ def run_trials(
         learned = preparation.fit(split.rows.where(split.is_fit))
         marked = split.rows.withColumn(SUBSET, F.when(split.is_fit, "fit").otherwise("valid"))
         prepared = materialize(learned.with_feature_array(marked, [row_id, SUBSET, LABEL]))
-        return learned, prepared, TrainingSet.build(prepared.where(F.col(SUBSET) == "fit"), row_id)
+        return learned, prepared, TrainingSet(prepared.where(F.col(SUBSET) == "fit"), row_id)
 
     ready = concurrently(spark, [partial(prepare, split) for split in splits])
-    fits = [
-        partial(Classifier.fit, candidate.model, training, candidate.settings, config.seed, builders)
-        for candidate in candidates
-        for _, _, training in ready
+    # The longest fits start first, so that none of them is left to run alone at the end.
+    fits = {
+        (split_no, number): partial(
+            Classifier.fit, candidate.model, training, candidate.settings, config.seed, builders
+        )
+        for number, candidate in sorted(enumerate(candidates), key=lambda numbered: -numbered[1].n_levels)
+        for split_no, (_, _, training) in enumerate(ready)
+    }
+    fitted = dict(zip(fits, concurrently(spark, fits.values(), config.parallel_fits), strict=True))
+    return [
+        Trial(learned, [fitted[split_no, number] for number in range(len(candidates))], prepared)
+        for split_no, (learned, prepared, _) in enumerate(ready)
     ]
-    fitted = concurrently(spark, fits, config.parallel_fits)
-    return [Trial(learned, fitted[index :: len(ready)], prepared) for index, (learned, prepared, _) in enumerate(ready)]
 
 
 def search(
@@ -120,9 +131,17 @@ def search(
     """Validation metrics of every model, draw and fold.
 
     ``params`` is the draw as JSON. ``is_best`` marks each model's draw with the highest mean average precision,
-    the first on a tie.
+    the first on a tie. The folds' prepared rows and predictions are freed once that small table is known.
     """
     spark = folds[0].rows.sparkSession
+    with scratch_scope(spark):
+        results = _search(spark, folds, preparation, config, builders)
+        return small_frame(spark, results.collect(), results.schema.toDDL())
+
+
+def _search(
+    spark: SparkSession, folds: Sequence[Split], preparation: Preparation, config: RiskConfig, builders: Builders
+) -> DataFrame:
     candidates = draw_candidates(config.grids, config.draws, config.seed, list(builders))
     trials = run_trials(folds, preparation, candidates, config, builders)
 

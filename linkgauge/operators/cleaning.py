@@ -8,17 +8,22 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from linkgauge.config import DEFAULT_ROLES, Roles
 from linkgauge.functions.chance import ratio
 from linkgauge.functions.missing import is_missing
 from linkgauge.functions.names import col
-from linkgauge.operators.columns import NUMERIC, TIMESTAMP, kind_of, require_columns
+from linkgauge.operators.columns import NUMERIC, TEXT, TIMESTAMP, kind_of, require_columns
+from linkgauge.schema import INFERRED_TYPE
 
 
 def is_complete(frame: DataFrame, kinds: tuple[str, ...] | None = None) -> Column:
-    """Whether a row has no null or NaN in any column, or in any column of the given kinds."""
-    fields = [field for field in frame.schema.fields if kinds is None or kind_of(field) in kinds]
+    """Whether a row has no null or NaN in any column, or in any column of the given kinds.
+
+    Text that only turned out to hold times is still text here, or one more report could decide which rows are kept.
+    """
+    fields = [field for field in frame.schema if kinds is None or _declared_kind(field) in kinds]
     return reduce(operator.and_, (~is_missing(field) for field in fields), F.lit(True))
 
 
@@ -56,3 +61,7 @@ def funnel(readings: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
         for step_no, (name, before, after) in enumerate(zip(steps, left, left[1:], strict=False), 1)
     ]
     return readings.agg(F.array(*rows).alias("steps")).select(F.inline("steps"))
+
+
+def _declared_kind(field: T.StructField) -> str:
+    return TEXT if INFERRED_TYPE in field.metadata else kind_of(field)

@@ -5,21 +5,25 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkgauge.execution import Measured, concurrently, materialize, measure
 from linkgauge.functions.names import col
 from linkgauge.functions.text import canonical
 from linkgauge.operators.columns import collision_suffixes, kind_of, require_columns
-from linkgauge.operators.joins import lookup_join
+from linkgauge.operators.joins import fits_broadcast, lookup_join
 from linkgauge.operators.measures import parse_measures, with_report_date
-from linkgauge.schema import NODE, SERVICE, SHEET_ROW, SOURCE_FILE
+from linkgauge.operators.model_ready import CRITICAL_MARK
+from linkgauge.operators.ordering import ranked
+from linkgauge.schema import CRITICAL, LINE_NUMBERS, MATCH_NO, NODE, SERVICE, SHEET_ROW, SOURCE_FILE
 
 MIN_MATCH_RATE = 0.7
 
 _KEY = "_node_key"
 _LINE = "_line_hash"
+# The metadata key that marks a column as coming from a list.
+_LISTED = "from_site_list"
 
 
 @dataclass(frozen=True)
@@ -40,29 +44,75 @@ class SiteDirectory:
         require_columns(master=(master, [master_key]))
         lists = [(master, master_key)]
         if critical is not None and traffic_key in critical.columns:
-            lists.append((critical, traffic_key))
+            lists.append((critical.drop(SHEET_ROW), traffic_key))
 
         def by_name(entries: DataFrame, key: str) -> Measured:
-            named = entries.withColumn(_KEY, col(key).cast("string")).where(F.col(_KEY) != "").drop(SHEET_ROW)
+            marked = entries.select([col(name).alias(name, metadata={_LISTED: True}) for name in entries.columns])
+            named = marked.withColumn(_KEY, col(key).cast("string")).where(F.col(_KEY) != "")
             return measure(named.drop(key) if key == traffic_key else named)
 
         return cls(concurrently(master.sparkSession, [partial(by_name, *keyed) for keyed in lists]), traffic_key)
 
-    def attach(self, lines: DataFrame) -> DataFrame:
-        """Keep every line, once per combination of matches. Columns whose names collide become ``_x`` and ``_y``."""
+    def attach(self, lines: DataFrame, numbered: bool = False) -> DataFrame:
+        """Keep every line, once per combination of matches. Columns whose names collide become ``_x`` and ``_y``.
+
+        If ``numbered``, ``match_no`` counts a line's rows from 1: by the master's ``sheet_row``, then uncritical first.
+        """
         require_columns(traffic=(lines, [self.traffic_key]))
-        ids = [name for name in ("line_id", "line_no", SOURCE_FILE) if name in lines.columns]
+        ids = [name for name in (*LINE_NUMBERS, SOURCE_FILE) if name in lines.columns]
         varying = ids if len(ids) > 1 else [field.name for field in lines.schema if kind_of(field) != "other"]
         joined = lines.withColumns({_KEY: col(self.traffic_key).cast("string"), _LINE: F.xxhash64(*map(col, varying))})
+        places, n_before = [], F.lit(0)
         for lookup in self.lookups:
-            own, added = collision_suffixes(joined.columns, lookup.frame.drop(_KEY).columns)
-            renamed = lookup._replace(frame=lookup.frame.withColumnsRenamed(added))
+            place, total = f"_place_{len(places)}", f"_place_{len(places)}_total"
+            entries = (_number_entries(lookup, place) if numbered else lookup.frame).drop(SHEET_ROW)
+            own, added = collision_suffixes(joined.columns, entries.drop(_KEY).columns)
+            renamed = lookup._replace(frame=entries.withColumnsRenamed(added))
             joined = lookup_join(joined.withColumnsRenamed(own), renamed, [_KEY], [_LINE])
-        return joined.drop(_KEY, _LINE)
+            places += [place, total]
+            n_before = n_before * F.coalesce(total, F.lit(1)) + F.coalesce(place, F.lit(1)) - 1
+        return (
+            (joined.withColumn(MATCH_NO, (n_before + 1).cast("int")) if numbered else joined).drop(_KEY, _LINE, *places)
+        )
 
-    def enrich(self, lines: DataFrame) -> DataFrame:
+    def enrich(self, lines: DataFrame, numbered: bool = False) -> DataFrame:
         """Date the lines, parse their measures and attach their sites."""
-        return self.attach(parse_measures(with_report_date(lines) if SOURCE_FILE in lines.columns else lines))
+        return self.attach(parse_measures(with_report_date(lines) if SOURCE_FILE in lines.columns else lines), numbered)
+
+
+def _number_entries(lookup: Measured, place: str) -> DataFrame:
+    """Each entry's place among those of its name, and their number. Numbering the lists spares sorting the lines."""
+    entries = lookup.frame
+    order = [
+        *([F.col(SHEET_ROW)] if SHEET_ROW in entries.columns else []),
+        *([F.col(CRITICAL).cast("string").eqNullSafe(CRITICAL_MARK)] if CRITICAL in entries.columns else []),
+        F.xxhash64(F.to_json(F.struct(*map(col, entries.columns)))),
+    ]
+    if not fits_broadcast(lookup):
+        return materialize(ranked(entries, order, place, [_KEY]))
+    of_name = Window.partitionBy(_KEY)
+    return entries.withColumns(
+        {place: F.row_number().over(of_name.orderBy(order)), f"{place}_total": F.count("*").over(of_name)}
+    )
+
+
+def detach_sites(enriched: DataFrame) -> DataFrame:
+    """The parsed lines of a numbered enriched table, each once and without what the lists gave it."""
+    listed = [field.name for field in enriched.schema if _LISTED in field.metadata]
+    collided = {f"{name.removesuffix('_y')}_x".lower() for name in listed if name.endswith("_y")}
+    lines = enriched.where(F.col(MATCH_NO) == 1).drop(MATCH_NO, *listed)
+    return lines.withColumnsRenamed(
+        {name: name.removesuffix("_x") for name in lines.columns if name.lower() in collided}
+    )
+
+
+def changed_matches(old_master: DataFrame, new_master: DataFrame) -> DataFrame:
+    """Each ``servicio`` that two masters give other sheet rows, with its ``old_matches`` and ``new_matches``."""
+    old, new = (master.where(F.col(NODE) != "").select(NODE, SHEET_ROW) for master in (old_master, new_master))
+    both = old.withColumn("old", F.lit(1)).join(new.withColumn("new", F.lit(1)), [NODE, SHEET_ROW], "full")
+    counts = (F.count(side).cast("int").alias(f"{side}_matches") for side in ("old", "new"))
+    names = both.groupBy(F.col(NODE).alias(SERVICE)).agg(*counts, F.count("*").alias("n_either"))
+    return names.where(F.least("old_matches", "new_matches") < F.col("n_either")).drop("n_either")
 
 
 def enrich_lines(

@@ -15,7 +15,7 @@ from linkgauge.execution import measure
 from linkgauge.functions.text import canonical
 from linkgauge.operators.joins import lookup_join
 from linkgauge.operators.ordering import keep_last
-from linkgauge.schema import NODE
+from linkgauge.schema import NODE, SERVICE, SHEET_ROW
 
 # A header is looked for in this many rows, and is known by either of these marks.
 HEADER_SEARCH_ROWS = 10
@@ -78,5 +78,42 @@ def build_identifier_map(sheets: DataFrame) -> DataFrame:
     return keep_last(pairs, [NODE], ["file_name", "row_no"]).select(NODE, "ds_instalacion")
 
 
+def trace_unmatched(lines: DataFrame, master: DataFrame, identifier_map: DataFrame) -> DataFrame:
+    """Each ``servicio`` that the master lacks as written, with its ``n_lines`` and what can be found out about it.
+
+    With case and padding set aside, the ``finding`` is ``spelling`` if the master has the name, ``identifier`` if it
+    has the name's installation id, ``unlisted`` if only the map has one, and else ``unknown``. The first two name
+    the last such row of the master.
+    """
+    names = lines.where(F.col(SERVICE) != "").groupBy(SERVICE).agg(F.count("*").alias("n_lines"))
+    known = master.select(F.col(NODE).alias(SERVICE)).distinct()
+    traced = names.join(known, SERVICE, "left_anti").withColumn("name", canonical(F.col(SERVICE)))
+
+    def last_site(column: str, key: str, found: str) -> DataFrame:
+        keyed = master.groupBy(canonical(F.col(column)).alias(key))
+        return keyed.agg(F.max(F.struct(SHEET_ROW, NODE)).alias(found))
+
+    steps = [
+        last_site(NODE, "name", "by_spelling"),
+        identifier_map.withColumnRenamed(NODE, "name"),
+        last_site("ds", "ds_instalacion", "by_identifier"),
+    ]
+    for lookup in steps:
+        traced = lookup_join(traced, lookup.where(lookup[0] != ""), lookup.columns[:1], [SERVICE])
+    findings = {
+        "spelling": "by_spelling",
+        "identifier": "by_identifier",
+        "unlisted": "ds_instalacion",
+        "unknown": SERVICE,
+    }
+    finding = F.coalesce(*(F.when(F.col(clue).isNotNull(), name) for name, clue in findings.items()))
+    site = F.coalesce("by_spelling", "by_identifier").alias("site")
+    return (
+        traced.select(SERVICE, "n_lines", "ds_instalacion", finding.alias("finding"), site)
+        .select("*", "site.*")
+        .drop("site")
+    )
+
+
 def _first_position(titles: Column, matches: Callable[[Column], Column]) -> Column:
     return F.nullifzero(F.array_position(F.transform(titles, matches), True)).cast("int")

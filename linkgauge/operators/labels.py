@@ -66,7 +66,7 @@ def flag_risk(
 def _flag_risks(rows: DataFrame, events: dict[str, Column], horizon_days: int, roles: Roles) -> DataFrame:
     if horizon_days == 0:
         return rows.withColumns({name: F.when(is_event, 1).otherwise(0) for name, is_event in events.items()})
-    time, block = col(roles.time), _block(roles, horizon_days)
+    time, block = col(roles.time), time_block(col(roles.time), horizon_days)
     is_own = F.col(_BLOCK) == block
     extremes = [
         extreme
@@ -94,7 +94,7 @@ def within_reach(stored: DataFrame, arrivals: DataFrame, horizon_days: int, role
 
     These are the rows of the same entity in the same or a neighbouring block.
     """
-    block = _block(roles, max(horizon_days, 1))
+    block = time_block(col(roles.time), max(horizon_days, 1))
     blocks = arrivals.select(col(roles.entity), F.explode(F.array(block - 1, block, block + 1)).alias(_BLOCK))
     return semi_join(stored.withColumn(_BLOCK, block), blocks, _spread_by(stored, roles)).drop(_BLOCK)
 
@@ -143,8 +143,9 @@ def sensitivity(
     return union_by_name(tables).withColumn("positive_rate", F.try_divide("n_positive", "n_rows"))
 
 
-def _block(roles: Roles, horizon_days: int) -> Column:
-    return F.floor(F.unix_date(col(roles.time).cast("date")) / horizon_days)
+def time_block(time: Column, horizon_days: int) -> Column:
+    """The number of the block of that many days in which a time lies."""
+    return F.floor(F.unix_date(time.cast("date")) / horizon_days)
 
 
 def _spread_by(rows: DataFrame, roles: Roles) -> list[str]:

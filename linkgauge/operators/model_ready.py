@@ -5,10 +5,10 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from linkgauge.execution import concurrently, head_as_text
+from linkgauge.execution import head_as_text
 from linkgauge.functions.missing import (
     NULL_TOKENS,
     finite,
@@ -23,7 +23,7 @@ from linkgauge.functions.times import parse_time
 from linkgauge.operators.columns import map_columns, numeric_columns, pick, string_columns
 from linkgauge.operators.quantiles import exact_medians
 from linkgauge.operators.statistics import COLUMN_NAME, estimate_distinct, per_column, stack_values
-from linkgauge.schema import CRITICAL
+from linkgauge.schema import AS_WRITTEN, CRITICAL, INFERRED_TYPE, IS_EMPTY
 
 # The one spelling that marks a critical channel, and the distinct count from which text is no category.
 CRITICAL_MARK = "SÍ"
@@ -50,11 +50,30 @@ def clean_values(enriched: DataFrame) -> DataFrame:
 
 
 def settle_columns(cleaned: DataFrame) -> DataFrame:
-    """The table-wide part: type the text columns and fill gaps in the numeric ones, unless that has been done."""
-    if any("inferred_type" in field.metadata for field in cleaned.schema):
+    """The table-wide part: type the text columns and fill gaps in the numeric ones, unless that has been done.
+
+    One scan tells which columns change. What they held is kept in the struct ``as_written``.
+    """
+    if is_settled(cleaned):
         return cleaned
-    typed = apply_types(cleaned, infer_types(cleaned))
-    return fill_medians(typed, numeric_columns(typed))
+    numeric = numeric_columns(cleaned)
+    counts = _count_values(cleaned, numeric)
+    types, gappy = _decide_types(cleaned, counts), [name for name in numeric if counts[name].n_marked]
+    changed = [*(name for name, kind in types.items() if kind == "timestamp"), *gappy]
+    kept = cleaned.withColumn(AS_WRITTEN, F.struct(*map(col, changed))) if changed else cleaned
+    return _fill_gaps(apply_types(kept, types, empty=[name for name in types if not counts[name].n_values]), gappy)
+
+
+def is_settled(frame: DataFrame) -> bool:
+    return any(INFERRED_TYPE in field.metadata for field in frame.schema)
+
+
+def as_written(frame: DataFrame) -> DataFrame:
+    """Undo what :func:`settle_columns` did to the values, so that no row depends on any other."""
+    if AS_WRITTEN not in frame.columns:
+        return frame
+    originals = {name: F.col(AS_WRITTEN)[name] for name in frame.schema[AS_WRITTEN].dataType.names}
+    return frame.withColumns(originals).drop(AS_WRITTEN)
 
 
 def nullify_invalid(frame: DataFrame) -> DataFrame:
@@ -69,7 +88,10 @@ def fill_medians(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     A column with gaps comes out as a double. One without costs no more than finding that out.
     """
     gaps = per_column(frame, {name: is_missing(frame.schema[name]) for name in columns}, _any)
-    gappy = [row.column_name for row in gaps.collect() if row.found]
+    return _fill_gaps(frame, [row.column_name for row in gaps.collect() if row.found])
+
+
+def _fill_gaps(frame: DataFrame, gappy: Sequence[str]) -> DataFrame:
     medians = exact_medians(frame, {name: not_nan(col(name)) for name in gappy})
     known = {name: None if median is None or math.isnan(median) else median for name, median in medians.items()}
     return frame.withColumns({name: F.coalesce(not_nan(col(name)), F.lit(known[name])) for name in gappy})
@@ -105,49 +127,49 @@ def type_evidence(frame: DataFrame, missing_tokens: Sequence[str] = NULL_TOKENS)
 
 def infer_types(cleaned: DataFrame) -> dict[str, str]:
     """The types of :func:`type_evidence` for a table without null tokens, found without shuffling its values."""
-    if not string_columns(cleaned):
-        return {}
-    estimates, all_parse = concurrently(
-        cleaned.sparkSession, [lambda: estimate_cardinality(cleaned).collect(), lambda: _timestamp_candidates(cleaned)]
-    )
-    types, doubtful = {}, []
-    for row in estimates:
-        if row.n_values and row.column_name in all_parse:
-            types[row.column_name] = "timestamp"
-        elif abs(row.n_distinct - CATEGORY_LIMIT) <= DOUBTFUL_SHARE * CATEGORY_LIMIT:
-            doubtful.append(col(row.column_name))
-        else:
-            types[row.column_name] = "category" if row.is_category else "text"
-    if doubtful:
-        types.update({row.column_name: row.inferred_type for row in type_evidence(cleaned.select(doubtful)).collect()})
-    return types
+    return _decide_types(cleaned, _count_values(cleaned))
 
 
-def apply_types(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Parse the timestamp columns, and note each column's ``inferred_type`` in its metadata."""
-    typed = {name: parse_time(col(name)) if kind == "timestamp" else col(name) for name, kind in types.items()}
-    return frame.select(
-        [
-            typed[name].alias(name, metadata={"inferred_type": types[name]}) if name in typed else col(name)
-            for name in frame.columns
-        ]
-    )
+def apply_types(frame: DataFrame, types: Mapping[str, str], empty: Sequence[str] = ()) -> DataFrame:
+    """Parse the timestamp columns, and note in each column's metadata its ``inferred_type`` and if it ``is_empty``."""
+
+    def typed(name: str) -> Column:
+        metadata = {INFERRED_TYPE: types[name]} | ({IS_EMPTY: True} if name in empty else {})
+        return (parse_time(col(name)) if types[name] == "timestamp" else col(name)).alias(name, metadata=metadata)
+
+    return frame.select([typed(name) if name in types else col(name) for name in frame.columns])
 
 
 def estimate_cardinality(frame: DataFrame) -> DataFrame:
     """Per string column, its values, about how many differ, and whether that makes it a category."""
     n_levels = F.col("n_distinct") + (F.col("n_values") < F.col("n_rows")).cast("int")
     estimates = estimate_distinct(frame, string_columns(frame))
-    return estimates.withColumn("is_category", n_levels < CATEGORY_LIMIT).drop("n_rows")
+    return estimates.withColumn("is_category", n_levels < CATEGORY_LIMIT).drop("n_rows", "n_marked")
 
 
-def _timestamp_candidates(cleaned: DataFrame) -> set[str]:
-    """The string columns in which no value fails to parse as a time."""
+def _count_values(cleaned: DataFrame, numeric: Sequence[str] = ()) -> dict[str, Row]:
+    """One scan for all columns. ``n_marked`` is above 0 if some text is no time, or some number is missing."""
     values = {name: col(name) for name in string_columns(cleaned)}
     probe = stack_values(head_as_text(pick(cleaned, values), PROBE_ROWS), values).where(_unparsed(F.col("value")))
     ruled_out = {row.column_name for row in probe.select(COLUMN_NAME).collect()}
-    failures = {name: _unparsed(value) for name, value in values.items() if name not in ruled_out}
-    return {row.column_name for row in per_column(cleaned, failures, _any).collect() if not row.found}
+    marks = {name: F.lit(True) if name in ruled_out else _unparsed(value) for name, value in values.items()}
+    marks |= {name: is_missing(cleaned.schema[name]) for name in numeric}
+    return {row.column_name: row for row in estimate_distinct(cleaned, list(values), marks).collect()}
+
+
+def _decide_types(cleaned: DataFrame, counts: Mapping[str, Row]) -> dict[str, str]:
+    types, doubtful = {}, []
+    for name in string_columns(cleaned):
+        row = counts[name]
+        if row.n_values and not row.n_marked:
+            types[name] = "timestamp"
+        elif abs(row.n_distinct - CATEGORY_LIMIT) <= DOUBTFUL_SHARE * CATEGORY_LIMIT:
+            doubtful.append(col(name))
+        else:
+            types[name] = "category" if row.n_distinct < CATEGORY_LIMIT else "text"
+    if doubtful:
+        types.update({row.column_name: row.inferred_type for row in type_evidence(cleaned.select(doubtful)).collect()})
+    return types
 
 
 def _unparsed(text: Column) -> Column:

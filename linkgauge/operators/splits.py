@@ -18,7 +18,7 @@ from linkgauge.functions.chance import draw
 from linkgauge.functions.names import col
 from linkgauge.functions.times import days, time_literal
 from linkgauge.operators.ordering import MIN_RANGE_ROWS, ranked
-from linkgauge.schema import LABEL, SUBSET
+from linkgauge.schema import LABEL, MADE_OF, SUBSET
 
 SAMPLE_ROWS = 20_000
 
@@ -43,19 +43,21 @@ class TimeKey(NamedTuple):
     """A row's place in time order."""
 
     time: datetime | None
-    row_id: Any
+    ties: tuple[Any, ...]
 
 
 class Timeline:
     """Cuts a table at exact ranks in time order, without ranking or shuffling it.
 
     Row counts per calendar day tell in which day a rank falls. Only the keys of that one day are ranked, and
-    the key found becomes a plain filter.
+    the key found becomes a plain filter. Equal times go by the row id, or by the columns that it was made of.
     """
 
     def __init__(self, frame: DataFrame, roles: Roles = DEFAULT_ROLES):
         self._roles = roles
-        self._keys = frame.select(col(roles.time), col(roles.row_id))
+        parts = frame.schema[roles.row_id].metadata.get(MADE_OF)
+        self._ties = parts if parts and set(parts) <= set(frame.columns) else [roles.row_id]
+        self._keys = frame.select(col(roles.time), *map(col, self._ties))
         per_day = self._keys.groupBy(col(roles.time).cast("date")).count().collect()
         self._days = sorted(map(tuple, per_day), key=lambda day: (day[0] is None, day[0] or date.min))
         self._starts = list(accumulate((size for _, size in self._days), initial=0))
@@ -69,8 +71,9 @@ class Timeline:
         on_day = time.isNull() if day is None else (time >= time_literal(day)) & (time < time_literal(day) + days(1))
         # Ranking a busy day reads it several times, so its keys are first taken out of the table.
         keys = materialize(self._keys.where(on_day)) if size > MIN_RANGE_ROWS else self._keys.where(on_day)
-        places = ranked(keys, [self._roles.time, self._roles.row_id], "_place", n_rows=size)
-        return TimeKey(*places.where(F.col("_place") == rank - self._starts[index] + 1).collect()[0][:2])
+        places = ranked(keys, [self._roles.time, *self._ties], "_place", n_rows=size)
+        [found] = places.where(F.col("_place") == rank - self._starts[index] + 1).collect()
+        return TimeKey(found[0], found[1 : len(self._ties) + 1])
 
     def first(self, count: int) -> Column:
         """A condition that holds for exactly the first ``count`` rows."""
@@ -80,7 +83,9 @@ class Timeline:
 
     def before(self, key: TimeKey) -> Column:
         """A condition that holds for the rows ahead of this key."""
-        time, earlier_id = col(self._roles.time), col(self._roles.row_id) < F.lit(key.row_id)
+        time, earlier_id = col(self._roles.time), F.lit(False)
+        for name, value in reversed(list(zip(self._ties, key.ties, strict=True))):
+            earlier_id = (col(name) < F.lit(value)) | ((col(name) == F.lit(value)) & earlier_id)
         if key.time is None:
             return time.isNotNull() | earlier_id
         cut = time_literal(key.time)

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkgauge.execution import small_frame
 from linkgauge.functions.missing import finite
 from linkgauge.functions.names import col
 
@@ -14,6 +15,9 @@ COLUMN_NAME = "column_name"
 
 # 2^14 registers give a standard error below 1%, and small counts are all but exact.
 DISTINCT_SKETCH_BITS = 14
+# With a million scan tasks, no task merges more than about a thousand sketches of a column.
+MERGE_GROUPS = 1_024
+MERGE_GROUP = "_merge_group"
 
 Statistics = Callable[[Column], Mapping[str, Column]]
 
@@ -59,13 +63,39 @@ def moments(value: Column) -> dict[str, Column]:
     }
 
 
-def estimate_distinct(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column, ``n_rows``, its non-null ``n_values``, and in ``n_distinct`` about how many of those differ."""
-    # Hashing ahead of the sketch runs in generated code, and lets the sketch see empty text.
-    hashes = frame.select([F.when(col(name).isNotNull(), F.xxhash64(col(name))).alias(name) for name in columns])
+def with_merge_group(frame: DataFrame) -> DataFrame:
+    """Add ``MERGE_GROUP``, by which to merge the tasks' sketches in two levels instead of all in one task."""
+    return frame.withColumn(MERGE_GROUP, F.spark_partition_id() % MERGE_GROUPS)
+
 
-    def counts(value: Column) -> dict[str, Column]:
-        n_distinct = F.hll_sketch_estimate(F.hll_sketch_agg(value.cast("long"), DISTINCT_SKETCH_BITS))
-        return {"n_rows": F.count("*"), "n_values": F.count(value), "n_distinct": n_distinct}
+def estimate_distinct(frame: DataFrame, columns: Sequence[str], marks: Mapping[str, Column] | None = None) -> DataFrame:
+    """Per column, ``n_rows``, its non-null ``n_values``, and in ``n_distinct`` about how many of those differ.
 
-    return per_column(hashes, {name: col(name) for name in columns}, counts)
+    The same scan counts as ``n_marked`` the rows that meet a column's condition in ``marks``. A column that is
+    named only there is not sketched.
+    """
+    marks = marks or {}
+    names = list(dict.fromkeys([*columns, *marks]))
+    # Hashing ahead of the sketch runs in generated code, and lets the sketch see empty text.
+    hashes = {name: F.when(col(name).isNotNull(), F.xxhash64(col(name))) for name in columns}
+    cells = frame.select(
+        *(hashes.get(name, F.lit(None).cast("long")).alias(f"hash_{index}") for index, name in enumerate(names)),
+        *(marks.get(name, F.lit(False)).alias(f"mark_{index}") for index, name in enumerate(names)),
+    )
+    partials = [
+        f"struct({index} AS index, count(*) AS n_rows, count(hash_{index}) AS n_values, "
+        f"count_if(mark_{index}) AS n_marked, hll_sketch_agg(hash_{index}, {DISTINCT_SKETCH_BITS}) AS sketch)"
+        for index in range(len(names))
+    ]
+    # A zero count per column has the columns of an empty table reported too.
+    zeros = [(index, 0, 0, 0, None) for index in range(len(names))]
+    parts = small_frame(
+        frame.sparkSession, zeros, "index int, n_rows long, n_values long, n_marked long, sketch binary"
+    )
+    if names:
+        merged = with_merge_group(cells).groupBy(MERGE_GROUP).agg(F.expr(f"array({', '.join(partials)}) AS parts"))
+        parts = parts.union(merged.select(F.inline("parts")))
+    return parts.groupBy(F.lit(names).cast("array<string>")[F.col("index")].alias(COLUMN_NAME)).agg(
+        *(F.sum(name).alias(name) for name in ("n_rows", "n_values", "n_marked")),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_distinct"),
+    )

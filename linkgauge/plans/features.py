@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from linkgauge.config import DEFAULT_CONFIG, DEFAULT_ROLES, RiskConfig, Roles
 from linkgauge.errors import InputError
 from linkgauge.execution import concurrently, materialize
-from linkgauge.functions.names import col
+from linkgauge.functions.names import col, is_extra
 from linkgauge.functions.times import TIME_FEATURES, days, time_features, time_literal
 from linkgauge.operators.cleaning import clean_readings
 from linkgauge.operators.columns import kind_of, normalize_headers, numeric_columns, pick, require_columns, text_columns
@@ -20,12 +20,20 @@ from linkgauge.operators.model_ready import settle_columns
 from linkgauge.operators.ordering import ranked
 from linkgauge.operators.splits import Timeline, kept_rows
 from linkgauge.plans.staging import lines_table
-from linkgauge.schema import EVENT, LABEL, SOURCE_FILE, SUBSET
+from linkgauge.schema import (
+    AS_WRITTEN,
+    EVENT,
+    IS_EMPTY,
+    LABEL,
+    LINE_NUMBERS,
+    MADE_OF,
+    MATCH_NO,
+    POLL_TIME,
+    SOURCE_FILE,
+    SUBSET,
+)
 from linkgauge.sources import filesystem
 
-# The places that the loading jobs give a line. They order rows but say nothing about a link.
-LINE_NUMBERS = ("line_id", "line_no")
-
 
 @dataclass(frozen=True)
 class FeatureTable:
@@ -63,22 +71,46 @@ class FeatureTable:
         """The same table, computed once for jobs that scan it many times."""
         return replace(self, rows=materialize(self.rows, self.n_rows))
 
+    def for_models(self) -> FeatureTable:
+        """The table without the columns that only reports and exports need."""
+        return replace(self, rows=pick(self.rows, [*self.matrix.columns, self.roles.time]))
 
-def load_readings(spark: SparkSession, path: str | None, roles: Roles = DEFAULT_ROLES) -> DataFrame:
-    """Open a model-ready table: plain Parquet, or one that the loading jobs keep."""
+
+def open_table(spark: SparkSession, path: str | None) -> DataFrame:
+    """The rows of a plain Parquet table, or of one that the loading jobs keep, as they are stored."""
     if not path or not filesystem.exists(spark, path):
         raise InputError(f"there is no table of readings at {path}")
     maintained = lines_table(spark, path)
-    return as_readings(settle_columns(maintained.read()) if maintained.exists() else spark.read.parquet(path), roles)
+    return maintained.read() if maintained.exists() else spark.read.parquet(path)
+
+
+def load_readings(spark: SparkSession, path: str | None, roles: Roles = DEFAULT_ROLES) -> DataFrame:
+    """Open a model-ready table to learn from. One that loads keep adding to gets its column types now."""
+    stored = open_table(spark, path)
+    return as_readings(
+        (settle_columns(stored) if lines_table(spark, path).exists() else stored).drop(AS_WRITTEN), roles
+    )
+
+
+def reading_key(readings: DataFrame) -> list[str]:
+    """The columns under which the loading jobs stored each reading; none for a table from elsewhere."""
+    lines = [name for name in LINE_NUMBERS if name in readings.columns]
+    return [SOURCE_FILE, lines[0], MATCH_NO] if lines and {SOURCE_FILE, MATCH_NO} <= set(readings.columns) else []
 
 
 def as_readings(table: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
-    """Normalise the headers, make the time column a timestamp, and number the rows if they have no id."""
+    """Normalise the headers, make the time column a timestamp, and give the rows an id if they have none.
+
+    The id spells out the :func:`reading_key`, as in ``march.csv/12/1``, so no other load changes it. Only a table
+    without any key is numbered, in time order, and those numbers hold for just that state of the table.
+    """
     readings = normalize_headers(table)
     require_columns(readings=(readings, [roles.time]))
     readings = coerce_time(readings, roles.time)
     if roles.row_id in readings.columns:
         return readings
+    if key := reading_key(readings):
+        return readings.select("*", F.concat_ws("/", *key).alias(roles.row_id, metadata={MADE_OF: key}))
     places = [name for name in (roles.time, SOURCE_FILE, *LINE_NUMBERS) if name in readings.columns]
     content = F.xxhash64(*(col(field.name) for field in readings.schema if kind_of(field) != "other"))
     return materialize(ranked(readings, [*places, content], roles.row_id).drop(f"{roles.row_id}_total"))
@@ -89,8 +121,11 @@ def derive_features(readings: DataFrame, config: RiskConfig = DEFAULT_CONFIG) ->
     roles = config.roles
     labelled = label_readings(clean_readings(readings, roles), config.saturation_threshold, config.horizon_days, roles)
     rows = labelled.withColumns(time_features(col(roles.time)))
+    hidden = {*roles.never_features, *LINE_NUMBERS, MATCH_NO, POLL_TIME, LABEL, SUBSET}
+    extras = [field for field in rows.schema if is_extra(field.name)]
+    hidden |= {field.name for field in extras if IS_EMPTY in field.metadata or not config.extra_features}
     # Without a horizon the current event is the label itself.
-    hidden = {*roles.never_features, *LINE_NUMBERS, LABEL, SUBSET, *([] if config.horizon_days else [EVENT])}
+    hidden |= set() if config.horizon_days else {EVENT}
     return FeatureTable(rows, numeric_columns(rows, hidden), text_columns(rows, hidden), roles)
 
 

@@ -1,7 +1,8 @@
 """Stored labels that stay right as readings arrive late.
 
 A new reading can only add events, so a stored label can only go from 0 to 1, and only within one horizon
-of the reading on the same node. A merge relabels that neighbourhood and writes what changed.
+of the reading on the same node. A merge relabels that neighbourhood and rewrites only the months in which
+something changed.
 """
 
 from __future__ import annotations
@@ -20,9 +21,6 @@ from linkgauge.operators.ordering import running_maxima
 from linkgauge.schema import EVENT, LABEL
 from linkgauge.sources.tables import BatchTable
 
-# Reading merges all batches since the last compaction, so a table is compacted after this many.
-MAX_LIVE_BATCHES = 50
-
 
 def flag_late(readings: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """Add ``is_late``: a reading with a lower row id has a later time. Undated readings never are."""
@@ -57,7 +55,7 @@ class ReadingLabels:
         relabelled = _relabel(merged, F.col(EVENT) == 1, config)
         changes = materialize(relabelled.where(~F.col(LABEL).eqNullSafe(F.col("old_risk"))))
         if not changes.isEmpty():
-            _upsert(self.table, changes.drop("old_risk"))
+            self.table.upsert(changes.drop("old_risk"))
         kind = F.when(F.col("old_risk").isNull(), "inserted").otherwise("updated")
         return changes.select(col(row_id), kind.alias("change_kind"), "old_risk", F.col(LABEL).alias("new_risk"))
 
@@ -92,7 +90,7 @@ class NodeLabels:
         )
         relabelled = _relabel(totals, F.col("n_events") > 0, config)
         changed = relabelled.where(F.col("arrived") | (F.col(LABEL) != F.col("old_risk")))
-        _upsert(self.table, changed.drop("old_risk", "arrived"), token)
+        self.table.upsert(changed.drop("old_risk", "arrived"), token=token)
 
 
 def _nearby(table: BatchTable, arrivals: DataFrame, config: RiskConfig) -> DataFrame:
@@ -107,9 +105,3 @@ def _relabel(rows: DataFrame, is_event: Column, config: RiskConfig) -> DataFrame
     """A stored 1 stays, since its event may lie outside the rows at hand."""
     relabelled = flag_risk(materialize(rows), is_event, config.horizon_days, config.roles)
     return relabelled.withColumn(LABEL, F.greatest(LABEL, "old_risk"))
-
-
-def _upsert(table: BatchTable, rows: DataFrame, token: str | None = None) -> None:
-    table.upsert(rows, token=token)
-    if len(table.live_versions()) > MAX_LIVE_BATCHES:
-        table.compact()

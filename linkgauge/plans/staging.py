@@ -5,15 +5,17 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkgauge.errors import InputError
-from linkgauge.execution import concurrently, materialize
+from linkgauge.execution import concurrently, materialize, scratch_scope
 from linkgauge.operators.ordering import ranked
+from linkgauge.operators.quality import enforce
 from linkgauge.schema import REPORT_DATE, SOURCE_FILE
 from linkgauge.sources.decoding import log_rejected, rejected_files
 from linkgauge.sources.landing import scan_folder
 from linkgauge.sources.lookups import decode_lookups, lookup_records
-from linkgauge.sources.reports import decode_reports, readable_reports, staged_lines
+from linkgauge.sources.reports import check_headers, decode_reports, readable_reports, staged_lines
 from linkgauge.sources.tables import BatchTable
 
 
@@ -45,14 +47,13 @@ class StagingArea:
             ],
         )
 
-    def merge(self, files: DataFrame, token: str | None = None) -> Delivery:
+    def merge(self, files: DataFrame) -> Delivery:
         """Add the reports among ``files``. Each readable one replaces its earlier lines, even with none.
 
         An unreadable report changes nothing. All replacements of a call become visible together.
         """
-        delivery = self.receive(files, token)
-        self.lines.upsert(delivery.lines, delivery.reports, token)
-        return delivery
+        delivery = self.receive(files)
+        return delivery._replace(lines=self.lines.upsert(delivery.lines, delivery.emptied))
 
     def receive(self, files: DataFrame, token: str | None = None) -> Delivery:
         """Decode the reports among ``files`` once and record those that are unreadable."""
@@ -70,14 +71,26 @@ class Delivery(NamedTuple):
     reports: DataFrame
     n_rejected: int
 
+    @property
+    def emptied(self) -> DataFrame:
+        """The readable reports that have no lines."""
+        return self.reports.join(self.lines.select(SOURCE_FILE).distinct(), SOURCE_FILE, "left_anti")
+
 
 def stage_folder(spark: SparkSession, input_dir: str, output_dir: str) -> StagingArea:
     """Stage all reports directly in a drop folder, replacing the previous staging table."""
     area = StagingArea(spark, output_dir)
-    area.replace(scan_folder(spark, input_dir))
+    with scratch_scope(spark):
+        area.replace(scan_folder(spark, input_dir))
     return area
 
 
+def check_folder(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Store the ``header_findings`` of all reports in a drop folder, then fail if any is unreadable or incomplete."""
+    findings = BatchTable(spark, f"{output_dir}/header_findings").replace(check_headers(scan_folder(spark, input_dir)))
+    enforce(findings, F.col("status") == "ok")
+
+
 def number_lines(lines: DataFrame, order_by: str) -> DataFrame:
     """Give stored lines that have only an overall order the ``line_no`` that staging would have given them."""
     return ranked(lines, [order_by], "line_no", [SOURCE_FILE], n_rows=lines.count()).drop("line_no_total", order_by)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkgauge.config import DEFAULT_CONFIG, RiskConfig
-from linkgauge.execution import concurrently, materialize
+from linkgauge.execution import concurrently, materialize, scratch_scope
 from linkgauge.functions.chance import decision
 from linkgauge.ml.classifiers import BUILDERS, Builders
 from linkgauge.ml.model import ModelStore, RiskModel, predict_with_all, rank_features
@@ -109,6 +109,16 @@ def train(spark: SparkSession, config: RiskConfig, builders: Builders = BUILDERS
     return TrainingRun(winner, as_predictions(export, config.roles.row_id))
 
 
+def train_one_model(spark: SparkSession, config: RiskConfig, name: str) -> DataFrame:
+    """Fit and save one model with its standard settings, and return the export of the reloaded copy's test scores."""
+    readings = load_readings(spark, config.input_path, config.roles)
+    features, store = build_feature_table(readings, config).stored(), ModelStore(spark, config.models)
+    with scratch_scope(spark):
+        _inspect_inputs(readings, features, config)
+        store.save(risk_model(fit_models(features, [name], config), name, config), {"features": features.names})
+    return export_test_predictions(store.load(), features.test_readings, config)
+
+
 def _select(features: FeatureTable, config: RiskConfig, builders: Builders) -> Selection:
     """Search, then fit each model's best draw twice: without the holdout to compare them, and on all training rows."""
     preparation = preparation_for(features, config)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkgauge.execution import materialize, scratch_folder
-from linkgauge.operators import curves, metrics, thresholds
+from linkgauge.operators import curves, episodes, metrics, thresholds
 from linkgauge.plans.scoring import attach_scores
 from linkgauge.queries.tables import history, table
-from linkgauge.schema import PREDICTED_PROBABILITY, REPORT_DATE, SUBSET
+from linkgauge.schema import NODE, PREDICTED_PROBABILITY, REPORT_DATE, SUBSET
 from linkgauge.sources.exports import write_csv
 
 GROUPS = (metrics.MODEL, SUBSET)
@@ -71,6 +71,13 @@ def metrics_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.evaluate_by_period(dated, REPORT_DATE, [metrics.MODEL]).drop("roc_auc")
 
 
+def alert_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each model warned in the 30 days before a node began to saturate, and how many days that left."""
+    readings = history(spark, data_dir)
+    dated = _scores(spark, data_dir).join(readings.select("row_id", NODE, REPORT_DATE), "row_id")
+    return episodes.lead_times(dated, episodes.find_episodes(readings))
+
+
 def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average precision and ROC area to within 0.01, without ranking the scores."""
     return curves.estimate_areas(_scores(spark, data_dir), GROUPS)

@@ -1,5 +1,6 @@
 """The results of the evaluation queries, in DuckDB SQL."""
 
+from linkgauge.queries.labels_sql import SATURATION_EPISODES
 from linkgauge.schema import BUSINESS_COLUMNS, EVENT, LABEL
 
 _IS_SCORE = "predicted_probability BETWEEN 0 AND 1 AND NOT isnan(predicted_probability)"
@@ -153,3 +154,11 @@ SELECT {", ".join(name for name in BUSINESS_COLUMNS if name not in (EVENT, LABEL
        received_percent_utilization, transmit_percent_utilization, porcentaje_de_utilizacion, node_name, ip_wan,
        interfaz, direccion, canal_critico, model
 FROM risks JOIN link_history USING (row_id)"""
+
+ALERT_LEAD_TIME = f"""
+SELECT model, node_name, started_at, count(*) AS n_scores, count(*) FILTER (predicted_probability >= 0.7) AS n_alerts,
+       min(fecha_archivo) FILTER (predicted_probability >= 0.7) AS first_alert_at,
+       floor((epoch(started_at) - epoch(first_alert_at)) / 86400)::INT AS lead_days
+FROM model_scores JOIN link_history USING (row_id) JOIN ({SATURATION_EPISODES}) USING (node_name)
+WHERE {_IS_SCORE} AND started_at > fecha_archivo AND started_at <= fecha_archivo + INTERVAL 30 DAY
+GROUP BY model, node_name, started_at"""

@@ -14,7 +14,7 @@ from linkgauge.schema import REPORT_COLUMNS, SOURCE_FILE
 from linkgauge.sources.landing import SIGNATURE, manifest
 from linkgauge.sources.ledger import Ledger, open_pending, pending_reports
 from linkgauge.sources.reports import check_headers
-from linkgauge.sources.versions import VERSION
+from linkgauge.sources.versions import VERSION, with_version
 
 
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,9 +32,9 @@ def commit_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = Ledger(spark, scratch_folder(spark, "ledger"))
     ledger.reset()
     ledger.commit(table(spark, data_dir, "processed_files"))
-    merged = ledger.table.live_versions()[-1]
+    merged = ledger.table.last_version()
     ledger.commit(manifest(landed(spark, data_dir)))
-    return ledger.table.read_with_versions().select(*SIGNATURE, (F.col(VERSION) > merged.name).alias("is_new"))
+    return with_version(ledger.table.read()).select(*SIGNATURE, (F.col(VERSION) > merged.name).alias("is_new"))
 
 
 def validate_report_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,14 +76,11 @@ def upsert_redelivered_reports(spark: SparkSession, data_dir: str) -> DataFrame:
             lambda: open_pending(files, pending_files(spark, data_dir)),
         ],
     )
-    before_merge = area.lines.live_versions()[-1]
-    delivery = area.merge(pending)
-
-    replaced = delivery.reports.intersect(earlier.select(SOURCE_FILE).distinct())
-    replaced = replaced.withColumn("origin", F.lit("replaced"))
-    merged = lookup_join(area.lines.read_with_versions(), replaced, [SOURCE_FILE], ["line_no"])
-    origin = F.when(F.col(VERSION) == before_merge.name, "kept").otherwise(F.coalesce("origin", F.lit("added")))
-    return merged.select(SOURCE_FILE, "line_no", origin.alias("origin"), *REPORT_COLUMNS)
+    delivered = area.merge(pending).reports
+    known = earlier.select(SOURCE_FILE).distinct().withColumn("origin", F.lit("replaced"))
+    origins = delivered.join(known, SOURCE_FILE, "left").fillna({"origin": "added"})
+    merged = lookup_join(area.lines.read(), origins, [SOURCE_FILE], ["line_no"]).fillna({"origin": "kept"})
+    return merged.select(SOURCE_FILE, "line_no", "origin", *REPORT_COLUMNS)
 
 
 def convert_lookup_files(spark: SparkSession, data_dir: str) -> DataFrame:

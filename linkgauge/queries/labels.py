@@ -10,6 +10,7 @@ from linkgauge.execution import concurrently, materialize, scratch_folder
 from linkgauge.operators import splits
 from linkgauge.operators.cleaning import clean_readings, funnel
 from linkgauge.operators.columns import numeric_columns, union_by_name
+from linkgauge.operators.episodes import find_episodes
 from linkgauge.operators.labels import flag_censored, label_readings, sensitivity
 from linkgauge.operators.profile import class_balance
 from linkgauge.operators.quality import check_training_set
@@ -55,6 +56,11 @@ def label_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def saturation_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each node's spells of saturation, with their start, length, peak and recovery."""
+    return find_episodes(history(spark, data_dir))
+
+
 def relabel_late_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the labels of the readings that came on time, merge the late ones in, and return the changes."""
     columns = ("row_id", NODE, REPORT_DATE, RECEIVED, TRANSMITTED)

@@ -44,6 +44,19 @@ SELECT if(subset = 'train' AND window_end >= test_start, 'embargoed', subset) AS
        min(fecha_archivo) AS first_date, max(fecha_archivo) AS last_date
 FROM windows GROUP BY 1"""
 
+SATURATION_EPISODES = f"""
+WITH {LABELS},
+dates AS MATERIALIZED (
+    SELECT node_name, fecha_archivo, sum(overutilization_event_now) AS n, max(peak) AS peak FROM readings
+    WHERE node_name IS NOT NULL AND fecha_archivo IS NOT NULL GROUP BY ALL),
+saturated AS (
+    SELECT *, (SELECT min(fecha_archivo) FROM dates c
+               WHERE c.node_name = d.node_name AND c.n = 0 AND c.fecha_archivo > d.fecha_archivo) AS recovered_at
+    FROM dates d WHERE n > 0)
+SELECT node_name, min(fecha_archivo) AS started_at, max(fecha_archivo) AS last_saturated_at, recovered_at,
+       count(*) AS n_dates, sum(n)::BIGINT AS n_events, max(peak) AS peak_utilization
+FROM saturated GROUP BY node_name, recovered_at"""
+
 RELABEL_LATE_REPORTS = f"""
 WITH {LABELS},
 arrivals AS MATERIALIZED (

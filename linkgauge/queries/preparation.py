@@ -6,18 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkgauge.config import MIN_CATEGORY_ROWS
-from linkgauge.execution import materialize, scratch_folder
-from linkgauge.functions.names import col
+from linkgauge.execution import materialize, scratch_folder, small_frame, spread
+from linkgauge.functions.names import col, extra_name
 from linkgauge.ml.preparation import PreparationModel
 from linkgauge.ml.scaling import learn_scales
 from linkgauge.ml.vocabulary import Vocabulary
 from linkgauge.operators.columns import numeric_columns, text_columns
 from linkgauge.operators.quality import check_training_set
 from linkgauge.operators.splits import train_test_split
-from linkgauge.plans.features import build_feature_table
+from linkgauge.plans.features import build_feature_table, load_readings
+from linkgauge.plans.incremental import Warehouse, load_reports
 from linkgauge.plans.training import preparation_for
-from linkgauge.queries.tables import history, stored_features
+from linkgauge.plans.transform import SiteLists
+from linkgauge.queries.tables import READING_KEY, history, landed, stored_features
 from linkgauge.schema import LABEL, SUBSET
+from linkgauge.sources.reports import extra_headers
+
+EXTRA_FEATURES_SCHEMA = (
+    f"source_file string, line_no bigint, match_no int, column_name string, {SUBSET} string, {LABEL} int, "
+    "cell_value string, feature_value double"
+)
 
 
 def impute_and_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +58,24 @@ def preprocess_features(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared = materialize(PreparationModel.load(path).transform(features.matrix))
     check_training_set(prepared, features.names, strict=True)
     return prepared
+
+
+def extra_report_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all reports, and show each reading's extra columns beside the numbers that a model receives for them."""
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    nothing = small_frame(spark, [], EXTRA_FEATURES_SCHEMA)
+    if not load_reports(spread(landed(spark, data_dir)), warehouse, SiteLists.in_folder(data_dir)).n_files:
+        return nothing
+    features = build_feature_table(load_readings(spark, warehouse.model_ready.path)).stored()
+    headers = [title for title in extra_headers(warehouse.staging.lines.read()) if extra_name(title) in features.text]
+    if not headers or features.train.isEmpty():
+        return nothing
+
+    path, names = scratch_folder(spark, "preparation"), [extra_name(title) for title in headers]
+    preparation_for(features).fit(features.train).save(path)
+    prepared = PreparationModel.load(path).transform(features.rows.withColumn("cell_value", F.array(*names)))
+    cells = prepared.withColumns({"column_name": F.lit(headers), "feature_value": F.array(*names)})
+    stacked = cells.select(
+        *READING_KEY, SUBSET, LABEL, F.inline(F.arrays_zip("column_name", "cell_value", "feature_value"))
+    )
+    return stacked.select(nothing.columns)

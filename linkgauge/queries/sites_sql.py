@@ -34,3 +34,18 @@ SELECT upper({strip("cells[name_position]")}) AS node_name, upper({strip("cells[
 FROM monthly_sheets JOIN headers USING (file_name)
 WHERE suffix(file_name, '.xlsx') AND row_no > header_row AND node_name IS NOT NULL AND ds_instalacion <> ''
 QUALIFY row_number() OVER (PARTITION BY node_name ORDER BY file_name DESC, row_no DESC) = 1"""
+
+TRACE_UNMATCHED_NODES = f"""
+WITH {MASTER}, identifiers AS ({IDENTIFIER_MAP}),
+unmatched AS (
+    SELECT servicio, count(*) AS n_lines, nullif(upper({strip("servicio")}), '') AS loose_name FROM traffic_lines
+    WHERE servicio <> '' AND servicio NOT IN (SELECT node_name FROM master) GROUP BY servicio),
+traced AS (
+    SELECT servicio, n_lines, ds_instalacion,
+           (SELECT max(sheet_row) FROM master m WHERE upper({strip("m.node_name")}) = loose_name) AS by_spelling,
+           (SELECT max(sheet_row) FROM master m WHERE upper({strip("m.ds")}) = ds_instalacion) AS by_identifier
+    FROM unmatched LEFT JOIN identifiers ON node_name = loose_name)
+SELECT servicio, n_lines, ds_instalacion,
+       CASE WHEN by_spelling IS NOT NULL THEN 'spelling' WHEN by_identifier IS NOT NULL THEN 'identifier'
+            WHEN ds_instalacion IS NOT NULL THEN 'unlisted' ELSE 'unknown' END AS finding, sheet_row, node_name
+FROM traced LEFT JOIN master ON sheet_row = coalesce(by_spelling, by_identifier)"""

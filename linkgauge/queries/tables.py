@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkgauge.config import RiskConfig
+from linkgauge.config import RiskConfig, Sources
 from linkgauge.execution import scratch_folder, spread
 from linkgauge.ml.model import ModelStore
 from linkgauge.operators.enrichment import enrich_lines
 from linkgauge.operators.master import build_master
 from linkgauge.plans.features import FeatureTable, build_feature_table
 from linkgauge.plans.training import fit_models, risk_model
-from linkgauge.schema import MEASURE_COLUMNS, REPORT_COLUMNS, REPORT_DATE, SOURCE_FILE
+from linkgauge.schema import MATCH_NO, MEASURE_COLUMNS, REPORT_COLUMNS, REPORT_DATE, SOURCE_FILE
 from linkgauge.sources.landing import landed_files
 from linkgauge.sources.lookups import read_lookup
 
 STAGED_COLUMNS = (SOURCE_FILE, "line_no", REPORT_DATE, *REPORT_COLUMNS)
+READING_KEY = (SOURCE_FILE, "line_no", MATCH_NO)
 LINE_KEY = ("line_id", SOURCE_FILE, REPORT_DATE)
 
 
@@ -53,7 +54,7 @@ def enriched_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_features(spark: SparkSession, data_dir: str) -> FeatureTable:
-    return build_feature_table(history(spark, data_dir)).stored()
+    return build_feature_table(history(spark, data_dir)).for_models().stored()
 
 
 def scratch_run(spark: SparkSession, data_dir: str, **settings) -> RiskConfig:
@@ -67,3 +68,9 @@ def run_with_saved_model(spark: SparkSession, data_dir: str) -> RiskConfig:
     trial = fit_models(stored_features(spark, data_dir), ["logistic_regression"], config)
     ModelStore(spark, config.models).save(risk_model(trial, "logistic_regression", config))
     return config
+
+
+def folder_sources(spark: SparkSession, data_dir: str) -> Sources:
+    """The folder's staged lines, ledger, landed reports and lists, to be loaded into a new scratch warehouse."""
+    names = ("landing_files", "site_master", "critical_channels", "recovered_names", "traffic_lines", "processed_files")
+    return Sources(scratch_folder(spark, "warehouse"), *(table_path(data_dir, name) for name in names))

@@ -142,17 +142,24 @@ master AS (
     FROM (SELECT sites.* REPLACE (coalesce(new_name, node_name) AS node_name)
           FROM sites LEFT JOIN corrections USING (site_key)))"""
 
+_CLEANED = f"""{each(HISTORY_TEXT, _null_token)}, coalesce(canal_critico = 'SÍ', false)::INT AS canal_critico"""
+
 ENRICHED = f"""{REPORTS}, {MASTER},
-enriched AS (
+matched AS (
     SELECT line_id, t.source_file, fecha_archivo, t.servicio, nombre_de_interface,
            {each(PERCENT_COLUMNS + RATE_COLUMNS + VOLUME_COLUMNS, measure)},
-           reading_time, {", ".join(SITE_COLUMNS)}, canal_critico
+           reading_time, {", ".join(SITE_COLUMNS)}, canal_critico, sheet_row
     FROM traffic_lines t JOIN reports USING (source_file)
     LEFT JOIN master m ON m.node_name = nullif(t.servicio, '')
     LEFT JOIN critical_channels c ON c.servicio = nullif(t.servicio, '')),
-model_ready AS (
-    SELECT * REPLACE ({each(HISTORY_TEXT, _null_token)}, coalesce(canal_critico = 'SÍ', false)::INT AS canal_critico)
-    FROM enriched)"""
+enriched AS (SELECT * EXCLUDE (sheet_row) FROM matched),
+model_ready AS (SELECT * REPLACE ({_CLEANED}) FROM enriched)"""
+
+NUMBERED = f"""{ENRICHED},
+numbered AS (
+    SELECT * EXCLUDE (sheet_row),
+           (row_number() OVER (PARTITION BY source_file, line_id ORDER BY sheet_row, canal_critico))::INT AS match_no
+    FROM (SELECT * REPLACE ({_CLEANED}) FROM matched))"""
 
 LABELS = f"""
 readings AS (

@@ -1,6 +1,6 @@
 """The results of the traffic queries, in DuckDB SQL."""
 
-from linkgauge.queries.tables_sql import ENRICHED, MASTER, strip
+from linkgauge.queries.tables_sql import ENRICHED, MASTER, NUMBERED, strip
 
 ENRICH_TRAFFIC = f"WITH {ENRICHED} SELECT * FROM enriched"
 
@@ -8,7 +8,19 @@ TRAFFIC_TRANSFORM = f"WITH {ENRICHED} SELECT * EXCLUDE (reading_time, fecha_revi
 
 TRANSFORM_MANIFEST = f"""
 WITH {ENRICHED}
-SELECT unnest(['enriched', 'model_ready']) AS table_name, count(*) AS n_rows, 38 AS n_columns FROM enriched"""
+SELECT unnest(['enriched', 'model_ready']) AS table_name, count(*) AS n_rows, 39 AS n_columns FROM enriched"""
+
+REENRICH_AFTER_MASTER_CHANGE = f"""
+WITH {NUMBERED},
+matches AS (
+    SELECT line_id,
+           (SELECT list(sheet_row ORDER BY sheet_row) FROM plain_master WHERE node_name = nullif(servicio, '')) AS old,
+           (SELECT list(sheet_row ORDER BY sheet_row) FROM master WHERE node_name = nullif(servicio, '')) AS new
+    FROM traffic_lines)
+SELECT line_id, match_no, coalesce(len(old), 0)::INT AS old_matches, coalesce(len(new), 0)::INT AS new_matches,
+       fecha_archivo, servicio, received_percent_utilization, transmit_percent_utilization, ds, node_name,
+       departamento, ciudad, canal_critico
+FROM numbered JOIN matches USING (line_id) WHERE old IS DISTINCT FROM new"""
 
 MASTER_MATCH_RATE = f"""
 WITH {MASTER},

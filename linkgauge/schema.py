@@ -43,6 +43,18 @@ NODE = "node_name"
 CRITICAL = "canal_critico"
 SHEET_ROW = "sheet_row"
 EXTRA_COLUMNS = "extra_columns"
+POLL_TIME = "reading_time"
+
+# A loaded reading is known for good by its file, its line there, and which of that line's matches it is.
+LINE_NUMBERS = ("line_no", "line_id")
+MATCH_NO = "match_no"
+# The metadata key under which a row id that spells out such a key lists its columns.
+MADE_OF = "made_of"
+
+# What typing a table adds: a struct of the values that it changed, and two keys in the metadata of text columns.
+AS_WRITTEN = "as_written"
+INFERRED_TYPE = "inferred_type"
+IS_EMPTY = "is_empty"
 
 EVENT = "overutilization_event_now"
 LABEL = "overutilization_risk"

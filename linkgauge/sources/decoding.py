@@ -1,19 +1,18 @@
 """Turn a table of files into a table of their rows.
 
-Neither a workbook nor a CSV file with quoted line breaks can be split, so tasks work file by file. Every row
-carries its file's header and its own numbers. That lets later steps bind columns and keep the file's order
-without a join or a window, however large one file is.
+Neither a workbook nor a CSV file with quoted line breaks can be split, so tasks work file by file. They bind a
+file's columns and number its lines a block at a time, so later steps need neither a join nor a window for that.
 """
 
 from __future__ import annotations
 
-import itertools
 import logging
 import posixpath
 import sys
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from linkgauge.sources import formats
+from linkgauge.sources.landing import with_content
 
 log = logging.getLogger(__name__)
 
@@ -36,22 +36,27 @@ DECODED = pa.schema(
         ("line_no", pa.int64()),
         ("row_no", pa.int32()),
         ("cells", pa.list_(pa.string())),
+        ("extra", pa.map_(pa.string(), pa.string())),
         ("problem", pa.string()),
     ]
 )
-BATCH_ROWS = 10_000
 HELD_FILE_BYTES = 16 * 1024**2
 LOGGED_PROBLEMS = 20
 
 
-def decode_files(files: DataFrame, header_rows: Mapping[str, int], with_lines: bool = True) -> DataFrame:
+def decode_files(
+    files: DataFrame, header_rows: Mapping[str, int], titles: Sequence[str] | None = None, with_lines: bool = True
+) -> DataFrame:
     """One *line* per row below the header that has any value, and one *receipt* per file.
 
     ``header_rows`` gives the header's row for each extension; other files have none. ``line_no`` counts a
     file's lines from 1 and is null on its receipt. An unreadable file has only a receipt, with a ``problem``.
+
+    With ``titles``, a line's ``cells`` are those under the first header that is exactly each title, and ``extra`` maps
+    the other headers to their cells. Without, a line has all its cells and a copy of the header.
     """
-    decode = partial(_decode_batches, header_rows=dict(header_rows), with_lines=with_lines)
-    return files.select("file_path", "file_name", "content").mapInArrow(decode, from_arrow_schema(DECODED))
+    decode = partial(_decode_batches, header_rows=dict(header_rows), titles=titles, with_lines=with_lines)
+    return with_content(files).mapInArrow(decode, from_arrow_schema(DECODED))
 
 
 def lines_of(decoded: DataFrame) -> DataFrame:
@@ -77,46 +82,74 @@ def log_rejected(rejected: DataFrame) -> int:
 
 
 def _decode_batches(
-    batches: Iterable[pa.RecordBatch], header_rows: Mapping[str, int], with_lines: bool
+    batches: Iterable[pa.RecordBatch], header_rows: Mapping[str, int], titles: Sequence[str] | None, with_lines: bool
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, name, content in zip(batch[0].to_pylist(), batch[1].to_pylist(), batch[2], strict=True):
             header_row = header_rows.get(posixpath.splitext(name)[1].lower(), 0)
-            yield from _whole_or_nothing(path, name, content.as_py(), header_row, with_lines)
+            with pa.BufferReader(content.as_buffer()) if content.is_valid else formats.open_path(path) as opened:
+                is_large = opened.size() > HELD_FILE_BYTES
+                # A failure to fetch the bytes fails the task here. It must not pass for damage, which is never retried.
+                source = opened if is_large else pa.BufferReader(opened.read_buffer())
+                decode = partial(_decode_file, path, name, source, header_row, titles)
+                yield from _whole_or_nothing(path, name, decode, with_lines, is_large)
 
 
 def _whole_or_nothing(
-    path: str, name: str, content: bytes | None, header_row: int, with_lines: bool
+    path: str, name: str, decode: Callable[[bool], Iterator[pa.RecordBatch]], with_lines: bool, is_large: bool
 ) -> Iterable[pa.RecordBatch]:
     """Damage may show only at a file's end, so nothing is handed on before that is reached.
 
     A small file is held in memory until then. A large one is read twice, so that its rows can be streamed.
     """
     try:
-        if with_lines and len(content or b"") > HELD_FILE_BYTES:
-            list(_decode_file(path, name, content, header_row, with_lines=False))
-            return _decode_file(path, name, content, header_row, with_lines)
-        return list(_decode_file(path, name, content, header_row, with_lines))
+        if with_lines and is_large:
+            list(decode(False))
+            return decode(True)
+        return list(decode(with_lines))
     except formats.DAMAGE as damage:
-        return [_batch([(path, name, None, None, None, None, str(damage) or type(damage).__name__)])]
+        if isinstance(damage, OSError) and name.endswith(".csv"):
+            raise
+        return [_batch(path, name, problem=[str(damage) or type(damage).__name__])]
 
 
 def _decode_file(
-    path: str, name: str, content: bytes | None, header_row: int, with_lines: bool
+    path: str, name: str, source: pa.NativeFile, header_row: int, titles: Sequence[str] | None, with_lines: bool
 ) -> Iterator[pa.RecordBatch]:
-    header: list[str | None] = []
-
-    def data_rows() -> formats.Rows:
-        for row_no, cells in formats.read_rows(name, content):
-            if row_no == header_row:
-                header.extend(cells)
-            elif with_lines and row_no > header_row and any(cells):
-                yield row_no, cells
-
-    lines = ((path, name, header, line_no, *row, None) for line_no, row in enumerate(data_rows(), 1))
-    yield from map(_batch, itertools.batched(lines, BATCH_ROWS))
-    yield _batch([(path, name, header, None, None, None, None)])
-
-
-def _batch(rows: Iterable[tuple]) -> pa.RecordBatch:
-    return pa.record_batch([list(column) for column in zip(*rows, strict=True)], schema=DECODED)
+    header, n_lines = [], 0
+    for row_nos, rows in formats.read_blocks(name, source):
+        for place in np.flatnonzero(row_nos == header_row):
+            header = rows[place].as_py()
+        filled = rows.value_parent_indices().filter(rows.flatten().is_valid())
+        is_line = (row_nos > header_row) & (np.bincount(filled, minlength=len(rows)) > 0)
+        if with_lines and is_line.any():
+            lines = rows.filter(is_line)
+            content = _bind(lines, header, titles) if titles else {"header": [header] * len(lines), "cells": lines}
+            yield _batch(path, name, line_no=np.arange(len(lines)) + n_lines + 1, row_no=row_nos[is_line], **content)
+            n_lines += len(lines)
+    yield _batch(path, name, header=[header])
+
+
+def _bind(lines: pa.ListArray, header: Sequence[str | None], titles: Sequence[str]) -> dict[str, pa.Array]:
+    """The ``cells`` under ``titles``, in that order, and as ``extra`` a map of those under all other headers."""
+    positions = {title: position for position, title in reversed(list(enumerate(header))) if title}
+    others = [title for title in dict.fromkeys(header) if title and title not in titles]
+    offsets, steps = lines.offsets.to_numpy(), np.arange(len(lines) + 1, dtype=np.int32)
+
+    def under(wanted: Sequence[str]) -> pa.Array:
+        places = offsets[:-1, None] + np.array([positions.get(title, offsets[-1]) for title in wanted], np.int64)
+        return lines.values.take(pa.array(places.ravel(), mask=(places >= offsets[1:, None]).ravel()))
+
+    keys = pa.array(others, pa.string()).take(np.tile(np.arange(len(others)), len(lines)))
+    return {
+        "cells": pa.ListArray.from_arrays(steps * len(titles), under(titles)),
+        "extra": pa.MapArray.from_arrays(steps * len(others), keys, under(others)),
+    }
+
+
+def _batch(path: str, name: str, **columns: Sequence) -> pa.RecordBatch:
+    """Rows of one file. Columns that are not given are null."""
+    n_rows = len(next(iter(columns.values())))
+    columns |= {"file_path": pa.repeat(path, n_rows), "file_name": pa.repeat(name, n_rows)}
+    arrays = [columns[field.name] if field.name in columns else pa.nulls(n_rows, field.type) for field in DECODED]
+    return pa.record_batch(arrays, schema=DECODED)

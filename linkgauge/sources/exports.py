@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from linkgauge.errors import InputError
 from linkgauge.execution import concurrently
 from linkgauge.functions.names import col
 from linkgauge.operators.columns import map_columns
@@ -18,6 +19,7 @@ from linkgauge.sources.versions import VersionedFolder
 Reports = dict[str, Callable[[], DataFrame]]
 
 CSV_LABEL = "csv"
+MAX_SPLIT_VALUES = 1_000
 # RFC 4180. Spark's own defaults would escape quotes with a backslash and trim every value.
 CSV_OPTIONS = {
     "header": True,
@@ -43,8 +45,11 @@ def write_csv_per_value(table: DataFrame, folder: str, column: str) -> dict[str,
     Returns each value's path. Folders are named by a digest, since a value need not be a valid name.
     """
     keyed = table.withColumn("digest", F.md5(col(column)))
+    digests = keyed.select(column, "digest").distinct().take(MAX_SPLIT_VALUES + 1)
+    if len(digests) > MAX_SPLIT_VALUES:
+        raise InputError(f"{column} has over {MAX_SPLIT_VALUES} values, too many for a file each")
     keyed.drop(column).write.options(**CSV_OPTIONS).partitionBy("digest").csv(folder)
-    return {value: f"{folder}/digest={digest}" for value, digest in keyed.select(column, "digest").distinct().collect()}
+    return {value: f"{folder}/digest={digest}" for value, digest in digests}
 
 
 def write_reports(spark: SparkSession, folder: str, reports: Reports) -> dict[str, str]:

@@ -6,10 +6,15 @@ They go through Hadoop's file system layer, so they reach any store that the ses
 from __future__ import annotations
 
 import json
+import re
 import uuid
+from collections.abc import Sequence
 from typing import Any, NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# A character that no path can hold.
+SEPARATOR = "\0"
 
 
 class FileEntry(NamedTuple):
@@ -18,8 +23,12 @@ class FileEntry(NamedTuple):
     size_bytes: int
 
 
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
 def _resolve(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -34,35 +43,45 @@ def size_bytes(spark: SparkSession, path: str) -> int:
     return store.getContentSummary(location).getLength() if store.exists(location) else 0
 
 
-def uri(spark: SparkSession, path: str) -> str:
-    """The absolute, URL-encoded form in which Spark's file metadata names ``path``."""
-    store, location = _resolve(spark, path)
-    return _resolve(spark, store.makeQualified(location).toString())[1].toUri().toString()
-
-
 def children(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted names in a folder that match a glob pattern; none if the folder is absent."""
     store, location = _resolve(spark, folder)
     if not store.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in store.listStatus(location, _glob_filter(spark, pattern)))
+    statuses = store.listStatus(location, _java(spark, "org.apache.hadoop.fs.GlobFilter")(pattern))
+    return sorted(path.rpartition("/")[2] for path in _ask_each(spark, statuses, "getPath"))
 
 
-def unscanned_files(spark: SparkSession, folder: str) -> list[FileEntry]:
-    """The files directly in a folder that Spark's scans pass over: empty ones and those named ``_...``."""
-    store, location = _resolve(spark, folder)
-    empty = [status for status in store.listStatus(location) if not status.getLen()]
-    underscored = store.listStatus(location, _glob_filter(spark, "_*"))
-    hidden = [status for status in underscored if status.getLen() and "=" not in status.getPath().getName()]
-    return [
-        FileEntry(status.getPath().toString(), status.getModificationTime(), status.getLen())
-        for status in empty + hidden
-        if status.isFile()
-    ]
+def list_files(spark: SparkSession, path: str) -> list[FileEntry]:
+    """A file, or all files directly in a folder, even the empty ones and those named ``_...``."""
+    store, location = _resolve(spark, path)
+    statuses = store.listStatus(location)
+    answers = (_ask_each(spark, statuses, method) for method in ("isFile", "getPath", "getModificationTime", "getLen"))
+    entries = zip(*answers, strict=True)
+    return [FileEntry(name, int(modified), int(size)) for is_file, name, modified, size in entries if is_file == "true"]
+
+
+def scan_bytes(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Spark's ``binaryFile`` scan of exactly these files. The paths cross into the JVM in one call."""
+    literal = SEPARATOR.join(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths)
+    as_array = _java(spark, "org.apache.commons.lang3.StringUtils").splitByWholeSeparator(literal, SEPARATOR)
+    return DataFrame(spark.read.format("binaryFile")._jreader.load(as_array), spark)
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    (source_store, origin), (target_store, destination) = _resolve(spark, source), _resolve(spark, target)
+    copy = _java(spark, "org.apache.hadoop.fs.FileUtil").copy
+    copy(source_store, origin, target_store, destination, False, source_store.getConf())
 
 
-def _glob_filter(spark: SparkSession, pattern: str):
-    return getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+def _ask_each(spark: SparkSession, statuses, method: str) -> list[str]:
+    """What a method gives for each of an array of statuses, as text. The loop runs in the JVM, not call by call."""
+    getter = _java(spark, "org.apache.hadoop.fs.FileStatus")().getClass().getMethod(method, None)
+    ask = _java(spark, "org.apache.commons.lang3.function.MethodInvokers").asFunction(getter)
+    entries = _java(spark, "org.apache.commons.collections4.IteratorUtils").getIterator(statuses)
+    answers = _java(spark, "org.apache.commons.lang3.stream.Streams").of(entries).map(ask).toList()
+    joined = _java(spark, "org.apache.hadoop.util.StringUtils").join(SEPARATOR, answers)
+    return joined.split(SEPARATOR) if joined else []
 
 
 class TemporaryFolder:
@@ -90,12 +109,20 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a file under a hidden name and then rename it, so that no reader finds it half written."""
     store, location = _resolve(spark, path)
-    stream = store.create(location, True)
+    draft = location.getParent().suffix(f"/.draft-{uuid.uuid4().hex}")
+    stream = store.create(draft, False)
     try:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
+    if store.exists(location) or not store.rename(draft, location):
+        mode = _java(spark, "org.apache.hadoop.fs.Options$Rename")
+        modes = spark.sparkContext._gateway.new_array(mode, 1)
+        modes[0] = mode.OVERWRITE
+        context = _java(spark, "org.apache.hadoop.fs.FileContext").getFileContext(store.getUri(), store.getConf())
+        context.rename(store.makeQualified(draft), store.makeQualified(location), modes)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

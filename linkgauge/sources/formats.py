@@ -1,25 +1,31 @@
-"""Unpack one file's bytes into rows of text. This runs inside tasks, for the formats Spark cannot open itself.
-
-Each reader yields ``(row_no, cells)``, with rows numbered from 1 and ``None`` for an empty cell. Everything
-else, from finding headers to binding columns, is done on DataFrames.
-"""
+"""Unpack one file into blocks of rows of text. This runs inside tasks, on bytes that Spark has no reader for."""
 
 from __future__ import annotations
 
+import codecs
 import csv
 import io
+import itertools
 import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
+from typing import NamedTuple
 from xml.etree import ElementTree
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.csv as arrow_csv
 import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 
-Rows = Iterator[tuple[int, list[str | None]]]
+CELLS = pa.list_(pa.string())
+CSV_BLOCK_BYTES = 16 * 1024**2
+CSV_HEADER_BYTES = 64 * 1024
+WORKBOOK_BLOCK_ROWS = 10_000
 
 # What the readers raise for a file that is cut off, encrypted or not of the format its name claims.
 DAMAGE = (
@@ -40,42 +46,116 @@ DATE_FORMAT_IDS = frozenset([*range(14, 23), *range(45, 48)])
 FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 
 
-def read_rows(name: str, content: bytes | None) -> Rows:
+class Block(NamedTuple):
+    """Consecutive rows: their numbers, from 1, and their cells, with null for an empty one."""
+
+    row_nos: np.ndarray
+    rows: pa.ListArray
+
+
+def read_blocks(name: str, source: pa.NativeFile) -> Iterator[Block]:
     """Pick the reader by extension."""
-    readers = {".csv": csv_rows, ".xlsx": workbook_rows, ".parquet": parquet_rows}
+    readers = {".csv": csv_blocks, ".xlsx": workbook_blocks, ".parquet": parquet_blocks}
     extension = posixpath.splitext(name)[1].lower()
-    if content is None:
-        raise ValueError("Spark cannot open a file whose name starts with an underscore")
-    if not content:
+    if not source.size():
         raise ValueError("the file is empty")
     if extension not in readers:
         raise ValueError(f"{extension} files are not supported; save the file as .xlsx or .csv")
-    return readers[extension](content)
+    source.seek(0)
+    return readers[extension](source)
+
+
+def open_path(path: str) -> pa.NativeFile:
+    """Open a file, named as Hadoop lists it, through Arrow's own clients for local, HDFS and cloud stores."""
+    scheme, authority, name = re.fullmatch(r"([\w+.-]+):(?://([^/]*))?/(.*)", path, re.DOTALL).groups()
+    store, root = FileSystem.from_uri(f"{re.sub('^s3.$', 's3', scheme)}://{authority or ''}/")
+    return store.open_input_file(posixpath.join(root, name))
+
+
+def can_open(path: str) -> bool:
+    try:
+        open_path(path).close()
+    except (OSError, ValueError):
+        return False
+    return True
+
 
+def csv_blocks(source: pa.NativeFile) -> Iterator[Block]:
+    """Comma-separated UTF-8 with an optional byte-order mark, parsed by Arrow a block at a time.
 
-def csv_rows(content: bytes) -> Rows:
-    """Comma-separated UTF-8 with an optional byte-order mark."""
+    Arrow sets aside the records that are shorter or longer than the first. They are put back in their places.
+    """
     csv.field_size_limit(2**31 - 1)
-    records = csv.reader(io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline=""))
-    for row_no, fields in enumerate(records, 1):
-        yield row_no, [field or None for field in fields]
-    if not records.line_num:
+    beginning = io.StringIO(source.read(CSV_HEADER_BYTES).decode("utf-8-sig", "replace"), newline="")
+    first = next(csv.reader(beginning), None)
+    if first is None:
         raise ValueError("the file is empty")
+    names, ragged, n_rows = [str(number) for number in range(max(len(first), 1))], {}, 0
+
+    def set_aside(row: arrow_csv.InvalidRow) -> str:
+        ragged[row.number] = row.text
+        return "skip"
+
+    def merged(regular: pa.ListArray) -> Block:
+        nonlocal n_rows
+        places = np.array(sorted(ragged), np.int64) - n_rows - 1
+        places = places[places - np.arange(len(places)) <= len(regular)]
+        records = csv.reader(ragged.pop(place + n_rows + 1) for place in places)
+        rows = pa.concat_arrays([regular, pa.array([[field or None for field in record] for record in records], CELLS)])
+        order = np.insert(np.arange(len(regular)), places - np.arange(len(places)), np.arange(len(regular), len(rows)))
+        n_rows += len(rows)
+        return Block(np.arange(n_rows - len(rows), n_rows) + 1, rows.take(order))
+
+    _require_utf8(source)
+    batches = arrow_csv.open_csv(
+        source.get_stream(0, source.size()),
+        arrow_csv.ReadOptions(use_threads=False, block_size=CSV_BLOCK_BYTES, column_names=names),
+        arrow_csv.ParseOptions(newlines_in_values=True, ignore_empty_lines=False, invalid_row_handler=set_aside),
+        arrow_csv.ConvertOptions(
+            column_types=dict.fromkeys(names, pa.string()), null_values=[""], strings_can_be_null=True
+        ),
+    )
+    yield from (merged(_as_rows(batch.columns)) for batch in batches)
+    if ragged:
+        yield merged(pa.array([], CELLS))
+
+
+def parquet_blocks(source: pa.NativeFile) -> Iterator[Block]:
+    """A Parquet file laid out like a sheet, with its column names on row 1."""
+    table, n_rows = pq.ParquetFile(source), 1
+    yield Block(np.array([1]), pa.array([table.schema_arrow.names], CELLS))
+    for batch in table.iter_batches(use_threads=False):
+        texts = [cells.cast(pa.string()) for cells in batch.columns]
+        rows = _as_rows([pc.if_else(pc.equal(cells, ""), None, cells) for cells in texts])
+        yield Block(np.arange(len(rows)) + n_rows + 1, rows)
+        n_rows += len(rows)
 
 
-def parquet_rows(content: bytes) -> Rows:
-    """A Parquet file laid out like a sheet, with its column names on row 1."""
-    table = pq.ParquetFile(pa.BufferReader(content))
-    yield 1, table.schema_arrow.names
-    batches = table.iter_batches(use_threads=False)
-    rows = (row for batch in batches for row in zip(*(cells.cast(pa.string()).to_pylist() for cells in batch.columns)))
-    for row_no, cells in enumerate(rows, 2):
-        yield row_no, [cell or None for cell in cells]
+def workbook_blocks(source: pa.NativeFile) -> Iterator[Block]:
+    for rows in itertools.batched(_workbook_rows(source), WORKBOOK_BLOCK_ROWS):
+        row_nos, cells = zip(*rows, strict=True)
+        yield Block(np.array(row_nos), pa.array(cells, CELLS))
+
+
+def _as_rows(columns: Sequence[pa.Array]) -> pa.ListArray:
+    """Columns of text as one list of cells per row."""
+    places = np.arange(len(columns) * len(columns[0])).reshape(len(columns), -1).T.ravel()
+    offsets = np.arange(len(columns[0]) + 1, dtype=np.int32) * len(columns)
+    return pa.ListArray.from_arrays(offsets, pa.concat_arrays(columns).take(places))
+
+
+def _require_utf8(source: pa.NativeFile) -> None:
+    """Arrow would not check the records that it sets aside."""
+    decoder = codecs.getincrementaldecoder("utf-8")()
+    source.seek(0)
+    while part := source.read(CSV_BLOCK_BYTES):
+        decoder.decode(part)
+    decoder.decode(b"", final=True)
 
 
-def workbook_rows(content: bytes) -> Rows:
+def _workbook_rows(source: pa.NativeFile) -> Iterator[tuple[int, list[str | None]]]:
     """The first sheet, in the workbook's own order, streamed row by row."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+    with zipfile.ZipFile(source) as archive:
         book = ElementTree.fromstring(archive.read("xl/workbook.xml"))
         space = book.tag.removesuffix("workbook")
         parts = _parts(archive)

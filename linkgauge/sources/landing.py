@@ -1,7 +1,7 @@
 """Drop folders as tables of files.
 
-A table of files has ``file_path``, ``file_name``, ``modified_at``, ``size_bytes`` and ``content``. It comes from
-a real folder or from a landing table in which an upstream collector has packed many small files.
+A table of files has ``file_path``, ``file_name``, ``modified_at`` and ``size_bytes``. It lists a real folder, or
+comes with ``content`` from a landing table in which an upstream collector has packed many small files.
 """
 
 from __future__ import annotations
@@ -10,59 +10,63 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from linkgauge.errors import InputError
-from linkgauge.execution import small_frame
+from linkgauge.execution import scratch_folder, small_frame
 from linkgauge.functions.text import base_name
 from linkgauge.functions.times import utc_instant
 from linkgauge.sources import filesystem
+from linkgauge.sources.formats import can_open
 
 LANDING_SCHEMA = "file_path string, modified_at timestamp_ntz, content binary"
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+MAX_ROW_BYTES = 1024**3
 REPORT_EXTENSIONS = (".xlsx", ".xls", ".csv")
 SIGNATURE = ("file_name", "mtime_s", "size_bytes")
 
 
 def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files directly in a real folder. Their bytes are read only if ``content`` is used."""
-    scanned = _direct_children(spark, spark.read, folder)
-    passed_over = small_frame(spark, filesystem.unscanned_files(spark, folder), "path string, ms long, length long")
-    passed_over = passed_over.withColumns(
-        {"modificationTime": F.timestamp_millis("ms"), "content": F.when(F.col("length") == 0, F.lit(b""))}
-    )
-    return scanned.unionByName(_as_files(passed_over))
-
-
-def stream_folder(spark: SparkSession, reader: DataStreamReader, folder: str) -> DataFrame:
-    """Each non-empty file that lands directly in a real folder, once. A file that is rewritten does not come again."""
-    return _direct_children(spark, reader.schema(BINARY_FILE_SCHEMA), folder)
-
-
-def scan_file(spark: SparkSession, path: str) -> DataFrame:
-    """A table of one file."""
-    return _as_files(spark.read.format("binaryFile").load(path))
-
-
-def _direct_children(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The files directly in a real folder, or one file, without ``content``. Listing them opens none."""
     if not filesystem.exists(spark, folder):
         raise InputError(f"there is no folder {folder}")
-    # A recursive lookup keeps a subfolder such as "year=2025" from being taken for the table's only partition.
-    scan = reader.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    own_path = F.concat(F.lit(filesystem.uri(spark, folder).rstrip("/") + "/"), "_metadata.file_name")
-    return _as_files(scan.where(F.col("_metadata.file_path") == own_path))
-
-
-def _as_files(scan: DataFrame) -> DataFrame:
-    return scan.select(
-        F.col("path").alias("file_path"),
-        base_name(F.col("path")).alias("file_name"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length").alias("size_bytes"),
-        "content",
-    )
+    listed = small_frame(spark, filesystem.list_files(spark, folder), "file_path string, ms long, size_bytes long")
+    name, modified = base_name(F.col("file_path")), F.timestamp_millis("ms")
+    return listed.select("file_path", name.alias("file_name"), modified.alias("modified_at"), "size_bytes")
+
+
+def with_content(files: DataFrame) -> DataFrame:
+    """``file_path``, ``file_name`` and ``content`` of exactly these files, read on the executors.
+
+    Spark cannot read a file that is named ``_...`` or is too large for a row. Its ``content`` is null, which tells the
+    task to stream it from its path. On a store that only Spark can reach, Spark reads a renamed copy instead.
+    """
+    if "content" in files.columns:
+        return files.select("file_path", "file_name", "content")
+    spark, size, name = files.sparkSession, F.col("size_bytes"), F.col("file_name")
+    # Like any file scan of Spark's, this one is planned on the driver from the list of its files.
+    is_scanned = (size > 0) & (size <= MAX_ROW_BYTES) & ~name.rlike("^[_.]")
+    listed = files.select("file_path", "file_name", size, is_scanned).collect()
+    paths = [path for path, _, _, scanned in listed if scanned]
+    empty = [(path, name, b"") for path, name, size, _ in listed if not size]
+    streamed = [(path, name, None) for path, name, size, scanned in listed if size and not scanned]
+    scans = [filesystem.scan_bytes(spark, paths).select("path", base_name(F.col("path")), "content")]
+    if streamed and not can_open(streamed[0][0]):
+        fitting = {path for path, _, size, _ in listed if size <= MAX_ROW_BYTES}
+        scans.append(_scan_copies(spark, [path for path, _, _ in streamed if path in fitting]))
+        streamed = [entry for entry in streamed if entry[0] not in fitting]
+    others = small_frame(spark, empty + streamed, "file_path string, file_name string, content binary")
+    return reduce(lambda found, scan: found.union(scan), scans, others)
+
+
+def _scan_copies(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    folder = scratch_folder(spark, "copies")
+    for number, path in enumerate(paths):
+        filesystem.copy_file(spark, path, f"{folder}/{number}")
+    copies = filesystem.scan_bytes(spark, [f"{folder}/{number}" for number in range(len(paths))])
+    originals = small_frame(spark, enumerate(paths), "number long, file_path string")
+    named = copies.withColumn("number", base_name(F.col("path")).cast("long")).join(originals, "number")
+    return named.select("file_path", base_name(F.col("file_path")), "content")
 
 
 def landed_files(landing: DataFrame, folder: str) -> DataFrame:

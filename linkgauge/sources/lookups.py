@@ -13,7 +13,7 @@ from linkgauge.operators.ordering import ranked
 from linkgauge.schema import SHEET_ROW
 from linkgauge.sources import filesystem
 from linkgauge.sources.decoding import decode_files, lines_of, receipts_of
-from linkgauge.sources.landing import has_extension, scan_file
+from linkgauge.sources.landing import has_extension, scan_folder
 
 LOOKUP_HEADER_ROWS = {".xlsx": 1, ".parquet": 1}
 
@@ -75,7 +75,7 @@ def read_lookup(spark: SparkSession, path: str | None, ordered: bool = False) ->
 
 
 def _read_sheet(spark: SparkSession, path: str) -> DataFrame:
-    decoded = materialize(decode_files(scan_file(spark, path), {".xlsx": 1, ".csv": 1}))
+    decoded = materialize(decode_files(scan_folder(spark, path), {".xlsx": 1, ".csv": 1}))
     receipt = receipts_of(decoded).first()
     if receipt is None or receipt.problem:
         raise InputError(f"cannot read {path}: {receipt.problem if receipt else 'the file is empty'}")

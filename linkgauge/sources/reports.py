@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkgauge.functions.names import snake_case
+from linkgauge.functions.names import extra_name
 from linkgauge.functions.times import report_date
 from linkgauge.operators.quality import enforce
 from linkgauge.schema import EXTRA_COLUMNS, REPORT_DATE, REPORT_HEADERS, REQUIRED_HEADERS, SOURCE_FILE
@@ -16,11 +14,12 @@ from linkgauge.sources.landing import report_files
 
 # The row that holds the header: workbooks start with two title rows.
 HEADER_ROWS = {".xlsx": 3, ".csv": 1}
+MAX_EXTRA_COLUMNS = 1_000
 
 
 def decode_reports(files: DataFrame) -> DataFrame:
     """Lines and receipts of the reports among ``files``."""
-    return decode_files(report_files(files), HEADER_ROWS)
+    return decode_files(report_files(files), HEADER_ROWS, list(REPORT_HEADERS))
 
 
 def staged_lines(decoded: DataFrame) -> DataFrame:
@@ -30,21 +29,29 @@ def staged_lines(decoded: DataFrame) -> DataFrame:
     Values under other headers go into the map ``extra_columns``, so that a new column in one file does not
     change the table's schema.
     """
-    header, cells = F.col("header"), F.col("cells")
     return lines_of(decoded).select(
         F.col("file_name").alias(SOURCE_FILE),
         "line_no",
         report_date(F.col("file_name")).alias(REPORT_DATE),
-        *(_cell_under(header, cells, F.lit(title)).alias(name) for title, name in REPORT_HEADERS.items()),
-        F.map_from_entries(
-            F.transform(_unknown_headers(header), lambda title: F.struct(title, _cell_under(header, cells, title)))
-        ).alias(EXTRA_COLUMNS),
+        *(F.col("cells")[position].alias(name) for position, name in enumerate(REPORT_HEADERS.values())),
+        F.col("extra").alias(EXTRA_COLUMNS),
     )
 
 
-def promote_extra_columns(staged: DataFrame, headers: Sequence[str]) -> DataFrame:
-    """Make ordinary columns of the extra columns that have these headers."""
-    return staged.withColumns({snake_case(title): F.try_element_at(EXTRA_COLUMNS, F.lit(title)) for title in headers})
+def extra_headers(staged: DataFrame) -> list[str]:
+    """The headers of the extra columns that any of the lines has. Lines without the map have none."""
+    if EXTRA_COLUMNS not in staged.columns:
+        return []
+    found = staged.select(F.explode(F.map_keys(EXTRA_COLUMNS))).distinct().take(MAX_EXTRA_COLUMNS + 1)
+    if len(found) > MAX_EXTRA_COLUMNS:
+        raise InputError(f"the reports have over {MAX_EXTRA_COLUMNS} different extra columns; do some lack a header?")
+    return sorted(row[0] for row in found)
+
+
+def promote_extra_columns(staged: DataFrame) -> DataFrame:
+    """Replace the map ``extra_columns`` by a column for each header, named by :func:`extra_name`."""
+    promoted = {extra_name(title): F.try_element_at(EXTRA_COLUMNS, F.lit(title)) for title in extra_headers(staged)}
+    return staged.withColumns(promoted).drop(EXTRA_COLUMNS)
 
 
 def readable_reports(decoded: DataFrame) -> DataFrame:
@@ -60,14 +67,6 @@ def check_headers(files: DataFrame, strict: bool = False) -> DataFrame:
         "file_name",
         F.when(header.isNull(), "unreadable").when(absent == "", "ok").otherwise("incomplete").alias("status"),
         absent.alias("missing_columns"),
-        F.array_size(_unknown_headers(header)).alias("n_unknown"),
+        F.array_size(F.array_except(header, F.lit([*REPORT_HEADERS, None]))).alias("n_unknown"),
     )
     return enforce(findings, F.col("status") == "ok") if strict else findings
-
-
-def _cell_under(header: Column, cells: Column, title: Column) -> Column:
-    return F.get(cells, (F.array_position(header, title) - 1).cast("int"))
-
-
-def _unknown_headers(header: Column) -> Column:
-    return F.array_except(header, F.lit([*REPORT_HEADERS, None]))

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from linkgauge.errors import InputError
-from linkgauge.sources.versions import VERSION, Version, VersionedFolder
+from linkgauge.sources.versions import VERSION, Version, VersionedFolder, merge_schemas, with_version
 
 
 class Snapshots:
@@ -20,25 +21,30 @@ class Snapshots:
 
     def publish(self, table: DataFrame, run_tag: str) -> None:
         """Store ``table`` under the tag. It becomes current in one step, once it is fully written."""
-        self._folder.write(table, run_tag)
+        with self._folder.new_version(run_tag, schema=table.schema.jsonValue()) as version:
+            table.write.parquet(version.path)
 
     def current(self) -> DataFrame:
         """The table that was published last."""
-        return self._folder.read(self._published()[-1:]).drop(VERSION)
+        return self._read(self._published()[-1:])
 
     def tagged(self, run_tag: str) -> DataFrame:
         versions = [version for version in self._published() if version.label == run_tag]
         if not versions:
             raise InputError(f"nothing is published under {run_tag} at {self._folder.path}")
-        return self._folder.read(versions[-1:]).drop(VERSION)
+        return self._read(versions[-1:])
 
     def history(self) -> DataFrame:
         """The rows of all tags, with ``run_tag`` and ``is_current``."""
         published = self._published()
-        rows = self._folder.read(list({version.label: version for version in published}.values()))
+        rows = with_version(self._read(list({version.label: version for version in published}.values())))
         tag = F.regexp_extract(VERSION, "_(.*)", 1)
         return rows.withColumns({"run_tag": tag, "is_current": F.col(VERSION) == published[-1].name}).drop(VERSION)
 
+    def _read(self, versions: list[Version]) -> DataFrame:
+        schemas = (T.StructType.fromJson(self._folder.facts(version)["schema"]) for version in versions)
+        return self._folder.read([version.folder for version in versions], merge_schemas(*schemas))
+
     def _published(self) -> list[Version]:
         published = self._folder.committed()
         if not published:

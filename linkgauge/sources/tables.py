@@ -1,33 +1,48 @@
-"""Parquet tables that grow by batches, at a cost that depends on the batch and not on the table."""
+"""Parquet tables that grow by batches, at a cost that depends on the batch and not on the table's history."""
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from linkgauge.errors import InputError
+from linkgauge.execution import measure
 from linkgauge.functions.names import col
 from linkgauge.operators.joins import lookup_join
-from linkgauge.sources.versions import VERSION, Version, VersionedFolder
+from linkgauge.sources import filesystem
+from linkgauge.sources.versions import VERSION, Version, VersionedFolder, merge_schemas
+
+# This many folders of one month are merged into one, and so in turn are this many merged ones.
+MERGE_FOLDERS = 32
 
-_FULL, _APPEND, _UPSERT = "full", "append", "upsert"
-_KEY_ONLY = "_key_only"
 _MONTH = "table_month"
+_UNDATED = 0
+
+
+class _State(NamedTuple):
+    """All that a write must know of the earlier ones. ``folders`` tells how often each has been merged."""
+
+    folders: dict[str, int]
+    schema: T.StructType
+    token: str | None
 
 
 class BatchTable:
-    """A table that is the sum of its committed batches.
+    """A table whose current rows are exactly those in the folders that its last commit names.
 
-    A batch replaces the whole table, appends to it, or replaces all earlier rows that share a ``key`` with
-    it. Replaced rows are skipped on reading until :meth:`compact` leaves them behind. ``spread_by`` names
-    columns that vary within a key, for tables in which one key can own many rows. With ``time``, a column
-    that the key determines, batches are partitioned by month.
+    A batch replaces the whole table, appends to it, or replaces all earlier rows that share a ``key`` with it, by
+    rewriting just the folders that hold such rows. ``spread_by`` names columns that vary within a key, for tables
+    in which one key can own many rows. With ``time``, a column that the key determines, there is a folder per month.
 
-    A write returns the rows that it wrote, as read back. It may carry a ``token``: a second write with the
-    same token does nothing, which makes a replayed micro-batch harmless.
+    A write returns the rows that it wrote, as read back. It may carry a ``token``: if that is the last one given,
+    the write does nothing, which makes a replayed micro-batch harmless. Rows that are ``by_month`` already, as those
+    read from such a table are, need no shuffle to keep the number of files down.
     """
 
     def __init__(
@@ -45,86 +60,121 @@ class BatchTable:
         self._time = time
 
     def exists(self) -> bool:
-        return self._folder.newest() is not None
-
-    def has_token(self, token: str) -> bool:
-        return self._written_with(token) is not None
+        return self.last_version() is not None
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        return self._write(rows, _FULL, None)
+    def last_version(self) -> Version | None:
+        return self._folder.newest()
 
-    def append(self, rows: DataFrame, token: str | None = None) -> DataFrame:
-        return self._write(rows, _APPEND, token)
+    def has_token(self, token: str) -> bool:
+        return self._state().token == token
 
-    def upsert(self, rows: DataFrame, emptied: DataFrame | None = None, token: str | None = None) -> DataFrame:
-        """Replace the stored rows of every key in ``rows`` or in ``emptied``, a table of keys alone."""
-        if not self._key:
-            raise ValueError(f"{self.path} was opened without a key")
-        if emptied is not None:
-            rows = rows.unionByName(emptied.withColumn(_KEY_ONLY, F.lit(True)), allowMissingColumns=True)
-        return self._write(rows, _UPSERT, token)
+    def folders(self) -> list[str]:
+        """Where the current rows are, relative to the table's path."""
+        return list(self._state().folders)
 
     def read(self, months: tuple[date, date] | None = None) -> DataFrame:
         """The current rows. Given ``months``, only those from the first date's month to the last's, and the undated."""
-        return self.read_with_versions(months).drop(VERSION)
-
-    def read_with_versions(self, months: tuple[date, date] | None = None) -> DataFrame:
-        """The rows of :meth:`read`, each with the ``table_version`` that wrote it."""
-        live = self.live_versions()
-        if not live:
+        folders, schema, _ = self._state()
+        if not schema:
             raise InputError(f"there is no table at {self.path}")
-        rows = self._folder.read(live)
         if months:
             first, last = (day.year * 100 + day.month for day in months)
-            rows = rows.where(F.col(_MONTH).isNull() | F.col(_MONTH).between(first, last))
-        upserts = [version.name for version in live[1:] if version.label.startswith(_UPSERT)]
-        if upserts:
-            if not self._key:
-                raise ValueError(f"{self.path} holds upserts, so it must be opened with its key")
-            latest = rows.where(F.col(VERSION).isin(upserts)).groupBy(self._key).agg(F.max(VERSION).alias("_latest"))
-            rows = lookup_join(rows, latest, self._key, self._spread_by)
-            rows = rows.where(F.col("_latest").isNull() | (F.col(VERSION) >= F.col("_latest"))).drop("_latest")
-        return _data_of(rows)
+            folders = [folder for folder in folders if _month(folder) == _UNDATED or first <= _month(folder) <= last]
+        return self._folder.read(list(folders), schema)
 
-    def compact(self) -> None:
-        """Rewrite the current rows as one batch, so that reading is a plain scan again."""
-        self.replace(self.read())
+    def replace(self, rows: DataFrame, by_month: bool = False) -> DataFrame:
+        version, folders = self._store(rows, "full", by_month)
+        self._commit(version, _State(dict.fromkeys(folders, 1), rows.schema, self._state().token))
+        return self._folder.read(folders, rows.schema)
+
+    def append(self, rows: DataFrame, token: str | None = None) -> DataFrame:
+        return self._add(rows, None, token, by_month=False)
+
+    def upsert(
+        self, rows: DataFrame, emptied: DataFrame | None = None, token: str | None = None, by_month: bool = False
+    ) -> DataFrame:
+        """Replace the stored rows of every key in ``rows`` or in ``emptied``, a table of keys alone."""
+        if not self._key:
+            raise ValueError(f"{self.path} was opened without a key")
+        return self._add(rows, rows.select(self._key).limit(0) if emptied is None else emptied, token, by_month)
 
-    def live_versions(self) -> list[Version]:
-        """The committed batches from the last full one on."""
-        committed = self._folder.committed()
-        start = max((index for index, version in enumerate(committed) if version.label == _FULL), default=0)
-        return committed[start:]
+    def compact(self) -> None:
+        """Merge the folders of each month that has more than one."""
+        state = self._state()
+        per_month = Counter(map(_month, state.folders))
+        if scattered := [folder for folder in state.folders if per_month[_month(folder)] > 1]:
+            self._commit(*self._rewrite(state, scattered, self._folder.read(scattered, state.schema), merges=1))
 
     def obsolete_paths(self) -> list[str]:
         """Folders that no read needs any more, for a retention job to clear. The library itself keeps them."""
-        live = self.live_versions()
-        newest = live[-1].number if live else 0
-        return [version.path for version in self._folder.started() if version.number < newest and version not in live]
-
-    def _written_with(self, token: str) -> Version | None:
-        attempts = (version for version in self._folder.started() if version.label.partition("-")[2] == token)
-        return next(filter(self._folder.is_committed, attempts), None)
-
-    def _write(self, rows: DataFrame, kind: str, token: str | None) -> DataFrame:
-        if kind != _FULL:
-            self._require_stored_types(rows)
-        if self._time:
-            rows = rows.withColumn(_MONTH, F.year(col(self._time)) * 100 + F.month(col(self._time)))
-        version = self._written_with(token) if token else None
-        if version is None:
-            version = self._folder.write(rows, f"{kind}-{token}" if token else kind, [_MONTH] if self._time else [])
-        return _data_of(self._folder.read([version])).drop(VERSION)
-
-    def _require_stored_types(self, rows: DataFrame) -> None:
-        """A batch may add columns. One that changed a column's type would leave the table unreadable."""
-        fields = self._folder.fields(self.live_versions())
-        stored = {name: field.dataType.simpleString() for name, field in fields.items()}
-        changed = [name for name, kind in rows.dtypes if stored.get(name, kind) != kind]
-        if changed:
+        newest, needed = self.last_version(), {folder.partition("/")[0] for folder in self.folders()}
+        earlier = [version for version in self._folder.started() if newest and version.number < newest.number]
+        return [version.path for version in earlier if version.folder not in needed]
+
+    def _add(self, rows: DataFrame, emptied: DataFrame | None, token: str | None, by_month: bool) -> DataFrame:
+        state = self._state()
+        if token and token == state.token:
+            return self._folder.read([], rows.schema)
+        # A batch may add columns. One that changed a column's type would leave the table unreadable.
+        stored = {field.name: field.dataType.simpleString() for field in state.schema}
+        if changed := [name for name, kind in rows.dtypes if stored.get(name, kind) != kind]:
             raise InputError(f"{self.path} holds other types in columns: {', '.join(changed)}")
 
+        version, folders = self._store(rows, "batch", by_month)
+        written = self._folder.read(folders, rows.schema)
+        if emptied is not None and state.folders:
+            version, state = self._remove_keys(state, written, emptied, folders) or (version, state)
+        schema = merge_schemas(state.schema, rows.schema)
+        state = _State(state.folders | dict.fromkeys(folders, 0), schema, token or state.token)
+        peers = Counter((_month(folder), merges) for folder, merges in state.folders.items())
+        if crowded := [name for name, merges in state.folders.items() if peers[_month(name), merges] >= MERGE_FOLDERS]:
+            version, state = self._rewrite(state, crowded, self._folder.read(crowded, schema), merges=1)
+        self._commit(version, state)
+        return written
+
+    def _remove_keys(
+        self, state: _State, written: DataFrame, emptied: DataFrame, new_folders: Sequence[str]
+    ) -> tuple[Version, _State] | None:
+        """Rewrite the folders that hold a written or emptied key. A written key can lie only in the months written."""
+        months = set(map(_month, new_folders if emptied.isEmpty() else state.folders))
+        stored = self._folder.read([folder for folder in state.folders if _month(folder) in months], state.schema)
+        keys = measure(written.select(self._key).union(emptied).distinct().withColumn("_replaced", F.lit(True)))
+        placed = stored.withColumn("_folder", F.regexp_extract("_metadata.file_path", f".*/({VERSION}=.*)/", 1))
+        hits = lookup_join(placed, keys, self._key, self._spread_by).where("_replaced")
+        stale = [row[0] for row in hits.select("_folder").distinct().collect()]
+        if not stale:
+            return None
+        marked = lookup_join(self._folder.read(stale, state.schema), keys, self._key, self._spread_by)
+        return self._rewrite(state, stale, marked.where(F.col("_replaced").isNull()).drop("_replaced"), merges=0)
+
+    def _rewrite(self, state: _State, old: Sequence[str], rows: DataFrame, merges: int) -> tuple[Version, _State]:
+        version, folders = self._store(rows, "rewrite", by_month=True)
+        kept = {folder: count for folder, count in state.folders.items() if folder not in old}
+        return version, state._replace(folders=kept | dict.fromkeys(folders, max(map(state.folders.get, old)) + merges))
+
+    def _store(self, rows: DataFrame, label: str, by_month: bool) -> tuple[Version, list[str]]:
+        version = self._folder.start(label)
+        if not self._time:
+            rows.write.parquet(version.path)
+            return version, [version.folder]
+        time = col(self._time)
+        dated = rows.withColumn(_MONTH, F.coalesce(F.year(time) * 100 + F.month(time), F.lit(_UNDATED)))
+        (dated if by_month else dated.hint("rebalance", _MONTH)).write.partitionBy(_MONTH).parquet(version.path)
+        months = filesystem.children(rows.sparkSession, version.path, f"{_MONTH}=*")
+        return version, [f"{version.folder}/{month}" for month in months]
+
+    def _state(self) -> _State:
+        version = self.last_version()
+        if version is None:
+            return _State({}, T.StructType(), None)
+        facts = self._folder.facts(version)
+        folders = dict(zip(facts["folders"], facts["merges"], strict=True))
+        return _State(folders, T.StructType.fromJson(facts["schema"]), facts["token"])
+
+    def _commit(self, version: Version, state: _State) -> None:
+        folders, schema, token = state
+        self._folder.commit(version, list(folders), merges=[*folders.values()], token=token, schema=schema.jsonValue())
+
 
-def _data_of(stored: DataFrame) -> DataFrame:
-    rows = stored.where(F.col(_KEY_ONLY).isNull()) if _KEY_ONLY in stored.columns else stored
-    return rows.drop(_KEY_ONLY, _MONTH)
+def _month(folder: str) -> int:
+    return int(folder.partition(f"/{_MONTH}=")[2] or _UNDATED)

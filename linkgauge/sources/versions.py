@@ -1,8 +1,11 @@
 """All-or-nothing writes on a plain file system.
 
-Each write goes to a new numbered folder and counts only once a marker file stands in it. Nothing is ever
+Each write goes to a new numbered folder and counts only once a marker file stands in it. No data is ever
 overwritten or deleted, so a job can stop anywhere and a reader never sees half a write. One job at a time
 may write to a folder.
+
+The marker names all folders that are current after its write, and is copied to ``_current.json`` beside the
+versions. Any tool can read those folders as ordinary Parquet or CSV, and finds every row exactly once.
 """
 
 from __future__ import annotations
@@ -11,16 +14,17 @@ import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkgauge.sources import filesystem
 
 VERSION = "table_version"
 MARKER = "_COMMITTED"
-SCHEMA_FILE = "_schema.json"
+CURRENT = "_current.json"
 FOLDER_NAME = re.compile(rf"{VERSION}=(?P<number>[0-9]{{9}})_(?P<label>[\w.-]+)", re.ASCII)
 
 
@@ -34,6 +38,10 @@ class Version(NamedTuple):
         """What the ``table_version`` column holds. Names sort in the order of writing."""
         return f"{self.number:09d}_{self.label}"
 
+    @property
+    def folder(self) -> str:
+        return f"{VERSION}={self.name}"
+
 
 @dataclass(frozen=True)
 class VersionedFolder:
@@ -42,44 +50,60 @@ class VersionedFolder:
 
     def committed(self) -> list[Version]:
         """The finished versions, oldest first."""
-        return list(filter(self.is_committed, self.started()))
+        return list(filter(self._is_committed, self.started()))
 
     def newest(self) -> Version | None:
         """The last finished version, if there is one."""
-        return next(filter(self.is_committed, reversed(self.started())), None)
-
-    def is_committed(self, version: Version) -> bool:
-        return filesystem.exists(self.spark, f"{version.path}/{MARKER}")
+        return next(filter(self._is_committed, reversed(self.started())), None)
 
     def started(self) -> list[Version]:
-        """All versions, finished or not."""
+        """All versions, finished or not, from one listing."""
         matches = map(FOLDER_NAME.fullmatch, filesystem.children(self.spark, self.path, f"{VERSION}=*"))
         return [Version(int(match["number"]), match["label"], f"{self.path}/{match[0]}") for match in matches if match]
 
-    @contextmanager
-    def new_version(self, label: str) -> Iterator[Version]:
-        """Yield a folder to fill. It is committed if the block ends without an error."""
+    def start(self, label: str) -> Version:
+        """The next folder to fill."""
         number = max((version.number for version in self.started()), default=0) + 1
         folder = f"{VERSION}={number:09d}_{label}"
         if not FOLDER_NAME.fullmatch(folder):
             raise ValueError(f"a label may hold only ASCII letters, digits, '_', '.' and '-', unlike {label!r}")
-        version = Version(number, label, f"{self.path}/{folder}")
+        return Version(number, label, f"{self.path}/{folder}")
+
+    def commit(self, version: Version, folders: Sequence[str], **facts: Any) -> None:
+        """Finish a version and make ``folders``, which are relative to this one, the current ones."""
+        for path in (f"{version.path}/{MARKER}", f"{self.path}/{CURRENT}"):
+            filesystem.write_json(self.spark, path, {"folders": list(folders), **facts})
+
+    def facts(self, version: Version) -> dict[str, Any]:
+        """What a finished version was committed with."""
+        return filesystem.read_json(self.spark, f"{version.path}/{MARKER}")
+
+    @contextmanager
+    def new_version(self, label: str, **facts: Any) -> Iterator[Version]:
+        """Yield a folder to fill. It becomes the only current one if the block ends without an error."""
+        version = self.start(label)
         yield version
-        filesystem.write_text(self.spark, f"{version.path}/{MARKER}", "")
-
-    def write(self, frame: DataFrame, label: str, partition_by: Sequence[str] = ()) -> Version:
-        """Commit ``frame`` as a new Parquet version."""
-        with self.new_version(label) as version:
-            frame.write.partitionBy(*partition_by).parquet(version.path)
-            filesystem.write_json(self.spark, f"{version.path}/{SCHEMA_FILE}", frame.schema.jsonValue())
-        return version
-
-    def read(self, versions: Sequence[Version]) -> DataFrame:
-        """One scan over the versions, with every column that any of them has, and ``table_version``."""
-        reader = self.spark.read.schema(T.StructType(list(self.fields(versions).values())).add(VERSION, "string"))
-        return reader.option("basePath", self.path).parquet(*(version.path for version in versions))
-
-    def fields(self, versions: Sequence[Version]) -> dict[str, T.StructField]:
-        """The columns that the versions were written with, by name."""
-        schemas = (filesystem.read_json(self.spark, f"{version.path}/{SCHEMA_FILE}") for version in versions)
-        return {field.name: field for schema in schemas for field in T.StructType.fromJson(schema)}
+        self.commit(version, [version.folder], **facts)
+
+    def read(self, folders: Sequence[str], schema: T.StructType) -> DataFrame:
+        """One plain Parquet scan over folders that are relative to this one."""
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+    def _is_committed(self, version: Version) -> bool:
+        return filesystem.exists(self.spark, f"{version.path}/{MARKER}")
+
+
+def with_version(scan: DataFrame) -> DataFrame:
+    """Add the ``table_version`` in which each row of a :meth:`VersionedFolder.read` lies."""
+    return scan.withColumn(VERSION, F.regexp_extract("_metadata.file_path", f".*/{VERSION}=([^/]+)", 1))
+
+
+def merge_schemas(*schemas: T.StructType) -> T.StructType:
+    """Every column that any of the schemas has."""
+    return T.StructType(list({field.name: field for schema in schemas for field in schema}.values()))
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """A stored Parquet table as any other tool would read it, through ``_current.json`` alone."""
+    record = filesystem.read_json(spark, f"{path}/{CURRENT}")
+    return VersionedFolder(spark, path).read(record["folders"], T.StructType.fromJson(record["schema"]))

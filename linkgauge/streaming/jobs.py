@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from linkgauge.config import DECISION_THRESHOLD, check_decision_threshold
@@ -23,6 +23,8 @@ from linkgauge.operators.enrichment import SiteDirectory
 from linkgauge.plans.label_tables import NodeLabels
 from linkgauge.plans.staging import StagingArea
 from linkgauge.schema import RISK_PREDICTION, RISK_PROBABILITY
+from linkgauge.sources.landing import scan_folder
+from linkgauge.sources.ledger import Ledger, open_pending, pending_reports
 from linkgauge.sources.tables import BatchTable
 
 
@@ -35,6 +37,27 @@ def stage_arriving_files(files: DataFrame, area: StagingArea, interval: str | No
     return _start(files, area.lines, stage, interval)
 
 
+def stage_drop_folder(
+    spark: SparkSession, folder: str, area: StagingArea, interval: str | None = None
+) -> StreamingQuery:
+    """Stage the reports of a real folder as they land or are rewritten.
+
+    Spark's file stream never shows files that are empty or named ``_...``. So a clock drives this stream, and each
+    tick merges in what its own ledger lacks. A tick that is replayed replaces the lines that it wrote.
+    """
+    ledger = Ledger(spark, f"{area.lines.path}/stream_ledger")
+
+    def stage(*_: object) -> None:
+        files = scan_folder(spark, folder)
+        pending = pending_reports(files, ledger.signatures())
+        if not pending.isEmpty():
+            area.merge(open_pending(files, pending))
+            ledger.commit(pending)
+
+    clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return _start(clock, area.lines, stage, interval)
+
+
 def enrich_arriving_lines(
     lines: DataFrame, directory: Callable[[], SiteDirectory], enriched: BatchTable, interval: str | None = None
 ) -> StreamingQuery:

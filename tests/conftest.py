@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import Future, ThreadPoolExecutor
+from unittest import mock
 
 import pytest
 
@@ -29,13 +30,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def data_root() -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.skip("TEST_DATA_DIR must name the folder that holds sf0.001 and sf0.01")
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def small_data_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def data_dir(data_root) -> str:
+    return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def small_data_dir(data_root) -> str:
+    return os.path.join(data_root, "sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -73,3 +81,16 @@ def tiny_ranges(monkeypatch):
     """Make a handful of rows span many ranges, as a large table would."""
     monkeypatch.setattr(ordering, "MIN_RANGE_ROWS", 5)
     monkeypatch.setattr(ordering, "SAMPLES_PER_RANGE", 3)
+
+
+@pytest.fixture
+def count_jvm_calls(spark):
+    """How often an action calls into the JVM, leaving out the release of objects, which comes when it will."""
+
+    def count(action) -> int:
+        client = spark.sparkContext._gateway._gateway_client
+        with mock.patch.object(client, "send_command", wraps=client.send_command) as sent:
+            action()
+        return sum(not call.args[0].startswith("m\n") for call in sent.call_args_list)
+
+    return count

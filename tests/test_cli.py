@@ -43,11 +43,12 @@ def test_from_spreadsheets_to_features(spark, tmp_path, run):
     assert run("load", input="drop", output="warehouse", **lists) == 1
     assert run("refresh-master", sheets="monthly", output="out", **site_lists) == 0
     assert run("convert-lookups", input="lists", output="out") == 0
-    assert run("check-headers", input="lists") == 1
-    assert run("check-headers", input="drop") == 0
+    assert run("check-headers", input="lists", output="out") == 1
+    assert run("check-headers", input="drop", output="out") == 0
     assert run("stage", input="drop", output="out") == 0
     assert run("transform", input="out", output="out", traffic="out/staging", **lists) == 0
     assert run("load", input="drop", output="warehouse", **lists) == 0
+    assert run("update-sites", output="warehouse", **lists) == 0
     assert run("compact", output="warehouse") == 0
 
     names = converted_list(BatchTable(spark, f"{tmp_path}/out/lookups").read(), "names.xlsx")

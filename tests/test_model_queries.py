@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from linkgauge.queries import labels_sql, models, preparation_sql, streams, traffic, traffic_sql
+from linkgauge.queries import labels_sql, models, preparation_sql, streams, tables_sql, traffic, traffic_sql
 from linkgauge.schema import LABEL
 from tests import brute_force
 from tests.compare import assert_same_rows
@@ -19,6 +19,7 @@ QUERIES = (
     models.fit_logistic,
     models.rescore_holdout,
     models.score_batch,
+    models.backtest_risk_model,
     models.artifact_checks,
     streams.stream_score_readings,
     traffic.node_watchlist,
@@ -75,6 +76,24 @@ def test_logistic_probabilities_are_those_of_the_exact_minimiser(results, databa
     assert ranked.importance.tolist() == pytest.approx(weights[ranked.feature].tolist(), abs=0.02)
 
 
+def test_each_month_is_scored_by_a_model_of_the_labels_that_were_final(results, database):
+    expected = f"""
+        WITH {tables_sql.LABELS},
+        months AS (
+            SELECT month_start, count(*) AS n_train
+            FROM (SELECT DISTINCT date_trunc('month', fecha_archivo)::DATE AS month_start FROM features)
+            JOIN features ON fecha_archivo < month_start - INTERVAL 30 DAY
+            GROUP BY month_start HAVING count(DISTINCT {LABEL}) = 2)
+        SELECT row_id, month_start, n_train, {LABEL},
+               {LABEL} = 0 AND fecha_archivo + INTERVAL 30 DAY > (SELECT max(fecha_archivo) FROM features)
+        FROM features JOIN months ON month_start = date_trunc('month', fecha_archivo)"""
+    replayed = results[models.backtest_risk_model].result()
+    assert_same_rows(replayed.select(replayed.columns[:5]), database.sql(expected).fetchall())
+    scored = replayed.where("NOT is_censored").toPandas()
+    assert (scored.predicted_risk == (scored.predicted_probability >= 0.7)).all()
+    assert brute_force.roc_area(scored.actual, scored.predicted_probability) >= 0.75
+
+
 def test_each_model_lists_fifteen_features_by_falling_importance(results):
     ranked = results[models.feature_importance].result().toPandas().sort_values("rank_no")
     assert ranked.model.nunique() == 3

@@ -5,17 +5,23 @@ from __future__ import annotations
 import contextlib
 import io
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame
 
 from linkgauge.execution import small_frame
-from linkgauge.ml.preparation import Preparation
+from linkgauge.ml.classifiers import Classifier, TrainingSet
+from linkgauge.ml.preparation import FEATURES, Preparation
 from linkgauge.operators.enrichment import enrich_lines
-from linkgauge.queries import evaluation, labels
+from linkgauge.plans.features import load_readings
+from linkgauge.plans.transform import transform_traffic
+from linkgauge.queries import evaluation, labels, parsing, profiling
 from linkgauge.queries.tables import current_master, history, table
+from linkgauge.schema import LABEL
 from linkgauge.sources.landing import scan_folder
 from linkgauge.sources.ledger import LEDGER_SCHEMA, open_pending
+from linkgauge.sources.reports import decode_reports
 
 SHUFFLE = re.compile(r"(?<!Broadcast)(?<!Reused)Exchange ")
 
@@ -70,7 +76,49 @@ def test_all_text_features_share_one_broadcast(spark, small_data_dir):
     assert plan_of(encoded).count("ReusedExchange") == 2
 
 
-def test_old_files_are_pruned_before_they_are_opened(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("Servicio\n")
-    opened = open_pending(scan_folder(spark, str(tmp_path)), small_frame(spark, [("a.csv", 100, 9)], LEDGER_SCHEMA))
-    assert "GreaterThanOrEqual(modificationTime" in plan_of(opened, "formatted")
+def test_one_old_pending_file_opens_no_other(spark, tmp_path):
+    for name in ("old.csv", "loaded.csv"):
+        (tmp_path / name).write_text("Servicio\n")
+    opened = open_pending(scan_folder(spark, str(tmp_path)), small_frame(spark, [("old.csv", 100, 9)], LEDGER_SCHEMA))
+    assert decode_reports(opened).inputFiles() == [(tmp_path / "old.csv").as_uri()]
+
+
+def test_listing_and_opening_a_folder_costs_no_call_per_file(spark, tmp_path, count_jvm_calls):
+    def calls_for(n_files: int) -> int:
+        for number in range(n_files):
+            (tmp_path / f"{number}.csv").write_text("Servicio\n")
+        return count_jvm_calls(lambda: decode_reports(scan_folder(spark, str(tmp_path))))
+
+    few = calls_for(3)
+    assert calls_for(300) <= 1.1 * few
+
+
+def test_opening_a_loaded_table_neither_shuffles_nor_copies_it(spark, small_data_dir, tmp_path):
+    written = transform_traffic(spark, small_data_dir, str(tmp_path)).model_ready
+    readings = load_readings(spark, f"{tmp_path}/model_ready")
+    assert not SHUFFLE.search(plan_of(readings))
+    assert sorted(readings.inputFiles()) == sorted(written.inputFiles())
+    assert readings.select("row_id").distinct().count() == written.count()
+    assert len(written.inputFiles()) == len(list(tmp_path.glob("model_ready/*/table_month=*")))
+
+
+@pytest.mark.parametrize("query", [parsing.approx_cardinality, profiling.approx_numeric_summary])
+def test_sketches_are_merged_in_two_levels(spark, small_data_dir, query):
+    plan = plan_of(query(spark, small_data_dir))
+    assert re.search(r"Exchange hashpartitioning\(.*_merge_group#", plan)
+    assert not re.search("SinglePartition|Coalesce", plan)
+
+
+def test_correlations_take_one_scan_and_do_not_multiply_its_rows(spark, small_data_dir):
+    plan = plan_of(profiling.correlation_matrix(spark, small_data_dir))
+    assert plan.count("FileScan") == 1
+    assert "Generate" not in plan.rpartition("Exchange")[2]
+
+
+def test_a_linear_model_is_fitted_on_the_rows_as_stored(spark):
+    prepared = small_frame(spark, [(1, 0, [0.0]), (2, 1, [1.0])], f"row_id long, {LABEL} int, {FEATURES} array<double>")
+    training = TrainingSet(prepared, "row_id")
+    with mock.patch.object(training, "laid_out") as laid_out:
+        Classifier.fit("logistic_regression", training)
+    assert not laid_out.called
+    assert not SHUFFLE.search(plan_of(training.as_stored()))

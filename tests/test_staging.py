@@ -14,14 +14,20 @@ from pyspark.sql import functions as F
 
 from linkgauge.errors import InputError, QualityError
 from linkgauge.execution import small_frame
-from linkgauge.plans.staging import stage_folder
+from linkgauge.functions.names import extra_name
+from linkgauge.operators import quality
+from linkgauge.plans.master_refresh import read_sheets
+from linkgauge.plans.staging import StagingArea, check_folder, stage_folder
 from linkgauge.queries import files as queries
 from linkgauge.queries.streams import stream_stage_files
 from linkgauge.schema import REPORT_COLUMNS, REPORT_HEADERS
-from linkgauge.sources import decoding
+from linkgauge.sources import decoding, formats
+from linkgauge.sources import landing as landing_module
 from linkgauge.sources.landing import SIGNATURE, landed_files, manifest, scan_folder
 from linkgauge.sources.ledger import LEDGER_SCHEMA
 from linkgauge.sources.reports import check_headers, promote_extra_columns
+from linkgauge.sources.tables import BatchTable
+from linkgauge.streaming.jobs import stage_drop_folder
 from tests import brute_force
 from tests.builders import REPORT_HEADER, csv_report, landing, workbook
 from tests.compare import assert_same_rows
@@ -35,6 +41,7 @@ REPORTS = {
     "reordered.csv": (
         b'\xef\xbb\xbfReceived Percent Utilization,Servicio,Servicio\r\n"7,5"," a\r\n""b""\\",x\r\n,,\r\n,,,y\r\n'
     ),
+    "_zona [1].csv": csv_report("N8,2 %,1"),
     "header_only.csv": csv_report(),
     "empty.csv": b"",
     "bad_end.csv": csv_report(*["N1,1,1"] * 20_000) + b"\xff",
@@ -44,15 +51,19 @@ REPORTS = {
     "notes.txt": b"x",
     "year=2025/inner.csv": csv_report("N9,1,1"),
 }
-LISTED = [BOOK, "reordered.csv", "header_only.csv", "empty.csv", "bad_end.csv", "old.xls"]
+LISTED = [BOOK, "reordered.csv", "_zona [1].csv", "header_only.csv", "empty.csv", "bad_end.csv", "old.xls"]
 BOOK_LINES = [(BOOK, 1, "N1", "5 %"), (BOOK, 2, "N1", "5 %")]
-CSV_LINES = [("reordered.csv", 1, ' a\r\n"b"\\', "7,5"), ("reordered.csv", 2, None, None)]
+CSV_LINES = [
+    ("reordered.csv", 1, ' a\r\n"b"\\', "7,5"),
+    ("reordered.csv", 2, None, None),
+    ("_zona [1].csv", 1, "N8", "2 %"),
+]
 
 
 @pytest.fixture(scope="module")
 def drop_folder(tmp_path_factory):
     folder = tmp_path_factory.mktemp("drop") / "tráfico nuevo"
-    for name, content in {**REPORTS, "_draft.csv": csv_report("N9,1,1")}.items():
+    for name, content in REPORTS.items():
         (folder / name).parent.mkdir(exist_ok=True)
         (folder / name).write_bytes(content)
         os.utime(folder / name, (1_000.75, 1_000.75))
@@ -86,19 +97,63 @@ def tables(spark, tmp_path_factory) -> str:
 
 
 def test_a_real_folder_lists_even_the_files_that_scans_skip(spark, drop_folder):
-    expected = [(name, 1_000, (drop_folder / name).stat().st_size) for name in [*LISTED, "_draft.csv"]]
+    expected = [(name, 1_000, (drop_folder / name).stat().st_size) for name in LISTED]
     assert_same_rows(manifest(scan_folder(spark, str(drop_folder))).select(*SIGNATURE), expected)
 
 
 def test_staging_a_real_folder_replaces_the_table_and_reports_rejects(spark, drop_folder, tmp_path, caplog):
     stage_folder(spark, str(drop_folder / "year=2025"), str(tmp_path))
     area = stage_folder(spark, str(drop_folder), str(tmp_path))
-    staged = promote_extra_columns(area.lines.read(), ["Latencia"])
+    staged = promote_extra_columns(area.lines.read())
     assert_same_rows(staged.select(*SHOWN), BOOK_LINES + CSV_LINES)
-    assert_same_rows(staged.select("fecha_archivo", "latencia").dropna(), [(datetime(2025, 9, 7), "3 ms")])
+    assert_same_rows(staged.select("fecha_archivo", extra_name("Latencia")).dropna(), [(datetime(2025, 9, 7), "3 ms")])
     rejected = {row.file_name for row in area.rejected.read().collect()}
-    assert rejected == {"empty.csv", "bad_end.csv", "old.xls", "_draft.csv"}
-    assert "4 files were rejected" in caplog.text
+    assert rejected == {"empty.csv", "bad_end.csv", "old.xls"}
+    assert "3 files were rejected" in caplog.text
+
+
+def test_files_too_large_for_a_row_are_streamed_from_their_paths(spark, drop_folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing_module, "MAX_ROW_BYTES", 0)
+    assert_same_rows(
+        stage_folder(spark, str(drop_folder), str(tmp_path)).lines.read().select(*SHOWN), BOOK_LINES + CSV_LINES
+    )
+
+
+def test_a_store_that_only_spark_can_reach_loses_no_report(spark, drop_folder, tmp_path):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.drop.link./in", drop_folder.parent.as_uri())
+    area = stage_folder(spark, f"viewfs://drop/in/{drop_folder.name}", str(tmp_path))
+    assert_same_rows(area.lines.read().select(*SHOWN), BOOK_LINES + CSV_LINES)
+
+
+def test_a_folder_stream_loses_no_report_and_follows_rewrites(spark, tmp_path):
+    drop, area = tmp_path / "drop", StagingArea(spark, f"{tmp_path}/out")
+    drop.mkdir()
+    deliveries = [
+        {"a.csv": csv_report("N1,1,1"), "empty.csv": b""},
+        {"_b.csv": csv_report("N2,2,1")},
+        {},
+        {"a.csv": csv_report("N33,3,1")},
+    ]
+    for delivery in deliveries:
+        for name, content in delivery.items():
+            (drop / name).write_bytes(content)
+        stage_drop_folder(spark, str(drop), area).awaitTermination()
+    assert_same_rows(area.lines.read().select(*SHOWN), [("a.csv", 1, "N33", "3"), ("_b.csv", 1, "N2", "2")])
+    assert_same_rows(area.rejected.read().select("file_name", "problem"), [("empty.csv", "the file is empty")])
+
+
+def test_every_finding_and_rejected_workbook_is_stored_however_few_are_quoted(
+    spark, drop_folder, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(quality, "QUOTED_FINDINGS", 1)
+    with pytest.raises(QualityError, match="4 failures in all"):
+        check_folder(spark, str(drop_folder), f"{tmp_path}/out")
+    assert_same_rows(BatchTable(spark, f"{tmp_path}/out/header_findings").read().select("file_name"), zip(LISTED))
+
+    for number in range(decoding.LOGGED_PROBLEMS + 1):
+        (tmp_path / f"{number}.xlsx").write_bytes(b"PK")
+    assert read_sheets(spark, str(tmp_path), f"{tmp_path}/out").isEmpty()
+    assert BatchTable(spark, f"{tmp_path}/out/rejected_sheets").read().count() == decoding.LOGGED_PROBLEMS + 1
 
 
 def test_staging_nothing_fails(spark, tmp_path):
@@ -120,7 +175,7 @@ def test_readers_of_the_landing_table(spark, tables):
 
 def test_large_files_are_streamed_and_still_give_all_lines_or_none(spark, tables, monkeypatch):
     monkeypatch.setattr(decoding, "HELD_FILE_BYTES", 0)
-    monkeypatch.setattr(decoding, "BATCH_ROWS", 1)
+    monkeypatch.setattr(formats, "WORKBOOK_BLOCK_ROWS", 1)
     assert_same_rows(queries.stage_traffic_files(spark, tables).select(*SHOWN), BOOK_LINES + CSV_LINES)
 
 
@@ -148,7 +203,13 @@ def test_workbook_reports_match_a_reading_with_patterns(spark, data_dir, databas
 def test_header_findings(spark, tables):
     unreadable = [(name, "unreadable", None, None) for name in ("empty.csv", "bad_end.csv", "old.xls")]
     incomplete = ("reordered.csv", "incomplete", "Transmit Percent Utilization", 0)
-    expected = [(BOOK, "ok", "", 1), ("header_only.csv", "ok", "", 0), incomplete, *unreadable]
+    expected = [
+        (BOOK, "ok", "", 1),
+        ("header_only.csv", "ok", "", 0),
+        ("_zona [1].csv", "ok", "", 0),
+        incomplete,
+        *unreadable,
+    ]
     assert_same_rows(queries.validate_report_headers(spark, tables), expected)
     with pytest.raises(QualityError, match="Servicio;Received"):
         check_headers(landed_files(landing(spark, {"in/a.csv": b"servicio"}), "in"), strict=True)
@@ -156,7 +217,7 @@ def test_header_findings(spark, tables):
 
 def test_a_redelivered_report_replaces_its_lines_unless_unreadable(spark, tables):
     kept = [("kept.csv", 1, "4", "4"), ("kept.csv", 2, "9", "9"), ("empty.csv", 1, "3", "3")]
-    by_origin = {"kept": kept, "replaced": CSV_LINES, "added": BOOK_LINES}
+    by_origin = {"kept": kept, "replaced": CSV_LINES[:2], "added": BOOK_LINES + CSV_LINES[2:]}
     expected = [(*line, origin) for origin, lines in by_origin.items() for line in lines]
     assert_same_rows(queries.upsert_redelivered_reports(spark, tables).select(*SHOWN, "origin"), expected)
 

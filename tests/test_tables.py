@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import csv
+import json
 import math
+import shutil
 from datetime import date, datetime
 from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from linkgauge.errors import InputError
 from linkgauge.execution import head_as_text, small_frame
+from linkgauge.sources import tables
 from linkgauge.sources.exports import read_csv, write_csv
 from linkgauge.sources.ledger import LEDGER_SCHEMA, Ledger
 from linkgauge.sources.snapshots import Snapshots
@@ -43,7 +47,48 @@ def test_compaction_keeps_rows_and_deletes_nothing(spark, rows, tmp_path):
     table.compact()
     table.append(rows(("a", 1), ("b", 2)), token="first")
     assert_same_rows(table.read(), [("a", 3, "new"), ("b", 2, None)])
-    assert (len(table.live_versions()), len(table.obsolete_paths()), len(list(tmp_path.iterdir()))) == (1, 2, 3)
+    assert (len(table.folders()), len(table.obsolete_paths()), len(list(tmp_path.glob("table_version=*")))) == (1, 3, 4)
+
+
+def test_any_parquet_reader_finds_the_current_rows_and_only_touched_months_are_rewritten(spark, tmp_path):
+    march, april, schema = datetime(2026, 3, 1), datetime(2026, 4, 1), "name string, seen timestamp_ntz, n int"
+    table = BatchTable(spark, str(tmp_path), key=["name"], time="seen")
+    table.replace(small_frame(spark, [("a", march, 1), ("b", march, 2), ("c", april, 3), ("d", None, 4)], schema))
+    before = set(table.folders())
+    table.upsert(small_frame(spark, [("a", march, 5), ("e", april, 6)], schema))
+    with pytest.raises(Exception, match="stopped"):
+        table.upsert(failing(small_frame(spark, [("c", april, -1)], schema).repartition(2)))
+
+    current = json.loads((tmp_path / "_current.json").read_text())["folders"]
+    found = duckdb.read_parquet([f"{tmp_path}/{folder}/*.parquet" for folder in current]).select("name, n").fetchall()
+    assert_same_rows(found, [("a", 5), ("b", 2), ("c", 3), ("d", 4), ("e", 6)])
+    assert [folder.rpartition("=")[2] for folder in before - set(current)] == ["202603"]
+
+
+def test_appends_are_merged_in_tiers(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_FOLDERS", 3)
+    table, n_folders = BatchTable(spark, str(tmp_path)), []
+    for number in range(10):
+        table.append(rows(("a", number)))
+        n_folders.append(len(table.folders()))
+    assert n_folders == [1, 2, 1, 2, 3, 2, 3, 4, 3, 2]
+    assert_same_rows(table.read(), [("a", number) for number in range(10)])
+
+
+def test_an_append_costs_as_many_calls_after_five_hundred_versions_as_after_five(
+    spark, rows, tmp_path, count_jvm_calls
+):
+    def calls_after(n_versions: int) -> int:
+        table = BatchTable(spark, f"{tmp_path}/{n_versions}")
+        table.append(rows(("a", 1)))
+        for number in range(2, n_versions + 1):
+            shutil.copytree(
+                f"{table.path}/table_version=000000001_batch", f"{table.path}/table_version={number:09d}_batch"
+            )
+        return count_jvm_calls(lambda: table.append(rows(("b", 2)), token="next"))
+
+    few = calls_after(5)
+    assert calls_after(500) <= 1.1 * few
 
 
 def test_a_batch_may_not_change_a_type_unless_it_replaces_the_table(spark, rows, tmp_path):

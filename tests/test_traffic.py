@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 from datetime import datetime
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from linkgauge.errors import InputError
 from linkgauge.execution import small_frame
 from linkgauge.operators import model_ready
-from linkgauge.operators.enrichment import enrich_lines, match_rates
+from linkgauge.operators.enrichment import SiteDirectory, detach_sites, enrich_lines, match_rates
 from linkgauge.operators.measures import parse_measures
 from linkgauge.plans.features import load_readings
 from linkgauge.plans.incremental import Warehouse, load_folder
@@ -58,6 +59,18 @@ def test_matches_multiply_and_misses_stay(lines, master, critical, either_join):
     assert_same_rows(enriched.select("line_id", "node_name", "ds", "canal_critico"), expected)
 
 
+def test_matches_are_numbered_by_sheet_row_and_then_uncritical_first(spark, lines, either_join):
+    master = small_frame(spark, [(9, "N1", "X"), (4, "N1", "Y")], "sheet_row long, node_name string, ds string")
+    critical = small_frame(spark, [("N1", "SÍ"), ("N1", "no"), ("N1", "SÍ")], "servicio string, canal_critico string")
+    own = lines.withColumn("DS", F.lit("own"))
+    numbered = SiteDirectory.build(master, critical).attach(own, numbered=True)
+    matches = [(0, number, *match) for number, match in enumerate(product("YX", ["no", "SÍ", "SÍ"]), 1)]
+    expected = matches + [(line, 1, None, None) for line in range(1, 7)]
+    assert_same_rows(numbered.select("line_id", "match_no", "ds_y", "canal_critico"), expected)
+    assert detach_sites(numbered).columns == own.columns
+    assert_same_rows(detach_sites(numbered), own)
+
+
 def test_colliding_names_are_suffixed_and_an_unusable_list_is_skipped(lines, master, critical):
     crowded = enrich_lines(lines.withColumn("DS", F.lit("own")), master, critical.withColumn("line_id", F.lit(-1)))
     assert_same_rows(crowded.where("servicio = 'N2'").select("DS_x", "ds_y", "line_id_x"), [("own", "nan", 2)])
@@ -97,7 +110,8 @@ def test_model_ready_rows(spark):
     enriched = small_frame(spark, rows, "canal_critico string, `a.b` string, x double, n int")
     ready = model_ready.make_model_ready(enriched)
     expected = [(1, datetime(2025, 9, 7), 1.0, 1.0), (0, None, 2.5, 1.5), (0, datetime(2026, 2, 3, 7, 5), 4.0, 2.0)]
-    assert_same_rows(ready, expected)
+    assert_same_rows(ready.drop("as_written"), expected)
+    assert_same_rows(model_ready.as_written(ready), model_ready.clean_values(enriched))
     assert ready.schema["a.b"].metadata == {"inferred_type": "timestamp"}
 
 
@@ -148,7 +162,7 @@ def test_incremental_loads_survive_rewrites_stops_and_resets(spark, lists, tmp_p
     assert_holds([("a.csv", 0.4)])
     assert load(load_all=True) == (3, 1)
     readings = load_readings(spark, warehouse.model_ready.path)
-    assert_same_rows(readings.select("row_id", "ds", "canal_critico"), [(1, None, 0)])
+    assert_same_rows(readings.select("row_id", "ds", "canal_critico"), [("a.csv/1/1", None, 0)])
 
 
 def test_an_incremental_load_equals_the_batch_job_on_the_pending_files(spark, data_dir):

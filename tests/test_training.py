@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import json
 from dataclasses import replace
 from pathlib import Path
@@ -69,6 +70,24 @@ def test_draws_are_distinct_repeatable_and_accepted_by_their_models(spark):
         draw_candidates({"random_forest": {"trees": [1]}}, 5, 42, list(BUILDERS))
 
 
+@pytest.mark.parametrize(
+    "query", [models.tune_temporal, models.tune_stratified, models.train_risk_model, models.full_run]
+)
+def test_every_tuning_query_searches_the_full_grid(query):
+    forest = {"trees": (120, 180, 250), "depth": (6, 8, 10), "leaf_rows": (20, 50, 100)}
+    boosting = {"trees": (200, 350, 500), "depth": (3, 4), "rate": (0.03, 0.05, 0.08)}
+    assert inspect.signature(query).parameters["grids"].default == {
+        "logistic_regression": {"C": (0.05, 0.1, 0.2, 0.5, 1.0)},
+        "random_forest": {**forest, "features": ("sqrt", 0.5), "row_share": (0.6, 0.8)},
+        "boosted_trees": {**boosting, "row_share": (0.7, 0.85), "feature_share": (0.7, 0.85)},
+    }
+    assert (RiskConfig().draws, RiskConfig().folds) == (5, 3)
+
+
+def test_the_full_run_query_reports_what_the_job_does(spark, folder, outcome):
+    assert_same_rows(models.full_run(spark, str(folder), SMALL_GRIDS), outcome.stages)
+
+
 def test_a_configuration_is_checked_when_it_is_made():
     for settings in ({"decision_threshold": 7}, {"split_strategy": "random"}, {"folds": 1}, {"test_share": 1}):
         with pytest.raises(ValueError, match=r"must|needs"):
