@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkgauge.execution import small_frame
-from linkgauge.llm.expressions import empty_array, last
+from linkgauge.llm.expressions import bind, empty_array
 from linkgauge.llm.pieces import PIECE_TABLE, PieceModel
 
 # Cutting a substring and extending an array both take time in proportion to the whole, so a long word is worked
 # through in stretches of this many characters. The search runs on across them.
 STRETCH_CHARS = 256
-
-NODE = "struct<end:int,start:int,id:bigint,state:int,total:float>"
+# The edge that leads into the beginning of every word.
+ORIGIN = {"end": 0, "start": -1, "state": -1, "score": 0}
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -22,16 +24,23 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     If ``words`` is partitioned by ``word_id``, the edges are never shuffled.
     """
     longest = max(len(piece.piece) for piece in model.pieces)
+    edges = _edges(words, model, longest)
     stretch = F.floor(F.col("edge.end") / STRETCH_CHARS).alias("stretch")
-    stretches = _edges(words, model, longest).groupBy("word_id", stretch).agg(F.collect_list("edge").alias("edges"))
+    stretches = edges.groupBy("word_id", stretch).agg(F.sort_array(F.collect_list("edge")).alias("edges"))
     lattices = stretches.groupBy("word_id").agg(F.collect_list(F.struct("stretch", "edges")).alias("stretches"))
-    path = _backtrack(_viterbi(F.sort_array("stretches").edges, longest))
-    return lattices.select("word_id", F.flatten(F.transform(path, lambda code: _ids(code, model))).cast("array<int>").alias("ids"))
+
+    edge_type = edges.schema["edge"].dataType
+    origin = F.struct(*(F.lit(ORIGIN.get(field.name)).cast(field.dataType).alias(field.name) for field in edge_type))
+    relax = _relax_by_rule if model.is_bpe else _relax_by_score
+    path = _backtrack(_viterbi(F.sort_array("stretches").edges, origin, relax, longest))
+    return lattices.select("word_id", F.flatten(F.transform(path.id, lambda code: _ids(code, model))).alias("ids"))
 
 
 def _edges(words: DataFrame, model: PieceModel, longest: int) -> DataFrame:
     """An edge for each substring that is a piece. A character that is none has its UTF-8 bytes as a negative id."""
-    overlapping = F.regexp_extract_all("word", F.lit(f"(?s)(?=(.{{1,{STRETCH_CHARS + longest}}})).{{1,{STRETCH_CHARS}}}"))
+    overlapping = F.regexp_extract_all(
+        "word", F.lit(f"(?s)(?=(.{{1,{STRETCH_CHARS + longest}}})).{{1,{STRETCH_CHARS}}}")
+    )
     n_chars, offset, length = F.col("n_chars"), F.col("offset"), F.col("length")
     substrings = (
         words.select("word_id", F.posexplode_outer(overlapping).alias("part", "text"))
@@ -42,69 +51,75 @@ def _edges(words: DataFrame, model: PieceModel, longest: int) -> DataFrame:
     )
     # The piece table is as large as the model's vocabulary, whatever the corpus.
     table = F.broadcast(small_frame(words.sparkSession, model.pieces, PIECE_TABLE))
-    start = F.col("part") * STRETCH_CHARS + offset
+    start, unknown = F.col("part") * STRETCH_CHARS + offset, model.unknown._asdict()
+    needed = ("state", "back", "low", "high") if model.is_bpe else ("score",)
     edge = F.struct(
         (start + length).alias("end"),
         start.alias("start"),
         F.coalesce("id", -1 - F.conv(F.hex("piece"), 16, 10).cast("long")).alias("id"),
-        F.coalesce("state", F.lit(-1)).alias("state"),
-        F.coalesce("score", F.lit(model.unknown_score).cast("float")).alias("score"),
-        (start + length - F.col("right_length")).alias("joint"),
-        "low",
-        "high",
+        *(F.coalesce(name, F.lit(unknown[name]).cast(table.schema[name].dataType)).alias(name) for name in needed),
+    )
+    return (
+        substrings.join(table, "piece", "left")
+        .where(F.col("id").isNotNull() | (length == 1))
+        .select("word_id", edge.alias("edge"))
     )
-    return substrings.join(table, "piece", "left").where(F.col("id").isNotNull() | (length == 1)).select("word_id", edge.alias("edge"))
 
 
-def _viterbi(stretches: Column, longest: int) -> Column:
-    """For each stretch, the best edge into each of its places, after the last few of the stretch before.
+def _viterbi(stretches: Column, origin: Column, relax: Callable[[Column, Column], Column], longest: int) -> Column:
+    """The best edge into each place, the last first, in one array per stretch. Each ends in some of the stretch before.
 
     Edges come by their end and then the longest first, which therefore wins a tie.
     """
 
-    def relax(best: Column, edge: Column) -> Column:
-        def into(place: Column) -> Column:
-            return best[place - best[0].end]
+    def advance(done: Column, edges: Column) -> Column:
+        return _prepend(F.aggregate(edges, F.slice(done[0], 1, longest), relax), done)
 
-        total = into(edge.start).total + edge.score
-        node = F.array(F.struct(*(edge[name].alias(name) for name in ("end", "start", "id", "state")), total.alias("total")))
-        has_rival = last(best).end == edge.end
-        barred = edge.joint.isNotNull() & ((into(edge.joint).state < edge.low) | (into(edge.joint).state > edge.high))
-        return (
-            F.when((has_rival & (total <= last(best).total)) | barred, best)
-            .when(has_rival, F.concat(F.slice(best, 1, F.size(best) - 1), node))
-            .otherwise(F.concat(best, node))
-        )
+    return F.aggregate(stretches, F.array(F.array(origin)), advance)
 
-    def advance(done: Column, edges: Column) -> Column:
-        recent = F.slice(last(done), F.greatest(F.size(last(done)) - longest + 1, F.lit(1)), longest)
-        return F.concat(done, F.array(F.aggregate(F.sort_array(edges), recent, relax)))
 
-    origin = F.array(F.array(F.struct(F.lit(0), F.lit(0), F.lit(0), F.lit(-1), F.lit(0))))
-    return F.aggregate(stretches, origin.cast(f"array<array<{NODE}>>"), advance)
+def _relax_by_score(best: Column, edge: Column) -> Column:
+    """Any edge may follow any other, and a chosen edge carries the score of its whole path."""
+    total, has_rival = best[best[0].end - edge.start].score + edge.score, best[0].end == edge.end
+    earlier = F.when(has_rival, F.slice(best, 2, F.size(best))).otherwise(best)
+    return F.when(has_rival & (total <= best[0].score), best).otherwise(
+        _prepend(edge.withField("score", total), earlier)
+    )
+
+
+def _relax_by_rule(best: Column, edge: Column) -> Column:
+    """All paths that the merge order allows score the same, so the first such edge into a place stays."""
+    before = best[edge.back].state
+    return (
+        F.when((best[0].end == edge.end) | (before < edge.low) | (before > edge.high), best)
+        .otherwise(_prepend(edge, best))
+    )
 
 
 def _backtrack(stretches: Column) -> Column:
-    """The ids along the best edges, followed back from the word's end."""
+    """The best edges, followed back from the word's end. Those without an id only lead over from a stretch."""
 
-    def trail(place: Column, ids: Column) -> Column:
-        return F.struct(place.alias("place"), ids.alias("ids"))
+    def step(path: Column, edge: Column) -> Column:
+        return F.when(edge.end == path[0].start, _prepend(edge, path)).otherwise(path)
 
-    def step(walked: Column, node: Column) -> Column:
-        on_path = (node.end == F.coalesce(walked.place, node.end)) & (node.end > 0)
-        return F.when(on_path, trail(node.start, F.concat(F.array(node.id), walked.ids))).otherwise(walked)
+    def cross(later: Column, best: Column) -> Column:
+        reached = later[0][0]
+        own = F.aggregate(best, F.array(reached.withField("id", F.lit(None).cast("long"))), step)
+        return F.when(reached.start > 0, _prepend(own, later)).otherwise(later)
 
-    def cross(later: Column, nodes: Column) -> Column:
-        start = trail(later.place, empty_array("bigint"))
-        return F.aggregate(F.reverse(nodes), start, step, lambda own: trail(own.place, F.concat(F.array(own.ids), later.ids)))
+    return bind(stretches, lambda found: F.flatten(F.aggregate(found, F.array(F.array(found[0][0])), cross)))
 
-    at_end = trail(F.lit(None).cast("int"), empty_array("array<bigint>"))
-    return F.aggregate(F.reverse(stretches), at_end, cross, lambda whole: F.flatten(whole.ids))
+
+def _prepend(element: Column, array: Column) -> Column:
+    return F.concat(F.array(element), array)
 
 
 def _ids(code: Column, model: PieceModel) -> Column:
     """A piece's own id, or the byte pieces of a character that has none."""
-    packed = -1 - code
-    shifts = F.filter(F.lit([24, 16, 8, 0]), lambda shift: (shift == 0) | (F.call_function("shiftright", packed, shift) > 0))
-    byte_ids = F.transform(shifts, lambda shift: model.first_byte_id + F.call_function("shiftright", packed, shift) % 256)
-    return F.when(code >= 0, F.array(code)).otherwise(byte_ids)
+
+    def shifted(shift: Column) -> Column:
+        return F.call_function("shiftright", -1 - code, shift)
+
+    shifts = F.filter(F.lit([24, 16, 8, 0]), lambda shift: (shift == 0) | (shifted(shift) > 0))
+    byte_ids = F.transform(shifts, lambda shift: (model.first_byte_id + shifted(shift) % 256).cast("int"))
+    return F.when(code >= 0, F.array(code.cast("int"))).when(code < 0, byte_ids).otherwise(empty_array("int"))

@@ -26,28 +26,32 @@ TRAINER, MODEL_TYPE, SPACE_AS_SUFFIX, USER_SYMBOLS, BYTE_FALLBACK = 2, 3, 24, 31
 NORMALIZER, CHARACTER_MAP, DUMMY_PREFIX, SQUEEZE_SPACES = 3, 2, 3, 4
 UNIGRAM, BPE = 1, 2
 
-PIECE_TABLE = "piece string, id long, score float, state int, right_length int, low int, high int"
+PIECE_TABLE = "piece string, id long, score float, state int, back int, low int, high int"
 
 
 class Piece(NamedTuple):
-    """A row of ``PIECE_TABLE``. If it has a range, the ``state`` chosen ``right_length`` characters back must lie in it."""
+    """A row of ``PIECE_TABLE``.
+
+    The piece chosen ``back`` characters before this one's last must have a ``state`` from ``low`` to ``high``.
+    """
 
     piece: str
-    id: int
-    score: float
-    state: int = 0
-    right_length: int | None = None
-    low: int | None = None
-    high: int | None = None
+    id: int | None
+    score: float = 0.0
+    state: int = -1
+    back: int = 0
+    low: int = -1
+    high: int = 2**31 - 1
 
 
 class PieceModel(NamedTuple):
-    """The pieces with real spaces in them, and in ``surfaces`` the bytes that each id decodes to."""
+    """The pieces with real spaces in them, what stands for a character that is none, and the bytes of each id."""
 
+    is_bpe: bool
     pieces: list[Piece]
+    unknown: Piece
     surfaces: list[bytes]
     first_byte_id: int
-    unknown_score: float
     dummy_prefix: bool
 
 
@@ -57,12 +61,14 @@ def load_model(spark: SparkSession, path: str) -> PieceModel:
 
 
 def parse_model(content: bytes) -> PieceModel:
-    """Accepts unigram and BPE models that lose no text: with byte fallback, and without normalisation or user symbols."""
+    """Accepts unigram and BPE models that lose no text: with byte fallback, no normalisation and no user symbols."""
     processor = sentencepiece.SentencePieceProcessor(model_proto=content)
     sections = _fields(content)
     trainer, normalizer = _fields(sections.get(TRAINER, b"")), _fields(sections.get(NORMALIZER, b""))
     model_type = trainer.get(MODEL_TYPE, UNIGRAM)
-    alters_text = normalizer.get(CHARACTER_MAP) or normalizer.get(SQUEEZE_SPACES, True) or not trainer.get(BYTE_FALLBACK)
+    alters_text = normalizer.get(CHARACTER_MAP) or normalizer.get(
+        SQUEEZE_SPACES, True
+    ) or not trainer.get(BYTE_FALLBACK)
     if model_type not in (UNIGRAM, BPE) or alters_text or trainer.get(USER_SYMBOLS) or trainer.get(SPACE_AS_SUFFIX):
         raise ValueError("the model must be unigram or BPE, with byte fallback and no normalisation or user symbols")
 
@@ -77,11 +83,16 @@ def parse_model(content: bytes) -> PieceModel:
             surfaces.append(piece.encode())
             if not processor.is_unused(piece_id):
                 ids[piece], scores[piece] = piece_id, processor.get_score(piece_id)
-    if model_type == BPE:
-        pieces, unknown_score = _merge_rules(ids, scores), 0.0
-    else:
-        pieces, unknown_score = [Piece(piece, ids[piece], scores[piece]) for piece in ids], min(scores.values()) - UNKNOWN_PENALTY
-    return PieceModel(pieces, surfaces, processor.piece_to_id("<0x00>"), unknown_score, bool(normalizer.get(DUMMY_PREFIX, True)))
+    return PieceModel(
+        is_bpe=model_type == BPE,
+        pieces=_merge_rules(ids, scores) if model_type == BPE else [
+            Piece(piece, ids[piece], scores[piece]) for piece in ids
+        ],
+        unknown=Piece("", None, min(scores.values()) - UNKNOWN_PENALTY),
+        surfaces=surfaces,
+        first_byte_id=processor.piece_to_id("<0x00>"),
+        dummy_prefix=bool(normalizer.get(DUMMY_PREFIX, True)),
+    )
 
 
 def _merge_rules(ids: Mapping[str, int], scores: Mapping[str, float]) -> list[Piece]:
@@ -104,7 +115,7 @@ def _merge_rules(ids: Mapping[str, int], scores: Mapping[str, float]) -> list[Pi
     rules = [Piece(character, ids[character], 0.0, first[character]) for character in characters]
     for piece, (left, right, score) in merges.items():
         high = max((last[later] for later in absorbers[left] if merges[later].score < score), default=first[left])
-        rules.append(Piece(piece, ids[piece], 0.0, first[piece], len(right), first[left], high))
+        rules.append(Piece(piece, ids[piece], 0.0, first[piece], len(right) - 1, first[left], high))
     return rules
 
 
@@ -115,7 +126,7 @@ class _Merge(NamedTuple):
 
 
 def _last_merge(piece: str, scores: Mapping[str, float]) -> _Merge | None:
-    """The merge that makes a piece from its characters, with the lowest score on the way; none if merging never does."""
+    """The merge that makes a piece from its characters, with the lowest score on the way; none if there is none."""
     parts, lowest = list(piece), math.inf
     while len(parts) > 1:
         offers = [scores.get(left + right, -math.inf) for left, right in zip(parts, parts[1:], strict=False)]

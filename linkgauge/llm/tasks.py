@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import copy_context
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from linkgauge.execution import materialize
+from linkgauge.execution import materialize, scratch_scope
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -26,13 +29,22 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(T.StructType.fromDDL(ddl))
 
 
+def as_columns(rows: Sequence[Sequence], n_columns: int = 0) -> Columns:
+    """Rows as columns. Where there may be no rows, ``n_columns`` says how many columns they lack."""
+    return [list(column) for column in zip(*rows, strict=True)] or [[]] * n_columns
+
+
 def map_stream(
     frame: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], ddl: str
 ) -> DataFrame:
     """Give ``function`` the batches of each partition. It yields the result in parts, each a list of columns."""
     _bound_batches(frame.sparkSession)
     schema = arrow_schema(ddl)
-    return frame.mapInArrow(lambda batches: (pa.record_batch(list(part), schema=schema) for part in function(batches)), ddl)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch(list(part), schema=schema) for part in function(batches))
+
+    return frame.mapInArrow(run, ddl)
 
 
 def map_batches(frame: DataFrame, function: Callable[[pa.RecordBatch], Columns], ddl: str) -> DataFrame:
@@ -64,6 +76,14 @@ def store(frame: DataFrame) -> DataFrame:
         settings.set(CLEANUP_SETTING, before)
 
 
+@contextmanager
+def interim_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables stored in the block when it ends, but for those stored through the function that it yields."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        yield partial(outside.run, store)
+
+
 def sum_counts(counts: DataFrame, key: str) -> DataFrame:
     """Add up the ``count`` of each key. Tasks have done so for each batch, so Spark need not try before the shuffle."""
     return counts.repartition(key).groupBy(key).agg(F.sum("count").alias("count"))

@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import math
 import os
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -19,17 +21,19 @@ from pyspark.sql import functions as F
 
 from linkgauge.execution import shuffle_partitions
 from linkgauge.functions.names import col
-from linkgauge.llm.arrays import offsets_of
+from linkgauge.llm.arrays import as_lists, offsets_of
 from linkgauge.llm.lattice import segment_words
 from linkgauge.llm.pieces import SPACE_MARK, UNKNOWN_TEXT, PieceModel, load_model
-from linkgauge.llm.tasks import Columns, map_batches, map_values, store, sum_counts
+from linkgauge.llm.tasks import Columns, arrow_schema, interim_tables, map_batches, map_values, store, sum_counts
 from linkgauge.operators.joins import left_join
 
 MODEL_FILE = "piece_bpe_32k.model"
+FREQUENT_WORDS = 2**18
 MAX_FREQUENT_BYTES = 64
 # A character has about three edges of a hundred bytes, which a task should be able to sort in memory.
 LATTICE_CHARS_PER_TASK = 500_000
 
+CUT, DOUBTFUL, JOINED = range(3)
 TEXT_KEY = ("doc_id", "text_hash")
 
 
@@ -38,27 +42,13 @@ def default_model(spark: SparkSession, folder: str | None = None) -> PieceModel:
     return load_model(spark, f"{folder or os.environ['TOKENIZER_DIR']}/{MODEL_FILE}")
 
 
-def encode(docs: DataFrame, model: PieceModel, max_frequent_words: int = 2**18) -> DataFrame:
+def encode(docs: DataFrame, model: PieceModel, max_frequent_words: int = FREQUENT_WORDS) -> DataFrame:
     """Every row, repeated ones too, with the piece ids of its whole ``text`` in place of any column ``ids``.
 
     The ids are those that the SentencePiece library gives, without start and end marks. An empty text has none, and
     a null text has null. As in the library, a literal ``▁`` is read as a space.
     """
-    splitter = _Splitter(model)
-    lexicon = _lexicon(docs, model, splitter)
-    frequent = docs.sparkSession.sparkContext.broadcast(_most_frequent(lexicon, max_frequent_words))
-
-    passed = [name for name in docs.columns if name.lower() != "ids"]
-    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct(*map(col, passed)).alias("doc"))
-    rare_words = map_batches(
-        keyed.select(F.col("doc_id").cast("long"), "text_hash", "doc.text"),
-        partial(_rare_words, splitter=splitter, frequent=frequent),
-        "doc_id long, text_hash long, place int, word string",
-    )
-    in_order = F.sort_array(F.collect_set(F.struct("place", "ids"))).ids
-    rare_ids = store(rare_words.join(lexicon, "word").groupBy(*TEXT_KEY).agg(in_order.alias("rare")))
-    ids = map_values(partial(_assemble, splitter=splitter, frequent=frequent), "array<int>", F.col("doc.text"), F.col("rare"))
-    return left_join(keyed, rare_ids, TEXT_KEY).select("doc.*", ids.alias("ids"))
+    return _with_encoding(docs, model, max_frequent_words, "ids array<int>", lambda texts, ids: [ids])
 
 
 def decode(ids: Column, model: PieceModel) -> Column:
@@ -67,28 +57,87 @@ def decode(ids: Column, model: PieceModel) -> Column:
     Control ids give nothing, ids that are null or outside the model give ``⁇``, and bytes that form no character
     give the replacement character.
     """
-    # One constant is far cheaper to put in a plan than thousands of literals. Catalyst folds it to an array.
-    spelled = F.split(F.lit(",".join(surface.hex() for surface in model.surfaces)), ",")
-    digits = F.array_join(F.transform(ids, lambda piece_id: F.get(spelled, piece_id)), "", UNKNOWN_TEXT.encode().hex())
-    text = F.make_valid_utf8(F.unhex(digits).cast("string"))
-    return F.regexp_replace(text, r"\A ", "") if model.dummy_prefix else text
+    return F.make_valid_utf8(map_values(_Speller(model), "binary", ids).cast("string"))
+
+
+def with_round_trip(docs: DataFrame, model: PieceModel, max_frequent_words: int = FREQUENT_WORDS) -> DataFrame:
+    """:func:`encode`, with ``round_trip``, whether decoding the ids gives the text back, and ``n_tokens``."""
+    spell = _Speller(model)
+
+    def checked(texts: pa.Array, ids: pa.ListArray) -> Columns:
+        return ids, pc.equal(spell(ids), texts.cast(pa.binary())).fill_null(True), ids.value_lengths().cast(pa.int64())
+
+    return _with_encoding(docs, model, max_frequent_words, "ids array<int>, round_trip boolean, n_tokens long", checked)
+
+
+def _with_encoding(
+    docs: DataFrame,
+    model: PieceModel,
+    max_frequent_words: int,
+    ddl: str,
+    derive: Callable[[pa.Array, pa.ListArray], Columns],
+) -> DataFrame:
+    """Add the columns that ``derive`` makes of each batch's texts and ids."""
+    splitter, names = _Splitter(model), arrow_schema(ddl).names
+    passed = [name for name in docs.columns if name.lower() not in names]
+    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct(*map(col, passed)).alias("doc"))
+    with interim_tables(docs.sparkSession) as keep:
+        lexicon = _lexicon(docs, model, splitter)
+        frequent = docs.sparkSession.sparkContext.broadcast(_most_frequent(lexicon, max_frequent_words))
+        rare_words = map_batches(
+            keyed.select(F.col("doc_id").cast("long"), "text_hash", "doc.text"),
+            partial(_rare_words, splitter=splitter, frequent=frequent),
+            "doc_id long, text_hash long, place int, word string",
+        )
+        in_order = F.sort_array(F.collect_set(F.struct("place", "ids"))).ids
+        rare_ids = keep(rare_words.join(lexicon, "word").groupBy(*TEXT_KEY).agg(in_order.alias("rare")))
+
+    def encoded(texts: pa.Array, rare: pa.ListArray) -> pa.StructArray:
+        return pa.StructArray.from_arrays(derive(texts, _assemble(texts, rare, splitter, frequent)), names)
+
+    added = map_values(encoded, ddl, F.col("doc.text"), F.col("rare"))
+    return left_join(keyed, rare_ids, TEXT_KEY).select("doc.*", *(added[name].alias(name) for name in names))
 
 
-def with_round_trip(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """:func:`encode`, with ``n_tokens`` and ``round_trip``, whether decoding the ids gives the text back."""
-    checks = {"n_tokens": F.array_size("ids").cast("long"), "round_trip": decode(F.col("ids"), model).eqNullSafe(F.col("text"))}
-    return encode(docs, model).withColumns(checks)
+class _Speller:
+    """Strings together the bytes of each text's pieces."""
+
+    def __init__(self, model: PieceModel):
+        self.surfaces = pa.array([*model.surfaces, UNKNOWN_TEXT.encode()], pa.binary())
+        self.dummy_prefix = model.dummy_prefix
+
+    def __call__(self, ids: pa.ListArray) -> pa.BinaryArray:
+        codes = ids.flatten().fill_null(-1).to_numpy()
+        spelled = self.surfaces.take(np.minimum(codes.astype(np.uint64), len(self.surfaces) - 1))
+        texts = pc.binary_join(as_lists(spelled, ids.value_lengths().fill_null(0).to_numpy()), b"")
+        if self.dummy_prefix:
+            texts = pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+        return pc.if_else(ids.is_valid(), texts, None)
 
 
 class _Splitter:
-    """Cuts texts before each character whose first byte follows the byte before it in no piece."""
+    """Cuts texts between characters wherever the two bytes on either side show that no piece can lie across.
+
+    Such a piece would be the inner two bytes, end in the first three, begin with the last three, or hold all four.
+    """
 
     def __init__(self, model: PieceModel):
         self.prefix = " " if model.dummy_prefix else ""
-        self.cuts = np.ones((256, 256), bool)
-        self.cuts[:, 0x80:0xC0] = False
-        spelled = np.frombuffer(b"\xff".join(piece.piece.encode() for piece in model.pieces), np.uint8)
-        self.cuts[spelled[:-1], spelled[1:]] = False
+        # The byte 0xFF is in no text. Here it marks the ends of a piece, beyond which any byte may stand.
+        spelled = np.frombuffer(b"\xff".join([b"", *(piece.piece.encode() for piece in model.pieces), b""]), np.uint8)
+        inner = 1 + np.flatnonzero((spelled[:-1] != 0xFF) & (spelled[1:] != 0xFF))
+        self.crossings = pd.Index(np.unique(self._around(spelled, inner)))
+        pairs = self.crossings.to_numpy() >> 8 & 0xFFFF
+        self.by_pair = np.full(2**16, CUT, np.uint8)
+        self.by_pair[pairs] = DOUBTFUL
+        self.by_pair[pairs[self.crossings.to_numpy() & 0xFF0000FF == 0xFF0000FF]] = JOINED
+        self.by_pair.reshape(256, 256)[:, 0x80:0xC0] = JOINED
+
+    @staticmethod
+    def _around(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The two bytes before and the two after each place, as one number."""
+        padded = np.pad(data, 2, constant_values=0xFF)
+        return np.ndarray(len(data) + 1, ">u4", padded, strides=1)[places].astype(np.int64)
 
     def __call__(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The words of all texts, and where each text's words begin among them, with their number at the end."""
@@ -97,16 +146,23 @@ class _Splitter:
         bounds = offsets_of(pc.binary_length(texts).to_numpy())
         content = texts.buffers()[2]
         data = np.frombuffer(content, np.uint8, bounds[-1])
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = self.cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
-        is_cut[bounds] = True
-        offsets = np.flatnonzero(is_cut).astype(np.int32)
-        return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), content), np.searchsorted(offsets, bounds)
+        kinds = np.empty(len(data) + 1, np.uint8)
+        kinds[1:-1] = self.by_pair[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        kinds[bounds] = CUT
+        doubtful = np.flatnonzero(kinds == DOUBTFUL)
+        codes, contexts = pd.factorize(self._around(data, doubtful))
+        crossed = np.any([self.crossings.get_indexer(contexts | blank) >= 0 for blank in (0, 0xFF, 0xFF << 24)], axis=0)
+        kinds[doubtful[~crossed[codes]]] = CUT
+        offsets = np.flatnonzero(kinds == CUT).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), content)
+        return words, np.searchsorted(offsets, bounds)
 
 
 def _lexicon(docs: DataFrame, model: PieceModel, splitter: _Splitter) -> DataFrame:
     """Each distinct ``word`` with its ``count`` and its ``ids``."""
-    counts = map_batches(docs.select("text"), lambda batch: splitter(batch[0])[0].value_counts().flatten(), "word string, count long")
+    counts = map_batches(
+        docs.select("text"), lambda batch: splitter(batch[0])[0].value_counts().flatten(), "word string, count long"
+    )
     # The numbers are written before anything depends on them, so a retried task cannot change them.
     words = store(sum_counts(counts, "word").withColumn("word_id", F.monotonically_increasing_id()))
     n_chars = words.agg(F.sum(F.length("word"))).first()[0] or 0
@@ -117,9 +173,11 @@ def _lexicon(docs: DataFrame, model: PieceModel, splitter: _Splitter) -> DataFra
 def _most_frequent(lexicon: DataFrame, max_words: int) -> pa.Table:
     """The short words above the lowest count that leaves at most ``max_words`` of them."""
     short = lexicon.where(F.octet_length("word") <= MAX_FREQUENT_BYTES)
-    tallies = short.groupBy("count").agg(F.count("*").alias("n_words")).orderBy(F.desc("count")).limit(max_words).toArrow()
+    # Different counts add up to no more than the corpus has words, so there are few of them.
+    tallies = short.groupBy("count").agg(F.count("*").alias("n_words")).toArrow().sort_by([("count", "descending")])
     fitting = tallies["count"].to_numpy()[np.cumsum(tallies["n_words"].to_numpy()) <= max_words]
-    return short.where(F.col("count") >= min(fitting.tolist(), default=math.inf)).select("word", "ids").toArrow().combine_chunks()
+    frequent = short.where(F.col("count") >= min(fitting.tolist(), default=math.inf))
+    return frequent.select("word", "ids").toArrow().combine_chunks()
 
 
 def _rare_words(batch: pa.RecordBatch, splitter: _Splitter, frequent: Broadcast) -> Columns:
