@@ -57,7 +57,7 @@ def weigh(wrapper: Pattern) -> dict[Pattern, Weight | None]:
         unlinked = (node.n_chars - node.link_chars) / node.n_pages
         fixed = min(sum(length for _, length in template), unlinked)
         amounts = [unlinked - fixed, fixed, 0.0, node.link_chars / node.n_pages]
-        has_headline, has_landmark = tag == "h1", tag in ("article", "main") and not node.repeated
+        has_headline, has_landmark = 2 * node.n_titles > node.n_pages, tag in ("article", "main") and not node.repeated
         for child in node.children:
             visit(child)
             if part := weights[child]:
@@ -65,21 +65,25 @@ def weigh(wrapper: Pattern) -> dict[Pattern, Weight | None]:
                 amounts = [amount + share * more for amount, more in zip(amounts, part, strict=False)]
                 has_headline, has_landmark = has_headline or part.has_headline, has_landmark or part.has_landmark
         varying, fixed, in_records, linked = amounts
-        if node.repeated and tag in ("div", "article") and len(node.children) > 1 and not _is_section(node):
+        # A heading that never changes is the site's name.
+        has_headline = (has_headline or tag == "h1") and varying + linked > 0
+        if _is_record(node):
             varying, in_records = 0.0, in_records + varying
         # Pages are often wrapped whole in a form, or in an element named after the sidebar that it also holds.
         is_named = node.label[-1] == FURNITURE_MARK
         holds_page = is_named and (has_headline or has_landmark) and page_share(node) > (0.5 if has_headline else 0.9)
         is_menu = linked > varying + fixed + in_records and tag not in (TEXT, LINK, "p", *HEADINGS)
         is_furniture = (is_named and not holds_page) or (is_menu and not (has_headline or has_landmark))
-        weights[node] = None if is_furniture else Weight(varying, fixed, in_records, linked, has_headline, has_landmark, template)
+        weights[node] = None if is_furniture else Weight(
+            varying, fixed, in_records, linked, has_headline, has_landmark, template
+        )
 
     visit(wrapper)
     return weights
 
 
 def article_text(page: Pattern, blocks: list[Block], wrapper: Pattern, known: dict[Pattern, Weight | None]) -> str:
-    """The article's blocks in page order, given a wrapper and its weights. Parts that it lacks are judged by the page alone."""
+    """The article's blocks in page order, by a wrapper's weights. Parts that it lacks are weighed on the page."""
     counterparts = dict(_match(page, wrapper))
     weights = {} if all(node in counterparts for node in page.walk()) else weigh(page)
     weights |= {node: known[counterpart] for node, counterpart in counterparts.items()}
@@ -99,6 +103,14 @@ def _tag(node: Pattern) -> str:
     return node.label.partition(".")[0].rstrip(FURNITURE_MARK)
 
 
+def _is_record(node: Pattern) -> bool:
+    """Whether a node is one of a list of self-contained entries, such as an author with a remark."""
+    tag = _tag(node)
+    fields = [child for child in node.children if tag != "li" or _tag(child) not in ("ul", "ol", "pre", "br", LINK)]
+    has_fields = tag in ("div", "li") and len(fields) > 1 and not _is_section(node)
+    return node.repeated and (has_fields or tag == "article")
+
+
 def _is_section(node: Pattern) -> bool:
     """Whether a container reads as part of an article: it starts with a major heading, or holds only unnamed prose."""
     plain = all(child.label in PROSE and child.label not in (TEXT, LINK, "h4", "h5", "h6") for child in node.children)
@@ -151,18 +163,30 @@ def _lead_slots(before: list[Pattern], weights: dict[Pattern, Weight | None]) ->
 
 
 def _headline_slots(node: Pattern, weights: dict[Pattern, Weight | None]) -> Iterator[Pattern]:
-    for inner in node.walk():
-        if _tag(inner) == "h1":
-            yield from _body_slots(inner, weights)
+    if _tag(node) == "h1" or node.n_titles:
+        yield from _body_slots(node, weights)
+    else:
+        for child in node.children:
+            yield from _headline_slots(child, weights)
 
 
 def _body_slots(node: Pattern, weights: dict[Pattern, Weight | None]) -> Iterator[Pattern]:
-    """All slots in a node but for furniture and lists of records. The article's own header gives its headline."""
+    """All slots in a node but for furniture and records. A list that a paragraph follows is the article's own.
+
+    Of the article's header, only the headline is taken.
+    """
     if node.blocks:
         yield node
+    paragraphs = [child for child in node.children if child.label == "p"]
     for child in node.children:
         weight = weights[child]
         if not weight:
             yield from _headline_slots(child, weights) if "header" in child.label else ()
         elif weight.in_records <= weight.varying or weight.has_headline:
             yield from _body_slots(child, weights)
+        elif _tag(child) in PROSE and _last_block([child]) < _last_block(paragraphs):
+            yield from (inner for inner in child.walk() if inner.blocks)
+
+
+def _last_block(nodes: list[Pattern]) -> int:
+    return max((number for node in nodes for inner in node.walk() for number in inner.blocks), default=-1)

@@ -32,9 +32,9 @@ IMPLIED_ENDS = {
 } | dict.fromkeys(HEADINGS, HEADINGS)
 # Words in a class, id or role by which sites name what surrounds an article.
 FURNITURE_NAMES = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|copyright|disqus"
-    r"|foot|footer|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pager|pagination|popup|promo"
-    r"|related|replies|reply|share|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])"
+    r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?"
+    r"|copyright|disqus|foot|footer|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pager|pagination"
+    r"|popup|promo|related|replies|reply|share|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])"
 )
 FURNITURE_MARK = "!"
 MAX_DEPTH = 100
@@ -45,16 +45,23 @@ TAG = re.compile(
     r"""|!--.*?(?:-->|\Z)|[!?][^>]*+>?)""",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
+TITLE = re.compile(r"<title[^<>]*+>([^<]*+)", re.IGNORECASE)
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 TELLING_ATTRIBUTE = re.compile(r"\s(?:class|id|role|style|hidden|aria-hidden)\b", re.IGNORECASE)
+# A number this long names no character, and Python refuses to read one of thousands of digits.
+LONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 class Block(NamedTuple):
-    """A run of text with references decoded and white space squeezed, and how many characters of it are in links."""
+    """A run of text with references decoded and white space squeezed, and how many characters of it are in links.
+
+    It ``is_title`` if it makes up much of the page's title.
+    """
 
     text: str
     link_chars: int
+    is_title: bool
 
 
 def tokens(html: str) -> Iterator[str | Block | None]:
@@ -63,7 +70,8 @@ def tokens(html: str) -> Iterator[str | Block | None]:
     A label is the tag and the element's names without their digits, as in ``div.post``, with ``FURNITURE_MARK`` at
     the end if the markup itself says that the element is no article. Elements below ``MAX_DEPTH`` only part blocks.
     """
-    fields = TAG.split(html)
+    fields, titled = TAG.split(html), TITLE.search(html)
+    title = _plain(titled[1]) if titled else ""
     open_tags: list[str] = []
     n_open: dict[str, int] = {}
     run, link_chars, in_link = [fields[0]], 0, False
@@ -75,8 +83,8 @@ def tokens(html: str) -> Iterator[str | Block | None]:
         if name not in IGNORED:
             label = name if closes else _label(name, attributes)
             if name not in INLINE or (n_open.get(name) if closes else label[-1] == FURNITURE_MARK or n_open.get(name)):
-                if block := " ".join(unescape("".join(run)).split()):
-                    yield Block(block, min(link_chars, len(block)))
+                if block := _plain("".join(run)):
+                    yield Block(block, min(link_chars, len(block)), 2 * len(block) > len(title) and block in title)
                 run, link_chars = [], 0
                 for _ in range(_n_ended(name, closes, open_tags, n_open)):
                     n_open[open_tags.pop()] -= 1
@@ -94,6 +102,10 @@ def tokens(html: str) -> Iterator[str | Block | None]:
             link_chars += len(text.strip()) if in_link else 0
 
 
+def _plain(markup: str) -> str:
+    return " ".join(unescape(LONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", markup)).split())
+
+
 def _n_ended(name: str, closes: bool, open_tags: list[str], n_open: dict[str, int]) -> int:
     """How many of the open elements a tag ends. An end tag without a name stands for the end of the page."""
     if closes:

@@ -38,6 +38,7 @@ class Pattern:
     n_pages: int = 0
     n_chars: int = 0
     link_chars: int = 0
+    n_titles: int = 0
     literals: frozenset[tuple[int, int]] = frozenset()
     blocks: list[int] = field(default_factory=list)
 
@@ -45,6 +46,7 @@ class Pattern:
         self.n_pages += other.n_pages
         self.n_chars += other.n_chars
         self.link_chars += other.link_chars
+        self.n_titles += other.n_titles
         self.literals &= other.literals
 
     def walk(self) -> Iterator[Pattern]:
@@ -80,13 +82,16 @@ def page_pattern(stream: Iterable[str | Block | None]) -> tuple[Pattern, list[Bl
             path[-1].children.append(Pattern(token))
             path.append(path[-1].children[-1])
         else:
-            path[-1].children.append(Pattern(LINK if 2 * token.link_chars > len(token.text) else TEXT, blocks=[len(blocks)]))
+            path[-1].children.append(
+                Pattern(LINK if 2 * token.link_chars > len(token.text) else TEXT, blocks=[len(blocks)])
+            )
             blocks.append(token)
     for node in closed.walk():
         node.n_pages = 1
         if node.blocks:
             own = [blocks[number] for number in node.blocks]
-            node.n_chars, node.link_chars = sum(len(block.text) for block in own), sum(block.link_chars for block in own)
+            texts, link_chars, are_titles = zip(*own, strict=True)
+            node.n_chars, node.link_chars, node.n_titles = sum(map(len, texts)), sum(link_chars), int(any(are_titles))
             node.literals = frozenset(map(literal, own))
     return closed, blocks
 
@@ -160,7 +165,8 @@ def trim(wrapper: Pattern) -> Pattern:
 
 def to_json(wrapper: Pattern) -> str:
     def fields(node: Pattern) -> list:
-        flags, counts = (node.optional, node.repeated, node.joined), (node.n_pages, node.n_chars, node.link_chars)
+        flags = node.optional, node.repeated, node.joined
+        counts = node.n_pages, node.n_chars, node.link_chars, node.n_titles
         return [node.label, list(map(fields, node.children)), *flags, *counts, sorted(node.literals)]
 
     return json.dumps(fields(wrapper), separators=(",", ":"))

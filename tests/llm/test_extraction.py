@@ -24,28 +24,39 @@ NOTICE = "We use cookies to improve this site, and by reading on you agree to al
 LAYOUTS = {
     "semantic": (
         "<header><h1>Site</h1><nav>{menu}</nav></header><main><article><header><h1>{title}</h1></header>{body}"
-        "<aside>{advert}</aside>{more}<footer>{blurb}</footer></article><section id=comments>{comments}</section></main>"
+        "<aside>{advert}</aside>{more}<footer>{blurb}</footer></article>"
+        "<section id=comments>{comments}</section></main>"
         "<form><label>Mail</label><button>Send</button></form><footer>{notice}</footer>",
         "<article class=comment><p>{remark}</p></article>",
     ),
     "named": (
-        "<div class='page has-sidebar'><div id=topMenu>{menu}</div><div class=cookie-bar>{notice}</div><div class=post><h1>{title}</h1>"
+        "<div class='page has-sidebar'><div id=topMenu>{menu}</div><div class=cookie-bar>{notice}</div>"
+        "<div class=post><h1>{title}</h1>"
         "<div class=text>{body}</div><div class=ad-slot>{advert}</div><div class=text>{more}</div></div>"
         "<div class=sidebar><p>{blurb}</div><div class=comments>{comments}</div></div>",
         "<div class=entry><b>{name}</b><p>{remark}</p></div>",
     ),
     "opaque": (
-        "<div class=q1>{menu}</div><div class=q2><p>{notice}</p></div><div class=q3><div class=q4><h1>{title}</h1>{body}{more}"
-        "<p>{notice}</p><div class=q9>{menu}</div></div><div class=q5><p>{blurb}</p></div><div class=q6><h3>Views</h3>{comments}</div></div>"
+        "<div class=q1>{menu}</div><div class=q2><p>{notice}</p></div>"
+        "<div class=q3><div class=q4><h1>{title}</h1>{body}{more}"
+        "<p>{notice}</p><div class=q9>{menu}</div></div><div class=q5><p>{blurb}</p></div>"
+        "<div class=q6><h3>Views</h3>{comments}</div></div>"
         "<div class=q8>{advert}</div>",
         "<div class=q7><span>{name}</span><p>{remark}</p></div>",
     ),
     "bare": (
-        "<div>{menu}</div><div>{advert}</div><div><h1>{title}</h1>{body}{more}</div><div><p>{blurb}</p></div><div>{comments}</div><div>{notice}</div>",
+        "<div>{menu}</div><div>{advert}</div><div><h1>{title}</h1>{body}{more}</div>"
+        "<div><p>{blurb}</p></div><div>{comments}</div><div>{notice}</div>",
         "<div><p>{name}</p><p>{remark}</p></div>",
     ),
+    "untitled": (
+        "<div class=top><h1>Site</h1>{menu}</div><div class=a><h2>{title}</h2>{body}{more}</div>"
+        "<div class=b><p>{blurb}</p></div><ol class=c>{comments}</ol>",
+        "<li><b>{name}</b><p>{remark}</p></li>",
+    ),
     "table": (
-        "<form><table><tr><td colspan=3>{notice}<tr><td>{menu}<td><h1>{title}</h1>{body}{more}<td>{advert}<tr><td>{comments}</table></form>",
+        "<form><table><tr><td colspan=3>{notice}<tr><td>{menu}<td><h1>{title}</h1>{body}{more}"
+        "<td>{advert}<tr><td>{comments}</table></form>",
         "<div><i>{name}</i><br>{remark}</div>",
     ),
 }
@@ -59,14 +70,24 @@ def page(layout: str, seed: int) -> tuple[str, str]:
         return " ".join(prose(chance.randrange(10**9), count))
 
     title, blocks = words(5), [words(4 if seed % 5 == 0 else 60) for _ in range(chance.randint(3, 9))]
-    forms = ["<p>{}</p>"] * 5 + ["<p><em>{}</em>", "<h2>{}</h2>", "<ul><li>{}</ul>", "<blockquote><p>{}</p></blockquote>"]
-    marked = [(chance.choice(forms) if 0 < place < len(blocks) - 1 else forms[0]).format(block) for place, block in enumerate(blocks)]
+    forms = ["<p>{}</p>"] * 5 + [
+        "<p><em>{}</em>",
+        "<h2>{}</h2>",
+        "<ul><li>{}</ul>",
+        "<blockquote><p>{}</p></blockquote>",
+    ]
+    marked = [
+        (chance.choice(forms) if 0 < place < len(blocks) - 1 else forms[0]).format(block)
+        for place, block in enumerate(blocks)
+    ]
     template, comment = LAYOUTS[layout]
     html = template.format(
         title=title,
         body="".join(marked[:2]),
         more="".join(marked[2:]),
-        menu="<ul>" + "".join(f"<li><a href=/{number}>{words(2)}</a>" for number in range(chance.randint(3, 7))) + "</ul>",
+        menu="<ul>" + "".join(
+            f"<li><a href=/{number}>{words(2)}</a>" for number in range(chance.randint(3, 7))
+        ) + "</ul>",
         comments="".join(comment.format(name=words(1), remark=words(40)) for _ in range(chance.randint(0, 9))),
         advert=words(20),
         blurb=words(30),
@@ -86,7 +107,15 @@ def test_mismatches_become_optional_and_repeated_groups():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(["<div>", "<div class=a>", "</div>", "<p>", "</p>", "<li>", "<br>", "x"]), max_size=12).map("".join), min_size=1, max_size=5))
+@given(
+    st.lists(
+        st.lists(
+            st.sampled_from(["<div>", "<div class=a>", "</div>", "<p>", "</p>", "<li>", "<br>", "x"]), max_size=12
+        ).map("".join),
+        min_size=1,
+        max_size=5,
+    )
+)
 def test_a_wrapper_matches_every_page_that_it_was_inferred_from(pages):
     expression = wrapper_of(pages).expression()
     for html in pages:
@@ -103,12 +132,18 @@ def test_an_overgrown_wrapper_keeps_what_its_pages_share():
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_in_every_layout(spark, layout):
     pages = [page(layout, seed) for seed in range(30)]
-    table = small_frame(spark, [(seed, f"https://site.example/{seed}", html) for seed, (html, _) in enumerate(pages)], SCHEMA)
+    table = small_frame(
+        spark, [(seed, f"https://site.example/{seed}", html) for seed, (html, _) in enumerate(pages)], SCHEMA
+    )
     assert_same_rows(extract_main_text(table).select("page_id", "text"), enumerate(text for _, text in pages))
 
 
 def test_wrappers_do_not_depend_on_partitioning(spark):
-    rows = [(seed, f"HTTP://me@{layout}.Example:80/{seed}", page(layout, seed)[0]) for layout in LAYOUTS for seed in range(12)]
+    rows = [
+        (seed, f"HTTP://me@{layout}.Example:80/{seed}", page(layout, seed)[0])
+        for layout in LAYOUTS
+        for seed in range(12)
+    ]
     table = small_frame(spark, rows, SCHEMA)
     wrappers = infer_wrappers(table.coalesce(1)).collect()
     assert {row.host for row in wrappers} == {f"{layout}.example" for layout in LAYOUTS}
@@ -122,6 +157,7 @@ def test_odd_pages(spark, either_join):
         ("<nav><a href=/>Home</a></nav><div class=ad>Buy</div><article></article>", ""),
         ("1 < 2 &amp;&nbsp;\n un<b>bro</b>ken &#x1F600; &lt;p&gt;", "1 < 2 & unbroken 😀 <p>"),
         ('<p title="a>b">x<script>"</p><p>no"</script><!-- <p>no --><br>y<span hidden>no</span><p class="cut', "x y"),
+        ("<p>a</p><ol><li>b<p>c</p><li>d<p>e</p></ol><p>f &#" + "9" * 5_000, "a b c d e f \N{REPLACEMENT CHARACTER}"),
         ("<div>" * 5_000 + "deep", "deep"),
         ("<article>" + "<p>long</p><h2>one</h2>" * 20_000, " ".join(["long one"] * 20_000)),
     ]
