@@ -69,7 +69,8 @@ def word_windows(texts: pa.Array, width: int, pad: bool = False) -> Windows:
     # Each text is followed by zeros enough that no window reaches into the next.
     text_starts = offsets_of(n_words + width)
     spaced = np.zeros(text_starts[-1] + width, np.uint64)
-    spaced[np.repeat(text_starts[:-1], n_words) + places_within(n_words)] = word_hashes[words.indices.to_numpy()[is_word]]
+    places = np.repeat(text_starts[:-1], n_words) + places_within(n_words)
+    spaced[places] = word_hashes[words.indices.to_numpy()[is_word]]
     hashes = np.zeros(text_starts[-1], np.uint64)
     for place in range(width):
         hashes *= GOLDEN

@@ -82,14 +82,16 @@ def link_embeddings(
     placed = _place(points, subspaces, tile_rows)
     tiled = _with_parts(placed, CELL, tile_rows, "n_tiles")
     paired = pair_tiles(tiled, F.pmod(F.xxhash64("node"), "n_tiles"), F.col("n_tiles"))
-    found = store(map_groups(paired, [*CELL, *TILE_PAIR], partial(_join_tiles, subspaces=subspaces), "node long, n_links long, root long"))
+    join_tiles = partial(_join_tiles, subspaces=subspaces)
+    found = store(map_groups(paired, [*CELL, *TILE_PAIR], join_tiles, "node long, n_links long, root long"))
 
     roots = components(found.where(F.col("root") < F.col("node")))
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     members = usable.join(points, ["label", "embedding"]).select("vec_id", "node", "n_copies")
     linked = lookup_join(members, degrees.join(roots, "node", "left"), ["node"], ["vec_id"])
     component = F.coalesce("root", "node", "vec_id").cast("long")
-    return rows.select("vec_id").join(linked, "vec_id", "left").select(
+    everything = rows.select("vec_id").join(linked, "vec_id", "left")
+    return everything.select(
         "vec_id",
         (F.zeroifnull("n_links") + F.zeroifnull(F.col("n_copies") - 1)).alias("n_links"),
         component.alias("component_id"),
@@ -113,13 +115,16 @@ def _place(points: DataFrame, subspaces: Subspaces, tile_rows: int) -> DataFrame
         next_door, gap = home + F.when(2 * inside < side, -1).otherwise(1), F.least(inside, side - inside)
 
         def branch(cell: Column, step: Column, distance: Column) -> Column:
-            return F.struct(F.array_append(cell.steps, step).alias("steps"), (cell.spent + distance * distance).alias("spent"))
+            spent = cell.spent + distance * distance
+            return F.struct(F.array_append(cell.steps, step).alias("steps"), spent.alias("spent"))
 
-        grown = F.flatten(F.transform(cells, lambda cell: F.array(branch(cell, home, F.lit(0)), branch(cell, next_door, gap))))
-        return F.filter(grown, lambda cell: 4 * cell.spent <= block_range * block_range)
+        grown = F.transform(cells, lambda cell: F.array(branch(cell, home, F.lit(0)), branch(cell, next_door, gap)))
+        return F.filter(F.flatten(grown), lambda cell: 4 * cell.spent <= block_range * block_range)
 
     sized = _with_parts(points, ("label", "n_dims"), tile_rows, "n_parts")
-    blocks = sized.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_dims") - 1, F.lit(subspaces.block_dims))))
+    blocks = sized.withColumn(
+        "block", F.explode(F.sequence(F.lit(0), F.col("n_dims") - 1, F.lit(subspaces.block_dims)))
+    )
     # Each gridded axis leaves about 1 / √2 of the points in a cell, those near its walls included.
     n_axes = F.least(F.ceil(2 * F.log2("n_parts")), F.lit(subspaces.block_dims)).cast("int")
     origin = F.array(F.struct(F.array(), F.lit(0))).cast("array<struct<steps:array<bigint>,spent:bigint>>")
@@ -176,14 +181,16 @@ def _join_tiles(group: pa.Table, subspaces: Subspaces) -> Columns:
     nodes, n_copies, tiles = (group[name].to_numpy() for name in ("node", "n_copies", "tile"))
     vectors, rotated = _rescaled(_matrix(group["embedding"])), _matrix(group["rotated"])
     squares = np.square(vectors).sum(axis=1)
-    *earlier, own = (rotated[:, at : at + subspaces.block_dims] for at in range(0, key["block"] + 1, subspaces.block_dims))
+    width = subspaces.block_dims
+    *earlier, own = (rotated[:, start : start + width] for start in range(0, key["block"] + 1, width))
 
     n_links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
     sides = (np.flatnonzero(tiles == key[name]) for name in TILE_PAIR)
     for left, right, linked in _range_join(own, *sides, subspaces.budget(key["n_dims"], own.shape[1])):
         if key["first_tile"] == key["second_tile"]:
             linked &= left[:, None] < right
-        linked &= vectors[left] @ vectors[right].T / np.sqrt(np.outer(squares[left], squares[right])) >= subspaces.threshold
+        cosines = vectors[left] @ vectors[right].T / np.sqrt(np.outer(squares[left], squares[right]))
+        linked &= cosines >= subspaces.threshold
         if not linked.any():
             continue
         for axis, step in enumerate(key["cell"]):

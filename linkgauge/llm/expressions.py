@@ -29,7 +29,9 @@ def running_totals(numbers: Column) -> Column:
     def carried(block_sums: Column) -> Column:
         carries = F.slice(from_zero(F.transform(block_sums, last)), 1, F.size(block_sums))
         return F.zip_with(
-            block_sums, carries, lambda sums, carry: F.transform(F.slice(sums, 2, F.size(sums)), lambda own: own + carry)
+            block_sums, carries, lambda sums, carry: F.transform(
+                F.slice(sums, 2, F.size(sums)), lambda own: own + carry
+            )
         )
 
     def in_blocks(values: Column) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from linkgauge.llm.articles import article_text, weigh
 from linkgauge.llm.markup import tokens
-from linkgauge.llm.tasks import Columns, map_batches, map_stream
+from linkgauge.llm.tasks import Columns, as_columns, map_batches, map_stream
 from linkgauge.llm.wrappers import Pattern, from_json, generalize, page_pattern, to_json, trim
 from linkgauge.operators.joins import lookup_join
 
@@ -82,8 +82,7 @@ def _fold_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
     folded = ((*key, fold(members)) for key, members in itertools.groupby(rows, lambda row: row[:2]))
-    for part in itertools.batched(folded, BATCH_WRAPPERS):
-        yield [list(column) for column in zip(*part, strict=True)]
+    return map(as_columns, itertools.batched(folded, BATCH_WRAPPERS))
 
 
 def _extract(batch: pa.RecordBatch) -> Columns:

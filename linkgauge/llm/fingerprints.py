@@ -48,12 +48,16 @@ def likeness(first: Column, second: Column) -> Column:
     Two empty texts are alike, and a null fingerprint gives null.
     """
 
+    def names(fingerprint: Column) -> Column:
+        return F.regexp_extract_all(F.substring_index(fingerprint, ":", -1), F.lit(".{8}"), 0)
+
     def share(ours: Column, theirs: Column) -> Column:
         sample = F.slice(F.sort_array(F.array_union(ours, theirs)), 1, SAMPLE_SIZE)
-        return F.try_divide(F.array_size(F.array_intersect(sample, F.array_intersect(ours, theirs))), F.array_size(sample))
+        in_both = F.array_intersect(sample, F.array_intersect(ours, theirs))
+        return F.try_divide(F.array_size(in_both), F.array_size(sample))
 
-    ours, theirs = (F.regexp_extract_all(F.substring_index(side, ":", -1), F.lit(".{8}"), 0) for side in (first, second))
-    return F.when(first == second, 1.0).otherwise(bind(ours, lambda left: bind(theirs, lambda right: share(left, right))))
+    estimate = bind(names(first), lambda ours: bind(names(second), lambda theirs: share(ours, theirs)))
+    return F.when(first == second, 1.0).otherwise(estimate)
 
 
 def parse(texts: list[str]) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from linkgauge.llm.tasks import store
 from linkgauge.operators.joins import lookup_join
 
+LINKS = "node long, root long"
 TILE_PAIR = ("first_tile", "second_tile")
 
 

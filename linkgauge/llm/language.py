@@ -22,6 +22,7 @@ from linkgauge.llm.tasks import map_values, store
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 MIN_MARGIN = 0.005
+LETTER = r"\p{L}"
 
 # A long text would soon serve as its own dictionary, so it is encoded in pieces that each start afresh.
 PIECE_BYTES = 2_048
@@ -42,11 +43,12 @@ def train_dictionaries(
     The sample goes by a hash of the text, so it depends on neither ids, copies nor partitioning. Each text gives
     at most ``excerpt_chars`` characters. Texts without a letter are not used.
     """
-    usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
     drawn = usable.select(F.col("lang").cast("string"), F.xxhash64("text").alias("draw"), "text")
-    # Spark applies a bound on the row number in every task before the shuffle, so no language gathers in one.
+    # Spark applies a bound of up to 1,000 on the row number in every task too, so few draws reach this shuffle.
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    chosen = store(drawn.select("lang", "draw").distinct().withColumn("place", place).where(F.col("place") <= sample_docs))
+    placed = drawn.select("lang", "draw").distinct().withColumn("place", place)
+    chosen = store(placed.where(F.col("place") <= sample_docs))
     if chosen.where(F.col("place") == 1).count() > MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
     sample = drawn.join(F.broadcast(chosen), ["lang", "draw"]).groupBy("lang", "place")
@@ -78,7 +80,8 @@ def drop_rejected(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin
 
 
 def _predict(texts: pa.Array, dictionaries: Mapping[str, bytes], min_margin: float) -> pa.StructArray:
-    judged = pc.match_substring_regex(texts, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False) & bool(dictionaries)
+    has_letter = pc.match_substring_regex(texts, LETTER).fill_null(False)
+    judged = has_letter.to_numpy(zero_copy_only=False) & bool(dictionaries)
     best, margin = np.full(len(texts), len(dictionaries)), np.zeros(len(texts))
     if judged.any():
         pieces = [_pieces(_plain(text)) for text in texts.filter(judged).to_pylist()]
@@ -88,7 +91,8 @@ def _predict(texts: pa.Array, dictionaries: Mapping[str, bytes], min_margin: flo
         runner_up = np.partition(sizes, 1, axis=0)[1]
         margin[judged] = 1 - sizes[winners, np.arange(len(pieces))] / runner_up
     names = pa.array([*dictionaries, UNDETERMINED]).take(best)
-    return pa.StructArray.from_arrays([names, margin, ~judged | (margin < min_margin)], ["lang_pred", "score", "rejected"])
+    rejected = ~judged | (margin < min_margin)
+    return pa.StructArray.from_arrays([names, margin, rejected], ["lang_pred", "score", "rejected"])
 
 
 def _plain(text: str) -> bytes:

@@ -86,27 +86,15 @@ def fit_suffix_tree(
     tree = Tree(words["key"].combine_chunks(), words["count"].to_numpy(), ())
 
     root = (tree.counts + 1) / (n_tokens + n_distinct + 1)
-    context_counts, probabilities, suffixes = tree.counts, root, None
+    deepest = _Grams(None, tree.counts, root, None)
     for _ in range(max_depth):
         shared = docs.sparkSession.sparkContext.broadcast(tree)
         counted = sum_counts(map_stream(texts, partial(_count_extensions, tree=shared), "key long, count long"), "key")
-        grams = store(counted.where(is_frequent)).toArrow().sort_by("key")
+        frequent = store(counted.where(is_frequent)).toArrow().sort_by("key")
         shared.destroy()
-        if not grams.num_rows:
+        if not frequent.num_rows:
             break
-        keys, counts = grams["key"].to_numpy(), grams["count"].to_numpy()
-        contexts, last_words = np.divmod(keys, 2**WORD_BITS)
-        suffixes = np.searchsorted(tree.levels[-1].keys, suffixes[contexts] << WORD_BITS | last_words) if tree.levels else last_words
-        inherited = probabilities[suffixes]
-        smoothed = (counts + prior_weight * inherited) / (context_counts[contexts] + prior_weight)
-
-        per_context = partial(np.bincount, contexts, minlength=len(context_counts))
-        rest = 1 - per_context(smoothed)
-        backoff = rest / (1 - per_context(inherited))
-        divergence = per_context(smoothed * np.log(smoothed / inherited)) + rest * np.log(backoff)
-        retained = context_counts * divergence >= min_divergence * np.maximum(per_context(), 1)
-        context_counts, probabilities = counts, np.where(retained[contexts], smoothed, inherited)
-        level = Level(keys, np.log10(probabilities / root[last_words]), np.log10(backoff) * retained, retained)
+        level, deepest = _grow(deepest, frequent, root, prior_weight, min_divergence)
         tree = tree._replace(levels=(*tree.levels, level))
     return SuffixTreeModel(vocabulary, n_tokens, n_distinct, tree)
 
@@ -139,6 +127,38 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     )
 
 
+class _Grams(NamedTuple):
+    """The n-grams of a level, with the probability of each one's last word, and its entry without its first word."""
+
+    keys: np.ndarray | None
+    counts: np.ndarray
+    probabilities: np.ndarray
+    suffixes: np.ndarray | None
+
+
+def _grow(
+    shorter: _Grams, frequent: pa.Table, root: np.ndarray, prior_weight: float, min_divergence: float
+) -> tuple[Level, _Grams]:
+    """Test each of the shorter n-grams as a context. Both ends of a frequent n-gram are always among them."""
+    keys, counts = frequent["key"].to_numpy(), frequent["count"].to_numpy()
+    contexts, words = np.divmod(keys, 2**WORD_BITS)
+    suffixes = words
+    if shorter.keys is not None:
+        suffixes = np.searchsorted(shorter.keys, shorter.suffixes[contexts] << WORD_BITS | words)
+    inherited, evidence = shorter.probabilities[suffixes], shorter.counts + prior_weight
+    smoothed = (counts + prior_weight * inherited) / evidence[contexts]
+
+    per_context = partial(np.bincount, contexts, minlength=len(shorter.counts))
+    inherited_rest = np.maximum(1 - per_context(inherited), np.finfo(float).eps)
+    rest = (shorter.counts - per_context(counts) + prior_weight * inherited_rest) / evidence
+    divergence = per_context(smoothed * np.log(smoothed / inherited)) + rest * np.log(rest / inherited_rest)
+    retained = shorter.counts * divergence >= min_divergence * np.maximum(per_context(), 1)
+
+    probabilities = np.where(retained[contexts], smoothed, inherited)
+    level = Level(keys, np.log10(probabilities / root[words]), np.log10(rest / inherited_rest) * retained, retained)
+    return level, _Grams(keys, counts, probabilities, suffixes)
+
+
 def _tokens(texts: pa.Array) -> pa.ListArray:
     """Each text's words and then ``END``, which is what splitting leaves after trailing white space."""
     padded = pc.binary_join_element_wise(pc.ascii_lower(texts.fill_null("")), END, " ")
@@ -157,8 +177,10 @@ def _extensions(words: np.ndarray, grams: np.ndarray, starts: np.ndarray) -> tup
     return places, grams[places - 1] << WORD_BITS | words[places]
 
 
-def _walk(batches: Iterator[pa.RecordBatch], tree: Tree) -> Iterator[tuple[pa.RecordBatch, pa.Array, np.ndarray, list[np.ndarray]]]:
-    """Each batch, its tokens, where its texts start, and per length the frequent n-gram that ends at each token, or -1."""
+def _walk(
+    batches: Iterator[pa.RecordBatch], tree: Tree
+) -> Iterator[tuple[pa.RecordBatch, pa.Array, np.ndarray, list[np.ndarray]]]:
+    """Each batch, its tokens, its texts' starts, and per length the frequent n-gram ending at each token, or -1."""
     indexes = [pd.Index(level.keys) for level in tree.levels]
     for batch in batches:
         tokens = _tokens(batch["text"])

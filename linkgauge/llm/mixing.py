@@ -43,7 +43,8 @@ def mix_sources(
 
     ``weights`` are whole parts per ``source``, as in ``{"web": 5, "books": 2}``. Without them a source weighs
     its row count to the power ``exponent``, rounded up to a ``resolution``-th of the whole, which tames a
-    dominant source. A block is ``block_size`` documents of one source.
+    dominant source. A block is ``block_size`` documents of one source. More than ``MAX_SOURCES`` sources are an
+    error, and should be grouped first.
 
     A source that runs out before the mix ends starts another ``epoch``, and its rows appear once for each. Rows
     that the mix does not reach are returned too, with ``in_mix`` false: with the position they would have in a
@@ -55,9 +56,10 @@ def mix_sources(
     if block_size < 1 or any(weight < 0 or weight != int(weight) for weight in (weights or {}).values()):
         raise ValueError("the block size must be positive, and weights whole numbers that are not negative")
     sizes = materialize(docs.groupBy(F.col("source").cast("string").alias("source")).agg(F.count("*").alias("n_rows")))
-    n_rows, tempered = sizes.agg(F.zeroifnull(F.sum("n_rows")), F.sum(F.pow("n_rows", exponent))).first()
+    tempered = F.pow("n_rows", exponent)
+    n_rows, tempered_total = sizes.agg(F.zeroifnull(F.sum("n_rows")), F.sum(tempered)).first()
     if weights is None:
-        weighted = sizes.withColumn("weight", F.ceil(F.round(resolution * F.pow("n_rows", exponent) / F.lit(tempered), 6)))
+        weighted = sizes.withColumn("weight", F.ceil(F.round(resolution * tempered / F.lit(tempered_total), 6)))
     else:
         wanted = small_frame(docs.sparkSession, weights.items(), "source string, weight long")
         weighted = lookup_join(sizes, wanted, ["source"], ["source"]).where(F.col("weight") > 0)
@@ -119,7 +121,8 @@ def _one_period(weighted: DataFrame, period: int) -> DataFrame:
 
     def fill_slot(weights: Column, state: Column, slot: Column) -> Column:
         def bid(block: Column, index: Column) -> Column:
-            claim = F.struct(_deadline(block, weights[index], period).alias("deadline"), index.alias("index"), block.alias("turn"))
+            deadline = _deadline(block, weights[index], period)
+            claim = F.struct(deadline.alias("deadline"), index.alias("index"), block.alias("turn"))
             return F.when(_release(block, weights[index], period) <= slot, claim)
 
         def grant(winner: Column) -> Column:
@@ -137,7 +140,8 @@ def _one_period(weighted: DataFrame, period: int) -> DataFrame:
         return F.aggregate(slots, start, lambda state, slot: fill_slot(weights, state, slot)).grants
 
     sources = weighted.agg(F.sort_array(F.collect_list(F.struct("source", "weight"))).alias("sources"))
-    slots = sources.select("sources", F.posexplode(bind(F.col("sources.weight"), schedule)).alias("slot_in_period", "won"))
+    grants = bind(F.col("sources.weight"), schedule)
+    slots = sources.select("sources", F.posexplode(grants).alias("slot_in_period", "won"))
     return slots.where(F.col("won").isNotNull()).select(
         F.col("sources")[F.col("won.index")].source.alias("source"), "won.turn", "slot_in_period"
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkgauge.execution import shuffle_partitions
@@ -23,13 +23,15 @@ def with_previous_text(docs: DataFrame) -> DataFrame:
 
     boundaries = F.from_json(F.lit(str(last_keys)), "array<long>")
     strides = [2**power for power in reversed(range(len(last_keys).bit_length()))]
-    own = F.aggregate(
-        F.lit(strides),
-        F.lit(0),
-        lambda passed, stride: F.when(F.get(boundaries, passed + stride - 1) < F.col("key"), passed + stride).otherwise(passed),
-    )
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(boundaries, passed + stride - 1) < F.col("key"), passed + stride).otherwise(passed)
+
+    own = F.aggregate(F.lit(strides), F.lit(0), advance)
     is_last = F.get(boundaries, F.col("own")) == F.col("key")
     copies = rows.withColumn("own", own).withColumn("lent", F.explode(F.sequence(F.lit(0), is_last.cast("int"))))
-    in_range = Window.partitionBy((F.col("own") + F.col("lent")) % len(last_keys)).orderBy(F.desc("lent"), "key", "text")
+    in_range = Window.partitionBy((F.col("own") + F.col("lent")) % len(last_keys)).orderBy(
+        F.desc("lent"), "key", "text"
+    )
     paired = copies.withColumn("previous_text", F.lag("text").over(in_range))
     return paired.where(F.col("lent") == 0).select("doc_id", "text", "previous_text")

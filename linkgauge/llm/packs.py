@@ -54,7 +54,7 @@ def _strides(n_shards: int) -> list[int]:
 
 def _pack(shards: np.ndarray, fields: Sequence[np.ndarray], stride: int) -> Columns:
     routes = shards // stride
-    # The routes of one call lie within FAN_OUT of each other, so 16 bits tell them apart, and those sort in linear time.
+    # The routes of one call lie within FAN_OUT of each other, so 16 bits tell them apart, and sort in linear time.
     order = np.argsort(routes.astype(np.uint16), kind="stable")
     starts, sizes = runs(routes[order])
     compress = zstandard.ZstdCompressor(level=1).compress

@@ -13,6 +13,7 @@ the whole corpus. So a passage that a third of all documents have reaches its sh
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from linkgauge.llm.arrays import runs, word_windows
 from linkgauge.llm.identity import one_row_per_id
 from linkgauge.llm.packs import PACKS, Packer, deliver, packer, unpack
-from linkgauge.llm.tasks import Columns, count_shards, map_batches, map_groups, store
+from linkgauge.llm.tasks import Columns, as_columns, count_shards, map_batches, map_groups, store
 from linkgauge.operators.joins import lookup_join
 
 # A later walk over ``n_edges`` consecutive edges. Its source begins ``shift`` words on, in ``source_id``.
@@ -67,7 +68,9 @@ def repeated_paths(docs: DataFrame, window: int, hash_bits: int = 64) -> DataFra
     return store(_glue(store(map_groups(deliver(walked, n_shards), ["shard"], _resolve, PATHS))))
 
 
-def _later_walks(edges: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray, n_walks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _later_walks(
+    edges: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray, n_walks: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """For each entry, the earliest entry of its edge, and the walks of all those entries together."""
     codes = pd.factorize(edges)[0]
     repeated = np.flatnonzero(np.bincount(codes)[codes] > 1)
@@ -87,7 +90,8 @@ def _walk(batch: pa.RecordBatch, window: int, hash_bits: int, n_shards: int, pac
     edges, doc_ids, places = hashes >> (64 - hash_bits), batch["doc_id"].to_numpy()[rows], np.arange(len(rows))
     sources, n_walks = _later_walks(edges, doc_ids, starts, np.ones(len(edges)))
     later, first = places[sources != places], places[sources == places]
-    heads, lengths = runs(later - np.arange(len(later)), rows[later], rows[sources[later]], sources[later] - later, n_walks[later])
+    gaps, shifts = later - np.arange(len(later)), sources[later] - later
+    heads, lengths = runs(gaps, shifts, rows[later], rows[sources[later]], n_walks[later])
     heads, nothing = later[heads], np.zeros(len(first), np.int64)
     sent = np.append(heads, first)
     fields = (
@@ -141,20 +145,23 @@ def _verify(paths: DataFrame, docs: DataFrame, window: int) -> DataFrame:
     compared = claims.join(digests, list(SPAN)).join(digests.toDF(*source_span, "source_digest"), source_span)
     checked = store(compared.select(*SPAN, *source_span, (F.col("digest") == F.col("source_digest")).alias("equal")))
     confirmed, refuted = checked.where("equal").select(*SPAN), checked.where(~F.col("equal"))
-    if refuted.isEmpty():
-        return confirmed
+    return confirmed if refuted.isEmpty() else confirmed.union(_later_windows(both_ends(refuted), docs, window))
 
-    starts = F.explode(F.sequence("start", F.col("start") + F.col("n_edges") - 1))
-    windows = store(_digests(both_ends(refuted).select("doc_id", starts.alias("start"), F.lit(1).alias("n_edges")).distinct(), docs, window))
-    earliest = windows.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("earliest"))
-    return confirmed.union(lookup_join(windows, earliest, ["digest"], SPAN).where(F.struct("doc_id", "start") > F.col("earliest")).select(*SPAN))
+
+def _later_windows(spans: DataFrame, docs: DataFrame, window: int) -> DataFrame:
+    """Those single windows of the spans whose words an earlier one of them has."""
+    starts, coordinates = F.sequence("start", F.col("start") + F.col("n_edges") - 1), F.struct("doc_id", "start")
+    singles = spans.select("doc_id", F.explode(starts).alias("start"), F.lit(1).alias("n_edges")).distinct()
+    windows = store(_digests(singles, docs, window))
+    earliest = windows.groupBy("digest").agg(F.min(coordinates).alias("earliest"))
+    return lookup_join(windows, earliest, ["digest"], SPAN).where(coordinates > F.col("earliest")).select(*SPAN)
 
 
 def _by_document(spans: DataFrame) -> DataFrame:
     return spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.array("start", "n_edges"))).alias("spans"))
 
 
-def _documents(batch: pa.RecordBatch) -> zip[tuple[int, list[bytes], list[list[int]]]]:
+def _documents(batch: pa.RecordBatch) -> Iterator[tuple[int, list[bytes], list[list[int]]]]:
     """Each document's id, words and spans. Bytes, unlike strings, split at ASCII white space only."""
     words = (text.split() for text in batch["text"].fill_null("").cast(pa.binary()).to_pylist())
     return zip(batch["doc_id"].to_pylist(), words, batch["spans"].to_pylist(), strict=True)
@@ -163,13 +170,20 @@ def _documents(batch: pa.RecordBatch) -> zip[tuple[int, list[bytes], list[list[i
 def _digests(spans: DataFrame, docs: DataFrame, window: int) -> DataFrame:
     def digest(batch: pa.RecordBatch) -> Columns:
         rows = [
-            (doc_id, start, n_edges, hashlib.sha256(b" ".join(words[start : start + n_edges + window - 1])).digest()[:16])
+            (
+                doc_id,
+                start,
+                n_edges,
+                hashlib.sha256(b" ".join(words[start : start + n_edges + window - 1])).digest()[:16],
+            )
             for doc_id, words, own_spans in _documents(batch)
             for start, n_edges in own_spans
         ]
-        return [list(column) for column in zip(*rows, strict=True)]
+        return as_columns(rows)
 
-    return map_batches(docs.join(_by_document(spans), "doc_id"), digest, "doc_id long, start int, n_edges int, digest binary")
+    return map_batches(
+        docs.join(_by_document(spans), "doc_id"), digest, "doc_id long, start int, n_edges int, digest binary"
+    )
 
 
 def _cut(batch: pa.RecordBatch, window: int) -> Columns:
@@ -183,4 +197,4 @@ def _cut(batch: pa.RecordBatch, window: int) -> Columns:
             reached = removed[-1]["end"] = max(reached, start + n_edges + window - 1)
         kept += words[reached:]
         rows.append((doc_id, len(words), len(words) - len(kept), removed, b" ".join(kept)))
-    return [list(column) for column in zip(*rows, strict=True)]
+    return as_columns(rows)

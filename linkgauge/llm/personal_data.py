@@ -55,7 +55,11 @@ def passes_mod_97(account: Column) -> Column:
     """With its first four characters moved to the end and A to Z read as 10 to 35, the number leaves 1."""
     rotated = F.concat(F.substr(account, F.lit(5)), F.left(account, F.lit(4)))
     values = F.transform(F.split(rotated, ""), lambda character: F.conv(character, 36, 10).try_cast("int"))
-    return F.aggregate(values, F.lit(0), lambda rest, value: (rest * F.when(value < 10, 10).otherwise(100) + value) % 97) == 1
+
+    def append(remainder: Column, value: Column) -> Column:
+        return (remainder * F.when(value < 10, 10).otherwise(100) + value) % 97
+
+    return F.aggregate(values, F.lit(0), append) == 1
 
 
 def _is_ipv4(value: Column) -> Column:
@@ -159,7 +163,8 @@ def redact_personal_data(docs: DataFrame, min_score: float = MIN_SCORE) -> DataF
     """
     text = F.col("text")
     spans = personal_spans(text, min_score=min_score)
-    return docs.withColumn("text", bind(spans, lambda found: F.when(F.size(found) > 0, _redacted(text, found)).otherwise(text)))
+    redacted = bind(spans, lambda found: F.when(F.size(found) > 0, _redacted(text, found)).otherwise(text))
+    return docs.withColumn("text", redacted)
 
 
 def _confirmed(text: Column, recognizer: Recognizer, rank: int) -> Column:

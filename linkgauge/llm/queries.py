@@ -53,7 +53,9 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     paired = with_previous_text(_table(spark, data_dir, "documents")).withColumn("n_chars", F.length("text"))
     half = F.floor(F.col("n_chars") / 2).cast("int")
-    edited = paired.withColumn("edited", F.concat(F.left("text", F.col("n_chars") - half), F.left("previous_text", half)))
+    edited = paired.withColumn(
+        "edited", F.concat(F.left("text", F.col("n_chars") - half), F.left("previous_text", half))
+    )
     found = edited.withColumn("found", fingerprints(F.col("text"), F.col("edited"), F.col("previous_text")))
     own, of_edited, of_next = (F.col("found")[index] for index in range(3))
     return found.select(
@@ -78,7 +80,9 @@ def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_suffix_tree(docs.where(~held_out))
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
     scores = score_texts(docs, model)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

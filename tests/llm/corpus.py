@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from linkgauge.execution import small_frame
 
 # Names that the operators use for their own working and result columns.
-CLASHING_NAMES = "count rank node root shard spans score ids place block weight doc key word row tile bucket a.b".split()
+CLASHING_NAMES = "count rank node root shard spans score ids place block weight doc key word row tile a.b".split()
 
 
 def with_clashes(frame: DataFrame) -> DataFrame:

@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 
 from linkgauge.execution import small_frame
+from linkgauge.llm import queries, queries_sql
 from linkgauge.llm.embeddings import link_embeddings
 from linkgauge.llm.graph import components
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, connect
 from tests.llm.corpus import smallest_reachable, with_clashes
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
@@ -30,6 +31,15 @@ def test_links_and_components_equal_brute_force(spark, n_dims, tile_rows):
     assert_same_rows(link_embeddings(table, tile_rows=tile_rows), expected)
 
 
+def test_the_report_matches_its_statement_with_near_copies_added(spark, data_dir, tmp_path):
+    given = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    nudged = given.selectExpr("-1 - vec_id", "transform(embedding, (x, i) -> if(i < 9, 0F, x))", "label")
+    given.union(nudged).write.parquet(f"{tmp_path}/embeddings.parquet")
+    report = queries.embedding_duplicates(spark, str(tmp_path))
+    assert_matches_sql(report, connect(str(tmp_path)), queries_sql.EMBEDDING_DUPLICATES)
+    assert 0 < report.where("NOT kept").count() < given.count()
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(number, vector, 1) for number, vector in enumerate(unusable * 2)]

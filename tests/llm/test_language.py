@@ -23,7 +23,8 @@ def labelled(spark):
 
 def test_the_sample_is_bounded_and_ignores_copies_and_partitions(labelled):
     dictionaries = train_dictionaries(labelled, sample_docs=3, excerpt_chars=100)
-    assert {language: 290 < len(content) <= 302 for language, content in dictionaries.items()} == {"aa": True, "bb": True}
+    assert list(dictionaries) == ["aa", "bb"]
+    assert all(290 < len(content.decode()) <= 302 for content in dictionaries.values())
     assert train_dictionaries(labelled.union(labelled).repartition(5), sample_docs=3, excerpt_chars=100) == dictionaries
 
 

@@ -19,16 +19,28 @@ def tokens(text: str | None) -> tuple[bytes, ...]:
 
 
 def plain_tree(texts: list[str]):
-    """The next-token distribution after any context, over all known tokens and one unknown, with the default settings."""
-    grams = Counter(own[start:end] for own in map(tokens, texts) for end in range(len(own) + 1) for start in range(max(end - 4, 0), end))
+    """The next-token distribution after any context, over the known tokens and one unknown, by the defaults."""
+    grams = Counter(
+        own[start:end]
+        for own in map(tokens, texts)
+        for end in range(len(own) + 1)
+        for start in range(max(end - 4, 0), end)
+    )
     known = [gram[0] for gram in grams if len(gram) == 1]
 
     @cache
     def distribution(context: tuple[bytes, ...]) -> dict[bytes | None, float]:
         if not context:
-            return {token: (grams[token,] + 1) / (sum(grams[word,] for word in known) + len(known) + 1) for token in (*known, None)}
+            return {
+                token: (grams[token,] + 1) / (sum(grams[word,] for word in known) + len(known) + 1)
+                for token in (*known, None)
+            }
         suffix = distribution(context[1:])
-        own = {token: (grams[*context, token] + 100 * suffix[token]) / (grams[context] + 100) for token in known if grams[*context, token] >= 5}
+        own = {
+            token: (grams[*context, token] + 100 * suffix[token]) / (grams[context] + 100)
+            for token in known
+            if grams[*context, token] >= 5
+        }
         factor = (1 - sum(own.values())) / (1 - sum(suffix[token] for token in own))
         smoothed = {token: own.get(token, factor * chance) for token, chance in suffix.items()}
         divergence = sum(chance * math.log(chance / suffix[token]) for token, chance in smoothed.items())
@@ -41,7 +53,9 @@ def plain_tree(texts: list[str]):
 def test_scores_are_those_of_a_plain_suffix_tree(spark):
     chance = random.Random(4)
     phrases = ["a b c d", "x b c y", "B e", "f", "g", "h"]
-    texts = [" ".join(chance.choices(phrases, k=chance.randint(0, 30))) + f" rare{number % 70}" for number in range(150)]
+    texts = [
+        " ".join(chance.choices(phrases, k=chance.randint(0, 30))) + f" rare{number % 70}" for number in range(150)
+    ]
     model, distribution = fit_suffix_tree(documents(spark, enumerate(texts[:50]))), plain_tree(texts[:50])
     assert [level.retained.any() and not level.retained.all() for level in model.tree.levels] == [True] * 3
 

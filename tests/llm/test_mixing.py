@@ -42,7 +42,10 @@ def test_no_prefix_strays_a_block_from_the_weights(spark, tiny_ranges, block_siz
 def test_default_weights_temper_a_dominant_source_whatever_the_partitions(spark):
     docs = sourced(spark, {"web": 90, "books": 10})
     mixed = mix_sources(docs, exponent=0.5, resolution=4)
-    assert_same_rows(mixed.where("in_mix").groupBy("source", "target_share").agg({"*": "count"}), [("web", 0.75, 75), ("books", 0.25, 25)])
+    assert_same_rows(
+        mixed.where("in_mix").groupBy("source", "target_share").agg({"*": "count"}),
+        [("web", 0.75, 75), ("books", 0.25, 25)],
+    )
     assert_same_rows(mix_sources(docs.repartition(3), exponent=0.5, resolution=4), mixed)
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan_of(mixed))
 

@@ -18,7 +18,9 @@ def brute_force(texts: dict[int, str]) -> list[tuple]:
     bags = {}
     for doc_id, text in texts.items():
         words = text.lower().encode().split()
-        bags[doc_id] = Counter(hash(tuple(words[start : start + 5])) for start in range(max(len(words) - 4, bool(words))))
+        bags[doc_id] = Counter(
+            hash(tuple(words[start : start + 5])) for start in range(max(len(words) - 4, bool(words)))
+        )
     frequencies = Counter(shingle for bag in bags.values() for shingle in bag)
 
     def weight(bag: Counter) -> float:
@@ -57,7 +59,15 @@ def test_the_supplied_documents_equal_brute_force(spark, data_dir, database):
 def test_odd_rows(spark):
     long = " ".join(prose(9, 150_000))
     wordless = [(1, None), (2, None), (3, ""), (4, " \n")]
-    rows = [*wordless, (5, "Too short"), (5, "Too short"), (6, "too\tSHORT"), (None, "too short"), (7, long), (8, long + " end")]
+    rows = [
+        *wordless,
+        (5, "Too short"),
+        (5, "Too short"),
+        (6, "too\tSHORT"),
+        (None, "too short"),
+        (7, long),
+        (8, long + " end"),
+    ]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

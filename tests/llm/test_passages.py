@@ -1,13 +1,12 @@
 from __future__ import annotations
 
-import hashlib
 import random
 
 import pytest
 
-from linkgauge.llm import queries
+from linkgauge.llm import queries, queries_sql
 from linkgauge.llm.passages import remove_repeated_passages, repeated_paths
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.llm.corpus import documents
 
 
@@ -28,26 +27,33 @@ def brute_force(rows: list[tuple[int, str]], window: int) -> list[tuple]:
 def test_tangled_repeats_equal_brute_force_even_if_hashes_collide(spark, tiny_shards, hash_bits):
     chance = random.Random(2)
     words = ["a ", "A ", "b\n\t", "é\xa0é "]
-    rows = [(doc_id, "".join(chance.choices(words, k=chance.randint(0, 150)))) for doc_id in chance.sample(range(-99, 99), 50)]
+    rows = [
+        (doc_id, "".join(chance.choices(words, k=chance.randint(0, 150))))
+        for doc_id in chance.sample(range(-99, 99), 50)
+    ]
     rows += [(100 + number, text) for number, (_, text) in enumerate(rows[:10])]
     found = remove_repeated_passages(documents(spark, rows), window=6, hash_bits=hash_bits)
     assert_same_rows(found.drop("removed"), brute_force(rows, 6))
 
 
 def test_a_path_ends_where_another_walk_joins_or_leaves(spark):
-    docs = documents(spark, [(1, "a b c d e f g"), (2, "x a b c d e f g"), (3, "y c d e z")]).repartitionByRange(3, "doc_id")
+    docs = (
+        documents(spark, [(1, "a b c d e f g"), (2, "x a b c d e f g"), (3, "y c d e z")])
+        .repartitionByRange(3, "doc_id")
+    )
     second = [(2, 1, 2, 1, -1, 2), (2, 3, 2, 1, -1, 3), (2, 5, 2, 1, -1, 2)]
     assert_same_rows(repeated_paths(docs.select("doc_id", "text"), window=2), [*second, (3, 1, 2, 1, 1, 3)])
 
 
-def test_the_supplied_documents_equal_brute_force(spark, data_dir, database):
-    expected = brute_force(database.sql("SELECT doc_id, coalesce(text, '') FROM documents").fetchall(), 20)
-    digested = [(*row[:3], hashlib.sha256(row[3].encode()).hexdigest()) for row in expected]
-    assert_same_rows(queries.repeated_passages(spark, data_dir), digested)
+def test_the_report_matches_its_statement(spark, data_dir, database):
+    assert_matches_sql(queries.repeated_passages(spark, data_dir), database, queries_sql.REPEATED_PASSAGES)
 
 
 def test_odd_rows(spark):
-    docs = documents(spark, [(1, None), (2, " "), (3, "a b c"), (3, "a b c"), (None, "a  b c"), (4, "z a b c y"), (5, "w " * 400_000)])
+    docs = documents(
+        spark,
+        [(1, None), (2, " "), (3, "a b c"), (3, "a b c"), (None, "a  b c"), (4, "z a b c y"), (5, "w " * 400_000)],
+    )
     expected = [
         (1, 0, 0, [], ""),
         (2, 0, 0, [], ""),

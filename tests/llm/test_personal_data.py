@@ -31,12 +31,35 @@ PLAIN_RULES = {
 
 
 def plain_spans(text: str) -> list[tuple[str, int, int]]:
-    found = [(kind, *match.span()) for kind, (pattern, holds) in PLAIN_RULES.items() for match in re.finditer(pattern, text) if holds(match[0])]
+    found = [
+        (kind, *match.span())
+        for kind, (pattern, holds) in PLAIN_RULES.items()
+        for match in re.finditer(pattern, text)
+        if holds(match[0])
+    ]
     return sorted(found, key=lambda span: span[1])
 
 
 def test_spans_are_those_of_the_plain_patterns(spark):
-    parts = ["a", "_", "@", "x.y", "a@b.c", ".", " ", "-", "+", "1", "0255", "256", "1.2.3", "😀", "\n", "4111111111111111", "+1 (555) 010"]
+    parts = [
+        "a",
+        "_",
+        "@",
+        "x.y",
+        "a@b.c",
+        ".",
+        " ",
+        "-",
+        "+",
+        "1",
+        "0255",
+        "256",
+        "1.2.3",
+        "😀",
+        "\n",
+        "4111111111111111",
+        "+1 (555) 010",
+    ]
     chance = random.Random(1)
     texts = ["".join(chance.choices(parts, k=chance.randint(0, 60))) for _ in range(600)]
     found = find_personal_data(documents(spark, enumerate(texts))).collect()
@@ -78,7 +101,7 @@ def test_redaction_leaves_nothing_of_overlapping_spans_and_all_else(spark):
     cases = [
         (None, None),
         ("", ""),
-        *[("﻿😀 a@b.example﻿ é 10.0.0.1", "﻿😀 <EMAIL>﻿ é <IP>")] * 2,
+        *[("\ufeff😀 a@b.example\ufeff é 10.0.0.1", "\ufeff😀 <EMAIL>\ufeff é <IP>")] * 2,
         ("x me@10.0.0.1.example y", "x <EMAIL><IP> y"),
         ("nothing 4111111111111112", "nothing 4111111111111112"),
     ]

@@ -34,7 +34,9 @@ def test_every_stage_takes_effect(spark, run):
     rows = result.withColumn("text", decode(F.col("ids"), default_model(spark))).collect()
 
     assert Counter(row.source for row in rows) == {"web": 37, None: 8}
-    assert {(row.doc_id, row.lang) for row in rows if row.source is None} == {(number, "bb") for number in (40, 41, 42, 43, 50)}
+    assert {(row.doc_id, row.lang) for row in rows if row.source is None} == {
+        (number, "bb") for number in (40, 41, 42, 43, 50)
+    }
     texts = {row[0]: row[1] for row in clean} | {50: text_in("bb", 50) + " <EMAIL>"}
     assert all(row.round_trip and row.text == texts[row.doc_id] and row.n_chars == len(row.text) for row in rows)
 

@@ -27,9 +27,18 @@ def unigram_model(scores: dict[str, float], squeeze_spaces: bool = False) -> byt
     def field(number: int, content: bytes) -> bytes:
         return bytes([8 * number + 2, len(content)]) + content
 
-    pieces = [("<unk>", 0, 2), *((f"<0x{byte:02X}>", 0, 6) for byte in range(256)), *((*item, 1) for item in scores.items())]
-    listed = (field(1, field(1, piece.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind)) for piece, score, kind in pieces)
-    return b"".join(listed) + field(2, b"\x18\x01\x98\x02\x01") + field(3, field(1, b"identity") + bytes([0x20, squeeze_spaces]))
+    pieces = [
+        ("<unk>", 0, 2),
+        *((f"<0x{byte:02X}>", 0, 6) for byte in range(256)),
+        *((*item, 1) for item in scores.items()),
+    ]
+    listed = (
+        field(1, field(1, piece.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+        for piece, score, kind in pieces
+    )
+    return b"".join(listed) + field(2, b"\x18\x01\x98\x02\x01") + field(
+        3, field(1, b"identity") + bytes([0x20, squeeze_spaces])
+    )
 
 
 def assert_encodes_as_the_library(spark, content: bytes, rows: list[tuple[int | None, str | None]]) -> None:
@@ -44,7 +53,10 @@ def test_every_piece_in_random_company_is_merged_as_by_the_library(spark, publis
     chance, pieces = random.Random(6), [piece.piece for piece in parse_model(published).pieces]
     chance.shuffle(pieces)
     texts = ["".join(pieces[start : start + 40]) for start in range(0, len(pieces), 40)]
-    texts += ["".join(chance.choices(["a", "n", "in", " ", "   ", "=", "==", "-", "\n", "\0", "▁", "𓀀", "ñ"], k=60)) for _ in range(300)]
+    texts += [
+        "".join(chance.choices(["a", "n", "in", " ", "   ", "=", "==", "-", "\n", "\0", "▁", "𓀀", "ñ"], k=60))
+        for _ in range(300)
+    ]
     texts += [run * length + "x" for run in " =-." for length in range(1, 70)]
     assert_encodes_as_the_library(spark, published, list(enumerate(texts)))
 
@@ -54,13 +66,24 @@ def test_a_unigram_model_takes_the_best_path_across_stretches(spark, monkeypatch
     chance = random.Random(7)
     spellings = {"".join(chance.choices("ab▁", k=chance.randint(2, 5))) for _ in range(150)} | {"a", "b", "▁"}
     content = unigram_model({piece: -chance.randint(8, 40) / 4 for piece in sorted(spellings)})
-    assert_encodes_as_the_library(spark, content, list(enumerate("".join(chance.choices("aaabbb é", k=50)) for _ in range(200))))
+    assert_encodes_as_the_library(
+        spark, content, list(enumerate("".join(chance.choices("aaabbb é", k=50)) for _ in range(200)))
+    )
     with pytest.raises(ValueError, match="normalisation"):
         parse_model(unigram_model({"a": -1.0}, squeeze_spaces=True))
 
 
 def test_odd_rows_and_odd_ids(spark, published):
-    rows = [(1, None), (2, ""), (3, "same"), (3, "same"), (3, "other <s>"), (None, " x "), (4, "banana" * 10_000), (5, "a b " * 200_000)]
+    rows = [
+        (1, None),
+        (2, ""),
+        (3, "same"),
+        (3, "same"),
+        (3, "other <s>"),
+        (None, " x "),
+        (4, "banana" * 10_000),
+        (5, "a b " * 200_000),
+    ]
     assert_encodes_as_the_library(spark, published, rows)
     model = parse_model(published)
     assert encode(documents(spark, []), model).collect() == []
@@ -70,5 +93,9 @@ def test_odd_rows_and_odd_ids(spark, published):
 
 def test_the_supplied_documents_round_trip_with_the_ids_of_the_library(spark, data_dir, database, published):
     library = sentencepiece.SentencePieceProcessor(model_proto=published)
-    ids = {doc_id: library.encode(text) for doc_id, text in database.sql("SELECT doc_id, text FROM documents").fetchall()}
-    assert_same_rows(queries.document_pieces(spark, data_dir), [(doc_id, len(own), own, True) for doc_id, own in ids.items()])
+    ids = {
+        doc_id: library.encode(text) for doc_id, text in database.sql("SELECT doc_id, text FROM documents").fetchall()
+    }
+    assert_same_rows(
+        queries.document_pieces(spark, data_dir), [(doc_id, len(own), own, True) for doc_id, own in ids.items()]
+    )
