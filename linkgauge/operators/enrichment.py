@@ -71,9 +71,9 @@ class SiteDirectory:
             joined = lookup_join(joined.withColumnsRenamed(own), renamed, [_KEY], [_LINE])
             places += [place, total]
             n_before = n_before * F.coalesce(total, F.lit(1)) + F.coalesce(place, F.lit(1)) - 1
-        return (
-            (joined.withColumn(MATCH_NO, (n_before + 1).cast("int")) if numbered else joined).drop(_KEY, _LINE, *places)
-        )
+        if numbered:
+            joined = joined.withColumn(MATCH_NO, (n_before + 1).cast("int"))
+        return joined.drop(_KEY, _LINE, *places)
 
     def enrich(self, lines: DataFrame, numbered: bool = False) -> DataFrame:
         """Date the lines, parse their measures and attach their sites."""

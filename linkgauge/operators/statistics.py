@@ -95,7 +95,10 @@ def estimate_distinct(frame: DataFrame, columns: Sequence[str], marks: Mapping[s
     if names:
         merged = with_merge_group(cells).groupBy(MERGE_GROUP).agg(F.expr(f"array({', '.join(partials)}) AS parts"))
         parts = parts.union(merged.select(F.inline("parts")))
-    return parts.groupBy(F.lit(names).cast("array<string>")[F.col("index")].alias(COLUMN_NAME)).agg(
+    named = parts.withColumn(COLUMN_NAME, F.lit(names).cast("array<string>")[F.col("index")])
+    totals = named.groupBy("index", COLUMN_NAME).agg(
         *(F.sum(name).alias(name) for name in ("n_rows", "n_values", "n_marked")),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_distinct"),
     )
+    # Knowing how few rows there are, Spark orders them without another shuffle.
+    return totals.orderBy("index").limit(len(names)).drop("index")

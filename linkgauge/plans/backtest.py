@@ -62,11 +62,10 @@ def backtest(readings: DataFrame, config: RiskConfig, model: str = "logistic_reg
     predictions = union_by_name(
         [_as_predictions(unscored, roles.row_id, 0), *concurrently(spark, fits, config.parallel_fits)]
     )
+    metrics = evaluate(predictions, [MONTH], config.decision_threshold)
     censored = predictions.groupBy(MONTH).agg(F.count_if("is_censored").alias("n_censored"))
     reports = {
-        "monthly_metrics": lambda: evaluate(
-            predictions, [MONTH], config.decision_threshold
-        ).join(censored, MONTH).orderBy(MONTH),
+        "monthly_metrics": lambda: metrics.join(censored, MONTH).orderBy(MONTH),
         "skipped_months": lambda: small_frame(spark, skipped, SKIPPED_SCHEMA).coalesce(1),
     }
     write_reports(spark, config.output(BACKTEST_FOLDER), reports)

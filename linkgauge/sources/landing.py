@@ -44,7 +44,7 @@ def with_content(files: DataFrame) -> DataFrame:
     if "content" in files.columns:
         return files.select("file_path", "file_name", "content")
     spark, size, name = files.sparkSession, F.col("size_bytes"), F.col("file_name")
-    # Like any file scan of Spark's, this one is planned on the driver from the list of its files.
+    # Like any file scan of Spark's, this one is planned from the list of its files.
     is_scanned = (size > 0) & (size <= MAX_ROW_BYTES) & ~name.rlike("^[_.]")
     listed = files.select("file_path", "file_name", size, is_scanned).collect()
     paths = [path for path, _, _, scanned in listed if scanned]

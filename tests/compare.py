@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -21,6 +23,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        frame.explain(mode)
+    return text.getvalue().partition("== Initial Plan ==")[0]
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     return sorted(map(tuple, frame.collect()), key=_sort_key)
 

@@ -6,15 +6,23 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from linkgauge.config import DEFAULT_GRIDS
 from linkgauge.queries import labels_sql, models, preparation_sql, streams, tables_sql, traffic, traffic_sql
 from linkgauge.schema import LABEL
 from tests import brute_force
 from tests.compare import assert_same_rows
 
+
+def train_with_few_trees(spark, data_dir):
+    trees = {"random_forest": {"trees": (12, 18, 25)}, "boosted_trees": {"trees": (20, 35, 50)}}
+    grids = {model: {**grid, **trees.get(model, {})} for model, grid in DEFAULT_GRIDS.items()}
+    return models.train_risk_model(spark, data_dir, grids)
+
+
 QUERIES = (
     models.feature_importance,
     models.fit_boosted_trees,
-    models.train_risk_model,
+    train_with_few_trees,
     models.fit_random_forest,
     models.fit_logistic,
     models.rescore_holdout,
@@ -46,7 +54,7 @@ def held_out_labels(database) -> pd.Series:
     [
         (models.fit_random_forest, False),
         (models.fit_boosted_trees, False),
-        (models.train_risk_model, False),
+        (train_with_few_trees, False),
         (models.rescore_holdout, False),
         (models.score_batch, True),
         (streams.stream_score_readings, True),

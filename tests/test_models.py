@@ -131,7 +131,7 @@ def test_parquet_csv_and_streams_are_scored_alike(spark, readings, logistic, tmp
 
     streamed = BatchTable(spark, f"{tmp_path}/streamed")
     score_arriving_readings(replay(readings, f"{tmp_path}/inbox"), logistic, streamed, ["row_id"]).awaitTermination()
-    assert len(streamed.live_versions()) > 1
+    assert len(streamed.folders()) > 1
     assert_same_rows(streamed.read(), expected)
 
     paths = {"input": "inbox", "like": "as_parquet", "models": "models", "output": "out"}

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import contextlib
-import io
 import re
 from unittest import mock
 
 import pytest
-from pyspark.sql import DataFrame
 
 from linkgauge.execution import small_frame
 from linkgauge.ml.classifiers import Classifier, TrainingSet
@@ -22,16 +19,11 @@ from linkgauge.schema import LABEL
 from linkgauge.sources.landing import scan_folder
 from linkgauge.sources.ledger import LEDGER_SCHEMA, open_pending
 from linkgauge.sources.reports import decode_reports
+from tests.compare import plan_of
 
 SHUFFLE = re.compile(r"(?<!Broadcast)(?<!Reused)Exchange ")
 
 
-def plan_of(frame: DataFrame, mode: str = "simple") -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        frame.explain(mode)
-    return text.getvalue().partition("== Initial Plan ==")[0]
-
-
 def test_enrichment_needs_neither_shuffle_nor_python(spark, small_data_dir):
     lines, critical = (table(spark, small_data_dir, name) for name in ("traffic_lines", "critical_channels"))
     plan = plan_of(enrich_lines(lines, current_master(spark, small_data_dir), critical))
