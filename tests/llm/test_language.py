@@ -6,13 +6,7 @@ from linkgauge.execution import small_frame
 from linkgauge.llm import queries
 from linkgauge.llm.language import identify_language, train_dictionaries
 from tests.compare import assert_same_rows
-from tests.llm.corpus import documents, prose
-
-SYLLABLES = {"aa": "ba ko li mu ne".split(), "bb": "sch ür tz ach pf".split()}
-
-
-def text_in(language: str, seed: int, n_words: int = 200) -> str:
-    return " ".join(prose(seed, n_words, SYLLABLES[language]))
+from tests.llm.corpus import SYLLABLES, documents, text_in
 
 
 @pytest.fixture(scope="module")

@@ -8,9 +8,8 @@ import pytest
 
 from linkgauge.execution import small_frame
 from linkgauge.llm.mixing import mix_sources
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 from tests.llm.corpus import with_clashes
-from tests.test_plans import plan_of
 
 
 def sourced(spark, sizes):

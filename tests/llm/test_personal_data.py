@@ -8,9 +8,8 @@ import re
 
 from linkgauge.llm import queries
 from linkgauge.llm.personal_data import find_personal_data, redact_personal_data
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 from tests.llm.corpus import documents
-from tests.test_plans import plan_of
 
 
 def digits(text: str) -> list[int]:

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from linkgauge.execution import small_frame
 from linkgauge.llm.tokenization import decode, default_model
-from tests.llm.corpus import with_clashes
-from tests.llm.test_language import text_in
+from tests.llm.corpus import text_in, with_clashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
