@@ -42,9 +42,12 @@ class Weight(NamedTuple):
         return (self.prose + 1) * LANDMARK_BONUS ** (self.has_headline + self.has_landmark)
 
 
-def weigh(wrapper: Pattern) -> dict[Pattern, Weight | None]:
+Weights = dict[Pattern, Weight | None]
+
+
+def weigh(wrapper: Pattern) -> Weights:
     """The weight of every node of a wrapper, or ``None`` for furniture: what is named so, and lists of links."""
-    weights: dict[Pattern, Weight | None] = {}
+    weights: Weights = {}
 
     def page_share(node: Pattern) -> float:
         own, whole = (sum(inner.n_chars for inner in top.walk()) / top.n_pages for top in (node, wrapper))
@@ -74,15 +77,14 @@ def weigh(wrapper: Pattern) -> dict[Pattern, Weight | None]:
         holds_page = is_named and (has_headline or has_landmark) and page_share(node) > (0.5 if has_headline else 0.9)
         is_menu = linked > varying + fixed + in_records and tag not in (TEXT, LINK, "p", *HEADINGS)
         is_furniture = (is_named and not holds_page) or (is_menu and not (has_headline or has_landmark))
-        weights[node] = None if is_furniture else Weight(
-            varying, fixed, in_records, linked, has_headline, has_landmark, template
-        )
+        weight = Weight(varying, fixed, in_records, linked, has_headline, has_landmark, template)
+        weights[node] = None if is_furniture else weight
 
     visit(wrapper)
     return weights
 
 
-def article_text(page: Pattern, blocks: list[Block], wrapper: Pattern, known: dict[Pattern, Weight | None]) -> str:
+def article_text(page: Pattern, blocks: list[Block], wrapper: Pattern, known: Weights) -> str:
     """The article's blocks in page order, by a wrapper's weights. Parts that it lacks are weighed on the page."""
     counterparts = dict(_match(page, wrapper))
     weights = {} if all(node in counterparts for node in page.walk()) else weigh(page)
@@ -128,20 +130,19 @@ def _match(node: Pattern, counterpart: Pattern) -> Iterator[tuple[Pattern, Patte
             yield from _match(child, known)
 
 
-def _article_slots(node: Pattern, weights: dict[Pattern, Weight | None]) -> Iterator[Pattern]:
+def _article_slots(node: Pattern, weights: Weights) -> Iterator[Pattern]:
     """Descend into the container with the best claim, until prose lies directly in the node."""
     parts = [child for child in node.children if weights[child]]
     containers = [child for child in parts if _tag(child) not in PROSE]
-    main = max(containers, key=lambda child: (_tag(child) == "main", weights[child].claim), default=None)
-    main = next((child for child in containers if weights[child].has_headline and weights[child].has_landmark), main)
-    own = sum(weights[child].prose for child in parts if _tag(child) in PROSE)
-    if not main or _tag(node) == "article":
+
+    def standing(child: Pattern) -> tuple[bool, bool, float]:
+        return weights[child].has_headline and weights[child].has_landmark, _tag(child) == "main", weights[child].claim
+
+    main = max(containers, key=standing, default=None)
+    if not main or _tag(node) == "article" or _is_spread(parts, main, weights):
         yield from _body_slots(node, weights)
         return
     weight = weights[main]
-    if own >= MIN_SIBLING_SHARE * weight.claim and not weight.has_landmark:
-        yield from _body_slots(node, weights)
-        return
     yield from _article_slots(main, weights)
     for other in containers:
         is_named = "." in other.label or other.label == "section"
@@ -152,7 +153,19 @@ def _article_slots(node: Pattern, weights: dict[Pattern, Weight | None]) -> Iter
         yield from _lead_slots(node.children[: node.children.index(main)], weights)
 
 
-def _lead_slots(before: list[Pattern], weights: dict[Pattern, Weight | None]) -> Iterator[Pattern]:
+def _is_spread(parts: list[Pattern], main: Pattern, weights: Weights) -> bool:
+    """Whether the heaviest container is just one block among the prose and the other single blocks beside it."""
+
+    def is_block(node: Pattern) -> bool:
+        return all(child.label in (TEXT, LINK) for child in node.children)
+
+    prose = sum(weights[part].prose for part in parts if _tag(part) in PROSE)
+    blocks = sum(weights[part].prose for part in parts if is_block(part) and is_block(main))
+    outweighed = max(prose / MIN_SIBLING_SHARE, blocks * MIN_SIBLING_SHARE) >= weights[main].claim
+    return outweighed and not weights[main].has_landmark
+
+
+def _lead_slots(before: list[Pattern], weights: Weights) -> Iterator[Pattern]:
     """Of what stands before the article's body: the nearest headline, and the prose that follows it."""
     headlines = [place for place, node in enumerate(before) if weights[node] and weights[node].has_headline]
     if headlines:
@@ -162,7 +175,7 @@ def _lead_slots(before: list[Pattern], weights: dict[Pattern, Weight | None]) ->
                 yield from _body_slots(node, weights)
 
 
-def _headline_slots(node: Pattern, weights: dict[Pattern, Weight | None]) -> Iterator[Pattern]:
+def _headline_slots(node: Pattern, weights: Weights) -> Iterator[Pattern]:
     if _tag(node) == "h1" or node.n_titles:
         yield from _body_slots(node, weights)
     else:
@@ -170,7 +183,7 @@ def _headline_slots(node: Pattern, weights: dict[Pattern, Weight | None]) -> Ite
             yield from _headline_slots(child, weights)
 
 
-def _body_slots(node: Pattern, weights: dict[Pattern, Weight | None]) -> Iterator[Pattern]:
+def _body_slots(node: Pattern, weights: Weights) -> Iterator[Pattern]:
     """All slots in a node but for furniture and records. A list that a paragraph follows is the article's own.
 
     Of the article's header, only the headline is taken.
