@@ -2,18 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkgauge.execution import small_frame
-from linkgauge.llm.expressions import bind, empty_array
+from linkgauge.llm.expressions import empty_array
 from linkgauge.llm.pieces import PIECE_TABLE, PieceModel
 
-# Cutting a substring and extending an array both take time in proportion to the whole, so a long word is worked
-# through in stretches of this many characters. The search runs on across them.
-STRETCH_CHARS = 256
 # The edge that leads into the beginning of every word.
 ORIGIN = {"end": 0, "start": -1, "state": -1, "score": 0}
 
@@ -21,93 +16,60 @@ ORIGIN = {"end": 0, "start": -1, "state": -1, "score": 0}
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """The piece ``ids`` of each non-empty ``word``, by its unique ``word_id``.
 
-    If ``words`` is partitioned by ``word_id``, the edges are never shuffled.
+    The fold keeps the best edge into each place so far, the last first. Edges come by their end and then the longest
+    first, which therefore wins a tie. If ``words`` is partitioned by ``word_id``, the edges are never shuffled.
     """
-    longest = max(len(piece.piece) for piece in model.pieces)
-    edges = _edges(words, model, longest)
-    stretch = F.floor(F.col("edge.end") / STRETCH_CHARS).alias("stretch")
-    stretches = edges.groupBy("word_id", stretch).agg(F.sort_array(F.collect_list("edge")).alias("edges"))
-    lattices = stretches.groupBy("word_id").agg(F.collect_list(F.struct("stretch", "edges")).alias("stretches"))
-
+    edges = _edges(words, model)
     edge_type = edges.schema["edge"].dataType
     origin = F.struct(*(F.lit(ORIGIN.get(field.name)).cast(field.dataType).alias(field.name) for field in edge_type))
     relax = _relax_by_rule if model.is_bpe else _relax_by_score
-    path = _backtrack(_viterbi(F.sort_array("stretches").edges, origin, relax, longest))
+    lattices = edges.groupBy("word_id").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
+    path = F.aggregate("edges", F.array(origin), relax, _backtrack)
     return lattices.select("word_id", F.flatten(F.transform(path.id, lambda code: _ids(code, model))).alias("ids"))
 
 
-def _edges(words: DataFrame, model: PieceModel, longest: int) -> DataFrame:
+def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
     """An edge for each substring that is a piece. A character that is none has its UTF-8 bytes as a negative id."""
-    overlapping = F.regexp_extract_all(
-        "word", F.lit(f"(?s)(?=(.{{1,{STRETCH_CHARS + longest}}})).{{1,{STRETCH_CHARS}}}")
-    )
-    n_chars, offset, length = F.col("n_chars"), F.col("offset"), F.col("length")
+    longest = max(len(piece.piece) for piece in model.pieces)
+    start, end = F.col("start"), F.col("end")
     substrings = (
-        words.select("word_id", F.posexplode_outer(overlapping).alias("part", "text"))
-        .withColumn("n_chars", F.length("text"))
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.least(n_chars, F.lit(STRETCH_CHARS)) - 1)))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.least(n_chars - offset, F.lit(longest)))))
-        .withColumn("piece", F.substr("text", offset + 1, length))
+        words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
+        .withColumn("start", F.explode(F.sequence(F.greatest(end - longest, F.lit(0)), end - 1)))
+        .withColumn("piece", F.substr("word", start + 1, end - start))
     )
     # The piece table is as large as the model's vocabulary, whatever the corpus.
     table = F.broadcast(small_frame(words.sparkSession, model.pieces, PIECE_TABLE))
-    start, unknown = F.col("part") * STRETCH_CHARS + offset, model.unknown._asdict()
-    needed = ("state", "back", "low", "high") if model.is_bpe else ("score",)
-    edge = F.struct(
-        (start + length).alias("end"),
-        start.alias("start"),
-        F.coalesce("id", -1 - F.conv(F.hex("piece"), 16, 10).cast("long")).alias("id"),
-        *(F.coalesce(name, F.lit(unknown[name]).cast(table.schema[name].dataType)).alias(name) for name in needed),
-    )
-    return (
-        substrings.join(table, "piece", "left")
-        .where(F.col("id").isNotNull() | (length == 1))
-        .select("word_id", edge.alias("edge"))
-    )
+    matched = substrings.join(table, "piece", "left").where(F.col("id").isNotNull() | (end - start == 1))
 
+    def or_unknown(name: str) -> Column:
+        return F.coalesce(name, F.lit(getattr(model.unknown, name)).cast(table.schema[name].dataType)).alias(name)
 
-def _viterbi(stretches: Column, origin: Column, relax: Callable[[Column, Column], Column], longest: int) -> Column:
-    """The best edge into each place, the last first, in one array per stretch. Each ends in some of the stretch before.
-
-    Edges come by their end and then the longest first, which therefore wins a tie.
-    """
-
-    def advance(done: Column, edges: Column) -> Column:
-        return _prepend(F.aggregate(edges, F.slice(done[0], 1, longest), relax), done)
-
-    return F.aggregate(stretches, F.array(F.array(origin)), advance)
+    code = F.coalesce("id", -1 - F.conv(F.hex("piece"), 16, 10).cast("long")).alias("id")
+    needed = ("state", "back", "low", "high") if model.is_bpe else ("score",)
+    return matched.select("word_id", F.struct(end, start, code, *map(or_unknown, needed)).alias("edge"))
 
 
 def _relax_by_score(best: Column, edge: Column) -> Column:
     """Any edge may follow any other, and a chosen edge carries the score of its whole path."""
     total, has_rival = best[best[0].end - edge.start].score + edge.score, best[0].end == edge.end
     earlier = F.when(has_rival, F.slice(best, 2, F.size(best))).otherwise(best)
-    return F.when(has_rival & (total <= best[0].score), best).otherwise(
-        _prepend(edge.withField("score", total), earlier)
-    )
+    improved = _prepend(edge.withField("score", total), earlier)
+    return F.when(has_rival & (total <= best[0].score), best).otherwise(improved)
 
 
 def _relax_by_rule(best: Column, edge: Column) -> Column:
     """All paths that the merge order allows score the same, so the first such edge into a place stays."""
-    before = best[edge.back].state
-    return (
-        F.when((best[0].end == edge.end) | (before < edge.low) | (before > edge.high), best)
-        .otherwise(_prepend(edge, best))
-    )
+    before, has_rival = best[edge.back].state, best[0].end == edge.end
+    return F.when(has_rival | (before < edge.low) | (before > edge.high), best).otherwise(_prepend(edge, best))
 
 
-def _backtrack(stretches: Column) -> Column:
-    """The best edges, followed back from the word's end. Those without an id only lead over from a stretch."""
+def _backtrack(best: Column) -> Column:
+    """The edges that lead to the word's end, from the origin on."""
 
     def step(path: Column, edge: Column) -> Column:
         return F.when(edge.end == path[0].start, _prepend(edge, path)).otherwise(path)
 
-    def cross(later: Column, best: Column) -> Column:
-        reached = later[0][0]
-        own = F.aggregate(best, F.array(reached.withField("id", F.lit(None).cast("long"))), step)
-        return F.when(reached.start > 0, _prepend(own, later)).otherwise(later)
-
-    return bind(stretches, lambda found: F.flatten(F.aggregate(found, F.array(F.array(found[0][0])), cross)))
+    return F.aggregate(best, F.array(best[0]), step)
 
 
 def _prepend(element: Column, array: Column) -> Column:
@@ -115,7 +77,7 @@ def _prepend(element: Column, array: Column) -> Column:
 
 
 def _ids(code: Column, model: PieceModel) -> Column:
-    """A piece's own id, or the byte pieces of a character that has none."""
+    """A piece's own id, or the byte pieces of a character that has none. The origin gives nothing."""
 
     def shifted(shift: Column) -> Column:
         return F.call_function("shiftright", -1 - code, shift)

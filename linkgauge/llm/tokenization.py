@@ -30,6 +30,9 @@ from linkgauge.operators.joins import left_join
 MODEL_FILE = "piece_bpe_32k.model"
 FREQUENT_WORDS = 2**18
 MAX_FREQUENT_BYTES = 64
+# A word's lattice is one row, and folding it takes time in the square of its length. Only runs such as "aaaa..." stay
+# uncut for longer than this, and those are left to the SentencePiece library.
+MAX_LATTICE_CHARS = 256
 # A character has about three edges of a hundred bytes, which a task should be able to sort in memory.
 LATTICE_CHARS_PER_TASK = 500_000
 
@@ -165,9 +168,20 @@ def _lexicon(docs: DataFrame, model: PieceModel, splitter: _Splitter) -> DataFra
     )
     # The numbers are written before anything depends on them, so a retried task cannot change them.
     words = store(sum_counts(counts, "word").withColumn("word_id", F.monotonically_increasing_id()))
-    n_chars = words.agg(F.sum(F.length("word"))).first()[0] or 0
-    n_tasks = max(math.ceil(n_chars / LATTICE_CHARS_PER_TASK), shuffle_partitions(docs.sparkSession))
-    return store(segment_words(words.repartition(n_tasks, "word_id"), model).join(words, "word_id").drop("word_id"))
+    n_chars = F.length("word")
+    total_chars, n_long = words.agg(F.zeroifnull(F.sum(n_chars)), F.count_if(n_chars > MAX_LATTICE_CHARS)).first()
+    n_tasks = max(math.ceil(total_chars / LATTICE_CHARS_PER_TASK), shuffle_partitions(docs.sparkSession))
+    segmented = segment_words(words.where(n_chars <= MAX_LATTICE_CHARS).repartition(n_tasks, "word_id"), model)
+    if n_long:
+        runs = words.where(n_chars > MAX_LATTICE_CHARS)
+        segmented = segmented.union(
+            map_batches(runs, partial(_encode_runs, model=model), "word_id long, ids array<int>")
+        )
+    return store(segmented.join(words, "word_id").drop("word_id"))
+
+
+def _encode_runs(batch: pa.RecordBatch, model: PieceModel) -> Columns:
+    return batch["word_id"], model.encode_words(batch["word"].to_pylist())
 
 
 def _most_frequent(lexicon: DataFrame, max_words: int) -> pa.Table:

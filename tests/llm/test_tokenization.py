@@ -9,7 +9,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from linkgauge.llm import lattice, queries
+from linkgauge.llm import queries
 from linkgauge.llm.pieces import parse_model
 from linkgauge.llm.tokenization import MODEL_FILE, decode, encode
 from tests.compare import assert_same_rows
@@ -61,8 +61,7 @@ def test_every_piece_in_random_company_is_merged_as_by_the_library(spark, publis
     assert_encodes_as_the_library(spark, published, list(enumerate(texts)))
 
 
-def test_a_unigram_model_takes_the_best_path_across_stretches(spark, monkeypatch):
-    monkeypatch.setattr(lattice, "STRETCH_CHARS", 7)
+def test_a_unigram_model_takes_the_best_path(spark):
     chance = random.Random(7)
     spellings = {"".join(chance.choices("ab▁", k=chance.randint(2, 5))) for _ in range(150)} | {"a", "b", "▁"}
     content = unigram_model({piece: -chance.randint(8, 40) / 4 for piece in sorted(spellings)})
@@ -81,7 +80,7 @@ def test_odd_rows_and_odd_ids(spark, published):
         (3, "same"),
         (3, "other <s>"),
         (None, " x "),
-        (4, "banana" * 10_000),
+        (4, "a" * 256 + "," + "a" * 1_000_000),
         (5, "a b " * 200_000),
     ]
     assert_encodes_as_the_library(spark, published, rows)
