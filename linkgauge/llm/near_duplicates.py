@@ -22,10 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkgauge.llm.arrays import GOLDEN, offsets_of, places_within, runs, scramble, word_windows
-from linkgauge.llm.graph import TILE_PAIR, components, pair_tiles, unite
+from linkgauge.llm.graph import LINKS, TILE_PAIR, components, pair_tiles, unite
 from linkgauge.llm.identity import one_row_per_id
 from linkgauge.llm.packs import PACKS, Packer, deliver, packer, unpack
-from linkgauge.llm.tasks import Columns, arrow_schema, count_shards, map_batches, map_groups, store
+from linkgauge.llm.tasks import Columns, arrow_schema, as_columns, count_shards, map_batches, map_groups, store
+from linkgauge.operators.joins import lookup_join
 
 # A pair at 0.8 shares none of 25 bands of 5 samples once in 20,000 times, and one at 0.9 once in five billion.
 N_BANDS = 25
@@ -36,8 +37,12 @@ SAMPLING_ROWS = 256
 # Sums of weights differ by their order of addition, which must not decide a pair that lies on the threshold.
 ROUNDING = 1e-9
 
-# A bag holds only the shingles that some other document has too; ``total`` is the weight of all.
-BAGS = "doc_id long, digest binary, total double, shingles array<long>, weights array<double>, bands array<long>"
+# A bag holds only the shingles that some other document has too; ``total`` is the weight of all, and ``unique``
+# that of the rest.
+BAGS = (
+    "doc_id long, digest binary, total double, unique double, shingles array<long>, weights array<double>, "
+    "bands array<long>"
+)
 BAG = ("total", "shingles", "weights")
 
 
@@ -50,7 +55,9 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, shingle_word
     """
     docs = one_row_per_id(docs.select("doc_id", "text"), "doc_id", "text")
     classes = docs.select("doc_id").join(_later_copies(docs, threshold, shingle_words, seed), "doc_id", "left")
-    return classes.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.col("class_id").isNull().alias("kept"))
+    return classes.select(
+        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.col("class_id").isNull().alias("kept")
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, seed: int = 0) -> DataFrame:
@@ -76,14 +83,17 @@ def weighted_samples(shingles: np.ndarray, weights: np.ndarray, variates: np.nda
         winners = costs.argmin(axis=0)
         better = costs[winners, samples] < least
         least = np.where(better, costs[winners, samples], least)
-        chosen = np.where(better, part[winners].view(np.uint64) + GOLDEN * levels[winners, samples].astype(np.uint64), chosen)
+        shingle, level = part[winners], levels[winners, samples].astype(np.int64)
+        chosen = np.where(better, shingle.view(np.uint64) + GOLDEN * level.view(np.uint64), chosen)
     return chosen
 
 
 def draw_variates(n_samples: int, seed: int) -> np.ndarray:
     """The tables of r, ln(c) and β for :func:`weighted_samples`."""
     random, shape = np.random.default_rng(seed), (2**VARIATE_BITS, n_samples)
-    return np.array([random.gamma(2, size=shape), np.log(random.gamma(2, size=shape)), random.random(shape)], np.float32)
+    return np.array(
+        [random.gamma(2, size=shape), np.log(random.gamma(2, size=shape)), random.random(shape)], np.float32
+    )
 
 
 def _later_copies(docs: DataFrame, threshold: float, shingle_words: int, seed: int) -> DataFrame:
@@ -92,8 +102,10 @@ def _later_copies(docs: DataFrame, threshold: float, shingle_words: int, seed: i
         raise ValueError("the threshold must lie in (0, 1], and a shingle must have a word")
     threshold -= ROUNDING
     bags = store(_weigh(docs.where(F.col("doc_id").isNotNull()), threshold, shingle_words, seed))
-    firsts = bags.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"), F.max(F.size("shingles")).alias("size"))
-    nodes = store(firsts)
+    # Equal bags become one node, so a group of exact copies is compared once.
+    facts = (F.first(name).alias(name) for name in ("size", "total", "unique", "bands"))
+    equal_bags = bags.withColumn("size", F.size("shingles")).groupBy("digest")
+    nodes = store(equal_bags.agg(F.min("doc_id").alias("node"), *facts))
     roots = _link(nodes, bags.withColumnRenamed("doc_id", "node"), threshold)
     classes = nodes.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("class_id"))
     return bags.join(classes, "digest").where(F.col("class_id") < F.col("doc_id")).select("doc_id", "class_id")
@@ -107,9 +119,11 @@ def _weigh(docs: DataFrame, threshold: float, shingle_words: int, seed: int) ->
     """
     n_docs, n_shards = docs.count(), count_shards(docs)
     pack = packer(n_shards)
-    chunks = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(n_shards)).alias("shard"), F.col("doc_id").cast("long"), "text")
-    tallies = map_groups(chunks, ["shard"], partial(_tally, shingle_words=shingle_words, n_shards=n_shards, pack=pack), PACKS)
-    totals = store(deliver(map_groups(deliver(tallies, n_shards), ["shard"], partial(_total, pack=pack), PACKS), n_shards))
+    chunk_no = F.pmod(F.xxhash64("doc_id"), F.lit(n_shards))
+    chunks = docs.select(chunk_no.alias("shard"), F.col("doc_id").cast("long"), "text")
+    tally = partial(_tally, shingle_words=shingle_words, n_shards=n_shards, pack=pack)
+    tallies = deliver(map_groups(chunks, ["shard"], tally, PACKS), n_shards)
+    totals = store(deliver(map_groups(tallies, ["shard"], partial(_total, pack=pack), PACKS), n_shards))
     schema = arrow_schema(BAGS)
 
     def sign(chunk: pa.Table, answers: pa.Table) -> pa.Table:
@@ -121,11 +135,13 @@ def _weigh(docs: DataFrame, threshold: float, shingle_words: int, seed: int) ->
 
 
 def _chunk_shingles(chunk: pa.Table, shingle_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The chunk's distinct shingles; and for each shingle of each document its id, the shingle's entry and its count."""
+    """The chunk's distinct shingles; and per shingle of each document, the id, the shingle's entry and its count."""
     chunk = chunk.sort_by("doc_id")
     windows = word_windows(pc.utf8_lower(chunk["text"].combine_chunks()), shingle_words, pad=True)
-    entries, shingles = pd.factorize(windows.hashes)
-    uses = np.sort(windows.rows << 32 | entries)
+    # In the order of their leading bits, the shingles of a shard lie together and pack into two thirds of the bytes.
+    order = np.argsort((windows.hashes >> 48).astype(np.int16), kind="stable")
+    entries, shingles = pd.factorize(windows.hashes[order])
+    uses = np.sort(windows.rows[order] << 32 | entries)
     starts, counts = runs(uses)
     rows, entries = np.divmod(uses[starts], 2**32)
     return shingles, chunk["doc_id"].to_numpy()[rows], entries, counts
@@ -134,7 +150,8 @@ def _chunk_shingles(chunk: pa.Table, shingle_words: int) -> tuple[np.ndarray, np
 def _tally(chunk: pa.Table, shingle_words: int, n_shards: int, pack: Packer) -> Columns:
     shingles, _, entries, _ = _chunk_shingles(chunk, shingle_words)
     sender = np.full(len(shingles), chunk["shard"][0].as_py())
-    return pack(shingles % n_shards, [shingles, np.bincount(entries), sender, np.arange(len(shingles))])
+    shards = ((shingles >> 32) + 2**31) * n_shards >> 32
+    return pack(shards, [shingles, np.bincount(entries), sender, np.arange(len(shingles))])
 
 
 def _total(packs: pa.Table, pack: Packer) -> Columns:
@@ -146,7 +163,7 @@ def _total(packs: pa.Table, pack: Packer) -> Columns:
 
 
 def _sign(chunk: pa.Table, answers: pa.Table, n_docs: int, threshold: float, shingle_words: int, seed: int) -> Columns:
-    """A document whose shared shingles weigh less than the threshold cannot reach it with any other, and gets no row."""
+    """A document whose shared shingles weigh less than the threshold can reach it with no other, and gets no row."""
     shingles, doc_ids, entries, counts = _chunk_shingles(chunk, shingle_words)
     frequencies = np.ones(len(shingles), np.int64)
     answered, totals = unpack(answers)
@@ -158,38 +175,44 @@ def _sign(chunk: pa.Table, answers: pa.Table, n_docs: int, threshold: float, shi
 
     variates = draw_variates(N_BANDS * BAND_SAMPLES, seed)
     salts = GOLDEN * np.arange(N_BANDS * BAND_SAMPLES, dtype=np.uint64)
-    columns = [[] for _ in range(6)]
+    rows = []
     for start, size in zip(starts[linkable], sizes[linkable], strict=True):
         own = start + np.argsort(shingles[entries[start : start + size]])
         bag, bag_weights, kept = shingles[entries[own]], weights[own], shared[own]
         samples = scramble(scramble(weighted_samples(bag, bag_weights, variates)) + salts)
         bands = samples.reshape(N_BANDS, -1).sum(axis=1).view(np.int64)
         digest = hashlib.sha256(bag.tobytes() + counts[own].tobytes()).digest()
-        for column, value in zip(columns, (doc_ids[start], digest, bag_weights.sum(), bag[kept], bag_weights[kept], bands), strict=True):
-            column.append(value)
-    return columns
+        total, unique = bag_weights.sum(), bag_weights[~kept].sum()
+        rows.append((doc_ids[start], digest, total, unique, bag[kept], bag_weights[kept], bands))
+    return as_columns(rows, n_columns=7)
 
 
 def _link(nodes: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
     """The components of all verified pairs that share a bucket, found without listing a bucket's pairs.
 
-    First every member is compared with its bucket's first, which settles a group of copies in linear time. Where a
-    bucket still holds several components, tasks then compare its tiles, but not those of its largest with each other.
+    First every member is compared with its bucket's leader, the one with the least text of its own. That settles a
+    group of copies in linear time. Where a bucket still holds several components, tasks then compare its tiles, but
+    not those of its largest component with each other.
     """
-    members = nodes.select("node", "size", F.explode("bands").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("node").alias("root"), F.count("*").alias("n_members"))
-    members = store(members.join(buckets.where(F.col("n_members") > 1), "bucket"))
-    spokes = members.where(F.col("root") < F.col("node")).select("node", "root").distinct()
+    members = nodes.withColumn("bucket", F.explode("bands"))
+    buckets = members.groupBy("bucket").agg(F.min(F.struct("unique", "node")).alias("leader"), F.count("*").alias("n"))
+    # At best, a partner has all of a member's shared shingles and as little else as the leader.
+    can_link = F.col("total") - F.col("unique") >= threshold * (F.col("total") + F.col("leader.unique"))
+    hopeful = lookup_join(members, buckets.where(F.col("n") > 1), ["bucket"], ["node"]).where(can_link)
+    members = store(hopeful.select("bucket", "node", "size", "n", F.col("leader.node").alias("leader")))
+
+    ends = F.greatest("node", "leader").alias("node"), F.least("node", "leader").alias("root")
+    spokes = members.where(F.col("leader") != F.col("node")).select(*ends).distinct()
     packed = bags.select("node", F.struct(*BAG).alias("bag"))
     pairs = spokes.join(packed, "node").join(packed.toDF("root", "root_bag"), "root")
-    roots = components(map_batches(pairs, partial(_verify_pairs, threshold=threshold), "node long, root long"))
+    roots = components(map_batches(pairs, partial(_verify_pairs, threshold=threshold), LINKS))
 
-    crowd = members.where(F.col("n_members") > 2).select("bucket", "node", "size")
+    crowd = members.where(F.col("n") > 2).select("bucket", "node", "size")
     placed = store(_tile(crowd.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))))
     if placed.isEmpty():
         return roots
-    tiles = pair_tiles(placed.join(bags.drop("digest"), "node"), F.col("tile"), F.col("n_partners"))
-    more = store(map_groups(tiles, ["bucket", *TILE_PAIR], partial(_verify_tiles, threshold=threshold), "node long, root long"))
+    tiles = pair_tiles(placed.join(bags.select("node", "bands", *BAG), "node"), F.col("tile"), F.col("n_partners"))
+    more = store(map_groups(tiles, ["bucket", *TILE_PAIR], partial(_verify_tiles, threshold=threshold), LINKS))
     return roots if more.isEmpty() else components(roots.unionByName(more))
 
 
@@ -206,7 +229,8 @@ def _tile(members: DataFrame) -> DataFrame:
     )
     in_core, n_core, n_loose = F.col("root") == F.col("core"), F.col("n_core_tiles"), F.col("n_loose_tiles")
     draw = F.xxhash64("node")
-    return members.join(unsettled.where(n_loose > 0), "bucket").select(
+    remaining = lookup_join(members, unsettled.where(n_loose > 0), ["bucket"], ["node"]).dropna()
+    return remaining.select(
         "bucket",
         "node",
         "root",
