@@ -14,6 +14,7 @@ the tree is broadcast, and only the rare words of a document are joined to the v
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -22,7 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,8 +89,10 @@ def fit_suffix_tree(
     root = (tree.counts + 1) / (n_tokens + n_distinct + 1)
     deepest = _Grams(None, tree.counts, root, None)
     for _ in range(max_depth):
-        shared = docs.sparkSession.sparkContext.broadcast(tree)
-        counted = sum_counts(map_stream(texts, partial(_count_extensions, tree=shared), "key long, count long"), "key")
+        shared = _share(docs, tree)
+        counted = sum_counts(
+            map_stream(texts, partial(_count_extensions, shared=shared), "key long, count long"), "key"
+        )
         frequent = store(counted.where(is_frequent)).toArrow().sort_by("key")
         shared.destroy()
         if not frequent.num_rows:
@@ -106,10 +109,10 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     all others share the place of one more word. Null is the empty text, which has just its end. A model of no rows
     scores everything 0. Other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model.tree)
+    shared = _share(docs, model.tree)
     partial_scores = map_stream(
         docs.select(F.col("doc_id").cast("long"), "text"),
-        partial(_score, tree=shared),
+        partial(_score, shared=shared),
         "doc_id long, n_tokens long, n_frequent long, log_counts double, gain double, rare array<string>",
     )
     # The row numbers are written before anything depends on them, so a retried task cannot change them.
@@ -159,6 +162,11 @@ def _grow(
     return level, _Grams(keys, counts, probabilities, suffixes)
 
 
+def _share(docs: DataFrame, tree: Tree) -> Broadcast:
+    """A broadcast would only name the tree's classes, and executors need not have this package."""
+    return docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(tree))
+
+
 def _tokens(texts: pa.Array) -> pa.ListArray:
     """Each text's words and then ``END``, which is what splitting leaves after trailing white space."""
     padded = pc.binary_join_element_wise(pc.ascii_lower(texts.fill_null("")), END, " ")
@@ -193,19 +201,20 @@ def _walk(
         yield batch, tokens.flatten(), starts, grams
 
 
-def _count_extensions(batches: Iterator[pa.RecordBatch], tree: Broadcast) -> Iterator[Columns]:
-    for _, _, starts, grams in _walk(batches, tree.value):
+def _count_extensions(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[Columns]:
+    for _, _, starts, grams in _walk(batches, pickle.loads(shared.value)):
         keys = np.sort(_extensions(grams[0], grams[-1], starts)[1])
         firsts, counts = runs(keys)
         yield keys[firsts], counts
 
 
-def _score(batches: Iterator[pa.RecordBatch], tree: Broadcast) -> Iterator[Columns]:
+def _score(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[Columns]:
+    tree = pickle.loads(shared.value)
     # An entry of -1 reads the 0 that is appended to each table.
-    log_counts = np.append(np.log10(tree.value.counts + 1), 0)
-    for batch, tokens, starts, grams in _walk(batches, tree.value):
+    log_counts = np.append(np.log10(tree.counts + 1), 0)
+    for batch, tokens, starts, grams in _walk(batches, tree):
         gain = np.zeros(len(tokens))
-        for level, shorter, longer in zip(tree.value.levels, grams, grams[1:], strict=False):
+        for level, shorter, longer in zip(tree.levels, grams, grams[1:], strict=False):
             contexts = np.roll(shorter, 1)
             contexts[starts] = -1
             gain = np.where(longer >= 0, level.gain[longer], gain + np.append(level.backoff, 0)[contexts])
