@@ -73,9 +73,9 @@ def extra_report_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
     path, names = scratch_folder(spark, "preparation"), [extra_name(title) for title in headers]
     preparation_for(features).fit(features.train).save(path)
-    prepared = PreparationModel.load(path).transform(features.rows.withColumn("cell_value", F.array(*names)))
+    # The file's name is a feature too, so the key is put aside with the cells before all features become numbers.
+    originals = features.rows.withColumns({"key": F.struct(*READING_KEY), "cell_value": F.array(*names)})
+    prepared = PreparationModel.load(path).transform(originals)
     cells = prepared.withColumns({"column_name": F.lit(headers), "feature_value": F.array(*names)})
-    stacked = cells.select(
-        *READING_KEY, SUBSET, LABEL, F.inline(F.arrays_zip("column_name", "cell_value", "feature_value"))
-    )
+    stacked = cells.select("key.*", SUBSET, LABEL, F.inline(F.arrays_zip("column_name", "cell_value", "feature_value")))
     return stacked.select(nothing.columns)

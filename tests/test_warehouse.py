@@ -100,6 +100,8 @@ def folder(spark, tmp_path_factory) -> Path:
 def test_extra_columns_become_features_unless_empty_or_times(spark, folder):
     found = preparation.extra_report_features(spark, str(folder))
     assert_same_rows(found.groupBy("column_name").count(), [("Estado", 100), ("estado ", 100), ("DS", 100)])
+    tested = found.where("column_name = 'DS' AND subset = 'test'").select("source_file", "line_no", "match_no")
+    assert_same_rows(tested, [("6 de marzo de 2026.csv", line_no, 1) for line_no in range(1, 21)])
     # Both values have 40 training rows, so their own rate weighs 1 / (1 + e^-2) against the overall 0.5.
     high, low = 0.940398538988941, 0.0596014610110589
     states = found.where("column_name = 'Estado'").select("subset", "cell_value", "feature_value").distinct()
