@@ -63,12 +63,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the intermediate tables made in the block when it ends, so that an endless job does not pile them up."""
-    folder = TemporaryFolder(spark, _process_folder(spark))
+def scratch_scope(spark: SparkSession) -> Iterator[Callable]:
+    """Remove the intermediate tables made in the block when it ends, so that a long job does not pile them up.
+
+    A table that must outlast the block is made through the function that it yields: ``outside(materialize, frame)``.
+    """
+    folder, outside = TemporaryFolder(spark, _process_folder(spark)), copy_context().run
     outer = _scope.set(folder.path)
     try:
-        yield
+        yield outside
     finally:
         _scope.reset(outer)
         folder.remove()

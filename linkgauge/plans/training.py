@@ -81,6 +81,12 @@ def train(spark: SparkSession, config: RiskConfig, builders: Builders = BUILDERS
     Each model's settings are chosen on folds, and the winner on a holdout of the training rows that the folds
     never saw. Test rows are only ever scored.
     """
+    with scratch_scope(spark) as outside:
+        predictions = outside(materialize, as_predictions(_train(spark, config, builders), config.roles.row_id))
+    return TrainingRun(ModelStore(spark, config.models).load(), predictions)
+
+
+def _train(spark: SparkSession, config: RiskConfig, builders: Builders) -> DataFrame:
     readings = load_readings(spark, config.input_path, config.roles)
     features = build_feature_table(readings, config).stored()
     _inspect_inputs(readings, features, config)
@@ -106,7 +112,7 @@ def train(spark: SparkSession, config: RiskConfig, builders: Builders = BUILDERS
         ],
     )
     log.info("saved %s: %s", chosen.model, summary)
-    return TrainingRun(winner, as_predictions(export, config.roles.row_id))
+    return export
 
 
 def train_one_model(spark: SparkSession, config: RiskConfig, name: str) -> DataFrame:
