@@ -168,22 +168,18 @@ def _documents(batch: pa.RecordBatch) -> Iterator[tuple[int, list[bytes], list[l
 
 
 def _digests(spans: DataFrame, docs: DataFrame, window: int) -> DataFrame:
+    """Each span with a 128-bit ``digest`` of its words."""
+
     def digest(batch: pa.RecordBatch) -> Columns:
-        rows = [
-            (
-                doc_id,
-                start,
-                n_edges,
-                hashlib.sha256(b" ".join(words[start : start + n_edges + window - 1])).digest()[:16],
-            )
-            for doc_id, words, own_spans in _documents(batch)
-            for start, n_edges in own_spans
-        ]
+        rows = []
+        for doc_id, words, own_spans in _documents(batch):
+            for start, n_edges in own_spans:
+                passage = b" ".join(words[start : start + n_edges + window - 1])
+                rows.append((doc_id, start, n_edges, hashlib.sha256(passage).digest()[:16]))
         return as_columns(rows)
 
-    return map_batches(
-        docs.join(_by_document(spans), "doc_id"), digest, "doc_id long, start int, n_edges int, digest binary"
-    )
+    with_spans = docs.join(_by_document(spans), "doc_id")
+    return map_batches(with_spans, digest, "doc_id long, start int, n_edges int, digest binary")
 
 
 def _cut(batch: pa.RecordBatch, window: int) -> Columns:

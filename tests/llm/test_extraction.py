@@ -106,16 +106,11 @@ def test_mismatches_become_optional_and_repeated_groups():
     assert wrapper_of(pages).expression() == expected
 
 
+fragments = st.sampled_from(["<div>", "<div class=a>", "</div>", "<p>", "</p>", "<li>", "<br>", "x"])
+
+
 @settings(deadline=None, max_examples=300)
-@given(
-    st.lists(
-        st.lists(
-            st.sampled_from(["<div>", "<div class=a>", "</div>", "<p>", "</p>", "<li>", "<br>", "x"]), max_size=12
-        ).map("".join),
-        min_size=1,
-        max_size=5,
-    )
-)
+@given(st.lists(st.lists(fragments, max_size=12).map("".join), min_size=1, max_size=5))
 def test_a_wrapper_matches_every_page_that_it_was_inferred_from(pages):
     expression = wrapper_of(pages).expression()
     for html in pages:
