@@ -25,7 +25,7 @@ from linkgauge.llm.arrays import GOLDEN, offsets_of, places_within, runs, scramb
 from linkgauge.llm.graph import LINKS, TILE_PAIR, components, pair_tiles, unite
 from linkgauge.llm.identity import one_row_per_id
 from linkgauge.llm.packs import PACKS, Packer, deliver, packer, unpack
-from linkgauge.llm.tasks import Columns, arrow_schema, as_columns, count_shards, map_batches, map_groups, store
+from linkgauge.llm.tasks import Columns, as_columns, count_shards, map_batches, map_cogroups, map_groups, store
 from linkgauge.operators.joins import lookup_join
 
 # A pair at 0.8 shares none of 25 bands of 5 samples once in 20,000 times, and one at 0.9 once in five billion.
@@ -124,14 +124,8 @@ def _weigh(docs: DataFrame, threshold: float, shingle_words: int, seed: int) ->
     tally = partial(_tally, shingle_words=shingle_words, n_shards=n_shards, pack=pack)
     tallies = deliver(map_groups(chunks, ["shard"], tally, PACKS), n_shards)
     totals = store(deliver(map_groups(tallies, ["shard"], partial(_total, pack=pack), PACKS), n_shards))
-    schema = arrow_schema(BAGS)
-
-    def sign(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        if not answers.num_rows:
-            return schema.empty_table()
-        return pa.table(list(_sign(chunk, answers, n_docs, threshold, shingle_words, seed)), schema=schema)
-
-    return chunks.groupBy("shard").cogroup(totals.groupBy("shard")).applyInArrow(sign, BAGS)
+    sign = partial(_sign, n_docs=n_docs, threshold=threshold, shingle_words=shingle_words, seed=seed)
+    return map_cogroups(chunks, totals, "shard", sign, BAGS)
 
 
 def _chunk_shingles(chunk: pa.Table, shingle_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -164,6 +158,8 @@ def _total(packs: pa.Table, pack: Packer) -> Columns:
 
 def _sign(chunk: pa.Table, answers: pa.Table, n_docs: int, threshold: float, shingle_words: int, seed: int) -> Columns:
     """A document whose shared shingles weigh less than the threshold can reach it with no other, and gets no row."""
+    if not answers.num_rows:
+        return as_columns([], n_columns=7)
     shingles, doc_ids, entries, counts = _chunk_shingles(chunk, shingle_words)
     frequencies = np.ones(len(shingles), np.int64)
     answered, totals = unpack(answers)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import ctypes
 import math
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import copy_context
 from functools import partial
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +26,7 @@ CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 BATCH_BYTES = 4 * 1024**2
 
 Columns = Sequence[Sequence]
+Result = TypeVar("Result")
 
 
 def arrow_schema(ddl: str) -> pa.Schema:
@@ -42,7 +46,8 @@ def map_stream(
     schema = arrow_schema(ddl)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch(list(part), schema=schema) for part in function(batches))
+        for part in function(batches):
+            yield _after_freeing(pa.record_batch(list(part), schema=schema))
 
     return frame.mapInArrow(run, ddl)
 
@@ -56,13 +61,22 @@ def map_groups(frame: DataFrame, keys: Sequence[str], function: Callable[[pa.Tab
     """Turn each group into the columns of any number of rows. The caller answers for the size of the groups."""
     _bound_batches(frame.sparkSession)
     schema = arrow_schema(ddl)
-    return frame.groupBy(*keys).applyInArrow(lambda group: pa.table(list(function(group)), schema=schema), ddl)
+    return frame.groupBy(*keys).applyInArrow(lambda group: _as_table(function(group), schema), ddl)
+
+
+def map_cogroups(
+    left: DataFrame, right: DataFrame, key: str, function: Callable[[pa.Table, pa.Table], Columns], ddl: str
+) -> DataFrame:
+    """:func:`map_groups` over the rows that two tables have for each key."""
+    _bound_batches(left.sparkSession)
+    schema, paired = arrow_schema(ddl), left.groupBy(key).cogroup(right.groupBy(key))
+    return paired.applyInArrow(lambda ours, theirs: _as_table(function(ours, theirs), schema), ddl)
 
 
 def map_values(function: Callable[..., pa.Array], ddl: str, *columns: Column) -> Column:
     """A column that ``function`` computes from batches of other columns."""
     _bound_batches(SparkSession.active())
-    return F.arrow_udf(lambda *arrays: function(*arrays), ddl)(*columns)
+    return F.arrow_udf(lambda *arrays: _after_freeing(function(*arrays)), ddl)(*columns)
 
 
 def store(frame: DataFrame) -> DataFrame:
@@ -95,6 +109,18 @@ def count_shards(docs: DataFrame) -> int:
     return max(1, math.ceil(n_bytes / BATCH_BYTES))
 
 
+def _as_table(columns: Columns, schema: pa.Schema) -> pa.Table:
+    return _after_freeing(pa.table(list(columns), schema=schema))
+
+
+def _after_freeing(result: Result) -> Result:
+    """Give the memory of a finished batch back. Workers outlive their tasks, and their allocators would hoard it."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+    return result
+
+
 def _bound_batches(spark: SparkSession) -> None:
     """Spark's default batch is too large for text. A size that the session has chosen is left alone."""
     if spark.conf.get(BATCH_SETTING, None) is None:
