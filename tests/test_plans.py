@@ -104,7 +104,7 @@ def test_sketches_are_merged_in_two_levels(spark, small_data_dir, query):
 def test_correlations_take_one_scan_and_do_not_multiply_its_rows(spark, small_data_dir):
     plan = plan_of(profiling.correlation_matrix(spark, small_data_dir))
     assert plan.count("FileScan") == 1
-    assert "Generate" not in plan.rpartition("Exchange")[2]
+    assert "Generate" not in plan
 
 
 def test_a_linear_model_is_fitted_on_the_rows_as_stored(spark):
