@@ -15,11 +15,11 @@ from linkgauge.config import DECISION_THRESHOLD, Roles
 from linkgauge.errors import InputError
 from linkgauge.execution import concurrently, small_frame
 from linkgauge.functions.chance import decision
-from linkgauge.functions.names import col
+from linkgauge.functions.names import col, is_extra
 from linkgauge.functions.times import time_features
 from linkgauge.ml.classifiers import Classifier
 from linkgauge.ml.preparation import FEATURES, PreparationModel
-from linkgauge.operators.columns import NUMERIC, TIMESTAMP, kind_of, require_columns
+from linkgauge.operators.columns import NUMERIC, TIMESTAMP, absent_columns, kind_of, require_columns
 from linkgauge.operators.labels import flag_events
 from linkgauge.operators.metrics import MODEL
 from linkgauge.schema import ACTUAL, LABEL, PREDICTED_PROBABILITY, RISK_PREDICTION, RISK_PROBABILITY
@@ -51,9 +51,13 @@ class RiskModel:
         return scored.withColumn(RISK_PREDICTION, decision(F.col(RISK_PROBABILITY), threshold))
 
     def _in_trained_types(self, readings: DataFrame) -> DataFrame:
-        """Convert the columns that this table types otherwise than training did, as a CSV file or a spreadsheet may."""
+        """Convert the columns that this table types otherwise than training did, as a CSV file or a spreadsheet may.
+
+        An extra report column that none of this table's reports had is missing throughout.
+        """
         numbers = {*self.preparation.scales, self.roles.received, self.roles.transmitted}
-        converted = {}
+        absent = absent_columns(readings, filter(is_extra, self.preparation.feature_names))
+        converted = dict.fromkeys(absent, F.lit(None).cast("string"))
         for field in readings.schema:
             if field.name in numbers and kind_of(field) != NUMERIC:
                 converted[field.name] = col(field.name).try_cast("double")

@@ -130,7 +130,9 @@ def test_scores_keep_their_readings_through_a_late_report_and_a_rerun(spark, fol
 
     readings = load_readings(spark, f"{tmp_path}/warehouse/model_ready")
     assert {"ds", extra_name("DS"), extra_name("Visto")} <= set(readings.columns)
-    assert extra_name("Estado") in ModelStore(spark, f"{tmp_path}/run/models").load().preparation.feature_names
+    model = ModelStore(spark, f"{tmp_path}/run/models").load()
+    assert extra_name("Estado") in model.preparation.feature_names
+    assert model.score(readings.drop(extra_name("Estado"))).where("risk_probability >= 0").count() == 120
     assert extra_name("Estado") not in derive_features(readings, RiskConfig(extra_features=False)).text
 
 
