@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from linkgauge.llm.tasks import store
 from linkgauge.operators.joins import lookup_join
 
+FILE_EDGES = 1_000_000
+
 LINKS = "node long, root long"
 TILE_PAIR = ("first_tile", "second_tile")
 
@@ -21,13 +23,19 @@ def components(links: DataFrame) -> DataFrame:
     their hot keys. Each is stored, so a lost executor costs no more than one.
     """
     edges = store(links.select("node", "root").distinct())
+    # No pass adds edges, and the graph is usually far smaller than the corpus for which shuffles are sized.
+    n_files = max(edges.sparkSession.sparkContext.defaultParallelism, edges.count() // FILE_EDGES)
+
+    def lowest(rows: DataFrame, key: str) -> DataFrame:
+        return rows.groupBy(F.col("node").alias(key)).agg(F.min("root").alias("lowest")).coalesce(n_files)
+
     while not _are_stars(edges):
-        hooked = lookup_join(edges, _lowest(edges), ["node"], ["root"]).select(
+        hooked = lookup_join(edges, lowest(edges, "node"), ["node"], ["root"]).select(
             F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root")).alias("node"),
             F.col("lowest").alias("root"),
         )
-        lifted = lookup_join(hooked, _lowest(hooked).withColumnRenamed("node", "root"), ["root"], ["node"])
-        edges = store(lifted.select("node", F.coalesce("lowest", "root").alias("root")).distinct())
+        lifted = lookup_join(hooked, lowest(hooked, "root"), ["root"], ["node"])
+        edges = store(lifted.select("node", F.coalesce("lowest", "root").alias("root")).distinct().coalesce(n_files))
     return edges
 
 
@@ -47,10 +55,6 @@ def pair_tiles(rows: DataFrame, tile: Column, n_partners: Column) -> DataFrame:
     return copies.withColumns(dict(zip(TILE_PAIR, pair, strict=True))).drop("partner")
 
 
-def _lowest(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
-
-
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a root has no other link."""
     ends = edges.select(F.posexplode(F.array("root", "node")).alias("has_root", "end"))

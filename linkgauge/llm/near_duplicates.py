@@ -208,8 +208,9 @@ def _link(nodes: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
     if placed.isEmpty():
         return roots
     tiles = pair_tiles(placed.join(bags.select("node", "bands", *BAG), "node"), F.col("tile"), F.col("n_partners"))
-    more = store(map_groups(tiles, ["bucket", *TILE_PAIR], partial(_verify_tiles, threshold=threshold), LINKS))
-    return roots if more.isEmpty() else components(roots.unionByName(more))
+    merged = components(map_groups(tiles, ["bucket", *TILE_PAIR], partial(_verify_tiles, threshold=threshold), LINKS))
+    moved = lookup_join(roots, merged.toDF("root", "new_root"), ["root"], ["node"])
+    return moved.select("node", F.coalesce("new_root", "root").alias("root")).union(merged)
 
 
 def _tile(members: DataFrame) -> DataFrame:

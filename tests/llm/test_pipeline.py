@@ -3,6 +3,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -40,5 +41,17 @@ def test_every_stage_takes_effect(spark, run):
     assert all(row.round_trip and row.text == texts[row.doc_id] and row.n_chars == len(row.text) for row in rows)
 
 
+def test_stages_survive_tasks_that_die_half_way(spark):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("this executor is lost")
+
+    docs = small_frame(spark, [(number, text_in("aa", number % 7), "aa", "web", 0) for number in range(12)], SCHEMA)
+    unreliable = docs.mapInArrow(die_on_first_attempt, docs.schema)
+    assert sorted(row.doc_id for row in corpus_pipeline.drop_copies(spark, unreliable, "").collect()) == list(range(7))
+    assert [row.round_trip for row in corpus_pipeline.tokenize(spark, unreliable, "").collect()] == [True] * 12
+
+
 def test_no_documents_give_no_rows(run):
     assert run([]).collect() == []
