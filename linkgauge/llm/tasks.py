@@ -6,9 +6,6 @@ import ctypes
 import math
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
-from contextvars import copy_context
-from functools import partial
 from typing import TypeVar
 
 import pyarrow as pa
@@ -17,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from linkgauge.execution import materialize, scratch_scope
+from linkgauge.execution import materialize
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -46,8 +43,8 @@ def map_stream(
     schema = arrow_schema(ddl)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in function(batches):
-            yield _after_freeing(pa.record_batch(list(part), schema=schema))
+        yield from (pa.record_batch(list(part), schema=schema) for part in function(batches))
+        _after_freeing(None)
 
     return frame.mapInArrow(run, ddl)
 
@@ -90,14 +87,6 @@ def store(frame: DataFrame) -> DataFrame:
         settings.set(CLEANUP_SETTING, before)
 
 
-@contextmanager
-def interim_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Remove the tables stored in the block when it ends, but for those stored through the function that it yields."""
-    outside = copy_context()
-    with scratch_scope(spark):
-        yield partial(outside.run, store)
-
-
 def sum_counts(counts: DataFrame, key: str) -> DataFrame:
     """Add up the ``count`` of each key. Tasks have done so for each batch, so Spark need not try before the shuffle."""
     return counts.repartition(key).groupBy(key).agg(F.sum("count").alias("count"))
@@ -114,7 +103,7 @@ def _as_table(columns: Columns, schema: pa.Schema) -> pa.Table:
 
 
 def _after_freeing(result: Result) -> Result:
-    """Give the memory of a finished batch back. Workers outlive their tasks, and their allocators would hoard it."""
+    """Give the memory of finished work back. Workers outlive their tasks, and their allocators would hoard it."""
     pa.default_memory_pool().release_unused()
     if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
         c_library.malloc_trim(0)

@@ -19,12 +19,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkgauge.execution import shuffle_partitions
+from linkgauge.execution import scratch_scope, shuffle_partitions
 from linkgauge.functions.names import col
 from linkgauge.llm.arrays import as_lists, offsets_of
 from linkgauge.llm.lattice import segment_words
 from linkgauge.llm.pieces import SPACE_MARK, UNKNOWN_TEXT, PieceModel, load_model
-from linkgauge.llm.tasks import Columns, arrow_schema, interim_tables, map_batches, map_values, store, sum_counts
+from linkgauge.llm.tasks import Columns, arrow_schema, map_batches, map_values, store, sum_counts
 from linkgauge.operators.joins import left_join
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -84,7 +84,7 @@ def _with_encoding(
     splitter, names = _Splitter(model), arrow_schema(ddl).names
     passed = [name for name in docs.columns if name.lower() not in names]
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct(*map(col, passed)).alias("doc"))
-    with interim_tables(docs.sparkSession) as keep:
+    with scratch_scope(docs.sparkSession) as outside:
         lexicon = _lexicon(docs, model, splitter)
         frequent = docs.sparkSession.sparkContext.broadcast(_most_frequent(lexicon, max_frequent_words))
         rare_words = map_batches(
@@ -93,7 +93,7 @@ def _with_encoding(
             "doc_id long, text_hash long, place int, word string",
         )
         in_order = F.sort_array(F.collect_set(F.struct("place", "ids"))).ids
-        rare_ids = keep(rare_words.join(lexicon, "word").groupBy(*TEXT_KEY).agg(in_order.alias("rare")))
+        rare_ids = outside(store, rare_words.join(lexicon, "word").groupBy(*TEXT_KEY).agg(in_order.alias("rare")))
 
     def encoded(texts: pa.Array, rare: pa.ListArray) -> pa.StructArray:
         return pa.StructArray.from_arrays(derive(texts, _assemble(texts, rare, splitter, frequent)), names)
@@ -194,9 +194,18 @@ def _most_frequent(lexicon: DataFrame, max_words: int) -> pa.Table:
     return frequent.select("word", "ids").toArrow().combine_chunks()
 
 
+def _look_up(words: pa.Array, frequent: Broadcast) -> np.ndarray:
+    """Each word's entry among the frequent ones, or -1. The hash table is built on the batch's side, the smaller."""
+    distinct = words.dictionary_encode()
+    found = pc.index_in(frequent.value["word"], distinct.dictionary).fill_null(-1).to_numpy()
+    entries = np.full(len(distinct.dictionary), -1)
+    entries[found[found >= 0]] = np.flatnonzero(found >= 0)
+    return entries[distinct.indices.to_numpy()]
+
+
 def _rare_words(batch: pa.RecordBatch, splitter: _Splitter, frequent: Broadcast) -> Columns:
     words, bounds = splitter(batch["text"])
-    rare = np.flatnonzero(~pc.is_in(words, frequent.value["word"]).to_numpy(zero_copy_only=False))
+    rare = np.flatnonzero(_look_up(words, frequent) < 0)
     rows = np.searchsorted(bounds, rare, side="right") - 1
     return batch["doc_id"].take(rows), batch["text_hash"].take(rows), rare - bounds[rows], words.take(rare)
 
@@ -205,7 +214,7 @@ def _assemble(texts: pa.Array, rare_ids: pa.ListArray, splitter: _Splitter, freq
     """String together each word's ids: a frequent word's from the broadcast, a rare one's from its own row."""
     words, bounds = splitter(texts)
     known = frequent.value["ids"].combine_chunks()
-    entries = pc.index_in(words, frequent.value["word"]).fill_null(-1).to_numpy()
+    entries = _look_up(words, frequent)
     entries = np.where(entries < 0, len(known) + np.cumsum(entries < 0) - 1, entries)
     by_word = pa.concat_arrays([known, rare_ids.flatten().cast(known.type)]).take(entries)
     return pa.ListArray.from_arrays(by_word.offsets.take(bounds), by_word.values, mask=texts.is_null())
