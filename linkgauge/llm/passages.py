@@ -15,11 +15,12 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkgauge.llm.arrays import runs, word_windows
@@ -120,9 +121,15 @@ def _resolve(packs: pa.Table) -> Columns:
 def _glue(pieces: DataFrame) -> DataFrame:
     """Join each piece's last node to the first nodes. Those without a partner are the two ends of a whole path."""
     walk = ["doc_id", "source_id", "shift", "n_walks"]
-    heads = pieces.select(*walk, F.col("start").alias("node"), F.lit(True).alias("opens"))
-    tails = pieces.select(*walk, (F.col("start") + F.col("n_edges")).alias("node"), F.lit(True).alias("closes"))
-    ends = heads.join(tails, ["node", *walk], "full").where(F.col("opens").isNull() | F.col("closes").isNull())
+
+    def nodes(place: Column, role: str) -> DataFrame:
+        # A leading key that is all but unique lets the sort of the join decide by key prefixes alone.
+        leading = F.shiftleft("doc_id", 20).bitwiseXOR(place).alias("leading")
+        return pieces.select(leading, place.alias("node"), *walk, F.lit(True).alias(role))
+
+    heads, tails = nodes(F.col("start"), "opens"), nodes(F.col("start") + F.col("n_edges"), "closes")
+    joined = heads.join(tails, ["leading", "node", *walk], "full")
+    ends = joined.where(F.col("opens").isNull() | F.col("closes").isNull())
     next_end = F.lead("node").over(Window.partitionBy("doc_id").orderBy("node", F.col("opens").asc_nulls_first()))
     paths = ends.withColumn("n_edges", next_end - F.col("node")).where("opens")
     return paths.select("doc_id", F.col("node").alias("start"), "n_edges", *walk[1:])
@@ -164,7 +171,9 @@ def _by_document(spans: DataFrame) -> DataFrame:
 def _documents(batch: pa.RecordBatch) -> Iterator[tuple[int, list[bytes], list[list[int]]]]:
     """Each document's id, words and spans. Bytes, unlike strings, split at ASCII white space only."""
     words = (text.split() for text in batch["text"].fill_null("").cast(pa.binary()).to_pylist())
-    return zip(batch["doc_id"].to_pylist(), words, batch["spans"].to_pylist(), strict=True)
+    pairs = batch["spans"].values.flatten().to_numpy().reshape(-1, 2)
+    spans = (pairs[start:end].tolist() for start, end in pairwise(batch["spans"].offsets.to_pylist()))
+    return zip(batch["doc_id"].to_pylist(), words, spans, strict=True)
 
 
 def _digests(spans: DataFrame, docs: DataFrame, window: int) -> DataFrame:
@@ -186,7 +195,7 @@ def _cut(batch: pa.RecordBatch, window: int) -> Columns:
     rows = []
     for doc_id, words, spans in _documents(batch):
         removed, kept, reached = [], [], 0
-        for start, n_edges in spans or ():
+        for start, n_edges in spans:
             if not removed or start > reached:
                 kept += words[reached:start]
                 removed.append({"start": start})
