@@ -1,73 +1,61 @@
 """Score documents with a probabilistic suffix tree over words.
 
-The root is the add-one distribution of all training tokens, and stays a table on the cluster. Contexts grow a word
-at a time from the n-grams that make up at least ``min_share`` of the training tokens, which bounds each level of
-the tree by 1 / ``min_share`` entries however large the corpus is. A context is retained only if its next-token
-distribution diverges enough from that of its longest retained suffix, and a token is scored in the longest
-retained suffix of what precedes it.
+The root is the add-one distribution of all training tokens. Contexts grow a word at a time from the n-grams that
+occur ``min_count`` times, so the tree grows with the corpus, and every level is a table on the cluster. A context is
+retained only if its next-token distribution diverges enough from that of its longest retained suffix, and a token is
+scored in the longest retained suffix of what precedes it.
 
 A state shrinks the counts of its frequent next tokens towards its suffix's distribution, and shares the rest of its
-mass out as the suffix does. So every probability is the root's times a factor that the tree alone determines:
-the tree is broadcast, and only the rare words of a document are joined to the vocabulary.
+mass out as the suffix does. So a text's log probability is the root's plus a fixed gain for each n-gram in it. The
+commonest n-grams are broadcast and the others are joined. Bloom filters keep most n-grams that cannot match out of
+the shuffles; matches are decided by spelling, so neither a filter's size nor the broadcast's affects a score.
 """
 
 from __future__ import annotations
 
 import math
-import pickle
+import sys
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, cloudpickle
+import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkgauge.llm.arrays import as_lists, runs
-from linkgauge.llm.tasks import Columns, map_batches, map_stream, store, sum_counts
+from linkgauge.execution import scratch_scope
+from linkgauge.llm.arrays import GOLDEN, as_lists, places_within, scramble
+from linkgauge.llm.tasks import Columns, map_batches, store, sum_counts
 
 # No word is empty, so the empty string can stand for the end of a text.
 END = ""
-WORD_BITS = 32
+# These bound what each worker holds. Whatever does not fit goes through a shuffle instead.
+BROADCAST_GRAMS = 500_000
+BROADCAST_KEY_BYTES = 100
+FILTER_CELLS = 2**22
 
 
-class Level(NamedTuple):
-    """The frequent n-grams of one length.
+class SuffixTreeModel(NamedTuple):
+    """An n-gram's ``key`` is its tokens joined by spaces.
 
-    A key is the entry of the n-gram's context in the level before, then that of its last word. ``gain`` is the log10
-    of that word's probability over the root's. ``backoff`` is, for each context, the log10 of the factor on its other
-    next tokens; it is 0 for a context that is not ``retained``.
+    ``grams`` has all words and the longer n-grams that affect a score, with their ``count`` and the ``gain`` in log10
+    probability that each occurrence brings. ``levels`` has the contexts of each length and whether they are
+    ``retained``.
     """
 
-    keys: np.ndarray
-    gain: np.ndarray
-    backoff: np.ndarray
-    retained: np.ndarray
-
-
-class Tree(NamedTuple):
-    """The frequent words with their counts, and the levels from two words up."""
-
-    words: pa.Array
-    counts: np.ndarray
-    levels: tuple[Level, ...]
-
-
-class SuffixTreeModel(NamedTuple):
-    vocabulary: DataFrame
+    grams: DataFrame
     n_tokens: int
     n_distinct: int
-    tree: Tree
+    levels: tuple[DataFrame, ...]
 
 
 def fit_suffix_tree(
     docs: DataFrame,
     max_depth: int = 3,
-    min_share: float = 5e-7,
     min_count: int = 5,
     prior_weight: float = 100.0,
     min_divergence: float = 6.0,
@@ -75,31 +63,30 @@ def fit_suffix_tree(
     """Learn from the whole ``text`` of every row, repeated ones too, with contexts of up to ``max_depth`` words.
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and then one end; null is the empty
-    text. An n-gram is frequent with ``min_share`` of all tokens and ``min_count`` occurrences. A state's suffix weighs
+    text. An n-gram is frequent with ``min_count`` occurrences, however large the corpus is. A state's suffix weighs
     as much as ``prior_weight`` occurrences. A context is retained if its count times its Kullback-Leibler divergence
     from its suffix is at least ``min_divergence`` nats for each probability that it stores.
     """
     texts = docs.select("text")
-    vocabulary = store(sum_counts(map_batches(texts, _count_words, "key string, count long"), "key"))
-    n_tokens, n_distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    is_frequent = F.col("count") >= max(min_count, math.ceil(min_share * n_tokens))
-    words = vocabulary.where(is_frequent).toArrow().sort_by("key")
-    tree = Tree(words["key"].combine_chunks(), words["count"].to_numpy(), ())
-
-    root = (tree.counts + 1) / (n_tokens + n_distinct + 1)
-    deepest = _Grams(None, tree.counts, root, None)
-    for _ in range(max_depth):
-        shared = _share(docs, tree)
-        counted = sum_counts(
-            map_stream(texts, partial(_count_extensions, shared=shared), "key long, count long"), "key"
-        )
-        frequent = store(counted.where(is_frequent)).toArrow().sort_by("key")
-        shared.destroy()
-        if not frequent.num_rows:
-            break
-        level, deepest = _grow(deepest, frequent, root, prior_weight, min_divergence)
-        tree = tree._replace(levels=(*tree.levels, level))
-    return SuffixTreeModel(vocabulary, n_tokens, n_distinct, tree)
+    with scratch_scope(docs.sparkSession) as outside:
+        vocabulary = store(sum_counts(map_batches(texts, _count_words, "key string, count long"), "key"))
+        n_tokens, n_distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+        is_frequent = F.col("count") >= min_count
+
+        frequent = vocabulary.where(is_frequent)
+        shorter = frequent.withColumn("probability", (F.col("count") + 1) / (n_tokens + n_distinct + 1))
+        levels, gains = [], [vocabulary.withColumn("gain", F.lit(0.0))]
+        for depth in range(1, max_depth + 1):
+            count = partial(_count_extensions, depth=depth, frequent=_bloom_filter(frequent))
+            counted = sum_counts(map_batches(texts, count, "key string, count long"), "key")
+            frequent = store(counted.where(is_frequent))
+            if frequent.isEmpty():
+                break
+            contexts, shorter = _grow(shorter, frequent, depth, prior_weight, min_divergence)
+            levels.append(outside(store, contexts.select("key", "retained")))
+            gains += [table.where("retained").select("key", "count", "gain") for table in (contexts, shorter)]
+        grams = reduce(DataFrame.union, gains).groupBy("key", "count").agg(F.sum("gain").alias("gain"))
+        return SuffixTreeModel(outside(store, grams), n_tokens, n_distinct, tuple(levels))
 
 
 def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
@@ -109,62 +96,95 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     all others share the place of one more word. Null is the empty text, which has just its end. A model of no rows
     scores everything 0. Other columns are ignored.
     """
-    shared = _share(docs, model.tree)
-    partial_scores = map_stream(
+    is_word = ~F.col("key").contains(" ")
+    terms = {"n_known": is_word.cast("long"), "log_counts": F.when(is_word, F.log10(F.col("count") + 1)).otherwise(0.0)}
+    grams, sums = model.grams.withColumns(terms), (*terms, "gain")
+    partial_scores = map_batches(
         docs.select(F.col("doc_id").cast("long"), "text"),
-        partial(_score, shared=shared),
-        "doc_id long, n_tokens long, n_frequent long, log_counts double, gain double, rare array<string>",
+        partial(_score, depth=len(model.levels), listed=_bloom_filter(grams), commonest=_commonest(grams)),
+        "doc_id long, n_tokens long, n_known long, log_counts double, gain double, rare array<string>",
     )
     # The row numbers are written before anything depends on them, so a retried task cannot change them.
     rows = store(partial_scores.withColumn("row", F.monotonically_increasing_id()))
-    known = rows.select("row", F.explode("rare").alias("key")).join(model.vocabulary, "key")
-    rare = known.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare"))
-    log_total = math.log10(model.n_tokens + model.n_distinct + 1)
-    base_score = F.col("log_counts") + F.zeroifnull("log_rare") - F.col("n_tokens") * log_total
-    return rows.join(rare, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_frequent") + F.zeroifnull("n_rare")).alias("n_known"),
-        base_score.alias("base_score"),
-        (base_score + F.col("gain")).alias("score"),
+    known = rows.select("row", F.explode("rare").alias("key")).join(grams, "key")
+    rare = known.groupBy("row").agg(*(F.sum(name).alias(f"rare_{name}") for name in sums))
+    totals = rows.join(rare, "row", "left").withColumns(
+        {name: F.col(name) + F.zeroifnull(f"rare_{name}") for name in sums}
+    )
+    base_score = F.col("log_counts") - F.col("n_tokens") * math.log10(model.n_tokens + model.n_distinct + 1)
+    return totals.select(
+        "doc_id", "n_tokens", "n_known", base_score.alias("base_score"), (base_score + F.col("gain")).alias("score")
+    )
+
+
+def _grow(
+    shorter: DataFrame, frequent: DataFrame, depth: int, prior_weight: float, min_divergence: float
+) -> tuple[DataFrame, DataFrame]:
+    """The tested contexts of the frequent n-grams, and those n-grams with the ``probability`` of their last word.
+
+    Both ends of a frequent n-gram are always among the shorter ones. A context's ``gain`` is the factor on its
+    infrequent next tokens. Every occurrence earns it, so the gain of a frequent next token takes it back.
+    """
+    suffixes = shorter.select(F.col("key").alias("suffix"), F.col("probability").alias("inherited"))
+    prefixes = shorter.select(F.col("key").alias("context"), F.col("count").alias("seen"))
+    ends = {"suffix": F.substring_index("key", " ", -depth), "context": F.substring_index("key", " ", depth)}
+    linked = store(frequent.withColumns(ends).join(suffixes, "suffix").join(prefixes, "context").drop("suffix"))
+
+    inherited, seen = F.col("inherited"), F.col("seen")
+    smoothed = (F.col("count") + prior_weight * inherited) / (seen + prior_weight)
+    inherited_rest = F.greatest(1 - F.sum(inherited), F.lit(sys.float_info.epsilon))
+    rest = (seen - F.sum("count") + prior_weight * inherited_rest) / (seen + prior_weight)
+    divergence = F.sum(smoothed * F.log(smoothed / inherited)) + rest * F.log(rest / inherited_rest)
+    tested = linked.groupBy("context", "seen").agg(
+        (seen * divergence >= min_divergence * F.count("*")).alias("retained"),
+        F.log10(rest / inherited_rest).alias("backoff"),
+    )
+    contexts = store(tested)
+    longer = linked.join(contexts.drop("seen"), "context").select(
+        "key",
+        "count",
+        "retained",
+        F.when(F.col("retained"), smoothed).otherwise(inherited).alias("probability"),
+        (F.log10(smoothed / inherited) - F.col("backoff")).alias("gain"),
     )
+    return contexts.toDF("key", "count", "retained", "gain"), store(longer)
 
 
-class _Grams(NamedTuple):
-    """The n-grams of a level, with the probability of each one's last word, and its entry without its first word."""
+def _commonest(grams: DataFrame) -> Broadcast:
+    """As many of the most frequent n-grams as a worker may hold."""
+    short = grams.where(F.octet_length("key") <= BROADCAST_KEY_BYTES)
+    tally = short.groupBy("count").agg(F.count("*").alias("n_grams")).toArrow().sort_by([("count", "descending")])
+    left_out = tally["count"].to_numpy()[np.cumsum(tally["n_grams"].to_numpy()) > BROADCAST_GRAMS]
+    chosen = short.where(F.col("count") > int(left_out.max(initial=0))).drop("count")
+    return grams.sparkSession.sparkContext.broadcast(chosen.toArrow().combine_chunks())
 
-    keys: np.ndarray | None
-    counts: np.ndarray
-    probabilities: np.ndarray
-    suffixes: np.ndarray | None
 
+def _bloom_filter(grams: DataFrame) -> Broadcast:
+    """Cells of 64 bits, in which every ``key`` has set its marks."""
+    cells = np.zeros(min(grams.count() // 2 + 1, FILTER_CELLS), np.int64)
+    marks = map_batches(grams.select("key"), partial(_mark_keys, n_cells=len(cells)), "cell long, bits long")
+    filled = marks.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
+    cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+    return grams.sparkSession.sparkContext.broadcast(cells)
 
-def _grow(
-    shorter: _Grams, frequent: pa.Table, root: np.ndarray, prior_weight: float, min_divergence: float
-) -> tuple[Level, _Grams]:
-    """Test each of the shorter n-grams as a context. Both ends of a frequent n-gram are always among them."""
-    keys, counts = frequent["key"].to_numpy(), frequent["count"].to_numpy()
-    contexts, words = np.divmod(keys, 2**WORD_BITS)
-    suffixes = words
-    if shorter.keys is not None:
-        suffixes = np.searchsorted(shorter.keys, shorter.suffixes[contexts] << WORD_BITS | words)
-    inherited, evidence = shorter.probabilities[suffixes], shorter.counts + prior_weight
-    smoothed = (counts + prior_weight * inherited) / evidence[contexts]
 
-    per_context = partial(np.bincount, contexts, minlength=len(shorter.counts))
-    inherited_rest = np.maximum(1 - per_context(inherited), np.finfo(float).eps)
-    rest = (shorter.counts - per_context(counts) + prior_weight * inherited_rest) / evidence
-    divergence = per_context(smoothed * np.log(smoothed / inherited)) + rest * np.log(rest / inherited_rest)
-    retained = shorter.counts * divergence >= min_divergence * np.maximum(per_context(), 1)
+def _marks(hashes: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each hash's cell in a filter, and its three bits there."""
+    mixed = scramble(hashes).view(np.int64)
+    return (mixed >> 18) % n_cells, 1 << (mixed & 63) | 1 << (mixed >> 6 & 63) | 1 << (mixed >> 12 & 63)
+
 
-    probabilities = np.where(retained[contexts], smoothed, inherited)
-    level = Level(keys, np.log10(probabilities / root[words]), np.log10(rest / inherited_rest) * retained, retained)
-    return level, _Grams(keys, counts, probabilities, suffixes)
+def _mark_keys(batch: pa.RecordBatch, n_cells: int) -> Columns:
+    tokens = pc.split_pattern(batch["key"], " ")
+    lengths = tokens.value_lengths().to_numpy()
+    following = (np.repeat(lengths, lengths) - 1 - places_within(lengths)).astype(np.uint64)
+    terms = _word_hashes(tokens.flatten()) * GOLDEN**following
+    return _marks(np.add.reduceat(terms, tokens.offsets.to_numpy()[:-1]), n_cells)
 
 
-def _share(docs: DataFrame, tree: Tree) -> Broadcast:
-    """A broadcast would only name the tree's classes, and executors need not have this package."""
-    return docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(tree))
+def _may_hold(cells: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    places, bits = _marks(hashes, len(cells))
+    return cells[places] & bits == bits
 
 
 def _tokens(texts: pa.Array) -> pa.ListArray:
@@ -173,52 +193,52 @@ def _tokens(texts: pa.Array) -> pa.ListArray:
     return pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(padded))
 
 
+def _word_hashes(tokens: pa.Array) -> np.ndarray:
+    words = tokens.dictionary_encode()
+    spellings = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[words.indices.to_numpy()]
+
+
+def _gram_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """The hash of the n-gram that ends at each token, as :func:`_mark_keys` finds it from a key."""
+    return reduce(lambda hashes, _: np.roll(hashes, 1) * GOLDEN + words, range(length - 1), words)
+
+
+def _keys(tokens: pa.Array, ends: np.ndarray, length: int) -> pa.Array:
+    return pc.binary_join_element_wise(*(tokens.take(ends - back) for back in reversed(range(length))), " ")
+
+
 def _count_words(batch: pa.RecordBatch) -> Columns:
     return _tokens(batch["text"]).flatten().value_counts().flatten()
 
 
-def _extensions(words: np.ndarray, grams: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where a frequent n-gram ends just after another in the same text, and the key of the two together."""
-    possible = (grams >= 0) & (np.roll(grams, 1) >= 0)
-    possible[starts] = False
-    places = np.flatnonzero(possible)
-    return places, grams[places - 1] << WORD_BITS | words[places]
-
-
-def _walk(
-    batches: Iterator[pa.RecordBatch], tree: Tree
-) -> Iterator[tuple[pa.RecordBatch, pa.Array, np.ndarray, list[np.ndarray]]]:
-    """Each batch, its tokens, its texts' starts, and per length the frequent n-gram ending at each token, or -1."""
-    indexes = [pd.Index(level.keys) for level in tree.levels]
-    for batch in batches:
-        tokens = _tokens(batch["text"])
-        starts = tokens.offsets.to_numpy()[:-1]
-        grams = [pc.index_in(tokens.flatten(), tree.words).fill_null(-1).to_numpy().astype(np.int64)]
-        for index in indexes:
-            places, keys = _extensions(grams[0], grams[-1], starts)
-            grams.append(np.full(len(grams[0]), -1))
-            grams[-1][places] = index.get_indexer(keys)
-        yield batch, tokens.flatten(), starts, grams
-
-
-def _count_extensions(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[Columns]:
-    for _, _, starts, grams in _walk(batches, pickle.loads(shared.value)):
-        keys = np.sort(_extensions(grams[0], grams[-1], starts)[1])
-        firsts, counts = runs(keys)
-        yield keys[firsts], counts
-
-
-def _score(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[Columns]:
-    tree = pickle.loads(shared.value)
-    # An entry of -1 reads the 0 that is appended to each table.
-    log_counts = np.append(np.log10(tree.counts + 1), 0)
-    for batch, tokens, starts, grams in _walk(batches, tree):
-        gain = np.zeros(len(tokens))
-        for level, shorter, longer in zip(tree.levels, grams, grams[1:], strict=False):
-            contexts = np.roll(shorter, 1)
-            contexts[starts] = -1
-            gain = np.where(longer >= 0, level.gain[longer], gain + np.append(level.backoff, 0)[contexts])
-        is_rare, n_tokens = grams[0] < 0, np.diff(starts, append=len(tokens))
-        n_rare = np.add.reduceat(is_rare, starts)
-        sums = np.add.reduceat(log_counts[grams[0]], starts), np.add.reduceat(gain, starts)
-        yield batch["doc_id"], n_tokens, n_tokens - n_rare, *sums, as_lists(tokens.filter(is_rare), n_rare)
+def _count_extensions(batch: pa.RecordBatch, depth: int, frequent: Broadcast) -> Columns:
+    """Count the n-grams of one word more than ``depth`` whose two ends may both be frequent."""
+    texts = _tokens(batch["text"])
+    tokens, places = texts.flatten(), places_within(texts.value_lengths().to_numpy())
+    possible = _may_hold(frequent.value, _gram_hashes(_word_hashes(tokens), depth))
+    ends = np.flatnonzero(possible & np.roll(possible, 1) & (places >= depth))
+    return _keys(tokens, ends, depth + 1).value_counts().flatten()
+
+
+def _score(batch: pa.RecordBatch, depth: int, listed: Broadcast, commonest: Broadcast) -> Columns:
+    """Each text's sums over the commonest n-grams, and the keys of the others that the model may list."""
+    texts, table = _tokens(batch["text"]), commonest.value
+    tokens, n_tokens = texts.flatten(), texts.value_lengths().to_numpy().astype(np.int64)
+    words, places = _word_hashes(tokens), places_within(n_tokens)
+    ends = {
+        length: np.flatnonzero(_may_hold(listed.value, _gram_hashes(words, length)) & (places >= length - 1))
+        for length in range(1, depth + 2)
+    }
+    keys = pa.chunked_array([_keys(tokens, own, length) for length, own in ends.items()])
+    rows = np.repeat(np.arange(len(texts)), n_tokens)[np.concatenate([*ends.values()])]
+    entries = pc.index_in(keys, table["key"]).fill_null(-1).to_numpy()
+    # An entry of -1 reads the 0 that is appended to each column.
+    n_known, log_counts, gain = (
+        np.bincount(rows, np.append(table[name].to_numpy(), 0.0)[entries], len(texts)).astype(float)
+        for name in ("n_known", "log_counts", "gain")
+    )
+    is_rare = entries < 0
+    rare = keys.filter(is_rare).combine_chunks().take(np.argsort(rows[is_rare], kind="stable"))
+    n_rare = np.bincount(rows[is_rare], minlength=len(texts))
+    return batch["doc_id"], n_tokens, n_known.astype(np.int64), log_counts, gain, as_lists(rare, n_rare)

@@ -7,8 +7,9 @@ from collections import Counter
 from functools import cache
 
 import pytest
+from pyspark.sql import functions as F
 
-from linkgauge.llm import queries
+from linkgauge.llm import language_model, queries
 from linkgauge.llm.language_model import fit_suffix_tree, score_texts
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents
@@ -50,14 +51,17 @@ def plain_tree(texts: list[str]):
     return distribution
 
 
-def test_scores_are_those_of_a_plain_suffix_tree(spark):
+@pytest.mark.parametrize("bounds", [{}, {"BROADCAST_GRAMS": 10, "FILTER_CELLS": 1}])
+def test_scores_are_those_of_a_plain_suffix_tree(spark, monkeypatch, bounds):
+    for name, bound in bounds.items():
+        monkeypatch.setattr(language_model, name, bound)
     chance = random.Random(4)
     phrases = ["a b c d", "x b c y", "B e", "f", "g", "h"]
     texts = [
         " ".join(chance.choices(phrases, k=chance.randint(0, 30))) + f" rare{number % 70}" for number in range(150)
     ]
     model, distribution = fit_suffix_tree(documents(spark, enumerate(texts[:50]))), plain_tree(texts[:50])
-    assert [level.retained.any() and not level.retained.all() for level in model.tree.levels] == [True] * 3
+    assert [{row.retained for row in level.collect()} for level in model.levels] == [{True, False}] * 3
 
     def score(own: tuple[bytes, ...]) -> float:
         steps = ((distribution(own[max(place - 3, 0) : place]), token) for place, token in enumerate(own))
@@ -67,6 +71,15 @@ def test_scores_are_those_of_a_plain_suffix_tree(spark):
     assert_same_rows(scored.select("doc_id", "score"), enumerate(score(tokens(text)) for text in texts))
 
 
+def test_a_rare_phrase_is_learned_however_large_the_corpus_is(spark):
+    filler = spark.range(1_300).select(F.repeat(F.lit("w "), 10_000).alias("text"))
+    phrase = documents(spark, [(1, "p q")] * 6)
+    model = fit_suffix_tree(filler.union(phrase.select("text")), max_depth=1, prior_weight=1.0)
+    word, end = (count / (model.n_tokens + model.n_distinct + 1) for count in (7, 1_307))
+    expected = math.log10(word * (6 + word) / 7 * (6 + end) / 7)
+    assert score_texts(phrase, model).first().score == pytest.approx(expected)
+
+
 def test_the_report_has_exact_base_scores_and_beats_them_on_held_out_texts(spark, data_dir, database):
     docs = {doc_id: tokens(text) for doc_id, text in database.sql("SELECT doc_id, text FROM documents").fetchall()}
     held_out = {doc_id for doc_id in docs if zlib.crc32(str(doc_id).encode()) % 7 == 2}
