@@ -4,8 +4,8 @@ Each source is a shuffled stream of blocks. With a share w of the mix, its block
 floor(k / w) and is due before slot ceil((k + 1) / w). Every slot goes to the released block with the earliest
 deadline, so after any t slots a source has had less than one block more or fewer than w * t.
 
-Weights are whole numbers, so the schedule repeats after as many slots as they add up to. That one period is
-folded once; every document then finds its slot by arithmetic on its rank within its source.
+Weights are whole numbers, so the schedule repeats after as many slots as they add up to. As much of one period as
+the documents reach is laid out as a table; every document then finds its slot from its rank within its source.
 """
 
 from __future__ import annotations
@@ -13,18 +13,16 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkgauge.execution import materialize, small_frame
 from linkgauge.functions.names import col
-from linkgauge.llm.expressions import bind, empty_array
-from linkgauge.operators.joins import left_join, lookup_join
-from linkgauge.operators.ordering import ranked
+from linkgauge.operators.joins import lookup_join
+from linkgauge.operators.ordering import ranked, running_maxima, running_sums
 
-# These bound the one row in which a period is folded, and the table of its slots that is broadcast.
-MAX_PERIOD = 50_000
-MAX_SOURCES = 5_000
+# A task lays out 2 ** TASK_BITS blocks at a time.
+TASK_BITS = 14
 
 SCHEDULE_COLUMNS = ("target_share", "epoch", "block", "release", "deadline", "slot", "position", "in_mix")
 
@@ -36,15 +34,15 @@ def mix_sources(
     n_docs: int | None = None,
     block_size: int = 1,
     exponent: float = 0.7,
-    resolution: int = 1_000,
+    resolution: int | None = None,
     seed: int = 0,
 ) -> DataFrame:
     """Give every row its ``position`` in a mix of ``n_docs`` documents, by default as many as there are rows.
 
     ``weights`` are whole parts per ``source``, as in ``{"web": 5, "books": 2}``. Without them a source weighs
-    its row count to the power ``exponent``, rounded up to a ``resolution``-th of the whole, which tames a
-    dominant source. A block is ``block_size`` documents of one source. More than ``MAX_SOURCES`` sources are an
-    error, and should be grouped first.
+    its row count to the power ``exponent``, which tames a dominant source. Those shares keep the precision of their
+    arithmetic, unless a ``resolution`` asks to round them up to that part of the whole. A block is ``block_size``
+    documents of one source.
 
     A source that runs out before the mix ends starts another ``epoch``, and its rows appear once for each. Rows
     that the mix does not reach are returned too, with ``in_mix`` false: with the position they would have in a
@@ -57,23 +55,27 @@ def mix_sources(
         raise ValueError("the block size must be positive, and weights whole numbers that are not negative")
     sizes = materialize(docs.groupBy(F.col("source").cast("string").alias("source")).agg(F.count("*").alias("n_rows")))
     tempered = F.pow("n_rows", exponent)
-    n_rows, tempered_total = sizes.agg(F.zeroifnull(F.sum("n_rows")), F.sum(tempered)).first()
-    if weights is None:
+    totals = sizes.agg(F.count("*"), F.zeroifnull(F.sum("n_rows")), F.sum(tempered), F.max(tempered))
+    n_sources, n_rows, tempered_total, heaviest = totals.first()
+    if weights is None and resolution is None:
+        # The finest scale at which the weights are sure to add up within 64 bits.
+        scale = 2.0 ** (62 - n_sources.bit_length())
+        weighted = sizes.withColumn("weight", F.ceil(tempered / F.lit(heaviest) * scale))
+    elif weights is None:
         weighted = sizes.withColumn("weight", F.ceil(F.round(resolution * tempered / F.lit(tempered_total), 6)))
     else:
         wanted = small_frame(docs.sparkSession, weights.items(), "source string, weight long")
         weighted = lookup_join(sizes, wanted, ["source"], ["source"]).where(F.col("weight") > 0)
-    n_sources, period = weighted.agg(F.count("*"), F.coalesce(F.sum("weight"), F.lit(1))).first()
-    if n_sources > MAX_SOURCES or period > MAX_PERIOD:
-        raise ValueError(f"a mix takes at most {MAX_SOURCES} sources, whose weights add up to at most {MAX_PERIOD}")
+    period = weighted.agg(F.sum("weight")).first()[0] or 1
 
     passed = [name for name in docs.columns if name.lower() not in SCHEDULE_COLUMNS]
     rows = docs.select(F.col("source").cast("string"), "doc_id", F.struct(*map(col, passed)).alias("doc"))
     shuffled = ranked(rows, [F.xxhash64(F.lit(seed), "doc_id"), "doc_id"], "rank", ["source"], n_rows)
-    queued = left_join(shuffled, F.broadcast(weighted), ["source"])
+    queued = lookup_join(shuffled, weighted, ["source"], ["rank"])
     mix_size = n_rows if n_docs is None else n_docs
-    blocks = _blocks(queued, period, block_size, math.ceil(mix_size / block_size / period))
-    placed = left_join(blocks, F.broadcast(_one_period(weighted, period)), ["source", "turn"])
+    n_slots = math.ceil(mix_size / block_size)
+    blocks = _blocks(queued, period, block_size, n_slots)
+    placed = lookup_join(blocks, _schedule(weighted, period, block_size, n_slots), ["source", "turn"], ["place"])
 
     slot = _quotient(F.col("block"), F.col("weight")) * period + F.col("slot_in_period")
     position = slot * block_size + F.col("place") % block_size
@@ -92,18 +94,27 @@ def _quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 
 
+def _wide(number: Column) -> Column:
+    """A type in which the product of two longs fits."""
+    return number.cast("decimal(19,0)")
+
+
 def _release(block: Column, weight: Column, period: int) -> Column:
-    return _quotient(block * period, weight)
+    return _quotient(_wide(block) * period, weight)
 
 
 def _deadline(block: Column, weight: Column, period: int) -> Column:
-    return _quotient((block + 1) * period + weight - 1, weight)
+    return _quotient(_wide(block + 1) * period + weight - 1, weight)
+
 
+def _n_released(weight: Column, period: int, n_slots: int) -> Column:
+    return _quotient(_wide(weight) * n_slots + period - 1, F.lit(period))
 
-def _blocks(queued: DataFrame, period: int, block_size: int, n_periods: int) -> DataFrame:
-    """A row for each ``place`` that a document takes in its source's endless stream during ``n_periods``."""
+
+def _blocks(queued: DataFrame, period: int, block_size: int, n_slots: int) -> DataFrame:
+    """A row for each ``place`` that a document may take in its source's endless stream during ``n_slots``."""
     weight, first_place = F.col("weight"), F.col("rank") - 1
-    last_place = F.greatest(weight * block_size * n_periods - 1, first_place)
+    last_place = F.greatest(_n_released(weight, period, n_slots) * block_size - 1, first_place)
     block = F.when(weight.isNotNull(), _quotient(F.col("place"), F.lit(block_size)))
     places = F.posexplode(F.sequence(first_place, last_place, "rank_total")).alias("epoch", "place")
     return queued.select("*", places).withColumns(
@@ -116,32 +127,53 @@ def _blocks(queued: DataFrame, period: int, block_size: int, n_periods: int) ->
     )
 
 
-def _one_period(weighted: DataFrame, period: int) -> DataFrame:
-    """The slot of each source's every ``turn`` in a period, by earliest deadline first. Ties go by source name."""
-
-    def fill_slot(weights: Column, state: Column, slot: Column) -> Column:
-        def bid(block: Column, index: Column) -> Column:
-            deadline = _deadline(block, weights[index], period)
-            claim = F.struct(deadline.alias("deadline"), index.alias("index"), block.alias("turn"))
-            return F.when(_release(block, weights[index], period) <= slot, claim)
-
-        def grant(winner: Column) -> Column:
-            served = F.transform(state.served, lambda block, index: block + (index == winner["index"]).cast("long"))
-            return F.struct(served.alias("served"), F.concat(state.grants, F.array(winner)).alias("grants"))
+def _schedule(weighted: DataFrame, period: int, block_size: int, n_slots: int) -> DataFrame:
+    """The slot in a period of every ``turn`` that a document takes, by earliest deadline. Ties go by source name."""
+    weight, turn, n_turns = F.col("weight"), F.col("turn"), F.col("n_turns")
+    n_blocks = F.greatest(F.ceil(F.col("n_rows") / block_size), _n_released(weight, period, n_slots))
+    horizon = weighted.agg(F.max(_deadline(F.least(n_blocks, weight) - 1, weight, period))).first()[0] or 0
+    # A block that is due after the horizon never takes a slot from one that is due within it.
+    due = weighted.withColumn("n_turns", _quotient(_wide(weight) * horizon, F.lit(period)))
+    n_due, stride = due.agg(F.sum(n_turns)).first()[0] or 0, 2**TASK_BITS
+    stretches = due.withColumn("first", F.explode(F.sequence(F.lit(0), n_turns - 1, F.lit(stride))))
+    turns = stretches.repartition("source", "first").withColumn(
+        "turn", F.explode(F.sequence("first", F.least(F.col("first") + stride, n_turns) - 1))
+    )
+    windows = {"release": _release(turn, weight, period), "deadline": _deadline(turn, weight, period)}
+    timed = turns.withColumns(windows).select("source", "turn", *windows)
+    claims = ranked(timed, ["deadline", "source"], "rank").withColumn("rank", F.col("rank") - 1)
+    claims = materialize(claims.select("source", "turn", "release", "rank"))
+    slots = _fill_slots(claims, n_due, horizon)
+    return claims.join(slots, "rank").select("source", "turn", F.col("time").alias("slot_in_period"))
 
-        return bind(F.array_min(F.transform(state.served, bid)), grant)
 
-    def schedule(weights: Column) -> Column:
-        start = F.struct(
-            F.transform(weights, lambda weight: weight * 0).alias("served"),
-            empty_array("struct<deadline:bigint,index:int,turn:bigint>").alias("grants"),
-        )
-        slots = F.sequence(F.lit(0), F.lit(period - 1))
-        return F.aggregate(slots, start, lambda state, slot: fill_slot(weights, state, slot)).grants
+def _fill_slots(claims: DataFrame, n_claims: int, n_slots: int) -> DataFrame:
+    """Give the slot at each ``time`` to the released claim of lowest ``rank``, found a bit at a time from the top.
 
-    sources = weighted.agg(F.sort_array(F.collect_list(F.struct("source", "weight"))).alias("sources"))
-    grants = bind(F.col("sources.weight"), schedule)
-    slots = sources.select("sources", F.posexplode(grants).alias("slot_in_period", "won"))
-    return slots.where(F.col("won").isNotNull()).select(
-        F.col("sources")[F.col("won.index")].source.alias("source"), "won.turn", "slot_in_period"
-    )
+    Of the claims that agree in their higher bits, the more urgent half takes a slot whenever one of them waits,
+    whichever that is. So the other half gets just the slots at which the surplus of slots over urgent claims reaches
+    a new peak, and the two halves have no more to do with each other. Slots that nobody claims get a rank past all.
+    """
+    slots = claims.sparkSession.range(n_slots).select("id", F.lit(True), F.lit(0))
+    events = claims.select("release", F.lit(False), "rank").union(slots).toDF("time", "is_slot", "rank")
+    order, n_events = events.columns, n_claims + n_slots
+    is_slot, rank, surplus, step = map(F.col, ("is_slot", "rank", "surplus", "step"))
+
+    def halve(events: DataFrame, bit: int) -> DataFrame:
+        steps = F.when(is_slot, 1).otherwise(F.getbit(rank, F.lit(bit)) - 1)
+        return events.withColumns({"group": F.shiftright(rank, bit + 1), "step": steps})
+
+    def decide(events: DataFrame, bit: int) -> DataFrame:
+        return events.withColumn("rank", F.when(is_slot & (surplus > F.col("peak")), rank + 2**bit).otherwise(rank))
+
+    for bit in reversed(range(TASK_BITS, n_claims.bit_length())):
+        summed = materialize(running_sums(halve(events, bit), order, {"surplus": step}, ["group"], n_events))
+        peaks = running_maxima(summed, order, {"peak": surplus - step}, ["group"], n_events)
+        events = materialize(decide(peaks, bit).select(order))
+
+    events = events.withColumn("part", F.shiftright(rank, TASK_BITS)).repartition("part")
+    so_far = Window.partitionBy("part", "group").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    for bit in reversed(range(min(TASK_BITS, n_claims.bit_length()))):
+        summed = halve(events, bit).withColumn("surplus", F.sum(step).over(so_far))
+        events = decide(summed.withColumn("peak", F.max(surplus - step).over(so_far)), bit).select("part", *order)
+    return events.where(is_slot).select("time", "rank")

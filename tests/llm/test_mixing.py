@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from fractions import Fraction
 
 import pytest
 
 from linkgauge.execution import small_frame
+from linkgauge.llm import mixing
 from linkgauge.llm.mixing import mix_sources
 from tests.compare import assert_same_rows, plan_of
 from tests.llm.corpus import with_clashes
@@ -49,6 +51,20 @@ def test_default_weights_temper_a_dominant_source_whatever_the_partitions(spark)
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan_of(mixed))
 
 
+def test_thousands_of_small_sources_get_their_own_shares_by_earliest_deadline(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "TASK_BITS", 13)
+    sizes = {"web": 100} | {f"site{number}": 1 + number % 2 for number in range(5_001)}
+    total = sum(size**0.7 for size in sizes.values())
+    mixed = mix_sources(sourced(spark, sizes).select("doc_id", "source")).collect()
+    assert all(row.target_share == pytest.approx(sizes[row.source] ** 0.7 / total) for row in mixed)
+    assert all(row.release <= row.slot < row.deadline for row in mixed)
+
+    free = list(range(sum(sizes.values())))
+    for row in sorted((row for row in mixed if row.in_mix), key=lambda row: (row.deadline, row.source)):
+        assert row.slot == free.pop(bisect_left(free, row.release))
+    assert free == []
+
+
 def test_odd_rows_and_no_rows(spark):
     docs = small_frame(spark, [(None, None), (None, None), (1, "a"), (1, "a")], "doc_id long, source string")
     assert_same_rows(mix_sources(docs).select("doc_id", "position"), [(None, 0), (1, 1), (None, 2), (1, 3)])
