@@ -6,12 +6,13 @@ the next level. Whether a cut falls somewhere depends only on a few neighbours,
 phrases wherever it stands.
 
 A fingerprint is the root's name, which identifies the whole text, and the smallest phrase names, which are a
-consistent sample of all its phrases.
+consistent sample of all its phrases. A short passage of a long text is seldom in it; :func:`phrase_names` misses none.
 """
 
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from linkgauge.llm.arrays import GOLDEN, as_lists, offsets_of, runs, scramble
 from linkgauge.llm.expressions import bind
-from linkgauge.llm.tasks import map_values
+from linkgauge.llm.tasks import Columns, map_stream, map_values
 
 SAMPLE_SIZE = 64
 # Phrases below this level are so short that unrelated texts share them. They only fill up the sample of a short text.
@@ -42,6 +43,16 @@ def add_fingerprint(docs: DataFrame) -> DataFrame:
     return docs.withColumn("fingerprint", fingerprints(F.col("text"))[0])
 
 
+def phrase_names(docs: DataFrame) -> DataFrame:
+    """A row of ``doc_id``, ``level`` and ``name`` for every phrase of every ``text``, from ``TELLING_LEVEL`` up.
+
+    Texts that share a passage share the names of its inner phrases, however long they are. A phrase or a row that
+    is repeated is listed each time. A text whose root lies below that level, such as a null one, gives no rows.
+    """
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    return map_stream(texts, _list_phrases, "doc_id long, level int, name long")
+
+
 def likeness(first: Column, second: Column) -> Column:
     """The share of their phrases that two texts have in common, from 0 to 1, estimated from their fingerprints.
 
@@ -114,6 +125,16 @@ def _toss_coins(symbols: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     return colours
 
 
+def _list_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in batches:
+        texts = batch["text"].fill_null("").to_pylist()
+        starts, sizes = runs(offsets_of([len(text) for text in texts])[:-1] // GROUP_CHARS)
+        for start, end in zip(starts, starts + sizes, strict=True):
+            for level, (names, counts) in enumerate(parse(texts[start:end])[1][TELLING_LEVEL - 1 :], TELLING_LEVEL):
+                rows = np.repeat(np.arange(start, end), counts)
+                yield batch["doc_id"].take(rows), np.full(len(rows), level, np.int32), names.view(np.int64)
+
+
 def _fingerprint_group(texts: list[str]) -> list[str]:
     roots, levels = parse(texts)
     rows = np.arange(len(texts) + 1, dtype=np.uint64) << np.uint64(32)

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from linkgauge.llm import queries
-from linkgauge.llm.fingerprints import add_fingerprint, likeness, parse
+from linkgauge.llm.fingerprints import TELLING_LEVEL, add_fingerprint, likeness, parse, phrase_names
 from linkgauge.llm.neighbours import with_previous_text
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, prose
@@ -41,6 +41,18 @@ def test_odd_texts(spark):
     assert add_fingerprint(documents(spark, [])).collect() == []
 
 
+def test_all_phrases_are_listed_so_a_short_passage_of_two_long_texts_is_found(spark):
+    passage = prose(3, 60)
+    texts = [" ".join(prose(seed, 5_000) + passage + prose(seed + 1, 5_000)) for seed in (4, 6)]
+    rows = phrase_names(documents(spark, enumerate([*texts, " ".join(passage), None]))).collect()
+    found = [sorted(row[1:] for row in rows if row[0] == doc_id) for doc_id in range(4)]
+    for text, own in zip(texts, found, strict=False):
+        levels = list(enumerate(parse([text])[1], 1))[TELLING_LEVEL - 1 :]
+        assert own == sorted((level, name) for level, (names, _) in levels for name in names.view(np.int64).tolist())
+    assert len(set(found[0]) & set(found[1]) & set(found[2])) >= 5
+    assert found[3] == []
+
+
 def test_previous_texts_wrap_around_and_survive_odd_ids(spark):
     rows = [(None, "n"), (-5, None), (3, "b"), (3, "a"), (70, "z")]
     expected = [(None, "n", "z"), (-5, "", "n"), (3, "a", ""), (3, "b", "a"), (70, "z", "b")]
