@@ -153,8 +153,11 @@ def resemblance(first: Pattern, second: Pattern) -> float:
 
 
 def trim(wrapper: Pattern) -> Pattern:
-    """Keep a wrapper within ``MAX_NODES`` by leaving out what the fewest pages have, which is no template."""
-    supports = sorted((node.n_pages for node in wrapper.walk()), reverse=True)
+    """Keep a wrapper's rare parts within ``MAX_NODES`` by leaving out what the fewest pages have.
+
+    What at least half of its pages have is template, and stays whatever its size.
+    """
+    supports = sorted((node.n_pages for node in wrapper.walk() if 2 * node.n_pages < wrapper.n_pages), reverse=True)
     if len(supports) > MAX_NODES:
         for node in wrapper.walk():
             node.children = [child for child in node.children if child.n_pages > supports[MAX_NODES]]

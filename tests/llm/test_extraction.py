@@ -124,6 +124,16 @@ def test_an_overgrown_wrapper_keeps_what_its_pages_share():
     assert trim(wrapper_of(pages)).expression() == "<page><p>#text</></>"
 
 
+def test_a_template_of_any_size_keeps_its_notice_out_of_the_article(spark):
+    names = sorted(set(prose(1, 9_000)))[: MAX_NODES // 2 + 1]
+    menu = "".join(f"<div class={name}><a href=/>{name}</a></div>" for name in names)
+    articles = [" ".join(prose(seed, 80)) for seed in range(5)]
+    pages = [f"<div>{menu}</div><article><p>{text}</p><div>{NOTICE}</div></article>" for text in articles]
+    assert sum(1 for _ in trim(wrapper_of(pages)).walk()) > MAX_NODES
+    table = small_frame(spark, [(seed, "https://site.example/", html) for seed, html in enumerate(pages)], SCHEMA)
+    assert_same_rows(extract_main_text(table).select("page_id", "text"), enumerate(articles))
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_in_every_layout(spark, layout):
     pages = [page(layout, seed) for seed in range(30)]
