@@ -7,14 +7,14 @@ encoded with every dictionary, and the smallest encoding wins. Prediction is a m
 from __future__ import annotations
 
 import string
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from linkgauge.llm.tasks import map_values, store
@@ -32,16 +32,20 @@ LEVEL = 5
 NON_LETTERS = (string.digits + string.punctuation).encode()
 BLANKING = bytes.maketrans(NON_LETTERS, b" " * len(NON_LETTERS))
 
+# The longest snippet of a text that is drawn for a dictionary.
+SNIPPET_CHARS = 250
+
 PREDICTION = "lang_pred string, score double, rejected boolean"
 
 
 def train_dictionaries(
-    docs: DataFrame, sample_docs: int = 256, excerpt_chars: int = 2_000, dictionary_bytes: int = 256 * 1024
+    docs: DataFrame, sample_docs: int = 256, excerpt_chars: int | None = None, dictionary_bytes: int = 256 * 1024
 ) -> dict[str, bytes]:
     """A dictionary for each non-null ``lang``, from a sample of at most ``sample_docs`` of its distinct texts.
 
-    The sample goes by a hash of the text, so it depends on neither ids, copies nor partitioning. Each text gives
-    at most ``excerpt_chars`` characters. Texts without a letter are not used.
+    The sample goes by a hash of the text, so it depends on neither ids, copies nor partitioning. Texts without a
+    letter are not used. The sampled texts take turns to give a snippet, drawn by hash from anywhere in them, until
+    they are used up or ``dictionary_bytes`` are filled. Given ``excerpt_chars``, no text gives more characters.
     """
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
     drawn = usable.select(F.col("lang").cast("string"), F.xxhash64("text").alias("draw"), "text")
@@ -52,11 +56,17 @@ def train_dictionaries(
     if chosen.where(F.col("place") == 1).count() > MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
     sample = drawn.join(F.broadcast(chosen), ["lang", "draw"]).groupBy("lang", "place")
-    excerpts = sorted(sample.agg(F.min(F.left("text", F.lit(excerpt_chars))).alias("excerpt")).collect())
-    return {
-        lang: _plain(" ".join(row.excerpt for row in rows))[:dictionary_bytes]
-        for lang, rows in groupby(excerpts, lambda row: row.lang)
-    }
+    # Even at four bytes a character and a space between snippets, every text has room for its first turn.
+    width = max(min(excerpt_chars or SNIPPET_CHARS, SNIPPET_CHARS, (dictionary_bytes // sample_docs - 1) // 4), 1)
+    snippets = _snippets(sample.agg(F.min("text").alias("text")), width)
+    if excerpt_chars is not None:
+        earlier = Window.partitionBy("lang", "place").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
+        room = excerpt_chars - F.zeroifnull(F.sum(F.length("snippet") + 1).over(earlier))
+        snippets = snippets.withColumn("snippet", F.left("snippet", room.cast("int"))).where(F.col("snippet") != "")
+    filled = F.sum(F.octet_length("snippet") + 1).over(Window.partitionBy("lang").orderBy("turn", "place"))
+    fitting = snippets.withColumn("filled", filled).where(F.col("filled") <= dictionary_bytes)
+    taken = sorted(fitting.select("lang", "place", "number", "snippet").collect())
+    return {lang: _plain(_rejoined(rows)) for lang, rows in groupby(taken, lambda row: row.lang)}
 
 
 def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = MIN_MARGIN) -> DataFrame:
@@ -79,6 +89,20 @@ def drop_rejected(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin
     return kept.withColumn("lang", F.col("lang_pred")).drop("lang_pred", "score", "rejected")
 
 
+def _snippets(sample: DataFrame, width: int) -> DataFrame:
+    """Each lower-case ``snippet`` that has a letter, with its ``number`` in the text and its ``turn`` to be drawn."""
+    cut = F.regexp_extract_all(F.lower("text"), F.lit(f"(?s).{{1,{width}}}"), 0)
+    snippets = sample.select("lang", "place", F.posexplode(cut).alias("number", "snippet"))
+    by_hash = Window.partitionBy("lang", "place").orderBy(F.xxhash64("snippet", "number"), "number")
+    return snippets.where(F.col("snippet").rlike(LETTER)).withColumn("turn", F.row_number().over(by_hash))
+
+
+def _rejoined(snippets: Iterable[Row]) -> str:
+    """Ordered snippets as one text, with a space only between those that were no neighbours."""
+    stretches = groupby(enumerate(snippets), lambda entry: (entry[1].place, entry[1].number - entry[0]))
+    return " ".join("".join(row.snippet for _, row in stretch) for _, stretch in stretches)
+
+
 def _predict(texts: pa.Array, dictionaries: Mapping[str, bytes], min_margin: float) -> pa.StructArray:
     has_letter = pc.match_substring_regex(texts, LETTER).fill_null(False)
     judged = has_letter.to_numpy(zero_copy_only=False) & bool(dictionaries)

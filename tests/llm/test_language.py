@@ -22,6 +22,16 @@ def test_the_sample_is_bounded_and_ignores_copies_and_partitions(labelled):
     assert train_dictionaries(labelled.union(labelled).repartition(5), sample_docs=3, excerpt_chars=100) == dictionaries
 
 
+def test_a_full_dictionary_draws_on_every_sampled_text_and_on_their_ends(spark):
+    rows = [("head " * 500 + f"tail{letter} " * 4_000, "aa") for letter in "abcdefgh"]
+    short = text_in("bb", 1, 600)
+    docs = small_frame(spark, [*rows, (short, "bb")], "text string, lang string")
+    dictionaries = train_dictionaries(docs, sample_docs=8, dictionary_bytes=8_192)
+    assert all(f"tail{letter}".encode() in dictionaries["aa"] for letter in "abcdefgh")
+    assert 7_900 < len(dictionaries["aa"]) <= 8_192
+    assert dictionaries["bb"] == short.encode()
+
+
 def test_odd_texts_and_whole_texts(spark, labelled):
     mostly_second = text_in("aa", 50, 2_000) + " " + text_in("bb", 50, 100_000)
     rows = [(1, None), (2, ""), (3, "12 !?"), *[(4, text_in("aa", 51).upper())] * 2, (None, mostly_second)]
