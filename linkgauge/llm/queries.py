@@ -1,4 +1,4 @@
-"""Ready-made corpus reports over a folder that holds ``documents``, ``pages`` and ``embeddings`` as Parquet."""
+"""Ready-made corpus reports over a folder that holds ``documents``, ``labels``, ``pages`` and ``embeddings``."""
 
 from __future__ import annotations
 
@@ -15,7 +15,9 @@ from linkgauge.llm.near_duplicates import near_duplicate_classes
 from linkgauge.llm.neighbours import with_previous_text
 from linkgauge.llm.passages import remove_repeated_passages
 from linkgauge.llm.personal_data import CERTAIN, find_personal_data
+from linkgauge.llm.quality import score_quality, train_quality_model
 from linkgauge.llm.tokenization import default_model, with_round_trip
+from linkgauge.operators.joins import lookup_join
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +111,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is of good quality, learned from the labels of four fifths of them."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", _in_fold(5, 0).alias("held_out"))
+    labels = _table(spark, data_dir, "labels").where(~_in_fold(5, 0)).select("doc_id", F.col("quality").alias("label"))
+    model = train_quality_model(lookup_join(docs, labels.dropna(), ["doc_id"], ["text"]))
+    return score_quality(docs, model).select("doc_id", "held_out", "score", "predicted")
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
