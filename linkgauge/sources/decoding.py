@@ -131,19 +131,27 @@ def _decode_file(
 
 
 def _bind(lines: pa.ListArray, header: Sequence[str | None], titles: Sequence[str]) -> dict[str, pa.Array]:
-    """The ``cells`` under ``titles``, in that order, and as ``extra`` a map of those under all other headers."""
+    """The ``cells`` under ``titles``, in that order, and as ``extra`` a map of those under all other headers.
+
+    The first line's map has every other header. The rest end with their lines, so short lines cost little in any file.
+    """
     positions = {title: position for position, title in reversed(list(enumerate(header))) if title}
     others = [title for title in dict.fromkeys(header) if title and title not in titles]
-    offsets, steps = lines.offsets.to_numpy(), np.arange(len(lines) + 1, dtype=np.int32)
-
-    def under(wanted: Sequence[str]) -> pa.Array:
-        places = offsets[:-1, None] + np.array([positions.get(title, offsets[-1]) for title in wanted], np.int64)
-        return lines.values.take(pa.array(places.ravel(), mask=(places >= offsets[1:, None]).ravel()))
-
-    keys = pa.array(others, pa.string()).take(np.tile(np.arange(len(others)), len(lines)))
+    offsets = lines.offsets.to_numpy().astype(np.int64)
+
+    def under(wanted: Sequence[str], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """Where each line's share begins, which of ``wanted`` each cell is under, and the cells."""
+        starts, rows = np.cumsum(np.append(0, counts), dtype=np.int32), np.repeat(np.arange(len(lines)), counts)
+        which = np.arange(len(rows)) - starts[rows]
+        places = offsets[rows] + np.array([positions.get(title, offsets[-1]) for title in wanted], np.int64)[which]
+        return starts, which, lines.values.take(pa.array(places, mask=places >= offsets[rows + 1]))
+
+    starts, _, cells = under(titles, np.full(len(lines), len(titles)))
+    reach = np.searchsorted([positions[title] for title in others], np.append(len(header), np.diff(offsets)[1:]))
+    extra_starts, which, extra = under(others, reach)
     return {
-        "cells": pa.ListArray.from_arrays(steps * len(titles), under(titles)),
-        "extra": pa.MapArray.from_arrays(steps * len(others), keys, under(others)),
+        "cells": pa.ListArray.from_arrays(starts, cells),
+        "extra": pa.MapArray.from_arrays(extra_starts, pa.array(others, pa.string()).take(which), extra),
     }
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import codecs
 import csv
 import io
 import itertools
@@ -18,13 +17,11 @@ from xml.etree import ElementTree
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.csv as arrow_csv
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 
 CELLS = pa.list_(pa.string())
-CSV_BLOCK_BYTES = 16 * 1024**2
-CSV_HEADER_BYTES = 64 * 1024
+CSV_BLOCK_BYTES = 256 * 1024
 WORKBOOK_BLOCK_ROWS = 10_000
 
 # What the readers raise for a file that is cut off, encrypted or not of the format its name claims.
@@ -81,43 +78,25 @@ def can_open(path: str) -> bool:
 
 
 def csv_blocks(source: pa.NativeFile) -> Iterator[Block]:
-    """Comma-separated UTF-8 with an optional byte-order mark, parsed by Arrow a block at a time.
-
-    Arrow sets aside the records that are shorter or longer than the first. They are put back in their places.
-    """
+    """Comma-separated UTF-8 with an optional byte-order mark. A record may have any size and any number of fields."""
     csv.field_size_limit(2**31 - 1)
-    beginning = io.StringIO(source.read(CSV_HEADER_BYTES).decode("utf-8-sig", "replace"), newline="")
-    first = next(csv.reader(beginning), None)
-    if first is None:
+    text = io.TextIOWrapper(source, "utf-8-sig", newline="")
+    records, n_rows = csv.reader(text), 0
+
+    def next_rows() -> pa.ListArray:
+        has_room = itertools.takewhile((source.tell() + CSV_BLOCK_BYTES).__gt__, iter(source.tell, None))
+        return pa.array([record for _, record in zip(has_room, records, strict=False)], CELLS)
+
+    try:
+        while len(rows := next_rows()):
+            cells = pa.ListArray.from_arrays(rows.offsets, _null_if_empty(rows.values))
+            yield Block(np.arange(len(rows)) + n_rows + 1, cells)
+            n_rows += len(rows)
+    finally:
+        # The wrapper would close the source, which may be read again.
+        text.detach()
+    if not n_rows:
         raise ValueError("the file is empty")
-    names, ragged, n_rows = [str(number) for number in range(max(len(first), 1))], {}, 0
-
-    def set_aside(row: arrow_csv.InvalidRow) -> str:
-        ragged[row.number] = row.text
-        return "skip"
-
-    def merged(regular: pa.ListArray) -> Block:
-        nonlocal n_rows
-        places = np.array(sorted(ragged), np.int64) - n_rows - 1
-        places = places[places - np.arange(len(places)) <= len(regular)]
-        records = csv.reader(ragged.pop(place + n_rows + 1) for place in places)
-        rows = pa.concat_arrays([regular, pa.array([[field or None for field in record] for record in records], CELLS)])
-        order = np.insert(np.arange(len(regular)), places - np.arange(len(places)), np.arange(len(regular), len(rows)))
-        n_rows += len(rows)
-        return Block(np.arange(n_rows - len(rows), n_rows) + 1, rows.take(order))
-
-    _require_utf8(source)
-    batches = arrow_csv.open_csv(
-        source.get_stream(0, source.size()),
-        arrow_csv.ReadOptions(use_threads=False, block_size=CSV_BLOCK_BYTES, column_names=names),
-        arrow_csv.ParseOptions(newlines_in_values=True, ignore_empty_lines=False, invalid_row_handler=set_aside),
-        arrow_csv.ConvertOptions(
-            column_types=dict.fromkeys(names, pa.string()), null_values=[""], strings_can_be_null=True
-        ),
-    )
-    yield from (merged(_as_rows(batch.columns)) for batch in batches)
-    if ragged:
-        yield merged(pa.array([], CELLS))
 
 
 def parquet_blocks(source: pa.NativeFile) -> Iterator[Block]:
@@ -125,8 +104,7 @@ def parquet_blocks(source: pa.NativeFile) -> Iterator[Block]:
     table, n_rows = pq.ParquetFile(source), 1
     yield Block(np.array([1]), pa.array([table.schema_arrow.names], CELLS))
     for batch in table.iter_batches(use_threads=False):
-        texts = [cells.cast(pa.string()) for cells in batch.columns]
-        rows = _as_rows([pc.if_else(pc.equal(cells, ""), None, cells) for cells in texts])
+        rows = _as_rows([_null_if_empty(cells.cast(pa.string())) for cells in batch.columns])
         yield Block(np.arange(len(rows)) + n_rows + 1, rows)
         n_rows += len(rows)
 
@@ -144,13 +122,8 @@ def _as_rows(columns: Sequence[pa.Array]) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, pa.concat_arrays(columns).take(places))
 
 
-def _require_utf8(source: pa.NativeFile) -> None:
-    """Arrow would not check the records that it sets aside."""
-    decoder = codecs.getincrementaldecoder("utf-8")()
-    source.seek(0)
-    while part := source.read(CSV_BLOCK_BYTES):
-        decoder.decode(part)
-    decoder.decode(b"", final=True)
+def _null_if_empty(cells: pa.Array) -> pa.Array:
+    return pc.if_else(pc.equal(cells, ""), None, cells)
 
 
 def _workbook_rows(source: pa.NativeFile) -> Iterator[tuple[int, list[str | None]]]:
