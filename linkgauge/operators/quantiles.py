@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import math
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from fractions import Fraction
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
@@ -29,17 +30,37 @@ def exact_quantiles(
     Quantile p lies at position ``p * (n - 1)`` of the sorted values and is interpolated linearly. It is
     ``None`` for a column without values.
     """
+    return _quantiles(frame, values, probabilities, _interpolate)
+
+
+def lower_quantiles(
+    frame: DataFrame, values: Mapping[str, Column], shares: Sequence[Fraction]
+) -> dict[str, list[float | None]]:
+    """As :func:`exact_quantiles`, but the value at or just below each position, which is worked out exactly."""
+
+    def at(runs: Sequence[Row], share: Fraction) -> float:
+        return _value_at(runs, math.floor((runs[0].end_total - 1) * share))
+
+    return _quantiles(frame, values, shares, at)
+
+
+def _quantiles(
+    frame: DataFrame, values: Mapping[str, Column], shares: Sequence[float | Fraction], read: Callable[..., float]
+) -> dict[str, list[float | None]]:
     if not values:
         return {}
     numbers = frame.select(*(value.cast("double").alias(f"v{index}") for index, value in enumerate(values.values())))
-    ends = [min(max(p + side * BRACKET_MARGIN, 0.0), 1.0) for p in probabilities for side in (-1, 1)]
-    everything = [-math.inf, math.inf] * len(probabilities)
-    brackets = [found or everything for found in numbers.approxQuantile(numbers.columns, ends, SKETCH_ERROR)]
+    ends = [min(max(p + side * BRACKET_MARGIN, 0.0), 1.0) for p in shares for side in (-1, 1)]
+    everything = [-math.inf, math.inf] * len(shares)
+
+    def within(brackets: Sequence[Sequence[float]]) -> dict[str, list[float | None]]:
+        selected = zip(values, _select(numbers, brackets, list(map(float, shares))), strict=True)
+        return {name: [read(runs, share) if runs else None for share in shares] for name, runs in selected}
+
     try:
-        quantiles = _select(numbers, brackets, probabilities)
+        return within([found or everything for found in numbers.approxQuantile(numbers.columns, ends, SKETCH_ERROR)])
     except _OutsideBrackets:
-        quantiles = _select(numbers, [everything] * len(values), probabilities)
-    return dict(zip(values, quantiles, strict=True))
+        return within([everything] * len(values))
 
 
 def exact_medians(frame: DataFrame, values: Mapping[str, Column]) -> dict[str, float | None]:
@@ -50,17 +71,16 @@ class _OutsideBrackets(Exception):
     """The sketch missed its error bound, so a wanted value was counted as part of a run."""
 
 
-def _select(
-    numbers: DataFrame, brackets: Sequence[Sequence[float]], probabilities: Sequence[float]
-) -> list[list[float | None]]:
+def _select(numbers: DataFrame, brackets: Sequence[Sequence[float]], probabilities: Sequence[float]) -> list[list[Row]]:
+    """Per column, the runs that hold a position less than two away from that of a quantile."""
     runs = running_sums(_runs(numbers, brackets), ["low"], {"end": F.col("size")}, ["column_no"])
     start, end, last = F.col("end") - F.col("size"), F.col("end"), F.col("end_total") - 1
-    needed = reduce(operator.or_, ((start <= F.ceil(last * p)) & (end > F.floor(last * p)) for p in probabilities))
+    needed = reduce(operator.or_, ((start < last * p + 2) & (end > last * p - 1) for p in probabilities))
     by_column: list[list[Row]] = [[] for _ in brackets]
-    # At most two runs per column and quantile come back.
+    # At most four runs per column and quantile come back.
     for run in runs.where(needed).collect():
         by_column[run.column_no].append(run)
-    return [[_interpolate(found, p) if found else None for p in probabilities] for found in by_column]
+    return by_column
 
 
 def _runs(numbers: DataFrame, brackets: Sequence[Sequence[float]]) -> DataFrame:
