@@ -102,7 +102,7 @@ class RiskConfig:
 
     ``saturation_threshold`` has the unit of the utilisation columns, normally a fraction. With ``embargo``,
     training rows whose label looks into the test period are left out of training. ``strict`` turns findings
-    about the training set into a failure. ``model_dir`` defaults to ``models`` inside ``output_dir``.
+    about the training set into a failure. ``model_dir`` and ``release_dir`` default to folders in ``output_dir``.
     ``extra_features`` lets the models use the reports' extra columns. ``only_model`` names a model to fit with its
     standard settings, in place of the search, when a run loads its ``sources`` and trains.
     """
@@ -110,6 +110,7 @@ class RiskConfig:
     input_path: str | None = None
     output_dir: str | None = None
     model_dir: str | None = None
+    release_dir: str | None = None
     roles: Roles = DEFAULT_ROLES
     sources: Sources | None = None
 
@@ -164,5 +165,9 @@ class RiskConfig:
     def models(self) -> str:
         return self.model_dir or self.output("models")
 
+    @property
+    def releases(self) -> str:
+        return self.release_dir or self.output("releases")
+
 
 DEFAULT_CONFIG = RiskConfig()

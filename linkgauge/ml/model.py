@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkgauge.config import DECISION_THRESHOLD, Roles
-from linkgauge.errors import InputError
+from linkgauge.errors import InputError, QualityError
 from linkgauge.execution import concurrently, small_frame
 from linkgauge.functions.chance import decision
-from linkgauge.functions.names import col, is_extra
+from linkgauge.functions.names import col, is_extra, quoted
 from linkgauge.functions.times import time_features
 from linkgauge.ml.classifiers import Classifier
 from linkgauge.ml.preparation import FEATURES, PreparationModel
-from linkgauge.operators.columns import NUMERIC, TIMESTAMP, absent_columns, kind_of, require_columns
+from linkgauge.operators.columns import NUMERIC, TIMESTAMP, kind_of, require_columns
+from linkgauge.operators.extra_columns import with_extra_columns
 from linkgauge.operators.labels import flag_events
 from linkgauge.operators.metrics import MODEL
 from linkgauge.schema import ACTUAL, LABEL, PREDICTED_PROBABILITY, RISK_PREDICTION, RISK_PROBABILITY
@@ -27,6 +28,7 @@ from linkgauge.sources import filesystem
 from linkgauge.sources.versions import VersionedFolder
 
 PREFERRED_MODEL = "boosted_trees"
+PARTS = ("model.json", "classifier", "preparation")
 
 
 @dataclass(frozen=True)
@@ -50,14 +52,61 @@ class RiskModel:
         scored = self.classifier.with_probability(prepared, RISK_PROBABILITY).drop(FEATURES)
         return scored.withColumn(RISK_PREDICTION, decision(F.col(RISK_PROBABILITY), threshold))
 
+    def try_out(self, spark: SparkSession) -> None:
+        """Fail unless a reading without any value scores. That needs every fill value and the whole vocabulary."""
+        types = {
+            **dict.fromkeys(self.preparation.vocabulary.features, "string"),
+            **dict.fromkeys([*self.preparation.scales, self.roles.received, self.roles.transmitted], "double"),
+            self.roles.time: "timestamp_ntz",
+        }
+        blank = small_frame(spark, [[None] * len(types)], ", ".join(f"{quoted(n)} {t}" for n, t in types.items()))
+        probability = self.score(blank).collect()[0][RISK_PROBABILITY]
+        if probability is None or not 0 <= probability <= 1:
+            raise QualityError([f"the model gives a blank reading the probability {probability}"])
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the ``PARTS`` into a new folder."""
+        classifier = self.classifier
+        stages = [classifier.model] if classifier.model else []
+        concurrently(
+            spark,
+            [
+                lambda: self.preparation.write().session(spark).save(f"{folder}/preparation"),
+                lambda: PipelineModel(stages).save(f"{folder}/classifier"),
+            ],
+        )
+        description = {
+            "name": classifier.name,
+            "settings": classifier.settings,
+            "only_label": classifier.only_label,
+            "roles": asdict(self.roles),
+            "saturation_threshold": self.saturation_threshold,
+        }
+        filesystem.write_json(spark, f"{folder}/model.json", description)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> RiskModel:
+        if missing := missing_parts(spark, folder):
+            raise InputError(f"no complete model in {folder}: missing {', '.join(missing)}")
+        described = filesystem.read_json(spark, f"{folder}/model.json")
+        preparation, stages = concurrently(
+            spark,
+            [
+                lambda: PreparationModel.read().session(spark).load(f"{folder}/preparation"),
+                lambda: PipelineModel.load(f"{folder}/classifier").stages,
+            ],
+        )
+        fitted = stages[0] if stages else None
+        classifier = Classifier(described["name"], described["settings"], fitted, described["only_label"])
+        return cls(preparation, classifier, Roles(**described["roles"]), described["saturation_threshold"])
+
     def _in_trained_types(self, readings: DataFrame) -> DataFrame:
         """Convert the columns that this table types otherwise than training did, as a CSV file or a spreadsheet may.
 
         An extra report column that none of this table's reports had is missing throughout.
         """
         numbers = {*self.preparation.scales, self.roles.received, self.roles.transmitted}
-        absent = absent_columns(readings, filter(is_extra, self.preparation.feature_names))
-        converted = dict.fromkeys(absent, F.lit(None).cast("string"))
+        readings, converted = with_extra_columns(readings, filter(is_extra, self.preparation.feature_names)), {}
         for field in readings.schema:
             if field.name in numbers and kind_of(field) != NUMERIC:
                 converted[field.name] = col(field.name).try_cast("double")
@@ -66,6 +115,11 @@ class RiskModel:
         return readings.withColumns(converted)
 
 
+def missing_parts(spark: SparkSession, folder: str) -> list[str]:
+    """Which of a saved model's description, classifier and preparation are absent or empty."""
+    return [part for part in PARTS if not filesystem.size_bytes(spark, f"{folder}/{part}")]
+
+
 def predict_with_all(prepared: DataFrame, classifiers: Mapping[Any, Classifier], name: str = MODEL) -> DataFrame:
     """A prediction table of labelled, prepared rows under several classifiers, keyed in ``name``, from one scan."""
     keep = [col(column) for column in prepared.columns if column not in (FEATURES, LABEL)]
@@ -104,25 +158,9 @@ class ModelStore:
 
     def save(self, model: RiskModel, summary: Mapping[str, Any] | None = None) -> None:
         """Store the model, then record it as the one to use in the JSON summary, beside the facts given."""
-        classifier = model.classifier
-        with self._folder.new_version(classifier.name) as version:
-            stages = [classifier.model] if classifier.model else []
-            concurrently(
-                self._spark,
-                [
-                    lambda: model.preparation.write().session(self._spark).save(f"{version.path}/preparation"),
-                    lambda: PipelineModel(stages).save(f"{version.path}/classifier"),
-                ],
-            )
-            description = {
-                "name": classifier.name,
-                "settings": classifier.settings,
-                "only_label": classifier.only_label,
-                "roles": asdict(model.roles),
-                "saturation_threshold": model.saturation_threshold,
-            }
-            filesystem.write_json(self._spark, f"{version.path}/model.json", description)
-        filesystem.write_json(self._spark, self._summary_path, {"model": classifier.name, **(summary or {})})
+        with self._folder.new_version(model.classifier.name) as version:
+            model.save(self._spark, version.path)
+        filesystem.write_json(self._spark, self._summary_path, {"model": model.classifier.name, **(summary or {})})
 
     def summary(self) -> dict[str, Any]:
         """The recorded summary, empty if there is none."""
@@ -141,23 +179,7 @@ class ModelStore:
         return candidates[-1].path if candidates else None
 
     def missing_parts(self, name: str | None = None) -> list[str]:
-        """Which of the model's description, classifier and preparation are absent or empty."""
-        folder = self.locate(name)
-        parts = ("model.json", "classifier", "preparation")
-        return [part for part in parts if not (folder and filesystem.size_bytes(self._spark, f"{folder}/{part}"))]
+        return missing_parts(self._spark, self.locate(name) or self._folder.path)
 
     def load(self, name: str | None = None) -> RiskModel:
-        if missing := self.missing_parts(name):
-            raise InputError(f"no complete model in {self._folder.path}: missing {', '.join(missing)}")
-        folder = self.locate(name)
-        described = filesystem.read_json(self._spark, f"{folder}/model.json")
-        preparation, stages = concurrently(
-            self._spark,
-            [
-                lambda: PreparationModel.read().session(self._spark).load(f"{folder}/preparation"),
-                lambda: PipelineModel.load(f"{folder}/classifier").stages,
-            ],
-        )
-        fitted = stages[0] if stages else None
-        classifier = Classifier(described["name"], described["settings"], fitted, described["only_label"])
-        return RiskModel(preparation, classifier, Roles(**described["roles"]), described["saturation_threshold"])
+        return RiskModel.load(self._spark, self.locate(name) or self._folder.path)

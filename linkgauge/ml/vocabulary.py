@@ -23,6 +23,8 @@ OTHER = "OTHER"
 # A category's own rate and the overall rate weigh the same at this many rows; the weight shifts on this scale.
 EVEN_WEIGHT_ROWS = 20
 WEIGHT_SCALE_ROWS = 10
+# Each broadcast feature is a join of its own. Any further ones share a shuffle, which keeps the plan shallow.
+MAX_BROADCAST_FEATURES = 64
 
 
 class Fallbacks(NamedTuple):
@@ -100,7 +102,7 @@ class Vocabulary:
         room, small, large = broadcast_limit(frame.sparkSession), {}, {}
         for name in sorted(results, key=lambda feature: self.features[feature].n_bytes):
             room -= self.features[name].n_bytes
-            (small if room >= 0 else large)[name] = results[name]
+            (small if room >= 0 and len(small) < MAX_BROADCAST_FEATURES else large)[name] = results[name]
         if large:
             frame = self._shuffled_look_up(frame, large, spread_by)
         if small:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -53,6 +54,11 @@ class SiteDirectory:
 
         return cls(concurrently(master.sparkSession, [partial(by_name, *keyed) for keyed in lists]), traffic_key)
 
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether lines get their sites where they are, without being shuffled."""
+        return all(map(fits_broadcast, self.lookups))
+
     def attach(self, lines: DataFrame, numbered: bool = False) -> DataFrame:
         """Keep every line, once per combination of matches. Columns whose names collide become ``_x`` and ``_y``.
 
@@ -96,9 +102,22 @@ def _number_entries(lookup: Measured, place: str) -> DataFrame:
     )
 
 
+def site_columns(enriched: DataFrame) -> list[str]:
+    """The columns that the lists gave an enriched table."""
+    return [field.name for field in enriched.schema if _LISTED in field.metadata]
+
+
+def reports_that_differ(first: DataFrame, second: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each ``source_file`` whose numbered rows differ between two tables in these columns. No row is shuffled."""
+    compared = [col(name) for name in (*LINE_NUMBERS, MATCH_NO, *columns) if name in first.columns]
+    row = F.xxhash64(*(part for value in compared for part in (value.isNull(), value))).alias("row")
+    both = first.select(SOURCE_FILE, row).union(second.select(SOURCE_FILE, row))
+    return both.groupBy(SOURCE_FILE).agg(F.bit_xor("row").alias("unpaired")).where("unpaired != 0").select(SOURCE_FILE)
+
+
 def detach_sites(enriched: DataFrame) -> DataFrame:
     """The parsed lines of a numbered enriched table, each once and without what the lists gave it."""
-    listed = [field.name for field in enriched.schema if _LISTED in field.metadata]
+    listed = site_columns(enriched)
     collided = {f"{name.removesuffix('_y')}_x".lower() for name in listed if name.endswith("_y")}
     lines = enriched.where(F.col(MATCH_NO) == 1).drop(MATCH_NO, *listed)
     return lines.withColumnsRenamed(

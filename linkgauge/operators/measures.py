@@ -12,8 +12,9 @@ from linkgauge.functions.missing import not_nan
 from linkgauge.functions.names import col
 from linkgauge.functions.times import has_unknown_month, parse_time, report_date
 from linkgauge.functions.units import percent_to_fraction, rate_to_mbps, volume_to_mb
+from linkgauge.operators.joins import lookup_join
 from linkgauge.operators.statistics import per_column
-from linkgauge.schema import PERCENT_COLUMNS, RATE_COLUMNS, REPORT_DATE, SOURCE_FILE, VOLUME_COLUMNS
+from linkgauge.schema import PERCENT_COLUMNS, RATE_COLUMNS, REPORT_DATE, SERVICE, SOURCE_FILE, VOLUME_COLUMNS
 
 Parser = Callable[[Column, float | None], Column]
 
@@ -63,6 +64,13 @@ def with_report_date(lines: DataFrame) -> DataFrame:
     return lines if REPORT_DATE in lines.columns else lines.withColumn(REPORT_DATE, report_date(F.col(SOURCE_FILE)))
 
 
+def with_report_date_by_file(lines: DataFrame) -> DataFrame:
+    """:func:`with_report_date` for a stored table. A scan of its file names has each of them searched only once."""
+    if REPORT_DATE in lines.columns:
+        return lines
+    return lookup_join(lines, with_report_date(lines.select(SOURCE_FILE).distinct()), [SOURCE_FILE], [SERVICE])
+
+
 def date_reports(lines: DataFrame) -> DataFrame:
     """One row per report with its date, whether its month was guessed, and its number of lines."""
     name = F.col(SOURCE_FILE)

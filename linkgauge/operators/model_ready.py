@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -18,12 +19,12 @@ from linkgauge.functions.missing import (
     nullify_tokens,
     usable_text,
 )
-from linkgauge.functions.names import col
+from linkgauge.functions.names import col, quoted
 from linkgauge.functions.times import parse_time
 from linkgauge.operators.columns import map_columns, numeric_columns, pick, string_columns
 from linkgauge.operators.quantiles import exact_medians
 from linkgauge.operators.statistics import COLUMN_NAME, estimate_distinct, per_column, stack_values
-from linkgauge.schema import AS_WRITTEN, CRITICAL, INFERRED_TYPE, IS_EMPTY
+from linkgauge.schema import AS_WRITTEN, CRITICAL, EXTRA_COLUMNS, INFERRED_TYPE, IS_EMPTY
 
 # The one spelling that marks a critical channel, and the distinct count from which text is no category.
 CRITICAL_MARK = "SÍ"
@@ -44,6 +45,9 @@ def clean_values(enriched: DataFrame) -> DataFrame:
     """The row-wise part: null tokens become nulls, and the critical flag becomes 0 or 1."""
     text = string_columns(enriched)
     cleaned = map_columns(enriched, text, nullify_tokens)
+    if EXTRA_COLUMNS in enriched.columns:
+        cells = F.transform_values(EXTRA_COLUMNS, lambda _, cell: nullify_tokens(cell))
+        cleaned = cleaned.withColumn(EXTRA_COLUMNS, cells)
     if CRITICAL not in text:
         return cleaned
     return cleaned.withColumn(CRITICAL, F.col(CRITICAL).eqNullSafe(CRITICAL_MARK).cast("int"))
@@ -76,6 +80,12 @@ def as_written(frame: DataFrame) -> DataFrame:
     return frame.withColumns(originals).drop(AS_WRITTEN)
 
 
+def unsettled(frame: DataFrame) -> DataFrame:
+    """:func:`as_written` without the inferred types, so that the table can be settled again with more columns."""
+    typed = [field.name for field in frame.schema if INFERRED_TYPE in field.metadata]
+    return reduce(lambda plain, name: plain.withMetadata(quoted(name), {}), typed, as_written(frame))
+
+
 def nullify_invalid(frame: DataFrame) -> DataFrame:
     """Blank text, padded null tokens, NaN and infinities become nulls. Other values stay as they are."""
     floating = [field.name for field in frame.schema.fields if is_floating(field)]

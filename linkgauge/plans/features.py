@@ -14,15 +14,17 @@ from linkgauge.functions.names import col, is_extra
 from linkgauge.functions.times import TIME_FEATURES, days, time_features, time_literal
 from linkgauge.operators.cleaning import clean_readings
 from linkgauge.operators.columns import kind_of, normalize_headers, numeric_columns, pick, require_columns, text_columns
+from linkgauge.operators.extra_columns import unfold_extra_columns
 from linkgauge.operators.labels import label_readings
 from linkgauge.operators.measures import coerce_time
-from linkgauge.operators.model_ready import settle_columns
+from linkgauge.operators.model_ready import settle_columns, unsettled
 from linkgauge.operators.ordering import ranked
 from linkgauge.operators.splits import Timeline, kept_rows
 from linkgauge.plans.staging import lines_table
 from linkgauge.schema import (
     AS_WRITTEN,
     EVENT,
+    EXTRA_COLUMNS,
     IS_EMPTY,
     LABEL,
     LINE_NUMBERS,
@@ -84,12 +86,17 @@ def open_table(spark: SparkSession, path: str | None) -> DataFrame:
     return maintained.read() if maintained.exists() else spark.read.parquet(path)
 
 
-def load_readings(spark: SparkSession, path: str | None, roles: Roles = DEFAULT_ROLES) -> DataFrame:
-    """Open a model-ready table to learn from. One that loads keep adding to gets its column types now."""
+def load_readings(spark: SparkSession, path: str | None, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Open a model-ready table to learn from. One that loads keep adding to gets its column types now.
+
+    Extra columns that the table keeps in its map become columns too, unless the models are not to use any.
+    """
     stored = open_table(spark, path)
-    return as_readings(
-        (settle_columns(stored) if lines_table(spark, path).exists() else stored).drop(AS_WRITTEN), roles
-    )
+    if not lines_table(spark, path).exists():
+        return as_readings(stored.drop(AS_WRITTEN), config.roles)
+    if EXTRA_COLUMNS in stored.columns and config.extra_features:
+        stored = unfold_extra_columns(unsettled(stored))
+    return as_readings(settle_columns(stored).drop(AS_WRITTEN, EXTRA_COLUMNS), config.roles)
 
 
 def reading_key(readings: DataFrame) -> list[str]:

@@ -70,7 +70,7 @@ class NodeLabels:
 
     def merge(self, readings: DataFrame, token: str) -> None:
         """Count a batch of readings in, once per ``token``. Readings without a node or a date are ignored."""
-        if self.table.has_token(token):
+        if self.table.is_replay(token):
             return
         config, key = self._config, [col(name) for name in self._key]
         arrivals = materialize(

@@ -9,19 +9,27 @@ from pyspark.sql import functions as F
 
 from linkgauge.errors import InputError
 from linkgauge.execution import concurrently, materialize, scratch_scope
+from linkgauge.operators.extra_columns import data_dictionary
 from linkgauge.operators.ordering import ranked
 from linkgauge.operators.quality import enforce
-from linkgauge.schema import REPORT_DATE, SOURCE_FILE
+from linkgauge.plans.manifest import RunManifest
+from linkgauge.schema import NODE, REPORT_DATE, SERVICE, SOURCE_FILE
 from linkgauge.sources.decoding import log_rejected, rejected_files
+from linkgauge.sources.exports import write_csv
 from linkgauge.sources.landing import scan_folder
 from linkgauge.sources.lookups import decode_lookups, lookup_records
-from linkgauge.sources.reports import check_headers, decode_reports, readable_reports, staged_lines
-from linkgauge.sources.tables import BatchTable
+from linkgauge.sources.reports import check_headers, read_reports, readable_reports, staged_lines
+from linkgauge.sources.tables import BatchTable, PartitionedTable, Written
 
 
-def lines_table(spark: SparkSession, path: str) -> BatchTable:
-    """A table of report lines by month, in which each report can be replaced as a whole."""
-    return BatchTable(spark, path, key=[SOURCE_FILE], spread_by=["line_no"], time=REPORT_DATE)
+def lines_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """A table of report lines with a folder for each report, so that replacing one costs only its own rows."""
+    return PartitionedTable(spark, path, [SOURCE_FILE], spread_by=[SERVICE], watched=[REPORT_DATE, NODE])
+
+
+def monthly_table(spark: SparkSession, path: str) -> BatchTable:
+    """A table of report lines with a folder for each month, for jobs that always write all of it."""
+    return BatchTable(spark, path, time=REPORT_DATE, watched=[REPORT_DATE, NODE])
 
 
 class StagingArea:
@@ -32,20 +40,21 @@ class StagingArea:
         self.lines = lines_table(spark, f"{folder}/staging")
         self.rejected = BatchTable(spark, f"{folder}/rejected_files")
 
-    def replace(self, files: DataFrame) -> None:
+    def replace(self, files: DataFrame) -> Written:
         """Stage the reports among ``files`` in place of whatever was staged. Having none is an error."""
-        decoded = materialize(decode_reports(files))
+        decoded = read_reports(files)
         if decoded.isEmpty():
             raise InputError("there are no report files to stage")
         rejected = rejected_files(decoded)
-        concurrently(
+        written, *_ = concurrently(
             self._spark,
             [
-                lambda: self.lines.replace(staged_lines(decoded)),
+                lambda: self.lines.replace(staged_lines(decoded), clustered=True),
                 lambda: self.rejected.replace(rejected),
                 lambda: log_rejected(rejected),
             ],
         )
+        return written
 
     def merge(self, files: DataFrame) -> Delivery:
         """Add the reports among ``files``. Each readable one replaces its earlier lines, even with none.
@@ -53,11 +62,12 @@ class StagingArea:
         An unreadable report changes nothing. All replacements of a call become visible together.
         """
         delivery = self.receive(files)
-        return delivery._replace(lines=self.lines.upsert(delivery.lines, delivery.emptied))
+        self.lines.upsert(delivery.lines, delivery.reports, clustered=True)
+        return delivery
 
     def receive(self, files: DataFrame, token: str | None = None) -> Delivery:
-        """Decode the reports among ``files`` once and record those that are unreadable."""
-        decoded = materialize(decode_reports(files))
+        """Read the reports among ``files`` once and record those that are unreadable."""
+        decoded = read_reports(files)
         n_rejected = log_rejected(rejected_files(decoded))
         if n_rejected:
             self.rejected.append(rejected_files(decoded), token)
@@ -71,24 +81,26 @@ class Delivery(NamedTuple):
     reports: DataFrame
     n_rejected: int
 
-    @property
-    def emptied(self) -> DataFrame:
-        """The readable reports that have no lines."""
-        return self.reports.join(self.lines.select(SOURCE_FILE).distinct(), SOURCE_FILE, "left_anti")
-
 
 def stage_folder(spark: SparkSession, input_dir: str, output_dir: str) -> StagingArea:
     """Stage all reports directly in a drop folder, replacing the previous staging table."""
     area = StagingArea(spark, output_dir)
     with scratch_scope(spark):
-        area.replace(scan_folder(spark, input_dir))
+        RunManifest(spark, output_dir).record("stage", {"staging": area.replace(scan_folder(spark, input_dir))})
     return area
 
 
+def write_dictionary(spark: SparkSession, staging_path: str, output_dir: str) -> DataFrame:
+    """Describe every column that a staging table's reports have delivered, and write that as ``data_dictionary``."""
+    dictionary = materialize(data_dictionary(lines_table(spark, staging_path).read()))
+    write_csv(dictionary.orderBy(F.desc("is_known"), "column_name"), f"{output_dir}/data_dictionary")
+    return dictionary
+
+
 def check_folder(spark: SparkSession, input_dir: str, output_dir: str) -> None:
     """Store the ``header_findings`` of all reports in a drop folder, then fail if any is unreadable or incomplete."""
     findings = BatchTable(spark, f"{output_dir}/header_findings").replace(check_headers(scan_folder(spark, input_dir)))
-    enforce(findings, F.col("status") == "ok")
+    enforce(findings.read(), F.col("status") == "ok")
 
 
 def number_lines(lines: DataFrame, order_by: str) -> DataFrame:
@@ -100,5 +112,5 @@ def convert_lookups(files: DataFrame, output_dir: str) -> DataFrame:
     """Write the lookup lists among ``files`` as the Parquet table ``lookups``, beside ``rejected_lookups``."""
     spark, decoded = files.sparkSession, materialize(decode_lookups(files))
     lookups, rejected = BatchTable(spark, f"{output_dir}/lookups"), BatchTable(spark, f"{output_dir}/rejected_lookups")
-    log_rejected(rejected.replace(rejected_files(decoded)))
-    return lookups.replace(lookup_records(decoded))
+    log_rejected(rejected.replace(rejected_files(decoded)).read())
+    return lookups.replace(lookup_records(decoded)).read()

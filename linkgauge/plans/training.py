@@ -87,7 +87,7 @@ def train(spark: SparkSession, config: RiskConfig, builders: Builders = BUILDERS
 
 
 def _train(spark: SparkSession, config: RiskConfig, builders: Builders) -> DataFrame:
-    readings = load_readings(spark, config.input_path, config.roles)
+    readings = load_readings(spark, config.input_path, config)
     features = build_feature_table(readings, config).stored()
     _inspect_inputs(readings, features, config)
 
@@ -117,7 +117,7 @@ def _train(spark: SparkSession, config: RiskConfig, builders: Builders) -> DataF
 
 def train_one_model(spark: SparkSession, config: RiskConfig, name: str) -> DataFrame:
     """Fit and save one model with its standard settings, and return the export of the reloaded copy's test scores."""
-    readings = load_readings(spark, config.input_path, config.roles)
+    readings = load_readings(spark, config.input_path, config)
     features, store = build_feature_table(readings, config).stored(), ModelStore(spark, config.models)
     with scratch_scope(spark):
         _inspect_inputs(readings, features, config)

@@ -12,6 +12,7 @@ from linkgauge.ml.preparation import PreparationModel
 from linkgauge.ml.scaling import learn_scales
 from linkgauge.ml.vocabulary import Vocabulary
 from linkgauge.operators.columns import numeric_columns, text_columns
+from linkgauge.operators.extra_columns import extra_headers
 from linkgauge.operators.quality import check_training_set
 from linkgauge.operators.splits import train_test_split
 from linkgauge.plans.features import build_feature_table, load_readings
@@ -20,7 +21,6 @@ from linkgauge.plans.training import preparation_for
 from linkgauge.plans.transform import SiteLists
 from linkgauge.queries.tables import READING_KEY, history, landed, stored_features
 from linkgauge.schema import LABEL, SUBSET
-from linkgauge.sources.reports import extra_headers
 
 EXTRA_FEATURES_SCHEMA = (
     f"source_file string, line_no bigint, match_no int, column_name string, {SUBSET} string, {LABEL} int, "

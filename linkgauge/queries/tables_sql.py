@@ -125,7 +125,7 @@ def _blank(name: str) -> str:
     return f"CASE WHEN {name} NOT IN ('nan', 'None', '<NA>', 'NAT') THEN {name} ELSE '' END"
 
 
-def _null_token(name: str) -> str:
+def null_token(name: str) -> str:
     return f"CASE WHEN {name} NOT IN ('', 'nan', 'NaN', 'None', 'NULL', 'null') THEN {name} END"
 
 
@@ -142,7 +142,7 @@ master AS (
     FROM (SELECT sites.* REPLACE (coalesce(new_name, node_name) AS node_name)
           FROM sites LEFT JOIN corrections USING (site_key)))"""
 
-_CLEANED = f"""{each(HISTORY_TEXT, _null_token)}, coalesce(canal_critico = 'SÍ', false)::INT AS canal_critico"""
+_CLEANED = f"""{each(HISTORY_TEXT, null_token)}, coalesce(canal_critico = 'SÍ', false)::INT AS canal_critico"""
 
 ENRICHED = f"""{REPORTS}, {MASTER},
 matched AS (

@@ -1,14 +1,40 @@
 """The results of the traffic queries, in DuckDB SQL."""
 
-from linkgauge.queries.tables_sql import ENRICHED, MASTER, NUMBERED, strip
+from collections.abc import Callable
+
+from linkgauge.queries.tables_sql import ENRICHED, MASTER, NUMBERED, SITE_COLUMNS, null_token, strip
 
 ENRICH_TRAFFIC = f"WITH {ENRICHED} SELECT * FROM enriched"
 
 TRAFFIC_TRANSFORM = f"WITH {ENRICHED} SELECT * EXCLUDE (reading_time, fecha_revision) FROM model_ready"
 
-TRANSFORM_MANIFEST = f"""
-WITH {ENRICHED}
-SELECT unnest(['enriched', 'model_ready']) AS table_name, count(*) AS n_rows, 39 AS n_columns FROM enriched"""
+TRANSFORM_MANIFEST = f"WITH {ENRICHED}" + "\nUNION ALL".join(
+    f"""
+SELECT '{name}' AS table_name, count(*) AS n_rows, 39 AS n_columns, count(*) - count(fecha_archivo) AS n_undated,
+       count(*) - count(node_name) AS n_unmatched
+FROM {name}"""
+    for name in ("enriched", "model_ready")
+)
+
+
+def _rewritten(name: str, stored: Callable[[str], str]) -> str:
+    """The rows of a table's reports in which some line's sites, as that table stores them, change with the master."""
+    sites = f"list([{', '.join(map(stored, SITE_COLUMNS))}] ORDER BY sheet_row)"
+    old, new = (
+        f"coalesce((SELECT {sites} FROM {master} WHERE node_name = nullif(servicio, '')), "
+        f"[[{', '.join(['NULL'] * len(SITE_COLUMNS))}]])"
+        for master in ("plain_master", "master")
+    )
+    return f"""
+SELECT '{name}' AS table_name, count(DISTINCT source_file)::INT AS n_reports, count(*) AS n_rows,
+       count(*) - count({stored("node_name")}) AS n_unmatched
+FROM enriched WHERE source_file IN (SELECT source_file FROM traffic_lines WHERE {old} IS DISTINCT FROM {new})
+HAVING n_rows > 0"""
+
+
+SITE_UPDATE_MANIFEST = f"""
+WITH {ENRICHED} {_rewritten("enriched", str)}
+UNION ALL {_rewritten("model_ready", null_token)}"""
 
 REENRICH_AFTER_MASTER_CHANGE = f"""
 WITH {NUMBERED},

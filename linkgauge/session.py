@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+LISTING_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -24,4 +25,8 @@ SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master`` it is whatever ``spark-submit`` names."""
     builder = SparkSession.builder.appName("linkgauge").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    # Left alone, Spark would start a task for each report's folder just to list it.
+    if spark.conf.get(LISTING_SETTING, None) is None:
+        spark.conf.set(LISTING_SETTING, spark.conf.get("spark.sql.shuffle.partitions"))
+    return spark

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkgauge.errors import InputError
-from linkgauge.execution import concurrently
+from linkgauge.execution import concurrently, small_frame
 from linkgauge.functions.names import col
 from linkgauge.operators.columns import map_columns
 from linkgauge.sources import filesystem
@@ -19,7 +18,6 @@ from linkgauge.sources.versions import VersionedFolder
 Reports = dict[str, Callable[[], DataFrame]]
 
 CSV_LABEL = "csv"
-MAX_SPLIT_VALUES = 1_000
 # RFC 4180. Spark's own defaults would escape quotes with a backslash and trim every value.
 CSV_OPTIONS = {
     "header": True,
@@ -39,17 +37,18 @@ def write_csv(table: DataFrame, path: str) -> str:
     return version.path
 
 
-def write_csv_per_value(table: DataFrame, folder: str, column: str) -> dict[str, str]:
-    """Split a table by a column of few values, in one pass, into CSV folders below the new ``folder``.
+def write_csv_per_value(table: DataFrame, folder: str, column: str) -> DataFrame:
+    """Split a table by the values of a column, in one pass, into CSV folders below the new ``folder``.
 
-    Returns each value's path. Folders are named by a digest, since a value need not be a valid name.
+    Returns each value beside the ``file_path`` of each of its parts. Folders are named by a digest, since a value need
+    not be a valid name.
     """
-    keyed = table.withColumn("digest", F.md5(col(column)))
-    digests = keyed.select(column, "digest").distinct().take(MAX_SPLIT_VALUES + 1)
-    if len(digests) > MAX_SPLIT_VALUES:
-        raise InputError(f"{column} has over {MAX_SPLIT_VALUES} values, too many for a file each")
-    keyed.drop(column).write.options(**CSV_OPTIONS).partitionBy("digest").csv(folder)
-    return {value: f"{folder}/digest={digest}" for value, digest in digests}
+    spark, keyed = table.sparkSession, table.withColumn("digest", F.md5(F.to_json(F.struct(col(column)))))
+    keyed.drop(column).hint("rebalance", "digest").write.options(**CSV_OPTIONS).partitionBy("digest").csv(folder)
+    paths = [(entry.path,) for entry in filesystem.find_files(spark, folder, "*/*.csv")]
+    digest = F.regexp_extract("file_path", ".*/digest=([^/]+)/", 1)
+    parts = small_frame(spark, paths, "file_path string").withColumn("digest", digest)
+    return keyed.select(col(column), "digest").distinct().join(parts, "digest").drop("digest")
 
 
 def write_reports(spark: SparkSession, folder: str, reports: Reports) -> dict[str, str]:

@@ -8,10 +8,10 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 # A character that no path can hold.
 SEPARATOR = "\0"
@@ -37,6 +37,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    store, location = _resolve(spark, path)
+    return store.isDirectory(location)
+
+
 def size_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file or of everything in a folder; 0 if it is absent."""
     store, location = _resolve(spark, path)
@@ -55,17 +60,33 @@ def children(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 def list_files(spark: SparkSession, path: str) -> list[FileEntry]:
     """A file, or all files directly in a folder, even the empty ones and those named ``_...``."""
     store, location = _resolve(spark, path)
-    statuses = store.listStatus(location)
-    answers = (_ask_each(spark, statuses, method) for method in ("isFile", "getPath", "getModificationTime", "getLen"))
-    entries = zip(*answers, strict=True)
-    return [FileEntry(name, int(modified), int(size)) for is_file, name, modified, size in entries if is_file == "true"]
+    return _files_among(spark, store.listStatus(location))
 
 
-def scan_bytes(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Spark's ``binaryFile`` scan of exactly these files. The paths cross into the JVM in one call."""
-    literal = SEPARATOR.join(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths)
+def find_files(spark: SparkSession, folder: str, pattern: str) -> list[FileEntry]:
+    """The files below a folder whose relative paths match a glob pattern with a wildcard."""
+    store, location = _resolve(spark, f"{_literally(folder)}/{pattern}")
+    return _files_among(spark, store.globStatus(location))
+
+
+def scan(reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
+    """The reader's scan of exactly these files. The paths cross into the JVM in one call."""
+    spark, literal = reader._spark, SEPARATOR.join(map(_literally, paths))
     as_array = _java(spark, "org.apache.commons.lang3.StringUtils").splitByWholeSeparator(literal, SEPARATOR)
-    return DataFrame(spark.read.format("binaryFile")._jreader.load(as_array), spark)
+    return DataFrame(reader._jreader.load(as_array), spark)
+
+
+def scan_bytes(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    return scan(spark.read.format("binaryFile"), paths)
+
+
+def remove_files(spark: SparkSession, folder: str, names: Iterable[str]) -> None:
+    """Remove files that this process wrote, and the folder that it made for them unless that holds anything else."""
+    store, location = _resolve(spark, folder)
+    for name in names:
+        store.delete(location.suffix(f"/{name}"), False)
+    if store.exists(location) and not len(store.listStatus(location)):
+        store.delete(location, False)
 
 
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
@@ -74,6 +95,16 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
     copy(source_store, origin, target_store, destination, False, source_store.getConf())
 
 
+def _literally(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def _files_among(spark: SparkSession, statuses) -> list[FileEntry]:
+    answers = (_ask_each(spark, statuses, method) for method in ("isFile", "getPath", "getModificationTime", "getLen"))
+    entries = zip(*answers, strict=True)
+    return [FileEntry(name, int(modified), int(size)) for is_file, name, modified, size in entries if is_file == "true"]
+
+
 def _ask_each(spark: SparkSession, statuses, method: str) -> list[str]:
     """What a method gives for each of an array of statuses, as text. The loop runs in the JVM, not call by call."""
     getter = _java(spark, "org.apache.hadoop.fs.FileStatus")().getClass().getMethod(method, None)
@@ -85,7 +116,7 @@ def _ask_each(spark: SparkSession, statuses, method: str) -> list[str]:
 
 
 class TemporaryFolder:
-    """A new folder with a random name inside ``parent``. Such folders are all that this library ever removes."""
+    """A new folder with a random name inside ``parent``."""
 
     def __init__(self, spark: SparkSession, parent: str):
         self.path = f"{parent.rstrip('/')}/linkgauge-{uuid.uuid4().hex}"

@@ -5,21 +5,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkgauge.errors import InputError
-from linkgauge.functions.names import extra_name
+from linkgauge.execution import concurrently, materialize, small_frame
 from linkgauge.functions.times import report_date
 from linkgauge.operators.quality import enforce
 from linkgauge.schema import EXTRA_COLUMNS, REPORT_DATE, REPORT_HEADERS, REQUIRED_HEADERS, SOURCE_FILE
+from linkgauge.sources import csv_scans
 from linkgauge.sources.decoding import decode_files, lines_of, receipts_of
 from linkgauge.sources.landing import report_files
 
 # The row that holds the header: workbooks start with two title rows.
 HEADER_ROWS = {".xlsx": 3, ".csv": 1}
-MAX_EXTRA_COLUMNS = 1_000
+# These keep the plan small. Reports with rarer headers or more fields are decoded instead, to the same lines.
+MAX_CSV_SCANS = 32
+MAX_SCANNED_FIELDS = 500
+
+
+def read_reports(files: DataFrame) -> DataFrame:
+    """The stored lines and receipts of the reports among ``files``.
+
+    Spark's CSV reader takes the plain CSV files of a real folder, splitting the large ones. All others are decoded.
+    """
+    spark = files.sparkSession
+    groups = [] if "content" in files.columns else _scannable_groups(files)
+    if not groups:
+        return materialize(decode_reports(files))
+    scanned = small_frame(spark, [(file.path,) for group in groups for file in group], "file_path string")
+    decoded, read = concurrently(
+        spark,
+        [
+            lambda: materialize(decode_reports(files.join(scanned, "file_path", "left_anti"))),
+            lambda: csv_scans.read_lines(spark, groups, list(REPORT_HEADERS)),
+        ],
+    )
+    return decoded.unionByName(read, allowMissingColumns=True)
+
+
+def _scannable_groups(files: DataFrame) -> list[list[csv_scans.CsvFile]]:
+    name = F.col("file_name")
+    listed = report_files(files).where(name.endswith(".csv") & ~name.startswith("_")).select("file_path").collect()
+    surveyed = csv_scans.survey(files.sparkSession, [path for (path,) in listed])
+    plain = (file for file in surveyed if file.is_plain and file.width <= MAX_SCANNED_FIELDS)
+    return csv_scans.by_header(plain)[:MAX_CSV_SCANS]
 
 
 def decode_reports(files: DataFrame) -> DataFrame:
-    """Lines and receipts of the reports among ``files``."""
+    """Lines and receipts of the reports among ``files``, each unpacked by one task."""
     return decode_files(report_files(files), HEADER_ROWS, list(REPORT_HEADERS))
 
 
@@ -39,22 +69,6 @@ def staged_lines(decoded: DataFrame) -> DataFrame:
     )
 
 
-def extra_headers(staged: DataFrame) -> list[str]:
-    """The headers of the extra columns that any of the lines has. Lines without the map have none."""
-    if EXTRA_COLUMNS not in staged.columns:
-        return []
-    found = staged.select(F.explode(F.map_keys(EXTRA_COLUMNS))).distinct().take(MAX_EXTRA_COLUMNS + 1)
-    if len(found) > MAX_EXTRA_COLUMNS:
-        raise InputError(f"the reports have over {MAX_EXTRA_COLUMNS} different extra columns; do some lack a header?")
-    return sorted(row[0] for row in found)
-
-
-def promote_extra_columns(staged: DataFrame) -> DataFrame:
-    """Replace the map ``extra_columns`` by a column for each header, named by :func:`extra_name`."""
-    promoted = {extra_name(title): F.try_element_at(EXTRA_COLUMNS, F.lit(title)) for title in extra_headers(staged)}
-    return staged.withColumns(promoted).drop(EXTRA_COLUMNS)
-
-
 def readable_reports(decoded: DataFrame) -> DataFrame:
     """The ``source_file`` of every report that could be read, with or without lines."""
     return receipts_of(decoded).where(F.col("problem").isNull()).select(F.col("file_name").alias(SOURCE_FILE))

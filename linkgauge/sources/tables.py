@@ -1,48 +1,58 @@
-"""Parquet tables that grow by batches, at a cost that depends on the batch and not on the table's history."""
+"""Parquet tables that grow by batches. Each write is one Spark job and then one change of the table's record."""
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkgauge.errors import InputError
-from linkgauge.execution import measure
+from linkgauge.execution import materialize, measure
 from linkgauge.functions.names import col
-from linkgauge.operators.joins import lookup_join
-from linkgauge.sources import filesystem
-from linkgauge.sources.versions import VERSION, Version, VersionedFolder, merge_schemas
-
-# This many folders of one month are merged into one, and so in turn are this many merged ones.
-MERGE_FOLDERS = 32
+from linkgauge.operators.joins import lookup_join, semi_join
+from linkgauge.sources import filesystem, retention
+from linkgauge.sources.versions import MARKER, VERSION, Version, VersionedFolder, merge_schemas
 
 _MONTH = "table_month"
+_KEY = "table_key"
 _UNDATED = 0
+_ROWS = "table_rows"
 
 
-class _State(NamedTuple):
-    """All that a write must know of the earlier ones. ``folders`` tells how often each has been merged."""
+class Written(NamedTuple):
+    """What one write stored, as counted while it ran, and how many earlier folders it took the place of."""
+
+    version: str
+    schema: T.StructType
+    n_rows: int
+    n_nulls: dict[str, int]
+    n_folders: int
+    n_replaced_folders: int
+    read: Callable[[], DataFrame]
+
 
-    folders: dict[str, int]
+class _State(NamedTuple):
+    folders: list[str]
     schema: T.StructType
     token: str | None
 
 
 class BatchTable:
-    """A table whose current rows are exactly those in the folders that its last commit names.
+    """A table whose current rows are exactly those in the folders that its record names.
 
     A batch replaces the whole table, appends to it, or replaces all earlier rows that share a ``key`` with it, by
     rewriting just the folders that hold such rows. ``spread_by`` names columns that vary within a key, for tables
     in which one key can own many rows. With ``time``, a column that the key determines, there is a folder per month.
+    Each write counts its rows, and their nulls in the ``watched`` columns.
 
-    A write returns the rows that it wrote, as read back. It may carry a ``token``: if that is the last one given,
-    the write does nothing, which makes a replayed micro-batch harmless. Rows that are ``by_month`` already, as those
-    read from such a table are, need no shuffle to keep the number of files down.
+    A write may carry a ``token``: if that is the last one given, it does nothing and returns ``None``, which makes a
+    replayed micro-batch harmless. Rows that are ``clustered`` by folder already need no shuffle to keep files few.
     """
 
     def __init__(
@@ -52,12 +62,15 @@ class BatchTable:
         key: Sequence[str] = (),
         spread_by: Sequence[str] = (),
         time: str | None = None,
+        watched: Sequence[str] = (),
     ):
         self.path = path
+        self._spark = spark
         self._folder = VersionedFolder(spark, path)
         self._key = list(key)
         self._spread_by = list(spread_by or key)
         self._time = time
+        self._watched = watched
 
     def exists(self) -> bool:
         return self.last_version() is not None
@@ -65,116 +78,181 @@ class BatchTable:
     def last_version(self) -> Version | None:
         return self._folder.newest()
 
-    def has_token(self, token: str) -> bool:
-        return self._state().token == token
+    def is_replay(self, token: str | None) -> bool:
+        """Whether the batch with this token is stored. If so, outside readers are sure to find it from now on."""
+        if not token or token != self._state().token:
+            return False
+        self._folder.repair()
+        return True
 
     def folders(self) -> list[str]:
         """Where the current rows are, relative to the table's path."""
-        return list(self._state().folders)
+        return self._state().folders
+
+    def columns(self) -> list[str]:
+        return self._state().schema.names
 
     def read(self, months: tuple[date, date] | None = None) -> DataFrame:
         """The current rows. Given ``months``, only those from the first date's month to the last's, and the undated."""
-        folders, schema, _ = self._state()
-        if not schema:
+        state = self._state()
+        if not state.schema:
             raise InputError(f"there is no table at {self.path}")
-        if months:
-            first, last = (day.year * 100 + day.month for day in months)
-            folders = [folder for folder in folders if _month(folder) == _UNDATED or first <= _month(folder) <= last]
-        return self._folder.read(list(folders), schema)
-
-    def replace(self, rows: DataFrame, by_month: bool = False) -> DataFrame:
-        version, folders = self._store(rows, "full", by_month)
-        self._commit(version, _State(dict.fromkeys(folders, 1), rows.schema, self._state().token))
-        return self._folder.read(folders, rows.schema)
+        if not months:
+            return self._folder.read(state.folders, state.schema)
+        in_range = F.col(_MONTH).between(*(day.year * 100 + day.month for day in months))
+        return self._scan(state).where(in_range | (F.col(_MONTH) == _UNDATED)).drop(VERSION, _MONTH)
+
+    def cluster(self, rows: DataFrame) -> DataFrame:
+        """Bring the rows of each folder together. Those of a large one are shared among several tasks."""
+        partitioning = self._partitioning()
+        if not partitioning:
+            return rows
+        return rows.withColumns(partitioning).hint("rebalance", *partitioning).drop(*partitioning)
+
+    def replace(self, rows: DataFrame, clustered: bool = False) -> Written:
+        state = self._state()
+        return self._write(rows, state._replace(schema=T.StructType()), state.folders, clustered)
 
-    def append(self, rows: DataFrame, token: str | None = None) -> DataFrame:
-        return self._add(rows, None, token, by_month=False)
+    def append(self, rows: DataFrame, token: str | None = None, clustered: bool = False) -> Written | None:
+        return None if self.is_replay(token) else self._write(rows, self._admit(rows, token), (), clustered)
 
     def upsert(
-        self, rows: DataFrame, emptied: DataFrame | None = None, token: str | None = None, by_month: bool = False
-    ) -> DataFrame:
+        self, rows: DataFrame, emptied: DataFrame | None = None, token: str | None = None, clustered: bool = False
+    ) -> Written | None:
         """Replace the stored rows of every key in ``rows`` or in ``emptied``, a table of keys alone."""
         if not self._key:
             raise ValueError(f"{self.path} was opened without a key")
-        return self._add(rows, rows.select(self._key).limit(0) if emptied is None else emptied, token, by_month)
+        return None if self.is_replay(token) else self._merge(rows, emptied, self._admit(rows, token), clustered)
 
     def compact(self) -> None:
-        """Merge the folders of each month that has more than one."""
+        """Merge the folders of each partition that has more than one."""
         state = self._state()
-        per_month = Counter(map(_month, state.folders))
-        if scattered := [folder for folder in state.folders if per_month[_month(folder)] > 1]:
-            self._commit(*self._rewrite(state, scattered, self._folder.read(scattered, state.schema), merges=1))
+        sizes = Counter(map(_partition_of, state.folders))
+        if scattered := [folder for folder in state.folders if sizes[_partition_of(folder)] > 1]:
+            self._write(self._folder.read(scattered, state.schema), state, scattered, clustered=False)
 
     def obsolete_paths(self) -> list[str]:
-        """Folders that no read needs any more, for a retention job to clear. The library itself keeps them."""
-        newest, needed = self.last_version(), {folder.partition("/")[0] for folder in self.folders()}
-        earlier = [version for version in self._folder.started() if newest and version.number < newest.number]
-        return [version.path for version in earlier if version.folder not in needed]
+        """The folders that hold no current row: whole versions, and the replaced partitions of the others."""
+        newest, current = self.last_version(), set(self.folders())
+        needed, obsolete = {folder.partition("/")[0] for folder in current}, []
+        for version in self._folder.started():
+            if version.folder in needed:
+                parts = filesystem.children(self._spark, version.path, f"{{{_MONTH},{_KEY}}}=*")
+                obsolete += [f"{version.path}/{part}" for part in parts if f"{version.folder}/{part}" not in current]
+            elif newest and version.number < newest.number:
+                obsolete.append(version.path)
+        return obsolete
+
+    def free(self) -> None:
+        """Remove what this process wrote to the :meth:`obsolete_paths`. A read begun before it was replaced fails."""
+        retention.free_own(self._spark, self.obsolete_paths())
+
+    def _partitioning(self) -> dict[str, Column]:
+        """The partition column, if there is one."""
+        if not self._time:
+            return {}
+        return {_MONTH: F.coalesce(F.year(col(self._time)) * 100 + F.month(col(self._time)), F.lit(_UNDATED))}
+
+    def _is_laid_out(self, state: _State) -> bool:
+        return all(f"/{name}=" in folder for name in self._partitioning() for folder in state.folders)
 
-    def _add(self, rows: DataFrame, emptied: DataFrame | None, token: str | None, by_month: bool) -> DataFrame:
+    def _admit(self, rows: DataFrame, token: str | None) -> _State:
+        """The state to add a batch to. A table that another job has partitioned otherwise is first rewritten, once."""
         state = self._state()
-        if token and token == state.token:
-            return self._folder.read([], rows.schema)
         # A batch may add columns. One that changed a column's type would leave the table unreadable.
         stored = {field.name: field.dataType.simpleString() for field in state.schema}
         if changed := [name for name, kind in rows.dtypes if stored.get(name, kind) != kind]:
             raise InputError(f"{self.path} holds other types in columns: {', '.join(changed)}")
-
-        version, folders = self._store(rows, "batch", by_month)
-        written = self._folder.read(folders, rows.schema)
-        if emptied is not None and state.folders:
-            version, state = self._remove_keys(state, written, emptied, folders) or (version, state)
-        schema = merge_schemas(state.schema, rows.schema)
-        state = _State(state.folders | dict.fromkeys(folders, 0), schema, token or state.token)
-        peers = Counter((_month(folder), merges) for folder, merges in state.folders.items())
-        if crowded := [name for name, merges in state.folders.items() if peers[_month(name), merges] >= MERGE_FOLDERS]:
-            version, state = self._rewrite(state, crowded, self._folder.read(crowded, schema), merges=1)
-        self._commit(version, state)
-        return written
-
-    def _remove_keys(
-        self, state: _State, written: DataFrame, emptied: DataFrame, new_folders: Sequence[str]
-    ) -> tuple[Version, _State] | None:
-        """Rewrite the folders that hold a written or emptied key. A written key can lie only in the months written."""
-        months = set(map(_month, new_folders if emptied.isEmpty() else state.folders))
-        stored = self._folder.read([folder for folder in state.folders if _month(folder) in months], state.schema)
-        keys = measure(written.select(self._key).union(emptied).distinct().withColumn("_replaced", F.lit(True)))
-        placed = stored.withColumn("_folder", F.regexp_extract("_metadata.file_path", f".*/({VERSION}=.*)/", 1))
-        hits = lookup_join(placed, keys, self._key, self._spread_by).where("_replaced")
-        stale = [row[0] for row in hits.select("_folder").distinct().collect()]
-        if not stale:
-            return None
+        if not self._is_laid_out(state):
+            self.replace(self.read())
+            state = self._state()
+        return state._replace(token=token or state.token)
+
+    def _merge(self, rows: DataFrame, emptied: DataFrame | None, state: _State, clustered: bool) -> Written:
+        """Write the rows with what is left of the folders that hold their keys, which lie in the rows' own months."""
+        if not state.folders:
+            return self._write(rows, state, (), clustered)
+        rows, stored = materialize(rows), self._scan(state)
+        named = rows.select(self._key) if emptied is None else rows.select(self._key).union(emptied)
+        keys = measure(named.distinct().withColumn("_replaced", F.lit(True)))
+        if self._time and emptied is None:
+            months = rows.select(self._partitioning()[_MONTH]).distinct().collect()
+            stored = stored.where(F.col(_MONTH).isin([month for (month,) in months]))
+
+        places = (F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in (VERSION, *self._partitioning()))
+        hits = lookup_join(stored, keys, self._key, self._spread_by).where("_replaced")
+        stale = [folder for (folder,) in hits.select(F.concat_ws("/", *places)).distinct().collect()]
         marked = lookup_join(self._folder.read(stale, state.schema), keys, self._key, self._spread_by)
-        return self._rewrite(state, stale, marked.where(F.col("_replaced").isNull()).drop("_replaced"), merges=0)
+        kept = marked.where(F.col("_replaced").isNull()).drop("_replaced")
+        return self._write(kept.unionByName(rows, allowMissingColumns=True), state, stale, clustered=False)
+
+    def _write(
+        self, rows: DataFrame, state: _State, stale: Collection[str], clustered: bool, overwrite: bool = False
+    ) -> Written:
+        """Store the rows in place of the ``stale`` folders and, with ``overwrite``, of the partitions they fall in."""
+        version, observation, partitioning = self._folder.start("batch"), Observation(), self._partitioning()
+        nulls = [F.count_if(col(name).isNull()).alias(name) for name in self._watched if name in rows.columns]
+        observed = (rows if clustered else self.cluster(rows)).observe(observation, F.count("*").alias(_ROWS), *nulls)
+        observed.withColumns(partitioning).write.partitionBy(list(partitioning)).parquet(version.path)
+
+        added = self._added_folders(version)
+        overwritten = set(map(_partition_of, added if overwrite else ()))
+        kept = sorted(folder for folder in set(state.folders) - set(stale) if _partition_of(folder) not in overwritten)
+        schema = merge_schemas(state.schema, rows.schema)
+        self._folder.commit(version, kept + added, token=state.token, schema=schema.jsonValue())
+        counts, read = observation.get, partial(self._folder.read, added, rows.schema)
+        n_rows, n_replaced = counts.pop(_ROWS), len(state.folders) - len(kept)
+        return Written(version.name, rows.schema, n_rows, counts, len(added), n_replaced, read)
+
+    def _added_folders(self, version: Version) -> list[str]:
+        """The folders of a version just written. Their files are noted as this process's own."""
+        depth, folders = len(self._partitioning()), set()
+        for entry in filesystem.find_files(self._spark, version.path, "*/" * depth + "part-*"):
+            *parts, name = entry.path.split("/")[-2 - depth :]
+            folders.add("/".join(parts))
+            retention.note_written("/".join([self.path, *parts]), name)
+        retention.note_written(version.path, "_SUCCESS", MARKER)
+        return sorted(folders)
+
+    def _scan(self, state: _State) -> DataFrame:
+        """The current rows with ``table_version`` and the partition column, by which Spark prunes the folders."""
+        nothing = self._folder.read([], state.schema).withColumns({VERSION: F.lit("")} | self._partitioning())
+        reader = self._spark.read.schema(nothing.schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in state.folders)) if state.folders else nothing
 
-    def _rewrite(self, state: _State, old: Sequence[str], rows: DataFrame, merges: int) -> tuple[Version, _State]:
-        version, folders = self._store(rows, "rewrite", by_month=True)
-        kept = {folder: count for folder, count in state.folders.items() if folder not in old}
-        return version, state._replace(folders=kept | dict.fromkeys(folders, max(map(state.folders.get, old)) + merges))
+    def _state(self) -> _State:
+        record = self._folder.record()
+        if not record:
+            return _State([], T.StructType(), None)
+        return _State(record["folders"], T.StructType.fromJson(record["schema"]), record["token"])
 
-    def _store(self, rows: DataFrame, label: str, by_month: bool) -> tuple[Version, list[str]]:
-        version = self._folder.start(label)
-        if not self._time:
-            rows.write.parquet(version.path)
-            return version, [version.folder]
-        time = col(self._time)
-        dated = rows.withColumn(_MONTH, F.coalesce(F.year(time) * 100 + F.month(time), F.lit(_UNDATED)))
-        (dated if by_month else dated.hint("rebalance", _MONTH)).write.partitionBy(_MONTH).parquet(version.path)
-        months = filesystem.children(rows.sparkSession, version.path, f"{_MONTH}=*")
-        return version, [f"{version.folder}/{month}" for month in months]
 
-    def _state(self) -> _State:
-        version = self.last_version()
-        if version is None:
-            return _State({}, T.StructType(), None)
-        facts = self._folder.facts(version)
-        folders = dict(zip(facts["folders"], facts["merges"], strict=True))
-        return _State(folders, T.StructType.fromJson(facts["schema"]), facts["token"])
+class PartitionedTable(BatchTable):
+    """A table with a folder for each value of a ``key`` that has many rows, such as a report's name.
+
+    An upsert overwrites the partitions of its keys, all in one step. It writes its own rows and reads none.
+    """
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The current rows of some keys. No file of another key is opened."""
+        state = self._state()
+        if not self._is_laid_out(state):
+            return semi_join(self.read(), keys, self._spread_by)
+        listed = ", ".join(f"'{digest}'" for digest in ["", *self._digests(keys)])
+        return self._scan(state).where(f"{_KEY} IN ({listed})").drop(VERSION, _KEY)
+
+    def _partitioning(self) -> dict[str, Column]:
+        """A folder is named by a digest, since a key need not be a valid name, and the files keep the key itself."""
+        return {_KEY: F.md5(F.to_json(F.struct(*map(col, self._key))))}
+
+    def _merge(self, rows: DataFrame, emptied: DataFrame | None, state: _State, clustered: bool) -> Written:
+        gone = set() if emptied is None else {f"{_KEY}={digest}" for digest in self._digests(emptied)}
+        stale = [folder for folder in state.folders if _partition_of(folder) in gone]
+        return self._write(rows, state, stale, clustered, overwrite=True)
 
-    def _commit(self, version: Version, state: _State) -> None:
-        folders, schema, token = state
-        self._folder.commit(version, list(folders), merges=[*folders.values()], token=token, schema=schema.jsonValue())
+    def _digests(self, keys: DataFrame) -> list[str]:
+        return [digest for (digest,) in keys.select(self._partitioning()[_KEY]).distinct().collect()]
 
 
-def _month(folder: str) -> int:
-    return int(folder.partition(f"/{_MONTH}=")[2] or _UNDATED)
+def _partition_of(folder: str) -> str:
+    return folder.partition("/")[2]

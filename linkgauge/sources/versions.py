@@ -1,11 +1,11 @@
 """All-or-nothing writes on a plain file system.
 
-Each write goes to a new numbered folder and counts only once a marker file stands in it. No data is ever
-overwritten or deleted, so a job can stop anywhere and a reader never sees half a write. One job at a time
-may write to a folder.
+Each write goes to a new numbered folder, and counts from the moment that the record ``_current.json`` beside the
+versions names it. No data is overwritten, so a job can stop anywhere and a reader never sees half a write. Any tool
+can read the recorded folders as ordinary Parquet or CSV, and finds just what this library does. One job at a time may
+write to a folder.
 
-The marker names all folders that are current after its write, and is copied to ``_current.json`` beside the
-versions. Any tool can read those folders as ordinary Parquet or CSV, and finds every row exactly once.
+A copy of the record marks each finished version. It stands in if a store without atomic renames loses the record.
 """
 
 from __future__ import annotations
@@ -48,31 +48,47 @@ class VersionedFolder:
     spark: SparkSession
     path: str
 
+    def record(self) -> dict[str, Any]:
+        """The last ``version``, the current ``folders`` and the facts committed with them; empty if there are none."""
+        if "version" in (recorded := self._recorded()):
+            return recorded
+        last = next(filter(self._is_marked, reversed(self.started())), None)
+        return {"version": last.folder} | self.facts(last) if last else {}
+
+    def repair(self) -> None:
+        """Write the record again if it was lost."""
+        if not self._recorded() and (record := self.record()):
+            filesystem.write_json(self.spark, f"{self.path}/{CURRENT}", record)
+
     def committed(self) -> list[Version]:
         """The finished versions, oldest first."""
-        return list(filter(self._is_committed, self.started()))
+        if not (newest := self.newest()):
+            return []
+        earlier = (version for version in self.started() if version.number < newest.number)
+        return [*filter(self._is_marked, earlier), newest]
 
     def newest(self) -> Version | None:
         """The last finished version, if there is one."""
-        return next(filter(self._is_committed, reversed(self.started())), None)
+        return self._version(record["version"]) if (record := self.record()) else None
 
     def started(self) -> list[Version]:
         """All versions, finished or not, from one listing."""
-        matches = map(FOLDER_NAME.fullmatch, filesystem.children(self.spark, self.path, f"{VERSION}=*"))
-        return [Version(int(match["number"]), match["label"], f"{self.path}/{match[0]}") for match in matches if match]
+        return list(filter(None, map(self._version, filesystem.children(self.spark, self.path, f"{VERSION}=*"))))
 
     def start(self, label: str) -> Version:
-        """The next folder to fill."""
-        number = max((version.number for version in self.started()), default=0) + 1
-        folder = f"{VERSION}={number:09d}_{label}"
-        if not FOLDER_NAME.fullmatch(folder):
+        """The next folder to fill. The versions are listed only if a stopped write has left its folder in the way."""
+
+        def after(last: Version | None) -> Version | None:
+            return self._version(f"{VERSION}={last.number + 1 if last else 1:09d}_{label}")
+
+        if not (version := after(self.newest())):
             raise ValueError(f"a label may hold only ASCII letters, digits, '_', '.' and '-', unlike {label!r}")
-        return Version(number, label, f"{self.path}/{folder}")
+        return after(self.started()[-1]) if filesystem.exists(self.spark, version.path) else version
 
     def commit(self, version: Version, folders: Sequence[str], **facts: Any) -> None:
         """Finish a version and make ``folders``, which are relative to this one, the current ones."""
         for path in (f"{version.path}/{MARKER}", f"{self.path}/{CURRENT}"):
-            filesystem.write_json(self.spark, path, {"folders": list(folders), **facts})
+            filesystem.write_json(self.spark, path, {"version": version.folder, "folders": list(folders), **facts})
 
     def facts(self, version: Version) -> dict[str, Any]:
         """What a finished version was committed with."""
@@ -89,7 +105,16 @@ class VersionedFolder:
         """One plain Parquet scan over folders that are relative to this one."""
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
-    def _is_committed(self, version: Version) -> bool:
+    def _recorded(self) -> dict[str, Any]:
+        path = f"{self.path}/{CURRENT}"
+        is_there = filesystem.is_folder(self.spark, self.path) and filesystem.exists(self.spark, path)
+        return filesystem.read_json(self.spark, path) if is_there else {}
+
+    def _version(self, folder: str) -> Version | None:
+        match = FOLDER_NAME.fullmatch(folder)
+        return match and Version(int(match["number"]), match["label"], f"{self.path}/{folder}")
+
+    def _is_marked(self, version: Version) -> bool:
         return filesystem.exists(self.spark, f"{version.path}/{MARKER}")
 
 

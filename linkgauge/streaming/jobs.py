@@ -20,8 +20,10 @@ from linkgauge.execution import scratch_scope
 from linkgauge.ml.model import RiskModel
 from linkgauge.operators.columns import pick
 from linkgauge.operators.enrichment import SiteDirectory
+from linkgauge.plans.incremental import Warehouse, load_reports
 from linkgauge.plans.label_tables import NodeLabels
 from linkgauge.plans.staging import StagingArea
+from linkgauge.plans.transform import SiteLists
 from linkgauge.schema import RISK_PREDICTION, RISK_PROBABILITY
 from linkgauge.sources.landing import scan_folder
 from linkgauge.sources.ledger import Ledger, open_pending, pending_reports
@@ -32,7 +34,7 @@ def stage_arriving_files(files: DataFrame, area: StagingArea, interval: str | No
     """Append the lines of each arriving report to the staging table. Unreadable ones are recorded and skipped."""
 
     def stage(batch: DataFrame, token: str) -> None:
-        area.lines.append(area.receive(batch, token).lines, token)
+        area.lines.append(area.receive(batch, token).lines, token, clustered=True)
 
     return _start(files, area.lines, stage, interval)
 
@@ -54,8 +56,28 @@ def stage_drop_folder(
             area.merge(open_pending(files, pending))
             ledger.commit(pending)
 
-    clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    return _start(clock, area.lines, stage, interval)
+    return _start(_clock(spark), area.lines, stage, interval)
+
+
+def load_drop_folder(
+    spark: SparkSession,
+    folder: str,
+    warehouse: Warehouse,
+    lists: SiteLists,
+    free: bool = False,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Take the reports of a real folder through to the model-ready table as they land or are corrected.
+
+    Each tick is an incremental load, against the lists as they are then. With ``free``, the rows that a correction
+    supersedes are removed at once if this stream wrote them.
+    """
+
+    def load(*_: object) -> None:
+        if load_reports(scan_folder(spark, folder), warehouse, lists).n_files and free:
+            warehouse.free()
+
+    return _start(_clock(spark), warehouse.ledger.table, load, interval)
 
 
 def enrich_arriving_lines(
@@ -91,6 +113,10 @@ def score_arriving_readings(
     return _start(readings, scores, score, interval)
 
 
+def _clock(spark: SparkSession) -> DataFrame:
+    return spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+
+
 def _start(
     stream: DataFrame, table: BatchTable, handle: Callable[[DataFrame, str], None], interval: str | None
 ) -> StreamingQuery:

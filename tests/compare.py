@@ -33,6 +33,12 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return sorted(map(tuple, frame.collect()), key=_sort_key)
 
 
+def rows_on_disk(folder: Path, columns: str) -> list[tuple]:
+    """The rows of every Parquet file below a folder, current or not."""
+    parts = [str(part) for part in folder.rglob("*.parquet")]
+    return duckdb.connect().read_parquet(parts, union_by_name=True, hive_partitioning=False).select(columns).fetchall()
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
     found, wanted = (
         rows_of(side) if isinstance(side, DataFrame) else sorted(map(tuple, side), key=_sort_key)

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from concurrent.futures import Future, ThreadPoolExecutor
 from unittest import mock
 
@@ -83,6 +84,20 @@ def tiny_ranges(monkeypatch):
     monkeypatch.setattr(ordering, "SAMPLES_PER_RANGE", 3)
 
 
+@pytest.fixture
+def count_jobs(spark):
+    """How many Spark jobs an action starts."""
+
+    def count(action) -> int:
+        group = uuid.uuid4().hex
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+        action()
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    return count
+
+
 @pytest.fixture
 def count_jvm_calls(spark):
     """How often an action calls into the JVM, leaving out the release of objects, which comes when it will."""

@@ -14,8 +14,9 @@ from linkgauge.execution import small_frame
 from linkgauge.ml.model import ModelStore, rank_features
 from linkgauge.ml.tuning import Candidate, run_trials
 from linkgauge.plans import training
-from linkgauge.plans.audit import check_prediction_files, check_saved_model
+from linkgauge.plans.audit import check_saved_model
 from linkgauge.plans.features import build_feature_table
+from linkgauge.plans.prediction_checks import check_prediction_files
 from linkgauge.plans.scoring import latest_readings, score_table, watchlist
 from linkgauge.schema import LABEL
 from linkgauge.sources.exports import read_csv, write_csv

@@ -78,7 +78,7 @@ def test_results_survive_tasks_that_die_half_way(spark, skewed, tmp_path, no_bro
         sizes = measure(rows.groupBy("site").count())
         joined = lookup_join(rows, sizes, ["site"], ["id"])
         places = ordering.ranked(joined, ["id"], "place", ["site"], n_rows=400)
-        return BatchTable(spark, f"{tmp_path}/{name}").replace(places)
+        return BatchTable(spark, f"{tmp_path}/{name}").replace(places).read()
 
     unreliable = skewed.mapInArrow(die_on_first_attempt, skewed.schema)
     assert measure(unreliable).n_bytes == measure(skewed).n_bytes

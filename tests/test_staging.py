@@ -16,6 +16,7 @@ from linkgauge.errors import InputError, QualityError
 from linkgauge.execution import small_frame
 from linkgauge.functions.names import extra_name
 from linkgauge.operators import quality
+from linkgauge.operators.extra_columns import promote_extra_columns
 from linkgauge.plans.master_refresh import read_sheets
 from linkgauge.plans.staging import StagingArea, check_folder, stage_folder
 from linkgauge.queries import files as queries
@@ -25,7 +26,7 @@ from linkgauge.sources import decoding, formats
 from linkgauge.sources import landing as landing_module
 from linkgauge.sources.landing import SIGNATURE, landed_files, manifest, scan_folder
 from linkgauge.sources.ledger import LEDGER_SCHEMA
-from linkgauge.sources.reports import check_headers, promote_extra_columns
+from linkgauge.sources.reports import check_headers
 from linkgauge.sources.tables import BatchTable
 from linkgauge.streaming.jobs import stage_drop_folder
 from tests import brute_force

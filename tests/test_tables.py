@@ -8,6 +8,7 @@ import math
 import shutil
 from datetime import date, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pytest
@@ -15,12 +16,13 @@ from pyspark.sql import functions as F
 
 from linkgauge.errors import InputError
 from linkgauge.execution import head_as_text, small_frame
-from linkgauge.sources import tables
+from linkgauge.sources import filesystem, retention
 from linkgauge.sources.exports import read_csv, write_csv
 from linkgauge.sources.ledger import LEDGER_SCHEMA, Ledger
 from linkgauge.sources.snapshots import Snapshots
-from linkgauge.sources.tables import BatchTable
-from tests.compare import assert_same_rows
+from linkgauge.sources.tables import BatchTable, PartitionedTable
+from linkgauge.sources.versions import read_current
+from tests.compare import assert_same_rows, rows_on_disk
 
 
 @pytest.fixture
@@ -44,9 +46,10 @@ def test_compaction_keeps_rows_and_deletes_nothing(spark, rows, tmp_path):
     table = BatchTable(spark, str(tmp_path), key=["name"])
     table.append(rows(("a", 1), ("b", 2)), token="first")
     table.upsert(rows(("a", 3)).withColumn("note", F.lit("new")))
+    table.append(rows(("c", 4)))
     table.compact()
     table.append(rows(("a", 1), ("b", 2)), token="first")
-    assert_same_rows(table.read(), [("a", 3, "new"), ("b", 2, None)])
+    assert_same_rows(table.read(), [("a", 3, "new"), ("b", 2, None), ("c", 4, None)])
     assert (len(table.folders()), len(table.obsolete_paths()), len(list(tmp_path.glob("table_version=*")))) == (1, 3, 4)
 
 
@@ -65,14 +68,72 @@ def test_any_parquet_reader_finds_the_current_rows_and_only_touched_months_are_r
     assert [folder.rpartition("=")[2] for folder in before - set(current)] == ["202603"]
 
 
-def test_appends_are_merged_in_tiers(spark, rows, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MERGE_FOLDERS", 3)
-    table, n_folders = BatchTable(spark, str(tmp_path)), []
-    for number in range(10):
-        table.append(rows(("a", number)))
-        n_folders.append(len(table.folders()))
-    assert n_folders == [1, 2, 1, 2, 3, 2, 3, 4, 3, 2]
-    assert_same_rows(table.read(), [("a", number) for number in range(10)])
+def test_an_append_writes_only_its_own_rows_and_lists_no_versions(spark, rows, tmp_path):
+    table = BatchTable(spark, str(tmp_path))
+    table.append(rows(("a", 0)))
+    with mock.patch.object(filesystem, "children", side_effect=AssertionError("listed")):
+        for number in range(1, 10):
+            assert table.append(rows(("a", number)), token=f"batch-{number}").n_rows == 1
+        assert_same_rows(table.read(), [("a", number) for number in range(10)])
+    assert_same_rows(rows_on_disk(tmp_path, "name, n"), table.read())
+
+
+def test_a_write_counts_its_rows_as_it_runs(spark, rows, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), ["name"], watched=["n", "absent"])
+    writes = [
+        table.replace(rows(("a", 1), ("a", None), (None, None))),
+        table.upsert(rows(("a", 2), ("b", 3))),
+        table.upsert(rows(), emptied=rows(("b", 0)).select("name")),
+        table.replace(rows(("a", 1)).where("false")),
+    ]
+    figures = [(done.n_rows, done.n_nulls, done.n_folders, done.n_replaced_folders) for done in writes]
+    assert figures == [(3, {"n": 2}, 2, 0), (2, {"n": 0}, 2, 1), (0, {"n": 0}, 0, 1), (0, {"n": 0}, 0, 2)]
+    assert table.read().isEmpty()
+
+
+def test_overwriting_partitions_touches_no_other_key(spark, rows, tmp_path):
+    odd_names = [None, "", "A", "a/../b %2F=*", "ñ" * 300]
+    table = PartitionedTable(spark, str(tmp_path), ["name"])
+    table.replace(rows(("a", 1), ("a", 2), ("kept", 3), *((name, 4) for name in odd_names)))
+    [part] = [part for part in tmp_path.rglob("*.parquet") if rows_on_disk(part.parent, "name") == [("kept",)]]
+    intact = part.read_bytes()
+    part.write_bytes(b"spoilt for the test")
+    table.upsert(rows(("a", 5), (None, 6)), emptied=rows(("", 0)).select("name"))
+    assert_same_rows(table.read_keys(rows(("a", 0), ("A", 0), ("", 0)).select("name")), [("a", 5), ("A", 4)])
+    part.write_bytes(intact)
+    expected = [("a", 5), (None, 6), ("kept", 3), *((name, 4) for name in odd_names[2:])]
+    assert_same_rows(read_current(spark, str(tmp_path)), expected)
+
+
+def test_a_table_written_without_partitions_gets_them_before_one_is_overwritten(spark, rows, tmp_path):
+    BatchTable(spark, str(tmp_path)).replace(rows(("a", 1), ("b", 2)))
+    table = PartitionedTable(spark, str(tmp_path), ["name"])
+    assert_same_rows(table.read_keys(rows(("b", 0)).select("name")), [("b", 2)])
+    table.upsert(rows(("a", 3)))
+    assert_same_rows(table.read(), [("a", 3), ("b", 2)])
+
+
+def test_freeing_removes_only_superseded_files_of_this_process(spark, rows, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), ["name"])
+    with mock.patch.dict(retention._own_files):
+        table.replace(rows(("earlier run", 0)))
+    table.replace(rows(("a", 1), ("b", 2)))
+    note = tmp_path / table.folders()[0] / "part-note.txt"
+    note.write_text("someone else's")
+    table.replace(rows(("a", 3), ("b", 4)))
+    table.upsert(rows(("a", 5)))
+    assert len(table.obsolete_paths()) == 3
+
+    with mock.patch.object(filesystem, "remove_files", wraps=filesystem.remove_files) as remove:
+        remove.side_effect = [mock.DEFAULT, RuntimeError("stopped")]
+        with pytest.raises(RuntimeError, match="stopped"):
+            table.free()
+    assert_same_rows(read_current(spark, str(tmp_path)), [("a", 5), ("b", 4)])
+    for _ in range(2):
+        table.free()
+        assert_same_rows(rows_on_disk(tmp_path, "name, n"), [("earlier run", 0), ("a", 5), ("b", 4)])
+    assert note.exists()
+    assert [Path(path).name[-7:] for path in table.obsolete_paths()] == ["1_batch", "2_batch"]
 
 
 def test_an_append_costs_as_many_calls_after_five_hundred_versions_as_after_five(
@@ -93,7 +154,7 @@ def test_an_append_costs_as_many_calls_after_five_hundred_versions_as_after_five
 
 def test_a_batch_may_not_change_a_type_unless_it_replaces_the_table(spark, rows, tmp_path):
     table = BatchTable(spark, str(tmp_path))
-    as_text = table.append(rows(("a", 1))).withColumn("n", F.lit("one"))
+    as_text = table.append(rows(("a", 1))).read().withColumn("n", F.lit("one"))
     with pytest.raises(InputError, match="columns: n"):
         table.append(as_text)
     table.replace(as_text)
@@ -111,16 +172,28 @@ def test_reading_some_months_never_opens_the_others(spark, tmp_path):
     assert_same_rows(table.read(months=(date(2025, 12, 9), date(2026, 1, 2))), [(times[n], 2) for n in (1, 2, 4)])
 
 
-def test_a_write_without_its_marker_never_shows(spark, rows, tmp_path):
-    table = BatchTable(spark, str(tmp_path), key=["name"])
+@pytest.mark.parametrize(("stop_at", "loses_record"), [("_COMMITTED", 0), ("_current.json", 0), ("_current.json", 1)])
+def test_a_stopped_commit_never_shows_and_its_replay_reaches_all_readers(spark, rows, tmp_path, stop_at, loses_record):
+    table, write_json = BatchTable(spark, str(tmp_path), key=["name"]), filesystem.write_json
     with pytest.raises(InputError):
         table.read()
     table.replace(rows(("a", 1)))
-    table.upsert(rows(("a", 2)), token="batch-1")
-    sorted(tmp_path.glob("*/_COMMITTED"))[-1].unlink()
-    assert_same_rows(table.read(), [("a", 1)])
-    table.upsert(rows(("a", 2)), token="batch-1")
-    assert_same_rows(table.read(), [("a", 2)])
+
+    def stopping(session, path, document):
+        if not path.endswith(stop_at):
+            return write_json(session, path, document)
+        if loses_record:
+            Path(path).unlink()
+        raise RuntimeError("stopped")
+
+    with mock.patch.object(filesystem, "write_json", stopping), pytest.raises(RuntimeError, match="stopped"):
+        table.append(rows(("a", 2)), token="batch-1")
+    if not loses_record:
+        for found in (table.read(), read_current(spark, str(tmp_path))):
+            assert_same_rows(found, [("a", 1)])
+    table.append(rows(("a", 2)), token="batch-1")
+    for found in (table.read(), read_current(spark, str(tmp_path))):
+        assert_same_rows(found, [("a", 1), ("a", 2)])
 
 
 def test_an_unfinished_publish_never_becomes_current(spark, rows, tmp_path):

@@ -18,7 +18,7 @@ from linkgauge.ml.model import ModelStore
 from linkgauge.operators.model_ready import settle_columns
 from linkgauge.plans.features import build_feature_table, derive_features, load_readings
 from linkgauge.plans.scoring import score_table
-from linkgauge.plans.staging import lines_table
+from linkgauge.plans.staging import lines_table, monthly_table
 from linkgauge.plans.training import fit_models, risk_model
 from linkgauge.queries import files, models, preparation, tables_sql, traffic
 from linkgauge.schema import LABEL
@@ -30,9 +30,8 @@ from tests.compare import assert_matches_sql, assert_same_rows, connect
 
 @pytest.fixture(scope="module")
 def results(run_together):
-    return run_together(
-        [traffic.publish_current_traffic, models.reports_to_risk_model, files.upsert_redelivered_reports]
-    )
+    loads = [traffic.publish_current_traffic, traffic.free_replaced_outputs, traffic.load_manifest]
+    return run_together([*loads, models.reports_to_risk_model, files.upsert_redelivered_reports])
 
 
 @pytest.fixture(scope="module")
@@ -54,6 +53,28 @@ def test_the_published_rows_are_those_of_a_full_reload(results, merged_database)
     assert_matches_sql(results[traffic.publish_current_traffic].result(), merged_database, "FROM current_rows")
 
 
+def test_freeing_leaves_one_copy_of_the_current_rows(results, merged_database):
+    expected = """
+        SELECT unnest(['enriched', 'model_ready']) AS table_name, source_file, count(*) AS n_rows,
+               count(DISTINCT line_no) AS n_lines,
+               count(*) FILTER (greatest(received_percent_utilization, transmit_percent_utilization) >= 0.7) AS n_events
+        FROM current_rows GROUP BY source_file"""
+    assert_matches_sql(results[traffic.free_replaced_outputs].result(), merged_database, expected)
+
+
+def test_the_manifest_of_a_load_counts_just_the_delivered_reports(results, merged_database):
+    delivered = "source_file IN (SELECT source_file FROM staged WHERE origin <> 'kept')"
+    expected = f"""
+        SELECT 'staging', count(*), NULL, count(DISTINCT source_file) FROM staged WHERE {delivered}
+        UNION ALL SELECT 'model_ready', count(*), count(*) - count(node_name), count(DISTINCT source_file)
+        FROM current_rows WHERE {delivered}"""
+    manifest = results[traffic.load_manifest].result()
+    loaded = manifest.where("job = 'load' AND table_name != 'enriched'")
+    figures = loaded.select("table_name", "n_rows", "n_unmatched", "n_folders")
+    assert_same_rows(figures, merged_database.sql(expected).fetchall())
+    assert_same_rows(manifest.groupBy("run_no", "job").count(), [(1, "start", 3), (2, "load", 3)])
+
+
 def test_the_latest_fifth_of_the_loaded_readings_is_scored_well(results, merged_database):
     expected = """
         WITH readings AS (
@@ -125,7 +146,8 @@ def test_scores_keep_their_readings_through_a_late_report_and_a_rerun(spark, fol
     assert (len(before), len(after)) == (20, 24)
     assert before.items() <= after.items()
     assert json.loads((tmp_path / "run/training/predictions/_current.json").read_text()) == {
-        "folders": ["table_version=000000002_csv"]
+        "version": "table_version=000000002_csv",
+        "folders": ["table_version=000000002_csv"],
     }
 
     readings = load_readings(spark, f"{tmp_path}/warehouse/model_ready")
@@ -145,8 +167,8 @@ def test_a_score_is_the_same_in_every_kind_of_table_and_in_any_company(spark, tm
     writers = {
         "parquet": lambda rows, path: rows.write.parquet(path),
         "csv": write_csv,
-        "loaded": lambda rows, path: lines_table(spark, path).replace(rows),
-        "transformed": lambda rows, path: lines_table(spark, path).replace(settle_columns(rows)),
+        "loaded": lambda rows, path: lines_table(spark, path).replace(rows.withColumn("source_file", F.lit("a.csv"))),
+        "transformed": lambda rows, path: monthly_table(spark, path).replace(settle_columns(rows)),
     }
 
     def scores(kind: str, with_odd_row: bool) -> list:
