@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkgauge.config import DECISION_THRESHOLD, RiskConfig
 from linkgauge.errors import InputError, QualityError
+from linkgauge.ml.classifiers import BUILDERS
 from linkgauge.ml.model import ModelStore
+from linkgauge.operators.thresholds import POLICIES
 from linkgauge.plans.audit import audit_run
 from linkgauge.plans.backtest import backtest
 from linkgauge.plans.features import load_readings
@@ -21,8 +23,18 @@ from linkgauge.plans.full_run import STAGES, load_and_train, run_stages
 from linkgauge.plans.incremental import Warehouse, load_folder
 from linkgauge.plans.label_tables import NodeLabels
 from linkgauge.plans.master_refresh import current_run_tag, refresh_master
-from linkgauge.plans.scoring import rescore_test_rows, score_table
-from linkgauge.plans.staging import StagingArea, check_folder, convert_lookups, lines_table, stage_folder
+from linkgauge.plans.monitoring import calibrate_predictions, write_capacity_plan, write_feature_skew
+from linkgauge.plans.prediction_checks import check_prediction_folder
+from linkgauge.plans.release import fit_candidate, hold_out_latest, release_at, release_by_policy
+from linkgauge.plans.scoring import rescore_test_rows, score_table, score_with_release
+from linkgauge.plans.staging import (
+    StagingArea,
+    check_folder,
+    convert_lookups,
+    lines_table,
+    stage_folder,
+    write_dictionary,
+)
 from linkgauge.plans.transform import SiteLists, transform_traffic
 from linkgauge.session import build_session
 from linkgauge.sources import filesystem
@@ -76,8 +88,21 @@ def _update_sites(spark: SparkSession, args: Arguments) -> None:
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
-    """Merge the batches that loads have left in a warehouse."""
+    """Merge the small folders that loads and streams have appended to the tables of an output folder."""
     Warehouse(spark, args.output).compact()
+    NodeLabels(spark, f"{args.output}/labels", _optional_config(spark, args)).table.compact()
+    BatchTable(spark, f"{args.output}/streamed_scores").compact()
+
+
+def _obsolete(spark: SparkSession, args: Arguments) -> None:
+    """Print the folders of traffic that reruns and corrections have superseded, one on each line. None is removed."""
+    for path in Warehouse(spark, args.output).obsolete_paths():
+        print(path)
+
+
+def _dictionary(spark: SparkSession, args: Arguments) -> None:
+    """Describe every column that the reports in a staging table have delivered."""
+    write_dictionary(spark, args.input, args.output)
 
 
 def _run(spark: SparkSession, args: Arguments) -> None:
@@ -96,7 +121,7 @@ def _load_and_train(spark: SparkSession, args: Arguments) -> None:
 def _backtest(spark: SparkSession, args: Arguments) -> None:
     """Replay monthly retraining and report each month's metrics."""
     config = read_config(spark, args.config)
-    backtest(load_readings(spark, config.input_path, config.roles), config)
+    backtest(load_readings(spark, config.input_path, config), config)
 
 
 def _audit(spark: SparkSession, args: Arguments) -> None:
@@ -104,6 +129,43 @@ def _audit(spark: SparkSession, args: Arguments) -> None:
     audit_run(spark, read_config(spark, args.config), args.only != "missing-values", args.only != "artifacts")
 
 
+def _check_predictions(spark: SparkSession, args: Arguments) -> None:
+    """Check every prediction file, and every subfolder of parts, in a folder."""
+    check_prediction_folder(spark, args.input, args.output)
+
+
+def _release(spark: SparkSession, args: Arguments) -> None:
+    """Check the run's saved model and publish it with a threshold, given or chosen by a policy on held-out rows."""
+    config = read_config(spark, args.config)
+    features = hold_out_latest(spark, config) if args.fit or args.policy else None
+    if args.fit:
+        fit_candidate(features, config, args.fit)
+    if args.policy:
+        release_by_policy(features, config, args.policy)
+    else:
+        release_at(spark, config, config.decision_threshold if args.threshold is None else args.threshold)
+
+
+def _score_release(spark: SparkSession, args: Arguments) -> None:
+    """Score a Parquet or CSV table of readings with the model and threshold of a release."""
+    score_with_release(spark, args.input, args.releases, args.output, args.number)
+
+
+def _calibrate(spark: SparkSession, args: Arguments) -> None:
+    """Learn each model's calibration from the validation rows of a Parquet prediction table, and apply it to all."""
+    calibrate_predictions(spark.read.parquet(args.input), args.output)
+
+
+def _forecast(spark: SparkSession, args: Arguments) -> None:
+    """Write the capacity plan of every link."""
+    write_capacity_plan(spark, read_config(spark, args.config))
+
+
+def _skew(spark: SparkSession, args: Arguments) -> None:
+    """Compare the features of a table of readings with those of the run's training rows, month by month."""
+    write_feature_skew(spark, read_config(spark, args.config), args.input)
+
+
 def _rescore(spark: SparkSession, args: Arguments) -> None:
     """Regenerate a run's prediction files from its saved model."""
     rescore_test_rows(spark, read_config(spark, args.config))
@@ -119,6 +181,12 @@ def _stream_stage(spark: SparkSession, args: Arguments) -> None:
     jobs.stage_drop_folder(spark, args.input, StagingArea(spark, args.output), args.interval).awaitTermination()
 
 
+def _stream_load(spark: SparkSession, args: Arguments) -> None:
+    """Load reports through to the model-ready table as they land in a drop folder or are corrected."""
+    warehouse, lists = Warehouse(spark, args.output), SiteLists(args.master, args.critical, args.recovered)
+    jobs.load_drop_folder(spark, args.input, warehouse, lists, args.free, args.interval).awaitTermination()
+
+
 def _stream_enrich(spark: SparkSession, args: Arguments) -> None:
     """Enrich lines as they arrive in an inbox of Parquet files, each batch against the master current at the time."""
     directory = partial(SiteLists(args.master, args.critical, args.recovered).directory, spark)
@@ -128,8 +196,7 @@ def _stream_enrich(spark: SparkSession, args: Arguments) -> None:
 
 def _stream_labels(spark: SparkSession, args: Arguments) -> None:
     """Keep node labels up to date as readings arrive in an inbox of Parquet files."""
-    config = read_config(spark, args.config) if args.config else RiskConfig()
-    labels = NodeLabels(spark, f"{args.output}/labels", config)
+    labels = NodeLabels(spark, f"{args.output}/labels", _optional_config(spark, args))
     jobs.label_arriving_readings(_inbox(spark, args), labels, args.interval).awaitTermination()
 
 
@@ -145,6 +212,10 @@ def _inbox(spark: SparkSession, args: Arguments) -> DataFrame:
     return watch_inbox(spark, args.input, spark.read.parquet(args.like).schema, args.files_per_batch)
 
 
+def _optional_config(spark: SparkSession, args: Arguments) -> RiskConfig:
+    return read_config(spark, args.config) if args.config else RiskConfig()
+
+
 def read_config(spark: SparkSession, path: str) -> RiskConfig:
     """A configuration from a YAML or JSON file on any file system that Spark can reach."""
     return RiskConfig.from_mapping(yaml.safe_load(filesystem.read_text(spark, path)))
@@ -172,21 +243,36 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("--all", action="store_true", help="load every file, whatever the ledger says")
     load.add_argument("--latest-only", action="store_true", help="load only the newest pending file")
     command("update-sites", _update_sites, ["output", "master", "critical"], ["recovered"])
-    command("compact", _compact, ["output"])
+    command("compact", _compact, ["output"], ["config"])
+    command("obsolete", _obsolete, ["output"])
+    command("dictionary", _dictionary, ["input", "output"])
     command("run", _run, ["config"]).add_argument("--mode", choices=[*STAGES, "all"], default="all")
     command("load-and-train", _load_and_train, ["config"])
     command("backtest", _backtest, ["config"])
     command("audit", _audit, ["config"]).add_argument("--only", choices=["artifacts", "missing-values"])
+    command("check-predictions", _check_predictions, ["input", "output"])
     command("rescore", _rescore, ["config"])
+    release = command("release", _release, ["config"])
+    release.add_argument("--fit", choices=list(BUILDERS), help="first fit this model without the held-out rows")
+    alerting = release.add_mutually_exclusive_group()
+    alerting.add_argument("--threshold", type=float, help="default: the configuration's")
+    alerting.add_argument("--policy", choices=POLICIES)
+    released = command("score-release", _score_release, ["input", "releases", "output"])
+    released.add_argument("--number", type=int, help="default: the current release")
+    command("calibrate", _calibrate, ["input", "output"])
+    command("forecast", _forecast, ["config"])
+    command("skew", _skew, ["config", "input"])
 
     staging = command("stream-stage", _stream_stage, ["input", "output"])
+    loading = command("stream-load", _stream_load, ["input", "output", "master", "critical"], ["recovered"])
+    loading.add_argument("--free", action="store_true", help="remove superseded rows that this stream wrote itself")
     enriching = command("stream-enrich", _stream_enrich, ["input", "output", "master", "critical"], ["recovered"])
     labelling = command("stream-labels", _stream_labels, ["input", "output"], ["config"])
     scoring = command("stream-scores", _stream_scores, ["input", "output", "models"])
     for stream in (enriching, labelling, scoring):
         stream.add_argument("--like", required=True, metavar="PATH", help="a Parquet table with the arrivals' schema")
         stream.add_argument("--files-per-batch", type=int)
-    for stream in (staging, enriching, labelling, scoring):
+    for stream in (staging, loading, enriching, labelling, scoring):
         stream.add_argument("--interval", help="keep running, e.g. '1 minute' (default: stop when caught up)")
     for scorer in (command("score", _score, ["input", "models", "output"]), scoring):
         scorer.add_argument("--threshold", type=float, default=DECISION_THRESHOLD)
