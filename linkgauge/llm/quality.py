@@ -72,6 +72,7 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3)
 
     A score depends on the whole ``text`` alone, however long, so equal texts tie. Null is the empty text, which the
     bias alone scores. Every row stays, no rows give no rows, and columns with the two names are replaced.
+    A text of some hundred thousand words has most of the hashed features, so its score says little; split such texts.
     """
     slope, offset = model.curve
     scored = docs.withColumn("score", 1 / (1 + F.exp(-slope * margins(docs.sparkSession, model) - offset)))

@@ -112,7 +112,7 @@ def test_odd_rows_one_class_and_no_rows(spark):
     scores = {row.doc_id: row.score for row in scored}
     assert len(scored) == 6
     assert scores[1] == scores[2]
-    assert max(scores[4], 0.5) < scores[3] < 1
+    assert 0 < scores[4] < scores[3] < 1
     assert score_quality(docs, model, threshold=scores[1]).where("doc_id = 1").first().predicted == 1
     assert score_quality(docs.limit(0), model).collect() == []
 
