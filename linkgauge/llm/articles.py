@@ -7,9 +7,10 @@ over all pages of the host, so a short article is not outweighed by a long adver
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
-from linkgauge.llm.markup import FURNITURE_MARK, HEADINGS, Block
+from linkgauge.llm.markup import FURNITURE_MARK, HEADINGS, MARKS, Block
 from linkgauge.llm.wrappers import LINK, PROSE, TEXT, Pattern, align, literal, resemblance
 
 # Text is part of the template if at least this many pages, and half of the host's, have it in the same slot.
@@ -20,6 +21,9 @@ DISCOUNT = 0.1
 LANDMARK_BONUS = 4
 # Text beside the heaviest container belongs to the article if it weighs this much of that.
 MIN_SIBLING_SHARE = 0.25
+# Elements whose text names what follows, and those that are one entry among others. Articles repeat both.
+CAPTIONS = HEADINGS - {"h1"} | {"caption", "dt", "summary", "th"}
+CELLS = frozenset(("dd", "li", "pre", "td"))
 
 
 class Weight(NamedTuple):
@@ -46,71 +50,99 @@ Weights = dict[Pattern, Weight | None]
 
 
 def weigh(wrapper: Pattern) -> Weights:
-    """The weight of every node of a wrapper, or ``None`` for furniture: what is named so, and lists of links."""
-    weights: Weights = {}
-
-    def page_share(node: Pattern) -> float:
-        own, whole = (sum(inner.n_chars for inner in top.walk()) / top.n_pages for top in (node, wrapper))
-        return own / max(whole, 1)
-
-    def visit(node: Pattern) -> None:
-        tag = _tag(node)
-        is_common = node.n_pages >= max(MIN_TEMPLATE_PAGES, wrapper.n_pages / 2)
-        template = node.literals if is_common else frozenset()
-        unlinked = (node.n_chars - node.link_chars) / node.n_pages
-        fixed = min(sum(length for _, length in template), unlinked)
-        amounts = [unlinked - fixed, fixed, 0.0, node.link_chars / node.n_pages]
-        has_headline, has_landmark = 2 * node.n_titles > node.n_pages, tag in ("article", "main") and not node.repeated
-        for child in node.children:
-            visit(child)
-            if part := weights[child]:
-                share = min(child.n_pages / node.n_pages, 1)
-                amounts = [amount + share * more for amount, more in zip(amounts, part, strict=False)]
-                has_headline, has_landmark = has_headline or part.has_headline, has_landmark or part.has_landmark
-        varying, fixed, in_records, linked = amounts
-        # A heading that never changes is the site's name.
-        has_headline = (has_headline or tag == "h1") and varying + linked > 0
-        if _is_record(node):
-            varying, in_records = 0.0, in_records + varying
+    """The weight of every node of a wrapper, or ``None`` for furniture: what is named so, and lists of links.
+
+    A name that is open to doubt does not count against a node that has most of the host's varying text, or that reads
+    as a section of an article.
+    """
+    nodes, weights, n_chars, prose = list(wrapper.walk())[::-1], {}, {}, {}
+    for node in nodes:
+        weights[node] = _own_weight(node, node.n_pages >= max(MIN_TEMPLATE_PAGES, wrapper.n_pages / 2))
+        n_chars[node] = node.n_chars + sum([n_chars[child] for child in node.children])
+        inner = [prose[child] for child in node.children if child.label[-1] != FURNITURE_MARK and not _is_record(child)]
+        prose[node] = weights[node].varying * node.n_pages + sum(inner)
+
+    def is_furniture(node: Pattern, weight: Weight) -> bool:
+        is_titled = weight.has_headline or weight.has_landmark
         # Pages are often wrapped whole in a form, or in an element named after the sidebar that it also holds.
-        is_named = node.label[-1] == FURNITURE_MARK
-        holds_page = is_named and (has_headline or has_landmark) and page_share(node) > (0.5 if has_headline else 0.9)
-        is_menu = linked > varying + fixed + in_records and tag not in (TEXT, LINK, "p", *HEADINGS)
-        is_furniture = (is_named and not holds_page) or (is_menu and not (has_headline or has_landmark))
-        weight = Weight(varying, fixed, in_records, linked, has_headline, has_landmark, template)
-        weights[node] = None if is_furniture else weight
-
-    visit(wrapper)
+        page_share = n_chars[node] / node.n_pages / max(n_chars[wrapper] / wrapper.n_pages, 1)
+        if node.label[-1] in MARKS and not (is_titled and page_share > (0.5 if weight.has_headline else 0.9)):
+            is_chapter = _is_chapter(node) and weight.varying > weight.fixed + weight.in_records + weight.linked
+            if node.label[-1] == FURNITURE_MARK or not (is_chapter or 2 * prose[node] > prose[wrapper]):
+                return True
+        is_menu = weight.linked > weight.varying + weight.fixed + weight.in_records
+        return is_menu and not is_titled and _tag(node) not in (TEXT, LINK, "p", *HEADINGS)
+
+    for node in nodes:
+        weight = _with_children(node, weights) if node.children else weights[node]
+        weights[node] = None if is_furniture(node, weight) else weight
     return weights
 
 
 def article_text(page: Pattern, blocks: list[Block], wrapper: Pattern, known: Weights) -> str:
-    """The article's blocks in page order, by a wrapper's weights. Parts that it lacks are weighed on the page."""
+    """The article's blocks in page order, by a wrapper's weights. Parts that it lacks are weighed on the page.
+
+    Text that all the host's pages have in the same slot is a notice, unless it is a caption or a cell of the article.
+    """
     counterparts = dict(_match(page, wrapper))
     weights = {} if all(node in counterparts for node in page.walk()) else weigh(page)
     weights |= {node: known[counterpart] for node, counterpart in counterparts.items()}
     slots = [(slot, weights[slot]) for slot in _article_slots(page, weights)]
     # If most of the article is fixed, the host's pages are copies of each other rather than filled-in templates.
     has_template = sum(weight.fixed - weight.varying for _, weight in slots) < 0
-    chosen = (
-        number
-        for slot, weight in slots
-        for number in slot.blocks
-        if not (has_template and weight.template and literal(blocks[number]) in weight.template)
-    )
+    chosen, fixed = [], {}
+    for slot, weight in slots:
+        for number in slot.blocks:
+            if has_template and weight.template and literal(blocks[number]) in weight.template:
+                fixed[number] = slot
+            else:
+                chosen.append(number)
+    if fixed and chosen:
+        first, last = min(chosen), max(chosen)
+        holders = {child: _tag(node) for node in page.walk() for child in node.children if child.blocks}
+        for number, slot in fixed.items():
+            if (holders[slot] in CAPTIONS and number < last) or (holders[slot] in CELLS and first < number < last):
+                chosen.append(number)
     return " ".join(blocks[number].text for number in sorted(chosen))
 
 
+def _own_weight(node: Pattern, is_common: bool) -> Weight:
+    template = node.literals if is_common else frozenset()
+    unlinked = (node.n_chars - node.link_chars) / node.n_pages
+    fixed = min(sum([length for _, length in template]), unlinked)
+    varying, linked = unlinked - fixed, node.link_chars / node.n_pages
+    has_headline = 2 * node.n_titles > node.n_pages and varying + linked > 0
+    has_landmark = _tag(node) in ("article", "main") and not node.repeated
+    return Weight(varying, fixed, 0.0, linked, has_headline, has_landmark, template)
+
+
+def _with_children(node: Pattern, weights: Weights) -> Weight:
+    *amounts, has_headline, has_landmark, template = weights[node]
+    for child in node.children:
+        if part := weights[child]:
+            share = min(child.n_pages / node.n_pages, 1)
+            amounts = [amount + share * more for amount, more in zip(amounts, part, strict=False)]
+            has_headline, has_landmark = has_headline or part.has_headline, has_landmark or part.has_landmark
+    varying, fixed, in_records, linked = amounts
+    # A heading that never changes is the site's name.
+    has_headline = (has_headline or _tag(node) == "h1") and varying + linked > 0
+    if _is_record(node):
+        varying, in_records = 0.0, in_records + varying
+    return Weight(varying, fixed, in_records, linked, has_headline, has_landmark, template)
+
+
 def _tag(node: Pattern) -> str:
-    return node.label.partition(".")[0].rstrip(FURNITURE_MARK)
+    return node.label.partition(".")[0].rstrip(MARKS)
 
 
 def _is_record(node: Pattern) -> bool:
     """Whether a node is one of a list of self-contained entries, such as an author with a remark."""
+    if not (node.repeated and node.children):
+        return False
     tag = _tag(node)
     fields = [child for child in node.children if tag != "li" or _tag(child) not in ("ul", "ol", "pre", "br", LINK)]
     has_fields = tag in ("div", "li") and len(fields) > 1 and not _is_section(node)
-    return node.repeated and (has_fields or tag == "article")
+    return has_fields or tag == "article"
 
 
 def _is_section(node: Pattern) -> bool:
@@ -119,38 +151,50 @@ def _is_section(node: Pattern) -> bool:
     return plain or _tag(node.children[0]) in ("h1", "h2", "h3")
 
 
-def _match(node: Pattern, counterpart: Pattern) -> Iterator[tuple[Pattern, Pattern]]:
+def _is_chapter(node: Pattern) -> bool:
+    """Whether a node is a section with a heading and then unnamed prose."""
+    if _tag(node) != "section" or len(node.children) < 2:
+        return False
+    return _tag(node.children[0]) in HEADINGS and all(child.label in PROSE for child in node.children[1:])
+
+
+def _match(page: Pattern, wrapper: Pattern) -> Iterator[tuple[Pattern, Pattern]]:
     """Each node of a page with the node of the wrapper that matches it. In a repeated group the order is free."""
-    yield node, counterpart
-    for child, known in align(node.children, counterpart.children):
-        if child and not known:
-            in_groups = [other for other in counterpart.children if other.repeated and other.label == child.label]
-            known = max(in_groups, key=lambda other: resemblance(child, other), default=None)
-        if child and known:
-            yield from _match(child, known)
+    pending = [(page, wrapper)]
+    while pending:
+        node, counterpart = pending.pop()
+        yield node, counterpart
+        for child, known in align(node.children, counterpart.children) if node.children else ():
+            if child and not known:
+                in_groups = [other for other in counterpart.children if other.repeated and other.label == child.label]
+                known = max(in_groups, key=partial(resemblance, child), default=None)
+            if child and known:
+                pending.append((child, known))
 
 
 def _article_slots(node: Pattern, weights: Weights) -> Iterator[Pattern]:
     """Descend into the container with the best claim, until prose lies directly in the node."""
-    parts = [child for child in node.children if weights[child]]
-    containers = [child for child in parts if _tag(child) not in PROSE]
 
     def standing(child: Pattern) -> tuple[bool, bool, float]:
         return weights[child].has_headline and weights[child].has_landmark, _tag(child) == "main", weights[child].claim
 
-    main = max(containers, key=standing, default=None)
-    if not main or _tag(node) == "article" or _is_spread(parts, main, weights):
-        yield from _body_slots(node, weights)
-        return
-    weight = weights[main]
-    yield from _article_slots(main, weights)
-    for other in containers:
-        is_named = "." in other.label or other.label == "section"
-        is_alike = weights[other].prose >= MIN_SIBLING_SHARE * weight.prose and other.outline() == main.outline()
-        if other is not main and other.label == main.label and (is_alike or is_named and _is_section(other)):
-            yield from _body_slots(other, weights)
-    if not weight.has_headline:
-        yield from _lead_slots(node.children[: node.children.index(main)], weights)
+    while True:
+        parts = [child for child in node.children if weights[child]]
+        containers = [child for child in parts if _tag(child) not in PROSE]
+        main = max(containers, key=standing, default=None)
+        if not main or _tag(node) == "article" or _is_spread(parts, main, weights):
+            yield from _body_slots(node, weights)
+            return
+        weight = weights[main]
+        for other in containers:
+            is_named = "." in other.label or other.label == "section"
+            is_alike = weights[other].prose >= MIN_SIBLING_SHARE * weight.prose and other.outline() == main.outline()
+            is_twin = other.label == main.label and (is_alike or is_named and _is_section(other))
+            if other is not main and (is_twin or (_is_chapter(main) and _is_chapter(other))):
+                yield from _body_slots(other, weights)
+        if not weight.has_headline:
+            yield from _lead_slots(node.children[: node.children.index(main)], weights)
+        node = main
 
 
 def _is_spread(parts: list[Pattern], main: Pattern, weights: Weights) -> bool:
@@ -175,30 +219,39 @@ def _lead_slots(before: list[Pattern], weights: Weights) -> Iterator[Pattern]:
                 yield from _body_slots(node, weights)
 
 
-def _headline_slots(node: Pattern, weights: Weights) -> Iterator[Pattern]:
-    if _tag(node) == "h1" or node.n_titles:
-        yield from _body_slots(node, weights)
-    else:
-        for child in node.children:
-            yield from _headline_slots(child, weights)
+def _headline_slots(top: Pattern, weights: Weights) -> Iterator[Pattern]:
+    return (slot for headline in _headlines(top) for slot in _body_slots(headline, weights))
 
 
-def _body_slots(node: Pattern, weights: Weights) -> Iterator[Pattern]:
+def _headlines(top: Pattern) -> Iterator[Pattern]:
+    pending = [top]
+    while pending:
+        node = pending.pop()
+        if _tag(node) == "h1" or node.n_titles:
+            yield node
+        else:
+            pending += node.children
+
+
+def _body_slots(top: Pattern, weights: Weights) -> Iterator[Pattern]:
     """All slots in a node but for furniture and records. A list that a paragraph follows is the article's own.
 
     Of the article's header, only the headline is taken.
     """
-    if node.blocks:
-        yield node
-    paragraphs = [child for child in node.children if child.label == "p"]
-    for child in node.children:
-        weight = weights[child]
-        if not weight:
-            yield from _headline_slots(child, weights) if "header" in child.label else ()
-        elif weight.in_records <= weight.varying or weight.has_headline:
-            yield from _body_slots(child, weights)
-        elif _tag(child) in PROSE and _last_block([child]) < _last_block(paragraphs):
-            yield from (inner for inner in child.walk() if inner.blocks)
+    pending = [top]
+    while pending:
+        node = pending.pop()
+        if node.blocks:
+            yield node
+        paragraphs = [child for child in node.children if child.label == "p"]
+        for child in node.children:
+            weight = weights[child]
+            if not weight:
+                pending += _headlines(child) if "header" in child.label else ()
+            elif weight.in_records <= weight.varying or weight.has_headline:
+                pending.append(child)
+            elif _tag(child) in PROSE and _last_block([child]) < _last_block(paragraphs):
+                yield from (inner for inner in child.walk() if inner.blocks)
 
 
 def _last_block(nodes: list[Pattern]) -> int:

@@ -45,7 +45,8 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 
     Character references are decoded, white space is squeezed, and the blocks are joined by single spaces. A page
     that is null or has no article gives the empty text. One whose host has no wrapper, or that has no url, is its
-    own wrapper. Without ``wrappers`` they are inferred from these pages. Other columns are ignored.
+    own wrapper. Without ``wrappers`` they are inferred from these pages. A page may be of any length and depth, no rows
+    give no rows, and other columns are ignored.
     """
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers
     matched = lookup_join(_hosted(pages), wrappers, ["host"], ["page_id", "url"])

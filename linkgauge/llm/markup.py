@@ -36,8 +36,13 @@ FURNITURE_NAMES = re.compile(
     r"|copyright|disqus|foot|footer|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pager|pagination"
     r"|popup|promo|related|replies|reply|share|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])"
 )
-FURNITURE_MARK = "!"
-MAX_DEPTH = 100
+# Words that only say where such a thing is or what holds it. Any other word may change the name's meaning.
+LAYOUT_WORDS = frozenset(
+    "area articles bar block bottom box container inner item left links list main page panel posts reader right section"
+    " site slot top user wrap wrapper".split()
+)
+# One mark is for what surely is no article, such as ``cookie-bar``, and one for the likes of ``no-sidebar``.
+FURNITURE_MARK, DOUBT_MARK = MARKS = "!~"
 
 TAG = re.compile(
     rf"""<(?:({"|".join(UNSEEN)})(?=[\s>])[^>]*+(?<!/)>.*?(?:</\1[^>]*+>|\Z)"""
@@ -67,34 +72,33 @@ class Block(NamedTuple):
 def tokens(html: str) -> Iterator[str | Block | None]:
     """An element's label where it opens, ``None`` where it closes, and the blocks in between.
 
-    A label is the tag and the element's names without their digits, as in ``div.post``, with ``FURNITURE_MARK`` at
-    the end if the markup itself says that the element is no article. Elements below ``MAX_DEPTH`` only part blocks.
+    A label is the tag and the element's names without their digits, as in ``div.post``, with one of the ``MARKS`` at
+    the end if the markup says that the element is no article. Within code, names only colour the text.
     """
     fields, titled = TAG.split(html), TITLE.search(html)
     title = _plain(titled[1]) if titled else ""
     open_tags: list[str] = []
     n_open: dict[str, int] = {}
-    run, link_chars, in_link = [fields[0]], 0, False
+    run, link_chars, in_link, in_code = [fields[0]], 0, False, False
     for tag, attributes, text in zip([*fields[2::4], "/"], [*fields[3::4], ""], [*fields[4::4], ""], strict=True):
         closes = tag is not None and tag[0] == "/"
         name = (tag or "wbr")[closes:].lower()
         if name == "a":
             in_link = not closes and "href" in attributes.lower()
         if name not in IGNORED:
-            label = name if closes else _label(name, attributes)
-            if name not in INLINE or (n_open.get(name) if closes else label[-1] == FURNITURE_MARK or n_open.get(name)):
+            in_code = not closes if name == "code" else in_code and name in INLINE
+            label = name if closes else _label(name, attributes, in_code or n_open.get("pre", 0) > 0)
+            if name not in INLINE or (n_open.get(name) if closes else label[-1] in MARKS or n_open.get(name)):
                 if block := _plain("".join(run)):
                     yield Block(block, min(link_chars, len(block)), 2 * len(block) > len(title) and block in title)
                 run, link_chars = [], 0
                 for _ in range(_n_ended(name, closes, open_tags, n_open)):
                     n_open[open_tags.pop()] -= 1
-                    if len(open_tags) < MAX_DEPTH:
-                        yield None
+                    yield None
                 if name in BREAKS:
                     yield from (name, None)
                 elif not closes and not attributes.endswith("/"):
-                    if len(open_tags) < MAX_DEPTH:
-                        yield label
+                    yield label
                     open_tags.append(name)
                     n_open[name] = n_open.get(name, 0) + 1
         if text:
@@ -123,7 +127,7 @@ def _n_ended(name: str, closes: bool, open_tags: list[str], n_open: dict[str, in
     return count
 
 
-def _label(tag: str, attributes: str) -> str:
+def _label(tag: str, attributes: str, in_code: bool) -> str:
     if not attributes or not TELLING_ATTRIBUTE.search(attributes):
         return tag + FURNITURE_MARK if tag in FURNITURE else tag
     values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
@@ -132,4 +136,10 @@ def _label(tag: str, attributes: str) -> str:
     names = re.sub(r"(?<=[a-z])(?=[A-Z])", "-", spelled).lower()
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or INVISIBLE.search(values.get("style", ""))
     label = ".".join([tag, *sorted(set(re.sub(r"[^\w\s-]", "", re.sub(r"[-_]\d+|\d{3,}", "", names)).split()))])
-    return label + FURNITURE_MARK if hidden or tag in FURNITURE or FURNITURE_NAMES.search(names) else label
+    if hidden or tag in FURNITURE:
+        return label + FURNITURE_MARK
+    if in_code or not FURNITURE_NAMES.search(names):
+        return label
+    rests = (FURNITURE_NAMES.sub("", name) for name in names.split() if FURNITURE_NAMES.search(name))
+    is_sure = any(LAYOUT_WORDS.issuperset(re.findall("[a-z]+", rest)) for rest in rests)
+    return label + (FURNITURE_MARK if is_sure else DOUBT_MARK)

@@ -7,11 +7,13 @@ becomes a repeated group, and text stays a literal only while every page has it.
 
 from __future__ import annotations
 
+import itertools
 import json
 import zlib
 from collections import Counter
 from collections.abc import Hashable, Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import cache
 
 from linkgauge.llm.markup import BREAKS, HEADINGS, Block
 
@@ -20,6 +22,8 @@ PROSE = HEADINGS | BREAKS | {TEXT, LINK} | frozenset("p ul ol li dl dt dd blockq
 # Containers without a name are told apart by their place, unless this many siblings are built alike.
 MIN_UNNAMED_REPEATS = 4
 MAX_NODES = 2_000
+# What a match of equal labels is worth, however little the two nodes resemble each other.
+MATCH_BONUS = 0.1
 
 
 @dataclass(slots=True, eq=False)
@@ -27,7 +31,8 @@ class Pattern:
     """An element or text slot. ``joined`` puts it in the same repeated group as the sibling before it.
 
     The counts are over the ``n_pages`` that have it. ``literals`` holds the checksum and length of each text that is
-    in the slot on all of them. ``blocks`` numbers the slot's blocks, in the pattern of a single page.
+    in the slot on all of them. ``blocks`` numbers the slot's blocks, in the pattern of a single page. ``parts`` is a
+    hash of the children's outlines. Pages may nest to any depth, so patterns are walked with stacks.
     """
 
     label: str
@@ -41,6 +46,7 @@ class Pattern:
     n_titles: int = 0
     literals: frozenset[tuple[int, int]] = frozenset()
     blocks: list[int] = field(default_factory=list)
+    parts: int = 0
 
     def count_in(self, other: Pattern) -> None:
         self.n_pages += other.n_pages
@@ -58,17 +64,30 @@ class Pattern:
 
     def expression(self) -> str:
         """The regular expression over tokens, as in ``<ul>(<li>#link</>)+(<p>#text</>)?</>``."""
-        if self.label in (TEXT, LINK):
-            return self.label
         parts: list[str] = []
-        for child in self.children:
-            own = f"({child.expression()})?" if child.optional else child.expression()
-            parts.append(f"{parts.pop()[:-2]}{own})+" if child.joined else f"({own})+" if child.repeated else own)
-        return f"<{self.label}>{''.join(parts)}</>"
+        pending: list[Pattern | str] = [self]
+        while pending:
+            node = pending.pop()
+            if isinstance(node, str) or node.label in (TEXT, LINK):
+                parts.append(node if isinstance(node, str) else node.label)
+                continue
+            parts.append(f"<{node.label}>")
+            pending.append("</>")
+            goes_on = False
+            for child in reversed(node.children):
+                closes, opens = (child.repeated or child.joined) and not goes_on, child.repeated and not child.joined
+                pending += ")?" * child.optional + ")+" * closes, child, "(" * (opens + child.optional)
+                goes_on = child.joined
+        return "".join(parts)
+
+    def adopt(self, children: list[Pattern]) -> None:
+        """Make these the children, whose own are settled already."""
+        self.children = children
+        self.parts = hash(frozenset([child.outline() for child in children])) if children else 0
 
     def outline(self) -> Hashable:
         """What the element is built of, whatever the order and number."""
-        return self.label, frozenset(child.outline() for child in self.children)
+        return self.label, self.parts
 
 
 def page_pattern(stream: Iterable[str | Block | None]) -> tuple[Pattern, list[Block]]:
@@ -77,7 +96,7 @@ def page_pattern(stream: Iterable[str | Block | None]) -> tuple[Pattern, list[Bl
     for token in (*stream, None):
         if token is None:
             closed = path.pop()
-            closed.children = _fold_repeats(closed.children, [])
+            closed.adopt(_fold_repeats(closed.children, []))
         elif isinstance(token, str):
             path[-1].children.append(Pattern(token))
             path.append(path[-1].children[-1])
@@ -102,42 +121,53 @@ def literal(block: Block) -> tuple[int, int]:
 
 def generalize(wrapper: Pattern, sample: Pattern) -> Pattern:
     """Widen ``wrapper`` to match ``sample`` too, whose nodes it takes over."""
-    wrapper.count_in(sample)
-    wrapper.blocks += sample.blocks
-    wrapper.optional |= sample.optional
-    wrapper.repeated |= sample.repeated
-
-    pairs = align(wrapper.children, sample.children)
-    groups, before = [], [0, 0]
-    for place, pair in enumerate(pairs):
-        for side, node in enumerate(pair):
-            if node:
-                node.optional |= not pair[1 - side]
-                groups += [(before[side], place)] if node.joined else []
-                before[side] = place
-    merged = [generalize(ours, theirs) if ours and theirs else ours or theirs for ours, theirs in pairs]
-    wrapper.children = _fold_repeats(merged, groups)
+    pending, widened = [(wrapper, sample)], []
+    while pending:
+        ours, theirs = pending.pop()
+        ours.count_in(theirs)
+        ours.blocks += theirs.blocks
+        ours.optional |= theirs.optional
+        ours.repeated |= theirs.repeated
+        if not (ours.children or theirs.children):
+            continue
+
+        pairs = align(ours.children, theirs.children)
+        groups, before = [], [0, 0]
+        for place, pair in enumerate(pairs):
+            for side, node in enumerate(pair):
+                if node:
+                    node.optional |= not pair[1 - side]
+                    groups += [(before[side], place)] if node.joined else []
+                    before[side] = place
+        pending += filter(all, pairs)
+        widened.append((ours, [first or second for first, second in pairs], groups))
+    for node, children, groups in reversed(widened):
+        node.adopt(_fold_repeats(children, groups))
     return wrapper
 
 
 def align(ours: list[Pattern], theirs: list[Pattern]) -> list[tuple[Pattern | None, Pattern | None]]:
     """Both sequences in order, with nodes of equal label side by side so that those built most alike meet."""
     labels = [node.label for node in ours]
-    if labels == [node.label for node in theirs] and len(set(labels)) == len(labels):
-        return list(zip(ours, theirs, strict=True))
+    if labels == [node.label for node in theirs]:
+        if len(set(labels)) == len(labels) or [node.parts for node in ours] == [node.parts for node in theirs]:
+            return list(zip(ours, theirs, strict=True))
     places: dict[str, list[int]] = {}
     for place, node in enumerate(theirs):
         places.setdefault(node.label, []).append(place)
-    # Each chain is its score, its last match and the chain before that; the heaviest increasing one is the alignment.
-    chains = [(0.0, -1, -1, None)]
+    # A chain is its score, its last match negated, so that the earlier wins a tie, and the chain before that. The
+    # heaviest increasing one is the alignment. Entry n + 1 is the best chain so far that ends in their node n.
+    chains, inventory = [(0.0, 1, 1, None)] * (len(theirs) + 1), cache(_inventory)
     for row, node in enumerate(ours):
-        for column in places.get(node.label, ()):
-            best = max((chain for chain in chains if chain[1] < row and chain[2] < column), key=lambda chain: chain[0])
-            chains.append((best[0] + 0.1 + resemblance(node, theirs[column]), row, column, best))
+        if node.label in places:
+            before = list(itertools.accumulate(chains, max))
+            for column in places[node.label]:
+                score = before[column][0] + MATCH_BONUS + _shared_share(inventory(node), inventory(theirs[column]))
+                chains[column + 1] = max(chains[column + 1], (score, -row, -column, before[column]))
     pairs, our_end, their_end = [], len(ours), len(theirs)
-    chain = max(chains, key=lambda chain: chain[0])
+    chain = max(chains)
     while chain:
-        _, row, column, chain = chain
+        row, column, chain = -chain[1], -chain[2], chain[3]
         pairs += [(None, node) for node in reversed(theirs[column + 1 : their_end])]
         pairs += [(node, None) for node in reversed(ours[row + 1 : our_end])]
         pairs += [(ours[row], theirs[column])] if chain else []
@@ -147,9 +177,7 @@ def align(ours: list[Pattern], theirs: list[Pattern]) -> list[tuple[Pattern | No
 
 def resemblance(first: Pattern, second: Pattern) -> float:
     """The squared share that both have of the labels in or below two nodes, not counting those that may be absent."""
-    shared = set.intersection(*({node.label for node in side.walk()} for side in (first, second)))
-    required = {node.label for side in (first, second) for node in side.walk() if node.n_pages >= side.n_pages}
-    return (len(shared) / len(shared | required)) ** 2
+    return _shared_share(_inventory(first), _inventory(second))
 
 
 def trim(wrapper: Pattern) -> Pattern:
@@ -159,28 +187,42 @@ def trim(wrapper: Pattern) -> Pattern:
     """
     supports = sorted((node.n_pages for node in wrapper.walk() if 2 * node.n_pages < wrapper.n_pages), reverse=True)
     if len(supports) > MAX_NODES:
-        for node in wrapper.walk():
-            node.children = [child for child in node.children if child.n_pages > supports[MAX_NODES]]
+        for node in reversed(list(wrapper.walk())):
+            node.adopt([child for child in node.children if child.n_pages > supports[MAX_NODES]])
             for place, child in enumerate(node.children):
                 child.joined &= place > 0 and node.children[place - 1].repeated
     return wrapper
 
 
 def to_json(wrapper: Pattern) -> str:
+    """A flat list in which each node follows its children."""
+
     def fields(node: Pattern) -> list:
         flags = node.optional, node.repeated, node.joined
         counts = node.n_pages, node.n_chars, node.link_chars, node.n_titles
-        return [node.label, list(map(fields, node.children)), *flags, *counts, sorted(node.literals)]
+        return [node.label, len(node.children), *flags, *counts, sorted(node.literals)]
 
-    return json.dumps(fields(wrapper), separators=(",", ":"))
+    return json.dumps(list(map(fields, wrapper.walk()))[::-1], separators=(",", ":"))
 
 
 def from_json(text: str) -> Pattern:
-    def node(fields: list) -> Pattern:
-        label, children, *plain, literals = fields
-        return Pattern(label, list(map(node, children)), *plain, frozenset(map(tuple, literals)))
+    finished: list[Pattern] = []
+    for label, n_children, *plain, literals in json.loads(text):
+        node, first_child = Pattern(label, [], *plain, frozenset(map(tuple, literals))), len(finished) - n_children
+        node.adopt(finished[first_child:])
+        finished[first_child:] = [node]
+    return finished[0]
+
+
+def _inventory(top: Pattern) -> tuple[set[str], set[str]]:
+    """The labels in or below a node, and those of them that no page of it lacks."""
+    nodes = list(top.walk())
+    return {node.label for node in nodes}, {node.label for node in nodes if node.n_pages >= top.n_pages}
+
 
-    return node(json.loads(text))
+def _shared_share(ours: tuple[set[str], set[str]], theirs: tuple[set[str], set[str]]) -> float:
+    shared = ours[0] & theirs[0]
+    return (len(shared) / len(shared.union(ours[1], theirs[1]))) ** 2
 
 
 def _fold_repeats(nodes: list[Pattern], groups: list[tuple[int, int]]) -> list[Pattern]:

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 from functools import reduce
+from html import unescape
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from linkgauge.execution import small_frame
+from linkgauge.llm import queries
 from linkgauge.llm.extraction import extract_main_text, infer_wrappers
 from linkgauge.llm.markup import Block, tokens
-from linkgauge.llm.wrappers import MAX_NODES, generalize, page_pattern, trim
+from linkgauge.llm.wrappers import MATCH_BONUS, MAX_NODES, align, generalize, page_pattern, resemblance, trim
 from tests.compare import assert_same_rows
 from tests.llm.corpus import prose, with_clashes
 
@@ -118,6 +121,22 @@ def test_a_wrapper_matches_every_page_that_it_was_inferred_from(pages):
         assert re.fullmatch(expression, f"<page>{''.join(stream)}</>")
 
 
+siblings = st.lists(st.sampled_from(["<div><p>x", "<div><p>x<li>y", "<div><li>y", "<div>x", "<p>x"]), max_size=5)
+
+
+@settings(deadline=None)
+@given(siblings, siblings)
+def test_an_alignment_is_the_best_of_all(first, second):
+    def worth(pairs) -> float:
+        return sum(MATCH_BONUS + resemblance(a, b) for a, b in pairs if a and b and a.label == b.label)
+
+    ours, theirs = ([wrapper_of([html]).children[0] for html in side] for side in (first, second))
+    choices = (itertools.product(*(itertools.combinations(side, n) for side in (ours, theirs))) for n in range(6))
+    pairs = align(ours, theirs)
+    assert [[pair[side] for pair in pairs if pair[side]] for side in (0, 1)] == [ours, theirs]
+    assert worth(pairs) == pytest.approx(max(worth(zip(*both, strict=True)) for both in itertools.chain(*choices)))
+
+
 def test_an_overgrown_wrapper_keeps_what_its_pages_share():
     pages = [f"<p>text</p><div class={name}>{'<div>x' * 30}</div>" for name in sorted(set(prose(1, 90)))]
     assert sum(1 for _ in wrapper_of(pages).walk()) > MAX_NODES
@@ -143,6 +162,41 @@ def test_the_article_is_found_in_every_layout(spark, layout):
     assert_same_rows(extract_main_text(table).select("page_id", "text"), enumerate(text for _, text in pages))
 
 
+# Markup in an article that a name or a fixed text could pass off as furniture, and the text that it holds.
+LOOKALIKES = [
+    ("<div class='entry-content comments-open'><p>{0}</p><p>{1}</p></div>", "{0} {1}"),
+    ("<div class='content no-sidebar'><p>{0}</p><p>{1}</p></div><div class=gdpr-consent>{2}</div>", "{0} {1}"),
+    ("<p>{0}</p><section id=related-work><h2>Related work</h2><p>{2}</p></section>", "{0} Related work {2}"),
+    ("<p>{0}</p><pre><code>x = 1 <span class='token comment'># {2}</span></code></pre>", "{0} x = 1 # {2}"),
+    ("<h2>Ingredients</h2><p>{0}</p><p>Subscribe today</p><p>{1}</p><h3>Share</h3>", "Ingredients {0} {1}"),
+    ("<p>{0}</p><table><tr><th>Name<th>Kept<tr><td>{2}<td>yes</table><p>{1}</p>", "{0} Name Kept {2} yes {1}"),
+]
+
+
+def test_the_whole_article_stays_whatever_its_names_and_its_depth(spark):
+    rows, expected = [], []
+    for (case, (markup, text)), depth, seed in itertools.product(enumerate(LOOKALIKES), (0, 3_000), range(8)):
+        title, *parts = (" ".join(prose(4 * seed + n, size)) for n, size in enumerate((4, 60, 60, 10)))
+        body = f"<nav>MENU</nav><article><h1>{title}</h1>{markup.format(*parts)}</article><footer>FOOT</footer>"
+        rows.append((len(rows), f"https://site{case}-{depth}.example/", "<div>" * depth + body))
+        expected.append(f"{title} {text.format(*parts)}")
+    assert_same_rows(extract_main_text(small_frame(spark, rows, SCHEMA)).select("page_id", "text"), enumerate(expected))
+
+
+def test_a_thousand_unlike_siblings_are_aligned():
+    blocks = [f"<div><p class={name}>x</p></div>" for name in sorted(set(prose(1, 9_000)))[:1_001]]
+    wrapper = wrapper_of(["".join(blocks[:-1]), "".join(blocks[1:])])
+    assert [node.n_pages for node in wrapper.children] == [1, *[2] * 999, 1]
+
+
+def test_the_report_has_the_text_of_each_article_element(spark, data_dir, database):
+    expected = []
+    for page_id, url, html in database.sql("SELECT page_id, url, html FROM pages").fetchall():
+        text = " ".join(unescape(re.sub("<[^>]*>", " ", re.search("(?s)<article.*</article>", html)[0])).split())
+        expected.append((page_id, url, text, len(text)))
+    assert_same_rows(queries.page_texts(spark, data_dir), expected)
+
+
 def test_wrappers_do_not_depend_on_partitioning(spark):
     rows = [
         (seed, f"HTTP://me@{layout}.Example:80/{seed}", page(layout, seed)[0])
