@@ -6,9 +6,11 @@ retained only if its next-token distribution diverges enough from that of its lo
 scored in the longest retained suffix of what precedes it.
 
 A state shrinks the counts of its frequent next tokens towards its suffix's distribution, and shares the rest of its
-mass out as the suffix does. So a text's log probability is the root's plus a fixed gain for each n-gram in it. The
-commonest n-grams are broadcast and the others are joined. Bloom filters keep most n-grams that cannot match out of
-the shuffles; matches are decided by spelling, so neither a filter's size nor the broadcast's affects a score.
+mass out as the suffix does. So a text's log probability is the root's plus a fixed gain for each n-gram in it.
+
+An n-gram goes by a 64-bit key, and whatever is shuffled for every occurrence travels in packs. The commonest n-grams
+are broadcast. For the others a text asks the shard that holds them, so no request is for a hot key. Bloom filters keep
+most n-grams that cannot match out of the shuffles. Neither a filter's size nor the broadcast's affects a score.
 """
 
 from __future__ import annotations
@@ -28,23 +30,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkgauge.execution import scratch_scope
-from linkgauge.llm.arrays import GOLDEN, as_lists, places_within, scramble
-from linkgauge.llm.tasks import Columns, map_batches, store, sum_counts
+from linkgauge.llm.arrays import GOLDEN, as_lists, places_within, runs, scramble
+from linkgauge.llm.packs import PACKS, Packer, deliver, packer, unpack
+from linkgauge.llm.tasks import Columns, count_shards, map_batches, map_cogroups, map_groups, store
 
 # No word is empty, so the empty string can stand for the end of a text.
 END = ""
 # These bound what each worker holds. Whatever does not fit goes through a shuffle instead.
 BROADCAST_GRAMS = 500_000
-BROADCAST_KEY_BYTES = 100
 FILTER_CELLS = 2**22
+SHARD_GRAMS = 500_000
+
+SUMS = ("n_known", "log_counts", "gain")
+SUMS_DDL = "n_known long, log_counts double, gain double"
+
+
+class Grams(NamedTuple):
+    """The n-grams of one length that end at each token. A key is made of those of its ``contexts`` and ``suffixes``."""
+
+    keys: np.ndarray
+    contexts: np.ndarray
+    suffixes: np.ndarray
+    is_whole: np.ndarray
 
 
 class SuffixTreeModel(NamedTuple):
-    """An n-gram's ``key`` is its tokens joined by spaces.
+    """Tables by the ``key`` of an n-gram.
 
-    ``grams`` has all words and the longer n-grams that affect a score, with their ``count`` and the ``gain`` in log10
-    probability that each occurrence brings. ``levels`` has the contexts of each length and whether they are
-    ``retained``.
+    ``grams`` has all words and the longer n-grams that affect a score, with their ``count``, whether each ``is_word``,
+    and the ``gain`` in log10 probability that an occurrence brings. ``levels`` has the contexts of each length and
+    whether they are ``retained``.
     """
 
     grams: DataFrame
@@ -67,25 +82,31 @@ def fit_suffix_tree(
     as much as ``prior_weight`` occurrences. A context is retained if its count times its Kullback-Leibler divergence
     from its suffix is at least ``min_divergence`` nats for each probability that it stores.
     """
-    texts = docs.select("text")
+    texts, n_shards = docs.select("text"), count_shards(docs)
+
+    def count(length: int, at_least: int, possible: Broadcast | None) -> DataFrame:
+        sent = map_batches(texts, partial(_count, length=length, possible=possible, send=_sender(n_shards)), PACKS)
+        add_up = partial(_add_counts, at_least=at_least)
+        ddl = "key long, context long, suffix long, count long"
+        return store(map_groups(deliver(sent, n_shards), ["shard"], add_up, ddl))
+
     with scratch_scope(docs.sparkSession) as outside:
-        vocabulary = store(sum_counts(map_batches(texts, _count_words, "key string, count long"), "key"))
+        vocabulary = count(1, 1, None).select("key", "count")
         n_tokens, n_distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-        is_frequent = F.col("count") >= min_count
 
-        frequent = vocabulary.where(is_frequent)
+        frequent = vocabulary.where(F.col("count") >= min_count)
         shorter = frequent.withColumn("probability", (F.col("count") + 1) / (n_tokens + n_distinct + 1))
-        levels, gains = [], [vocabulary.withColumn("gain", F.lit(0.0))]
+        levels, gains = [], [vocabulary.withColumns({"gain": F.lit(0.0), "is_word": F.lit(True)})]
         for depth in range(1, max_depth + 1):
-            count = partial(_count_extensions, depth=depth, frequent=_bloom_filter(frequent))
-            counted = sum_counts(map_batches(texts, count, "key string, count long"), "key")
-            frequent = store(counted.where(is_frequent))
+            frequent = count(depth + 1, min_count, _bloom_filter(frequent))
             if frequent.isEmpty():
                 break
-            contexts, shorter = _grow(shorter, frequent, depth, prior_weight, min_divergence)
+            contexts, shorter = _grow(shorter, frequent, prior_weight, min_divergence)
             levels.append(outside(store, contexts.select("key", "retained")))
-            gains += [table.where("retained").select("key", "count", "gain") for table in (contexts, shorter)]
-        grams = reduce(DataFrame.union, gains).groupBy("key", "count").agg(F.sum("gain").alias("gain"))
+            for table in (contexts, shorter):
+                gains.append(table.where("retained").select("key", "count", "gain", F.lit(False)))
+        sums = F.sum("gain").alias("gain"), F.bool_or("is_word").alias("is_word")
+        grams = reduce(DataFrame.union, gains).groupBy("key", "count").agg(*sums)
         return SuffixTreeModel(outside(store, grams), n_tokens, n_distinct, tuple(levels))
 
 
@@ -94,23 +115,18 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
 
     ``score`` is the tree's, and ``base_score`` that of its root alone. A token is known if it occurred in training;
     all others share the place of one more word. Null is the empty text, which has just its end. A model of no rows
-    scores everything 0. Other columns are ignored.
+    scores everything 0, and no rows give no rows. A text may have any length. Other columns are ignored.
     """
-    is_word = ~F.col("key").contains(" ")
-    terms = {"n_known": is_word.cast("long"), "log_counts": F.when(is_word, F.log10(F.col("count") + 1)).otherwise(0.0)}
-    grams, sums = model.grams.withColumns(terms), (*terms, "gain")
     partial_scores = map_batches(
         docs.select(F.col("doc_id").cast("long"), "text"),
-        partial(_score, depth=len(model.levels), listed=_bloom_filter(grams), commonest=_commonest(grams)),
-        "doc_id long, n_tokens long, n_known long, log_counts double, gain double, rare array<string>",
+        partial(_score, depth=len(model.levels), listed=_bloom_filter(model.grams), commonest=_commonest(model.grams)),
+        f"doc_id long, n_tokens long, {SUMS_DDL}, rare array<long>",
     )
     # The row numbers are written before anything depends on them, so a retried task cannot change them.
     rows = store(partial_scores.withColumn("row", F.monotonically_increasing_id()))
-    known = rows.select("row", F.explode("rare").alias("key")).join(grams, "key")
-    rare = known.groupBy("row").agg(*(F.sum(name).alias(f"rare_{name}") for name in sums))
-    totals = rows.join(rare, "row", "left").withColumns(
-        {name: F.col(name) + F.zeroifnull(f"rare_{name}") for name in sums}
-    )
+    rare = _look_up(rows, model.grams, max(count_shards(docs), math.ceil(model.grams.count() / SHARD_GRAMS)))
+    joined = rows.join(rare.withColumnsRenamed({name: f"rare_{name}" for name in SUMS}), "row", "left")
+    totals = joined.withColumns({name: F.col(name) + F.zeroifnull(f"rare_{name}") for name in SUMS})
     base_score = F.col("log_counts") - F.col("n_tokens") * math.log10(model.n_tokens + model.n_distinct + 1)
     return totals.select(
         "doc_id", "n_tokens", "n_known", base_score.alias("base_score"), (base_score + F.col("gain")).alias("score")
@@ -118,7 +134,7 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
 
 
 def _grow(
-    shorter: DataFrame, frequent: DataFrame, depth: int, prior_weight: float, min_divergence: float
+    shorter: DataFrame, frequent: DataFrame, prior_weight: float, min_divergence: float
 ) -> tuple[DataFrame, DataFrame]:
     """The tested contexts of the frequent n-grams, and those n-grams with the ``probability`` of their last word.
 
@@ -127,8 +143,7 @@ def _grow(
     """
     suffixes = shorter.select(F.col("key").alias("suffix"), F.col("probability").alias("inherited"))
     prefixes = shorter.select(F.col("key").alias("context"), F.col("count").alias("seen"))
-    ends = {"suffix": F.substring_index("key", " ", -depth), "context": F.substring_index("key", " ", depth)}
-    linked = store(frequent.withColumns(ends).join(suffixes, "suffix").join(prefixes, "context").drop("suffix"))
+    linked = store(frequent.join(suffixes, "suffix").join(prefixes, "context").drop("suffix"))
 
     inherited, seen = F.col("inherited"), F.col("seen")
     smoothed = (F.col("count") + prior_weight * inherited) / (seen + prior_weight)
@@ -150,13 +165,21 @@ def _grow(
     return contexts.toDF("key", "count", "retained", "gain"), store(longer)
 
 
+def _look_up(rows: DataFrame, grams: DataFrame, n_shards: int) -> DataFrame:
+    """Each ``row``'s sums over its ``rare`` keys. Requests go to the key's shard, and answers to the row's."""
+    send = _sender(n_shards)
+    requests = deliver(map_batches(rows.select("row", "rare"), partial(_ask, send=send), PACKS), n_shards)
+    sharded = grams.withColumn("shard", F.pmod("key", F.lit(n_shards)))
+    answers = deliver(map_cogroups(requests, sharded, "shard", partial(_answer, send=send), PACKS), n_shards)
+    return store(map_groups(answers, ["shard"], _add_answers, f"row long, {SUMS_DDL}"))
+
+
 def _commonest(grams: DataFrame) -> Broadcast:
     """As many of the most frequent n-grams as a worker may hold."""
-    short = grams.where(F.octet_length("key") <= BROADCAST_KEY_BYTES)
-    tally = short.groupBy("count").agg(F.count("*").alias("n_grams")).toArrow().sort_by([("count", "descending")])
+    tally = grams.groupBy("count").agg(F.count("*").alias("n_grams")).toArrow().sort_by([("count", "descending")])
     left_out = tally["count"].to_numpy()[np.cumsum(tally["n_grams"].to_numpy()) > BROADCAST_GRAMS]
-    chosen = short.where(F.col("count") > int(left_out.max(initial=0))).drop("count")
-    return grams.sparkSession.sparkContext.broadcast(chosen.toArrow().combine_chunks())
+    chosen = grams.where(F.col("count") > int(left_out.max(initial=0)))
+    return grams.sparkSession.sparkContext.broadcast(_entries(chosen.toArrow()))
 
 
 def _bloom_filter(grams: DataFrame) -> Broadcast:
@@ -168,25 +191,26 @@ def _bloom_filter(grams: DataFrame) -> Broadcast:
     return grams.sparkSession.sparkContext.broadcast(cells)
 
 
-def _marks(hashes: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each hash's cell in a filter, and its three bits there."""
-    mixed = scramble(hashes).view(np.int64)
-    return (mixed >> 18) % n_cells, 1 << (mixed & 63) | 1 << (mixed >> 6 & 63) | 1 << (mixed >> 12 & 63)
+def _marks(keys: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's cell in a filter, and its three bits there."""
+    return (keys >> 18) % n_cells, 1 << (keys & 63) | 1 << (keys >> 6 & 63) | 1 << (keys >> 12 & 63)
 
 
 def _mark_keys(batch: pa.RecordBatch, n_cells: int) -> Columns:
-    tokens = pc.split_pattern(batch["key"], " ")
-    lengths = tokens.value_lengths().to_numpy()
-    following = (np.repeat(lengths, lengths) - 1 - places_within(lengths)).astype(np.uint64)
-    terms = _word_hashes(tokens.flatten()) * GOLDEN**following
-    return _marks(np.add.reduceat(terms, tokens.offsets.to_numpy()[:-1]), n_cells)
+    return _marks(batch["key"].to_numpy(), n_cells)
 
 
-def _may_hold(cells: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    places, bits = _marks(hashes, len(cells))
+def _may_hold(cells: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    places, bits = _marks(keys, len(cells))
     return cells[places] & bits == bits
 
 
+def _sender(n_shards: int) -> Packer:
+    """A packer that takes each record's shard from a hash."""
+    pack = packer(n_shards)
+    return lambda hashes, fields: pack(hashes % n_shards, fields)
+
+
 def _tokens(texts: pa.Array) -> pa.ListArray:
     """Each text's words and then ``END``, which is what splitting leaves after trailing white space."""
     padded = pc.binary_join_element_wise(pc.ascii_lower(texts.fill_null("")), END, " ")
@@ -199,46 +223,90 @@ def _word_hashes(tokens: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[words.indices.to_numpy()]
 
 
-def _gram_hashes(words: np.ndarray, length: int) -> np.ndarray:
-    """The hash of the n-gram that ends at each token, as :func:`_mark_keys` finds it from a key."""
-    return reduce(lambda hashes, _: np.roll(hashes, 1) * GOLDEN + words, range(length - 1), words)
+def _key_of(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    return scramble(contexts.view(np.uint64) * GOLDEN + suffixes.view(np.uint64)).view(np.int64)
+
 
+def _grams(texts: pa.ListArray, max_length: int) -> Iterator[Grams]:
+    """The n-grams of each length from 1. A word's context is the hash of its spelling, and it has no suffix."""
+    contexts, places = _word_hashes(texts.flatten()).view(np.int64), places_within(texts.value_lengths().to_numpy())
+    suffixes = np.zeros_like(contexts)
+    for n_before in range(max_length):
+        keys = _key_of(contexts, suffixes)
+        yield Grams(keys, contexts, suffixes, places >= n_before)
+        contexts, suffixes = np.roll(keys, 1), keys
 
-def _keys(tokens: pa.Array, ends: np.ndarray, length: int) -> pa.Array:
-    return pc.binary_join_element_wise(*(tokens.take(ends - back) for back in reversed(range(length))), " ")
 
+def _count(batch: pa.RecordBatch, length: int, possible: Broadcast | None, send: Packer) -> Columns:
+    """Count the n-grams of a length whose two ends may both be frequent."""
+    *_, grams = _grams(_tokens(batch["text"]), length)
+    has_ends = grams.is_whole
+    if possible:
+        has_suffix = _may_hold(possible.value, grams.suffixes)
+        has_ends = has_ends & has_suffix & np.roll(has_suffix, 1)
+    ends = np.flatnonzero(has_ends)
+    ends = ends[np.argsort(grams.keys[ends])]
+    starts, counts = runs(grams.keys[ends])
+    # Equal contexts compress to next to nothing where they lie side by side.
+    order = np.argsort(grams.contexts[ends[starts]])
+    firsts = ends[starts[order]]
+    return send(grams.keys[firsts], [grams.contexts[firsts], grams.suffixes[firsts], counts[order]])
 
-def _count_words(batch: pa.RecordBatch) -> Columns:
-    return _tokens(batch["text"]).flatten().value_counts().flatten()
 
+def _add_counts(packs: pa.Table, at_least: int) -> Columns:
+    contexts, suffixes, counts = unpack(packs)
+    keys = _key_of(contexts, suffixes)
+    order = np.argsort(keys)
+    starts, _ = runs(keys[order])
+    totals = np.add.reduceat(counts[order], starts)
+    firsts = order[starts[totals >= at_least]]
+    return keys[firsts], contexts[firsts], suffixes[firsts], totals[totals >= at_least]
 
-def _count_extensions(batch: pa.RecordBatch, depth: int, frequent: Broadcast) -> Columns:
-    """Count the n-grams of one word more than ``depth`` whose two ends may both be frequent."""
-    texts = _tokens(batch["text"])
-    tokens, places = texts.flatten(), places_within(texts.value_lengths().to_numpy())
-    possible = _may_hold(frequent.value, _gram_hashes(_word_hashes(tokens), depth))
-    ends = np.flatnonzero(possible & np.roll(possible, 1) & (places >= depth))
-    return _keys(tokens, ends, depth + 1).value_counts().flatten()
+
+def _entries(grams: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys, the count of each that is a word or else 0, and the gains."""
+    keys, counts, gains, is_word = (grams[name].to_numpy() for name in ("key", "count", "gain", "is_word"))
+    return keys, counts * is_word, gains
+
+
+def _find(wanted: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``wanted`` are among the keys, and the places of those."""
+    places = pc.index_in(wanted, pa.array(keys))
+    return places.is_valid().to_numpy(zero_copy_only=False), places.drop_null().to_numpy()
+
+
+def _sums(rows: np.ndarray, word_counts: np.ndarray, gains: np.ndarray, n_rows: int) -> Columns:
+    terms = word_counts > 0, np.log10(word_counts + 1), gains
+    n_known, *others = (np.bincount(rows, term, n_rows).astype(float) for term in terms)
+    return n_known.astype(np.int64), *others
 
 
 def _score(batch: pa.RecordBatch, depth: int, listed: Broadcast, commonest: Broadcast) -> Columns:
     """Each text's sums over the commonest n-grams, and the keys of the others that the model may list."""
-    texts, table = _tokens(batch["text"]), commonest.value
-    tokens, n_tokens = texts.flatten(), texts.value_lengths().to_numpy().astype(np.int64)
-    words, places = _word_hashes(tokens), places_within(n_tokens)
-    ends = {
-        length: np.flatnonzero(_may_hold(listed.value, _gram_hashes(words, length)) & (places >= length - 1))
-        for length in range(1, depth + 2)
-    }
-    keys = pa.chunked_array([_keys(tokens, own, length) for length, own in ends.items()])
-    rows = np.repeat(np.arange(len(texts)), n_tokens)[np.concatenate([*ends.values()])]
-    entries = pc.index_in(keys, table["key"]).fill_null(-1).to_numpy()
-    # An entry of -1 reads the 0 that is appended to each column.
-    n_known, log_counts, gain = (
-        np.bincount(rows, np.append(table[name].to_numpy(), 0.0)[entries], len(texts)).astype(float)
-        for name in ("n_known", "log_counts", "gain")
-    )
-    is_rare = entries < 0
-    rare = keys.filter(is_rare).combine_chunks().take(np.argsort(rows[is_rare], kind="stable"))
-    n_rare = np.bincount(rows[is_rare], minlength=len(texts))
-    return batch["doc_id"], n_tokens, n_known.astype(np.int64), log_counts, gain, as_lists(rare, n_rare)
+    texts, (common, word_counts, gains) = _tokens(batch["text"]), commonest.value
+    n_tokens, levels = texts.value_lengths().to_numpy().astype(np.int64), list(_grams(texts, depth + 1))
+    may_count = np.stack([grams.is_whole & _may_hold(listed.value, grams.keys) for grams in levels], axis=1)
+    keys = np.stack([grams.keys for grams in levels], axis=1)[may_count]
+    rows = np.repeat(np.repeat(np.arange(len(texts)), n_tokens), may_count.sum(axis=1))
+    is_common, places = _find(keys, common)
+    rare = as_lists(keys[~is_common], np.bincount(rows[~is_common], minlength=len(texts)))
+    return batch["doc_id"], n_tokens, *_sums(rows[is_common], word_counts[places], gains[places], len(texts)), rare
+
+
+def _ask(batch: pa.RecordBatch, send: Packer) -> Columns:
+    keys = batch["rare"].flatten().to_numpy()
+    return send(keys, [keys, np.repeat(batch["row"].to_numpy(), batch["rare"].value_lengths().to_numpy())])
+
+
+def _answer(requests: pa.Table, grams: pa.Table, send: Packer) -> Columns:
+    wanted, rows = unpack(requests) if len(requests) else np.empty((2, 0), np.int64)
+    keys, word_counts, gains = _entries(grams)
+    is_listed, places = _find(wanted, keys)
+    homes = scramble(rows[is_listed].view(np.uint64)).view(np.int64)
+    return send(homes, [rows[is_listed], word_counts[places], gains[places].view(np.int64)])
+
+
+def _add_answers(answers: pa.Table) -> Columns:
+    rows, word_counts, gains = unpack(answers)
+    distinct, numbers = np.unique(rows, return_inverse=True)
+    return distinct, *_sums(numbers, word_counts, gains.view(float), len(distinct))
