@@ -1,4 +1,8 @@
-"""From raw documents to a tokenised training mix, in five stages that each work on all the last one kept."""
+"""From raw documents to a tokenised training mix, in five stages that each work on all the last one kept.
+
+Every stage reads texts whole, however long they are, drops all columns but ``DOCUMENT_COLUMNS``, and gives no rows
+for no rows.
+"""
 
 from __future__ import annotations
 
@@ -18,19 +22,26 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose language is unclear, null and empty ones too, and set ``lang`` to the prediction.
 
-    The languages are learned from the documents' own labels, so without any label nothing is kept.
+    The languages are learned from the documents' own labels, so without any label nothing is kept. A tie between two
+    languages is unclear. Repeated rows stay.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
     return drop_rejected(docs, train_dictionaries(docs))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies, and one of repeated rows."""
+    """Keep the document with the smallest id of each group of exact and near copies, and one of repeated rows.
+
+    Null and empty texts have no shingles, so they are copies of nothing and stay. Other nulls pass through.
+    """
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks such as ``<EMAIL>``, and bring ``n_chars`` up to date. All rows stay."""
+    """Replace personal data by marks such as ``<EMAIL>``, and bring ``n_chars`` up to date.
+
+    All rows stay, repeated ones too. A null text stays null, with null ``n_chars``, and other nulls pass through.
+    """
     redacted = redact_personal_data(docs.select(*DOCUMENT_COLUMNS))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -38,7 +49,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """As many documents as came in, in training order and with tempered source shares.
 
-    A dominant source gives only part of its documents, and small sources repeat some of theirs.
+    A dominant source gives only part of its documents, and small sources repeat some of theirs. A null source is a
+    source like any other, equal deadlines go by source name, and repeated rows and null texts are documents.
     """
     return mix_sources(docs.select(*DOCUMENT_COLUMNS)).where("in_mix").orderBy("position").select(*DOCUMENT_COLUMNS)
 
