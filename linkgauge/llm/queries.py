@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from linkgauge.llm.embeddings import link_embeddings
 from linkgauge.llm.extraction import extract_main_text
-from linkgauge.llm.fingerprints import fingerprints, likeness
 from linkgauge.llm.language import identify_language, train_dictionaries
 from linkgauge.llm.language_model import fit_suffix_tree, score_texts
 from linkgauge.llm.mixing import mix_sources
 from linkgauge.llm.near_duplicates import near_duplicate_classes
-from linkgauge.llm.neighbours import with_previous_text
 from linkgauge.llm.passages import remove_repeated_passages
 from linkgauge.llm.personal_data import CERTAIN, find_personal_data
 from linkgauge.llm.quality import score_quality, train_quality_model
@@ -48,29 +46,6 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(_table(spark, data_dir, "documents").select("doc_id", "source", "n_chars"))
 
 
-def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's fingerprint, and how well it tells a half-rewritten text from an unrelated one.
-
-    The unrelated text is the next by descending id, and the rewritten one ends in its beginning.
-    """
-    paired = with_previous_text(_table(spark, data_dir, "documents")).withColumn("n_chars", F.length("text"))
-    half = F.floor(F.col("n_chars") / 2).cast("int")
-    edited = paired.withColumn(
-        "edited", F.concat(F.left("text", F.col("n_chars") - half), F.left("previous_text", half))
-    )
-    found = edited.withColumn("found", fingerprints(F.col("text"), F.col("edited"), F.col("previous_text")))
-    own, of_edited, of_next = (F.col("found")[index] for index in range(3))
-    return found.select(
-        "doc_id",
-        F.col("n_chars").cast("long"),
-        F.sha2("edited", 256).alias("edited_sha256"),
-        own.alias("fingerprint"),
-        of_edited.alias("edited_fingerprint"),
-        likeness(own, of_edited).alias("near_edited"),
-        likeness(own, of_next).alias("near_next"),
-    )
-
-
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links within its label at a cosine of 0.93, its component, and whether it is the one kept."""
     return link_embeddings(_table(spark, data_dir, "embeddings"))

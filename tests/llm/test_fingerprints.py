@@ -1,16 +1,12 @@
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from linkgauge.llm import queries
 from linkgauge.llm.fingerprints import TELLING_LEVEL, add_fingerprint, likeness, parse, phrase_names
-from linkgauge.llm.neighbours import with_previous_text
-from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, prose
 
 
@@ -53,20 +49,12 @@ def test_all_phrases_are_listed_so_a_short_passage_of_two_long_texts_is_found(sp
     assert found[3] == []
 
 
-def test_previous_texts_wrap_around_and_survive_odd_ids(spark):
-    rows = [(None, "n"), (-5, None), (3, "b"), (3, "a"), (70, "z")]
-    expected = [(None, "n", "z"), (-5, "", "n"), (3, "a", ""), (3, "b", "a"), (70, "z", "b")]
-    assert_same_rows(with_previous_text(documents(spark, rows)), expected)
-    assert_same_rows(with_previous_text(documents(spark, rows[-1:])), [(70, "z", "z")])
-    assert with_previous_text(documents(spark, [])).collect() == []
-
-
-def test_the_report_tells_an_edited_text_from_an_unrelated_one(spark, data_dir, database):
-    docs = database.sql("SELECT doc_id, coalesce(text, '') FROM documents ORDER BY doc_id DESC").fetchall()
-    expected = []
-    for (doc_id, text), (_, following) in zip(docs, docs[1:] + docs[:1], strict=True):
-        edited = text[: len(text) - len(text) // 2] + following[: len(text) // 2]
-        expected.append((doc_id, len(text), hashlib.sha256(edited.encode()).hexdigest()))
-    report = queries.document_fingerprints(spark, data_dir).collect()
-    assert_same_rows([row[:3] for row in report], expected)
-    assert np.mean([row.near_edited > row.near_next + 0.1 for row in report]) > 0.98
+def test_likeness_is_close_to_the_exact_jaccard_similarity_of_the_phrases(spark):
+    words = prose(5, 1_500)
+    texts = [" ".join(words[:kept] + prose(6, 1_500 - kept)) for kept in range(1_500, -1, -150)]
+    levels = (parse([text])[1][TELLING_LEVEL - 1 :] for text in texts)
+    phrases = [{name for names, _ in own for name in names.tolist()} for own in levels]
+    printed = add_fingerprint(documents(spark, enumerate(texts))).orderBy("doc_id")
+    found = printed.select(likeness(F.col("fingerprint"), F.lit(printed.first().fingerprint))).collect()
+    exact = [len(own & phrases[0]) / len(own | phrases[0]) for own in phrases]
+    assert [row[0] for row in found] == pytest.approx(exact, abs=0.2)

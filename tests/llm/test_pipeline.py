@@ -53,5 +53,19 @@ def test_stages_survive_tasks_that_die_half_way(spark):
     assert [row.round_trip for row in corpus_pipeline.tokenize(spark, unreliable, "").collect()] == [True] * 12
 
 
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[1:]])
+def test_each_later_stage_takes_null_empty_and_very_long_texts(spark, stage):
+    texts = [None, "", text_in("aa", 1, 60_000), text_in("bb", 2)]
+    rows = [(number, text, None, None, None) for number, text in enumerate(texts)]
+    result = stage(spark, with_clashes(small_frame(spark, rows, SCHEMA)), "").orderBy("doc_id").collect()
+    assert [row.doc_id for row in result] == [0, 1, 2, 3]
+    if stage is corpus_pipeline.tokenize:
+        assert [row.ids for row in result[:2]] == [None, []]
+        assert all(row.round_trip for row in result[1:])
+    else:
+        assert [tuple(row.asDict()) for row in result] == [corpus_pipeline.DOCUMENT_COLUMNS] * 4
+        assert [row.text for row in result] == texts
+
+
 def test_no_documents_give_no_rows(run):
     assert run([]).collect() == []
