@@ -17,10 +17,12 @@ import zstandard
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from linkgauge.llm.tasks import map_values, store
+from linkgauge.execution import measure
+from linkgauge.llm.tasks import map_values
+from linkgauge.operators.joins import fits_broadcast
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
+DRAW_GROUPS = 16
 MIN_MARGIN = 0.005
 LETTER = r"\p{L}"
 
@@ -39,23 +41,31 @@ PREDICTION = "lang_pred string, score double, rejected boolean"
 
 
 def train_dictionaries(
-    docs: DataFrame, sample_docs: int = 256, excerpt_chars: int | None = None, dictionary_bytes: int = 256 * 1024
+    docs: DataFrame,
+    sample_docs: int = 256,
+    excerpt_chars: int | None = None,
+    dictionary_bytes: int = 256 * 1024,
+    model_bytes: int = 64 * 1024**2,
 ) -> dict[str, bytes]:
     """A dictionary for each non-null ``lang``, from a sample of at most ``sample_docs`` of its distinct texts.
 
     The sample goes by a hash of the text, so it depends on neither ids, copies nor partitioning. Texts without a
     letter are not used. The sampled texts take turns to give a snippet, drawn by hash from anywhere in them, until
     they are used up or ``dictionary_bytes`` are filled. Given ``excerpt_chars``, no text gives more characters.
+    There may be any number of languages. They share ``model_bytes`` evenly if their dictionaries would exceed it.
     """
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
     drawn = usable.select(F.col("lang").cast("string"), F.xxhash64("text").alias("draw"), "text")
-    # Spark applies a bound of up to 1,000 on the row number in every task too, so few draws reach this shuffle.
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    placed = drawn.select("lang", "draw").distinct().withColumn("place", place)
-    chosen = store(placed.where(F.col("place") <= sample_docs))
-    if chosen.where(F.col("place") == 1).count() > MAX_LANGUAGES:
-        raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
-    sample = drawn.join(F.broadcast(chosen), ["lang", "draw"]).groupBy("lang", "place")
+    # The smallest draws are taken in two levels, so that no task gets all those of a common language.
+    chosen = drawn.select("lang", "draw", F.pmod("draw", F.lit(DRAW_GROUPS)).alias("group")).distinct()
+    for keys in (("lang", "group"), ("lang",)):
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy("draw"))
+        chosen = chosen.withColumn("place", place).where(F.col("place") <= sample_docs)
+    chosen = measure(chosen.drop("group"))
+    n_languages = chosen.frame.where(F.col("place") == 1).count()
+    dictionary_bytes = min(dictionary_bytes, model_bytes // max(n_languages, 1))
+    texts, draws = (drawn, F.broadcast(chosen.frame)) if fits_broadcast(chosen) else (drawn.distinct(), chosen.frame)
+    sample = texts.join(draws, ["lang", "draw"]).groupBy("lang", "place")
     # Even at four bytes a character and a space between snippets, every text has room for its first turn.
     width = max(min(excerpt_chars or SNIPPET_CHARS, SNIPPET_CHARS, (dictionary_bytes // sample_docs - 1) // 4), 1)
     snippets = _snippets(sample.agg(F.min("text").alias("text")), width)
@@ -75,7 +85,8 @@ def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_ma
     ``score`` is the margin: the share of bytes that the best dictionary saves over the second best, or over no
     dictionary if there is only one. A row is ``rejected`` if that is below ``min_margin``, but still names its best
     guess; a tie goes to the first language by name. A text that is null or has no letter, and any text if there are
-    no dictionaries, is ``und`` with score 0 and rejected. Repeated rows stay, and columns of those names are replaced.
+    no dictionaries, is ``und`` with score 0 and rejected. Repeated rows stay, no rows give no rows, and columns of
+    those names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(dict(sorted(dictionaries.items())))
     prediction = map_values(lambda texts: _predict(texts, shared.value, min_margin), PREDICTION, F.col("text"))

@@ -1,9 +1,10 @@
 from __future__ import annotations
 
 import pytest
+import zstandard
 
 from linkgauge.execution import small_frame
-from linkgauge.llm import queries
+from linkgauge.llm import language, queries
 from linkgauge.llm.language import identify_language, train_dictionaries
 from tests.compare import assert_same_rows
 from tests.llm.corpus import SYLLABLES, documents, text_in
@@ -11,7 +12,7 @@ from tests.llm.corpus import SYLLABLES, documents, text_in
 
 @pytest.fixture(scope="module")
 def labelled(spark):
-    rows = [(text_in(language, seed), language) for language in SYLLABLES for seed in range(20)]
+    rows = [(text_in(lang, seed), lang) for lang in SYLLABLES for seed in range(20)]
     return small_frame(spark, [*rows, (None, "cc"), ("123", "dd"), ("no label", None)], "text string, lang string")
 
 
@@ -49,6 +50,35 @@ def test_no_language_one_language_and_a_tie(spark, languages, expected):
     assert identify_language(docs.limit(0), dictionaries).collect() == []
 
 
+def test_three_hundred_languages_share_the_size_of_the_model(spark):
+    rows = [(" ".join([chr(0x4E00 + number) * 3] * 100), f"l{number}") for number in range(300)]
+    docs = small_frame(spark, rows, "text string, lang string")
+    dictionaries = train_dictionaries(docs, sample_docs=2, model_bytes=60_000)
+    assert len(dictionaries) == 300
+    assert sum(map(len, dictionaries.values())) <= 60_000
+    assert identify_language(docs, dictionaries).where("lang = lang_pred").count() == 300
+
+
+def test_the_report_names_the_dictionary_that_a_plain_loop_finds_smallest(spark, small_data_dir):
+    docs = spark.read.parquet(f"{small_data_dir}/documents.parquet")
+    dictionaries = train_dictionaries(docs.where("crc32(string(doc_id)) % 5 != 0"))
+    settings = zstandard.ZstdCompressionParameters.from_level(
+        5, source_size=2_048, dict_size=256 * 1024, min_match=4, write_content_size=False
+    )
+    texts, sizes, padding = {row.doc_id: language._plain(row.text) for row in docs.collect()}, {}, bytes(64)
+    for name, content in dictionaries.items():
+        raw = zstandard.ZstdCompressionDict(padding + content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        raw.precompute_compress(compression_params=settings)
+        compress = zstandard.ZstdCompressor(dict_data=raw, compression_params=settings).compress
+        for doc_id, text in texts.items():
+            pieces = (text[start : start + 2_048] for start in range(0, len(text), 2_048))
+            size = sum(len(compress(piece + padding)) - len(compress(padding)) for piece in pieces)
+            sizes.setdefault(doc_id, []).append((max(size, 1), name))
+    ranked = {doc_id: sorted(own) for doc_id, own in sizes.items()}
+    expected = [(doc_id, best[1], 1 - best[0] / second[0]) for doc_id, (best, second, *_) in ranked.items()]
+    assert_same_rows(queries.document_languages(spark, small_data_dir).select("doc_id", "lang_pred", "score"), expected)
+
+
 def test_held_out_accuracy(spark, data_dir, database):
     truth = dict(database.sql("SELECT doc_id, lang FROM documents").fetchall())
     held_out = queries.document_languages(spark, data_dir).where("held_out").collect()
