@@ -22,24 +22,26 @@ from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkgauge.execution import scratch_scope
-from linkgauge.llm.arrays import GOLDEN, as_lists, places_within, runs, scramble
+from linkgauge.llm.arrays import GOLDEN, as_lists, offsets_of, places_within, runs, scramble
 from linkgauge.llm.packs import PACKS, Packer, deliver, packer, unpack
-from linkgauge.llm.tasks import Columns, count_shards, map_batches, map_cogroups, map_groups, store
+from linkgauge.llm.tasks import Columns, count_shards, map_batches, map_cogroups, map_groups, map_stream, store
 
-# No word is empty, so the empty string can stand for the end of a text.
-END = ""
+# UTF-8 never uses this byte, so it can stand for the end of a text.
+END = b"\xff"
 # These bound what each worker holds. Whatever does not fit goes through a shuffle instead.
 BROADCAST_GRAMS = 500_000
 FILTER_CELLS = 2**22
-SHARD_GRAMS = 500_000
+SHARD_KEYS = 2_000_000
+
+# The sets of up to four bits with which a key may mark its cell of a filter.
+MARKS = np.bitwise_or.reduce(1 << np.random.default_rng(0).integers(64, size=(4, 2**14)))
 
 SUMS = ("n_known", "log_counts", "gain")
 SUMS_DDL = "n_known long, log_counts double, gain double"
@@ -117,15 +119,15 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     all others share the place of one more word. Null is the empty text, which has just its end. A model of no rows
     scores everything 0, and no rows give no rows. A text may have any length. Other columns are ignored.
     """
-    partial_scores = map_batches(
+    partial_scores = map_stream(
         docs.select(F.col("doc_id").cast("long"), "text"),
         partial(_score, depth=len(model.levels), listed=_bloom_filter(model.grams), commonest=_commonest(model.grams)),
-        f"doc_id long, n_tokens long, {SUMS_DDL}, rare array<long>",
+        f"doc_id long, n_tokens long, {SUMS_DDL}, n_rare long, rare array<long>",
     )
     # The row numbers are written before anything depends on them, so a retried task cannot change them.
     rows = store(partial_scores.withColumn("row", F.monotonically_increasing_id()))
-    rare = _look_up(rows, model.grams, max(count_shards(docs), math.ceil(model.grams.count() / SHARD_GRAMS)))
-    joined = rows.join(rare.withColumnsRenamed({name: f"rare_{name}" for name in SUMS}), "row", "left")
+    rare = _look_up(rows, model.grams).withColumnsRenamed({name: f"rare_{name}" for name in SUMS})
+    joined = rows.join(rare, "row", "left")
     totals = joined.withColumns({name: F.col(name) + F.zeroifnull(f"rare_{name}") for name in SUMS})
     base_score = F.col("log_counts") - F.col("n_tokens") * math.log10(model.n_tokens + model.n_distinct + 1)
     return totals.select(
@@ -165,8 +167,10 @@ def _grow(
     return contexts.toDF("key", "count", "retained", "gain"), store(longer)
 
 
-def _look_up(rows: DataFrame, grams: DataFrame, n_shards: int) -> DataFrame:
+def _look_up(rows: DataFrame, grams: DataFrame) -> DataFrame:
     """Each ``row``'s sums over its ``rare`` keys. Requests go to the key's shard, and answers to the row's."""
+    n_requests = rows.agg(F.zeroifnull(F.sum("n_rare"))).first()[0]
+    n_shards = (n_requests + grams.count()) // SHARD_KEYS + 1
     send = _sender(n_shards)
     requests = deliver(map_batches(rows.select("row", "rare"), partial(_ask, send=send), PACKS), n_shards)
     sharded = grams.withColumn("shard", F.pmod("key", F.lit(n_shards)))
@@ -184,7 +188,7 @@ def _commonest(grams: DataFrame) -> Broadcast:
 
 def _bloom_filter(grams: DataFrame) -> Broadcast:
     """Cells of 64 bits, in which every ``key`` has set its marks."""
-    cells = np.zeros(min(grams.count() // 2 + 1, FILTER_CELLS), np.int64)
+    cells = np.zeros(min(2 ** (grams.count() // 4).bit_length(), FILTER_CELLS), np.int64)
     marks = map_batches(grams.select("key"), partial(_mark_keys, n_cells=len(cells)), "cell long, bits long")
     filled = marks.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
     cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
@@ -192,8 +196,8 @@ def _bloom_filter(grams: DataFrame) -> Broadcast:
 
 
 def _marks(keys: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each key's cell in a filter, and its three bits there."""
-    return (keys >> 18) % n_cells, 1 << (keys & 63) | 1 << (keys >> 6 & 63) | 1 << (keys >> 12 & 63)
+    """Each key's cell in a filter whose size is a power of two, and its bits there."""
+    return (keys >> 14) & (n_cells - 1), MARKS[keys & (len(MARKS) - 1)]
 
 
 def _mark_keys(batch: pa.RecordBatch, n_cells: int) -> Columns:
@@ -211,26 +215,32 @@ def _sender(n_shards: int) -> Packer:
     return lambda hashes, fields: pack(hashes % n_shards, fields)
 
 
-def _tokens(texts: pa.Array) -> pa.ListArray:
-    """Each text's words and then ``END``, which is what splitting leaves after trailing white space."""
-    padded = pc.binary_join_element_wise(pc.ascii_lower(texts.fill_null("")), END, " ")
-    return pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(padded))
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every token, taken eight bytes at a time, and the number of tokens in each text."""
+    content = (b" %b " % END).join([*texts.fill_null("").cast(pa.binary()).to_pylist(), b" " * 8]).lower()
+    octets, eights = np.frombuffer(content, np.uint8), np.ndarray(len(content) - 7, "<u8", content, strides=1)
+    is_space = (octets == ord(" ")) | (octets - ord("\t") <= ord("\r") - ord("\t"))
+    starts, ends = np.flatnonzero(np.diff(is_space, prepend=True)).reshape(-1, 2).T
 
+    def hash_at(places: np.ndarray, n_left: np.ndarray) -> np.ndarray:
+        n_left = n_left.view(np.uint64)
+        return scramble((eights[places] << 64 - 8 * np.minimum(n_left, 8)) + n_left * GOLDEN)
 
-def _word_hashes(tokens: pa.Array) -> np.ndarray:
-    words = tokens.dictionary_encode()
-    spellings = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[words.indices.to_numpy()]
+    sizes = ends - starts
+    hashes, long = hash_at(starts, sizes), np.flatnonzero(sizes > 8)
+    n_more = (sizes[long] - 1) // 8
+    words, skipped = np.repeat(long, n_more), 8 * places_within(n_more) + 8
+    hashes[long] += np.add.reduceat(hash_at(starts[words] + skipped, sizes[words] - skipped), offsets_of(n_more)[:-1])
+    return hashes.view(np.int64), np.diff(np.flatnonzero(octets[starts] == END[0]), prepend=-1)
 
 
 def _key_of(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
     return scramble(contexts.view(np.uint64) * GOLDEN + suffixes.view(np.uint64)).view(np.int64)
 
 
-def _grams(texts: pa.ListArray, max_length: int) -> Iterator[Grams]:
+def _grams(hashes: np.ndarray, n_tokens: np.ndarray, max_length: int) -> Iterator[Grams]:
     """The n-grams of each length from 1. A word's context is the hash of its spelling, and it has no suffix."""
-    contexts, places = _word_hashes(texts.flatten()).view(np.int64), places_within(texts.value_lengths().to_numpy())
-    suffixes = np.zeros_like(contexts)
+    contexts, suffixes, places = hashes, np.zeros_like(hashes), places_within(n_tokens)
     for n_before in range(max_length):
         keys = _key_of(contexts, suffixes)
         yield Grams(keys, contexts, suffixes, places >= n_before)
@@ -239,18 +249,20 @@ def _grams(texts: pa.ListArray, max_length: int) -> Iterator[Grams]:
 
 def _count(batch: pa.RecordBatch, length: int, possible: Broadcast | None, send: Packer) -> Columns:
     """Count the n-grams of a length whose two ends may both be frequent."""
-    *_, grams = _grams(_tokens(batch["text"]), length)
-    has_ends = grams.is_whole
-    if possible:
-        has_suffix = _may_hold(possible.value, grams.suffixes)
-        has_ends = has_ends & has_suffix & np.roll(has_suffix, 1)
-    ends = np.flatnonzero(has_ends)
-    ends = ends[np.argsort(grams.keys[ends])]
+    hashes, n_tokens = _tokens(batch["text"])
+    if length == 1:
+        words, counts = np.unique(hashes, return_counts=True)
+        return send(words, [words, np.zeros_like(words), counts])
+    *_, grams = _grams(hashes, n_tokens, length)
+    has_suffix = _may_hold(possible.value, grams.suffixes)
+    ends = np.flatnonzero(grams.is_whole & has_suffix & np.roll(has_suffix, 1))
+    # Sorting numbers is far faster than finding their order, so each carries its place in its low bits. Equal n-grams
+    # all but always come to lie side by side, and so do equal contexts, which then compress to next to nothing.
+    labels = (grams.contexts[ends] << 16 | grams.keys[ends] & 0xFFFF) << 31
+    ends = np.sort(labels | ends) & (2**31 - 1)
     starts, counts = runs(grams.keys[ends])
-    # Equal contexts compress to next to nothing where they lie side by side.
-    order = np.argsort(grams.contexts[ends[starts]])
-    firsts = ends[starts[order]]
-    return send(grams.keys[firsts], [grams.contexts[firsts], grams.suffixes[firsts], counts[order]])
+    firsts = ends[starts]
+    return send(grams.keys[firsts], [grams.contexts[firsts], grams.suffixes[firsts], counts])
 
 
 def _add_counts(packs: pa.Table, at_least: int) -> Columns:
@@ -263,34 +275,30 @@ def _add_counts(packs: pa.Table, at_least: int) -> Columns:
     return keys[firsts], contexts[firsts], suffixes[firsts], totals[totals >= at_least]
 
 
-def _entries(grams: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The keys, the count of each that is a word or else 0, and the gains."""
+def _entries(grams: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The keys, and for each a row of what it adds to the last two ``SUMS``. Only a word adds to the first of those."""
     keys, counts, gains, is_word = (grams[name].to_numpy() for name in ("key", "count", "gain", "is_word"))
-    return keys, counts * is_word, gains
-
-
-def _find(wanted: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of ``wanted`` are among the keys, and the places of those."""
-    places = pc.index_in(wanted, pa.array(keys))
-    return places.is_valid().to_numpy(zero_copy_only=False), places.drop_null().to_numpy()
+    return keys, np.stack([np.log10(counts * is_word + 1), gains], axis=1)
 
 
-def _sums(rows: np.ndarray, word_counts: np.ndarray, gains: np.ndarray, n_rows: int) -> Columns:
-    terms = word_counts > 0, np.log10(word_counts + 1), gains
-    n_known, *others = (np.bincount(rows, term, n_rows).astype(float) for term in terms)
-    return n_known.astype(np.int64), *others
+def _sums(rows: np.ndarray, terms: np.ndarray, n_rows: int) -> np.ndarray:
+    return np.array([np.bincount(rows, term, n_rows) for term in (terms[:, 0] > 0, *terms.T)], float)
 
 
-def _score(batch: pa.RecordBatch, depth: int, listed: Broadcast, commonest: Broadcast) -> Columns:
+def _score(batches: Iterator[pa.RecordBatch], depth: int, listed: Broadcast, commonest: Broadcast) -> Iterator[Columns]:
     """Each text's sums over the commonest n-grams, and the keys of the others that the model may list."""
-    texts, (common, word_counts, gains) = _tokens(batch["text"]), commonest.value
-    n_tokens, levels = texts.value_lengths().to_numpy().astype(np.int64), list(_grams(texts, depth + 1))
-    may_count = np.stack([grams.is_whole & _may_hold(listed.value, grams.keys) for grams in levels], axis=1)
-    keys = np.stack([grams.keys for grams in levels], axis=1)[may_count]
-    rows = np.repeat(np.repeat(np.arange(len(texts)), n_tokens), may_count.sum(axis=1))
-    is_common, places = _find(keys, common)
-    rare = as_lists(keys[~is_common], np.bincount(rows[~is_common], minlength=len(texts)))
-    return batch["doc_id"], n_tokens, *_sums(rows[is_common], word_counts[places], gains[places], len(texts)), rare
+    common, terms = pd.Index(commonest.value[0]), commonest.value[1]
+    for batch in batches:
+        hashes, n_tokens = _tokens(batch["text"])
+        levels = list(_grams(hashes, n_tokens, depth + 1))
+        may_count = np.stack([grams.is_whole & _may_hold(listed.value, grams.keys) for grams in levels], axis=1)
+        cells = np.flatnonzero(may_count)
+        keys = np.stack([grams.keys for grams in levels], axis=1).ravel()[cells]
+        rows, places = np.repeat(np.arange(len(batch)), n_tokens)[cells // len(levels)], common.get_indexer(keys)
+        found, rare = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
+        n_known, *others = _sums(rows[found], terms.take(places[found], axis=0), len(batch))
+        n_rare = np.bincount(rows[rare], minlength=len(batch))
+        yield batch["doc_id"], n_tokens, n_known.astype(np.int64), *others, n_rare, as_lists(keys[rare], n_rare)
 
 
 def _ask(batch: pa.RecordBatch, send: Packer) -> Columns:
@@ -299,14 +307,18 @@ def _ask(batch: pa.RecordBatch, send: Packer) -> Columns:
 
 
 def _answer(requests: pa.Table, grams: pa.Table, send: Packer) -> Columns:
+    """The sums of each row that asked. Its requests lie side by side, and the sums travel as their bits."""
     wanted, rows = unpack(requests) if len(requests) else np.empty((2, 0), np.int64)
-    keys, word_counts, gains = _entries(grams)
-    is_listed, places = _find(wanted, keys)
-    homes = scramble(rows[is_listed].view(np.uint64)).view(np.int64)
-    return send(homes, [rows[is_listed], word_counts[places], gains[places].view(np.int64)])
+    keys, terms = _entries(grams)
+    places = pd.Index(keys).get_indexer(wanted)
+    rows, places = rows[places >= 0], places[places >= 0]
+    starts, sizes = runs(rows)
+    sums = _sums(np.repeat(np.arange(len(starts)), sizes), terms.take(places, axis=0), len(starts))
+    return send(scramble(rows[starts].view(np.uint64)).view(np.int64), [rows[starts], *sums.view(np.int64)])
 
 
 def _add_answers(answers: pa.Table) -> Columns:
-    rows, word_counts, gains = unpack(answers)
+    rows, *parts = unpack(answers)
     distinct, numbers = np.unique(rows, return_inverse=True)
-    return distinct, *_sums(numbers, word_counts, gains.view(float), len(distinct))
+    n_known, *others = (np.bincount(numbers, part.view(float)) for part in parts)
+    return distinct, n_known.astype(np.int64), *others
