@@ -28,9 +28,9 @@ from linkgauge.llm.packs import PACKS, Packer, deliver, packer, unpack
 from linkgauge.llm.tasks import Columns, as_columns, count_shards, map_batches, map_cogroups, map_groups, store
 from linkgauge.operators.joins import lookup_join
 
-# A pair at 0.8 shares none of 25 bands of 5 samples once in 20,000 times, and one at 0.9 once in five billion.
-N_BANDS = 25
-BAND_SAMPLES = 5
+# The samples are cut into the longest bands of which a pair on the threshold shares none at most this often.
+N_SAMPLES = 125
+MISS_RATE = 1e-4
 TILE_SHINGLES = 500_000
 VARIATE_BITS = 12
 SAMPLING_ROWS = 256
@@ -51,7 +51,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, shingle_word
 
     Words lie between white space and are compared in lower case. A text with too few words is one shingle. A text
     that is null or has no word links with nothing, nor does a row without an id. Rows that share an id are one
-    document, with the greatest of their texts. Other columns are ignored.
+    document, with the greatest of their texts. Texts are read whole, however long, and a pair exactly on the threshold
+    is linked. No rows give no rows, and other columns are ignored.
     """
     docs = one_row_per_id(docs.select("doc_id", "text"), "doc_id", "text")
     classes = docs.select("doc_id").join(_later_copies(docs, threshold, shingle_words, seed), "doc_id", "left")
@@ -67,6 +68,13 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words:
     return docs.join(copies, docs["doc_id"] == copies["copy_id"], "left_anti")
 
 
+def band_layout(threshold: float) -> tuple[int, int]:
+    """The number of bands and of samples in each: 25 and 5 for a threshold of 0.8."""
+    sure = (size for size in range(1, N_SAMPLES + 1) if (1 - threshold**size) ** (N_SAMPLES // size) <= MISS_RATE)
+    size = max(sure, default=1)
+    return N_SAMPLES // size, size
+
+
 def weighted_samples(shingles: np.ndarray, weights: np.ndarray, variates: np.ndarray) -> np.ndarray:
     """Improved consistent weighted sampling of one bag: a hash of the winning shingle and its level, per sample.
 
@@ -169,14 +177,15 @@ def _sign(chunk: pa.Table, answers: pa.Table, n_docs: int, threshold: float, shi
     starts, sizes = runs(doc_ids)
     linkable = np.add.reduceat(weights * shared, starts) >= threshold * np.add.reduceat(weights, starts)
 
-    variates = draw_variates(N_BANDS * BAND_SAMPLES, seed)
-    salts = GOLDEN * np.arange(N_BANDS * BAND_SAMPLES, dtype=np.uint64)
+    n_bands, band_samples = band_layout(threshold)
+    variates = draw_variates(n_bands * band_samples, seed)
+    salts = GOLDEN * np.arange(n_bands * band_samples, dtype=np.uint64)
     rows = []
     for start, size in zip(starts[linkable], sizes[linkable], strict=True):
         own = start + np.argsort(shingles[entries[start : start + size]])
         bag, bag_weights, kept = shingles[entries[own]], weights[own], shared[own]
         samples = scramble(scramble(weighted_samples(bag, bag_weights, variates)) + salts)
-        bands = samples.reshape(N_BANDS, -1).sum(axis=1).view(np.int64)
+        bands = samples.reshape(n_bands, -1).sum(axis=1).view(np.int64)
         digest = hashlib.sha256(bag.tobytes() + counts[own].tobytes()).digest()
         total, unique = bag_weights.sum(), bag_weights[~kept].sum()
         rows.append((doc_ids[start], digest, total, unique, bag[kept], bag_weights[kept], bands))

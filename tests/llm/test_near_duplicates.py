@@ -14,7 +14,7 @@ from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, prose, smallest_reachable
 
 
-def brute_force(texts: dict[int, str]) -> list[tuple]:
+def brute_force(texts: dict[int, str], threshold: float = 0.8) -> list[tuple]:
     bags = {}
     for doc_id, text in texts.items():
         words = text.lower().encode().split()
@@ -28,7 +28,7 @@ def brute_force(texts: dict[int, str]) -> list[tuple]:
 
     similar_sizes = ((a, b) for a, b in combinations(bags, 2) if len(bags[a]) < 3 * len(bags[b]) < 9 * len(bags[a]))
     overlapping = ((a, b) for a, b in similar_sizes if 5 * len(bags[a].keys() & bags[b].keys()) > len(bags[a]))
-    links = [(a, b) for a, b in overlapping if weight(bags[a] & bags[b]) >= 0.8 * weight(bags[a] | bags[b])]
+    links = [(a, b) for a, b in overlapping if weight(bags[a] & bags[b]) >= threshold * weight(bags[a] | bags[b])]
     return [(doc_id, root, root == doc_id) for doc_id, root in smallest_reachable(bags, links).items()]
 
 
@@ -51,6 +51,18 @@ def test_groups_around_the_threshold_equal_brute_force(spark, tiny_shards, monke
     assert_same_rows(near_duplicate_classes(documents(spark, texts.items())), expected)
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.9])
+def test_pairs_just_above_any_threshold_are_found(spark, threshold):
+    texts = {}
+    for seed in range(40):
+        words = prose(seed, 200)
+        texts |= {2 * seed: " ".join(words), 2 * seed + 1: " ".join(words[: int(200 * threshold) + seed % 10])}
+    expected = brute_force(texts, threshold)
+    assert 45 < sum(kept for _, _, kept in expected) < 75
+    assert_same_rows(near_duplicate_classes(documents(spark, texts.items()), threshold), expected)
+    assert near_duplicates.band_layout(0.8 - near_duplicates.ROUNDING) == (25, 5)
+
+
 def test_the_supplied_documents_equal_brute_force(spark, data_dir, database):
     texts = dict(database.sql("SELECT doc_id, coalesce(text, '') FROM documents").fetchall())
     assert_same_rows(queries.near_duplicates(spark, data_dir), brute_force(texts))
