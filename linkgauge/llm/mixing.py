@@ -5,7 +5,7 @@ floor(k / w) and is due before slot ceil((k + 1) / w). Every slot goes to the re
 deadline, so after any t slots a source has had less than one block more or fewer than w * t.
 
 Weights are whole numbers, so the schedule repeats after as many slots as they add up to. As much of one period as
-the documents reach is laid out as a table; every document then finds its slot from its rank within its source.
+the mix reaches is laid out as a table; every document then finds its slot from its rank within its source.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkgauge.execution import materialize, small_frame
+from linkgauge.execution import materialize, measure, scratch_scope, small_frame
 from linkgauge.functions.names import col
 from linkgauge.operators.joins import lookup_join
 from linkgauge.operators.ordering import ranked, running_maxima, running_sums
@@ -45,8 +45,7 @@ def mix_sources(
     documents of one source.
 
     A source that runs out before the mix ends starts another ``epoch``, and its rows appear once for each. Rows
-    that the mix does not reach are returned too, with ``in_mix`` false: with the position they would have in a
-    longer mix, or with none if their source has no weight.
+    that the mix does not reach are returned too, with ``in_mix`` false and no position.
 
     A null source is a source like any other. Texts are not read, repeated rows are separate documents, no rows
     give no rows, and input columns named like ``SCHEDULE_COLUMNS`` are replaced.
@@ -75,16 +74,19 @@ def mix_sources(
     mix_size = n_rows if n_docs is None else n_docs
     n_slots = math.ceil(mix_size / block_size)
     blocks = _blocks(queued, period, block_size, n_slots)
-    placed = lookup_join(blocks, _schedule(weighted, period, block_size, n_slots), ["source", "turn"], ["place"])
+    with scratch_scope(docs.sparkSession) as outside:
+        schedule = outside(measure, _schedule(weighted, period, min(n_slots, period)))
+    placed = lookup_join(blocks, schedule, ["source", "turn"], ["place"])
 
     slot = _quotient(F.col("block"), F.col("weight")) * period + F.col("slot_in_period")
     position = slot * block_size + F.col("place") % block_size
+    in_mix = F.coalesce(position < mix_size, F.lit(False))
     mixed = placed.withColumns(
         {
             "target_share": F.zeroifnull(F.col("weight") / period),
-            "slot": slot,
-            "position": position,
-            "in_mix": F.coalesce(position < mix_size, F.lit(False)),
+            "slot": F.when(in_mix, slot),
+            "position": F.when(in_mix, position),
+            "in_mix": in_mix,
         }
     )
     return mixed.where(F.col("in_mix") | (F.col("epoch") == 0)).select("doc.*", *SCHEDULE_COLUMNS)
@@ -127,13 +129,13 @@ def _blocks(queued: DataFrame, period: int, block_size: int, n_slots: int) -> Da
     )
 
 
-def _schedule(weighted: DataFrame, period: int, block_size: int, n_slots: int) -> DataFrame:
-    """The slot in a period of every ``turn`` that a document takes, by earliest deadline. Ties go by source name."""
+def _schedule(weighted: DataFrame, period: int, n_slots: int) -> DataFrame:
+    """The ``turn`` that takes each of the first slots of a period, by earliest deadline. Ties go by source name.
+
+    The blocks released by then are the only rivals, and there is at most one more for each source than there are slots.
+    """
     weight, turn, n_turns = F.col("weight"), F.col("turn"), F.col("n_turns")
-    n_blocks = F.greatest(F.ceil(F.col("n_rows") / block_size), _n_released(weight, period, n_slots))
-    horizon = weighted.agg(F.max(_deadline(F.least(n_blocks, weight) - 1, weight, period))).first()[0] or 0
-    # A block that is due after the horizon never takes a slot from one that is due within it.
-    due = weighted.withColumn("n_turns", _quotient(_wide(weight) * horizon, F.lit(period)))
+    due = weighted.withColumn("n_turns", _n_released(weight, period, n_slots)).where(n_turns > 0)
     n_due, stride = due.agg(F.sum(n_turns)).first()[0] or 0, 2**TASK_BITS
     stretches = due.withColumn("first", F.explode(F.sequence(F.lit(0), n_turns - 1, F.lit(stride))))
     turns = stretches.repartition("source", "first").withColumn(
@@ -143,7 +145,7 @@ def _schedule(weighted: DataFrame, period: int, block_size: int, n_slots: int) -
     timed = turns.withColumns(windows).select("source", "turn", *windows)
     claims = ranked(timed, ["deadline", "source"], "rank").withColumn("rank", F.col("rank") - 1)
     claims = materialize(claims.select("source", "turn", "release", "rank"))
-    slots = _fill_slots(claims, n_due, horizon)
+    slots = _fill_slots(claims, n_due, n_slots)
     return claims.join(slots, "rank").select("source", "turn", F.col("time").alias("slot_in_period"))
 
 

@@ -1,14 +1,16 @@
 from __future__ import annotations
 
+import math
 import re
 from bisect import bisect_left
 from collections import Counter
 from fractions import Fraction
+from unittest import mock
 
 import pytest
 
 from linkgauge.execution import small_frame
-from linkgauge.llm import mixing
+from linkgauge.llm import mixing, queries
 from linkgauge.llm.mixing import mix_sources
 from tests.compare import assert_same_rows, plan_of
 from tests.llm.corpus import with_clashes
@@ -57,7 +59,7 @@ def test_thousands_of_small_sources_get_their_own_shares_by_earliest_deadline(sp
     total = sum(size**0.7 for size in sizes.values())
     mixed = mix_sources(sourced(spark, sizes).select("doc_id", "source")).collect()
     assert all(row.target_share == pytest.approx(sizes[row.source] ** 0.7 / total) for row in mixed)
-    assert all(row.release <= row.slot < row.deadline for row in mixed)
+    assert all(row.release <= row.slot < row.deadline if row.in_mix else row.slot is None for row in mixed)
 
     free = list(range(sum(sizes.values())))
     for row in sorted((row for row in mixed if row.in_mix), key=lambda row: (row.deadline, row.source)):
@@ -65,6 +67,30 @@ def test_thousands_of_small_sources_get_their_own_shares_by_earliest_deadline(sp
     assert free == []
 
 
+def plain_order(weights: dict[str, float], n_slots: int) -> list[str]:
+    shares = {source: Fraction(weight) / sum(map(Fraction, weights.values())) for source, weight in weights.items()}
+    order, served = [], Counter()
+    for slot in range(n_slots):
+        released = (source for source, share in shares.items() if served[source] // share <= slot)
+        order.append(min(released, key=lambda source: (math.ceil((served[source] + 1) / shares[source]), source)))
+        served[order[-1]] += 1
+    return order
+
+
+def test_lopsided_weights_lay_out_no_more_slots_than_the_mix_has(spark):
+    weights = {"books": 1_000, "web": 999_000}
+    with mock.patch.object(mixing, "_fill_slots", wraps=mixing._fill_slots) as fill:
+        mixed = mix_sources(sourced(spark, dict.fromkeys(weights, 1_000)), weights)
+    assert fill.call_args.args[1:] == (2_000, 2_000)
+    assert [row.source for row in mixed.where("in_mix").orderBy("position").collect()] == plain_order(weights, 2_000)
+
+
+def test_the_report_is_in_the_order_of_a_plain_earliest_deadline_loop(spark, data_dir, database):
+    sizes = dict(database.sql("SELECT source, count(*) FROM documents GROUP BY source").fetchall())
+    chosen = queries.source_mix(spark, data_dir).where("in_mix").orderBy("position").collect()
+    assert [row.source for row in chosen] == plain_order({s: n**0.7 for s, n in sizes.items()}, sum(sizes.values()))
+
+
 def test_odd_rows_and_no_rows(spark):
     docs = small_frame(spark, [(None, None), (None, None), (1, "a"), (1, "a")], "doc_id long, source string")
     assert_same_rows(mix_sources(docs).select("doc_id", "position"), [(None, 0), (1, 1), (None, 2), (1, 3)])
