@@ -31,7 +31,8 @@ MAX_WORDS = 3
 
 # Descent ends once no dual variable's projected gradient is larger than this.
 TOLERANCE = 0.01
-MAX_EPOCHS = 200
+MAX_EPOCHS = 1_000
+EPOCHS_PER_FULL_PASS = 10
 # The slope and offset from margins to log-odds that hold without any example set aside.
 PRIOR_CURVE = (3.0, 0.0)
 CURVE_STEPS = 500
@@ -86,7 +87,7 @@ def margins(spark: SparkSession, model: QualityModel) -> Column:
     def margin(texts: pa.Array) -> pa.Array:
         ratios, weights = shared.value
         rows, features, values = _scaled_indicators(texts, ratios)
-        return pa.array(np.bincount(rows, values * weights[features], len(texts)) + bias)
+        return pa.array(np.bincount(rows, values * weights.take(features), len(texts)) + bias)
 
     return map_values(margin, "double", F.col("text"))
 
@@ -97,57 +98,65 @@ def indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     A word that repeats the one before it stands for the number of that repeat, so all stuttering looks alike.
     """
     texts = texts.fill_null("")
-    sizes = pc.binary_length(texts).to_numpy()
+    # The keys of an ordinary batch fit 32 bits, which sort twice as fast.
+    row_keys = (np.arange(len(texts)) * N_FEATURES).astype(np.min_scalar_type((len(texts) + 1) * N_FEATURES))
     content = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8)
-    keys = [_feature_keys(np.repeat(np.arange(len(texts)), sizes), content, 3)]
+    keys = [_feature_keys(np.repeat(row_keys, pc.binary_length(texts).to_numpy()), content, 3)]
 
     rows, _, hashes = word_windows(texts, 1)
     repeats = places_within(runs(rows, hashes)[1])
     words = scramble(np.where(repeats > 0, repeats, hashes).view(np.uint64))
-    keys = np.concatenate(keys + [_feature_keys(rows, words, width) for width in range(1, MAX_WORDS + 1)])
+    keys = np.concatenate(keys + [_feature_keys(row_keys[rows], words, width) for width in range(1, MAX_WORDS + 1)])
     keys.sort()
-    return np.divmod(keys[runs(keys)[0]], N_FEATURES)
+    keys = np.append(keys[:1], keys[1:][keys[1:] != keys[:-1]])
+    return (keys >> FEATURE_BITS).astype(np.int64), (keys & N_FEATURES - 1).astype(np.int64)
 
 
 def descend(starts: np.ndarray, features: np.ndarray, values: np.ndarray, limits: np.ndarray) -> np.ndarray:
     """The weights with the least half squared norm plus the examples' hinge losses, each times its limit.
 
     Example i has the ``features`` and ``values`` from ``starts[i]`` on, already multiplied by its sign. Each step
-    moves one example's dual variable to its best place between 0 and its limit.
+    moves one example's dual variable to its best place between 0 and its limit. Examples that stay at an end are left
+    out of most epochs, and descent ends only after a pass over all.
     """
     weights, duals = np.zeros(features.max() + 1), np.zeros(len(starts))
     examples = list(zip(np.split(features, starts[1:]), np.split(values, starts[1:]), strict=True))
     curvatures, chance = np.add.reduceat(values**2, starts), np.random.default_rng(0)
-    for _ in range(MAX_EPOCHS):
-        steepest = 0.0
-        for number in chance.permutation(len(examples)).tolist():
+    everyone = active = list(range(len(examples)))
+    for epoch in range(1, MAX_EPOCHS + 1):
+        steepest, moved = 0.0, []
+        for number in chance.permutation(active).tolist():
             places, amounts = examples[number]
-            gradient = (weights[places] * amounts).sum() - 1
+            own = weights.take(places)
+            gradient = np.einsum("i,i", own, amounts) - 1
             if step := min(max(duals[number] - gradient / curvatures[number], 0), limits[number]) - duals[number]:
-                weights[places] += step * amounts
+                weights[places] = own + step * amounts
                 duals[number] += step
                 steepest = max(steepest, abs(gradient))
-        if steepest <= TOLERANCE:
+                moved.append(number)
+        if steepest <= TOLERANCE and active is everyone:
             break
+        active = moved if steepest > TOLERANCE and epoch % EPOCHS_PER_FULL_PASS else everyone
     return weights
 
 
-def _feature_keys(rows: np.ndarray, symbols: np.ndarray, width: int) -> np.ndarray:
-    """Row and feature, as one number, of every ``width`` consecutive symbols of a row."""
-    hashes = np.full(max(len(rows) - width + 1, 0), width, np.uint64)
+def _feature_keys(row_keys: np.ndarray, symbols: np.ndarray, width: int) -> np.ndarray:
+    """The row's key plus the feature, of every ``width`` consecutive symbols of a row."""
+    hashes = np.full(max(len(symbols) - width + 1, 0), width, np.uint64)
     for place in range(width):
         hashes += symbols[place : place + len(hashes)]
         hashes *= GOLDEN
     hashes >>= np.uint64(64 - FEATURE_BITS)
-    first_rows = rows[: len(hashes)]
-    return (first_rows << FEATURE_BITS | hashes.view(np.int64))[first_rows == rows[width - 1 :]]
+    firsts = row_keys[: len(hashes)]
+    return (firsts + hashes.astype(firsts.dtype))[firsts == row_keys[width - 1 :]]
 
 
 def _scaled_indicators(texts: pa.Array, ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     rows, features = indicators(texts)
-    values = ratios[features].astype(float)
-    lengths = np.sqrt(np.bincount(rows, values**2, len(texts)))
-    return rows, features, values / np.where(lengths > 0, lengths, 1)[rows]
+    values, (starts, sizes) = ratios.take(features).astype(float), runs(rows)
+    lengths = np.sqrt(np.add.reduceat(values**2, starts))
+    values /= np.repeat(np.where(lengths > 0, lengths, 1), sizes)
+    return rows, features, values
 
 
 def _log_count_ratios(examples: DataFrame, smoothing: float) -> np.ndarray:

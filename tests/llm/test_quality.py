@@ -107,7 +107,8 @@ def test_odd_rows_one_class_and_no_rows(spark):
     long = " ".join(prose(1, 400_000))
     odd = [(None, 1), ("", 1), ("no label", None), ("another label", 7), (long, 1)]
     model = train_quality_model(examples(spark, labelled_texts(range(40)) + odd))
-    docs = documents(spark, [(1, None), (2, ""), (None, "ba"), (3, long), (3, long), (4, long + " ### ###")])
+    spoilt_end = " ".join([long, *(text for text, label in labelled_texts(range(40)) if not label)])
+    docs = documents(spark, [(1, None), (2, ""), (None, "ba"), (3, long), (3, long), (4, spoilt_end)])
     scored = score_quality(docs, model).drop("text").collect()
     scores = {row.doc_id: row.score for row in scored}
     assert len(scored) == 6
