@@ -38,6 +38,7 @@ END = b"\xff"
 # These bound what each worker holds. Whatever does not fit goes through a shuffle instead.
 BROADCAST_GRAMS = 500_000
 FILTER_CELLS = 2**22
+SLICE_CELLS = 2**16
 SHARD_KEYS = 2_000_000
 
 # The sets of up to four bits with which a key may mark its cell of a filter.
@@ -187,26 +188,37 @@ def _commonest(grams: DataFrame) -> Broadcast:
 
 
 def _bloom_filter(grams: DataFrame) -> Broadcast:
-    """Cells of 64 bits, in which every ``key`` has set its marks."""
-    cells = np.zeros(min(2 ** (grams.count() // 4).bit_length(), FILTER_CELLS), np.int64)
-    marks = map_batches(grams.select("key"), partial(_mark_keys, n_cells=len(cells)), "cell long, bits long")
-    filled = marks.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
-    cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+    """Cells of 64 bits, in which every ``key`` has set its marks. The tasks' filters are merged slice by slice."""
+    n_cells, ddl = min(2 ** (grams.count() // 4).bit_length(), FILTER_CELLS), "slice long, cells binary"
+    parts = map_stream(grams.select("key"), partial(_mark_keys, n_cells=n_cells), ddl)
+    merged = dict(map_stream(parts.repartition("slice"), _merge_slices, ddl).collect())
+    cells = np.frombuffer(b"".join(map(merged.get, sorted(merged))) or bytes(8), np.int64)
     return grams.sparkSession.sparkContext.broadcast(cells)
 
 
 def _marks(keys: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
     """Each key's cell in a filter whose size is a power of two, and its bits there."""
-    return (keys >> 14) & (n_cells - 1), MARKS[keys & (len(MARKS) - 1)]
+    return (keys >> 14) & (n_cells - 1), MARKS.take(keys & (len(MARKS) - 1))
 
 
-def _mark_keys(batch: pa.RecordBatch, n_cells: int) -> Columns:
-    return _marks(batch["key"].to_numpy(), n_cells)
+def _mark_keys(batches: Iterator[pa.RecordBatch], n_cells: int) -> Iterator[Columns]:
+    cells = np.zeros(n_cells, np.int64)
+    for batch in batches:
+        np.bitwise_or.at(cells, *_marks(batch["key"].to_numpy(), n_cells))
+    yield from (([start], [cells[start : start + SLICE_CELLS].tobytes()]) for start in range(0, n_cells, SLICE_CELLS))
+
+
+def _merge_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    merged: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for start, cells in zip(*batch.to_pydict().values(), strict=True):
+            merged[start] = merged.get(start, 0) | np.frombuffer(cells, np.int64)
+    yield from (([start], [cells.tobytes()]) for start, cells in merged.items())
 
 
 def _may_hold(cells: np.ndarray, keys: np.ndarray) -> np.ndarray:
     places, bits = _marks(keys, len(cells))
-    return cells[places] & bits == bits
+    return cells.take(places) & bits == bits
 
 
 def _sender(n_shards: int) -> Packer:
@@ -235,16 +247,23 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _key_of(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
-    return scramble(contexts.view(np.uint64) * GOLDEN + suffixes.view(np.uint64)).view(np.int64)
+    """Both are hashes already, so little mixing is needed."""
+    keys = contexts.view(np.uint64) * GOLDEN
+    keys ^= keys >> 32
+    keys += suffixes.view(np.uint64)
+    return keys.view(np.int64)
 
 
 def _grams(hashes: np.ndarray, n_tokens: np.ndarray, max_length: int) -> Iterator[Grams]:
     """The n-grams of each length from 1. A word's context is the hash of its spelling, and it has no suffix."""
-    contexts, suffixes, places = hashes, np.zeros_like(hashes), places_within(n_tokens)
-    for n_before in range(max_length):
-        keys = _key_of(contexts, suffixes)
-        yield Grams(keys, contexts, suffixes, places >= n_before)
-        contexts, suffixes = np.roll(keys, 1), keys
+    nothing, follows = np.zeros(len(hashes), np.int64), np.ones(len(hashes), bool)
+    grams = Grams(_key_of(hashes, nothing), hashes, nothing, follows.copy())
+    yield grams
+    follows[offsets_of(n_tokens)[:-1]] = False
+    for _ in range(1, max_length):
+        contexts = np.roll(grams.keys, 1)
+        grams = Grams(_key_of(contexts, grams.keys), contexts, grams.keys, follows & np.roll(grams.is_whole, 1))
+        yield grams
 
 
 def _count(batch: pa.RecordBatch, length: int, possible: Broadcast | None, send: Packer) -> Columns:
@@ -256,19 +275,26 @@ def _count(batch: pa.RecordBatch, length: int, possible: Broadcast | None, send:
     *_, grams = _grams(hashes, n_tokens, length)
     has_suffix = _may_hold(possible.value, grams.suffixes)
     ends = np.flatnonzero(grams.is_whole & has_suffix & np.roll(has_suffix, 1))
-    # Sorting numbers is far faster than finding their order, so each carries its place in its low bits. Equal n-grams
-    # all but always come to lie side by side, and so do equal contexts, which then compress to next to nothing.
-    labels = (grams.contexts[ends] << 16 | grams.keys[ends] & 0xFFFF) << 31
-    ends = np.sort(labels | ends) & (2**31 - 1)
-    starts, counts = runs(grams.keys[ends])
-    firsts = ends[starts]
-    return send(grams.keys[firsts], [grams.contexts[firsts], grams.suffixes[firsts], counts])
+    contexts, suffixes = grams.contexts[ends], grams.suffixes[ends]
+    # Equal n-grams all but always come to lie side by side. So do equal contexts, which then compress well.
+    order = _order_by((contexts << 16 | suffixes & 0xFFFF) << 31)
+    contexts, suffixes = contexts[order], suffixes[order]
+    starts, counts = runs(contexts, suffixes)
+    contexts, suffixes = contexts[starts], suffixes[starts]
+    return send(_key_of(contexts, suffixes), [contexts, suffixes, counts])
+
+
+def _order_by(labels: np.ndarray) -> np.ndarray:
+    """The order of the labels' leading 33 bits. Sorting them with their places in the other bits beats ``argsort``."""
+    return np.sort(labels & -(2**31) | np.arange(len(labels))) & (2**31 - 1)
 
 
 def _add_counts(packs: pa.Table, at_least: int) -> Columns:
     contexts, suffixes, counts = unpack(packs)
     keys = _key_of(contexts, suffixes)
-    order = np.argsort(keys)
+    order = _order_by(keys)
+    # The few keys that agree in their leading bits are put right by a sort that takes ordered runs in its stride.
+    order = order[np.argsort(keys[order], kind="stable")]
     starts, _ = runs(keys[order])
     totals = np.add.reduceat(counts[order], starts)
     firsts = order[starts[totals >= at_least]]
@@ -282,7 +308,10 @@ def _entries(grams: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sums(rows: np.ndarray, terms: np.ndarray, n_rows: int) -> np.ndarray:
-    return np.array([np.bincount(rows, term, n_rows) for term in (terms[:, 0] > 0, *terms.T)], float)
+    """The ``SUMS`` of each row, whose terms lie side by side."""
+    sums, (starts, _) = np.zeros((len(SUMS), n_rows)), runs(rows)
+    sums[:, rows[starts]] = [np.add.reduceat(term, starts, dtype=float) for term in (terms[:, 0] > 0, *terms.T)]
+    return sums
 
 
 def _score(batches: Iterator[pa.RecordBatch], depth: int, listed: Broadcast, commonest: Broadcast) -> Iterator[Columns]:
@@ -290,15 +319,17 @@ def _score(batches: Iterator[pa.RecordBatch], depth: int, listed: Broadcast, com
     common, terms = pd.Index(commonest.value[0]), commonest.value[1]
     for batch in batches:
         hashes, n_tokens = _tokens(batch["text"])
-        levels = list(_grams(hashes, n_tokens, depth + 1))
-        may_count = np.stack([grams.is_whole & _may_hold(listed.value, grams.keys) for grams in levels], axis=1)
-        cells = np.flatnonzero(may_count)
-        keys = np.stack([grams.keys for grams in levels], axis=1).ravel()[cells]
-        rows, places = np.repeat(np.arange(len(batch)), n_tokens)[cells // len(levels)], common.get_indexer(keys)
-        found, rare = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
-        n_known, *others = _sums(rows[found], terms.take(places[found], axis=0), len(batch))
-        n_rare = np.bincount(rows[rare], minlength=len(batch))
-        yield batch["doc_id"], n_tokens, n_known.astype(np.int64), *others, n_rare, as_lists(keys[rare], n_rare)
+        texts, sums, rare = np.repeat(np.arange(len(batch)), n_tokens), 0, []
+        for grams in _grams(hashes, n_tokens, depth + 1):
+            ends = np.flatnonzero(grams.is_whole & _may_hold(listed.value, grams.keys))
+            keys, rows = grams.keys[ends], texts[ends]
+            places = common.get_indexer(keys)
+            found, missed = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
+            sums += _sums(rows[found], terms.take(places[found], axis=0), len(batch))
+            rare.append((rows[missed], keys[missed]))
+        rows, keys = map(np.concatenate, zip(*rare, strict=True))
+        n_rare, by_row = np.bincount(rows, minlength=len(batch)), keys[np.argsort(rows, kind="stable")]
+        yield batch["doc_id"], n_tokens, sums[0].astype(np.int64), *sums[1:], n_rare, as_lists(by_row, n_rare)
 
 
 def _ask(batch: pa.RecordBatch, send: Packer) -> Columns:
