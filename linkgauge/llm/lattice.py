@@ -2,39 +2,120 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkgauge.execution import small_frame
+from linkgauge.execution import shuffle_partitions, small_frame
 from linkgauge.llm.expressions import empty_array
 from linkgauge.llm.pieces import PIECE_TABLE, PieceModel
+from linkgauge.llm.tasks import store
 
 # The edge that leads into the beginning of every word.
 ORIGIN = {"end": 0, "start": -1, "state": -1, "score": 0}
 
+# A fold copies its state at every step, so a longer word is folded in stretches of this many characters.
+STRETCH_CHARS = 64
+# The edges of this many stretches of a word are held in one row.
+STRETCHES_PER_PASS = 1_024
+# A character has about three edges of a hundred bytes, which a task should be able to sort in memory.
+CHARS_PER_TASK = 500_000
+
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """The piece ``ids`` of each non-empty ``word``, by its unique ``word_id``.
+    """The piece ``ids`` of each non-empty ``word`` of a stored table, by its unique ``word_id``.
 
     The fold keeps the best edge into each place so far, the last first. Edges come by their end and then the longest
-    first, which therefore wins a tie. If ``words`` is partitioned by ``word_id``, the edges are never shuffled.
+    first, which therefore wins a tie. Words are dealt to tasks before they are exploded into substrings.
     """
-    edges = _edges(words, model)
-    edge_type = edges.schema["edge"].dataType
-    origin = F.struct(*(F.lit(ORIGIN.get(field.name)).cast(field.dataType).alias(field.name) for field in edge_type))
-    relax = _relax_by_rule if model.is_bpe else _relax_by_score
+    n_chars = F.length("word")
+    total_chars, most_chars = words.agg(F.zeroifnull(F.sum(n_chars)), F.zeroifnull(F.max(n_chars))).first()
+    n_tasks = max(math.ceil(total_chars / CHARS_PER_TASK), shuffle_partitions(words.sparkSession))
+    edges = _edges(words.where(n_chars <= STRETCH_CHARS).repartition(n_tasks, "word_id"), model)
     lattices = edges.groupBy("word_id").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
-    path = F.aggregate("edges", F.array(origin), relax, _backtrack)
-    return lattices.select("word_id", F.flatten(F.transform(path.id, lambda code: _ids(code, model))).alias("ids"))
+    relax = _relax_by_rule if model.is_bpe else _relax_by_score
+    path = F.aggregate("edges", _origin(edges), relax, lambda best: _backtrack(best, best[0]))
+    segmented = lattices.select("word_id", _path_ids(path.id, model).alias("ids"))
+    if most_chars <= STRETCH_CHARS:
+        return segmented
+    chosen = _fold_stretches(_cut_stretches(words.where(n_chars > STRETCH_CHARS), model, n_tasks), model)
+    return segmented.union(_backtrack_stretches(chosen, model))
+
+
+def _cut_stretches(words: DataFrame, model: PieceModel, n_tasks: int) -> DataFrame:
+    """Each ``stretch`` of a word from place ``shift`` on, with the ``overlap`` in which its first edges may start."""
+    reach = model.longest - 1
+    size = max(STRETCH_CHARS, reach)
+    cut = words.withColumn("parts", F.regexp_extract_all("word", F.lit(f"(?s).{{1,{size}}}"), 0))
+    extended = F.zip_with(
+        F.array_prepend("parts", ""), "parts", lambda before, own: F.concat(F.right(before, F.lit(reach)), own)
+    )
+    stretches = cut.select("word_id", F.posexplode_outer(extended).alias("stretch", "word")).dropna()
+    overlap = F.when(F.col("stretch") > 0, reach).otherwise(0)
+    placed = stretches.withColumns({"overlap": overlap, "shift": F.col("stretch") * size - overlap})
+    return store(placed).repartition(n_tasks, "word_id", "stretch")
+
+
+def _fold_stretches(stretches: DataFrame, model: PieceModel) -> DataFrame:
+    """The best edge into every place, as the ``chosen`` edges of each word's stretches in each ``pass_no``, last first.
+
+    A stretch needs only the best edges into the places within one piece of its beginning. These are carried from
+    stretch to stretch and from pass to pass, so the result is that of a single fold.
+    """
+    edge, shift, relax = F.col("edge"), F.col("shift"), _relax_by_rule if model.is_bpe else _relax_by_score
+    edges = _edges(stretches, model).where(edge.end > F.col("overlap"))
+    in_word = edge.withField("end", edge.end + shift).withField("start", edge.start + shift)
+    lattices = edges.groupBy("word_id", "stretch").agg(F.sort_array(F.collect_list(in_word)).alias("edges"))
+    in_order = F.sort_array(F.collect_list(F.struct("stretch", "edges"))).edges
+
+    def advance(fold: Column, lattice: Column) -> Column:
+        def finish(best: Column) -> Column:
+            chosen = _prepend(_step(best.end, best.start, best.id), fold.chosen)
+            return F.struct(F.slice(best, 1, model.longest).alias("carried"), chosen.alias("chosen"))
+
+        return F.aggregate(lattice, fold.carried, relax, finish)
+
+    nothing = empty_array("struct<end:array<int>,start:array<int>,id:array<bigint>>")
+    fold = F.aggregate("lattices", F.struct("carried", nothing.alias("chosen")), advance)
+    carried, passes = stretches.where(F.col("stretch") == 0).select("word_id", _origin(edges).alias("carried")), []
+    for first in range(0, stretches.agg(F.max("stretch")).first()[0] + 1, STRETCHES_PER_PASS):
+        due = lattices.where(F.col("stretch").between(first, first + STRETCHES_PER_PASS - 1))
+        resumed = due.groupBy("word_id").agg(in_order.alias("lattices")).join(carried.hint("shuffle_hash"), "word_id")
+        passes.append(store(resumed.select("word_id", F.lit(len(passes)).alias("pass_no"), fold.alias("fold"))))
+        carried = passes[-1].select("word_id", "fold.carried")
+    return reduce(DataFrame.union, passes).select("word_id", "pass_no", "fold.chosen")
+
+
+def _backtrack_stretches(chosen: DataFrame, model: PieceModel) -> DataFrame:
+    """Follow each word's chosen edges from its end, stretch by stretch. They take about 17 bytes a character."""
+
+    def trail_from(place: Column, *codes: Column) -> Column:
+        return F.struct(place.alias("place"), F.concat(empty_array("bigint"), *codes).alias("codes"))
+
+    def through_stretch(trail: Column, stretch: Column) -> Column:
+        best = F.transform(stretch.end, lambda end, entry: _step(end, stretch.start[entry], stretch.id[entry]))
+        standstill = _step(trail.place, trail.place, F.lit(None).cast("long"))
+        return _backtrack(best, standstill, lambda path: trail_from(path[0].start, path.id, trail.codes))
+
+    def through_pass(trail: Column, stretches: Column) -> Column:
+        fresh = trail_from(trail.place)
+        return F.aggregate(stretches, fresh, through_stretch, lambda own: trail_from(own.place, own.codes, trail.codes))
+
+    last_first = F.sort_array(F.collect_list(F.struct("pass_no", "chosen")), asc=False).chosen
+    words = chosen.groupBy("word_id").agg(last_first.alias("passes"))
+    trail = F.aggregate("passes", trail_from(F.col("passes")[0][0].end[0]), through_pass)
+    return words.select("word_id", _path_ids(trail.codes, model).alias("ids"))
 
 
 def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
     """An edge for each substring that is a piece. A character that is none has its UTF-8 bytes as a negative id."""
-    longest = max(len(piece.piece) for piece in model.pieces)
     start, end = F.col("start"), F.col("end")
     substrings = (
         words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
-        .withColumn("start", F.explode(F.sequence(F.greatest(end - longest, F.lit(0)), end - 1)))
+        .withColumn("start", F.explode(F.sequence(F.greatest(end - model.longest, F.lit(0)), end - 1)))
         .withColumn("piece", F.substr("word", start + 1, end - start))
     )
     # The piece table is as large as the model's vocabulary, whatever the corpus.
@@ -46,7 +127,13 @@ def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
 
     code = F.coalesce("id", -1 - F.conv(F.hex("piece"), 16, 10).cast("long")).alias("id")
     needed = ("state", "back", "low", "high") if model.is_bpe else ("score",)
-    return matched.select("word_id", F.struct(end, start, code, *map(or_unknown, needed)).alias("edge"))
+    return matched.withColumn("edge", F.struct(end, start, code, *map(or_unknown, needed)))
+
+
+def _origin(edges: DataFrame) -> Column:
+    """The best edges before any character has been read."""
+    fields = edges.schema["edge"].dataType
+    return F.array(F.struct(*(F.lit(ORIGIN.get(each.name)).cast(each.dataType).alias(each.name) for each in fields)))
 
 
 def _relax_by_score(best: Column, edge: Column) -> Column:
@@ -63,19 +150,27 @@ def _relax_by_rule(best: Column, edge: Column) -> Column:
     return F.when(has_rival | (before < edge.low) | (before > edge.high), best).otherwise(_prepend(edge, best))
 
 
-def _backtrack(best: Column) -> Column:
-    """The edges that lead to the word's end, from the origin on."""
+def _backtrack(best: Column, last: Column, finish: Callable[[Column], Column] | None = None) -> Column:
+    """The best edges that lead to the ``last`` one, in the order of the text."""
 
     def step(path: Column, edge: Column) -> Column:
         return F.when(edge.end == path[0].start, _prepend(edge, path)).otherwise(path)
 
-    return F.aggregate(best, F.array(best[0]), step)
+    return F.aggregate(best, F.array(last), step, finish)
+
+
+def _step(end: Column, start: Column, code: Column) -> Column:
+    return F.struct(end.alias("end"), start.alias("start"), code.alias("id"))
 
 
 def _prepend(element: Column, array: Column) -> Column:
     return F.concat(F.array(element), array)
 
 
+def _path_ids(codes: Column, model: PieceModel) -> Column:
+    return F.flatten(F.transform(codes, lambda code: _ids(code, model)))
+
+
 def _ids(code: Column, model: PieceModel) -> Column:
     """A piece's own id, or the byte pieces of a character that has none. The origin gives nothing."""
 

@@ -53,13 +53,11 @@ class PieceModel(NamedTuple):
     surfaces: list[bytes]
     first_byte_id: int
     dummy_prefix: bool
-    content: bytes
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        """The ids of parts of texts by the SentencePiece library itself, for words too long for a lattice."""
-        # A field that is appended to a protocol buffer overrides its earlier value.
-        no_prefix = self.content + bytes([8 * NORMALIZER + 2, 2, 8 * DUMMY_PREFIX, False])
-        return sentencepiece.SentencePieceProcessor(model_proto=no_prefix).encode(words, num_threads=1)
+    @property
+    def longest(self) -> int:
+        """The number of characters in the longest piece."""
+        return max(len(piece.piece) for piece in self.pieces)
 
 
 def load_model(spark: SparkSession, path: str) -> PieceModel:
@@ -99,7 +97,6 @@ def parse_model(content: bytes) -> PieceModel:
         surfaces=surfaces,
         first_byte_id=processor.piece_to_id("<0x00>"),
         dummy_prefix=bool(normalizer.get(DUMMY_PREFIX, True)),
-        content=content,
     )
 
 

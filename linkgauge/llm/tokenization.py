@@ -30,11 +30,6 @@ from linkgauge.operators.joins import left_join
 MODEL_FILE = "piece_bpe_32k.model"
 FREQUENT_WORDS = 2**18
 MAX_FREQUENT_BYTES = 64
-# A word's lattice is one row, and folding it takes time in the square of its length. Only runs such as "aaaa..." stay
-# uncut for longer than this, and those are left to the SentencePiece library.
-MAX_LATTICE_CHARS = 256
-# A character has about three edges of a hundred bytes, which a task should be able to sort in memory.
-LATTICE_CHARS_PER_TASK = 500_000
 
 CUT, DOUBTFUL, JOINED = range(3)
 TEXT_KEY = ("doc_id", "text_hash")
@@ -49,7 +44,8 @@ def encode(docs: DataFrame, model: PieceModel, max_frequent_words: int = FREQUEN
     """Every row, repeated ones too, with the piece ids of its whole ``text`` in place of any column ``ids``.
 
     The ids are those that the SentencePiece library gives, without start and end marks. An empty text has none, and
-    a null text has null. As in the library, a literal ``▁`` is read as a space.
+    a null text has null. As in the library, a literal ``▁`` is read as a space. Texts and words of any length go
+    through the lattice whole. Other columns pass through, nulls too, and no rows give no rows.
     """
     return _with_encoding(docs, model, max_frequent_words, "ids array<int>", lambda texts, ids: [ids])
 
@@ -93,7 +89,7 @@ def _with_encoding(
             "doc_id long, text_hash long, place int, word string",
         )
         in_order = F.sort_array(F.collect_set(F.struct("place", "ids"))).ids
-        rare_ids = outside(store, rare_words.join(lexicon, "word").groupBy(*TEXT_KEY).agg(in_order.alias("rare")))
+        rare_ids = outside(store, _with_ids(rare_words, lexicon).groupBy(*TEXT_KEY).agg(in_order.alias("rare")))
 
     def encoded(texts: pa.Array, rare: pa.ListArray) -> pa.StructArray:
         return pa.StructArray.from_arrays(derive(texts, _assemble(texts, rare, splitter, frequent)), names)
@@ -168,20 +164,24 @@ def _lexicon(docs: DataFrame, model: PieceModel, splitter: _Splitter) -> DataFra
     )
     # The numbers are written before anything depends on them, so a retried task cannot change them.
     words = store(sum_counts(counts, "word").withColumn("word_id", F.monotonically_increasing_id()))
-    n_chars = F.length("word")
-    total_chars, n_long = words.agg(F.zeroifnull(F.sum(n_chars)), F.count_if(n_chars > MAX_LATTICE_CHARS)).first()
-    n_tasks = max(math.ceil(total_chars / LATTICE_CHARS_PER_TASK), shuffle_partitions(docs.sparkSession))
-    segmented = segment_words(words.where(n_chars <= MAX_LATTICE_CHARS).repartition(n_tasks, "word_id"), model)
-    if n_long:
-        runs = words.where(n_chars > MAX_LATTICE_CHARS)
-        segmented = segmented.union(
-            map_batches(runs, partial(_encode_runs, model=model), "word_id long, ids array<int>")
-        )
-    return store(segmented.join(words, "word_id").drop("word_id"))
+    return store(segment_words(words, model).join(words, "word_id").drop("word_id"))
+
+
+def _with_ids(rare_words: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Join words with their ``ids``. A common word that was too long to be broadcast is cut into slices."""
+    long = lexicon.where(F.octet_length("word") > MAX_FREQUENT_BYTES)
+    n_uses = long.agg(F.zeroifnull(F.sum("count"))).first()[0]
+    slice_rows = max(n_uses / shuffle_partitions(lexicon.sparkSession), 1)
+    # Fewer than n words can each have more than an n-th of the uses.
+    hot = long.where(F.col("count") > slice_rows).groupBy(F.xxhash64("word").alias("word_hash"))
+    hot = F.broadcast(hot.agg(F.ceil(F.sum("count") / slice_rows).cast("int").alias("n_slices")))
 
+    def sliced(rows: DataFrame, slices: Column) -> DataFrame:
+        counted = rows.withColumn("word_hash", F.xxhash64("word")).join(hot, "word_hash", "left")
+        return counted.fillna(1, ["n_slices"]).select(*rows.columns, slices.alias("slice"))
 
-def _encode_runs(batch: pa.RecordBatch, model: PieceModel) -> Columns:
-    return batch["word_id"], model.encode_words(batch["word"].to_pylist())
+    uses = sliced(rare_words, F.pmod(F.hash("doc_id", "place"), "n_slices"))
+    return uses.join(sliced(lexicon, F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1))), ["word", "slice"])
 
 
 def _most_frequent(lexicon: DataFrame, max_words: int) -> pa.Table:

@@ -9,7 +9,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from linkgauge.llm import queries
+from linkgauge.llm import lattice, queries
 from linkgauge.llm.pieces import parse_model
 from linkgauge.llm.tokenization import MODEL_FILE, decode, encode
 from tests.compare import assert_same_rows
@@ -72,6 +72,19 @@ def test_a_unigram_model_takes_the_best_path(spark):
         parse_model(unigram_model({"a": -1.0}, squeeze_spaces=True))
 
 
+@pytest.mark.parametrize("kind", ["bpe", "unigram"])
+def test_long_words_carry_their_fold_across_stretches_and_passes(spark, published, monkeypatch, kind):
+    monkeypatch.setattr(lattice, "STRETCHES_PER_PASS", 2)
+    chance = random.Random(8)
+    spellings = {"".join(chance.choices("ab▁=о", k=chance.randint(1, 4))) for _ in range(900)}
+    scores = {piece: -chance.randint(8, 40) / 4 for piece in sorted(spellings)}
+    lengths = [*range(61, 68), 79, 80, 127, 128, 129, 257, 350]
+    texts = [run * length + end for run in " =-a" for length in lengths for end in ("", "x")]
+    texts += ["".join(chance.choices(letters, k=length)) for letters in ("ab", "=-", "он") for length in lengths]
+    texts += ["=" * 300] * 200
+    assert_encodes_as_the_library(spark, published if kind == "bpe" else unigram_model(scores), list(enumerate(texts)))
+
+
 def test_odd_rows_and_odd_ids(spark, published):
     rows = [
         (1, None),
