@@ -26,7 +26,7 @@ from linkgauge.llm.graph import LINKS, TILE_PAIR, components, pair_tiles, unite
 from linkgauge.llm.identity import one_row_per_id
 from linkgauge.llm.packs import PACKS, Packer, deliver, packer, unpack
 from linkgauge.llm.tasks import Columns, as_columns, count_shards, map_batches, map_cogroups, map_groups, store
-from linkgauge.operators.joins import lookup_join
+from linkgauge.operators.joins import lookup_join, salted_join
 
 # The samples are cut into the longest bands of which a pair on the threshold shares none at most this often.
 N_SAMPLES = 125
@@ -116,7 +116,8 @@ def _later_copies(docs: DataFrame, threshold: float, shingle_words: int, seed: i
     nodes = store(equal_bags.agg(F.min("doc_id").alias("node"), *facts))
     roots = _link(nodes, bags.withColumnRenamed("doc_id", "node"), threshold)
     classes = nodes.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("class_id"))
-    return bags.join(classes, "digest").where(F.col("class_id") < F.col("doc_id")).select("doc_id", "class_id")
+    classified = salted_join(bags.select("doc_id", "digest"), store(classes), ["digest"], ["doc_id"])
+    return classified.where(F.col("class_id") < F.col("doc_id")).select("doc_id", "class_id")
 
 
 def _weigh(docs: DataFrame, threshold: float, shingle_words: int, seed: int) -> DataFrame:
@@ -206,11 +207,12 @@ def _link(nodes: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
     hopeful = lookup_join(members, buckets.where(F.col("n") > 1), ["bucket"], ["node"]).where(can_link)
     members = store(hopeful.select("bucket", "node", "size", "n", F.col("leader.node").alias("leader")))
 
-    ends = F.greatest("node", "leader").alias("node"), F.least("node", "leader").alias("root")
-    spokes = members.where(F.col("leader") != F.col("node")).select(*ends).distinct()
+    # A member has at most one leader for each band, but a leader may have any number of members.
+    spokes = members.where(F.col("leader") != F.col("node")).select("node", F.col("leader").alias("root")).distinct()
     packed = bags.select("node", F.struct(*BAG).alias("bag"))
-    pairs = spokes.join(packed, "node").join(packed.toDF("root", "root_bag"), "root")
-    roots = components(map_batches(pairs, partial(_verify_pairs, threshold=threshold), LINKS))
+    pairs = salted_join(spokes.join(packed, "node"), packed.toDF("root", "root_bag"), ["root"], ["node"])
+    ends = F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
+    roots = components(map_batches(pairs, partial(_verify_pairs, threshold=threshold), LINKS).select(*ends))
 
     crowd = members.where(F.col("n") > 2).select("bucket", "node", "size")
     placed = store(_tile(crowd.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))))

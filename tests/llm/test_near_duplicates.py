@@ -63,6 +63,13 @@ def test_pairs_just_above_any_threshold_are_found(spark, threshold):
     assert near_duplicates.band_layout(0.8 - near_duplicates.ROUNDING) == (25, 5)
 
 
+def test_a_pair_exactly_on_the_threshold_is_linked(spark):
+    # Every shingle is in two documents, so all weigh the same: the pairs share four of five and three of four.
+    texts = ["a b c d e f g h i", "a b c d e f g h", "e f g h i", "k l m n o p q r", "k l m n o p q", "n o p q r"]
+    classes = near_duplicate_classes(documents(spark, enumerate(texts)))
+    assert_same_rows(classes.select("doc_id", "class_id"), enumerate([0, 0, 2, 3, 4, 5]))
+
+
 def test_the_supplied_documents_equal_brute_force(spark, data_dir, database):
     texts = dict(database.sql("SELECT doc_id, coalesce(text, '') FROM documents").fetchall())
     assert_same_rows(queries.near_duplicates(spark, data_dir), brute_force(texts))
