@@ -28,7 +28,7 @@ from linkgauge.llm.arrays import as_lists
 from linkgauge.llm.graph import TILE_PAIR, components, pair_tiles, unite
 from linkgauge.llm.identity import one_row_per_id
 from linkgauge.llm.tasks import Columns, map_groups, map_values, store
-from linkgauge.operators.joins import lookup_join
+from linkgauge.operators.joins import lookup_join, salted_join
 
 UNIT = 2**14
 CELL_RANGES = 3
@@ -67,7 +67,7 @@ def link_embeddings(
 
     A vector links with nothing if it is null, empty or zero, holds a null or non-finite value, or lacks a label
     or an id. Vectors of different lengths are not compared. Rows that share an id are one vector, the greatest.
-    Other columns are ignored.
+    A pair exactly on the threshold is linked. No rows give no rows, and other columns are ignored.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("a cosine threshold lies between -1 and 1")
@@ -87,7 +87,7 @@ def link_embeddings(
 
     roots = components(found.where(F.col("root") < F.col("node")))
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    members = usable.join(points, ["label", "embedding"]).select("vec_id", "node", "n_copies")
+    members = salted_join(usable, points, ["label", "embedding"], ["vec_id"]).select("vec_id", "node", "n_copies")
     linked = lookup_join(members, degrees.join(roots, "node", "left"), ["node"], ["vec_id"])
     component = F.coalesce("root", "node", "vec_id").cast("long")
     everything = rows.select("vec_id").join(linked, "vec_id", "left")

@@ -51,6 +51,14 @@ def test_odd_vectors_link_with_nothing(spark):
     assert link_embeddings(table.limit(0)).collect() == []
 
 
+def test_a_pair_on_the_threshold_links_with_every_copy_of_a_common_vector(spark):
+    # The cosine of (3, 4) and (1, 0) is exactly 0.6, and the sign of a zero makes no other vector.
+    common = [(number, [1.0, (-1) ** number * 0.0], 1) for number in range(2, 102)]
+    table = small_frame(spark, [(0, [3.0, -4.000001], 1), (1, [3.0, 4.0], 1), *common], SCHEMA)
+    expected = [(0, 0, 0, True), *((number, 100, 1, number == 1) for number in range(1, 102))]
+    assert_same_rows(link_embeddings(table, threshold=0.6), expected)
+
+
 def test_a_long_shuffled_chain_becomes_one_component(spark):
     nodes = random.Random(3).sample(range(200), 200)
     links = small_frame(spark, [sorted(pair) for pair in zip(nodes, nodes[1:], strict=False)], "root long, node long")
