@@ -38,7 +38,7 @@ def fingerprints(*texts: Column) -> Column:
 def add_fingerprint(docs: DataFrame) -> DataFrame:
     """Every row, repeated ones too, with the fingerprint of its whole ``text`` in place of any column ``fingerprint``.
 
-    Equal texts have equal fingerprints, and null counts as the empty text.
+    Equal texts have equal fingerprints, and null counts as the empty text. No rows give no rows.
     """
     return docs.withColumn("fingerprint", fingerprints(F.col("text"))[0])
 

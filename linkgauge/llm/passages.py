@@ -43,7 +43,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, hash_bits: int =
 
     A null text has no words. A row without an id is compared with nothing. Rows that share an id are one document,
     with the greatest of their texts. Other columns are ignored. Fewer ``hash_bits`` shrink the largest shuffle and
-    leave more to the verification, with the same result.
+    leave more to the verification, with the same result. Texts are read whole, however long, and no rows give no rows.
     """
     if window < 1 or not 1 <= hash_bits <= 64:
         raise ValueError("a window must have a word, and a hash 1 to 64 bits")

@@ -152,14 +152,18 @@ def personal_spans(
 
 
 def find_personal_data(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """Every row, repeated ones too, with the :func:`personal_spans` of ``text`` in place of any column ``spans``."""
+    """Every row, repeated ones too, with the :func:`personal_spans` of ``text`` in place of any column ``spans``.
+
+    Texts are searched whole, however long. A null or empty one has no spans, and no rows give no rows.
+    """
     return docs.withColumn("spans", personal_spans(F.col("text"), min_score=min_score))
 
 
 def redact_personal_data(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """Every row, with each span of ``text`` replaced by its kind, as in ``<EMAIL>``. Nothing else changes.
 
-    Spans that overlap leave one mark each and none of their text. A null text stays null.
+    Spans that overlap leave one mark each and none of their text. A null text stays null. Texts are searched whole,
+    however long, repeated rows stay, and no rows give no rows.
     """
     text = F.col("text")
     spans = personal_spans(text, min_score=min_score)
