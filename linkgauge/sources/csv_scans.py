@@ -33,13 +33,24 @@ Header = tuple[str | None, ...]
 
 
 class CsvFile(NamedTuple):
-    """``width`` is the number of fields of the longest record, if the file ``is_plain``."""
+    """``width`` is the number of fields of the longest record, if the file ``is_plain``.
+
+    It ``is_split`` if it is large enough for several tasks to share.
+    """
 
     path: str
     header: Header
     width: int
     n_lines: int
     is_plain: bool
+    is_split: bool
+
+
+class CsvScan(NamedTuple):
+    """Files with one header, and their records as :func:`scan_group` has them: each split's together and in order."""
+
+    files: Sequence[CsvFile]
+    records: DataFrame
 
 
 def survey(spark: SparkSession, paths: Sequence[str]) -> list[CsvFile]:
@@ -60,11 +71,12 @@ def survey(spark: SparkSession, paths: Sequence[str]) -> list[CsvFile]:
         F.max(F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(","))) + 1),
         F.count("*"),
         F.bool_and(F.is_valid_utf8(line) & ~bare.contains('"') & ~is_altered),
+        F.bool_or(start > 0),
     )
     listed = set(paths)
     return [
-        CsvFile(path, _fields(first), width, n_lines, is_plain and bool(first))
-        for path, first, width, n_lines, is_plain in found.withColumn("uri", path_of(F.col("uri"))).collect()
+        CsvFile(path, _fields(first), width, n_lines, is_plain and bool(first), is_split)
+        for path, first, width, n_lines, is_plain, is_split in found.withColumn("uri", path_of(F.col("uri"))).collect()
         if path in listed
     ]
 
@@ -93,15 +105,15 @@ def scan_group(spark: SparkSession, group: Sequence[CsvFile]) -> DataFrame:
     )
 
 
-def read_lines(spark: SparkSession, groups: Sequence[Sequence[CsvFile]], titles: Sequence[str]) -> DataFrame:
-    """The stored lines and receipts of plain files, just as :func:`~linkgauge.sources.decoding.decode_files` has them.
+def read_lines(spark: SparkSession, scans: Sequence[CsvScan], titles: Sequence[str]) -> DataFrame:
+    """The stored lines and receipts of the files, just as :func:`~linkgauge.sources.decoding.decode_files` has them.
 
     A task numbers the lines that it reads. A table with a row for each split then turns those numbers into places in
     the file, so the lines themselves are never sorted.
     """
-    scans = concurrently(spark, [partial(_bound_lines, spark, group, titles) for group in groups])
+    bound = concurrently(spark, [partial(_bound_lines, scan, titles) for scan in scans])
     # The numbers are written before anything depends on them, so a retried task cannot change them.
-    stored = materialize(reduce(DataFrame.union, scans).withColumn("place", F.monotonically_increasing_id()))
+    stored = materialize(reduce(DataFrame.union, bound).withColumn("place", F.monotonically_increasing_id()))
     so_far = Window.partitionBy("uri").orderBy("start")
     splits = stored.groupBy("uri", "start").agg(F.count("*").alias("n_lines"), F.max("place").alias("last"))
     shift, path = F.sum("n_lines").over(so_far) - F.col("last"), path_of(F.col("uri"))
@@ -109,7 +121,7 @@ def read_lines(spark: SparkSession, groups: Sequence[Sequence[CsvFile]], titles:
     lines = lookup_join(stored, _with_name(shifts), ["uri", "start"], ["place"]).select(
         "file_path", "file_name", (F.col("place") + F.col("shift")).alias("line_no"), "cells", "extra"
     )
-    headers = [(file.path, file.header) for group in groups for file in group]
+    headers = [(file.path, file.header) for scan in scans for file in scan.files]
     receipts = _with_name(small_frame(spark, headers, "file_path string, header array<string>"))
     return lines.unionByName(receipts, allowMissingColumns=True)
 
@@ -123,18 +135,18 @@ def _fields(line: str | None) -> Header:
     return tuple(field or None for field in next(csv.reader(io.StringIO(line or "", newline="")), ()))
 
 
-def _bound_lines(spark: SparkSession, group: Sequence[CsvFile], titles: Sequence[str]) -> DataFrame:
+def _bound_lines(scan: CsvScan, titles: Sequence[str]) -> DataFrame:
     """The records that have any value, with the ``cells`` under ``titles`` and a map of the ``extra`` ones."""
-    header = group[0].header
+    header = scan.files[0].header
     positions = {title: position for position, title in reversed(list(enumerate(header))) if title}
     others = [title for title in dict.fromkeys(header) if title and title not in titles]
 
     def under(wanted: Sequence[str]) -> Column:
-        cells = (f"cells[{positions[title]}]" if title in positions else "NULL" for title in wanted)
+        cells = (f"get(cells, {positions[title]})" if title in positions else "NULL" for title in wanted)
         return F.expr(f"array({', '.join(cells)})").cast("array<string>")
 
     extra = F.map_from_arrays(F.lit(others).cast("array<string>"), under(others))
-    records = scan_group(spark, group).where(F.array_max("cells").isNotNull())
+    records = scan.records.where(F.array_max("cells").isNotNull())
     return records.select("uri", "start", under(titles).alias("cells"), extra.alias("extra"))
 
 

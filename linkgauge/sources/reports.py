@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from linkgauge.functions.times import report_date
 from linkgauge.operators.quality import enforce
 from linkgauge.schema import EXTRA_COLUMNS, REPORT_DATE, REPORT_HEADERS, REQUIRED_HEADERS, SOURCE_FILE
 from linkgauge.sources import csv_scans
+from linkgauge.sources.csv_records import scan_records
 from linkgauge.sources.decoding import decode_files, lines_of, receipts_of
 from linkgauge.sources.landing import report_files
 
@@ -23,29 +26,37 @@ MAX_SCANNED_FIELDS = 500
 def read_reports(files: DataFrame) -> DataFrame:
     """The stored lines and receipts of the reports among ``files``.
 
-    Spark's CSV reader takes the plain CSV files of a real folder, splitting the large ones. All others are decoded.
+    Spark's CSV reader takes the plain CSV files of a real folder, splitting the large ones. A large one with quoted
+    line breaks is split too, by :mod:`~linkgauge.sources.csv_records`. All others are decoded.
     """
     spark = files.sparkSession
-    groups = [] if "content" in files.columns else _scannable_groups(files)
-    if not groups:
+    scans = [] if "content" in files.columns else _csv_scans(files)
+    if not scans:
         return materialize(decode_reports(files))
-    scanned = small_frame(spark, [(file.path,) for group in groups for file in group], "file_path string")
+    scanned = small_frame(spark, [(file.path,) for scan in scans for file in scan.files], "file_path string")
     decoded, read = concurrently(
         spark,
         [
             lambda: materialize(decode_reports(files.join(scanned, "file_path", "left_anti"))),
-            lambda: csv_scans.read_lines(spark, groups, list(REPORT_HEADERS)),
+            lambda: csv_scans.read_lines(spark, scans, list(REPORT_HEADERS)),
         ],
     )
     return decoded.unionByName(read, allowMissingColumns=True)
 
 
-def _scannable_groups(files: DataFrame) -> list[list[csv_scans.CsvFile]]:
-    name = F.col("file_name")
+def _csv_scans(files: DataFrame) -> list[csv_scans.CsvScan]:
+    spark, name = files.sparkSession, F.col("file_name")
     listed = report_files(files).where(name.endswith(".csv") & ~name.startswith("_")).select("file_path").collect()
-    surveyed = csv_scans.survey(files.sparkSession, [path for (path,) in listed])
-    plain = (file for file in surveyed if file.is_plain and file.width <= MAX_SCANNED_FIELDS)
-    return csv_scans.by_header(plain)[:MAX_CSV_SCANS]
+    surveyed = csv_scans.survey(spark, [path for (path,) in listed])
+    plain = {file for file in surveyed if file.is_plain and file.width <= MAX_SCANNED_FIELDS}
+    large = {file for file in surveyed if file.is_split and 0 < len(file.header) <= MAX_SCANNED_FIELDS} - plain
+
+    def scan_plain(group: list[csv_scans.CsvFile]) -> csv_scans.CsvScan:
+        return csv_scans.CsvScan(group, csv_scans.scan_group(spark, group))
+
+    scans = [partial(scan_plain, group) for group in csv_scans.by_header(plain)[:MAX_CSV_SCANS]]
+    scans += [partial(scan_records, spark, group) for group in csv_scans.by_header(large)[:MAX_CSV_SCANS]]
+    return [scan for scan in concurrently(spark, scans) if scan.files]
 
 
 def decode_reports(files: DataFrame) -> DataFrame:

@@ -5,11 +5,13 @@ from __future__ import annotations
 import csv
 import io
 import random
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from linkgauge.sources import csv_scans, reports
+from linkgauge.schema import REPORT_HEADERS
+from linkgauge.sources import csv_records, csv_scans, reports
 from linkgauge.sources.decoding import rejected_files
 from linkgauge.sources.landing import scan_folder
 from linkgauge.sources.reports import decode_reports, read_reports, staged_lines
@@ -89,3 +91,41 @@ def test_records_of_any_size_load_and_so_do_the_reports_beyond_the_scans(spark,
     lengths = {"long.csv": [2, size, 4], "broken_up.csv": [size + 1], "rare.csv": [3]}
     expected = [(name, number, length) for name, own in lengths.items() for number, length in enumerate(own, 1)]
     assert_same_rows(lines.select(*SHOWN[:2], F.length("servicio")), expected)
+
+
+def test_records_with_line_breaks_are_put_together_just_as_a_plain_reader_does(spark, tmp_path):
+    chance = random.Random(5)
+    texts = {f"zona {number} 5%+ñ.csv": random_report(chance) for number in range(200)}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode(chance.choice(["utf-8", "utf-8-sig"])))
+    groups = csv_scans.by_header(surveyed(spark, tmp_path).values())
+    scans = [csv_records.scan_records(spark, group) for group in groups]
+    taken = {file.path.rpartition("/")[2]: file for scan in scans for file in scan.files}
+    assert sum(not file.is_plain for file in taken.values()) > 40
+    expected = [line for name in taken for line in plain_reading(name, texts[name])]
+    assert_same_rows(staged_lines(csv_scans.read_lines(spark, scans, list(REPORT_HEADERS))).select(*SHOWN), expected)
+
+
+def test_a_large_report_with_line_breaks_is_split_unless_it_is_malformed(
+    spark, tmp_path, small_splits, either_join, monkeypatch
+):
+    monkeypatch.setattr(csv_records, "MAX_LINE_BYTES", 30_000)
+    notes = ['"a\nb"', '"\r\n""\n,"', "", '"c\rd"', '"\n\n"']
+    lines = [f"N{number},{number},{notes[number % 5]}" for number in range(5_000)]
+    lines[2_000] = 'across several splits,1,"' + 'x,""y""\n' * 9_000 + '"'
+    body = "\r\n".join([HEADERS[0], *lines])
+    endings = {"sound": "\r\n", "stray": '\nN,5" disk\nN,3" disk', "open": '\nN,"cut\noff', "long": "\n" + "z" * 40_000}
+    texts = {f"{name}.csv": body + ending for name, ending in endings.items()}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode("utf-8-sig"))
+    (tmp_path / "latin.csv").write_bytes(f"{body}\nñ".encode("latin-1"))
+
+    scan = csv_records.scan_records(spark, list(surveyed(spark, tmp_path).values()))
+    assert [file.path.rpartition("/")[2] for file in scan.files] == ["sound.csv"]
+    assert scan.records.select("start").distinct().count() > 3
+    with mock.patch.object(reports, "decode_reports", wraps=decode_reports) as decoder:
+        decoded = read_reports(scan_folder(spark, str(tmp_path)))
+    assert decoder.call_args.args[0].count() == 4
+    expected = [line for name, text in texts.items() for line in plain_reading(name, text)]
+    assert_same_rows(staged_lines(decoded).select(*SHOWN), expected)
+    assert_same_rows(rejected_files(decoded).select("file_name"), [("latin.csv",)])
