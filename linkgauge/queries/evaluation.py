@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linkgauge.execution import materialize, scratch_folder
 from linkgauge.operators import curves, episodes, metrics, thresholds
+from linkgauge.operators.comparability import check_comparability
 from linkgauge.plans.scoring import attach_scores
 from linkgauge.queries.tables import history, table
 from linkgauge.schema import NODE, PREDICTED_PROBABILITY, REPORT_DATE, SUBSET
@@ -15,6 +16,11 @@ from linkgauge.sources.exports import write_csv
 GROUPS = (metrics.MODEL, SUBSET)
 
 
+def prediction_comparability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each model scored the same known readings as the others, once each and under one threshold."""
+    return check_comparability(table(spark, data_dir, "model_scores"), history(spark, data_dir))
+
+
 def select_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitting against validation metrics of each model, and the winner."""
     return metrics.compare_on_holdout(_scores(spark, data_dir))

@@ -162,3 +162,22 @@ SELECT model, node_name, started_at, count(*) AS n_scores, count(*) FILTER (pred
 FROM model_scores JOIN link_history USING (row_id) JOIN ({SATURATION_EPISODES}) USING (node_name)
 WHERE {_IS_SCORE} AND started_at > fecha_archivo AND started_at <= fecha_archivo + INTERVAL 30 DAY
 GROUP BY model, node_name, started_at"""
+
+PREDICTION_COMPARABILITY = f"""
+WITH judged AS (
+    SELECT model, row_id, EXISTS (SELECT 1 FROM link_history h WHERE h.row_id = s.row_id) AS is_known,
+           (SELECT count(DISTINCT actual) FROM model_scores o WHERE o.row_id = s.row_id) AS n_outcomes,
+           (SELECT count(DISTINCT subset) FROM model_scores o WHERE o.row_id = s.row_id) AS n_subsets,
+           predicted_risk = 0 AND {_IS_SCORE} AND predicted_probability >= (
+               SELECT min(predicted_probability) FROM model_scores o
+               WHERE o.model IS NOT DISTINCT FROM s.model AND predicted_risk = 1 AND {_IS_SCORE}) AS is_passed_over
+    FROM model_scores s),
+counts AS (
+    SELECT model, count(*) AS n_rows, count(row_id) - count(DISTINCT row_id) AS key_unique,
+           count(*) FILTER (NOT is_known) AS key_known,
+           (SELECT count(DISTINCT row_id) FROM model_scores) - count(DISTINCT row_id) AS readings_complete,
+           count(*) FILTER (n_outcomes > 1) AS outcomes_agree, count(*) FILTER (n_subsets > 1) AS subsets_agree,
+           count(*) FILTER (is_passed_over) AS one_threshold
+    FROM judged GROUP BY model)
+SELECT model, check_name, n_rows, n_bad, n_bad = 0 AS passed
+FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE (model, n_rows)) INTO NAME check_name VALUE n_bad)"""
