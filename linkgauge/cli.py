@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkgauge.config import DECISION_THRESHOLD, RiskConfig
 from linkgauge.errors import InputError, QualityError
+from linkgauge.execution import small_frame
 from linkgauge.ml.classifiers import BUILDERS
 from linkgauge.ml.model import ModelStore
 from linkgauge.operators.thresholds import POLICIES
@@ -24,7 +25,7 @@ from linkgauge.plans.incremental import Warehouse, load_folder
 from linkgauge.plans.label_tables import NodeLabels
 from linkgauge.plans.master_refresh import current_run_tag, refresh_master
 from linkgauge.plans.monitoring import calibrate_predictions, write_capacity_plan, write_feature_skew
-from linkgauge.plans.prediction_checks import check_prediction_folder
+from linkgauge.plans.prediction_checks import check_prediction_folder, compare_predictions
 from linkgauge.plans.release import fit_candidate, hold_out_latest, release_at, release_by_policy
 from linkgauge.plans.scoring import rescore_test_rows, score_table, score_with_release
 from linkgauge.plans.staging import (
@@ -36,6 +37,8 @@ from linkgauge.plans.staging import (
     write_dictionary,
 )
 from linkgauge.plans.transform import SiteLists, transform_traffic
+from linkgauge.plans.upkeep import check_warehouse, write_preview
+from linkgauge.schema import SOURCE_FILE
 from linkgauge.session import build_session
 from linkgauge.sources import filesystem
 from linkgauge.sources.landing import scan_folder
@@ -82,6 +85,28 @@ def _load(spark: SparkSession, args: Arguments) -> None:
     load_folder(spark, args.input, args.output, lists, args.reset, args.all, args.latest_only)
 
 
+def _preview(spark: SparkSession, args: Arguments) -> None:
+    """Show how many lines each pending report would add and remove, without loading it."""
+    write_preview(spark, args.input, args.output).groupBy("effect").sum().show(truncate=False)
+
+
+def _reconcile(spark: SparkSession, args: Arguments) -> None:
+    """Compare every report in the staging, enriched and model-ready tables, and fail if they disagree."""
+    check_warehouse(spark, args.output)
+
+
+def _repair(spark: SparkSession, args: Arguments) -> None:
+    """Derive the reports on which the tables disagree anew from their staged lines."""
+    Warehouse(spark, args.output).repair(SiteLists(args.master, args.critical, args.recovered).directory(spark))
+
+
+def _withdraw(spark: SparkSession, args: Arguments) -> None:
+    """Take reports that were delivered by mistake out of the traffic tables."""
+    reports = small_frame(spark, [(name,) for name in args.reports], f"{SOURCE_FILE} string")
+    if Warehouse(spark, args.output).withdraw(reports).where("n_replaced_folders > 0").isEmpty():
+        raise InputError(f"{args.output} holds none of these reports")
+
+
 def _update_sites(spark: SparkSession, args: Arguments) -> None:
     """Bring the stored enriched and model-ready tables up to date with the current master."""
     Warehouse(spark, args.output).update_sites(SiteLists(args.master, args.critical, args.recovered).directory(spark))
@@ -134,6 +159,11 @@ def _check_predictions(spark: SparkSession, args: Arguments) -> None:
     check_prediction_folder(spark, args.input, args.output)
 
 
+def _compare_predictions(spark: SparkSession, args: Arguments) -> None:
+    """Check that the models of a Parquet prediction table scored the same readings against the same outcomes."""
+    compare_predictions(spark.read.parquet(args.input), load_readings(spark, args.readings), args.output)
+
+
 def _release(spark: SparkSession, args: Arguments) -> None:
     """Check the run's saved model and publish it with a threshold, given or chosen by a policy on held-out rows."""
     config = read_config(spark, args.config)
@@ -242,6 +272,10 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("--reset", action="store_true", help="forget which files were loaded")
     load.add_argument("--all", action="store_true", help="load every file, whatever the ledger says")
     load.add_argument("--latest-only", action="store_true", help="load only the newest pending file")
+    command("preview", _preview, ["input", "output"])
+    command("reconcile", _reconcile, ["output"])
+    command("repair", _repair, ["output", "master", "critical"], ["recovered"])
+    command("withdraw", _withdraw, ["output"]).add_argument("reports", nargs="+", metavar="FILE_NAME")
     command("update-sites", _update_sites, ["output", "master", "critical"], ["recovered"])
     command("compact", _compact, ["output"], ["config"])
     command("obsolete", _obsolete, ["output"])
@@ -251,6 +285,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("backtest", _backtest, ["config"])
     command("audit", _audit, ["config"]).add_argument("--only", choices=["artifacts", "missing-values"])
     command("check-predictions", _check_predictions, ["input", "output"])
+    command("compare-predictions", _compare_predictions, ["input", "readings", "output"])
     command("rescore", _rescore, ["config"])
     release = command("release", _release, ["config"])
     release.add_argument("--fit", choices=list(BUILDERS), help="first fit this model without the held-out rows")

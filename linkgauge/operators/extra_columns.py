@@ -67,6 +67,20 @@ def unfold_extra_columns(readings: DataFrame) -> DataFrame:
     return with_extra_columns(readings, map(extra_name, extra_headers(readings))).drop(EXTRA_COLUMNS)
 
 
+def extra_cells(rows: DataFrame) -> Column:
+    """A row's extra cells that have a value, each with its header's checksum. It is the same wherever they are kept."""
+
+    def entry(checksum: Column, cell: Column) -> Column:
+        return F.struct(checksum.cast("long").alias("header"), cell.alias("cell"))
+
+    own = (entry(F.lit(_checksum(name)), col(name)) for name in filter(is_extra, rows.columns))
+    cells = F.array(*own).cast("array<struct<header: bigint, cell: string>>")
+    if EXTRA_COLUMNS in rows.columns:
+        in_map = F.transform(F.map_entries(EXTRA_COLUMNS), lambda pair: entry(F.crc32(pair["key"]), pair["value"]))
+        cells = F.concat(cells, F.coalesce(in_map, F.array()))
+    return F.sort_array(F.filter(cells, lambda found: found["cell"].isNotNull()))
+
+
 def data_dictionary(staged: DataFrame) -> DataFrame:
     """One row for each header under which any staged line has a value: how it is filled, by whom and when.
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from linkgauge.execution import concurrently, scratch_folder, spread
 from linkgauge.operators.joins import lookup_join
 from linkgauge.operators.measures import with_report_date
+from linkgauge.plans.incremental import Warehouse
 from linkgauge.plans.staging import StagingArea, convert_lookups, number_lines
+from linkgauge.plans.upkeep import preview_load
 from linkgauge.queries.tables import STAGED_COLUMNS, landed, table
 from linkgauge.schema import REPORT_COLUMNS, SOURCE_FILE
 from linkgauge.sources.landing import SIGNATURE, manifest
@@ -83,6 +85,14 @@ def upsert_redelivered_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select(SOURCE_FILE, "line_no", "origin", *REPORT_COLUMNS)
 
 
+def load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pending report, how many of the staged lines loading it would remove, and how many it would add."""
+    warehouse, earlier = Warehouse(spark, scratch_folder(spark, "warehouse")), table(spark, data_dir, "traffic_lines")
+    warehouse.ledger.commit(table(spark, data_dir, "processed_files"))
+    warehouse.staging.lines.replace(with_report_date(number_lines(earlier, "line_id")))
+    return preview_load(spread(landed(spark, data_dir)), warehouse)
+
+
 def convert_lookup_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the lookup lists to Parquet with normalised headers, and show the result cell by cell."""
     converted = convert_lookups(spread(landed(spark, data_dir, "mapping")), scratch_folder(spark, "lookups"))

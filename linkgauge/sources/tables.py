@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkgauge.errors import InputError
+from linkgauge.errors import InputError, QualityError
 from linkgauge.execution import materialize, measure
 from linkgauge.functions.names import col
 from linkgauge.operators.joins import lookup_join, semi_join
@@ -124,6 +124,10 @@ class BatchTable:
             raise ValueError(f"{self.path} was opened without a key")
         return None if self.is_replay(token) else self._merge(rows, emptied, self._admit(rows, token), clustered)
 
+    def drop_keys(self, keys: DataFrame) -> Written:
+        """Take the rows of these keys out of the table. Their files stay, among the :meth:`obsolete_paths`."""
+        return self.upsert(self._folder.read([], self._state().schema), keys, clustered=True)
+
     def compact(self) -> None:
         """Merge the folders of each partition that has more than one."""
         state = self._state()
@@ -196,6 +200,8 @@ class BatchTable:
         observed.withColumns(partitioning).write.partitionBy(list(partitioning)).parquet(version.path)
 
         added = self._added_folders(version)
+        if self.folders() != state.folders:
+            raise QualityError([f"another job has written to {self.path} meanwhile; this write would undo that"])
         overwritten = set(map(_partition_of, added if overwrite else ()))
         kept = sorted(folder for folder in set(state.folders) - set(stale) if _partition_of(folder) not in overwritten)
         schema = merge_schemas(state.schema, rows.schema)

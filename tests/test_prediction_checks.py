@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from linkgauge import cli
-from linkgauge.plans.prediction_checks import check_listed_files
+from linkgauge.execution import small_frame
+from linkgauge.operators.comparability import check_comparability
+from linkgauge.plans.prediction_checks import check_listed_files, compare_predictions
 from linkgauge.sources.exports import read_csv, write_csv_per_value
 from tests.compare import assert_same_rows
 
@@ -51,3 +53,35 @@ def test_a_folder_is_checked_file_by_file_and_subfolder_by_subfolder(spark, tmp_
     expected = [("good.csv", check, "1", "0") for check in CHECKS] + [("mixed", "schema", None, None)]
     expected += [("parts", check, "3", n_bad) for check, n_bad in zip(CHECKS, "011", strict=True)]
     assert_same_rows(read_csv(spark, f"{tmp_path}/out/prediction_findings").drop("passed"), expected)
+
+
+def test_each_way_in_which_models_are_not_comparable_is_counted(spark, tmp_path, either_join):
+    schema = "model string, row_id long, subset string, actual int, predicted_probability double, predicted_risk int"
+    sound = [("a", 1, "test", 1, 0.9, 1), ("a", 2, "test", 0, 0.2, 0), ("a", 3, "fit", None, None, None)]
+    odd = [(None, 1, "test", 0, 0.5, 1), (None, 1, None, None, 0.5, 0), (None, 3, "test", 1, float("nan"), 0)]
+    odd += [(None, 9, "test", 1, -1.0, 1), (None, None, "fit", 1, 0.1, 0), (None, None, "test", 0, 7.0, 0)]
+    readings = small_frame(spark, [(1,), (1,), (2,), (3,), (4,), (None,)], "row_id long")
+    n_bad = {
+        "key_unique": (0, 1),
+        "key_known": (0, 3),
+        "readings_complete": (1, 1),
+        "outcomes_agree": (1, 2),
+        "subsets_agree": (1, 1),
+        "one_threshold": (0, 1),
+    }
+    expected = [
+        (model, check, n_rows, count, count == 0)
+        for check, counts in n_bad.items()
+        for model, n_rows, count in zip(("a", None), (3, 6), counts, strict=True)
+    ]
+    assert_same_rows(check_comparability(small_frame(spark, sound + odd, schema), readings), expected)
+    assert check_comparability(small_frame(spark, [], schema), readings).isEmpty()
+    assert compare_predictions(small_frame(spark, sound, schema), readings, str(tmp_path)).count() == len(n_bad)
+
+
+def test_the_command_fails_on_models_that_scored_different_readings(spark, tmp_path, small_data_dir):
+    paths = {"input": f"{small_data_dir}/model_scores.parquet", "readings": f"{small_data_dir}/link_history.parquet"}
+    options = [f"--{name}={path}" for name, path in (paths | {"output": tmp_path}).items()]
+    assert cli.main(["compare-predictions", *options], spark) == 1
+    findings = read_csv(spark, f"{tmp_path}/comparability")
+    assert not findings.where("check_name = 'readings_complete' AND passed = 'false'").isEmpty()
