@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkgauge.execution import scratch_scope
+from linkgauge.execution import scratch_scope, shuffle_partitions
 from linkgauge.functions.chance import draw
 from linkgauge.llm.arrays import GOLDEN, places_within, runs, scramble
 from linkgauge.llm.kd_trees import Tree, choose_tallies, count_vectors, grow, search, widen
@@ -31,6 +31,7 @@ LETTER_RUN = "[A-Za-zÀ-ÿ]+"
 
 # A sample of at most SAMPLES_PER_CELL * MAX_CELLS words places the cells, which affects only the balance.
 CELL_WORDS = 20_000
+MIN_CELL_WORDS = 500
 SAMPLES_PER_CELL = 32
 MAX_CELLS = 8_192
 # A cell with more letters than this, such as one of many anagrams, is cut into tiles. So are its queries.
@@ -107,9 +108,13 @@ def _with_roots(formed: DataFrame) -> DataFrame:
 
 
 def _upper_levels(sized: DataFrame) -> Broadcast:
-    """The tallies and the tree of each length that has a sample. Any other length is a single cell."""
+    """The tallies and the tree of each length that has a sample. Any other length is a single cell.
+
+    A vocabulary that would fill fewer cells than a shuffle has tasks gets smaller ones.
+    """
     n_words = sized.count()
-    share = SAMPLES_PER_CELL * min(1 / CELL_WORDS, MAX_CELLS / max(n_words, 1))
+    cell_words = min(CELL_WORDS, max(n_words / shuffle_partitions(sized.sparkSession), MIN_CELL_WORDS))
+    share = SAMPLES_PER_CELL * min(1 / cell_words, MAX_CELLS / max(n_words, 1))
     grown = map_groups(sized.where(draw(F.col("word"), "cells") < share), ["length"], _grow_upper_levels, TREES)
     trees = {}
     for length, tallies, *bounds, left in grown.collect():
