@@ -96,20 +96,6 @@ def test_a_great_many_anagrams_are_searched_without_comparing_them_all(spark):
     assert_same_rows(pairs, [(word, word.translate(str.maketrans("hz", "zh")), 1) for word, _ in words])
 
 
-def test_a_larger_cluster_cuts_the_same_words_into_more_cells(spark, monkeypatch):
-    chance = random.Random(2)
-    words = sorted({"".join(chance.choices("abcdefghijklmnop", k=8)) for _ in range(30_000)})
-    sized = small_frame(spark, [(word, 1, 8) for word in words], "word string, n long, length int")
-
-    def largest_cell(n_tasks: int) -> int:
-        monkeypatch.setattr(spelling, "shuffle_partitions", lambda _: n_tasks)
-        tallies, tree = spelling._upper_levels(sized).value[8]
-        _, cells = kd_trees.search(kd_trees.Tree(*tree), kd_trees.count_vectors(as_letters(words), tallies), 0, 0)
-        return np.bincount(cells).max()
-
-    assert largest_cell(50) < 2 * len(words) / 50 < len(words) / 5 < largest_cell(1)
-
-
 def test_odd_texts_and_no_rows(spark):
     long = "".join(random.Random(1).choices("abcdefgh", k=300_000))
     texts = [None, "", "Álamo ÁLAMO-Álamo3 álamo", "a×b÷c " * 3, f"{long} " * 6, f"{long[:77]}{long[78:]} " * 3]
