@@ -16,6 +16,7 @@ from linkgauge.errors import InputError, QualityError
 from linkgauge.execution import small_frame
 from linkgauge.ml.classifiers import BUILDERS
 from linkgauge.ml.model import ModelStore
+from linkgauge.operators.deliveries import CADENCE_DAYS, ZONE_PATTERN
 from linkgauge.operators.thresholds import POLICIES
 from linkgauge.plans.audit import audit_run
 from linkgauge.plans.backtest import backtest
@@ -37,7 +38,7 @@ from linkgauge.plans.staging import (
     write_dictionary,
 )
 from linkgauge.plans.transform import SiteLists, transform_traffic
-from linkgauge.plans.upkeep import check_warehouse, write_preview
+from linkgauge.plans.upkeep import check_deliveries, check_warehouse, write_preview
 from linkgauge.schema import SOURCE_FILE
 from linkgauge.session import build_session
 from linkgauge.sources import filesystem
@@ -80,9 +81,16 @@ def _transform(spark: SparkSession, args: Arguments) -> None:
 
 
 def _load(spark: SparkSession, args: Arguments) -> None:
-    """Load the new and rewritten reports of a drop folder."""
+    """Load the new and rewritten reports of a drop folder. Fails, after loading the others, if any is held back."""
     lists = SiteLists(args.master, args.critical, args.recovered)
-    load_folder(spark, args.input, args.output, lists, args.reset, args.all, args.latest_only)
+    load_folder(spark, args.input, args.output, lists, args.reset, args.all, args.latest_only, args.min_kept)
+    if args.min_kept and (n_held := Warehouse(spark, args.output).held_reports().count()):
+        raise QualityError([f"{n_held} corrections lose too many lines; see {args.output}/held_reports"])
+
+
+def _check_deliveries(spark: SparkSession, args: Arguments) -> None:
+    """Report skipped and short deliveries and silent links, and fail if a zone is overdue or its latest one short."""
+    check_deliveries(spark, args.output, args.zone_pattern, args.cadence_days)
 
 
 def _preview(spark: SparkSession, args: Arguments) -> None:
@@ -272,6 +280,10 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("--reset", action="store_true", help="forget which files were loaded")
     load.add_argument("--all", action="store_true", help="load every file, whatever the ledger says")
     load.add_argument("--latest-only", action="store_true", help="load only the newest pending file")
+    load.add_argument("--min-kept", type=float, default=0.0, help="hold back corrections with a smaller share of lines")
+    deliveries = command("check-deliveries", _check_deliveries, ["output"])
+    deliveries.add_argument("--zone-pattern", default=ZONE_PATTERN, help="matches the zone in a report's file name")
+    deliveries.add_argument("--cadence-days", type=int, default=CADENCE_DAYS, help="how often a zone reports")
     command("preview", _preview, ["input", "output"])
     command("reconcile", _reconcile, ["output"])
     command("repair", _repair, ["output", "master", "critical"], ["recovered"])

@@ -1,11 +1,13 @@
-"""Look at a warehouse before and after a load: what the load would change, and whether the tables agree."""
+"""Look at a warehouse before and after a load: what it would change, whether the tables agree, what is missing."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkgauge.execution import materialize, scratch_scope
+from linkgauge.operators.deliveries import CADENCE_DAYS, ZONE_PATTERN, delivery_calendar, silent_spells
+from linkgauge.operators.measures import parse_measures
 from linkgauge.operators.quality import enforce
 from linkgauge.operators.reconciliation import AGREES, line_changes
 from linkgauge.plans.incremental import Warehouse
@@ -55,3 +57,18 @@ def check_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     findings = materialize(Warehouse(spark, folder).reconcile())
     write_csv(findings, f"{folder}/reconciliation")
     return enforce(findings, F.col("status") == AGREES)
+
+
+def check_deliveries(
+    spark: SparkSession, folder: str, zone_pattern: str = ZONE_PATTERN, cadence_days: int = CADENCE_DAYS
+) -> DataFrame:
+    """Write the ``deliveries`` and ``silent_links`` of the staged lines, and return each zone's latest delivery.
+
+    It fails if one of those is short or has no successor that is due. Earlier gaps are reported, but raise no alarm.
+    """
+    lines = Warehouse(spark, folder).staging.lines.read()
+    calendar = materialize(delivery_calendar(lines, zone_pattern, cadence_days))
+    write_csv(calendar.orderBy("zone", "day"), f"{folder}/deliveries")
+    write_csv(silent_spells(parse_measures(lines), zone_pattern), f"{folder}/silent_links")
+    latest = calendar.withColumn("last_day", F.max("day").over(Window.partitionBy("zone"))).where("day = last_day")
+    return enforce(latest.drop("last_day"), (F.col("status") != "short") & (F.col("n_missed") == 0))

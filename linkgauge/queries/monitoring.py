@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linkgauge.execution import scratch_folder, spread
 from linkgauge.ml.calibration import CALIBRATED_PROBABILITY
 from linkgauge.operators.capacity import LINK, forecast_capacity
+from linkgauge.operators.deliveries import delivery_calendar, silent_spells
 from linkgauge.operators.measures import parse_measures, with_report_date
 from linkgauge.operators.metrics import MODEL
 from linkgauge.operators.model_ready import clean_values
@@ -22,6 +23,16 @@ def link_capacity_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_capacity(history(spark, data_dir).select(needed).union(recent.select(needed)))
 
 
+def report_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone and report date: how many lines came, how many usually do, and how many deliveries were then missed."""
+    return delivery_calendar(table(spark, data_dir, "traffic_lines"))
+
+
+def silent_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spell in which a zone's reports stopped listing a link, and whether it was saturated when last seen."""
+    return silent_spells(parse_measures(table(spark, data_dir, "traffic_lines")))
+
+
 def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, how far each feature of the loaded traffic lies from the history's training rows."""
     return feature_skew(stored_features(spark, data_dir), clean_values(enriched_lines(spark, data_dir)))

@@ -102,3 +102,47 @@ SELECT c.model, row_id, subset, predicted_probability,
 FROM counted c
 ASOF LEFT JOIN knots below ON c.model = below.model AND predicted_probability >= below.score
 ASOF LEFT JOIN knots above ON c.model = above.model AND predicted_probability <= above.score"""
+
+_ZONED = rf"""{REPORTS},
+zoned AS (
+    SELECT source_file, nullif(regexp_extract(source_file, '\bZ[0-9]+\b'), '') AS "zone", fecha_archivo::DATE AS "day",
+           n_lines
+    FROM reports)"""
+
+REPORT_DELIVERIES = f"""
+WITH {_ZONED},
+deliveries AS MATERIALIZED (
+    SELECT "zone", "day", count(*) AS n_reports, sum(n_lines)::BIGINT AS n_lines FROM zoned GROUP BY ALL),
+compared AS (
+    SELECT *,
+           (SELECT list_median(list(e.n_lines ORDER BY e.day DESC)[:5]) FROM deliveries e
+            WHERE e.zone IS NOT DISTINCT FROM d.zone AND e.day < d.day) AS usual_lines,
+           coalesce((SELECT min(e.day) FROM deliveries e WHERE e.zone IS NOT DISTINCT FROM d.zone AND e.day > d.day),
+                    (SELECT max("day") FROM deliveries)) - d.day AS waited
+    FROM deliveries d)
+SELECT * EXCLUDE (waited), coalesce(len(range(11, waited + 1, 7)), 0) AS n_missed,
+       CASE WHEN "day" IS NULL THEN 'undated' WHEN usual_lines IS NULL THEN 'first'
+            WHEN n_lines * 1.5 < usual_lines THEN 'short' WHEN n_lines > usual_lines * 1.5 THEN 'swollen'
+            ELSE 'ok' END AS status
+FROM compared"""
+
+SILENT_LINKS = f"""
+WITH {_ZONED},
+loads AS (
+    SELECT "zone", servicio, nombre_de_interface, "day",
+           unnest([{measure("received_percent_utilization")}, {measure("transmit_percent_utilization")}]) AS share
+    FROM traffic_lines JOIN zoned USING (source_file)
+    WHERE "day" IS NOT NULL AND servicio IS NOT NULL AND nombre_de_interface IS NOT NULL),
+sightings AS MATERIALIZED (
+    SELECT "zone", servicio, nombre_de_interface, "day" AS last_seen, max(share) FILTER (isfinite(share)) AS last_load
+    FROM loads GROUP BY ALL),
+spells AS (
+    SELECT *, (SELECT min(l.last_seen) FROM sightings l
+               WHERE l.zone IS NOT DISTINCT FROM s.zone AND l.servicio = s.servicio
+                 AND l.nombre_de_interface = s.nombre_de_interface AND l.last_seen > s.last_seen) AS back_on
+    FROM sightings s)
+SELECT s.zone, servicio, nombre_de_interface, last_seen, back_on, count(DISTINCT z.day) AS n_missed, last_load,
+       coalesce(last_load >= 0.7, false) AS was_saturated
+FROM spells s JOIN zoned z
+  ON z.zone IS NOT DISTINCT FROM s.zone AND z.day > last_seen AND z.day < coalesce(back_on, 'infinity'::DATE)
+GROUP BY ALL"""

@@ -1,4 +1,4 @@
-"""Previewing, reconciling, repairing and withdrawing loaded reports. The damaged ones are made up for the tests."""
+"""Previewing, holding, reconciling, repairing and withdrawing reports. The damaged ones are made up for the tests."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ from linkgauge.operators.reconciliation import reconcile_reports
 from linkgauge.plans.incremental import Warehouse, load_folder
 from linkgauge.plans.staging import lines_table
 from linkgauge.plans.transform import SiteLists
-from linkgauge.queries import files
+from linkgauge.queries import files, traffic
 from linkgauge.queries.tables import landed
 from linkgauge.schema import REPORT_COLUMNS
 from linkgauge.sources.exports import read_csv
@@ -153,6 +153,48 @@ def test_the_preview_of_the_landed_reports_equals_a_difference_of_counters(spark
     assert {"new", "corrected"} <= {row.effect for row in preview.collect()}
 
 
+def test_a_cut_off_correction_is_held_back_until_it_is_whole_or_let_in(spark, tmp_path, lists, warehouse, drop):
+    def sized(**n_lines: int) -> str:
+        return drop({name: csv_report(*["N2,10,1"] * size) for name, size in n_lines.items()})
+
+    def load(folder: str, *options: str) -> int:
+        sites = ["--master", lists.master, "--critical", lists.critical]
+        return cli.main(["load", "--input", folder, "--output", f"{tmp_path}/out", *sites, *options], spark)
+
+    def assert_stored(**n_lines: int) -> None:
+        assert_same_rows(warehouse.reconcile(), [(f"{name}.csv", *[size] * 3, "ok") for name, size in n_lines.items()])
+
+    assert load(sized(cut=4, halved=4, emptied=4), "--min-kept", "0.5") == 0
+    second = sized(cut=1, halved=2, emptied=0, new=1)
+    assert load(second, "--min-kept", "0.5") == 1
+    assert_stored(cut=4, halved=2, emptied=4, new=1)
+
+    versions = [table.last_version() for table in (*warehouse.traffic_tables, warehouse.ledger.table)]
+    assert load_folder(spark, second, f"{tmp_path}/out", lists, min_kept=0.5).n_files == 0
+    assert [table.last_version() for table in (*warehouse.traffic_tables, warehouse.ledger.table)] == versions
+    assert_same_rows(warehouse.held_reports(), [("cut.csv", 4, 1), ("emptied.csv", 4, 0)])
+
+    load_folder(spark, sized(cut=5), f"{tmp_path}/out", lists, min_kept=0.5)
+    assert_same_rows(warehouse.held_reports(), [("emptied.csv", 4, 0)])
+    assert load(second) == 0
+    assert_stored(cut=1, halved=2, new=1)
+    assert warehouse.held_reports().isEmpty()
+    assert load(second, "--min-kept", "1.5") == 1
+
+
+def test_a_guarded_load_holds_just_the_reports_that_the_preview_shows_shrinking(spark, data_dir, database):
+    sizes = database.sql("SELECT source_file, count(*) FROM traffic_lines GROUP BY ALL").fetchall()
+    expected = {name: (n_lines, None) for name, n_lines in sizes}
+    for report in files.load_preview(spark, data_dir).where("effect != 'unreadable'").collect():
+        if report.n_delivered < report.n_stored:
+            expected[report.source_file] = (report.n_stored, report.n_delivered)
+        elif report.n_delivered:
+            expected[report.source_file] = (report.n_delivered, None)
+    loaded = traffic.guarded_traffic_load(spark, data_dir).select("source_file", "n_staged", "n_held_lines", "status")
+    assert_same_rows(loaded, [(name, *counts, "ok") for name, counts in expected.items()])
+    assert any(n_held is not None for _, n_held in expected.values())
+
+
 def test_a_write_that_another_has_overtaken_fails_rather_than_undo_it(spark, warehouse):
     def report(name: str):
         return small_frame(spark, [(name, 1)], "source_file string, line_no long")
