@@ -34,7 +34,7 @@ def stage_arriving_files(files: DataFrame, area: StagingArea, interval: str | No
     """Append the lines of each arriving report to the staging table. Unreadable ones are recorded and skipped."""
 
     def stage(batch: DataFrame, token: str) -> None:
-        area.lines.append(area.receive(batch, token).lines, token, clustered=True)
+        area.lines.append(area.lines.gather(area.receive(batch, token).lines), token, clustered=True)
 
     return _start(files, area.lines, stage, interval)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from linkgauge.errors import InputError
 from linkgauge.execution import head_as_text, small_frame
-from linkgauge.sources import filesystem, retention
+from linkgauge.sources import filesystem, retention, tables
 from linkgauge.sources.exports import read_csv, write_csv
 from linkgauge.sources.ledger import LEDGER_SCHEMA, Ledger
 from linkgauge.sources.snapshots import Snapshots
@@ -105,6 +105,50 @@ def test_overwriting_partitions_touches_no_other_key(spark, rows, tmp_path):
     assert_same_rows(read_current(spark, str(tmp_path)), expected)
 
 
+def test_many_small_keys_share_folders_and_a_large_one_keeps_its_own(spark, rows, tmp_path):
+    stored = [*((f"small {n}", n) for n in range(100)), *(("large", n) for n in range(5_000))]
+    table = PartitionedTable(spark, str(tmp_path), ["name"])
+    assert table.replace(rows(*stored)).n_folders == 101
+    assert len(list(tmp_path.rglob("*.parquet"))) == 2
+    table.upsert(rows(("large", -1), ("new", -2)))
+    assert_same_rows(rows_on_disk(tmp_path, "name, n"), [*stored, ("large", -1), ("new", -2)])
+    assert_same_rows(read_current(spark, str(tmp_path)), [*stored[:100], ("large", -1), ("new", -2)])
+
+
+def test_keys_in_shared_folders_are_read_replaced_and_dropped_alone(spark, rows, tmp_path, monkeypatch, either_join):
+    monkeypatch.setattr(tables, "SHARED_FOLDER_ROWS", 10)
+    stored = {None: 0} | {f"key {n}": n for n in range(1, 60)}
+    table = PartitionedTable(spark, str(tmp_path), ["name"], spread_by=["n"])
+    table.replace(rows(*stored.items()))
+    before = set(table.folders())
+
+    changes = {None: -1, "key 1": -2, "new": -3}
+    written = table.upsert(rows(*changes.items()), emptied=rows(("key 2", 0)).select("name"))
+    assert (written.n_rows, written.n_folders, written.n_replaced_folders) == (3, 3, 3)
+    assert_same_rows(written.read(), changes.items())
+    assert len(before) == 8 and len(before - set(table.folders())) <= 3
+
+    dropped = [f"key {n}" for n in range(2, 50)]
+    assert table.drop_keys(rows(*((name, 0) for name in dropped)).select("name")).n_replaced_folders == 47
+    asked = rows((None, 0), ("key 2", 0), ("key 55", 0), ("key 55", 0)).select("name")
+    assert_same_rows(table.read_keys(asked), [(None, -1), ("key 55", 55)])
+    table.free()
+    expected = [row for row in (stored | changes).items() if row[0] not in dropped]
+    for found in (read_current(spark, str(tmp_path)), rows_on_disk(tmp_path, "name, n")):
+        assert_same_rows(found, expected)
+    assert table.replace(rows()).n_replaced_folders == len(expected)
+
+
+def test_shared_folders_of_several_appends_are_compacted(spark, rows, tmp_path):
+    table, batch = PartitionedTable(spark, str(tmp_path), ["name"]), [(f"key {n}", n) for n in range(40)]
+    for _ in range(2):
+        table.append(rows(*batch))
+    table.compact()
+    assert len(table.folders()) == 1
+    assert_same_rows(table.read(), batch * 2)
+    assert table.replace(rows()).n_replaced_folders == 40
+
+
 def test_a_table_written_without_partitions_gets_them_before_one_is_overwritten(spark, rows, tmp_path):
     BatchTable(spark, str(tmp_path)).replace(rows(("a", 1), ("b", 2)))
     table = PartitionedTable(spark, str(tmp_path), ["name"])
