@@ -7,11 +7,13 @@ from unittest import mock
 import pytest
 
 from linkgauge.execution import small_frame
+from linkgauge.operators.enrichment import SiteDirectory
 from linkgauge.plans import staging
 from linkgauge.plans.incremental import Warehouse
 from tests.compare import assert_same_rows
 
 NAMES = [f"{number}.csv" for number in range(50)]
+LINES = "source_file string, line_no long, servicio string, velocidad string"
 
 
 @pytest.fixture
@@ -30,3 +32,15 @@ def test_adopted_lines_are_numbered_in_one_shuffle_unless_a_report_is_long(spark
     assert_same_rows(table.read(), [(name, f"N{place}", 3 - place, None) for name in names for place in range(3)])
     assert len(table.read().inputFiles()) == 1
     assert replace.call_args.kwargs.get("clustered", False) == (window_lines == 3)
+
+
+def test_a_load_parses_its_lines_once_and_keeps_small_reports_together(spark, warehouse, either_join):
+    sites = SiteDirectory.build(small_frame(spark, [(1, "D1", "N1")], "sheet_row long, ds string, node_name string"))
+    for names, speed in ((NAMES, "1 Gbps"), (NAMES[:1], "2 Gbps")):
+        lines = small_frame(spark, [(name, 1, "N1", speed) for name in names], LINES)
+        with mock.patch.object(warehouse.model_ready, "upsert", wraps=warehouse.model_ready.upsert) as upsert:
+            warehouse.overwrite_reports(lines.select("source_file"), lines, sites)
+        assert all("/enriched/" in path for path in upsert.call_args.args[0].inputFiles())
+    found = warehouse.model_ready.read().select("source_file", "ds", "velocidad")
+    assert_same_rows(found, [(NAMES[0], "D1", 2000.0), *((name, "D1", 1000.0) for name in NAMES[1:])])
+    assert [len(table.read().inputFiles()) for table in warehouse.traffic_tables] == [2, 2, 2]
