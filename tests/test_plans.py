@@ -8,7 +8,7 @@ from unittest import mock
 import pytest
 
 from linkgauge.execution import small_frame
-from linkgauge.ml.classifiers import Classifier, TrainingSet
+from linkgauge.ml.classifiers import Classifier, TrainingSet, tree_partitions
 from linkgauge.ml.preparation import FEATURES, Preparation
 from linkgauge.operators.enrichment import enrich_lines
 from linkgauge.plans.features import load_readings
@@ -114,3 +114,11 @@ def test_a_linear_model_is_fitted_on_the_rows_as_stored(spark):
         Classifier.fit("logistic_regression", training)
     assert not laid_out.called
     assert not SHUFFLE.search(plan_of(training.as_stored()))
+
+
+def test_fits_that_run_together_are_laid_out_for_their_share_of_the_cores(spark):
+    columns = "id AS row_id", f"int(id % 2) AS {LABEL}", f"array(double(id)) AS {FEATURES}"
+    prepared = spark.range(40_000).selectExpr(*columns)
+    layouts = [TrainingSet(prepared, "row_id", fits_at_once).laid_out() for fits_at_once in (1, 4)]
+    assert [(rows.rdd.getNumPartitions(), rows.count()) for rows in layouts] == [(4, 40_000), (2, 40_000)]
+    assert tree_partitions(30_000_000, 12, fits_at_once=12) == tree_partitions(30_000_000, 12)
