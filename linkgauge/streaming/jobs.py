@@ -34,7 +34,9 @@ def stage_arriving_files(files: DataFrame, area: StagingArea, interval: str | No
     """Append the lines of each arriving report to the staging table. Unreadable ones are recorded and skipped."""
 
     def stage(batch: DataFrame, token: str) -> None:
-        area.lines.append(area.lines.gather(area.receive(batch, token).lines), token, clustered=True)
+        # A batch has few Parquet files, each of which may hold thousands of reports, so they are dealt out to decode.
+        dealt = batch.repartition(max(batch.sparkSession.sparkContext.defaultParallelism, batch.rdd.getNumPartitions()))
+        area.lines.append(area.lines.gather(area.receive(dealt, token).lines), token, clustered=True)
 
     return _start(files, area.lines, stage, interval)
 

@@ -10,7 +10,10 @@ from linkgauge.execution import small_frame
 from linkgauge.operators.enrichment import SiteDirectory
 from linkgauge.plans import staging
 from linkgauge.plans.incremental import Warehouse
-from tests.compare import assert_same_rows
+from linkgauge.streaming.arrivals import replay
+from linkgauge.streaming.jobs import stage_arriving_files
+from tests.builders import csv_report, landing
+from tests.compare import assert_same_rows, plan_of
 
 NAMES = [f"{number}.csv" for number in range(50)]
 LINES = "source_file string, line_no long, servicio string, velocidad string"
@@ -44,3 +47,13 @@ def test_a_load_parses_its_lines_once_and_keeps_small_reports_together(spark, wa
     found = warehouse.model_ready.read().select("source_file", "ds", "velocidad")
     assert_same_rows(found, [(NAMES[0], "D1", 2000.0), *((name, "D1", 1000.0) for name in NAMES[1:])])
     assert [len(table.read().inputFiles()) for table in warehouse.traffic_tables] == [2, 2, 2]
+
+
+def test_reports_that_arrive_in_one_file_are_decoded_by_all_cores(spark, tmp_path, warehouse):
+    files, area = landing(spark, {name: csv_report("N1,10,1") for name in NAMES}).coalesce(1), warehouse.staging
+    arrivals = replay(files.selectExpr("*", "file_path AS file_name"), f"{tmp_path}/inbox", batches=1)
+    with mock.patch.object(area, "receive", wraps=area.receive) as receive:
+        stage_arriving_files(arrivals, area).awaitTermination()
+    assert f"RoundRobinPartitioning({spark.sparkContext.defaultParallelism})" in plan_of(receive.call_args.args[0])
+    assert_same_rows(area.lines.read().select("source_file", "line_no"), [(name, 1) for name in NAMES])
+    assert len(area.lines.read().inputFiles()) == 1
