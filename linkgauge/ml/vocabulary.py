@@ -25,6 +25,8 @@ EVEN_WEIGHT_ROWS = 20
 WEIGHT_SCALE_ROWS = 10
 # Each broadcast feature is a join of its own. Any further ones share a shuffle, which keeps the plan shallow.
 MAX_BROADCAST_FEATURES = 64
+# Every join accounts for the whole table that it probes, so features share one only while it is this small.
+SHARED_BROADCAST_BYTES = 1024**2
 
 
 class Fallbacks(NamedTuple):
@@ -96,26 +98,39 @@ class Vocabulary:
     def _look_up(self, frame: DataFrame, spread_by: Sequence[str]) -> tuple[DataFrame, dict[str, Column]]:
         """Join each feature's stored encoding, which is null for a value that is no category.
 
-        The features with the smallest vocabularies share one broadcast, as far as the size limit allows.
+        The smallest vocabularies share one broadcast. Larger ones get one each, as far as the size limit allows.
         """
         results = {name: f"_encoding_{index}" for index, name in enumerate(self.features)}
-        room, small, large = broadcast_limit(frame.sparkSession), {}, {}
-        for name in sorted(results, key=lambda feature: self.features[feature].n_bytes):
-            room -= self.features[name].n_bytes
-            (small if room >= 0 and len(small) < MAX_BROADCAST_FEATURES else large)[name] = results[name]
+        limit, n_bytes, shared, alone, large = broadcast_limit(frame.sparkSession), 0, {}, {}, {}
+        for place, name in enumerate(sorted(results, key=lambda feature: self.features[feature].n_bytes)):
+            n_bytes += self.features[name].n_bytes
+            if n_bytes > limit or place >= MAX_BROADCAST_FEATURES:
+                large[name] = results[name]
+            else:
+                (shared if n_bytes <= SHARED_BROADCAST_BYTES else alone)[name] = results[name]
         if large:
             frame = self._shuffled_look_up(frame, large, spread_by)
-        if small:
-            frame = self._broadcast_look_up(frame, small)
+        if shared:
+            frame = self._broadcast_look_up(frame, shared)
+        for name, result in alone.items():
+            frame = self._broadcast_look_up(frame, {name: result})
         return frame, {name: F.col(result) for name, result in results.items()}
 
     def _broadcast_look_up(self, frame: DataFrame, results: Mapping[str, str]) -> DataFrame:
-        """With the feature's number inside the key, all joins have the same right side and Spark builds it once."""
+        """With the feature's number inside the key, all joins have the same right side and Spark builds it once.
+
+        A table keyed by one number is as large as its rows, where one keyed by text takes whole memory pages. So the
+        key's hash is the only equality, and the text is compared as a range, which keeps the match exact.
+        """
         feature_no = F.array_position(F.lit(list(results)), F.col(COLUMN_NAME))
-        entries = self.table.where(feature_no > 0).select(F.concat(feature_no, F.lit(":"), "category"), "encoding")
-        for number, (name, result) in enumerate(results.items(), 1):
-            matches = F.concat(F.lit(f"{number}:"), col(name).cast("string")) == F.col(f"{result}_key")
-            frame = frame.join(F.broadcast(entries.toDF(f"{result}_key", result)), matches, "left")
+        key = F.concat(feature_no, F.lit(":"), "category")
+        entries = self.table.where(F.col(COLUMN_NAME).isin(*results)).select(F.xxhash64(key), key, "encoding")
+        keys = (F.concat(F.lit(f"{number}:"), col(name).cast("string")) for number, name in enumerate(results, 1))
+        frame = frame.withColumns(dict(zip((f"{result}_wanted" for result in results.values()), keys, strict=True)))
+        for result in results.values():
+            wanted, found = F.col(f"{result}_wanted"), F.col(f"{result}_key")
+            matches = (F.xxhash64(wanted) == F.col(f"{result}_hash")) & found.between(wanted, wanted)
+            frame = frame.join(F.broadcast(entries.toDF(f"{result}_hash", f"{result}_key", result)), matches, "left")
         return frame
 
     def _shuffled_look_up(self, frame: DataFrame, results: Mapping[str, str], spread_by: Sequence[str]) -> DataFrame:

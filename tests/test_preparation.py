@@ -1,17 +1,19 @@
 from __future__ import annotations
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from linkgauge.errors import InputError, NotFittedError
 from linkgauge.execution import small_frame
+from linkgauge.ml import vocabulary as vocabularies
 from linkgauge.ml.preparation import Preparation, PreparationModel
 from linkgauge.ml.scaling import learn_scales
 from linkgauge.ml.vocabulary import Vocabulary
 from linkgauge.operators.joins import BROADCAST_LIMIT_SETTING
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 
 SCHEMA = "id long, label int, kind string, site string, blank string"
 
@@ -61,6 +63,20 @@ def test_small_vocabularies_are_still_broadcast_beside_a_large_one(spark, fitted
         spark.conf.unset(BROADCAST_LIMIT_SETTING)
 
 
+def test_a_large_vocabulary_is_probed_by_its_own_join_alone(fitted, unseen, monkeypatch):
+    monkeypatch.setattr(vocabularies, "SHARED_BROADCAST_BYTES", 0)
+    encoded = fitted.transform(unseen)
+    assert_same_rows(encoded.collect(), expected_encodings())
+    plan = plan_of(encoded)
+    assert "ReusedExchange" not in plan
+    assert set(re.findall(r"HashedRelationBroadcastMode\(List\(input\[0, (\w+)", plan)) == {"bigint"}
+
+
+def test_categories_with_equal_hashes_are_told_apart(fitted, unseen, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda text: F.length(text).cast("long"))
+    assert_same_rows(fitted.transform(unseen), expected_encodings())
+
+
 def test_the_mode_is_the_smallest_on_a_tie_and_counts_its_filled_rows(spark):
     values = ["é", "é", "Z", "Z", None, "", "OTHER", "x"]
     numbered = [(n, value, str(n) if n else None) for n, value in enumerate(values)]
