@@ -95,7 +95,9 @@ def _number_entries(lookup: Measured, place: str) -> DataFrame:
         F.xxhash64(F.to_json(F.struct(*map(col, entries.columns)))),
     ]
     if not fits_broadcast(lookup):
-        return materialize(ranked(entries, order, place, [_KEY]))
+        # Ranking compares each key with several range bounds, so the keys are worked out once beforehand.
+        keys = {f"_order_{number}": key for number, key in enumerate(order)}
+        return materialize(ranked(entries.withColumns(keys), list(keys), place, [_KEY]).drop(*keys))
     of_name = Window.partitionBy(_KEY)
     return entries.withColumns(
         {place: F.row_number().over(of_name.orderBy(order)), f"{place}_total": F.count("*").over(of_name)}

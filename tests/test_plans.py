@@ -10,6 +10,7 @@ import pytest
 from linkgauge.execution import small_frame
 from linkgauge.ml.classifiers import Classifier, TrainingSet, tree_partitions
 from linkgauge.ml.preparation import FEATURES, Preparation
+from linkgauge.operators import enrichment
 from linkgauge.operators.enrichment import enrich_lines
 from linkgauge.plans.features import load_readings
 from linkgauge.plans.transform import transform_traffic
@@ -122,3 +123,12 @@ def test_fits_that_run_together_are_laid_out_for_their_share_of_the_cores(spark)
     layouts = [TrainingSet(prepared, "row_id", fits_at_once).laid_out() for fits_at_once in (1, 4)]
     assert [(rows.rdd.getNumPartitions(), rows.count()) for rows in layouts] == [(4, 40_000), (2, 40_000)]
     assert tree_partitions(30_000_000, 12, fits_at_once=12) == tree_partitions(30_000_000, 12)
+
+
+def test_the_entries_of_a_large_list_are_ranked_by_stored_keys(spark, no_broadcast):
+    master = small_frame(spark, [(2, "D2", "N1"), (1, "D1", "N1")], "sheet_row long, ds string, node_name string")
+    lines = small_frame(spark, [("N1",)], "servicio string")
+    with mock.patch.object(enrichment, "ranked", wraps=enrichment.ranked) as ranked:
+        rows = enrichment.SiteDirectory.build(master).attach(lines, numbered=True)
+    assert all(isinstance(key, str) for key in ranked.call_args.args[1])
+    assert sorted(rows.collect()) == [("N1", "D1", "N1", 1), ("N1", "D2", "N1", 2)]
