@@ -24,7 +24,8 @@ from linkgauge.schema import LABEL
 
 # A fit runs hundreds of short jobs, so a partition must be worth its task, and small enough to stay in memory.
 MIN_PARTITION_ROWS = 8_000
-MAX_PARTITION_ROWS = 1_000_000
+# A forest keeps a count for each row and tree, about a kilobyte a row.
+MAX_PARTITION_ROWS = 250_000
 # A pass of a linear model costs so little per row that its tasks need more rows than those of the trees.
 MIN_LINEAR_PARTITION_ROWS = 100_000
 
@@ -80,10 +81,10 @@ def tree_partitions(n_rows: int, n_cores: int, fits_at_once: int = 1) -> int:
     """Partitions enough to keep a fit's share of the cores busy, and no more unless its rows need them.
 
     For every tree level, each partition costs two tasks and a whole set of split statistics. A fit spends about half
-    of its time between jobs, so its share is counted twice.
+    of its time between jobs, so its share is counted twice. More rows are dealt into whole waves of tasks.
     """
     busy_cores = min(math.ceil(n_rows / MIN_PARTITION_ROWS), math.ceil(2 * n_cores / fits_at_once), n_cores)
-    return max(busy_cores, math.ceil(n_rows / MAX_PARTITION_ROWS))
+    return busy_cores * math.ceil(n_rows / (busy_cores * MAX_PARTITION_ROWS))
 
 
 def logistic_regression(n_rows: int, seed: int, C: float = 1.0, max_iterations: int = 2000) -> Estimator:

@@ -125,6 +125,13 @@ def test_fits_that_run_together_are_laid_out_for_their_share_of_the_cores(spark)
     assert tree_partitions(30_000_000, 12, fits_at_once=12) == tree_partitions(30_000_000, 12)
 
 
+@pytest.mark.parametrize("n_rows", [500_000, 5_000_000, 31_000_000])
+def test_a_tree_task_gets_a_bounded_number_of_rows_in_whole_waves(n_rows):
+    n_partitions = tree_partitions(n_rows, 12)
+    assert n_rows / n_partitions <= 250_000
+    assert n_partitions % 12 == 0
+
+
 def test_the_entries_of_a_large_list_are_ranked_by_stored_keys(spark, no_broadcast):
     master = small_frame(spark, [(2, "D2", "N1"), (1, "D1", "N1")], "sheet_row long, ds string, node_name string")
     lines = small_frame(spark, [("N1",)], "servicio string")
