@@ -41,6 +41,8 @@ DECODED = pa.schema(
     ]
 )
 HELD_FILE_BYTES = 16 * 1024**2
+# Each batch that is handed to Spark has a fixed cost, so those of small files are joined up to this size.
+MIN_BATCH_BYTES = 1024**2
 LOGGED_PROBLEMS = 20
 
 
@@ -56,7 +58,7 @@ def decode_files(
     the other headers to their cells. Without, a line has all its cells and a copy of the header.
     """
     decode = partial(_decode_batches, header_rows=dict(header_rows), titles=titles, with_lines=with_lines)
-    return with_content(files).mapInArrow(decode, from_arrow_schema(DECODED))
+    return with_content(files).mapInArrow(lambda batches: _joined(decode(batches)), from_arrow_schema(DECODED))
 
 
 def lines_of(decoded: DataFrame) -> DataFrame:
@@ -95,6 +97,19 @@ def _decode_batches(
                 yield from _whole_or_nothing(path, name, decode, with_lines, is_large)
 
 
+def _joined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in the same order, in batches of at least ``MIN_BATCH_BYTES`` but for the last."""
+    held, n_bytes = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_bytes += batch.get_total_buffer_size()
+        if n_bytes >= MIN_BATCH_BYTES:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held, n_bytes = [], 0
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
 def _whole_or_nothing(
     path: str, name: str, decode: Callable[[bool], Iterator[pa.RecordBatch]], with_lines: bool, is_large: bool
 ) -> Iterable[pa.RecordBatch]:

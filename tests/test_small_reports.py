@@ -10,6 +10,7 @@ from linkgauge.execution import small_frame
 from linkgauge.operators.enrichment import SiteDirectory
 from linkgauge.plans import staging
 from linkgauge.plans.incremental import Warehouse
+from linkgauge.sources.reports import decode_reports, staged_lines
 from linkgauge.streaming.arrivals import replay
 from linkgauge.streaming.jobs import stage_arriving_files
 from tests.builders import csv_report, landing
@@ -57,3 +58,13 @@ def test_reports_that_arrive_in_one_file_are_decoded_by_all_cores(spark, tmp_pat
     assert f"RoundRobinPartitioning({spark.sparkContext.defaultParallelism})" in plan_of(receive.call_args.args[0])
     assert_same_rows(area.lines.read().select("source_file", "line_no"), [(name, 1) for name in NAMES])
     assert len(area.lines.read().inputFiles()) == 1
+
+
+def test_small_reports_are_handed_to_spark_in_one_batch(spark):
+    contents = {name: csv_report(f"{name},10,1") for name in NAMES} | {"empty.csv": b""}
+    files = landing(spark, contents).selectExpr("file_path", "file_path AS file_name", "content")
+    with mock.patch.object(type(files), "mapInArrow", autospec=True, side_effect=type(files).mapInArrow) as mapped:
+        lines = staged_lines(decode_reports(files))
+    decode = mapped.call_args.args[1]
+    assert [len(batch) for batch in decode(files.toArrow().to_batches())] == [2 * len(NAMES) + 1]
+    assert_same_rows(lines.select("source_file", "line_no", "servicio"), [(name, 1, name) for name in NAMES])
