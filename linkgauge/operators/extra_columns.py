@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkgauge.functions.names import col, extra_name, is_extra, quoted
+from linkgauge.operators.columns import order_columns
 from linkgauge.operators.statistics import COLUMN_NAME, stack_values
 from linkgauge.schema import EXTRA_COLUMNS, REPORT_DATE, REPORT_HEADERS, SOURCE_FILE
 
@@ -91,19 +92,18 @@ def data_dictionary(staged: DataFrame) -> DataFrame:
     cells = stack_values(staged, known, keep)
     if EXTRA_COLUMNS in staged.columns:
         cells = cells.union(staged.select(*keep, F.explode(EXTRA_COLUMNS)))
-    return (
-        cells.where(F.col("value") != "")
-        .groupBy(COLUMN_NAME)
-        .agg(
-            F.col(COLUMN_NAME).isin(*REPORT_HEADERS).alias("is_known"),
-            F.count_distinct(SOURCE_FILE).alias("n_files"),
-            F.count("*").alias("n_values"),
-            F.count_distinct("value").alias("n_distinct"),
-            F.max(F.length("value")).alias("max_length"),
-            F.min(REPORT_DATE).alias("first_report"),
-            F.max(REPORT_DATE).alias("last_report"),
-        )
+    # Two distinct counts in one aggregation would have Spark make three copies of every cell.
+    by_column = cells.where(F.col("value") != "").groupBy(COLUMN_NAME)
+    filled = by_column.agg(
+        F.col(COLUMN_NAME).isin(*REPORT_HEADERS).alias("is_known"),
+        F.count_distinct(SOURCE_FILE).alias("n_files"),
+        F.count("*").alias("n_values"),
+        F.max(F.length("value")).alias("max_length"),
+        F.min(REPORT_DATE).alias("first_report"),
+        F.max(REPORT_DATE).alias("last_report"),
     )
+    described = filled.join(by_column.agg(F.count_distinct("value").alias("n_distinct")), COLUMN_NAME)
+    return order_columns(described, [COLUMN_NAME, "is_known", "n_files", "n_values", "n_distinct"])
 
 
 def _checksum(name: str) -> int:
