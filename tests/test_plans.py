@@ -8,7 +8,7 @@ from unittest import mock
 import pytest
 
 from linkgauge.execution import small_frame
-from linkgauge.ml.classifiers import Classifier, TrainingSet, tree_partitions
+from linkgauge.ml.classifiers import Classifier, TrainingSet, random_forest, tree_partitions
 from linkgauge.ml.preparation import FEATURES, Preparation
 from linkgauge.operators import enrichment
 from linkgauge.operators.enrichment import enrich_lines
@@ -132,6 +132,16 @@ def test_a_tree_task_gets_a_bounded_number_of_rows_in_whole_waves(n_rows):
     assert n_partitions % 12 == 0
 
 
+def test_a_forest_keeps_its_rows_nodes_only_while_they_are_few_and_grows_the_same_trees(spark):
+    features = "array(double(id % 7), double(id % 11), double(id % 13))"
+    columns = "id AS row_id", f"int(id % 7 + id % 11 > id % 17) AS {LABEL}", f"{features} AS {FEATURES}"
+    rows = TrainingSet(spark.range(2_000).selectExpr(*columns), "row_id").laid_out()
+    forests = [random_forest(n_rows, 42, trees=8) for n_rows in (2_000, 10**9)]
+    assert [forest.getCacheNodeIds() for forest in forests] == [True, False]
+    kept, walked = (forest.fit(rows).transform(rows).select("probability").collect() for forest in forests)
+    assert kept == walked
+
+
 def test_the_entries_of_a_large_list_are_ranked_by_stored_keys(spark, no_broadcast):
     master = small_frame(spark, [(2, "D2", "N1"), (1, "D1", "N1")], "sheet_row long, ds string, node_name string")
     lines = small_frame(spark, [("N1",)], "servicio string")
