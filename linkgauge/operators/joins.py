@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import operator
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ DEFAULT_BROADCAST_LIMIT = 128 * 1024**2
 
 # A key is cut into slices until each is at most this part of an average shuffle partition.
 SLICES_PER_PARTITION = 4
+# A task of a shuffled join sorts its rows in memory. This many rows times columns take a few hundred megabytes.
+MAX_PARTITION_CELLS = 6_000_000
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -63,8 +66,16 @@ def salted_join(
 
     A row picks its own slice by a hash of columns that vary within a key, so that a retried task sends it
     to the same place, and is copied to each slice that its key has on the other side.
+
+    Tables too large for the session's shuffle partitions get more, so that a task's share does not grow with them.
     """
-    hot = F.broadcast(_hot_keys(facts, lookup, keys))
+    loads = _key_loads(facts, lookup, keys)
+    totals = loads.agg(*(F.zeroifnull(F.sum(side)).alias(side) for side in loads.columns[len(keys) :])).first()
+    n_cells = sum(n_rows * len(side.columns) for n_rows, side in zip(totals, (facts, lookup), strict=True))
+    usual = shuffle_partitions(facts.sparkSession)
+    n_partitions = max(math.ceil(n_cells / MAX_PARTITION_CELLS), usual)
+    join = left_join if n_partitions == usual else partial(_partitioned_join, n_partitions=n_partitions)
+    hot = F.broadcast(_hot_keys(loads, totals.asDict(), SLICES_PER_PARTITION * n_partitions))
 
     def place(rows: DataFrame, own: str, other: str, varying: Sequence[str]) -> DataFrame:
         counted = left_join(rows, hot, keys).fillna(1, [f"{own}s", f"{other}s"])
@@ -74,7 +85,7 @@ def salted_join(
 
     entries = place(lookup, "_entry_slice", "_fact_slice", spread_lookup_by).drop("_fact_slices", "_entry_slices")
     # The hint stops Spark from broadcasting a lookup that is small only while compressed.
-    joined = left_join(
+    joined = join(
         place(facts, "_fact_slice", "_entry_slice", spread_by),
         entries.withColumn("_matched", F.lit(True)).hint("merge"),
         [*keys, "_fact_slice", "_entry_slice"],
@@ -84,20 +95,39 @@ def salted_join(
     return found.drop("_fact_slice", "_fact_slices", "_entry_slice", "_entry_slices", "_matched")
 
 
-def _hot_keys(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that need more than one slice, with ``_fact_slices`` and ``_entry_slices`` in proportion to their rows.
+def _partitioned_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], n_partitions: int) -> DataFrame:
+    """:func:`left_join` in this many partitions.
 
-    Fewer than n keys can each hold more than an n-th of a side, so there are fewer than 2n for n slices.
+    For a null-safe equality Spark would shuffle both sides again, into the session's partitions. So the keys' hash is
+    the only equality, and the keys themselves are compared as a range, which keeps the match exact.
     """
-    n_slices = SLICES_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+    common = pick(facts, keys).union(pick(lookup, keys)).schema
+    aliases = {key: f"_lookup_key_{index}" for index, key in enumerate(keys)}
+    wanted, found = (
+        F.struct(*(col(name).cast(key.dataType).alias(key.name) for name, key in zip(names, common, strict=True)))
+        for names in (keys, aliases.values())
+    )
+    entries = lookup.withColumnsRenamed(aliases).repartition(n_partitions, F.xxhash64(found))
+    matches = (F.xxhash64(wanted) == F.xxhash64(found)) & found.between(wanted, wanted)
+    return facts.repartition(n_partitions, F.xxhash64(wanted)).join(entries, matches, "left").drop(*aliases.values())
+
+
+def _key_loads(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key with its number of facts in ``_fact_slices`` and of lookup rows in ``_entry_slices``."""
     both = pick(facts, keys).withColumn("_is_fact", F.lit(True))
     both = both.unionByName(pick(lookup, keys).withColumn("_is_fact", F.lit(False)))
     sides = {"_fact_slices": F.col("_is_fact"), "_entry_slices": ~F.col("_is_fact")}
-    loads = materialize(both.groupBy(*map(col, keys)).agg(*(F.count_if(on).alias(side) for side, on in sides.items())))
-    totals = loads.agg(*(F.sum(side).alias(side) for side in sides)).first()
-    slice_rows = {side: max((totals[side] or 0) / n_slices, 1) for side in sides}
-    slices = {side: F.greatest(F.ceil(F.col(side) / slice_rows[side]), F.lit(1)) for side in sides}
-    return loads.withColumns(slices).where(F.greatest(*sides) > 1)
+    return materialize(both.groupBy(*map(col, keys)).agg(*(F.count_if(on).alias(side) for side, on in sides.items())))
+
+
+def _hot_keys(loads: DataFrame, totals: Mapping[str, int], n_slices: int) -> DataFrame:
+    """The keys that need more than one slice, with ``_fact_slices`` and ``_entry_slices`` in proportion to their rows.
+
+    Fewer than n keys can each hold more than an n-th of a side, so there are fewer than 2n for n slices.
+    """
+    slice_rows = {side: max(total / n_slices, 1) for side, total in totals.items()}
+    slices = {side: F.greatest(F.ceil(F.col(side) / slice_rows[side]), F.lit(1)) for side in totals}
+    return loads.withColumns(slices).where(F.greatest(*totals) > 1)
 
 
 def semi_join(facts: DataFrame, wanted: DataFrame, spread_by: Sequence[str]) -> DataFrame:

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from linkgauge import execution
 from linkgauge.execution import concurrently, measure, small_frame
-from linkgauge.operators import ordering
+from linkgauge.operators import joins, ordering
 from linkgauge.operators.joins import lookup_join, semi_join
 from linkgauge.operators.quantiles import exact_medians, exact_quantiles
 from linkgauge.sources.tables import BatchTable
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 
 
 @pytest.fixture
@@ -68,6 +68,30 @@ def test_salting_spreads_a_key_that_holds_half_the_rows(spark, hot_side, no_broa
     assert max(loads) < 40_000 / 4
 
 
+@pytest.mark.parametrize("n_rows", [20_000, 60_000])
+def test_a_task_of_a_shuffled_join_gets_a_bounded_share(spark, n_rows, no_broadcast, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_PARTITION_CELLS", 4_000)
+    facts = spark.range(n_rows).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
+    joined = lookup_join(facts, spark.range(n_rows).selectExpr("id AS key", "id AS note"), ["key"], ["id"])
+    loads = [row[1] for row in joined.groupBy(F.spark_partition_id()).agg(F.count("note")).collect()]
+    assert sum(loads) == n_rows
+    assert max(loads) * len(facts.columns) < 4_000
+    assert plan_of(joined).count("Exchange hashpartitioning") == 2
+
+
+@pytest.mark.parametrize("hashes_collide", [False, True])
+def test_a_join_in_more_partitions_matches_the_same_keys(spark, hashes_collide, no_broadcast, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_PARTITION_CELLS", 5)
+    if hashes_collide:
+        monkeypatch.setattr(F, "xxhash64", lambda *parts: F.pmod(F.hash(*parts), F.lit(2)).cast("long"))
+    keys = [(1, None), (None, 1.0), (None, None), (2, math.nan), (3, -0.0), (3, 0.0), (4, 4.0)]
+    facts = small_frame(spark, [(n, *key) for n, key in enumerate(keys)], "id long, zone int, rate double")
+    entries = [(1, None, "a"), (1, None, "a"), (None, None, "b"), (2, math.nan, "c"), (3, 0.0, "d"), (5, 4.0, "e")]
+    lookup = small_frame(spark, entries, "zone long, rate double, note string")
+    expected = [(0, "a"), (0, "a"), (1, None), (2, "b"), (3, "c"), (4, "d"), (5, "d"), (6, None)]
+    assert_same_rows(lookup_join(facts, lookup, ["zone", "rate"], ["id"]).select("id", "note"), expected)
+
+
 def test_results_survive_tasks_that_die_half_way(spark, skewed, tmp_path, no_broadcast, tiny_ranges):
     def die_on_first_attempt(batches):
         yield from batches
