@@ -138,7 +138,8 @@ def test_a_forest_keeps_its_rows_nodes_only_while_they_are_few_and_grows_the_sam
     rows = TrainingSet(spark.range(2_000).selectExpr(*columns), "row_id").laid_out()
     forests = [random_forest(n_rows, 42, trees=8) for n_rows in (2_000, 10**9)]
     assert [forest.getCacheNodeIds() for forest in forests] == [True, False]
-    kept, walked = (forest.fit(rows).transform(rows).select("probability").collect() for forest in forests)
+    # A copy leaves out the training summary, whose session cannot be sent to tasks once it has observed a write.
+    kept, walked = (forest.fit(rows).copy().transform(rows).select("probability").collect() for forest in forests)
     assert kept == walked
 
 
