@@ -38,3 +38,12 @@ def test_forests_run_few_at_a_time_and_beside_no_other_model(rows):
     assert all(len(set(together)) == 1 for together in seen)
     assert max(together.count("random_forest") for together in seen) <= 2
     assert [(classifier.name, classifier.settings) for classifier in trial.classifiers] == drawn
+
+
+def test_the_fits_of_a_much_larger_fold_start_first(rows):
+    splits = [Split(rows, F.col("row_id") < n_rows) for n_rows in (20, 60)]
+    candidates = [Candidate("boosted_trees", 1, {"trees": trees}) for trees in (2, 3)]
+    with mock.patch.object(Classifier, "fit") as fit:
+        run_trials(splits, Preparation(["load"], []), candidates, RiskConfig(parallel_fits=1))
+    started = [(call.args[1].n_rows, call.args[2]["trees"]) for call in fit.call_args_list]
+    assert started == [(60, 3), (60, 2), (20, 3), (20, 2)]
