@@ -71,7 +71,8 @@ def survey(spark: SparkSession, paths: Sequence[str]) -> list[CsvFile]:
         F.max(F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(","))) + 1),
         F.count("*"),
         F.bool_and(F.is_valid_utf8(line) & ~bare.contains('"') & ~is_altered),
-        F.bool_or(start > 0),
+        # With a set among the aggregates Spark groups by hash. For the header's text alone it would sort all lines.
+        F.array_contains(F.collect_set(start > 0), True),
     )
     listed = set(paths)
     return [

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from functools import partial
 
@@ -26,6 +27,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+# A task that writes into a folder per value first sorts its rows in memory.
+MAX_SORTED_ROWS = 500_000
 
 
 def write_csv(table: DataFrame, path: str) -> str:
@@ -38,13 +41,18 @@ def write_csv(table: DataFrame, path: str) -> str:
 
 
 def write_csv_per_value(table: DataFrame, folder: str, column: str) -> DataFrame:
-    """Split a table by the values of a column, in one pass, into CSV folders below the new ``folder``.
+    """Split a table by the values of a column, in one write, into CSV folders below the new ``folder``.
 
     Returns each value beside the ``file_path`` of each of its parts. Folders are named by a digest, since a value need
-    not be a valid name.
+    not be a valid name. A large table is cut into even ranges, so that many tasks share a frequent value.
     """
     spark, keyed = table.sparkSession, table.withColumn("digest", F.md5(F.to_json(F.struct(col(column)))))
-    keyed.drop(column).hint("rebalance", "digest").write.options(**CSV_OPTIONS).partitionBy("digest").csv(folder)
+    rows, n_ranges = keyed.drop(column), math.ceil(table.count() / MAX_SORTED_ROWS)
+    if n_ranges > 1:
+        dealt = rows.repartitionByRange(n_ranges, "digest", F.xxhash64(*map(col, rows.columns)))
+    else:
+        dealt = rows.hint("rebalance", "digest")
+    dealt.write.options(**CSV_OPTIONS).partitionBy("digest").csv(folder)
     paths = [(entry.path,) for entry in filesystem.find_files(spark, folder, "*/*.csv")]
     digest = F.regexp_extract("file_path", ".*/digest=([^/]+)/", 1)
     parts = small_frame(spark, paths, "file_path string").withColumn("digest", digest)

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from unittest import mock
+
 from pyspark.sql import functions as F
 
 from linkgauge import cli
 from linkgauge.execution import small_frame
 from linkgauge.operators.comparability import check_comparability
 from linkgauge.plans.prediction_checks import check_listed_files, compare_predictions
+from linkgauge.sources import csv_scans, exports
 from linkgauge.sources.exports import read_csv, write_csv_per_value
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 
 CHECKS = ("probability_filled", "probability_range", "class_values")
 
@@ -31,6 +34,26 @@ def test_a_thousand_and_one_models_take_no_more_jobs_than_fifty(spark, tmp_path,
     assert jobs_for(1_001) <= jobs_for(50) + 2
 
 
+def test_the_rows_of_a_large_model_are_written_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "MAX_SORTED_ROWS", 1_000)
+    scores = spark.range(10_000).selectExpr("if(id % 10 = 0, NULL, 'large') AS target", "id")
+    files = write_csv_per_value(scores, f"{tmp_path}/scores", "target").collect()
+    parts = [[(target, row.id) for row in read_csv(spark, path, "id long").collect()] for target, path in files]
+    assert max(map(len, parts)) < 2_000
+    assert_same_rows(scores, [row for part in parts for row in part])
+
+
+def test_headers_are_found_without_sorting_the_lines(spark, tmp_path):
+    headers = {str(tmp_path / f"{title}.csv"): (title, "probability") for title in ("actual", "prediction")}
+    for title, other in headers.values():
+        (tmp_path / f"{title}.csv").write_text(f"{title},{other}\n" + "1,0.5\n" * 100)
+    frame = type(spark.range(0))
+    with mock.patch.object(frame, "collect", autospec=True, side_effect=frame.collect) as collect:
+        files = csv_scans.survey(spark, list(headers))
+    assert {file.path: file.header for file in files} == headers
+    assert "Sort" not in plan_of(collect.call_args.args[0])
+
+
 def test_a_folder_is_checked_file_by_file_and_subfolder_by_subfolder(spark, tmp_path):
     contents = {
         "good.csv": 'note,actual,probability,prediction\n"two\nlines",1,0.9,1\n',
