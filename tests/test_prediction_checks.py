@@ -44,7 +44,7 @@ def test_the_rows_of_a_large_model_are_written_by_many_tasks(spark, tmp_path, mo
 
 
 def test_headers_are_found_without_sorting_the_lines(spark, tmp_path):
-    headers = {str(tmp_path / f"{title}.csv"): (title, "probability") for title in ("actual", "prediction")}
+    headers = {f"file:{tmp_path}/{title}.csv": (title, "probability") for title in ("actual", "prediction")}
     for title, other in headers.values():
         (tmp_path / f"{title}.csv").write_text(f"{title},{other}\n" + "1,0.5\n" * 100)
     frame = type(spark.range(0))
